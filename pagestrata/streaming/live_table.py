@@ -1,0 +1,41 @@
+"""A written table that a stream upserts into."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+from pagestrata.operators.ordering import last_per_key
+from pagestrata.sources.table_folder import TableFolder
+
+COMPACT_AFTER_WRITES = 24
+
+
+class LiveTable:
+    """Rows by key, where the newest batch's version of a row counts.
+
+    A batch appends only the rows that it changed, so its cost does not grow with the table, and
+    writing a batch again after a restart changes nothing. Now and then old versions are compacted
+    away. ``keys`` are expressions over the table's columns.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+        self._folder = TableFolder(spark, path, f"{schema}, batch_no BIGINT, is_deleted BOOLEAN")
+        self._keys = {f"key_{number}": key for number, key in enumerate(keys)}
+
+    def upsert(self, rows: DataFrame, batch_no: int, delete_if: str = "false") -> None:
+        """Store one batch's rows, one per key; those that meet ``delete_if`` remove their key."""
+        self._folder.append(rows.selectExpr("*", f"{batch_no}L AS batch_no", f"{delete_if} AS is_deleted"))
+        if len(self._folder.history()) > COMPACT_AFTER_WRITES:
+            self._folder.replace(self._current())
+
+    def read(self) -> DataFrame:
+        """The current rows, each with the ``batch_no`` that last wrote it."""
+        return self._current().drop("is_deleted")
+
+    def _current(self) -> DataFrame:
+        keys = (f"{key} AS {name}" for name, key in self._keys.items())
+        versions = self._folder.read().selectExpr("*", *keys)
+        newest = last_per_key(versions, list(self._keys), "batch_no")
+        return newest.where("NOT is_deleted").drop(*self._keys)
