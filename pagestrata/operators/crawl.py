@@ -8,7 +8,7 @@ Only the chosen pages are read, each once, however many entries point to it.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 
@@ -26,7 +26,7 @@ from pagestrata.operators.fetches import (
     DEFAULT_POLICY,
     RetryPolicy,
     decide_fetches,
-    settled_fetches,
+    settled_by_url,
     successful_bodies,
 )
 from pagestrata.operators.joins import lookup
@@ -53,9 +53,9 @@ class Crawl:
         country, item = country_url("link", self.site_root), item_url("link", self.site_root)
         return f"IF(entity = 'country', {country}, {item})"
 
-    def settled(self) -> DataFrame:
-        """The fetches that have ended in a page or an error."""
-        return settled_fetches(self.attempts, self.policy)
+    def without_store(self) -> Crawl:
+        """The same crawl for steps that use fetches only, so that they never scan the store."""
+        return replace(self, pages=self.pages.limit(0))
 
     def read(self, wanted: DataFrame) -> DataFrame:
         """Add ``html`` to distinct rows that each name a page."""
@@ -132,12 +132,12 @@ def locate_pages(
     ``source`` is 'missing'. ``page_ref`` is null exactly when there is an error.
     """
     stored = find_stored(distinct_links(entries), crawl, entities)
-    return lookup(stored, first_per_key(crawl.settled(), ["url"], "fetch_id"), ["url"]).selectExpr(
+    return lookup(stored, settled_by_url(crawl.attempts, crawl.policy), ["url"]).selectExpr(
         "entity",
         "link",
         "first_seq",
         "url",
-        """CASE WHEN page_id IS NOT NULL THEN 'store' WHEN fetch_id IS NOT NULL THEN 'fetch'
+        """CASE WHEN page_id IS NOT NULL THEN 'store' WHEN attempt_id IS NOT NULL THEN 'fetch'
                 ELSE 'missing' END AS source""",
         "coalesce(page_id, IF(error IS NULL, attempt_id, NULL)) AS page_ref",
         "decided_at",
@@ -183,11 +183,11 @@ def plan_refresh(crawl: Crawl, *, force: bool = False) -> DataFrame:
         FROM (SELECT url, max(page_id) AS page_id, max_by(attempt_id, fetch_id) AS attempt_id
               FROM (SELECT url, page_id, NULL AS fetch_id, NULL AS attempt_id FROM $pages
                     UNION ALL
-                    SELECT url, NULL, fetch_id, attempt_id FROM $fetches WHERE error IS NULL)
+                    SELECT url, NULL, fetch_id, attempt_id FROM $fetches WHERE outcome = 'ok')
               GROUP BY url)
         """,
         pages=crawl.pages,
-        fetches=crawl.settled(),
+        fetches=decide_fetches(crawl.attempts.where(f"NOT {crawl.policy.retried}"), crawl.policy),
     )
 
 

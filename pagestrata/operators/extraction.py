@@ -12,7 +12,7 @@ from pagestrata.operators.details import mixed_records
 from pagestrata.operators.entries import OWN_LINK, linked_entries
 from pagestrata.operators.joins import lookup
 from pagestrata.operators.link_lists import index_sections, titled_links
-from pagestrata.operators.ordering import first_per_key
+from pagestrata.operators.ordering import first_per_key, number_rows
 from pagestrata.schemas import DETAILS, ENTRY
 from pagestrata.sqltext import choose, quote, sql, struct, with_columns
 
@@ -25,7 +25,7 @@ def list_countries(pages: DataFrame) -> DataFrame:
 def list_children(
     countries: DataFrame, located: DataFrame, crawl: Crawl, entities: Sequence[Entity] = CHILDREN
 ) -> DataFrame:
-    """Fan country entries out to the persons and weapons on their pages, first mention first.
+    """Fan country entries out to the persons and weapons on their pages, numbered as ``seq``.
 
     ``located`` gives the page of each country link. Entries that agree in section, name and page
     would yield the same children, so only the first of them is fanned out.
@@ -46,7 +46,8 @@ def list_children(
         items=titled_links(crawl.read(found.drop("link").distinct()), entities),
         parents=parents,
     )
-    return first_per_key(children, ["entity", "section", "country_name", "item_link"], "parent_seq")
+    firsts = first_per_key(children, ["entity", "section", "country_name", "item_link"], "parent_seq")
+    return number_rows(firsts, ["parent_seq", "entity", "item_pos"], "seq")
 
 
 def wrap_entries(

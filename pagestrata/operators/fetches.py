@@ -12,11 +12,16 @@ from pyspark.sql import DataFrame
 
 from pagestrata.functions.text import strip
 from pagestrata.functions.times import http_date, seconds_between, utc_hour
+from pagestrata.operators.ordering import sortable
 from pagestrata.sqltext import quote, sql
 
-_SECONDS = quote(r"^[0-9]+\z")
 SUCCEEDED = "status < 400"
 
+_SECONDS = quote(r"^[0-9]+\z")
+_DECISION = "attempt, attempt_id, status, ts"
+_ERROR = f"""IF(final.{SUCCEEDED}, NULL,
+                concat(coalesce(string(final.status), 'connection'), ' error for url: ', url))"""
+
 
 @dataclass(frozen=True)
 class RetryPolicy:
@@ -67,22 +72,31 @@ def decide_fetches(attempts: DataFrame, policy: RetryPolicy = DEFAULT_POLICY) ->
                CASE WHEN final IS NULL THEN 'pending' WHEN final.{SUCCEEDED} THEN 'ok'
                     ELSE 'failed' END AS outcome,
                final.status, final.ts AS decided_at, attempts,
-               IF(outcome = 'failed', concat(coalesce(string(final.status), 'connection'),
-                                             ' error for url: ', url), NULL) AS error,
-               final.attempt_id, started_at, last_attempt
+               IF(final IS NULL, NULL, {_ERROR}) AS error, final.attempt_id, started_at, last_attempt
         FROM (SELECT fetch_id, url, {count} AS attempts, min(ts) AS started_at,
-                     min(IF({policy.retried}, NULL, struct(attempt, attempt_id, status, ts))) AS final,
-                     max(struct(attempt, attempt_id, status, ts, retry_after)) AS last_attempt
+                     min(IF({policy.retried}, NULL, struct({_DECISION}))) AS final,
+                     max(struct({_DECISION}, retry_after)) AS last_attempt
               FROM $attempts GROUP BY fetch_id, url)
         """,
         attempts=attempts,
     )
 
 
-def settled_fetches(attempts: DataFrame, policy: RetryPolicy = DEFAULT_POLICY) -> DataFrame:
-    """The fetches that are no longer pending. Only final attempts are shuffled."""
-    decided = decide_fetches(attempts.where(f"NOT {policy.retried}"), policy)
-    return decided.selectExpr("url", "fetch_id", "attempt_id", "decided_at", "error")
+def settled_by_url(
+    attempts: DataFrame, policy: RetryPolicy = DEFAULT_POLICY, *, newest: bool = False
+) -> DataFrame:
+    """Per address, its earliest or its ``newest`` fetch that is no longer pending.
+
+    The fetch and its deciding attempt are chosen in one aggregation over the final attempts.
+    """
+    return sql(
+        f"""
+        SELECT url, final.attempt_id, final.ts AS decided_at, {_ERROR} AS error
+        FROM (SELECT url, min(struct({"~" if newest else ""}fetch_id, {_DECISION})) AS final
+              FROM $attempts WHERE NOT {policy.retried} GROUP BY {sortable(["url"])})
+        """,
+        attempts=attempts,
+    )
 
 
 def successful_bodies(attempts: DataFrame) -> DataFrame:

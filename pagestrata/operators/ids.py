@@ -7,6 +7,7 @@ order. Shifting a batch's own sequence numbers above all ids in use does that wi
 from __future__ import annotations
 
 from collections.abc import Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -18,8 +19,8 @@ from pagestrata.session import in_parallel
 from pagestrata.sqltext import union_all
 
 # A batch spread more thinly than this is numbered anew, or it would use up the ids.
-_ALWAYS_AFFORDABLE_SPAN = 2**32
-_IDS_PER_ROW = 1024
+AFFORDABLE_SPAN = 2**32
+AFFORDABLE_IDS_PER_ROW = 1024
 
 
 def highest_id(tables: Iterable[DataFrame]) -> int:
@@ -31,19 +32,35 @@ def highest_id(tables: Iterable[DataFrame]) -> int:
     return union_all(tops).selectExpr("coalesce(max(id), 0)").first()[0] if tops else 0
 
 
-def assign_ids(
-    rows: DataFrame, order: str, tables: Iterable[DataFrame]
-) -> tuple[DataFrame, Extent]:
-    """Add an ``id`` above all ids in ``tables``, equal for rows that are equal in ``order``.
+class NewIds(NamedTuple):
+    """The ids of a batch: equal for rows that are equal in the column ``order``."""
 
-    Also returns the extent of the new ids.
-    """
+    order: str
+    extent: Extent
+    #: SQL for the id, over ``order`` or, if the batch was numbered anew, over its ``position``.
+    formula: str
+    positions: DataFrame | None = None
+
+    @classmethod
+    def above(cls, floor: int, rows: DataFrame, order: str, given: Extent) -> NewIds:
+        """Ids above ``floor`` for ``rows``, whose column ``order`` has the extent ``given``."""
+        if given.span <= max(AFFORDABLE_SPAN, AFFORDABLE_IDS_PER_ROW * given.size):
+            shifted = f"{order} - ({given.low}L) + {floor + 1}L"
+            return cls(order, given._replace(low=floor + 1), shifted)
+        positions = number_rows(rows.select(order).distinct(), [order])
+        return cls(order, Extent(floor + 1, given.size, given.size), f"position + {floor}L", positions)
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add ``id`` to the batch's rows, or to any rows derived from them."""
+        if self.positions is None:
+            return rows.selectExpr("*", f"{self.formula} AS id")
+        numbered = lookup(rows, self.positions, [self.order])
+        return materialize(numbered.selectExpr("* EXCEPT (position)", f"{self.formula} AS id"))
+
+
+def assign_ids(rows: DataFrame, order: str, tables: Iterable[DataFrame]) -> DataFrame:
+    """Add an ``id`` that rises with ``order`` and lies above all ids in ``tables``."""
     floor, given = in_parallel(
         rows.sparkSession, lambda: highest_id(tables), lambda: extent(rows, order)
     )
-    if given.span <= max(_ALWAYS_AFFORDABLE_SPAN, _IDS_PER_ROW * given.size):
-        shifted = rows.selectExpr("*", f"{order} - ({given.low}L) + {floor + 1}L AS id")
-        return shifted, Extent(floor + 1, given.span, given.size)
-    numbers = number_rows(rows.select(order).distinct(), [order])
-    ids = numbers.selectExpr(order, f"position + {floor}L AS id")
-    return materialize(lookup(rows, ids, [order])), Extent(floor + 1, given.size, given.size)
+    return NewIds.above(floor, rows, order, given).attach(rows)

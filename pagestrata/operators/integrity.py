@@ -109,20 +109,21 @@ def violations(tables: Tables) -> DataFrame:
 
     The keys of all tables are checked in one aggregation, and references in one join per target.
     """
-    checked = {table: rows for table, rows in tables.items() if table != "alliances"}
+    checked = {table: tables[table] for table in TRACKED if table in tables and references(table)}
+    if not checked:
+        raise ValueError("there is no layer or queue table to check")
     keyed = union_all(_keyed(table, rows, unique_keys(table)) for table, rows in checked.items())
     found = [_repeats(keyed).select("table_name", "id", "rule")]
     referring: dict[tuple[str, str], list[DataFrame]] = {}
     for table, rows in checked.items():
         for column, target in references(table).items():
             own = rows.selectExpr(f"{quote(table)} AS table_name", "id", column)
+            if column not in LINEAGE_COLUMNS or describe_table(table)[0] == "retry":
+                own = own.where(f"{column} IS NOT NULL")
             referring.setdefault((column, target), []).append(own)
     for (column, target), parts in referring.items():
-        rows = union_all(parts)
-        if column not in LINEAGE_COLUMNS:
-            rows = rows.where(f"{column} IS NOT NULL")
         rule = f"IF({column} IS NULL, 'missing_{column}', 'dangling_{column}') AS rule"
-        broken = _unresolved(rows, column, tables.get(target), id_column(target))
+        broken = _unresolved(union_all(parts), column, tables.get(target), id_column(target))
         found.append(broken.selectExpr("table_name", "id", rule))
     return union_all(found)
 

@@ -5,6 +5,7 @@ needs, so no layer can be derived from the one before. All three come from one *
 per key:
 
 * ``loaded``, its first envelope with details, and ``throttled``, an earlier one without;
+* ``was_throttled``, whether any of its envelopes was;
 * ``stored``, what the warehouse already has for it, and the resulting ``raw_id``;
 * ``adds_raw``, ``adds_bronze`` and ``adds_silver``.
 
@@ -37,7 +38,8 @@ def first_envelopes(
     key_list = ", ".join(keys)
     return sql(
         f"""
-        SELECT {key_list}, loaded, IF(loaded.id < failed.id, NULL, failed) AS throttled
+        SELECT {key_list}, loaded, IF(loaded.id < failed.id, NULL, failed) AS throttled,
+               failed IS NOT NULL AS was_throttled
         FROM (SELECT {key_list},
                      min_by(envelope, id) FILTER (WHERE route = 'load') AS loaded,
                      min_by(envelope, id) FILTER (WHERE route != 'load') AS failed

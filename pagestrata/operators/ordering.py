@@ -25,11 +25,15 @@ class Extent(NamedTuple):
     span: int
     size: int
 
+    @classmethod
+    def between(cls, low: int | None, high: int | None, size: int | None) -> Extent:
+        """The extent of ``size`` values from ``low`` to ``high``; no values span 0."""
+        return cls(low, high - low + 1, size) if size else cls(0, 0, 0)
+
 
 def extent(rows: DataFrame, column: str) -> Extent:
-    """Measure an integer column. An empty table has the span 0."""
-    low, high, size = rows.selectExpr(f"min({column})", f"max({column})", "count(*)").first()
-    return Extent(low, high - low + 1, size) if size else Extent(0, 0, 0)
+    """Measure an integer column."""
+    return Extent.between(*rows.selectExpr(f"min({column})", f"max({column})", "count(*)").first())
 
 
 def first_per_key(

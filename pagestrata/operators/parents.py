@@ -35,12 +35,11 @@ def known_parents(raw_countries: DataFrame, alliances: DataFrame) -> DataFrame:
 
 def match_parents(rows: DataFrame, parents: DataFrame) -> DataFrame:
     """Add ``by_link`` and ``by_name``: the lowest parent id with the row's link, or its name."""
+    lowest = _lowest_ids(parents)
     for part in _PARTS:
-        lowest = sql(
-            f"SELECT alliance, {part}, min(id) AS by_{part} FROM $parents GROUP BY ALL",
-            parents=parents,
-        )
-        rows = lookup(rows, lowest, [part, "alliance"])
+        keyed = rows.selectExpr("*", f"{_part_key(part)} AS part")
+        found = lookup(keyed, lowest, ["part", "alliance"])
+        rows = found.selectExpr("* EXCEPT (part, parent_id)", f"parent_id AS by_{part}")
     return rows
 
 
@@ -99,11 +98,22 @@ def parent_directory(spellings: DataFrame, parents: DataFrame, stubs: DataFrame)
 COUNTRY_ID = "IF(link_is_new AND by_link > id, by_name, coalesce(by_link, by_name))"
 
 
+def _part_key(part: str) -> str:
+    return f"concat('{part} ', {part})"
+
+
+def _lowest_ids(parents: DataFrame) -> DataFrame:
+    """The lowest id for each link and for each name, in one table that serves both lookups."""
+    return sql(
+        f"""SELECT part, alliance, min(id) AS parent_id FROM $parents
+            LATERAL VIEW explode(array({", ".join(map(_part_key, _PARTS))})) AS part GROUP BY ALL""",
+        parents=parents,
+    )
+
+
 def _unmatched(spellings: DataFrame, parents: DataFrame) -> DataFrame:
-    for part in _PARTS:
-        taken = parents.selectExpr(part, "alliance").distinct()
-        spellings = lookup(spellings, taken, [part, "alliance"], "anti")
-    return spellings
+    matched = match_parents(spellings, parents)
+    return matched.where("coalesce(by_link, by_name) IS NULL").drop("by_link", "by_name")
 
 
 def _earliest_in_every_part(spellings: DataFrame) -> DataFrame:

@@ -14,9 +14,11 @@ from pagestrata.functions.payloads import parse_object, to_payload
 from pagestrata.operators.alliances import with_alliance_id, with_alliance_name
 from pagestrata.operators.crawl import NOT_FETCHED, Crawl
 from pagestrata.operators.entries import ENTRY_JSON, OWN_LINK, entry_from_json, entry_to_json
-from pagestrata.operators.fetches import settled_fetches
+from pagestrata.operators.fetches import settled_by_url
 from pagestrata.operators.joins import lookup
-from pagestrata.operators.ordering import last_per_key, previous_value, sortable, take_lowest
+from pagestrata.operators.ordering import previous_value, sortable, take_lowest
+from pagestrata.operators.routing import RAW_KEY
+from pagestrata.scratch import materialize
 from pagestrata.sqltext import aliased, quote, sql, with_columns
 
 DEFAULT_BATCH_SIZE = 500
@@ -94,9 +96,14 @@ def collapse_throttled(envelopes: DataFrame) -> DataFrame:
     )
 
 
-def with_slot(slots: DataFrame) -> DataFrame:
-    """Name the ``slot`` of replayed rows that have been given ``id_alliance`` and ``raw_id``."""
-    return with_columns(slots, slot=f"IF(shared, {_shared_slot('link_key')}, {_RAW_SLOT})")
+def with_raw_rows(slots: DataFrame, plan: DataFrame) -> DataFrame:
+    """Give replayed slots the ids of the raw row that they hold last, and their ``slot`` name."""
+    lineage = plan.where("was_throttled").selectExpr(
+        *RAW_KEY, "id_alliance", "raw_id", "raw_country_id AS country_id"
+    )
+    held = lookup(slots.selectExpr("*", "last.country_name"), lineage, RAW_KEY, nulls_match=True)
+    slot = f"IF(shared, {_shared_slot('link_key')}, {_RAW_SLOT})"
+    return held.selectExpr("* EXCEPT (country_name)", f"{slot} AS slot")
 
 
 def judge_stored_rows(
@@ -180,43 +187,54 @@ def pending_batch(
     size: int | None = DEFAULT_BATCH_SIZE,
     max_attempts: int | None = None,
 ) -> DataFrame:
-    """The ``size`` oldest rows with their ``position``, or all rows, each with its ``alliance``.
+    """The ``size`` oldest rows with their ``position``, or all rows.
 
-    A row without a known alliance takes its raw row's. With ``max_attempts``, rows that have failed
-    that often are passed over, so they cannot block those behind them for ever.
+    Each has its ``alliance``, which is its raw row's if its own is unknown, and its raw row's parent
+    as ``known_country_id``. With ``max_attempts``, rows that have failed that often are passed over,
+    so they cannot block those behind them for ever.
     """
     if max_attempts is not None:
         queue = queue.where(f"coalesce(retry_count, 0) < {max_attempts}")
-    raw = raw.selectExpr("id AS raw_id", "id_alliance")
+    parent = "country_id" if "country_id" in raw.columns else "bigint(NULL)"
+    raw = raw.selectExpr("id AS raw_id", "id_alliance AS inherited", f"{parent} AS known_country_id")
     if size is not None:
         queue = take_lowest(queue, "id", max(size, 1))
-        raw = lookup(raw, queue.select("raw_id").distinct(), ["raw_id"], "semi")
-    inherited = with_alliance_name(raw, alliances).selectExpr("raw_id", "alliance AS raw_alliance")
-    named = lookup(with_alliance_name(queue, alliances), inherited, ["raw_id"])
-    return with_columns(named, alliance="coalesce(alliance, raw_alliance)").drop("raw_alliance")
+        raw = lookup(raw, queue.selectExpr("raw_id").distinct(), ["raw_id"], "semi")
+    rows = with_alliance_name(lookup(queue, raw, ["raw_id"]), alliances).selectExpr(
+        "* EXCEPT (id_alliance, inherited, alliance)",
+        "IF(alliance IS NULL, inherited, id_alliance) AS id_alliance",
+    )
+    named = with_alliance_name(rows, alliances)
+    # Once written, a limited batch is known to be small and can filter large tables by broadcast.
+    return named if size is None else materialize(named)
 
 
 def locate_retries(pending: DataFrame, entity: Entity, crawl: Crawl) -> DataFrame:
     """Per pending row, its entry, and the page or the ``error`` of its newest settled fetch."""
     entries = sql(
         f"""
-        SELECT *, {OWN_LINK} AS link, IF(alliance != '' AND link != '', {crawl.url}, NULL) AS url
-        FROM (SELECT id, raw_id, alliance, retry_count, entity,
+        SELECT *, {OWN_LINK} AS link, {crawl.url} AS url
+        FROM (SELECT id, raw_id, known_country_id, alliance, retry_count, entity,
                      {aliased(entry_from_json("entry", plain_link=True))}
               FROM (SELECT *, {quote(entity.name)} AS entity,
                            {parse_object("payload", ENTRY_JSON)} AS entry FROM $pending))
         """,
         pending=pending,
     )
-    attempts = lookup(crawl.attempts, entries.select("url").distinct(), ["url"], "semi")
-    newest = last_per_key(settled_fetches(attempts, crawl.policy), ["url"], "fetch_id")
+    attempts = crawl.attempts
+    if "position" in pending.columns:
+        # A limited batch needs few of the log's addresses.
+        attempts = lookup(attempts, entries.selectExpr("url").distinct(), ["url"], "semi")
     incomplete = quote(f"missing alliance or {entity.link_column} in retry payload")
-    return lookup(entries, newest, ["url"]).selectExpr(
-        *entries.columns,
-        "'fetch' AS source",
-        "IF(error IS NULL, attempt_id, NULL) AS page_ref",
-        f"""CASE WHEN url IS NULL THEN {incomplete} WHEN fetch_id IS NULL THEN {quote(NOT_FETCHED)}
-                 ELSE error END AS error""",
+    return sql(
+        f"""
+        SELECT * EXCEPT (attempt_id), 'fetch' AS source, IF(error IS NULL, attempt_id, NULL) AS page_ref
+        FROM (SELECT * EXCEPT (url, decided_at, error),
+                     CASE WHEN (alliance != '' AND link != '') IS NOT TRUE THEN {incomplete}
+                          WHEN attempt_id IS NULL THEN {quote(NOT_FETCHED)} ELSE error END AS error
+              FROM $rows)
+        """,
+        rows=lookup(entries, settled_by_url(attempts, crawl.policy, newest=True), ["url"]),
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from pagestrata.functions.text import strip_to_empty
 from pagestrata.operators.entries import OWN_LINK
+from pagestrata.schemas import ENTRY
 
 # Errors are free text, so any mention of the status counts, even inside an address.
 THROTTLED = "contains(error, '429')"
@@ -31,3 +32,8 @@ def route_envelopes(envelopes: DataFrame, throttled: str = THROTTLED) -> DataFra
 def accepted_envelopes(envelopes: DataFrame, throttled: str = THROTTLED) -> DataFrame:
     """The routed envelopes that reach the warehouse."""
     return route_envelopes(envelopes, throttled).where("route != 'reject'")
+
+
+def rejected_envelopes(routed: DataFrame) -> DataFrame:
+    """The entry and the error of each routed envelope that is not loaded, repeats once."""
+    return routed.where("route = 'reject'").selectExpr(*ENTRY, "error").distinct()

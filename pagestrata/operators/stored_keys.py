@@ -67,24 +67,34 @@ class StoredKeys(NamedTuple):
         return StoredKeys(raw, bronze, silver)
 
     def by_raw_row(self) -> DataFrame:
-        """Each raw row's key and, as ``stored``, its ids, its oldest bronze row and ``in_silver``."""
+        """Each raw row's key and, as ``stored``, its ids, its oldest bronze row and ``in_silver``.
+
+        The layers are stacked and grouped rather than joined, which reduces repeated ids early.
+        """
         return sql(
             f"""
-            WITH oldest_bronze AS (
-                SELECT entity, raw_id, min(id) AS bronze_id,
-                       min_by(country_id, id) AS bronze_country_id
-                FROM $bronze WHERE raw_id IS NOT NULL GROUP BY ALL),
-            traced_bronze AS (
-                SELECT * FROM oldest_bronze
-                LEFT JOIN (SELECT DISTINCT entity, bronze_id, true AS via_bronze FROM $silver)
-                USING (bronze_id, entity))
-            SELECT {_KEY_LIST},
-                   struct(raw_id, country_id, bronze_id, bronze_country_id,
-                          coalesce(via_raw, via_bronze) AS in_silver) AS stored
-            FROM (SELECT {_KEY_LIST}, id AS raw_id, country_id FROM $raw)
-            LEFT JOIN traced_bronze USING (raw_id, entity)
-            LEFT JOIN (SELECT DISTINCT entity, raw_id, true AS via_raw FROM $silver)
-            USING (raw_id, entity)
+            WITH bronze AS (
+                SELECT entity, bronze_id, max(raw_id) AS raw_id, max(country_id) AS country_id,
+                       bool_or(in_silver) AS in_silver
+                FROM (SELECT entity, id AS bronze_id, raw_id, country_id, false AS in_silver
+                      FROM $bronze
+                      UNION ALL SELECT entity, bronze_id, NULL, NULL, true FROM $silver)
+                GROUP BY bronze_id, entity),
+            traced AS (
+                SELECT raw_id, max(raw) AS raw, min(bronze) AS bronze, bool_or(in_silver) AS in_silver
+                FROM (SELECT entity, id AS raw_id, struct({_KEY_LIST}, country_id) AS raw,
+                             NULL AS bronze, false AS in_silver
+                      FROM $raw
+                      UNION ALL
+                      SELECT entity, raw_id, NULL, struct(bronze_id, country_id, in_silver), false
+                      FROM bronze
+                      UNION ALL SELECT entity, raw_id, NULL, NULL, true FROM $silver)
+                GROUP BY raw_id, entity)
+            SELECT {", ".join(f"raw.{name}" for name in KEY)},
+                   struct(raw_id, raw.country_id, bronze.bronze_id,
+                          bronze.country_id AS bronze_country_id,
+                          in_silver OR bronze.in_silver AS in_silver) AS stored
+            FROM traced WHERE raw IS NOT NULL
             """,
             **self._asdict(),
         )

@@ -43,7 +43,7 @@ def suggest_types(weapons: DataFrame) -> DataFrame:
     """Each silver weapon's ``seq`` and ``weapon_type``, with a ``predicted_type`` and ``confidence``.
 
     Rows with the same ``link_key`` are one weapon. It gives one example, its first labelled row, and
-    that example never counts towards the weapon's own predictions.
+    that example never counts towards the predictions for the weapon's labelled rows.
     """
     rows = materialize(
         weapons.selectExpr(
@@ -60,21 +60,20 @@ def suggest_types(weapons: DataFrame) -> DataFrame:
     )
     asked = lookup(rows, examples, ["weapon"]).selectExpr(
         "seq",
-        "weapon_type",
-        "own_type",
+        "IF(weapon_type IS NULL, NULL, own_type) AS own_type",
         """inline(transform(features, feature ->
                named_struct('feature', feature, 'is_own', array_contains(own_features, feature))))""",
     )
     return sql(
         f"""
         WITH evidence AS (
-            SELECT seq, weapon_type, type, feature,
+            SELECT seq, type, feature,
                    together - int(type <=> own_type AND is_own) AS others_with_feature,
                    (size - int(type <=> own_type))
                        / greatest({total} - int(own_type IS NOT NULL), 1) AS prior
             FROM $asked LATERAL VIEW inline(counts) AS type, together, size),
         scores AS (
-            SELECT seq, weapon_type, type,
+            SELECT seq, type,
                    sum(bigint({_SCALE} * IF(feature = '', ln(prior),
                        ln(1 + try_divide(others_with_feature, {_SMOOTHING} * prior))))) AS score
             FROM evidence GROUP BY ALL),

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -117,33 +118,36 @@ class _Jobs:
         options = self._options
         limit = options.limit if entity.is_child else None
         with logged_run(self._warehouse, entity.plural) as run:
-            side_work = []
-            if self._replays(entity):
-                envelopes = materialize(self._saved("envelopes", entity).read())
-            if not (self._replays(entity) and entity.is_child):
-                entries = self._list_children(entity) if entity.is_child else self._list_countries()
-                taken = limit_extraction(entries, limit)
-                located = materialize(locate_pages(taken, self._crawl, [entity]))
-                side_work.append(lambda: self._saved("listings", entity).replace(entries))
-            if not entity.is_child:
-                side_work.append(lambda: log_coverage(run, page_coverage(entries, located)))
-            if not self._replays(entity):
-                envelopes = materialize(wrap_entries(taken, located, self._crawl, [entity]))
-                side_work.append(lambda: self._saved("envelopes", entity).replace(envelopes))
-
-            def load() -> None:
-                load_envelopes(run, limit_load(envelopes, limit), [entity])
-
+            envelopes, side_work = self._gather(run, entity, limit)
+            load = partial(load_envelopes, run, limit_load(envelopes, limit), [entity])
             in_parallel(run.spark, load, *side_work)
             drain = drain_queue(
                 run, entity, self._crawl, options.retry_batch_size, options.max_attempts
             )
-        logger.info(
-            "%s: %s; retries: %d succeeded, %d failed, %d remaining",
-            *(entity.plural, run.changes(), drain.succeeded, drain.failed, drain.remaining),
-        )
+        logger.info("%s: %s, %s", entity.plural, run.changes(), drain)
         return JobResult(envelopes, drain)
 
+    def _gather(
+        self, run: Run, entity: Entity, limit: int | None
+    ) -> tuple[DataFrame, list[Callable[[], None]]]:
+        """The envelopes to load, and the saving and logging that can go on beside the load.
+
+        Countries are listed and their coverage is logged even when their envelopes are replayed.
+        """
+        saved = self._saved("envelopes", entity)
+        if entity.is_child and self._replays(entity):
+            return materialize(saved.read()), []
+        entries = self._list_children(entity) if entity.is_child else self._list_countries()
+        taken = limit_extraction(entries, limit)
+        located = materialize(locate_pages(taken, self._crawl, [entity]))
+        side_work = [partial(self._saved("listings", entity).replace, entries)]
+        if not entity.is_child:
+            side_work.append(lambda: log_coverage(run, page_coverage(entries, located)))
+        if self._replays(entity):
+            return materialize(saved.read()), side_work
+        envelopes = materialize(wrap_entries(taken, located, self._crawl, [entity]))
+        return envelopes, [*side_work, partial(saved.replace, envelopes)]
+
     def _saved(self, stage: Stage, entity: Entity) -> TableFolder:
         return saved_json(self._warehouse.spark, f"{self._warehouse.root}/saved", stage, entity)
 
@@ -167,11 +171,10 @@ class _Jobs:
             if countries is None:
                 countries = self._saved("listings", COUNTRY).read()
             located = self._with_recovered(locate_pages(countries, self._crawl, [COUNTRY]))
-            self._children = materialize(
-                list_children(countries, materialize(located), self._crawl, self._extracted_children)
+            self._children = list_children(
+                countries, materialize(located), self._crawl, self._extracted_children
             )
-        own = of_entities(self._children, [entity])
-        return number_rows(own, ["parent_seq", "item_pos"], "seq").selectExpr(*ENTRY)
+        return of_entities(self._children, [entity]).selectExpr(*ENTRY)
 
     def _with_recovered(self, located: DataFrame) -> DataFrame:
         """Let country links that have no page use the one that a retry has recovered for them."""

@@ -7,43 +7,22 @@ refer to each other, so no stop leaves a row without its parent.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from pagestrata.entities import ENTITIES, LAYERS, STAGES, Entity
-from pagestrata.operators import parents, retry_queue
-from pagestrata.operators.alliances import new_alliances, with_alliance_id
+from pagestrata.operators import retry_queue
 from pagestrata.operators.entries import of_entities
-from pagestrata.operators.ids import assign_ids
-from pagestrata.operators.joins import lookup
 from pagestrata.operators.layers import first_envelopes, layer_rows, plan_load
-from pagestrata.operators.ordering import Extent
-from pagestrata.operators.routing import RAW_KEY, THROTTLED, route_envelopes
+from pagestrata.operators.routing import THROTTLED, rejected_envelopes, route_envelopes
 from pagestrata.operators.stored_keys import StoredKeys
+from pagestrata.plans.linking import Batch, link_to_parents
 from pagestrata.plans.runs import Changes, Pending, Run
-from pagestrata.scratch import materialize, materialize_counted, materialize_measured, observed
+from pagestrata.scratch import materialize_measured
 from pagestrata.session import in_parallel
-from pagestrata.sqltext import quote, sql, with_columns
-
-_MENTION = ("country_link", "country_name", "alliance", "is_child")
-_QUEUE_TOTALS = {
-    "inserted": "coalesce(sum(inserts), 0)",
-    "updated": "coalesce(sum(updates), 0)",
-    "deleted": "coalesce(sum(deletes), 0)",
-}
-
-
-@dataclass(frozen=True)
-class Batch:
-    """Accepted envelopes with ``id``, ``id_alliance`` and ``country_id``, and their ids' extent."""
-
-    envelopes: DataFrame
-    #: The same envelopes with ``id`` only, for steps that can do without the join.
-    numbered: DataFrame
-    ids: Extent
+from pagestrata.sqltext import quote
 
 
 def load_envelopes(
@@ -63,65 +42,22 @@ def load_envelopes(
 
     def load() -> DataFrame:
         batch = link_to_parents(run, routed.where("route != 'reject'"))
-        plan = plan_load(first_envelopes(batch.envelopes, entities), stored_keys(run, batch, entities))
-        plan, writes = stage_layers(run, plan, entities, stages)
-        if "retry" in stages:
-            writes += [partial(_prepare_queue, run, batch, plan, entity) for entity in entities]
+        firsts = first_envelopes(batch.envelopes, entities)
+        planned = plan_load(firsts, stored_keys(run, batch, entities))
+        (plan, writes), replayed = in_parallel(
+            run.spark,
+            lambda: stage_layers(run, planned, entities, stages),
+            lambda: _replay_queues(batch, entities) if "retry" in stages else {},
+        )
+        writes += [partial(_prepare_queue, run, plan, e, *replayed[e]) for e in replayed]
         for pending in in_parallel(run.spark, *writes):
             run.publish(pending)
         return plan
 
-    set_aside = partial(run.set_aside, "rejects", routed.where("route = 'reject'"))
-    return in_parallel(run.spark, load, set_aside)[0]
+    def set_aside_rejects() -> None:
+        run.set_aside("rejects", rejected_envelopes(routed))
 
-
-def link_to_parents(run: Run, accepted: DataFrame) -> Batch:
-    """Give routed envelopes their ids, after adding the alliances and stub countries they need.
-
-    Parents are resolved once per distinct spelling. The batch's own countries count as known.
-    """
-    warehouse = run.warehouse
-    numbered, ids = assign_ids(accepted, "seq", warehouse.tables().values())
-    numbered = numbered.selectExpr("*", "entity != 'country' AS is_child")
-    mentions, counts = materialize_measured(
-        sql(
-            f"SELECT {', '.join(_MENTION)}, min(id) AS id, min(seq) AS seq FROM $rows GROUP BY ALL",
-            rows=numbered,
-        ),
-        spellings="count_if(is_child)",
-    )
-    alliances = warehouse.read("alliances")
-    add_alliances = partial(run.insert, "alliances", new_alliances(mentions, alliances))
-    if not counts["spellings"]:
-        add_alliances()
-        linked = with_alliance_id(numbered, warehouse.read("alliances"))
-        return Batch(with_columns(linked, country_id="CAST(NULL AS BIGINT)"), numbered, ids)
-
-    arriving = mentions.where("NOT is_child").selectExpr(
-        "id", "alliance", "country_name AS name", "country_link AS link"
-    )
-    known = parents.known_parents(warehouse.read("raw_countries"), alliances).unionByName(arriving)
-    spelt = parents.with_spelling(mentions)
-
-    def choose_stubs() -> tuple[DataFrame, int]:
-        spellings = spelt.where("is_child").selectExpr("id", "seq", "alliance", "name", "link")
-        return materialize_counted(parents.choose_stubs(spellings, known, counts["spellings"]))
-
-    _, (stubs, stub_count) = in_parallel(run.spark, add_alliances, choose_stubs)
-    alliances = warehouse.read("alliances")
-
-    def add_stubs() -> None:
-        if stub_count:
-            warehouse.append("raw_countries", parents.stub_rows(stubs, alliances, run.now))
-            run.stub_rows += stub_count
-
-    def write_directory() -> DataFrame:
-        directory = with_alliance_id(parents.parent_directory(spelt, known, stubs), alliances)
-        return materialize(directory.drop("id", "seq", "name", "link"))
-
-    _, directory = in_parallel(run.spark, add_stubs, write_directory)
-    linked = lookup(numbered, directory, _MENTION, nulls_match=True)
-    return Batch(with_columns(linked, country_id=parents.COUNTRY_ID), numbered, ids)
+    return in_parallel(run.spark, load, set_aside_rejects)[0]
 
 
 def stored_keys(run: Run, batch: Batch, entities: Sequence[Entity]) -> StoredKeys:
@@ -136,53 +72,68 @@ def stage_layers(
     entities: Sequence[Entity],
     stages: Sequence[str] = LAYERS,
     origin: str = "load",
-) -> tuple[DataFrame, list[partial[Pending]]]:
+) -> tuple[DataFrame, list[Callable[[], Pending]]]:
     """Compute a plan once. Returns it, and the writes that it calls for in publishing order."""
-    targets = [(entity, layer) for layer in LAYERS if layer in stages for entity in entities]
-    plan, sizes = materialize_measured(
-        plan,
-        **{
-            entity.table(layer): f"count_if(entity = {quote(entity.name)} AND adds_{layer})"
-            for entity, layer in targets
-        },
-    )
-
-    def prepare(entity: Entity, layer: str) -> Pending:
-        rows = layer_rows(plan, entity, layer, run.now, origin)
-        return run.prepare_insert(entity.table(layer), rows)
-
-    return plan, [partial(prepare, entity, layer) for entity, layer in targets if sizes[entity.table(layer)]]
-
-
-def _prepare_queue(run: Run, batch: Batch, plan: DataFrame, entity: Entity) -> Pending:
+    targets = {
+        entity.table(layer): (entity, layer)
+        for layer in LAYERS
+        for entity in entities
+        if layer in stages
+    }
+    counts = {
+        table: f"count_if(entity = {quote(entity.name)} AND adds_{layer})"
+        for table, (entity, layer) in targets.items()
+    }
+    plan, sizes = materialize_measured(plan, **counts)
+
+    def prepare(table: str) -> Pending:
+        return run.prepare_insert(table, layer_rows(plan, *targets[table], run.now, origin))
+
+    return plan, [partial(prepare, table) for table in targets if sizes[table]]
+
+
+def _replay_queues(
+    batch: Batch, entities: Sequence[Entity]
+) -> dict[Entity, tuple[DataFrame, Changes]]:
+    """Per entity, the slots that the batch touches, and its changes to an empty queue."""
+    operations = ("inserts", "updates", "deletes")
+    sums = {
+        f"{entity.name}_{name}": f"coalesce(sum(IF(entity = {quote(entity.name)}, {name}, 0)), 0)"
+        for entity in entities
+        for name in operations
+    }
+    events = retry_queue.queue_events(batch.numbered)
+    slots, totals = materialize_measured(retry_queue.replay(events, batch.ids.span), **sums)
+    return {
+        entity: (
+            of_entities(slots, [entity]),
+            Changes(*(totals[f"{entity.name}_{name}"] for name in operations)),
+        )
+        for entity in entities
+    }
+
+
+def _prepare_queue(
+    run: Run, plan: DataFrame, entity: Entity, slots: DataFrame, changes: Changes
+) -> Pending:
     """Write the queue as it is once the batch has been applied to it, envelope by envelope."""
     table = entity.table("retry")
-    plan = of_entities(plan, [entity])
-    events = retry_queue.queue_events(of_entities(batch.numbered, [entity]))
-    slots = with_columns(retry_queue.replay(events, batch.ids.span), country_name="last.country_name")
-    lineage = plan.selectExpr(*RAW_KEY, "id_alliance", "raw_id", "raw_country_id AS country_id")
-    slots = retry_queue.with_slot(lookup(slots, lineage, RAW_KEY, nulls_match=True).drop("country_name"))
     queue = run.warehouse.read(table)
-
-    def prepare(staying: DataFrame, replayed: DataFrame):
-        merged = retry_queue.upsert(staying, replayed.where("queued"), entity, run.now)
-        return run.warehouse.prepare(table, merged, "replace")
-
-    if not run.warehouse.tables([table]):
-        slots, observation = observed(slots, **_QUEUE_TOTALS)
-        return Pending(table, prepare(queue, slots), Changes(**observation.get))
-
-    slots, totals = materialize_measured(slots, **_QUEUE_TOTALS)
-    judged, stored = materialize_measured(
-        retry_queue.judge_stored_rows(queue, slots, plan, entity),
-        cleared="count_if(cleared)",
-        carried="count_if(carried)",
-        renewed="count_if(carried AND shared)",
-    )
-    # The replay started from an empty queue, so it took each carried row for an insert.
-    changes = Changes(
-        totals["inserted"] - stored["carried"],
-        totals["updated"] + stored["renewed"],
-        totals["deleted"] + stored["cleared"],
-    )
-    return Pending(table, prepare(judged.where("stays").selectExpr(*queue.columns), slots), changes)
+    plan = of_entities(plan, [entity])
+    slots = retry_queue.with_raw_rows(slots, plan)
+    if run.warehouse.is_written(table):
+        judged, stored = materialize_measured(
+            retry_queue.judge_stored_rows(queue, slots, plan, entity),
+            cleared="count_if(cleared)",
+            carried="count_if(carried)",
+            renewed="count_if(carried AND shared)",
+        )
+        queue = judged.where("stays").selectExpr(*queue.columns)
+        # The replay started from an empty queue, so it took each carried row for an insert.
+        changes = Changes(
+            changes.inserted - stored["carried"],
+            changes.updated + stored["renewed"],
+            changes.deleted + stored["cleared"],
+        )
+    merged = retry_queue.upsert(queue, slots.where("queued"), entity, run.now)
+    return Pending(table, run.warehouse.prepare(table, merged, "replace"), changes)

@@ -39,7 +39,7 @@ def fill_country_pages(run: Run, countries: DataFrame, crawl: Crawl, store: Tabl
 
     def add_pages() -> None:
         fetched = coverage.where("state = 'fetched'")
-        numbered, _ = assign_ids(fetched, "seq", [crawl.pages.selectExpr("page_id AS id")])
+        numbered = assign_ids(fetched, "seq", [crawl.pages.selectExpr("page_id AS id")])
         pages = crawl.read(numbered.selectExpr("id", "url", "decided_at", *PAGE_KEY))
         pages = with_columns(pages, page_id="id", kind="'country'", fetched_at="decided_at")
         store.append(pages.selectExpr(*INPUTS["site_pages"]))

@@ -39,20 +39,21 @@ def repair_warehouse(spark: SparkSession, tables: Tables, root: str) -> Warehous
             seeds = conform(seed_parents(stored, entity), "raw_countries")
             stored["raw_countries"] = stored["raw_countries"].unionByName(seeds)
 
-    keys = {name: _key_columns(rows) for name, rows in stored.items()}
+    keys = {name: _key_columns(rows) for name, rows in stored.items() if name in TRACKED}
     for filled in map_in_parallel(spark, lambda entity: _fill_ids(keys, entity), ENTITIES).values():
         keys |= filled
     keys = integrity.apply_deletions(keys, integrity.cascade(keys, _duplicates))
     orphans = map_in_parallel(spark, lambda entity: integrity.find_orphans(keys, entity), ENTITIES)
     for found in orphans.values():
         keys |= {name: integrity.without(keys[name], ids) for name, ids in found.items()}
-    return Warehouse.build(spark, root, {name: _rejoin(name, stored[name], keys[name]) for name in keys})
+    repaired = {name: _rejoin(name, stored[name], keys[name]) for name in keys}
+    return Warehouse.build(spark, root, stored | repaired)
 
 
 def seed_parents(tables: Tables, entity: Entity) -> DataFrame:
     """The raw countries that an entity's raw rows call for, with ids in ``source_id`` order."""
     missing = backfill.missing_parents(tables[entity.table("raw")], tables["raw_countries"])
-    seeds, _ = assign_ids(materialize(missing), "source_id", tables.values())
+    seeds = assign_ids(materialize(missing), "source_id", tables.values())
     return with_columns(seeds, created_at=timestamp(datetime.now(UTC)), origin="'seed'")
 
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 
@@ -17,7 +17,8 @@ from pagestrata.operators.joins import lookup
 from pagestrata.operators.layers import plan_recovery
 from pagestrata.operators.retry_queue import DEFAULT_BATCH_SIZE
 from pagestrata.operators.routing import route_envelopes
-from pagestrata.plans.load import link_to_parents, stage_layers, stored_keys
+from pagestrata.plans.linking import link_to_parents
+from pagestrata.plans.load import stage_layers, stored_keys
 from pagestrata.plans.runs import Changes, Pending, Run
 from pagestrata.schemas import ENVELOPE
 from pagestrata.scratch import materialize, materialize_counted, materialize_measured, observed
@@ -33,7 +34,7 @@ class Drain:
     failed: int
     remaining: int
     #: One row per retried queue row: its ``id``, ``alliance``, entry, ``details`` and ``error``.
-    outcomes: DataFrame
+    outcomes: DataFrame = field(repr=False)
 
 
 def drain_queue(
@@ -58,7 +59,7 @@ def drain_queue(
         failed="count(error)",
     )
     left, observation = observed(retry_queue.settle(queue, located, run.now), size="count(*)")
-    outcomes = add_details(located, located, crawl, [entity])
+    outcomes = add_details(located, located, crawl.without_store(), [entity])
 
     def load_successes() -> DataFrame:
         if not counts["succeeded"]:
@@ -79,7 +80,8 @@ def drain_queue(
 def _load_recovered(run: Run, entity: Entity, successes: DataFrame) -> None:
     def load() -> None:
         envelopes = with_columns(successes, seq="id", section="alliance")
-        batch = link_to_parents(run, route_envelopes(envelopes.selectExpr(*ENVELOPE, "raw_id")))
+        envelopes = envelopes.selectExpr(*ENVELOPE, "raw_id", "known_country_id")
+        batch = link_to_parents(run, route_envelopes(envelopes))
         plan = plan_recovery(batch.envelopes, stored_keys(run, batch, [entity]), entity)
         _, writes = stage_layers(run, plan, [entity], origin="retry")
         for pending in in_parallel(run.spark, *writes):
@@ -100,7 +102,7 @@ def enqueue_throttled(run: Run, entity: Entity, envelopes: DataFrame) -> None:
     warehouse, table = run.warehouse, entity.table("retry")
     routed = route_envelopes(of_entities(envelopes, [entity])).where("route = 'retry'")
     distinct, total = materialize_counted(routed.drop("details").distinct())
-    throttled, _ = assign_ids(distinct, "seq", warehouse.tables().values())
+    throttled = assign_ids(distinct, "seq", warehouse.tables().values())
     run.insert("alliances", new_alliances(throttled, warehouse.read("alliances")))
     oldest_raw = sql(
         f"""SELECT id_alliance, country_name, {entity.link_column} AS link, min(id) AS raw_id,

@@ -12,10 +12,10 @@ from pagestrata.operators.entries import of_entities
 from pagestrata.operators.joins import lookup
 from pagestrata.plans.page_store import fill_country_pages, refreshed_store
 from pagestrata.plans.runs import Run
-from pagestrata.queries.workspace import new_warehouse, read_crawl, write_output
+from pagestrata.queries.workspace import new_warehouse, write_output
 from pagestrata.schemas import INPUTS, ddl
 from pagestrata.scratch import materialize, scratch_path
-from pagestrata.sources.inputs import read_table, read_tables
+from pagestrata.sources.inputs import read_crawl, read_table, read_tables
 from pagestrata.sources.table_folder import TableFolder
 from pagestrata.sqltext import sql
 

@@ -11,8 +11,8 @@ from pagestrata.operators.alliances import with_alliance_name
 from pagestrata.operators.entries import of_entities
 from pagestrata.operators.routing import RAW_KEY, route_envelopes
 from pagestrata.plans.jobs import JobOptions, replay_documents, run_jobs
-from pagestrata.queries.workspace import new_warehouse, read_crawl, read_named
-from pagestrata.sources.inputs import read_table
+from pagestrata.queries.workspace import new_warehouse, read_named
+from pagestrata.sources.inputs import read_crawl, read_table
 from pagestrata.sources.warehouse import Warehouse
 from pagestrata.sqltext import quote, sql, union_all
 

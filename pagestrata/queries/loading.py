@@ -13,9 +13,15 @@ from pagestrata.operators.alliances import list_alliances, new_alliances, with_a
 from pagestrata.operators.entries import of_entities
 from pagestrata.operators.ids import assign_ids
 from pagestrata.operators.joins import lookup
-from pagestrata.operators.routing import RAW_KEY, accepted_envelopes, route_envelopes
+from pagestrata.operators.routing import (
+    RAW_KEY,
+    accepted_envelopes,
+    rejected_envelopes,
+    route_envelopes,
+)
 from pagestrata.operators.summaries import describe_tables
-from pagestrata.plans.load import link_to_parents, load_envelopes
+from pagestrata.plans.linking import link_to_parents
+from pagestrata.plans.load import load_envelopes
 from pagestrata.plans.runs import Run, logged_run, start_run
 from pagestrata.queries.workspace import (
     STORED_TABLES,
@@ -23,17 +29,16 @@ from pagestrata.queries.workspace import (
     read_named,
     write_output,
 )
-from pagestrata.schemas import ENTRY
 from pagestrata.scratch import materialize
 from pagestrata.sources.inputs import read_table, read_tables
 from pagestrata.sources.warehouse import Warehouse
-from pagestrata.sqltext import quote, sql, union_all
+from pagestrata.sqltext import quote, sql, union_all, with_columns
 
 
 def envelope_routes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Route each envelope to the layers, the retry queue or the rejects, and write the rejects."""
     routed = route_envelopes(read_table(spark, sf_dir, "envelopes"))
-    write_output(routed.where("route = 'reject'").selectExpr(*ENTRY, "error").distinct(), "rejects")
+    write_output(rejected_envelopes(routed), "rejects")
     return routed.selectExpr("seq", *RAW_KEY, "route", "error").distinct()
 
 
@@ -47,6 +52,7 @@ def raw_layer_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
         for entity in ENTITIES
     )
     decoded = parse_object("payload", "STRUCT<details STRUCT<name STRING>, error STRING>")
+    raw = with_country_items(raw, read_table(spark, sf_dir, "envelopes"), "seq")
     named = with_alliance_name(raw, warehouse.read("alliances"))
     return named.selectExpr("*", f"{decoded} AS decoded").selectExpr(
         *("seq", "entity", "alliance", "country_name", "country_link", "item_name", "item_link"),
@@ -116,7 +122,7 @@ def interrupted_load_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     def take_stock(run: Run) -> None:
         for table, (entity, layer) in layers.items():
             name = f"{table} {run.run_id}"
-            snapshots[name] = run.warehouse.read(table)
+            snapshots[name] = run.warehouse.read(table).where("origin != 'stub'")
             inserted = run.changes(table).inserted
             inserts.append(f"({quote(name)}, {run.run_id}, '{entity}', '{layer}', {inserted}L)")
 
@@ -146,7 +152,7 @@ def alliance_extend(spark: SparkSession, sf_dir: str) -> DataFrame:
             rows=accepted_envelopes(read_table(spark, sf_dir, "envelopes")),
         )
     )
-    added = new_alliances(assign_ids(mentions, "seq", [stored])[0], stored)
+    added = new_alliances(assign_ids(mentions, "seq", [stored]), stored)
     warehouse = new_warehouse(spark, {"alliances": stored.unionByName(added)})
     return sql(
         """SELECT alliance_name, a.id_alliance, s.id_alliance AS stored_id,
@@ -192,6 +198,14 @@ def load_afresh(
     return warehouse
 
 
+def with_country_items(rows: DataFrame, envelopes: DataFrame, seq: str) -> DataFrame:
+    """Country tables have no item columns; show them for the odd country envelope that has any."""
+    odd = of_entities(envelopes, [COUNTRY]).where("item_name IS NOT NULL OR item_link IS NOT NULL")
+    items = odd.selectExpr(f"seq AS {seq}", "struct(item_name, item_link) AS item").distinct()
+    filled = {name: f"coalesce({name}, item.{name})" for name in ("item_name", "item_link")}
+    return with_columns(lookup(rows, items, [seq]), **filled).drop("item")
+
+
 def _accepted_children(spark: SparkSession, folder: str) -> DataFrame:
     return accepted_envelopes(of_entities(read_table(spark, folder, "envelopes"), CHILDREN))
 

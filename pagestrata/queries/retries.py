@@ -11,9 +11,9 @@ from pagestrata.operators.entries import OWN_LINK
 from pagestrata.operators.retry_queue import DEFAULT_BATCH_SIZE
 from pagestrata.plans.retries import dequeue_loaded, drain_queue, enqueue_throttled
 from pagestrata.plans.runs import Run
-from pagestrata.queries.loading import load_afresh
-from pagestrata.queries.workspace import STORED_TABLES, new_warehouse, read_fetches, read_named
-from pagestrata.sources.inputs import read_table, read_tables
+from pagestrata.queries.loading import load_afresh, with_country_items
+from pagestrata.queries.workspace import STORED_TABLES, new_warehouse, read_named
+from pagestrata.sources.inputs import read_crawl, read_table, read_tables
 from pagestrata.sqltext import sql, union_all
 
 
@@ -25,6 +25,7 @@ def retry_queue_build(spark: SparkSession, sf_dir: str) -> DataFrame:
         warehouse.read(entity.table("retry")).selectExpr(*state, *entity.as_entry("retry"))
         for entity in ENTITIES
     )
+    queues = with_country_items(queues, read_table(spark, sf_dir, "envelopes"), "last_seq")
     return with_alliance_name(queues, warehouse.read("alliances")).selectExpr(
         *("first_seq", "last_seq", "entity", "alliance"),
         f"coalesce({OWN_LINK}, '') AS link_key",
@@ -77,7 +78,7 @@ def retry_drain_summary(
                      count_if(worked IS NULL) AS queued
               FROM (SELECT error IS NULL AS worked FROM $retried UNION ALL SELECT NULL FROM $queue))
         """,
-        retried=retry_queue.locate_retries(pending, PERSON, read_fetches(spark, sf_dir)),
+        retried=retry_queue.locate_retries(pending, PERSON, read_crawl(spark, sf_dir)),
         queue=read_table(spark, sf_dir, "retry_persons"),
     )
 
@@ -85,7 +86,7 @@ def retry_drain_summary(
 def retry_drain_job(spark: SparkSession, sf_dir: str, batch_size: int | None = None) -> DataFrame:
     """Retry the queued persons on a copy of the stored warehouse; return each row's outcome."""
     run = Run(new_warehouse(spark, read_tables(spark, sf_dir, *STORED_TABLES)))
-    drain = drain_queue(run, PERSON, read_fetches(spark, sf_dir), batch_size)
+    drain = drain_queue(run, PERSON, read_crawl(spark, sf_dir), batch_size)
     return drain.outcomes.selectExpr(
         *("id", "alliance", "link"),
         "error IS NULL AS succeeded",

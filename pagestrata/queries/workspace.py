@@ -7,12 +7,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from pagestrata.operators.alliances import with_alliance_name
-from pagestrata.operators.crawl import Crawl
-from pagestrata.schemas import INPUTS, ddl
 from pagestrata.scratch import scratch_path
-from pagestrata.sources.inputs import read_table
 from pagestrata.sources.warehouse import Warehouse
-from pagestrata.sqltext import empty_frame
 
 # The tables of the warehouse that older versions left in the input folder.
 STORED_TABLES = (
@@ -25,17 +21,6 @@ STORED_TABLES = (
 )
 
 
-def read_crawl(spark: SparkSession, folder: str) -> Crawl:
-    """The page store and the crawler's log in a folder of input tables."""
-    return Crawl(read_table(spark, folder, "site_pages"), read_table(spark, folder, "fetch_attempts"))
-
-
-def read_fetches(spark: SparkSession, folder: str) -> Crawl:
-    """The crawler's log alone, for retries, which never use the page store."""
-    no_pages = empty_frame(spark, ddl(INPUTS["site_pages"]))
-    return Crawl(no_pages, read_table(spark, folder, "fetch_attempts"))
-
-
 def new_warehouse(spark: SparkSession, tables: Mapping[str, DataFrame] | None = None) -> Warehouse:
     """A warehouse in a fresh folder: empty, or holding a copy of ``tables``."""
     return Warehouse.build(spark, scratch_path(spark, "warehouse"), tables or {})

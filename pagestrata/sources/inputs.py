@@ -4,7 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagestrata.schemas import INPUTS, TABLES, ddl
+from pagestrata.functions.urls import SITE_ROOT
+from pagestrata.operators.crawl import Crawl
+from pagestrata.schemas import ALL_TABLES, INPUTS, TABLES, ddl
+from pagestrata.sources.files import FileSystem
+from pagestrata.sources.warehouse import Warehouse
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -18,3 +22,16 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def read_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
     """Several tables by name."""
     return {name: read_table(spark, folder, name) for name in names}
+
+
+def read_crawl(spark: SparkSession, folder: str, site_root: str = SITE_ROOT) -> Crawl:
+    """The page store and the crawler's log."""
+    return Crawl(*read_tables(spark, folder, "site_pages", "fetch_attempts").values(), site_root)
+
+
+def read_stored_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    """The tables of a warehouse, or those that an older version left in a folder."""
+    if Warehouse.exists(spark, folder):
+        return Warehouse(spark, folder).tables(ALL_TABLES)
+    present = FileSystem(spark, folder).names_in(folder)
+    return read_tables(spark, folder, *(name for name in TABLES if f"{name}.parquet" in present))

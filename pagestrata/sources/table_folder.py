@@ -46,6 +46,7 @@ class TableFolder:
         self.schema = schema
         self._settings = {"format": file_format, **(options or {})}
         self._files = FileSystem(spark, path)
+        self._last_read: tuple[list[str], DataFrame] | None = None
 
     def history(self) -> list[Write]:
         """The finished writes that make up the table, oldest first."""
@@ -65,9 +66,14 @@ class TableFolder:
     def read(self) -> DataFrame:
         """The table's rows. A table never written is empty and still has all its columns."""
         paths = self.data_paths()
-        if not paths:
-            return empty_frame(self.spark, self.schema)
-        return self.spark.read.load(paths, schema=self.schema, **self._settings)
+        if self._last_read and self._last_read[0] == paths:
+            return self._last_read[1]
+        if paths:
+            rows = self.spark.read.load(paths, schema=self.schema, **self._settings)
+        else:
+            rows = empty_frame(self.spark, self.schema)
+        self._last_read = paths, rows
+        return rows
 
     def prepare(self, rows: DataFrame, mode: Mode) -> Write:
         """Write rows that readers will see only after :meth:`publish`."""

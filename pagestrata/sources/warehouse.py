@@ -19,7 +19,8 @@ from pagestrata.sources.files import FileSystem
 from pagestrata.sources.table_folder import Mode, TableFolder, Write
 from pagestrata.sqltext import aliased, quote, sql
 
-_READY = "_READY"
+# Marker files: a build has begun, and the warehouse may be used.
+_BUILDING, _READY = "_BUILD_STARTED", "_READY"
 
 
 class Warehouse:
@@ -41,7 +42,7 @@ class Warehouse:
         """Open the warehouse at ``root``, creating it or any missing table. Nothing is lost."""
         warehouse = cls(spark, root)
         present = warehouse._files.names_in(root)
-        if _READY not in present and warehouse.tables(set(present) & set(ALL_TABLES)):
+        if _BUILDING in present and _READY not in present:
             raise RuntimeError(f"{root} is an unfinished import or repair; run that job again")
         warehouse._complete()
         return warehouse
@@ -52,6 +53,9 @@ class Warehouse:
         if cls.exists(spark, root):
             raise FileExistsError(f"{root} already holds a warehouse")
         warehouse = cls(spark, root)
+        warehouse._files.touch(f"{warehouse.root}/{_BUILDING}")
+        for left_over in ALL_TABLES.keys() & warehouse._files.names_in(root):
+            warehouse.folder(left_over).clear()
         map_in_parallel(spark, lambda name: warehouse.replace(name, tables[name]), tables)
         warehouse._complete()
         return warehouse
@@ -72,9 +76,13 @@ class Warehouse:
         """A table as it is now; later writes do not show in the result."""
         return self.folder(name).read()
 
+    def is_written(self, name: str) -> bool:
+        """Whether a table has been written and not emptied since."""
+        return bool(self.folder(name).data_paths())
+
     def tables(self, names: Iterable[str] = TRACKED) -> dict[str, DataFrame]:
-        """Those of the named tables that have been written and not emptied since."""
-        return {name: self.read(name) for name in names if self.folder(name).data_paths()}
+        """Those of the named tables that are written."""
+        return {name: self.read(name) for name in names if self.is_written(name)}
 
     def prepare(self, name: str, rows: DataFrame, mode: Mode) -> Write:
         """Write rows that stay invisible until the table's folder publishes them."""

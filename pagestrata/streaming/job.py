@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,12 +11,21 @@ from typing import Any, ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from pagestrata.operators.partitions import estimated_bytes
 from pagestrata.schemas import INPUTS, ddl
 from pagestrata.scratch import scratch_path, scratch_space
 from pagestrata.sources.files import FileSystem
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State without a watermark outgrows the heap, so it goes to disk unless the session says otherwise.
+_STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+_PARTITIONS = "spark.sql.shuffle.partitions"
+_BYTES_PER_STATE_PARTITION = 1024 * 1024
+_starting = threading.Lock()
 
 
 class StreamJob(ABC):
@@ -45,8 +55,17 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The current state, read from the written tables."""
 
-    def start(self, inbox: str, files_per_batch: int | None = None, **trigger: Any) -> StreamingQuery:
-        """Start following ``inbox``. ``trigger`` is passed to Spark, as in ``availableNow=True``."""
+    def start(
+        self,
+        inbox: str,
+        files_per_batch: int | None = None,
+        state_partitions: int | None = None,
+        **trigger: Any,
+    ) -> StreamingQuery:
+        """Start following ``inbox``. ``trigger`` is passed to Spark, as in ``availableNow=True``.
+
+        ``state_partitions`` replaces the session's shuffle partitions; the first start fixes it.
+        """
         options = {} if files_per_batch is None else {"maxFilesPerTrigger": files_per_batch}
         reader = self.spark.readStream.schema(ddl(INPUTS[self.source])).options(**options)
         writer = (
@@ -55,28 +74,19 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/progress")
             .foreachBatch(self._store_batch)
         )
-        with self._state_on_disk():
+        with _stream_settings(self.spark, state_partitions):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
-    def catch_up(self, inbox: str, files_per_batch: int | None = None) -> None:
+    def catch_up(
+        self, inbox: str, files_per_batch: int | None = None, state_partitions: int | None = None
+    ) -> None:
         """Process the files that have arrived since the last run, then stop."""
-        self.start(inbox, files_per_batch, availableNow=True).awaitTermination()
+        self.start(inbox, files_per_batch, state_partitions, availableNow=True).awaitTermination()
 
     def _store_batch(self, batch: DataFrame, batch_no: int) -> None:
         with scratch_space(self.spark):
             self.store(batch, batch_no)
 
-    @contextmanager
-    def _state_on_disk(self) -> Iterator[None]:
-        """State without a watermark outgrows the heap, so use RocksDB unless the session chooses."""
-        chosen = self.spark.conf.get(_STATE_STORE, None)
-        self.spark.conf.set(_STATE_STORE, chosen or _STATE_ON_DISK)
-        try:
-            yield
-        finally:
-            if chosen is None:
-                self.spark.conf.unset(_STATE_STORE)
-
 
 def replay_table(job_type: type[StreamJob], rows: DataFrame) -> DataFrame:
     """Feed a stored table to a new job in three batches, stopping and resuming after the first.
@@ -92,8 +102,30 @@ def replay_table(job_type: type[StreamJob], rows: DataFrame) -> DataFrame:
     deliveries = [name for name in files.names_in(waiting) if name.startswith("delivery=")]
     batch_files = max((len(files.names_in(f"{waiting}/{name}")) for name in deliveries), default=1)
     files.make_folder(inbox)
+    needed = estimated_bytes(rows) // _BYTES_PER_STATE_PARTITION + 1
+    state_partitions = min(needed, int(spark.conf.get(_PARTITIONS)))
     for arrivals in (deliveries[:1], deliveries[1:]):
         for name in arrivals:
             files.move(f"{waiting}/{name}", f"{inbox}/{name.replace('=', '-')}")
-        job_type(spark, folder).catch_up(inbox, batch_files)
+        job_type(spark, folder).catch_up(inbox, batch_files, state_partitions)
     return job_type(spark, folder).result()
+
+
+@contextmanager
+def _stream_settings(spark: SparkSession, state_partitions: int | None) -> Iterator[None]:
+    """A stream copies the session's settings when it starts, so they are changed just for that."""
+    with _starting:
+        settings = {name: spark.conf.get(name, default) for name, default in _STATE_DEFAULTS.items()}
+        if state_partitions:
+            settings[_PARTITIONS] = str(state_partitions)
+        before = {name: spark.conf.get(name, None) for name in settings}
+        try:
+            for name, value in settings.items():
+                spark.conf.set(name, value)
+            yield
+        finally:
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
