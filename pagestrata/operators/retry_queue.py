@@ -86,6 +86,7 @@ def collapse_throttled(envelopes: DataFrame) -> DataFrame:
     return sql(
         f"""
         SELECT id_alliance, link_key, shared, min(entry) AS added, max(entry) AS last,
+               max({OWN_LINK}) AS queued_link,
                max_by(raw_id, id) FILTER (WHERE raw_id IS NOT NULL) AS raw_id,
                max_by(country_id, id) FILTER (WHERE country_id IS NOT NULL) AS country_id,
                IF(shared, {_shared_slot("link_key")}, NULL) AS slot
@@ -97,13 +98,22 @@ def collapse_throttled(envelopes: DataFrame) -> DataFrame:
 
 
 def with_raw_rows(slots: DataFrame, plan: DataFrame) -> DataFrame:
-    """Give replayed slots the ids of the raw row that they hold last, and their ``slot`` name."""
+    """Give replayed slots the ids of the raw row that they hold last, and their ``slot`` name.
+
+    A blank alliance or link is stored as null, which exempts the row from the queue's unique key.
+    """
     lineage = plan.where("was_throttled").selectExpr(
-        *RAW_KEY, "id_alliance", "raw_id", "raw_country_id AS country_id"
+        *RAW_KEY,
+        "IF(alliance = '', NULL, id_alliance) AS id_alliance",
+        "raw_id",
+        "raw_country_id AS country_id",
     )
     held = lookup(slots.selectExpr("*", "last.country_name"), lineage, RAW_KEY, nulls_match=True)
-    slot = f"IF(shared, {_shared_slot('link_key')}, {_RAW_SLOT})"
-    return held.selectExpr("* EXCEPT (country_name)", f"{slot} AS slot")
+    return held.selectExpr(
+        "* EXCEPT (country_name)",
+        "nullif(link_key, '') AS queued_link",
+        f"IF(shared, {_shared_slot('link_key')}, {_RAW_SLOT}) AS slot",
+    )
 
 
 def judge_stored_rows(
@@ -137,6 +147,7 @@ def upsert(queue: DataFrame, slots: DataFrame, entity: Entity, now: str) -> Data
     """Merge throttled slots into a queue. A stored row keeps its place, age and retry count."""
     renewed = {
         **{name: value for name, value in entity.entry_columns.items() if name != "country_link"},
+        entity.link_column: "queued_link",
         "payload": to_payload(entry_to_json(entity)),
         "last_error": "error",
         "updated_at": now,

@@ -27,7 +27,8 @@ def retry_queue_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     queues = with_country_items(queues, read_table(spark, sf_dir, "envelopes"), "last_seq")
     return with_alliance_name(queues, warehouse.read("alliances")).selectExpr(
-        *("first_seq", "last_seq", "entity", "alliance"),
+        *("first_seq", "last_seq", "entity"),
+        "coalesce(alliance, '') AS alliance",
         f"coalesce({OWN_LINK}, '') AS link_key",
         *("country_name", "item_name", "last_error", "retry_count"),
     )

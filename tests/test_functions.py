@@ -22,9 +22,9 @@ def json_keys(value):
 
 
 CASES = [
-    (text.strip_to_null, ["\xa0\t a b \x1f\n"], "a b"),
-    (text.strip_to_null, ["　"], None),
-    (text.strip_to_null, ["​"], "​"),
+    (text.strip_to_null, ["\xa0\t a b\u2003\x1f\n"], "a b"),
+    (text.strip_to_null, ["\u3000"], None),
+    (text.strip_to_null, ["\u200b"], "\u200b"),
     (text.first_non_empty, ["", "b"], "b"),
     (text.first_non_empty, [" ", "b"], " "),
     (text.normalize_label, [" Given \xa0 Name: "], "given name"),

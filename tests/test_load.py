@@ -6,6 +6,7 @@ import pytest
 
 from pagestrata.entities import COUNTRY, LAYERS, PERSON
 from pagestrata.operators.integrity import violations
+from pagestrata.operators.retry_queue import pending_batch
 from pagestrata.plans.load import load_envelopes
 from pagestrata.plans.runs import Changes, Run, logged_run
 from pagestrata.queries import loading
@@ -35,7 +36,8 @@ def test_two_batches_give_the_rows_and_counts_of_one(in_two_batches, odd_dir):
     run, _ = in_two_batches
     silver = run_sql(PERSONS_LOAD, odd_dir)
     assert_same_rows(rows_of(read_named(run.warehouse, "silver_persons")), silver, list(silver[0]))
-    queue = rows_of(read_named(run.warehouse, "retry_persons").orderBy("id"))
+    tables = map(run.warehouse.read, ("retry_persons", "raw_persons", "alliances"))
+    queue = rows_of(pending_batch(*tables, size=None).orderBy("id"))
     expected = run_sql(f"FROM ({RETRY_QUEUE_BUILD}) WHERE entity = 'person' ORDER BY first_seq", odd_dir)
     assert_same_rows(queue, expected, ["first_seq", "last_seq", "alliance", "country_name", "last_error"])
     assert [row["first_seq"] for row in queue] == [row["first_seq"] for row in expected]

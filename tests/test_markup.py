@@ -54,7 +54,7 @@ def test_elements_match_the_tree(pages):
         ("a<script>never closed <td>b", ["a"]),
         ("<script src=x />a<script>b</SCRIPT >c", ["a", "c"]),
         ("a <3 b <", ["a <3 b <"]),
-        ("&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", ["�A"]),
+        ("&#" + "9" * 5000 + ";&#" + "0" * 5000 + "65;", ["\ufffdA"]),
     ],
     ids=range(7),
 )

@@ -81,7 +81,7 @@ def test_logs_read_newest_first(spark):
 
 def test_pages_survive_the_folder_and_replace_older_files(spark, tmp_path):
     folder = str(tmp_path / "my pagés")
-    pages = {"a": "﻿é\r\n\r\x00\n", "empty": "", "x" * 300: "long"}
+    pages = {"a": "\ufeffé\r\n\r\x00\n", "empty": "", "x" * 300: "long"}
     for written in ({"a": "an older and longer page"}, pages):
         page_folder.write_pages(spark.createDataFrame(list(written.items()), "slug STRING, html STRING"), folder)
     slugs = spark.createDataFrame([(slug,) for slug in [*pages, "absent"]], "slug STRING")
