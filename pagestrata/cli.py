@@ -44,15 +44,13 @@ def retry(spark: SparkSession, args: Arguments) -> None:
     crawl = read_crawl(spark, args.crawl, args.site_root)
     with logged_run(Warehouse.open(spark, args.warehouse), "retry") as logged:
         for name in args.only:
-            drain = drain_queue(logged, _ENTITIES[name], crawl, args.batch_size, args.max_attempts)
-            print(f"{name}: {drain}")
+            drain_queue(logged, _ENTITIES[name], crawl, args.batch_size, args.max_attempts)
 
 
 def load(spark: SparkSession, args: Arguments) -> None:
     """Load a Parquet table of envelopes."""
     with logged_run(Warehouse.open(spark, args.warehouse), "load") as logged:
         load_envelopes(logged, spark.read.schema(ddl(ENVELOPE)).parquet(args.envelopes))
-    print(logged.changes())
 
 
 def replay(spark: SparkSession, args: Arguments) -> None:

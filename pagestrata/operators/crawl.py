@@ -54,9 +54,19 @@ class Crawl:
         return f"IF(entity = 'country', {country}, {item})"
 
     def without_store(self) -> Crawl:
-        """The same crawl for steps that use fetches only, so that they never scan the store."""
+        """The crawl as if nothing were stored: for retries, and for lookups that force a refresh."""
         return replace(self, pages=self.pages.limit(0))
 
+    def without_fetches(self) -> Crawl:
+        """The crawl as if nothing had been fetched, for lookups that may use only the store."""
+        return replace(self, attempts=self.attempts.limit(0))
+
+    def for_entities(self, entities: Sequence[Entity]) -> Crawl:
+        """The crawl without the stored pages that no link of these entities can lead to."""
+        if any(entity.is_child for entity in entities):
+            return self
+        return replace(self, pages=self.pages.where("kind = 'country'"))
+
     def read(self, wanted: DataFrame) -> DataFrame:
         """Add ``html`` to distinct rows that each name a page."""
         stored = sql(
@@ -107,7 +117,7 @@ def find_stored(links: DataFrame, crawl: Crawl, entities: Sequence[Entity] = ENT
     """
     keys = []
     if COUNTRY in entities:
-        countries = crawl.pages.where("kind = 'country'")
+        countries = crawl.for_entities([COUNTRY]).pages
         keys.append(countries.selectExpr("true AS by_slug", f"{link_slug('url')} AS key", "page_id"))
     if any(entity.is_child for entity in entities):
         keys.append(crawl.pages.selectExpr("false AS by_slug", "url AS key", "page_id"))

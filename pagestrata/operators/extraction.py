@@ -6,7 +6,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
-from pagestrata.entities import CHILDREN, ENTITIES, Entity
+from pagestrata.entities import CHILDREN, COUNTRY, ENTITIES, Entity
 from pagestrata.operators.crawl import PAGE_KEY, Crawl, current_pages
 from pagestrata.operators.details import mixed_records
 from pagestrata.operators.entries import OWN_LINK, linked_entries
@@ -39,11 +39,12 @@ def list_children(
         ["section", "country_name", *PAGE_KEY],
         "parent_seq",
     )
+    pages = crawl.for_entities([COUNTRY]).read(found.drop("link").distinct())
     children = sql(
         """SELECT entity, parent_seq, item_pos, section, country_name, link AS country_link,
                   item_name, item_link
            FROM $items i JOIN $parents p ON i.page_ref <=> p.page_ref AND i.source = p.source""",
-        items=titled_links(crawl.read(found.drop("link").distinct()), entities),
+        items=titled_links(pages, entities),
         parents=parents,
     )
     firsts = first_per_key(children, ["entity", "section", "country_name", "item_link"], "parent_seq")
@@ -78,7 +79,8 @@ def add_details(
     """
     key = ["page_ref", "source", "entity"]
     kinds = [entity.name for entity in entities]
-    pages = crawl.read(wanted.where("page_ref IS NOT NULL").selectExpr(*key).distinct())
+    distinct = wanted.where("page_ref IS NOT NULL").selectExpr(*key).distinct()
+    pages = crawl.for_entities(entities).read(distinct)
     extracted = lookup(rows, mixed_records(pages, "entity", kinds, crawl.site_root), key)
     details = choose("entity", {entity.name: _details_from_record(entity) for entity in entities})
     return with_columns(extracted, details=f"IF(page_ref IS NULL, NULL, {details})").drop(*kinds)

@@ -14,7 +14,7 @@ A new row takes the id of the envelope that it comes from.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
@@ -24,35 +24,48 @@ from pagestrata.operators.entries import entry_to_json, of_entities
 from pagestrata.operators.joins import lookup
 from pagestrata.operators.ordering import first_per_key, sortable
 from pagestrata.operators.routing import RAW_KEY, route_envelopes
-from pagestrata.operators.stored_keys import KEY, StoredKeys
+from pagestrata.operators.stored_keys import KEY, NOTHING_STORED, PER_KEY, StoredKeys
 from pagestrata.sqltext import aliased, choose, quote, sql, struct, with_columns
 
 
 def first_envelopes(
-    envelopes: DataFrame, entities: Sequence[Entity], keys: Sequence[str] = (*KEY, "alliance")
+    envelopes: DataFrame, entities: Sequence[Entity], keys: Sequence[str], /, **aggregates: str
 ) -> DataFrame:
-    """Per key, ``loaded`` and ``throttled`` from routed envelopes with ``id`` and ``country_id``.
+    """Per key, the deciding ones of routed envelopes with ``id`` and ``country_id``.
 
-    Works on a stream, too.
+    Named aggregates are computed alongside. Works on a stream, too.
     """
-    key_list = ", ".join(keys)
+    aggregates |= {
+        "loaded": "min_by(envelope, id) FILTER (WHERE route = 'load')",
+        "failed": "min_by(envelope, id) FILTER (WHERE route != 'load')",
+    }
     return sql(
         f"""
-        SELECT {key_list}, loaded, IF(loaded.id < failed.id, NULL, failed) AS throttled,
+        SELECT * EXCEPT (failed), IF(loaded.id < failed.id, NULL, failed) AS throttled,
                failed IS NOT NULL AS was_throttled
-        FROM (SELECT {key_list},
-                     min_by(envelope, id) FILTER (WHERE route = 'load') AS loaded,
-                     min_by(envelope, id) FILTER (WHERE route != 'load') AS failed
-              FROM (SELECT *, {_envelope(entities)} AS envelope FROM $envelopes)
+        FROM (SELECT {", ".join(keys)}, {aliased(aggregates)}
+              FROM (SELECT *, IF(id IS NULL, NULL, {_envelope(entities)}) AS envelope FROM $envelopes)
               GROUP BY {sortable(keys)})
         """,
         envelopes=envelopes,
     )
 
 
-def plan_load(firsts: DataFrame, stored: StoredKeys) -> DataFrame:
-    """The plan for the result of :func:`first_envelopes`."""
-    return _decide(lookup(firsts, stored.by_key(), KEY, nulls_match=True))
+def plan_load(envelopes: DataFrame, stored: StoredKeys | None, entities: Sequence[Entity]) -> DataFrame:
+    """The plan for routed envelopes with ``id``, ``id_alliance`` and ``country_id``.
+
+    Stored keys enter the envelopes' own aggregation, so the wide rows are shuffled once.
+    """
+    if stored is None:
+        return plan_afresh(first_envelopes(envelopes, entities, [*KEY, "alliance"]))
+    together = envelopes.unionByName(stored.key_rows(), allowMissingColumns=True)
+    keys = first_envelopes(together, entities, KEY, alliance="max(alliance)", **PER_KEY)
+    return _decide(keys.where("alliance IS NOT NULL"))
+
+
+def plan_afresh(firsts: DataFrame) -> DataFrame:
+    """The plan that adds all of :func:`first_envelopes`, as for an empty warehouse."""
+    return _decide(firsts.selectExpr("*", f"{NOTHING_STORED} AS stored", "false AS key_in_silver"))
 
 
 def plan_recovery(envelopes: DataFrame, stored: StoredKeys, entity: Entity) -> DataFrame:

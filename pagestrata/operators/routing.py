@@ -35,5 +35,5 @@ def accepted_envelopes(envelopes: DataFrame, throttled: str = THROTTLED) -> Data
 
 
 def rejected_envelopes(routed: DataFrame) -> DataFrame:
-    """The entry and the error of each routed envelope that is not loaded, repeats once."""
-    return routed.where("route = 'reject'").selectExpr(*ENTRY, "error").distinct()
+    """The entry and the error of each routed envelope that is not loaded."""
+    return routed.where("route = 'reject'").selectExpr(*ENTRY, "error")

@@ -13,10 +13,14 @@ from pagestrata.operators.ordering import sortable
 from pagestrata.operators.partitions import estimated_bytes
 from pagestrata.schemas import TRACKED
 from pagestrata.scratch import materialize
-from pagestrata.sqltext import empty_frame, quote, sql, union_all
+from pagestrata.sqltext import aliased, empty_frame, quote, sql, union_all
 
 # The raw key, with the alliance as its id.
 KEY = ("link_key", "country_name", "id_alliance", "entity")
+# Aggregates over key rows: the state of the key's oldest raw row, and whether silver has the key.
+PER_KEY = {"stored": "min(stored)", "key_in_silver": "bool_or(is_silver)"}
+NOTHING_STORED = """CAST(NULL AS STRUCT<raw_id BIGINT, country_id BIGINT, bronze_id BIGINT,
+                                        bronze_country_id BIGINT, in_silver BOOLEAN>)"""
 # Stored keys are cut down to a batch once they exceed both of these sizes.
 NARROWING_MINIMUM_BYTES = 16 * 1024 * 1024
 NARROWING_BYTES_PER_ENVELOPE = 200
@@ -99,18 +103,16 @@ class StoredKeys(NamedTuple):
             **self._asdict(),
         )
 
+    def key_rows(self) -> DataFrame:
+        """The rows of :meth:`by_raw_row`, and silver's keys marked ``is_silver``."""
+        silver = self.silver.selectExpr(*KEY, "true AS is_silver")
+        return self.by_raw_row().unionByName(silver, allowMissingColumns=True)
+
     def by_key(self) -> DataFrame:
-        """Per stored key, its oldest raw row's ``stored``, and ``key_in_silver``."""
+        """One row per stored key, with the columns of :data:`PER_KEY`."""
         return sql(
-            f"""
-            SELECT {_KEY_LIST}, min(stored) AS stored, bool_or(stored IS NULL) AS key_in_silver
-            FROM (SELECT {_KEY_LIST}, stored FROM $raw
-                  UNION ALL
-                  SELECT {_KEY_LIST}, NULL FROM $silver)
-            GROUP BY {sortable(KEY)}
-            """,
-            raw=self.by_raw_row(),
-            silver=self.silver,
+            f"SELECT {_KEY_LIST}, {aliased(PER_KEY)} FROM $rows GROUP BY {sortable(KEY)}",
+            rows=self.key_rows(),
         )
 
 

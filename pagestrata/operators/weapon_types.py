@@ -1,8 +1,9 @@
 """Suggesting a type for weapons whose page states none, from the weapons that have one.
 
-The model is naive Bayes over the words of the name and the rough sizes of the measurements. It
-consists of counts, so it is trained by one aggregation, and a weapon is held out exactly by
-subtracting its own example, with no second model. Scoring costs features times types per weapon.
+The model is a decision list (Yarowsky, 1994). Each feature, a word of the name or the rough size of
+a measurement, is a rule that predicts its commonest type, and a weapon's most reliable rule decides.
+The model consists of counts, so one aggregation trains it, and a weapon is held out exactly by
+subtracting its own example. The cost per weapon does not depend on the number of types.
 """
 
 from __future__ import annotations
@@ -11,8 +12,8 @@ from pyspark.sql import DataFrame
 
 from pagestrata.operators.joins import lookup
 from pagestrata.operators.ordering import first_per_key
-from pagestrata.scratch import materialize, materialize_counted
-from pagestrata.sqltext import choose, let, quote, sql
+from pagestrata.scratch import materialize
+from pagestrata.sqltext import quote, sql
 
 MEASUREMENTS = (
     "caliber",
@@ -25,25 +26,23 @@ MEASUREMENTS = (
 )
 # Units by their base unit, each with its size in that unit. Others are taken as they are.
 UNITS = {
-    "m": {"mm": 0.001, "cm": 0.01, "in": 0.0254, "ft": 0.3048, "yd": 0.9144, "km": 1000, "mi": 1609},
+    "m": {"mm": 0.001, "cm": 0.01, "in": 0.0254, "ft": 0.3048, "yd": 0.9144, "km": 1000},
     "kg": {"g": 0.001, "oz": 0.02835, "lb": 0.4536, "t": 1000},
     "m/s": {"km/h": 0.2778, "ft/s": 0.3048},
 }
-_BINS_PER_DOUBLING = 2
-# Each feature is smoothed as if this many more examples, typed like all examples, had it.
-_SMOOTHING = 1.0
-# Scores are whole millionths, so their sums do not depend on the order of the rows.
-_SCALE = 1_000_000
+_BINS_PER_DOUBLING = 4
+# Every rule is treated as if it had also been wrong this often, so rare features weigh little.
+_ASSUMED_MISSES = 3
 
 _QUANTITY = quote(r"([0-9][0-9,]*(?:\.[0-9]+)?)[\s\p{Z}]*([\p{L}/]*)")
 _WORD = quote(r"\p{L}+")
 
 
 def suggest_types(weapons: DataFrame) -> DataFrame:
-    """Each silver weapon's ``seq`` and ``weapon_type``, with a ``predicted_type`` and ``confidence``.
+    """Each silver weapon's ``seq``, ``weapon_type``, ``predicted_type`` and ``confidence``.
 
-    Rows with the same ``link_key`` are one weapon. It gives one example, its first labelled row, and
-    that example never counts towards the predictions for the weapon's labelled rows.
+    Rows with the same ``link_key`` are one weapon. It gives one example, its first labelled row,
+    and that example never counts towards the predictions for the weapon's labelled rows.
     """
     rows = materialize(
         weapons.selectExpr(
@@ -53,40 +52,31 @@ def suggest_types(weapons: DataFrame) -> DataFrame:
             f"{_features()} AS features",
         )
     )
-    examples, total = materialize_counted(
-        first_per_key(rows.where("weapon_type IS NOT NULL"), ["weapon"], "seq").selectExpr(
-            "weapon", "weapon_type AS own_type", "features AS own_features"
-        )
-    )
+    examples = first_per_key(rows.where("weapon_type IS NOT NULL"), ["weapon"], "seq")
+    examples = materialize(examples.selectExpr("weapon", "weapon_type AS type", "features AS seen"))
     asked = lookup(rows, examples, ["weapon"]).selectExpr(
         "seq",
-        "IF(weapon_type IS NULL, NULL, own_type) AS own_type",
-        """inline(transform(features, feature ->
-               named_struct('feature', feature, 'is_own', array_contains(own_features, feature))))""",
+        "weapon_type",
+        """inline(transform(features, feature -> named_struct('feature', feature, 'own_type',
+               IF(weapon_type IS NOT NULL AND array_contains(seen, feature), type, NULL))))""",
     )
+    others = [
+        f"named_struct('hits', {rank}.hits - int({rank}.type <=> own_type), 'type', {rank}.type)"
+        for rank in ("best", "second")
+    ]
     return sql(
         f"""
-        WITH evidence AS (
-            SELECT seq, type, feature,
-                   together - int(type <=> own_type AND is_own) AS others_with_feature,
-                   (size - int(type <=> own_type))
-                       / greatest({total} - int(own_type IS NOT NULL), 1) AS prior
-            FROM $asked LATERAL VIEW inline(counts) AS type, together, size),
-        scores AS (
-            SELECT seq, type,
-                   sum(bigint({_SCALE} * IF(feature = '', ln(prior),
-                       ln(1 + try_divide(others_with_feature, {_SMOOTHING} * prior))))) AS score
-            FROM evidence GROUP BY ALL),
-        ranked AS (
-            SELECT seq, sort_array(collect_list((score, type)), false) AS types
-            FROM scores WHERE score IS NOT NULL GROUP BY seq)
-        SELECT seq, weapon_type, types[0].type AS predicted_type,
-               coalesce(1 / aggregate(types, 0D, (odds, other) ->
-                   odds + exp((other.score - types[0].score) / {_SCALE})), 0) AS confidence
-        FROM $rows LEFT JOIN ranked USING (seq)
+        SELECT seq, weapon_type, rule.type AS predicted_type,
+               coalesce(rule.reliability, 0) AS confidence
+        FROM (SELECT seq, weapon_type,
+                     max(struct(leader.hits / (tries + {_ASSUMED_MISSES}) AS reliability, leader.type))
+                         FILTER (WHERE leader.hits > 0) AS rule
+              FROM (SELECT seq, weapon_type, greatest({", ".join(others)}) AS leader,
+                           total - int(own_type IS NOT NULL) AS tries
+                    FROM $asked)
+              GROUP BY seq, weapon_type)
         """,
-        asked=lookup(asked, materialize(_count_features(examples)), ["feature"], "inner"),
-        rows=rows,
+        asked=lookup(asked, materialize(_learn_rules(examples)), ["feature"]),
     )
 
 
@@ -103,33 +93,38 @@ def held_out_accuracy(suggestions: DataFrame) -> DataFrame:
     )
 
 
-def _count_features(examples: DataFrame) -> DataFrame:
-    """Per feature and type, the examples that have both, and the examples of that type."""
-    together = sql(
-        """SELECT feature, own_type, count(*) AS together
-           FROM $examples LATERAL VIEW explode(own_features) AS feature GROUP BY ALL""",
+def _learn_rules(examples: DataFrame) -> DataFrame:
+    """Per feature, its ``total`` of examples and its two commonest types with their ``hits``.
+
+    Taking one example away can promote the ``second`` type over the ``best``, but no other.
+    """
+    counts = sql(
+        """SELECT feature, struct(count(*) AS hits, type) AS counted
+           FROM $examples LATERAL VIEW explode(seen) AS feature GROUP BY feature, type""",
         examples=examples,
     )
-    sizes = sql("SELECT own_type, count(*) AS size FROM $examples GROUP BY ALL", examples=examples)
+    leaders = sql("SELECT feature, max(counted) AS best FROM $counts GROUP BY ALL", counts=counts)
     return sql(
-        "SELECT feature, collect_list((own_type, together, size)) AS counts FROM $rows GROUP BY ALL",
-        rows=lookup(together, sizes, ["own_type"]),
+        """SELECT feature, best, max(counted) FILTER (WHERE counted != best) AS second,
+                  sum(counted.hits) AS total
+           FROM $counts GROUP BY feature, best""",
+        counts=lookup(counts, leaders, ["feature"]),
     )
 
 
 def _features() -> str:
-    """A weapon's distinct features. All weapons have the feature ``''``, which carries the prior."""
+    """A weapon's distinct features. All have the feature ``''``, whose rule is the last resort."""
     words = f"regexp_extract_all(lower(coalesce(full_name, '')), {_WORD}, 0)"
-    sizes = ", ".join(map(_size_feature, MEASUREMENTS))
-    return f"array_distinct(array_compact(concat(array('', {sizes}), {words})))"
+    sizes = ", ".join(f"coalesce({_size_feature(column)}, '')" for column in MEASUREMENTS)
+    return f"array_union(array('', {sizes}), {words})"
 
 
 def _size_feature(column: str) -> str:
     """A measurement as its name, its base unit and the bin of its size."""
     number = f"try_cast(replace(regexp_extract({column}, {_QUANTITY}, 1), ',', '') AS DOUBLE)"
-    bases = {unit: quote(base) for base, units in UNITS.items() for unit in units}
-    sizes = {unit: f"{size}D" for units in UNITS.values() for unit, size in units.items()}
-    size = f"{number} * coalesce({choose('unit', sizes)}, 1)"
-    feature = f"""concat({quote(f"{column} ")}, coalesce({choose("unit", bases)}, unit), ' ',
-                         rint({_BINS_PER_DOUBLING} * log2({size})) + 0)"""
-    return let("unit", f"lower(regexp_extract({column}, {_QUANTITY}, 2))", feature)
+    unit = f"lower(regexp_extract({column}, {_QUANTITY}, 2))"
+    known = [(quote(name), base, size) for base in UNITS for name, size in UNITS[base].items()]
+    bases = ", ".join(f"{name}, {quote(base)}" for name, base, _ in known)
+    sizes = ", ".join(f"{name}, {size}D" for name, _, size in known)
+    return f"""concat({quote(f"{column} ")}, coalesce(map({bases})[{unit}], {unit}), ' ',
+        floor({_BINS_PER_DOUBLING} * log2({number} * coalesce(map({sizes})[{unit}], 1))))"""

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -29,8 +28,6 @@ from pagestrata.sources.table_folder import TableFolder
 from pagestrata.sources.warehouse import Warehouse
 from pagestrata.sqltext import sql, with_columns
 
-logger = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class JobOptions:
@@ -124,7 +121,6 @@ class _Jobs:
             drain = drain_queue(
                 run, entity, self._crawl, options.retry_batch_size, options.max_attempts
             )
-        logger.info("%s: %s, %s", entity.plural, run.changes(), drain)
         return JobResult(envelopes, drain)
 
     def _gather(

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pagestrata.entities import ENTITIES, LAYERS, STAGES, Entity
 from pagestrata.operators import retry_queue
 from pagestrata.operators.entries import of_entities
-from pagestrata.operators.layers import first_envelopes, layer_rows, plan_load
+from pagestrata.operators.layers import layer_rows, plan_load
 from pagestrata.operators.routing import THROTTLED, rejected_envelopes, route_envelopes
 from pagestrata.operators.stored_keys import StoredKeys
 from pagestrata.plans.linking import Batch, link_to_parents
@@ -42,8 +42,8 @@ def load_envelopes(
 
     def load() -> DataFrame:
         batch = link_to_parents(run, routed.where("route != 'reject'"))
-        firsts = first_envelopes(batch.envelopes, entities)
-        planned = plan_load(firsts, stored_keys(run, batch, entities))
+        is_new = not run.warehouse.tables(_layer_tables(entities))
+        planned = plan_load(batch.envelopes, None if is_new else stored_keys(run, batch, entities), entities)
         (plan, writes), replayed = in_parallel(
             run.spark,
             lambda: stage_layers(run, planned, entities, stages),
@@ -62,7 +62,7 @@ def load_envelopes(
 
 def stored_keys(run: Run, batch: Batch, entities: Sequence[Entity]) -> StoredKeys:
     """What the warehouse's layers hold, as far as the batch can meet it."""
-    layers = run.warehouse.tables(entity.table(layer) for entity in entities for layer in LAYERS)
+    layers = run.warehouse.tables(_layer_tables(entities))
     return StoredKeys.of(run.spark, layers).narrowed_to(batch.numbered, batch.ids.size)
 
 
@@ -92,6 +92,10 @@ def stage_layers(
     return plan, [partial(prepare, table) for table in targets if sizes[table]]
 
 
+def _layer_tables(entities: Sequence[Entity]) -> list[str]:
+    return [entity.table(layer) for entity in entities for layer in LAYERS]
+
+
 def _replay_queues(
     batch: Batch, entities: Sequence[Entity]
 ) -> dict[Entity, tuple[DataFrame, Changes]]:
@@ -136,4 +140,5 @@ def _prepare_queue(
             changes.deleted + stored["cleared"],
         )
     merged = retry_queue.upsert(queue, slots.where("queued"), entity, run.now)
-    return Pending(table, run.warehouse.prepare(table, merged, "replace"), changes)
+    write, _ = run.warehouse.prepare(table, merged, "replace")
+    return Pending(table, write, changes)

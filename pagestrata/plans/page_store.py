@@ -26,7 +26,7 @@ def log_coverage(run: Run, coverage: DataFrame) -> None:
         "count_if(state = 'fetched') AS fetched",
         "count_if(state = 'error') AS errors",
     )
-    run.set_aside("cache_log", row)
+    run.warehouse.append("cache_log", run.stamp(row))
 
 
 def fill_country_pages(run: Run, countries: DataFrame, crawl: Crawl, store: TableFolder) -> DataFrame:
@@ -40,7 +40,8 @@ def fill_country_pages(run: Run, countries: DataFrame, crawl: Crawl, store: Tabl
     def add_pages() -> None:
         fetched = coverage.where("state = 'fetched'")
         numbered = assign_ids(fetched, "seq", [crawl.pages.selectExpr("page_id AS id")])
-        pages = crawl.read(numbered.selectExpr("id", "url", "decided_at", *PAGE_KEY))
+        wanted = numbered.selectExpr("id", "url", "decided_at", *PAGE_KEY)
+        pages = crawl.without_store().read(wanted)
         pages = with_columns(pages, page_id="id", kind="'country'", fetched_at="decided_at")
         store.append(pages.selectExpr(*INPUTS["site_pages"]))
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -21,10 +22,12 @@ from pagestrata.plans.linking import link_to_parents
 from pagestrata.plans.load import stage_layers, stored_keys
 from pagestrata.plans.runs import Changes, Pending, Run
 from pagestrata.schemas import ENVELOPE
-from pagestrata.scratch import materialize, materialize_counted, materialize_measured, observed
+from pagestrata.scratch import materialize, materialize_counted, materialize_measured
 from pagestrata.session import in_parallel
 from pagestrata.sqltext import sql, with_columns
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Drain:
@@ -58,7 +61,7 @@ def drain_queue(
         succeeded="count_if(error IS NULL)",
         failed="count(error)",
     )
-    left, observation = observed(retry_queue.settle(queue, located, run.now), size="count(*)")
+    left = retry_queue.settle(queue, located, run.now)
     outcomes = add_details(located, located, crawl.without_store(), [entity])
 
     def load_successes() -> DataFrame:
@@ -68,13 +71,14 @@ def drain_queue(
         _load_recovered(run, entity, extracted.where("error IS NULL"))
         return extracted
 
-    extracted, write = in_parallel(
+    extracted, (write, size) = in_parallel(
         run.spark, load_successes, lambda: warehouse.prepare(table, left, "replace")
     )
     run.publish(Pending(table, write, Changes(0, counts["failed"], counts["succeeded"])))
-    size = observation.get["size"]
     remaining = size if batch_size is None else min(size, max(batch_size, 1))
-    return Drain(counts["succeeded"], counts["failed"], remaining, extracted)
+    drain = Drain(counts["succeeded"], counts["failed"], remaining, extracted)
+    logger.info("%s: %s", table, drain)
+    return drain
 
 
 def _load_recovered(run: Run, entity: Entity, successes: DataFrame) -> None:
@@ -114,14 +118,11 @@ def enqueue_throttled(run: Run, entity: Entity, envelopes: DataFrame) -> None:
     throttled = with_columns(throttled, link=entity.entry_columns[entity.link_column])
     throttled = lookup(throttled, oldest_raw, ["link", "country_name", "id_alliance"])
     queue = warehouse.read(table)
-    merged, observation = observed(
-        retry_queue.upsert(queue, retry_queue.collapse_throttled(throttled), entity, run.now),
-        size="count(*)",
-    )
-    write, before = in_parallel(
+    merged = retry_queue.upsert(queue, retry_queue.collapse_throttled(throttled), entity, run.now)
+    (write, after), before = in_parallel(
         run.spark, lambda: warehouse.prepare(table, merged, "replace"), queue.count
     )
-    inserted = observation.get["size"] - before
+    inserted = after - before
     run.publish(Pending(table, write, Changes(inserted, total - inserted)))
 
 
@@ -141,6 +142,6 @@ def dequeue_loaded(run: Run, entity: Entity, envelopes: DataFrame) -> DataFrame:
         ),
         deleted="count(removed_by)",
     )
-    write = warehouse.prepare(table, marked.where("removed_by IS NULL"), "replace")
+    write, _ = warehouse.prepare(table, marked.where("removed_by IS NULL"), "replace")
     run.publish(Pending(table, write, Changes(**counts)))
     return marked

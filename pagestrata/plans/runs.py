@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import threading
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -10,13 +11,15 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from pagestrata.operators.joins import lookup
 from pagestrata.operators.run_events import normalize_run_type, normalize_status
 from pagestrata.schemas import TRACKED
-from pagestrata.scratch import observed
 from pagestrata.sources.table_folder import Write
-from pagestrata.sources.warehouse import Warehouse
+from pagestrata.sources.warehouse import Warehouse, conform
 from pagestrata.sqltext import quote, timestamp, with_columns
 
+logger = logging.getLogger(__name__)
+
 
 class Changes(NamedTuple):
     """Row operations on a table. A row added and removed again counts twice."""
@@ -50,9 +53,8 @@ class Run:
 
     def prepare_insert(self, table: str, rows: DataFrame) -> Pending:
         """Write new rows of a table without making them visible yet."""
-        rows, observation = observed(rows, inserted="count(*)")
-        write = self.warehouse.prepare(table, rows, "append")
-        return Pending(table, write, Changes(**observation.get))
+        write, inserted = self.warehouse.prepare(table, rows, "append")
+        return Pending(table, write, Changes(inserted))
 
     def publish(self, pending: Pending) -> None:
         """Make a prepared write visible and count it. One that changes nothing is left out."""
@@ -65,10 +67,16 @@ class Run:
         """Add rows to a table and count them."""
         self.publish(self.prepare_insert(table, rows))
 
+    def stamp(self, rows: DataFrame) -> DataFrame:
+        """Add this run's id as ``run_id``."""
+        return rows.selectExpr("*", f"bigint({self.run_id or 'NULL'}) AS run_id")
+
     def set_aside(self, table: str, rows: DataFrame) -> None:
-        """Add rows to a side table, marked with this run's id."""
-        run_id = "NULL" if self.run_id is None else self.run_id
-        self.warehouse.append(table, rows.selectExpr("*", f"{run_id} AS run_id"))
+        """Add the rows that a side table does not have yet, marked with this run's id."""
+        rows = conform(rows, table).drop("run_id").distinct()
+        if self.warehouse.is_written(table):
+            rows = lookup(rows, self.warehouse.read(table), rows.columns, "anti", nulls_match=True)
+        self.warehouse.append(table, self.stamp(rows))
 
     def changes(self, table: str | None = None) -> Changes:
         """The changes so far to one table, or to all."""
@@ -130,3 +138,4 @@ def logged_run(warehouse: Warehouse, run_type: str) -> Iterator[Run]:
         finish_run(run, "failed")
         raise
     finish_run(run)
+    logger.info("run %d (%s) completed: %s", run.run_id, run_type, run.changes())

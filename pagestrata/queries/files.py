@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pagestrata.entities import COUNTRY, WEAPON
 from pagestrata.functions.urls import link_slug
 from pagestrata.operators.entries import linked_entries, of_entities
-from pagestrata.operators.ordering import first_per_key, last_per_key
+from pagestrata.operators.ordering import drop_repeats, last_per_key
 from pagestrata.queries.workspace import write_output
 from pagestrata.scratch import scratch_path
 from pagestrata.sources import documents, page_folder
@@ -50,8 +50,7 @@ def saved_envelope_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def envelope_json_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Export the envelopes as JSON, export them again over the first export, and read them back."""
-    envelopes = read_table(spark, sf_dir, "envelopes")
-    distinct = first_per_key(envelopes, ["seq", "entity"], "seq")
+    distinct = drop_repeats(read_table(spark, sf_dir, "envelopes"), "seq")
     folder = scratch_path(spark, "saved")
     for _ in range(2):
         export_json(distinct, folder, "envelopes")

@@ -59,7 +59,7 @@ def all_entities_job(
                count_if(place = 'rejected') AS rejected, count_if(place = 'raw') AS raw_rows,
                count_if(place = 'bronze') AS bronze_rows, count_if(place = 'silver') AS silver_rows,
                count_if(place = 'recovered') AS recovered, count_if(place = 'retry') AS queued
-        FROM (SELECT entity, alliance, place FROM $stored
+        FROM (SELECT entity, coalesce(alliance, '') AS alliance, place FROM $stored
               UNION ALL
               SELECT entity, alliance, IF(route = 'reject', 'rejected', 'accepted') FROM $routed
               UNION ALL

@@ -38,7 +38,7 @@ from pagestrata.sqltext import quote, sql, union_all, with_columns
 def envelope_routes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Route each envelope to the layers, the retry queue or the rejects, and write the rejects."""
     routed = route_envelopes(read_table(spark, sf_dir, "envelopes"))
-    write_output(rejected_envelopes(routed), "rejects")
+    write_output(rejected_envelopes(routed).distinct(), "rejects")
     return routed.selectExpr("seq", *RAW_KEY, "route", "error").distinct()
 
 

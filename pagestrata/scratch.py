@@ -13,11 +13,13 @@ from contextlib import contextmanager
 from contextvars import ContextVar
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
+from pagestrata.metrics import Measured
 from pagestrata.sources.files import FileSystem
 
+# Dictionaries and statistics take about half the time of a write, and short-lived tables gain little.
+_QUICK_PARQUET = {"parquet.enable.dictionary": "false", "parquet.column.statistics.enabled": "false"}
 _current_space: ContextVar[str | None] = ContextVar("scratch_space", default=None)
 
 
@@ -54,25 +56,19 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
         FileSystem(spark, folder).remove(folder)
 
 
-def observed(rows: DataFrame, /, **metrics: str) -> tuple[DataFrame, Observation]:
-    """``rows`` with aggregates attached that the next action computes along the way."""
-    observation = Observation()
-    columns = [F.expr(f"{aggregate} AS {name}") for name, aggregate in metrics.items()]
-    return rows.observe(observation, *columns), observation
-
-
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back, in the session ``reader`` if one is given."""
     spark = reader or rows.sparkSession
     path = scratch_path(spark, "table")
-    rows.write.parquet(path)
+    rows.write.options(**_QUICK_PARQUET).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def materialize_measured(rows: DataFrame, /, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and also return the named aggregates without a second pass."""
-    rows, observation = observed(rows, **metrics)
-    return materialize(rows), observation.get
+    measured = Measured(rows, **metrics)
+    written = materialize(measured.rows)
+    return written, measured.result(lambda: written)
 
 
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:

@@ -13,6 +13,7 @@ from pagestrata.functions.payloads import parse_object
 from pagestrata.operators.entries import ENTRY_JSON, entry_from_json
 from pagestrata.operators.partitions import spread
 from pagestrata.schemas import ENVELOPE
+from pagestrata.sources.files import FileSystem
 from pagestrata.sqltext import aliased, quote, sql
 
 _SECTIONS = parse_object("body", "MAP<STRING, STRING>")
@@ -20,11 +21,13 @@ _JSON_STRING = quote(r'"[^"\\]*+(?:\\.[^"\\]*+)*+"')
 
 
 def read_document_folder(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
-    """The non-empty ``.json`` files at ``path`` as documents; a file's path is its ``file_id``."""
+    """The ``.json`` files at ``path`` as documents; a file's path is its ``file_id``."""
     files = spark.read.text(path, wholetext=True, pathGlobFilter="*.json")
-    return files.selectExpr(
-        "_metadata.file_path AS file_id", f"{quote(entity.name)} AS entity", "value AS body"
-    )
+    documents = files.selectExpr("_metadata.file_path AS file_id", "value AS body")
+    empty = [(name, "") for name in FileSystem(spark, path).empty_files(path) if name.endswith(".json")]
+    if empty:
+        documents = documents.unionByName(spark.createDataFrame(empty, documents.schema))
+    return documents.selectExpr("*", f"{quote(entity.name)} AS entity")
 
 
 def unreadable_documents(documents: DataFrame) -> DataFrame:

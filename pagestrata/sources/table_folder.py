@@ -15,6 +15,7 @@ from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagestrata.metrics import Measured
 from pagestrata.sources.files import FileSystem
 from pagestrata.sqltext import empty_frame
 
@@ -66,14 +67,9 @@ class TableFolder:
     def read(self) -> DataFrame:
         """The table's rows. A table never written is empty and still has all its columns."""
         paths = self.data_paths()
-        if self._last_read and self._last_read[0] == paths:
-            return self._last_read[1]
-        if paths:
-            rows = self.spark.read.load(paths, schema=self.schema, **self._settings)
-        else:
-            rows = empty_frame(self.spark, self.schema)
-        self._last_read = paths, rows
-        return rows
+        if not self._last_read or self._last_read[0] != paths:
+            self._last_read = paths, self._load(paths)
+        return self._last_read[1]
 
     def prepare(self, rows: DataFrame, mode: Mode) -> Write:
         """Write rows that readers will see only after :meth:`publish`."""
@@ -81,6 +77,16 @@ class TableFolder:
         rows.write.save(write.path, **self._settings)
         return write
 
+    def prepare_counted(self, rows: DataFrame, mode: Mode) -> tuple[Write, int]:
+        """Like :meth:`prepare`, and also return the number of rows written."""
+        measured = Measured(rows, size="count(*)")
+        write = self.prepare(measured.rows, mode)
+        return write, measured.result(lambda: self.rows_of(write))["size"]
+
+    def rows_of(self, write: Write) -> DataFrame:
+        """The rows of one write."""
+        return self._load([write.path])
+
     def publish(self, write: Write) -> None:
         """Make a prepared write part of the table."""
         self._files.touch(write.path + _DONE)
@@ -98,6 +104,11 @@ class TableFolder:
         if self.data_paths():
             self.publish(self._next("clear"))
 
+    def _load(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return empty_frame(self.spark, self.schema)
+        return self.spark.read.load(paths, schema=self.schema, **self._settings)
+
     def _next(self, mode: Mode) -> Write:
         number = max((write.number for write in self.history()), default=0) + 1
         return Write(number, mode, f"{self.path}/{number:08d}-{mode}-{uuid.uuid4().hex[:8]}")

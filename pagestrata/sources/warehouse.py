@@ -84,17 +84,17 @@ class Warehouse:
         """Those of the named tables that are written."""
         return {name: self.read(name) for name in names if self.is_written(name)}
 
-    def prepare(self, name: str, rows: DataFrame, mode: Mode) -> Write:
-        """Write rows that stay invisible until the table's folder publishes them."""
-        return self.folder(name).prepare(conform(rows, name, checked=True), mode)
+    def prepare(self, name: str, rows: DataFrame, mode: Mode) -> tuple[Write, int]:
+        """Write and count rows that stay invisible until the table's folder publishes them."""
+        return self.folder(name).prepare_counted(conform(rows, name, checked=True), mode)
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table. If one lacks a required value, none is stored."""
-        self.folder(name).publish(self.prepare(name, rows, "append"))
+        self.folder(name).append(conform(rows, name, checked=True))
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` a table's whole content. If one lacks a required value, nothing changes."""
-        self.folder(name).publish(self.prepare(name, rows, "replace"))
+        """Make ``rows`` a table's whole content, unless one of them lacks a required value."""
+        self.folder(name).replace(conform(rows, name, checked=True))
 
     def reset(self) -> None:
         """Empty every table but the run log, for a full reload."""

@@ -13,10 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pagestrata.entities import ENTITIES, LAYERS, Entity
 from pagestrata.operators.alliances import new_alliances, with_alliance_id, with_alliance_name
 from pagestrata.operators.joins import lookup
-from pagestrata.operators.layers import first_envelopes, layer_rows, plan_load
+from pagestrata.operators.layers import first_envelopes, layer_rows, plan_afresh
 from pagestrata.operators.retry_queue import SLOT_KEY, queue_events, replay
 from pagestrata.operators.routing import RAW_KEY, accepted_envelopes, route_envelopes
-from pagestrata.operators.stored_keys import StoredKeys
 from pagestrata.schemas import ENTRY, INPUTS, TRACKED, ddl
 from pagestrata.scratch import materialize, materialize_measured
 from pagestrata.session import in_parallel
@@ -64,7 +63,7 @@ class LayerLoad(StreamJob):
         mentions = keys.selectExpr("alliance", "coalesce(throttled.id, loaded.id) AS id")
         known = self._alliances.read()
         self._alliances.replace(known.unionByName(new_alliances(mentions, known)))
-        plan = plan_load(with_alliance_id(keys, self._alliances.read()), StoredKeys.of(self.spark, {}))
+        plan = plan_afresh(with_alliance_id(keys, self._alliances.read()))
 
         def upsert(entity: Entity, layer: str) -> None:
             table = entity.table(layer)
@@ -125,8 +124,7 @@ class RetryQueues(StreamJob):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         write = self._events.prepare(batch, "append")
         self._events.publish(write)
-        arrived = self.spark.read.schema(self._events.schema).parquet(write.path)
-        touched = arrived.selectExpr(*SLOT_KEY).distinct()
+        touched = self._events.rows_of(write).selectExpr(*SLOT_KEY).distinct()
         history, ids = materialize_measured(
             lookup(self._events.read(), touched, SLOT_KEY, "semi", nulls_match=True),
             low="coalesce(min(id), 0)",

@@ -86,6 +86,7 @@ def test_documents_are_replayed_from_a_folder(spark, warehouse, tmp_path):
     documents.mkdir()
     (documents / "whole.json").write_text(json.dumps({"Pact": [None, record]}, indent=2))
     (documents / "cut.json").write_text(json.dumps({"League": [record]})[:-9])
+    (documents / "empty.json").touch()
     main(["replay", "--warehouse", warehouse.root, "--documents", str(documents), "--entity", "countries"], spark)
     assert warehouse.read("silver_countries").select("full_name", "total_deaths").collect() == [("Åland", 7)]
-    assert [Path(path).name for path in column(warehouse, "unreadable_files", "file_id")] == ["cut.json"]
+    assert [Path(path).name for path in column(warehouse, "unreadable_files", "file_id")] == ["cut.json", "empty.json"]

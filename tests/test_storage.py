@@ -1,14 +1,16 @@
 """The warehouse folder, the other file formats, and the scratch folder."""
 
+import threading
 from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
+from pyspark.sql import Observation
 
 from pagestrata.entities import PERSON
 from pagestrata.operators.run_events import newest_first
 from pagestrata.schemas import TABLES
-from pagestrata.scratch import materialize, scratch_space, shared_folder
+from pagestrata.scratch import materialize, materialize_counted, scratch_space, shared_folder
 from pagestrata.sources import page_folder
 from pagestrata.sources.saved_json import export_json, import_json
 from pagestrata.sources.warehouse import Warehouse, read_generations
@@ -109,6 +111,13 @@ def test_scratch_space_removes_only_what_was_written_inside_it(spark):
     assert kept.count() == 1
 
 
+def test_counts_survive_a_lost_listener_event(spark, monkeypatch):
+    released = threading.Event()
+    monkeypatch.setattr(Observation, "get", property(lambda observation: released.wait()))
+    assert materialize_counted(spark.range(7))[1] == 7
+    released.set()
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
