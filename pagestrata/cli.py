@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from pagestrata.entities import ENTITIES
 from pagestrata.functions.urls import SITE_ROOT
 from pagestrata.operators.integrity import violations
-from pagestrata.operators.retry_queue import DEFAULT_BATCH_SIZE
+from pagestrata.operators.retry_batches import DEFAULT_BATCH_SIZE
 from pagestrata.operators.run_events import newest_first
 from pagestrata.plans.jobs import JobOptions, replay_documents, run_jobs
 from pagestrata.plans.load import load_envelopes

@@ -155,11 +155,27 @@ def locate_pages(
     )
 
 
-def page_coverage(entries: DataFrame, located: DataFrame) -> DataFrame:
+def with_recovered_pages(located: DataFrame, recovered: DataFrame) -> DataFrame:
+    """Let located links that have no page use the newest one that a retry has recovered for them."""
+    newest = sql(
+        "SELECT link, max_by(page_ref, coalesce(run_id, 0)) AS recovered FROM $pages GROUP BY link",
+        pages=recovered,
+    )
+    applies = "page_ref IS NULL AND recovered IS NOT NULL"
+    return with_columns(
+        lookup(located, newest, ["link"]),
+        source=f"IF({applies}, 'fetch', source)",
+        error=f"IF({applies}, NULL, error)",
+        page_ref="coalesce(page_ref, recovered)",
+    ).drop("recovered")
+
+
+def page_coverage(entries: DataFrame, located: DataFrame, *, force: bool = False) -> DataFrame:
     """Judge each linked country entry, in list order, as 'cached', 'fetched' or 'error'.
 
     ``located`` is the result of :func:`locate_pages` for these entries. A page counts as fetched for
     the first entry that gets it from the crawl, and as cached for all later entries of its slug.
+    With ``force`` nothing is taken from the cache, so each entry fares as its own fetch did.
     """
     links = with_columns(located, slug=link_slug("link"))
     first_fetch = sql(
@@ -172,6 +188,8 @@ def page_coverage(entries: DataFrame, located: DataFrame) -> DataFrame:
     )
     state = """CASE WHEN source = 'store' OR seq > fetched_for THEN 'cached'
                     WHEN seq = fetched_for THEN 'fetched' ELSE 'error' END"""
+    if force:
+        state = "IF(error IS NULL, 'fetched', 'error')"
     return judged.selectExpr("seq", "slug", "url", *PAGE_KEY, "decided_at", f"{state} AS state")
 
 

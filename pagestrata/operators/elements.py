@@ -50,7 +50,8 @@ def flatten_pages(pages: DataFrame, /, **groups: Elements) -> DataFrame:
         for batch in batches:
             for first in range(0, len(batch), _PAGES_PER_CHUNK):
                 chunk = batch.slice(first, _PAGES_PER_CHUNK)
-                flat = markup.flatten(chunk["html"].to_pylist(), groups)
+                stored = chunk["html"].cast(pa.binary()).to_pylist()
+                flat = markup.flatten([page and page.decode(errors="replace") for page in stored], groups)
                 yield pa.record_batch([*chunk.drop_columns("html").columns, *flat], names)
 
     return spread(pages).mapInArrow(flatten_batches, schema)

@@ -14,6 +14,7 @@ from pagestrata.operators.joins import lookup
 from pagestrata.operators.link_lists import index_sections, titled_links
 from pagestrata.operators.ordering import first_per_key, number_rows
 from pagestrata.schemas import DETAILS, ENTRY
+from pagestrata.scratch import materialize
 from pagestrata.sqltext import choose, quote, sql, struct, with_columns
 
 
@@ -22,6 +23,13 @@ def list_countries(pages: DataFrame) -> DataFrame:
     return index_sections(current_pages(pages.where("kind = 'index'")).select("page_id", "html"))
 
 
+def country_entries(pages: DataFrame) -> DataFrame:
+    """The countries of all index pages as one listing, in the order of pages, sections and items."""
+    listed = number_rows(materialize(list_countries(pages)), ["page_id", "section_pos", "item_pos"], "seq")
+    entries = with_columns(listed, entity="'country'", item_name="string(NULL)", item_link="string(NULL)")
+    return entries.selectExpr(*ENTRY)
+
+
 def list_children(
     countries: DataFrame, located: DataFrame, crawl: Crawl, entities: Sequence[Entity] = CHILDREN
 ) -> DataFrame:

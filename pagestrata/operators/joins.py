@@ -6,8 +6,7 @@ from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import DataFrame
-
-from pagestrata.sqltext import sql
+from pyspark.sql import functions as F
 
 
 def lookup(
@@ -31,9 +30,5 @@ def lookup(
     conditions = [f"l.{key} <=> r.{key}" for key in on]
     if not nulls_match:
         conditions += [f"r.{key} IS NOT NULL" for key in on]
-    columns = "l.*" if how in ("semi", "anti") else f"l.*, r.* EXCEPT ({', '.join(on)})"
-    return sql(
-        f"SELECT {columns} FROM $rows l {how} JOIN $table r ON {' AND '.join(conditions)}",
-        rows=rows,
-        table=table,
-    )
+    joined = rows.alias("l").join(table.alias("r"), F.expr(" AND ".join(conditions)), how)
+    return joined if how in ("semi", "anti") else joined.selectExpr("l.*", f"r.* EXCEPT ({', '.join(on)})")

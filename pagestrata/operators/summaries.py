@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame
 from pagestrata.functions.payloads import parse_object
 from pagestrata.functions.times import utc_date
 from pagestrata.operators.parents import known_parents, resolve_parents
-from pagestrata.operators.routing import route_envelopes
+from pagestrata.operators.routing import rejected_envelopes, route_envelopes
 from pagestrata.sqltext import quote, quote_all, sql, union_all
 
 # Sketches of 2 ** 14 registers have a standard error of 0.8%.
 _SKETCH_BITS = 14
+_FROM_ADDRESS_ON = quote(r"(?s)( for url: |https?://).*")
 
 
 def describe_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -108,6 +109,16 @@ def trace_lineage(raw: DataFrame, bronze: DataFrame, silver: DataFrame, queue: D
     )
 
 
+def count_reject_reasons(envelopes: DataFrame) -> DataFrame:
+    """Per entity and error, cut off where it starts to quote an address, the rejected envelopes."""
+    return sql(
+        f"""SELECT entity, regexp_replace(error, {_FROM_ADDRESS_ON}, '') AS reason,
+                   count(DISTINCT seq) AS envelopes, min(seq) AS first_seq
+            FROM $rejects GROUP BY ALL""",
+        rejects=rejected_envelopes(route_envelopes(envelopes)),
+    )
+
+
 def estimate_distinct_links(envelopes: DataFrame) -> DataFrame:
     """Per entity, about how many pages were extracted and throttled on each UTC day and in 'all'.
 

@@ -69,10 +69,11 @@ def suggest_types(weapons: DataFrame) -> DataFrame:
         SELECT seq, weapon_type, rule.type AS predicted_type,
                coalesce(rule.reliability, 0) AS confidence
         FROM (SELECT seq, weapon_type,
-                     max(struct(leader.hits / (tries + {_ASSUMED_MISSES}) AS reliability, leader.type))
+                     max(struct(is_specific, leader.hits / (tries + {_ASSUMED_MISSES}) AS reliability,
+                                leader.type))
                          FILTER (WHERE leader.hits > 0) AS rule
               FROM (SELECT seq, weapon_type, greatest({", ".join(others)}) AS leader,
-                           total - int(own_type IS NOT NULL) AS tries
+                           total - int(own_type IS NOT NULL) AS tries, feature != '' AS is_specific
                     FROM $asked)
               GROUP BY seq, weapon_type)
         """,

@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from pagestrata.entities import COUNTRY, ENTITIES, Entity
-from pagestrata.operators.crawl import Crawl, locate_pages, page_coverage
+from pagestrata.operators.crawl import Crawl, locate_pages, page_coverage, with_recovered_pages
 from pagestrata.operators.entries import limit_extraction, limit_load, of_entities
-from pagestrata.operators.extraction import list_children, list_countries, wrap_entries
-from pagestrata.operators.joins import lookup
+from pagestrata.operators.extraction import country_entries, list_children, wrap_entries
 from pagestrata.operators.ordering import number_rows
-from pagestrata.operators.retry_queue import DEFAULT_BATCH_SIZE
+from pagestrata.operators.retry_batches import DEFAULT_BATCH_SIZE
 from pagestrata.plans.load import load_envelopes
 from pagestrata.plans.page_store import log_coverage
 from pagestrata.plans.retries import Drain, drain_queue
@@ -26,7 +26,9 @@ from pagestrata.sources.documents import envelope_records, unreadable_documents
 from pagestrata.sources.saved_json import Stage, saved_json
 from pagestrata.sources.table_folder import TableFolder
 from pagestrata.sources.warehouse import Warehouse
-from pagestrata.sqltext import sql, with_columns
+from pagestrata.sqltext import union_all
+
+Action = Callable[[], None]
 
 
 @dataclass(frozen=True)
@@ -89,8 +91,13 @@ def replay_documents(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
         return in_parallel(run.spark, load, report)[0]
 
 
+class _Extraction(NamedTuple):
+    entries: DataFrame
+    envelopes: DataFrame
+
+
 class _Jobs:
-    """The entity jobs of one call, and the listings that they share."""
+    """The entity jobs of one call, and the work that they share."""
 
     def __init__(
         self,
@@ -104,83 +111,66 @@ class _Jobs:
         self._crawl = crawl
         self._options = options
         self._countries = countries
-        self._extracted_children = [child for child in children if not self._replays(child)]
-        self._children: DataFrame | None = None
+        self._children = [child for child in children if not self._replays(child)]
 
     def lack_country_listing(self) -> bool:
-        needed = bool(self._extracted_children) and self._countries is None
+        needed = bool(self._children) and self._countries is None
         return needed and not self._saved("listings", COUNTRY).data_paths()
 
     def run(self, entity: Entity) -> JobResult:
         options = self._options
-        limit = options.limit if entity.is_child else None
         with logged_run(self._warehouse, entity.plural) as run:
-            envelopes, side_work = self._gather(run, entity, limit)
-            load = partial(load_envelopes, run, limit_load(envelopes, limit), [entity])
-            in_parallel(run.spark, load, *side_work)
-            drain = drain_queue(
-                run, entity, self._crawl, options.retry_batch_size, options.max_attempts
-            )
+            gathered = self._gather_children(entity) if entity.is_child else self._gather_countries(run)
+            envelopes, side_work = gathered
+            in_parallel(run.spark, partial(load_envelopes, run, envelopes, [entity]), *side_work)
+            drain = drain_queue(run, entity, self._crawl, options.retry_batch_size, options.max_attempts)
         return JobResult(envelopes, drain)
 
-    def _gather(
-        self, run: Run, entity: Entity, limit: int | None
-    ) -> tuple[DataFrame, list[Callable[[], None]]]:
+    def _gather_countries(self, run: Run) -> tuple[DataFrame, list[Action]]:
         """The envelopes to load, and the saving and logging that can go on beside the load.
 
         Countries are listed and their coverage is logged even when their envelopes are replayed.
         """
-        saved = self._saved("envelopes", entity)
-        if entity.is_child and self._replays(entity):
-            return materialize(saved.read()), []
-        entries = self._list_children(entity) if entity.is_child else self._list_countries()
-        taken = limit_extraction(entries, limit)
-        located = materialize(locate_pages(taken, self._crawl, [entity]))
-        side_work = [partial(self._saved("listings", entity).replace, entries)]
-        if not entity.is_child:
-            side_work.append(lambda: log_coverage(run, page_coverage(entries, located)))
-        if self._replays(entity):
+        entries = self._countries = country_entries(self._crawl.pages)
+        located = materialize(locate_pages(entries, self._crawl, [COUNTRY]))
+        side_work = [
+            partial(self._saved("listings", COUNTRY).replace, entries),
+            lambda: log_coverage(run, page_coverage(entries, located)),
+        ]
+        saved = self._saved("envelopes", COUNTRY)
+        if self._replays(COUNTRY):
             return materialize(saved.read()), side_work
-        envelopes = materialize(wrap_entries(taken, located, self._crawl, [entity]))
+        envelopes = materialize(wrap_entries(entries, located, self._crawl, [COUNTRY]))
         return envelopes, [*side_work, partial(saved.replace, envelopes)]
 
+    def _gather_children(self, entity: Entity) -> tuple[DataFrame, list[Action]]:
+        saved = self._saved("envelopes", entity)
+        if entity not in self._children:
+            return limit_load(materialize(saved.read()), self._options.limit), []
+        entries, envelopes = (of_entities(rows, [entity]) for rows in self._extracted_children)
+        save_listing = partial(self._saved("listings", entity).replace, entries)
+        return envelopes, [save_listing, partial(saved.replace, envelopes)]
+
+    @cached_property
+    def _extracted_children(self) -> _Extraction:
+        """Persons and weapons are listed and extracted together, to go through the pages once."""
+        crawl, limit = self._crawl, self._options.limit
+        countries = self._countries
+        if countries is None:
+            countries = self._saved("listings", COUNTRY).read()
+        located = with_recovered_pages(
+            locate_pages(countries, crawl, [COUNTRY]), self._warehouse.read("recovered_pages")
+        )
+        entries = list_children(countries, materialize(located), crawl, self._children)
+        taken = entries
+        if limit is not None:
+            taken = union_all(limit_extraction(of_entities(entries, [e]), limit) for e in self._children)
+        located = materialize(locate_pages(taken, crawl, self._children))
+        envelopes = materialize(wrap_entries(taken, located, crawl, self._children))
+        return _Extraction(entries.selectExpr(*ENTRY), envelopes)
+
     def _saved(self, stage: Stage, entity: Entity) -> TableFolder:
         return saved_json(self._warehouse.spark, f"{self._warehouse.root}/saved", stage, entity)
 
     def _replays(self, entity: Entity) -> bool:
         return self._options.replay and bool(self._saved("envelopes", entity).data_paths())
-
-    def _list_countries(self) -> DataFrame:
-        listed = materialize(list_countries(self._crawl.pages))
-        self._countries = with_columns(
-            number_rows(listed, ["page_id", "section_pos", "item_pos"], "seq"),
-            entity="'country'",
-            item_name="CAST(NULL AS STRING)",
-            item_link="CAST(NULL AS STRING)",
-        ).selectExpr(*ENTRY)
-        return self._countries
-
-    def _list_children(self, entity: Entity) -> DataFrame:
-        """One entity's entries. Country pages are read once, for all child jobs of the call."""
-        if self._children is None:
-            countries = self._countries
-            if countries is None:
-                countries = self._saved("listings", COUNTRY).read()
-            located = self._with_recovered(locate_pages(countries, self._crawl, [COUNTRY]))
-            self._children = list_children(
-                countries, materialize(located), self._crawl, self._extracted_children
-            )
-        return of_entities(self._children, [entity]).selectExpr(*ENTRY)
-
-    def _with_recovered(self, located: DataFrame) -> DataFrame:
-        """Let country links that have no page use the one that a retry has recovered for them."""
-        recovered = sql(
-            """SELECT link, max_by(page_ref, coalesce(run_id, 0)) AS recovered
-               FROM $pages GROUP BY link""",
-            pages=self._warehouse.read("recovered_pages"),
-        )
-        return with_columns(
-            lookup(located, recovered, ["link"]),
-            source="IF(page_ref IS NULL, 'fetch', source)",
-            page_ref="coalesce(page_ref, recovered)",
-        )

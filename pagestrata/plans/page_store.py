@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pagestrata.entities import COUNTRY
 from pagestrata.operators.crawl import PAGE_KEY, Crawl, locate_pages, page_coverage, plan_refresh
 from pagestrata.operators.ids import assign_ids, highest_id
+from pagestrata.operators.ordering import last_per_key
 from pagestrata.plans.runs import Run
 from pagestrata.schemas import INPUTS
 from pagestrata.scratch import materialize
@@ -29,16 +30,21 @@ def log_coverage(run: Run, coverage: DataFrame) -> None:
     run.warehouse.append("cache_log", run.stamp(row))
 
 
-def fill_country_pages(run: Run, countries: DataFrame, crawl: Crawl, store: TableFolder) -> DataFrame:
+def fill_country_pages(
+    run: Run, countries: DataFrame, crawl: Crawl, store: TableFolder, *, force: bool = False
+) -> DataFrame:
     """Add the listed country pages that are fetched but not stored to ``store``; log the coverage.
 
-    ``store`` holds the crawl's pages. Returns the entries with their ``state``.
+    ``store`` holds the crawl's pages. With ``force``, stored pages get a newer copy, too. Returns the
+    entries with their ``state``.
     """
-    located = materialize(locate_pages(countries, crawl, [COUNTRY]))
-    coverage = materialize(page_coverage(countries, located))
+    located = materialize(locate_pages(countries, crawl.without_store() if force else crawl, [COUNTRY]))
+    coverage = materialize(page_coverage(countries, located, force=force))
 
     def add_pages() -> None:
         fetched = coverage.where("state = 'fetched'")
+        if force:
+            fetched = last_per_key(fetched, ["slug"], "seq")
         numbered = assign_ids(fetched, "seq", [crawl.pages.selectExpr("page_id AS id")])
         wanted = numbered.selectExpr("id", "url", "decided_at", *PAGE_KEY)
         pages = crawl.without_store().read(wanted)

@@ -17,7 +17,7 @@ from pagestrata.sources.warehouse import Warehouse, conform
 from pagestrata.sqltext import empty_frame, timestamp, with_columns
 
 _KEY_COLUMNS = {
-    *("id", "alliance_name", "country_name", "country_link"),
+    "id", "alliance_name", "country_name", "country_link",
     *REFERRING_COLUMNS,
     *LEGACY_COLUMNS,
     *(entity.link_column for entity in ENTITIES),

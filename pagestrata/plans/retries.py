@@ -8,7 +8,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame
 
 from pagestrata.entities import Entity
-from pagestrata.operators import retry_queue
+from pagestrata.operators import retry_batches, retry_queue
 from pagestrata.operators.alliances import new_alliances, with_alliance_id
 from pagestrata.operators.crawl import Crawl
 from pagestrata.operators.entries import of_entities
@@ -16,7 +16,7 @@ from pagestrata.operators.extraction import add_details
 from pagestrata.operators.ids import assign_ids
 from pagestrata.operators.joins import lookup
 from pagestrata.operators.layers import plan_recovery
-from pagestrata.operators.retry_queue import DEFAULT_BATCH_SIZE
+from pagestrata.operators.retry_batches import DEFAULT_BATCH_SIZE
 from pagestrata.operators.routing import route_envelopes
 from pagestrata.plans.linking import link_to_parents
 from pagestrata.plans.load import stage_layers, stored_keys
@@ -55,13 +55,13 @@ def drain_queue(
     warehouse, table = run.warehouse, entity.table("retry")
     queue = warehouse.read(table)
     raw, alliances = warehouse.read(entity.table("raw")), warehouse.read("alliances")
-    pending = retry_queue.pending_batch(queue, raw, alliances, batch_size, max_attempts)
+    pending = retry_batches.pending_batch(queue, raw, alliances, batch_size, max_attempts)
     located, counts = materialize_measured(
-        retry_queue.locate_retries(pending, entity, crawl),
+        retry_batches.locate_retries(pending, entity, crawl),
         succeeded="count_if(error IS NULL)",
         failed="count(error)",
     )
-    left = retry_queue.settle(queue, located, run.now)
+    left = retry_batches.settle(queue, located, run.now)
     outcomes = add_details(located, located, crawl.without_store(), [entity])
 
     def load_successes() -> DataFrame:
@@ -145,3 +145,13 @@ def dequeue_loaded(run: Run, entity: Entity, envelopes: DataFrame) -> DataFrame:
     write, _ = warehouse.prepare(table, marked.where("removed_by IS NULL"), "replace")
     run.publish(Pending(table, write, Changes(**counts)))
     return marked
+
+
+def requeue_stranded(run: Run, entity: Entity) -> DataFrame:
+    """Queue the raw rows that lost their slot to another country's entry; return the new rows."""
+    warehouse = run.warehouse
+    tables = (warehouse.read(entity.table(stage)) for stage in ("raw", "bronze", "retry"))
+    stranded = materialize(retry_queue.stranded_entries(*tables, warehouse.read("alliances"), entity))
+    rows = assign_ids(stranded, "raw_id", warehouse.tables().values())
+    run.insert(entity.table("retry"), with_columns(rows, created_at=run.now, updated_at=run.now))
+    return rows

@@ -86,11 +86,16 @@ def page_store_forced_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
     return page_store_refresh(spark, sf_dir, force=True)
 
 
-def country_cache_fill_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+def country_cache_fill_job(spark: SparkSession, sf_dir: str, *, force: bool = False) -> DataFrame:
     """Add the missing country pages to a copy of the store, and tell for each entry how it fared."""
     crawl = read_crawl(spark, sf_dir)
     store = TableFolder(spark, scratch_path(spark, "page_store"), ddl(INPUTS["site_pages"]))
     store.replace(crawl.pages)
     countries = of_entities(read_table(spark, sf_dir, "listings"), [COUNTRY])
-    coverage = fill_country_pages(Run(new_warehouse(spark)), countries, crawl, store)
+    coverage = fill_country_pages(Run(new_warehouse(spark)), countries, crawl, store, force=force)
     return coverage.selectExpr("seq", "slug", "url AS country_url", "state")
+
+
+def country_cache_forced_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Renew every listed country page in a copy of the store from the crawl, stored or not."""
+    return country_cache_fill_job(spark, sf_dir, force=True)

@@ -104,6 +104,12 @@ SELECT seq, slug, url AS country_url,
 FROM links LEFT JOIN first_fetches USING (url) WHERE entity = 'country'
 """
 
+COUNTRY_CACHE_FORCED_REFRESH = f"""
+WITH {_LINKS}
+SELECT seq, slug, url AS country_url, if(outcome = 'ok', 'fetched', 'error') AS state
+FROM entries LEFT JOIN first_fetches USING (url) WHERE entity = 'country'
+"""
+
 
 def _refreshed_store(replaceable: str) -> str:
     return f"""

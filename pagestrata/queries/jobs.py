@@ -113,7 +113,7 @@ def _child_job(spark: SparkSession, folder: str, entity: Entity, options: JobOpt
 
 def _silver_rows(warehouse: Warehouse, entity: Entity, *parent_columns: str) -> DataFrame:
     return read_named(warehouse, entity.table("silver")).selectExpr(
-        *("alliance", "country_name", entity.link_column),
+        "alliance", "country_name", entity.link_column,
         *parent_columns,
         *entity.silver,
         "origin = 'retry' AS recovered",

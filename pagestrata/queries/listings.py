@@ -39,7 +39,7 @@ def country_envelopes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pair each listed country with the details of its page, or with the error that prevented them."""
     facts = [f"{value} AS {name}" for name, value in COUNTRY.bronze.items()]
     return _envelopes(spark, sf_dir, [COUNTRY]).selectExpr(
-        *("seq", "section", "country_name", "country_link"),
+        "seq", "section", "country_name", "country_link",
         "details IS NOT NULL AS has_details",
         facts[0],
         "details.alliance AS page_alliance",
@@ -51,7 +51,7 @@ def country_envelopes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def child_envelopes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Pair each listed person and weapon with the details of its page, or with the error met."""
     return _envelopes(spark, sf_dir, CHILDREN).selectExpr(
-        *("seq", "entity", "section", "country_name", "item_link"),
+        "seq", "entity", "section", "country_name", "item_link",
         "details IS NOT NULL AS has_details",
         *(f"details.{key}" for key in ("name", "country", "img", "surname", "category")),
         "details.type AS weapon_type",
@@ -65,7 +65,7 @@ def listing_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     entries = number_rows(distinct_entries(read_table(spark, sf_dir, "listings")), ["entity", "seq"])
     starts = sql("SELECT entity, min(position) AS start FROM $rows GROUP BY entity", rows=entries)
     return lookup(entries, starts, ["entity"]).selectExpr(
-        *("seq", "entity", "section", "country_name", "link", "item_name", "copies"),
+        "seq", "entity", "section", "country_name", "link", "item_name", "copies",
         "position - start + 1 AS position",
     )
 

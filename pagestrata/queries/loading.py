@@ -55,7 +55,7 @@ def raw_layer_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     raw = with_country_items(raw, read_table(spark, sf_dir, "envelopes"), "seq")
     named = with_alliance_name(raw, warehouse.read("alliances"))
     return named.selectExpr("*", f"{decoded} AS decoded").selectExpr(
-        *("seq", "entity", "alliance", "country_name", "country_link", "item_name", "item_link"),
+        "seq", "entity", "alliance", "country_name", "country_link", "item_name", "item_link",
         "payload",
         "decoded.details IS NOT NULL AS payload_has_details",
         "decoded.error AS payload_error",
@@ -98,7 +98,7 @@ def persons_incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
     plan = load_envelopes(Run(warehouse), read_table(spark, sf_dir, "envelopes"), [PERSON])
     return plan.selectExpr("*", "loaded.details", "loaded.item_name").selectExpr(
         "coalesce(throttled.seq, loaded.seq) AS first_seq",
-        *("alliance", "country_name", "link_key"),
+        "alliance", "country_name", "link_key",
         "stored.raw_id AS stored_raw_id",
         "stored.bronze_id AS stored_bronze_id",
         *(f"adds_{layer} AS {layer}_inserted" for layer in LAYERS),

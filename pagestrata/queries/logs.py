@@ -12,7 +12,7 @@ from pagestrata.queries.workspace import new_warehouse
 from pagestrata.sources.inputs import read_table
 
 _COVERAGE_COLUMNS = (
-    *("id AS log_id", "event_id", "run_id", "logged_at", *run_events.COVERAGE_COUNTS),
+    "id AS log_id", "event_id", "run_id", "logged_at", *run_events.COVERAGE_COUNTS,
     "total = CAST(cached AS DECIMAL(20, 0)) + fetched + errors AS consistent",
 )
 
@@ -37,7 +37,7 @@ def latest_runs(spark: SparkSession, sf_dir: str, limit: int | None = 20) -> Dat
     return newest.join(counts, "run_id").selectExpr(
         "run_id",
         "int(position) AS position",
-        *("run_type", "started_at", "finished_at", "status", "affected_rows"),
+        "run_type", "started_at", "finished_at", "status", "affected_rows",
     )
 
 

@@ -60,6 +60,11 @@ def country_alias_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     return alias_groups(read_table(spark, sf_dir, "envelopes"))
 
 
+def reject_reasons(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Count the envelopes that are neither loaded nor retried by their error, to see what is lost."""
+    return summaries.count_reject_reasons(read_table(spark, sf_dir, "envelopes"))
+
+
 def approx_distinct_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimate, per day and overall, how many different pages were extracted and were throttled."""
     return summaries.estimate_distinct_links(read_table(spark, sf_dir, "envelopes"))

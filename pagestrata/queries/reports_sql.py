@@ -1,6 +1,6 @@
 """DuckDB SQL that states results of :mod:`.reports`."""
 
-from pagestrata.queries.common_sql import PARENTS, SILVER
+from pagestrata.queries.common_sql import PARENTS, ROUTED, SILVER
 
 PERSONS_BY_ALLIANCE = """
 SELECT id, row_number() OVER (ORDER BY full_name NULLS FIRST, id) AS position, full_name,
@@ -54,3 +54,10 @@ SELECT raw_id, first_bronze AS bronze_id, silver_id, queue_id,
 FROM (SELECT *, (SELECT min(id) FROM silver_persons WHERE bronze_id = first_bronze) AS silver_id
       FROM traced)
 """
+
+REJECT_REASONS = f"""
+WITH {ROUTED}
+SELECT entity, regexp_split_to_array(error, ' for url: |https?://')[1] AS reason,
+       count(*) AS envelopes, min(seq) AS first_seq
+FROM routed WHERE route = 'reject' GROUP BY ALL
+"""

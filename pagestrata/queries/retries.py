@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pagestrata.entities import ENTITIES, PERSON
-from pagestrata.operators import retry_queue
+from pagestrata.operators import retry_batches
 from pagestrata.operators.alliances import with_alliance_name
 from pagestrata.operators.entries import OWN_LINK
-from pagestrata.operators.retry_queue import DEFAULT_BATCH_SIZE
-from pagestrata.plans.retries import dequeue_loaded, drain_queue, enqueue_throttled
+from pagestrata.operators.retry_batches import DEFAULT_BATCH_SIZE
+from pagestrata.plans.retries import dequeue_loaded, drain_queue, enqueue_throttled, requeue_stranded
 from pagestrata.plans.runs import Run
 from pagestrata.queries.loading import load_afresh, with_country_items
 from pagestrata.queries.workspace import STORED_TABLES, new_warehouse, read_named
@@ -27,10 +27,10 @@ def retry_queue_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
     queues = with_country_items(queues, read_table(spark, sf_dir, "envelopes"), "last_seq")
     return with_alliance_name(queues, warehouse.read("alliances")).selectExpr(
-        *("first_seq", "last_seq", "entity"),
+        "first_seq", "last_seq", "entity",
         "coalesce(alliance, '') AS alliance",
         f"coalesce({OWN_LINK}, '') AS link_key",
-        *("country_name", "item_name", "last_error", "retry_count"),
+        "country_name", "item_name", "last_error", "retry_count",
     )
 
 
@@ -42,8 +42,8 @@ def retry_queue_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_named(warehouse, "retry_persons").selectExpr(
         "IF(first_seq IS NULL, 'stored', 'added') AS origin",
         "coalesce(first_seq, id) AS ref",
-        *("alliance", "person_link", "raw_id", "country_id", "country_name", "person_name"),
-        *("last_error", "retry_count", "last_seq"),
+        "alliance", "person_link", "raw_id", "country_id", "country_name", "person_name",
+        "last_error", "retry_count", "last_seq",
     )
 
 
@@ -62,7 +62,7 @@ def retry_pending_batch(
     return _pending(spark, sf_dir, batch_size).selectExpr(
         "id",
         "int(position) AS position",
-        *("alliance", "raw_id", "person_link", "retry_count", "last_error"),
+        "alliance", "raw_id", "person_link", "retry_count", "last_error",
     )
 
 
@@ -79,7 +79,7 @@ def retry_drain_summary(
                      count_if(worked IS NULL) AS queued
               FROM (SELECT error IS NULL AS worked FROM $retried UNION ALL SELECT NULL FROM $queue))
         """,
-        retried=retry_queue.locate_retries(pending, PERSON, read_crawl(spark, sf_dir)),
+        retried=retry_batches.locate_retries(pending, PERSON, read_crawl(spark, sf_dir)),
         queue=read_table(spark, sf_dir, "retry_persons"),
     )
 
@@ -89,7 +89,7 @@ def retry_drain_job(spark: SparkSession, sf_dir: str, batch_size: int | None = N
     run = Run(new_warehouse(spark, read_tables(spark, sf_dir, *STORED_TABLES)))
     drain = drain_queue(run, PERSON, read_crawl(spark, sf_dir), batch_size)
     return drain.outcomes.selectExpr(
-        *("id", "alliance", "link"),
+        "id", "alliance", "link",
         "error IS NULL AS succeeded",
         *(f"IF(succeeded, {PERSON.silver[name]}, NULL) AS {name}" for name in ("full_name", "gender")),
         "IF(succeeded, NULL, retry_count + 1) AS retry_count",
@@ -97,6 +97,13 @@ def retry_drain_job(spark: SparkSession, sf_dir: str, batch_size: int | None = N
     )
 
 
+def retry_stranded_persons(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Put the raw persons that no retry would ever complete back into a copy of the stored queue."""
+    stored = read_tables(spark, sf_dir, "alliances", "raw_persons", "bronze_persons", "retry_persons")
+    queued = requeue_stranded(Run(new_warehouse(spark, stored)), PERSON)
+    return queued.selectExpr("raw_id", "alliance", "country_id", "country_name", "person_name", "person_link")
+
+
 def _pending(spark: SparkSession, folder: str, batch_size: int) -> DataFrame:
     stored = read_tables(spark, folder, "retry_persons", "raw_persons", "alliances")
-    return retry_queue.pending_batch(*stored.values(), batch_size)
+    return retry_batches.pending_batch(*stored.values(), batch_size)

@@ -52,3 +52,14 @@ FROM (SELECT count(*) FILTER (alliance <> '' AND link <> '' AND outcome = 'ok')
              count(*) AS size, (SELECT count(*) FROM retry_persons) AS queued
       FROM retried LEFT JOIN newest ON url = {item_url_of("link")})
 """
+
+RETRY_STRANDED_PERSONS = """
+SELECT id AS raw_id, alliance_name AS alliance, country_id, country_name, person_name, person_link
+FROM raw_persons r JOIN alliances USING (id_alliance)
+WHERE alliance_name <> '' AND person_link <> ''
+  AND NOT EXISTS (SELECT 1 FROM bronze_persons b WHERE b.raw_id = r.id)
+  AND NOT EXISTS (SELECT 1 FROM retry_persons q WHERE q.raw_id = r.id)
+  AND NOT EXISTS (SELECT 1 FROM retry_persons q
+                  WHERE q.id_alliance = r.id_alliance AND q.person_link = r.person_link)
+QUALIFY id = min(id) OVER (PARTITION BY id_alliance, person_link)
+"""

@@ -36,11 +36,8 @@ def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """
     if len(actions) <= 1:
         return [action() for action in actions]
-    inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [
-            pool.submit(contextvars.copy_context().run, inherit(action)) for action in actions
-        ]
+        futures = [pool.submit(_in_callers_context(spark, action)) for action in actions]
     return [future.result() for future in futures]
 
 
@@ -51,3 +48,13 @@ def map_in_parallel(
     items = list(items)
     results = in_parallel(spark, *(partial(action, item) for item in items))
     return dict(zip(items, results, strict=True))
+
+
+def _in_callers_context(spark: SparkSession, action: Callable[[], Result]) -> Callable[[], Result]:
+    """``action`` with a copy of its own of the caller's Spark properties and context variables.
+
+    Spark keeps the running query's id among these properties, so threads must never share a copy.
+    """
+    inherit = inheritable_thread_target(spark)
+    # Without pinned threads there is nothing to inherit, and PySpark hands the session back.
+    return partial(contextvars.copy_context().run, action if inherit is spark else inherit(action))

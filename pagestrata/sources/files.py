@@ -30,11 +30,7 @@ class FileSystem:
     def empty_files(self, path: str) -> list[str]:
         """The full paths of the files of zero bytes at ``path``, which Spark's readers skip."""
         entries = self._fs.listStatus(self._path(path))
-        return [
-            entry.getPath().toUri().toString()
-            for entry in entries
-            if entry.getLen() == 0 and entry.isFile()
-        ]
+        return [entry.getPath().toString() for entry in entries if entry.getLen() == 0 and entry.isFile()]
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, unless they exist."""

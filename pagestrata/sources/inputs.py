@@ -32,6 +32,10 @@ def read_crawl(spark: SparkSession, folder: str, site_root: str = SITE_ROOT) ->
 def read_stored_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The tables of a warehouse, or those that an older version left in a folder."""
     if Warehouse.exists(spark, folder):
-        return Warehouse(spark, folder).tables(ALL_TABLES)
+        warehouse = Warehouse(spark, folder)
+        return {"raw_countries": warehouse.read("raw_countries")} | warehouse.tables(ALL_TABLES)
     present = FileSystem(spark, folder).names_in(folder)
-    return read_tables(spark, folder, *(name for name in TABLES if f"{name}.parquet" in present))
+    names = [name for name in TABLES if f"{name}.parquet" in present]
+    if not names:
+        raise FileNotFoundError(f"{folder} holds no warehouse table")
+    return read_tables(spark, folder, *names)

@@ -59,7 +59,7 @@ def read_pages(slugs: DataFrame, folder: str) -> DataFrame:
     def load(name: str) -> str | None:
         try:
             with files.open_input_stream(posixpath.join(path, name), compression=None) as stream:
-                return stream.read().decode()
+                return stream.read().decode(errors="replace")
         except FileNotFoundError:
             return None
 

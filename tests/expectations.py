@@ -63,7 +63,9 @@ def rows_of(frame):
 
 def assert_same_rows(actual, expected, columns):
     """The same rows in these columns, as often, in any order."""
-    found, wanted = (Counter(tuple(_plain(row[name]) for name in columns) for row in rows) for rows in (actual, expected))
+    found, wanted = (
+        Counter(tuple(_plain(row[name]) for name in columns) for row in rows) for rows in (actual, expected)
+    )
     unexpected, missing = list(found - wanted), list(wanted - found)
     assert found == wanted, f"{columns}\nunexpected: {unexpected[:4]}\nmissing: {missing[:4]}"
 

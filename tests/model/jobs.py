@@ -162,4 +162,10 @@ def retry_drain_job(data):
             outcome |= silver_values(envelope | {"details": details})
         elif row["retry_count"] is not None:
             outcome["retry_count"] = row["retry_count"] + 1
-        yield outcome | {"id": row["id"], "alliance": alliance, "link": link, "succeeded": not error, "last_error": error}
+        yield outcome | {
+            "id": row["id"],
+            "alliance": alliance,
+            "link": link,
+            "succeeded": not error,
+            "last_error": error,
+        }

@@ -141,7 +141,12 @@ def country_alias_groups(data):
 def retry_queue_upsert(data):
     names = alliance_names(data)
     queue = [
-        row | {"origin": "stored", "ref": row["id"], "alliance": names.get(row["id_alliance"]), "last_seq": None}
+        row | {
+            "origin": "stored",
+            "ref": row["id"],
+            "alliance": names.get(row["id_alliance"]),
+            "last_seq": None,
+        }
         for row in data["retry_persons"]
     ]
     slots = oldest_by(queue, lambda row: (row["alliance"], row["person_link"]))
@@ -149,11 +154,13 @@ def retry_queue_upsert(data):
         data["raw_persons"], lambda r: (names.get(r["id_alliance"]), r["country_name"], r["person_link"])
     )
     for row in accepted(e for e in data["envelopes"] if e["entity"] == "person" and route(e) == "retry"):
-        slot, key = (row["alliance"], row["item_link"]), (row["alliance"], row["country_name"], row["item_link"])
+        slot, key = (row["alliance"], row["item_link"]), (
+            row["alliance"], row["country_name"], row["item_link"]
+        )
         if not all(slot) or slot not in slots:
             slots[slot] = {
-                **{"origin": "added", "ref": row["seq"], "alliance": slot[0], "person_link": slot[1]},
-                **{"retry_count": 0, "raw_id": None, "country_id": None},
+                "origin": "added", "ref": row["seq"], "alliance": slot[0], "person_link": slot[1],
+                "retry_count": 0, "raw_id": None, "country_id": None,
             }
             queue.append(slots[slot])
         raw = raws.get(key, {}) if None not in key else {}
@@ -198,7 +205,7 @@ def saved_envelope_scan(data):
         yield {
             **place,
             **_entry(place["entity"], found.get("basic") or {}),
-            **{"seq": seq, "details": details, "has_details": details is not None, "error": found.get("error")},
+            "seq": seq, "details": details, "has_details": details is not None, "error": found.get("error"),
             **{name: (details or {}).get(key) for name, key in (COUNTRY_KEYS | WEAPON_KEYS).items()},
         }
 

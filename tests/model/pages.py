@@ -9,10 +9,11 @@ from urllib.parse import urljoin
 from tests.model.basics import ROOT, long_or_none, newest_by, path_of, split_name
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
+# The labels of the site's fact tables.
 PERSON_LABELS = ["surname", "given name", "given names", "born", "died", "country", "category", "gender"]
 WEAPON_LABELS = [
-    *("country of origin", "type", "caliber", "capacity", "length", "barrel length", "weight"),
-    *("ammunition weight", "range", "ceiling", "muzzle velocity"),
+    "country of origin", "type", "caliber", "capacity", "length", "barrel length", "weight",
+    "ammunition weight", "range", "ceiling", "muzzle velocity",
 ]
 LABELS = {"person": PERSON_LABELS, "weapon": WEAPON_LABELS}
 COUNTRY_PATTERNS = {
@@ -133,7 +134,9 @@ def image(page, kind):
         marked, photo, src = img["itemprop"] == "image", "filephoto" in img["class"].split(), img["src"]
         return {
             "country": ["/images/flags/" in src],
-            "person": [marked and photo, marked, photo, "/images/person_" in src, "file photo" in img["alt"].lower()],
+            "person": [
+                marked and photo, marked, photo, "/images/person_" in src, "file photo" in img["alt"].lower()
+            ],
             "weapon": [marked, photo, "/images/" in src and "weapon" in src.lower()],
         }[kind]
 
@@ -210,7 +213,9 @@ def sections(html):
     elements, found = parse(html).descendants, {}
     for at, bold in enumerate(elements):
         later_tables = [node for node in elements[at:] if node.tag == "table"] if bold.tag == "b" else []
-        cells = [cell for table in later_tables[:1] for row in table.all("tr") for cell in row.all("td", "th")]
+        cells = [
+            cell for table in later_tables[:1] for row in table.all("tr") for cell in row.all("td", "th")
+        ]
         entries = [
             entry
             for cell in cells
@@ -245,8 +250,8 @@ def _current(data, *kinds):
 
 def page_elements(data):
     groups = {
-        **{"tables": ["table"], "rows": ["tr"], "cells": ["td", "th"], "anchors": ["a"]},
-        **{"bolds": ["b"], "headings": ["h1", "h2"], "images": ["img"]},
+        "tables": ["table"], "rows": ["tr"], "cells": ["td", "th"], "anchors": ["a"],
+        "bolds": ["b"], "headings": ["h1", "h2"], "images": ["img"],
     }
     for row in data["site_pages"]:
         page = parse(row["html"])
@@ -311,8 +316,8 @@ def index_sections(data):
         for section_pos, (title, entries) in enumerate(sections(page["html"]).items(), 1):
             for item_pos, (name, link) in enumerate(entries, 1):
                 yield {
-                    **{"page_id": page["page_id"], "section_pos": section_pos, "item_pos": item_pos},
-                    **{"section": title, "country_name": name, "country_link": link},
+                    "page_id": page["page_id"], "section_pos": section_pos, "item_pos": item_pos,
+                    "section": title, "country_name": name, "country_link": link,
                 }
 
 
@@ -338,7 +343,7 @@ def label_drift(data):
             seen.setdefault((row["kind"], label), []).append((row["page_id"], value))
     for (kind, label), pairs in seen.items():
         yield {
-            **{"kind": kind, "label": label, "expected": label in LABELS[kind], "pairs": len(pairs)},
+            "kind": kind, "label": label, "expected": label in LABELS[kind], "pairs": len(pairs),
             "pages": len(dict(pairs)),
             "empty_values": sum(not value for _, value in pairs),
         }

@@ -44,7 +44,14 @@ def warehouse_repair_job(data):
     by_id, by_raw, by_bronze = _strict("id"), _strict("raw_id"), _strict("bronze_id")
     slot = _strict("id_alliance", "person_link")
 
-    _fill(queue, "id_alliance", data["alliances"], _strict("legacy_alliance"), _strict("alliance_name"), "id_alliance")
+    _fill(
+        queue,
+        "id_alliance",
+        data["alliances"],
+        _strict("legacy_alliance"),
+        _strict("alliance_name"),
+        "id_alliance",
+    )
     _deduplicate(queue, slot)
     known = set(map(_logical("link"), countries))
     for row in raw:
@@ -54,7 +61,14 @@ def warehouse_repair_job(data):
             countries.append(row | {"id": ("seed", row["id"]), "link": row["country_link"]})
     name = _strict("id_alliance", "country_name")
     _fill([row for row in raw if row["country_link"] is None], "country_id", countries, name, name, "id")
-    _fill(raw, "country_id", countries, _strict("id_alliance", "country_link"), _strict("id_alliance", "link"), "id")
+    _fill(
+        raw,
+        "country_id",
+        countries,
+        _strict("id_alliance", "country_link"),
+        _strict("id_alliance", "link"),
+        "id",
+    )
     _fill(bronze, "country_id", raw, by_raw, by_id, "country_id")
     for column in ("raw_id", "country_id"):
         _fill(silver, column, bronze, by_bronze, by_id, column)

@@ -15,60 +15,76 @@ from pagestrata.schemas import DETAILS, INPUTS, TABLES
 
 ROOT = "https://annals.example"
 SECTIONS = ["Amber Pact"] * 5 + [
-    *("Boreal League", "Occupied Lands", " Amber Pact\xa0", "amber pact", "Véu's ${Bloc}", "", "\u2003", None)
+    "Boreal League", "Occupied Lands", " Amber Pact\xa0", "amber pact", "Véu's ${Bloc}", "", "\u2003", None,
 ]
 NAMES = ["Aland", "Aland", "Borea", "Cyra", " Aland", "aland", "Åland", "Dorn\n", "", None]
 COUNTRY_LINKS = [
-    *("/country/aland", "/country/aland", "/country/Aland/", "/country/aland?x=1#y", "/country/borea"),
-    *("/country/New Land", "/country/new_land", " /country/cyra", "country/dorn", "/country/e429"),
-    *(f"{ROOT}/country/borea", "/country/", "/country/Ж", "/country/" + "long" * 80, " ", "", None),
+    "/country/aland", "/country/aland", "/country/Aland/", "/country/aland?x=1#y", "/country/borea",
+    "/country/New Land", "/country/new_land", " /country/cyra", "country/dorn", "/country/e429",
+    f"{ROOT}/country/borea", "/country/", "/country/Ж", "/country/" + "long" * 80, " ", "", None,
 ]
 ITEM_LINKS = [f"/bio.php?id={n}" for n in (1, 1, 2, 3, 4, 5, 6, 1429)] + [
-    *("/arms.php?no=1", "/arms.php?no=2", "/arms.php?no=3", f"{ROOT}/bio.php?id=2", " /bio.php?id=1", "", None)
+    "/arms.php?no=1", "/arms.php?no=2", "/arms.php?no=3", f"{ROOT}/bio.php?id=2", " /bio.php?id=1", "", None,
+]
+ITEM_NAMES = [
+    "Doe, Jane", "Doe, Jane, Jr", "Jane Doe", "Doe,", ", Jane", " , ", "\xa0Ré\t", "😀 \"q\"\\", "", None
 ]
-ITEM_NAMES = ["Doe, Jane", "Doe, Jane, Jr", "Jane Doe", "Doe,", ", Jane", " , ", "\xa0Ré\t", "😀 \"q\"\\", "", None]
 TEXTS = ["Rifle", " Rifle ", "Mortar", "9 mm", "FEMALE", " male\n", "other", "é\u2028\r", " ", "", None, None]
 NUMBERS = [0, 3, 40, 5000, -7, 2**62 + 5, None, None]
 ERRORS = ["429 Too Many Requests"] * 4 + ["404 for id=1429", "500 error", "", None]
 STATUSES = [200, 200, 200, 304, 404, 403, 429, 429, 429, 429, 500, 501, 503, None]
 HEADERS = [
-    *("5", " 0 ", "007", "1.5", "-5", "", "soon", "５", "9" * 25, None, "Mon, 15 Jan 2019 08:00:00 GMT"),
-    *(" Sun, 17 Feb 2019 09:00:00 GMT", "Thu, 31 Feb 2019 08:00:00 GMT", "Sun, 17 Feb 2019 24:00:00 GMT"),
+    "5", " 0 ", "007", "1.5", "-5", "", "soon", "５", "9" * 25, None, "Mon, 15 Jan 2019 08:00:00 GMT",
+    " Sun, 17 Feb 2019 09:00:00 GMT", "Thu, 31 Feb 2019 08:00:00 GMT", "Sun, 17 Feb 2019 24:00:00 GMT",
 ]
 LABELS = {
     "country": [
-        *("Full Name", "ALLIANCE:", "Military&nbsp;Deaths", "Civ Deaths from Holocaust", "Civilian Deaths"),
-        *("Civilian Deaths from Holocaust", "Total Deaths", "Population in 1939", "Entry into War", "Alliance population"),
+        "Full Name", "ALLIANCE:", "Military&nbsp;Deaths", "Civ Deaths from Holocaust", "Civilian Deaths",
+        "Civilian Deaths from Holocaust", "Total Deaths", "Population in 1939", "Entry into War",
+        "Alliance population",
     ],
     "person": [
-        *("Surname", "Given <i>Name</i> :", "GIVEN  NAMES", "<b>Born</b>", "Died::", "&nbsp;Country :"),
-        *("Category", "Gender", "Born<br>:<br>:", "Rank", ""),
+        "Surname", "Given <i>Name</i> :", "GIVEN  NAMES", "<b>Born</b>", "Died::", "&nbsp;Country :",
+        "Category", "Gender", "Born<br>:<br>:", "Rank", "",
     ],
     "weapon": [
-        *("Country <i>of</i> Origin<br>:", "Type", "Caliber", "Capacity", "Capacity", "Ammunition Weight"),
-        *("Ammunition Weight", "Length", "Barrel\nLength", "Weight", "Range", "Ceiling", "Muzzle Velocity", "Crew"),
+        "Country <i>of</i> Origin<br>:", "Type", "Caliber", "Capacity", "Capacity", "Ammunition Weight",
+        "Ammunition Weight", "Length", "Barrel\nLength", "Weight", "Range", "Ceiling", "Muzzle Velocity",
+        "Crew",
     ],
 }
 VALUES = [
-    *("", "&nbsp;", "Jane", "Doe", "female", "1.5 million", "5,000-6,000", "9" * 19, "9" * 18 + "0", "n/a"),
-    *("12 Republic of A", "１２３", "A <i> B</i>", "a &lt; b &amp; c", "x<!-- y -->z", "1 < 2", "<a href='/x'>R&#233;</a>"),
+    "", "&nbsp;", "Jane", "Doe", "female", "1.5 million", "5,000-6,000", "9" * 19, "9" * 18 + "0", "n/a",
+    "12 Republic of A", "１２３", "A <i> B</i>", "a &lt; b &amp; c", "x<!-- y -->z", "1 < 2",
+    "<a href='/x'>R&#233;</a>",
 ]
 NOISE = [
-    *("<script>var t='<table><tr><td>Born</td></tr>';</script>", "<STYLE>td>b{}</STYLE>", "<!-- <h2>x</h2> -->"),
-    *("</td>", "</tr>", "</table>", "</b>", "<p>", "</p>", "<div>", "</div>", "<br/>", "<td/>", "<b>note</b>", "<b>"),
-    *("<tr>", "<td>loose", "<th>head</th>", "<table>", "<a>bare</a>", "<a href>empty</a>", "<a href=/u/>u</a>"),
-    *("<a href='/1' HREF=\"/2?a=1&amp;b=2\" title='x>y'>two</a>", "<?xml version='1.0'?>", "<!DOCTYPE html>"),
+    "<script>var t='<table><tr><td>Born</td></tr>';</script>", "<STYLE>td>b{}</STYLE>", "<!-- <h2>x</h2> -->",
+    "</td>", "</tr>", "</table>", "</b>", "<p>", "</p>", "<div>", "</div>", "<br/>", "<td/>", "<b>note</b>",
+    "<b>", "<tr>", "<td>loose", "<th>head</th>", "<table>",
+    "<a>bare</a>", "<a href>empty</a>", "<a href=/u/>u</a>",
+    "<a href='/1' HREF=\"/2?a=1&amp;b=2\" title='x>y'>two</a>", "<?xml version='1.0'?>", "<!DOCTYPE html>",
 ]
 HEADINGS = [
-    *("<h1>Site</h1>", "<h2 itemprop=name>Doe, <i>Jane</i></h2>", "<H1 ITEMPROP='name'>Solo</H1>"),
-    *('<h2 itemprop="name"> </h2>', '<h2 itemprop="Name">Other</h2>', "<h3>Low</h3>", '<h2 itemprop="name">Roe,</h2>'),
+    "<h1>Site</h1>", "<h2 itemprop=name>Doe, <i>Jane</i></h2>", "<H1 ITEMPROP='name'>Solo</H1>",
+    '<h2 itemprop="name"> </h2>', '<h2 itemprop="Name">Other</h2>', "<h3>Low</h3>",
+    '<h2 itemprop="name">Roe,</h2>',
+]
+IMAGE_MARKS = [
+    "", "", "itemprop=image", "class='a filephoto'", 'class="filephoto" itemprop="image"',
+    "alt='A FILE Photo'", "class=filephotos",
 ]
-IMAGE_MARKS = ["", "", "itemprop=image", "class='a filephoto'", 'class="filephoto" itemprop="image"', "alt='A FILE Photo'", "class=filephotos"]
 IMAGE_SOURCES = [
-    *("/images/flags/a.png", "http://cdn.test/images/flags/a.png", " /images/person_1.jpg", "images/Weapon.png", " "),
-    *("../images/./WEAPON/../x.png?a=/../b", "//cdn.test/p.jpg", "/a/b/..", "?v=1", "data:image/gif;base64,AA", ""),
+    "/images/flags/a.png", "http://cdn.test/images/flags/a.png", " /images/person_1.jpg", "images/Weapon.png",
+    " ", "../images/./WEAPON/../x.png?a=/../b", "//cdn.test/p.jpg", "/a/b/..", "?v=1",
+    "data:image/gif;base64,AA", "",
 ]
-_ARROW_TYPES = {"STRING": pa.string(), "BIGINT": pa.int64(), "INT": pa.int32(), "TIMESTAMP": pa.timestamp("us", "UTC")}
+_ARROW_TYPES = {
+    "STRING": pa.string(),
+    "BIGINT": pa.int64(),
+    "INT": pa.int32(),
+    "TIMESTAMP": pa.timestamp("us", "UTC"),
+}
 _ADDED_SINCE = ("seq", "origin", "first_seq", "last_seq")
 
 
@@ -117,7 +133,9 @@ class OddRows(random.Random):
     def anchors(self, names, links, most):
         def anchor():
             link, name = self.choice(links), self.choice(names) or "<img src=x>"
-            return f'<a href="{link}">{name}</a>' if link is not None else self.choice([name, f"<a>{name}</a>"])
+            return f'<a href="{link}">{name}</a>' if link is not None else self.choice(
+                [name, f"<a>{name}</a>"]
+            )
 
         return [[anchor() + self.choice(["", anchor()]), anchor()] for _ in range(self.randint(0, most))]
 
@@ -133,7 +151,9 @@ class OddRows(random.Random):
                 parts.append(self.table([[label, *spacer, self.choice(VALUES)] for label in labels]))
             for mark in self.some(IMAGE_MARKS, 4):
                 names = self.some(["src", "src", "data-src", "data-original", "data-lazy-src"], 3)
-                parts.append(f"<img {mark} " + " ".join(f'{n}="{self.choice(IMAGE_SOURCES)}"' for n in names) + ">")
+                parts.append(
+                    f"<img {mark} " + " ".join(f'{n}="{self.choice(IMAGE_SOURCES)}"' for n in names) + ">"
+                )
         if kind == "country":
             for title in ["People", "WEAPONS", *self.some(["Peo<i>ple</i>", "Ships"], 1)]:
                 parts.append(self.table([[f"<b>{title}</b>"], *self.anchors(ITEM_NAMES, ITEM_LINKS, 4)]))
@@ -151,7 +171,13 @@ class OddRows(random.Random):
         stored = self.sample(self.addresses(), 9) + [("index", f"{ROOT}/country/?page={n}") for n in range(3)]
         stored += [(kind, f"{ROOT}/other/{n}") for kind in LABELS for n in range(6)]
         return [
-            {"page_id": number, "kind": kind, "url": url, "fetched_at": self.instant(), "html": self.page(kind)}
+            {
+                "page_id": number,
+                "kind": kind,
+                "url": url,
+                "fetched_at": self.instant(),
+                "html": self.page(kind),
+            }
             for number, (kind, url) in zip(self.ids(120), stored * 4, strict=True)
         ]
 
@@ -165,8 +191,17 @@ class OddRows(random.Random):
             ]
             for fetch_id, attempt, status in attempts:
                 rows.append(
-                    {"fetch_id": fetch_id, "url": url, "attempt": attempt, "status": status, "ts": self.instant()}
-                    | {"retry_after": self.choice(HEADERS), "html": self.choice([None] + [self.page(kind)] * 7)}
+                    {
+                        "fetch_id": fetch_id,
+                        "url": url,
+                        "attempt": attempt,
+                        "status": status,
+                        "ts": self.instant(),
+                    }
+                    | {
+                        "retry_after": self.choice(HEADERS),
+                        "html": self.choice([None] + [self.page(kind)] * 7),
+                    }
                 )
         numbered = zip(self.ids(len(rows)), rows, strict=True)
         return self.with_repeats([row | {"attempt_id": number} for number, row in numbered])
@@ -186,18 +221,27 @@ class OddRows(random.Random):
         return {"details": self.choice([details] * 4 + [{}] + [None] * 5), "error": self.choice(ERRORS)}
 
     def envelopes(self, count=500):
-        rows = [{"seq": seq, "produced_at": self.instant()} | self.entry() | self.outcome() for seq in self.ids(count)]
+        rows = [
+            {"seq": seq, "produced_at": self.instant()} | self.entry() | self.outcome()
+            for seq in self.ids(count)
+        ]
         return self.with_repeats(rows)
 
     def listing_record(self, entity):
         entry = self.entry(entity)
-        record = {"name": entry["country_name"], "link": self.choice(ITEM_LINKS + COUNTRY_LINKS), "extra": [1, {}]}
+        record = {
+            "name": entry["country_name"],
+            "link": self.choice(ITEM_LINKS + COUNTRY_LINKS),
+            "extra": [1, {}],
+        }
         record |= {key.replace("item", entity): entry[key] for key in entry if key.endswith(("name", "link"))}
         return {key: value for key, value in record.items() if self.random() < 0.85}
 
     def damaged(self, value):
         text = json.dumps(value, indent=self.choice([None, 2]), ensure_ascii=self.random() < 0.5)
-        return self.choice([text] * 14 + [f" {text}\n", text[:-1], f"{text} x", f"[{text}]", "{}", "null", ""])
+        return self.choice(
+            [text] * 14 + [f" {text}\n", text[:-1], f"{text} x", f"[{text}]", "{}", "null", ""]
+        )
 
     def saved_files(self):
         def record(entity, stage):
@@ -212,17 +256,30 @@ class OddRows(random.Random):
                 section: self.choice([None] + [[record(entity, stage) for _ in range(self.randrange(7))]] * 6)
                 for section in self.some(SECTIONS[:-1], 4)
             }
-            yield {"file_id": number, "entity": entity, "stage": stage, "saved_at": self.instant(), "body": self.damaged(lists)}
+            yield {
+                "file_id": number,
+                "entity": entity,
+                "stage": stage,
+                "saved_at": self.instant(),
+                "body": self.damaged(lists),
+            }
 
     def run_events(self):
         def event(number):
-            counts = {name: self.choice([0, 0, 1, 2, 2**62 + 5, None]) for name in ("total", "cached", "fetched", "errors")}
+            counts = {
+                name: self.choice([0, 0, 1, 2, 2**62 + 5, None])
+                for name in ("total", "cached", "fetched", "errors")
+            }
             return {
-                **{"event_id": number, "run_id": self.randrange(-2, 38), "ts": self.instant()},
-                "event_type": self.choice(["start", "start", "finish", "change", "change", "change", "coverage"]),
+                "event_id": number, "run_id": self.randrange(-2, 38), "ts": self.instant(),
+                "event_type": self.choice(
+                    ["start", "start", "finish", "change", "change", "change", "coverage"]
+                ),
                 "run_type": self.choice(["persons", "\xa0weapons ", " ", None]),
                 "status": self.choice(["completed", " FAILED\n", "Aborted", "running", "", None]),
-                "table_name": self.choice(["alliances", "raw_persons", "retry_weapons", "Raw_persons", "run_log", None]),
+                "table_name": self.choice(
+                    ["alliances", "raw_persons", "retry_weapons", "Raw_persons", "run_log", None]
+                ),
                 "op": self.choice(["insert", "update", "delete", "INSERT", None]),
                 "coverage": self.choice([counts, counts, None]),
             }
@@ -234,12 +291,21 @@ class OddRows(random.Random):
         for number in self.ids(count):
             entry = self.entry()
             yield entry | {
-                **{"id": number, "link": entry["country_link"], "created_at": self.choice([self.instant(), None])},
-                **{"person_name": entry["item_name"], "person_link": entry["item_link"], "full_name": entry["item_name"]},
+                "id": number,
+                "link": entry["country_link"],
+                "created_at": self.choice([self.instant(), None]),
+                "person_name": entry["item_name"],
+                "person_link": entry["item_link"],
+                "full_name": entry["item_name"],
                 "id_alliance": self.choice([1, 1, 1, 2, 3, 4, 5, None, None]),
-                **{name: self.choice([self.randrange(90)] * 3 + [None]) for name in ("country_id", "raw_id", "bronze_id")},
+                **{
+                    name: self.choice([self.randrange(90)] * 3 + [None])
+                    for name in ("country_id", "raw_id", "bronze_id")
+                },
                 "payload": self.damaged(self.listing_record("person") | self.outcome()),
-                **{"legacy_alliance": entry["section"], "last_error": self.choice(ERRORS), "retry_count": self.choice([0, 2, None])},
+                "legacy_alliance": entry["section"],
+                "last_error": self.choice(ERRORS),
+                "retry_count": self.choice([0, 2, None]),
             }
 
     def tables(self):
@@ -255,5 +321,8 @@ class OddRows(random.Random):
             "pages": [{"page_id": number, "html": html} for number, html in enumerate(web_pages)],
             "alliances": [{"id_alliance": n, "alliance_name": name} for n, name in enumerate(names, 1)],
             "raw_countries": list(self.stored_rows(25)),
-            **{f"{stage}_persons": list(self.stored_rows(120)) for stage in ("raw", "bronze", "silver", "retry")},
+            **{
+                f"{stage}_persons": list(self.stored_rows(120))
+                for stage in ("raw", "bronze", "silver", "retry")
+            },
         }

@@ -81,7 +81,9 @@ def suggest(table):
 
 
 def test_a_weapons_own_label_never_reaches_its_prediction(suggest):
-    others = [("/b", "Gun", "2,000 kg"), ("/c", "Rifle", "4 kg"), (None, "Rifle", None), ("/d", None, "4000 g")]
+    others = [
+        ("/b", "Gun", "2,000 kg"), ("/c", "Rifle", "4 kg"), (None, "Rifle", None), ("/d", None, "4000 g")
+    ]
     honest = suggest(("/a", "Gun", "2 t"), ("/a", "Gun", "odd"), *others)
     relabelled = suggest(("/a", "Tank", "2 t"), ("/a", "Rifle", "odd"), *others)
     assert honest[:2] == relabelled[:2]
@@ -89,4 +91,6 @@ def test_a_weapons_own_label_never_reaches_its_prediction(suggest):
 
 
 def test_nothing_is_predicted_without_anything_to_learn_from(suggest):
-    assert suggest(("/a", "Gun", "2 t"), ("/b", None, None), ("/a", None, None)) == [(None, 0), ("Gun", 1), ("Gun", 1)]
+    predictions = suggest(("/a", "Gun", "2 t"), ("/b", None, None), ("/a", None, None))
+    assert [predicted for predicted, _ in predictions] == [None, "Gun", "Gun"]
+    assert [confidence for _, confidence in predictions] == [0, 0.25, 0.25]

@@ -80,8 +80,8 @@ def test_weapon_page_uses_both_fallback_labels(pages):
 
 def test_row_order_decides_between_labels(pages):
     html = fact_table(
-        *(("Ceiling", ""), ("Ceiling", "9"), ("Range", "17"), ("Weight", "1"), ("Weight", "")),
-        *(("Ammunition Weight", "a"), ("Capacity", ""), ("Ammunition Weight", "b"), ("Ammunition Weight", "c")),
+        ("Ceiling", ""), ("Ceiling", "9"), ("Range", "17"), ("Weight", "1"), ("Weight", ""),
+        ("Ammunition Weight", "a"), ("Capacity", ""), ("Ammunition Weight", "b"), ("Ammunition Weight", "c"),
     )
     (weapon,) = records(pages(html), "weapon")
     assert (weapon["range_value"], weapon["weight"], weapon["capacity"]) == ("9", None, "b")
@@ -95,7 +95,7 @@ def test_fact_table_needs_two_labels_and_the_earlier_wins_a_tie(pages):
 
 def test_country_total_is_derived_and_full_name_falls_back(pages):
     facts = fact_table(
-        *(("Full Name", "12"), ("Military Deaths", "1,200"), ("Civilian Deaths", "1.5 million")),
+        ("Full Name", "12"), ("Military Deaths", "1,200"), ("Civilian Deaths", "1.5 million"),
         spacer="<td></td>",
         attributes="class=table_noborder",
     )
@@ -120,3 +120,8 @@ def test_a_very_long_list_of_unclosed_cells_is_read_whole(pages):
     html = f"<b>All</b><table class=table_noborder><b>People</b>{links}"
     for listing in (link_lists.titled_links, link_lists.index_sections):
         assert tuple(listing(pages(html)).selectExpr("count(*)", "max(item_pos)").first()) == (30_000, 30_000)
+
+
+def test_bytes_that_are_not_utf8_do_not_fail_the_job(spark):
+    pages = spark.sql("SELECT 'person' AS kind, concat('<h1 itemprop=name>a', string(X'FF')) AS html")
+    assert details.headings(pages).first().heading == "a\ufffd"

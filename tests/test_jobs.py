@@ -25,7 +25,14 @@ def crawl_folder(folder, *later_attempts):
             for n, (kind, link, html) in enumerate(pages)
         ],
         "fetch_attempts": [
-            {"attempt_id": n, "fetch_id": n, "attempt": 10, "url": ROOT + link, "status": status, "html": html}
+            {
+                "attempt_id": n,
+                "fetch_id": n,
+                "attempt": 10,
+                "url": ROOT + link,
+                "status": status,
+                "html": html,
+            }
             for n, (link, status, html) in enumerate([*attempts, *later_attempts])
         ],
     }
@@ -50,17 +57,20 @@ def test_trial_run_then_replay_then_reset(spark, tmp_path_factory, capsys):
     assert set(scratch.glob("pagestrata/*")) == scratch_before
     assert column(warehouse, "run_log", "run_type") == ["countries", "persons"]
     assert column(warehouse, "silver_countries", "full_name") == ["Borea", "Aland"]
-    assert warehouse.read("cache_log").select("total", "cached", "fetched", "errors").collect() == [(1, 0, 0, 1)]
+    coverage = warehouse.read("cache_log").select("total", "cached", "fetched", "errors")
+    assert coverage.collect() == [(1, 0, 0, 1)]
     assert column(warehouse, "silver_persons", "full_name") == ["No 1 Doe"]
     assert column(warehouse, "retry_persons", "retry_count") == [1]
     saved = Path(root).glob("saved/listings/persons/*/*.json")
-    assert sorted(json.loads(line)["item_link"] for file in saved for line in file.open()) == [f"/bio?id={n}" for n in (1, 2, 3)]
+    links = [json.loads(line)["item_link"] for file in saved for line in file.read_text().splitlines()]
+    assert sorted(links) == [f"/bio?id={n}" for n in (1, 2, 3)]
 
     newer_crawl = crawl_folder(tmp_path_factory.mktemp("crawl"), ("/bio?id=2", 200, None))
     command("run", "--crawl", newer_crawl, "--only", "persons", "--replay")
     assert column(warehouse, "silver_persons", "full_name") == ["No 1 Doe", "No 2 Doe"]
     assert column(warehouse, "silver_persons", "raw_id") == column(warehouse, "raw_persons", "id")
-    assert set(column(warehouse, "silver_persons", "country_id")) == {column(warehouse, "raw_countries", "id")[0]}
+    aland = column(warehouse, "raw_countries", "id")[0]
+    assert column(warehouse, "silver_persons", "country_id") == [aland, aland]
     assert column(warehouse, "retry_persons", "id") == []
     assert command("check") == 0
 
@@ -68,25 +78,33 @@ def test_trial_run_then_replay_then_reset(spark, tmp_path_factory, capsys):
     command("log")
     assert capsys.readouterr().out.count("completed") == 3
     assert warehouse.tables() == {}
+    assert command("check") == 0
 
 
 def test_a_failed_job_is_logged_and_stops_the_later_ones(spark, warehouse, tmp_path, monkeypatch):
     def lose_the_pages(pages):
         raise OSError("pages lost")
 
-    monkeypatch.setattr(jobs, "list_countries", lose_the_pages)
+    monkeypatch.setattr(jobs, "country_entries", lose_the_pages)
     with pytest.raises(OSError):
         jobs.run_jobs(warehouse, read_crawl(spark, crawl_folder(tmp_path)))
     assert warehouse.read("run_log").select("run_type", "status").collect() == [("countries", "failed")]
 
 
 def test_documents_are_replayed_from_a_folder(spark, warehouse, tmp_path):
-    record = {"basic": {"name": "Åland", "link": "/country/aland"}, "details": {"millitary_deaths": 3, "civillian_deaths": 4}}
+    record = {
+        "basic": {"name": "Åland", "link": "/country/aland"},
+        "details": {"millitary_deaths": 3, "civillian_deaths": 4},
+    }
     documents = tmp_path / "documents"
     documents.mkdir()
     (documents / "whole.json").write_text(json.dumps({"Pact": [None, record]}, indent=2))
     (documents / "cut.json").write_text(json.dumps({"League": [record]})[:-9])
     (documents / "empty.json").touch()
-    main(["replay", "--warehouse", warehouse.root, "--documents", str(documents), "--entity", "countries"], spark)
+    main(
+        ["replay", "--warehouse", warehouse.root, "--documents", str(documents), "--entity", "countries"],
+        spark,
+    )
     assert warehouse.read("silver_countries").select("full_name", "total_deaths").collect() == [("Åland", 7)]
-    assert [Path(path).name for path in column(warehouse, "unreadable_files", "file_id")] == ["cut.json", "empty.json"]
+    unreadable = column(warehouse, "unreadable_files", "file_id")
+    assert [Path(path).name for path in unreadable] == ["cut.json", "empty.json"]

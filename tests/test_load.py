@@ -6,7 +6,7 @@ import pytest
 
 from pagestrata.entities import COUNTRY, LAYERS, PERSON
 from pagestrata.operators.integrity import violations
-from pagestrata.operators.retry_queue import pending_batch
+from pagestrata.operators.retry_batches import pending_batch
 from pagestrata.plans.load import load_envelopes
 from pagestrata.plans.runs import Changes, Run, logged_run
 from pagestrata.queries import loading
@@ -42,7 +42,9 @@ def test_two_batches_give_the_rows_and_counts_of_one(in_two_batches, odd_dir):
     assert_same_rows(queue, expected, ["first_seq", "last_seq", "alliance", "country_name", "last_error"])
     assert [row["first_seq"] for row in queue] == [row["first_seq"] for row in expected]
     counts = run_sql(f"FROM ({LOAD_CHANGE_COUNTS}) WHERE table_name LIKE '%persons'", odd_dir)
-    assert_same_rows(rows_of(run.change_report().where("table_name LIKE '%persons'")), counts, list(counts[0]))
+    assert_same_rows(
+        rows_of(run.change_report().where("table_name LIKE '%persons'")), counts, list(counts[0])
+    )
 
 
 def test_a_loaded_warehouse_breaks_no_rule(in_two_batches):
@@ -59,9 +61,22 @@ def test_loading_again_changes_no_layer(spark, in_two_batches, tmp_path):
 
 
 def test_children_refer_to_stubs_that_a_later_country_reuses(warehouse, table):
-    children = [person(1, "A", "/1"), person(2, " A", "/2"), person(3, "B", "/2"), person(4, "A", "/2"), person(5, "", None)]
+    children = [
+        person(1, "A", "/1"),
+        person(2, " A", "/2"),
+        person(3, "B", "/2"),
+        person(4, "A", "/2"),
+        person(5, "", None),
+    ]
     load_envelopes(Run(warehouse), table("envelopes", children), [PERSON], LAYERS)
-    country = {"seq": 1, "entity": "country", "section": "Pact", "country_name": "B", "country_link": "/2", "details": {}}
+    country = {
+        "seq": 1,
+        "entity": "country",
+        "section": "Pact",
+        "country_name": "B",
+        "country_link": "/2",
+        "details": {},
+    }
     load_envelopes(Run(warehouse), table("envelopes", [country]), [COUNTRY], LAYERS)
 
     stubs = {row.id: row for row in warehouse.read("raw_countries").collect()}
@@ -80,10 +95,17 @@ def test_raw_keeps_the_throttled_envelope_and_rejects_are_set_aside(warehouse, t
     load_envelopes(Run(warehouse), table("envelopes", [throttled, success, rejected, rejected]), [PERSON])
 
     (raw,) = warehouse.read("raw_persons").collect()
-    basic = {"country_name": "A", "country_link": "/a", "alliance": "Pact", "person_name": "Ré, Ana", "person_link": "/bio?id=1"}
+    basic = {
+        "country_name": "A",
+        "country_link": "/a",
+        "alliance": "Pact",
+        "person_name": "Ré, Ana",
+        "person_link": "/bio?id=1",
+    }
     assert json.loads(raw.payload) == {"basic": basic, "details": None, "error": "429 slow down"}
     assert "Ré" in raw.payload
-    assert [(row.raw_id, row.born) for row in warehouse.read("bronze_persons").collect()] == [(raw.id, "1900")]
+    (bronze,) = warehouse.read("bronze_persons").collect()
+    assert (bronze.raw_id, bronze.born) == (raw.id, "1900")
     assert [(row.seq, row.error) for row in warehouse.read("rejects").collect()] == [(3, "500")]
     assert warehouse.read("retry_persons").isEmpty()
 
@@ -100,7 +122,9 @@ def test_a_load_that_fails_between_layers_is_logged_and_completed_later(warehous
     with logged_run(warehouse, " ") as run:
         load_envelopes(run, envelopes, [PERSON], LAYERS)
 
-    log = [(row.run_type, row.status, row.inserted_rows) for row in sorted(warehouse.read("run_log").collect())]
+    log = [
+        (row.run_type, row.status, row.inserted_rows) for row in sorted(warehouse.read("run_log").collect())
+    ]
     assert log == [("persons", "failed", 5), ("unknown", "completed", 2)]
     bronze = {(row.id, row.raw_id) for row in warehouse.read("bronze_persons").collect()}
     assert {(row.bronze_id, row.raw_id) for row in warehouse.read("silver_persons").collect()} == bronze

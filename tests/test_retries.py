@@ -1,11 +1,13 @@
 """What retrying leaves in a stored warehouse whose keys and references are unsound."""
 
+import json
+
 import pytest
 
 from pagestrata.entities import LAYERS, PERSON
 from pagestrata.operators.integrity import violations
-from pagestrata.operators.retry_queue import pending_batch
-from pagestrata.plans.retries import drain_queue
+from pagestrata.operators.retry_batches import pending_batch
+from pagestrata.plans.retries import drain_queue, requeue_stranded
 from pagestrata.plans.runs import Changes, Run
 from pagestrata.sources.inputs import read_crawl, read_stored_tables
 from pagestrata.sources.warehouse import Warehouse
@@ -18,7 +20,9 @@ BATCH_SIZE = 100
 
 @pytest.fixture(scope="module")
 def drained(spark, odd_dir, tmp_path_factory):
-    run = Run(Warehouse.build(spark, str(tmp_path_factory.mktemp("copy")), read_stored_tables(spark, odd_dir)))
+    run = Run(
+        Warehouse.build(spark, str(tmp_path_factory.mktemp("copy")), read_stored_tables(spark, odd_dir))
+    )
     drain = drain_queue(run, PERSON, read_crawl(spark, odd_dir), BATCH_SIZE)
     data = Data(odd_dir)
     return run, drain, data, list(retry_drain_job(data))[:BATCH_SIZE]
@@ -28,7 +32,9 @@ def test_successes_leave_the_queue_and_failures_are_counted(drained):
     run, drain, data, outcomes = drained
     failures = [row for row in outcomes if not row["succeeded"]]
     staying = failures + data["retry_persons"][BATCH_SIZE:]
-    assert_same_rows(rows_of(run.warehouse.read("retry_persons")), staying, ["id", "retry_count", "last_error"])
+    assert_same_rows(
+        rows_of(run.warehouse.read("retry_persons")), staying, ["id", "retry_count", "last_error"]
+    )
     assert 0 < drain.succeeded == BATCH_SIZE - len(failures)
     assert (drain.failed, drain.remaining) == (len(failures), min(BATCH_SIZE, len(staying)))
     assert run.changes("retry_persons") == Changes(0, drain.failed, drain.succeeded)
@@ -51,8 +57,10 @@ def test_a_success_is_loaded_under_its_queued_raw_row_or_one_with_its_link(drain
     in_bronze = {row.raw_id for row in run.warehouse.read("bronze_persons").collect()}
     links = {row.person_link for row in run.warehouse.read("raw_persons").collect() if row.id in in_bronze}
     for queued, outcome in zip(data["retry_persons"][:BATCH_SIZE], outcomes, strict=True):
-        if outcome["succeeded"]:
-            assert queued["raw_id"] in in_bronze if queued["raw_id"] in stored_ids else outcome["link"] in links
+        if outcome["succeeded"] and queued["raw_id"] in stored_ids:
+            assert queued["raw_id"] in in_bronze
+        elif outcome["succeeded"]:
+            assert outcome["link"] in links
 
 
 def test_exhausted_rows_can_be_passed_over_and_a_batch_is_never_empty(table):
@@ -60,3 +68,14 @@ def test_exhausted_rows_can_be_passed_over_and_a_batch_is_never_empty(table):
     others = table("raw_persons", []), table("alliances", [])
     assert [row.id for row in pending_batch(queue, *others, size=0).collect()] == [0]
     assert [row.id for row in pending_batch(queue, *others, size=1, max_attempts=3).collect()] == [1]
+
+
+def test_a_stranded_row_is_requeued_with_an_entry_that_a_retry_can_use(warehouse, table):
+    stored = {"id_alliance": 1, "person_name": "Doe", "person_link": "/bio?id=1", "payload": "{}"}
+    warehouse.append("alliances", table("alliances", [{"id_alliance": 1, "alliance_name": "Pact"}]))
+    warehouse.append("raw_persons", table("raw_persons", [stored | {"id": 7}, stored | {"id": 8}]))
+    for _ in range(2):
+        requeue_stranded(Run(warehouse), PERSON)
+    (row,) = warehouse.read("retry_persons").collect()
+    assert (row.id, row.raw_id, row.retry_count) == (9, 7, 0)
+    assert json.loads(row.payload).items() >= {"alliance": "Pact", "person_link": "/bio?id=1"}.items()

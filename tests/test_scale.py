@@ -55,7 +55,9 @@ def test_rows_are_numbered_across_partitions(own_session):
 def test_previous_value_is_carried_across_slices(spark):
     generator = random.Random(5)
     orders = sorted({generator.randrange(-(2**bits), 2**bits) for bits in (4, 20, 40, 63) * 40})
-    rows = [(generator.choice(["hot", "hot", "", None]), n, generator.choice([n, None, None])) for n in orders]
+    rows = [
+        (generator.choice(["hot", "hot", "", None]), n, generator.choice([n, None, None])) for n in orders
+    ]
     held, expected = {}, {}
     for key, order, value in rows:
         expected[order] = held.get(key)

@@ -1,16 +1,12 @@
-"""The warehouse folder, the other file formats, and the scratch folder."""
+"""The warehouse folder and the other file formats."""
 
-import threading
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import Observation
 
 from pagestrata.entities import PERSON
 from pagestrata.operators.run_events import newest_first
 from pagestrata.schemas import TABLES
-from pagestrata.scratch import materialize, materialize_counted, scratch_space, shared_folder
 from pagestrata.sources import page_folder
 from pagestrata.sources.saved_json import export_json, import_json
 from pagestrata.sources.warehouse import Warehouse, read_generations
@@ -50,11 +46,15 @@ def test_rows_without_a_required_value_are_refused(spark, warehouse):
 def test_a_half_built_warehouse_cannot_be_opened_until_it_is_built_again(spark, tmp_path):
     root, whole = str(tmp_path), countries(spark, 1)
     with pytest.raises(Exception, match="must not be null"):
-        Warehouse.build(spark, root, {"raw_countries": whole, "raw_persons": countries(spark, 1, payload="NULL")})
+        Warehouse.build(
+            spark, root, {"raw_countries": whole, "raw_persons": countries(spark, 1, payload="NULL")}
+        )
     with pytest.raises(RuntimeError, match="unfinished"):
         Warehouse.open(spark, root)
     Warehouse.build(spark, root, {"raw_persons": whole})
-    assert {name: ids_of(rows) for name, rows in Warehouse.open(spark, root).tables().items()} == {"raw_persons": [1]}
+    assert {
+        name: ids_of(rows) for name, rows in Warehouse.open(spark, root).tables().items()
+    } == {"raw_persons": [1]}
     with pytest.raises(FileExistsError):
         Warehouse.build(spark, root, {})
 
@@ -85,7 +85,9 @@ def test_pages_survive_the_folder_and_replace_older_files(spark, tmp_path):
     folder = str(tmp_path / "my pagés")
     pages = {"a": "\ufeffé\r\n\r\x00\n", "empty": "", "x" * 300: "long"}
     for written in ({"a": "an older and longer page"}, pages):
-        page_folder.write_pages(spark.createDataFrame(list(written.items()), "slug STRING, html STRING"), folder)
+        page_folder.write_pages(
+            spark.createDataFrame(list(written.items()), "slug STRING, html STRING"), folder
+        )
     slugs = spark.createDataFrame([(slug,) for slug in [*pages, "absent"]], "slug STRING")
     assert dict(page_folder.read_pages(slugs, folder).collect()) == pages | {"absent": None}
     assert dict(page_folder.scan_pages(spark, folder).collect())["a"] == pages["a"]
@@ -100,25 +102,3 @@ def test_exported_envelopes_come_back_exactly(spark, table, tmp_path):
     assert rows_of(back.orderBy("seq")) == rows_of(envelopes.orderBy("seq"))
     text = "".join(file.read_text(encoding="utf-8") for file in tmp_path.rglob("*.json"))
     assert '"error":null' in text and "Åland" in text and "😀" in text
-
-
-def test_scratch_space_removes_only_what_was_written_inside_it(spark):
-    kept = materialize(spark.range(1))
-    with scratch_space(spark):
-        files = materialize(spark.range(1)).inputFiles()
-    assert all(shared_folder(spark) in file for file in files)
-    assert not any(Path(file.removeprefix("file:")).exists() for file in files)
-    assert kept.count() == 1
-
-
-def test_counts_survive_a_lost_listener_event(spark, monkeypatch):
-    released = threading.Event()
-    monkeypatch.setattr(Observation, "get", property(lambda observation: released.wait()))
-    assert materialize_counted(spark.range(7))[1] == 7
-    released.set()
-
-
-def test_a_cluster_must_name_its_shared_folder():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(sparkContext=context, conf={}))

@@ -21,7 +21,9 @@ def deliver(spark, tmp_path):
 
     def run(job_type, *rows):
         if rows:
-            pq.write_table(arrow_table(job_type.source, list(rows)), inbox / f"{len(list(inbox.iterdir()))}.parquet")
+            pq.write_table(
+                arrow_table(job_type.source, list(rows)), inbox / f"{len(list(inbox.iterdir()))}.parquet"
+            )
         job = job_type(spark, str(tmp_path / "job"))
         job.catch_up(str(inbox), state_partitions=2)
         return job
@@ -44,7 +46,10 @@ def test_a_batch_written_before_a_crash_does_not_count_twice(spark, deliver):
             super().store(batch, batch_no)
             raise OSError("machine lost")
 
-    late, early = ({"attempt_id": n, "fetch_id": 1, "url": "u", "attempt": n, "status": s} for n, s in ((0, 404), (1, 200)))
+    late, early = (
+        {"attempt_id": n, "fetch_id": 1, "url": "u", "attempt": n, "status": s}
+        for n, s in ((0, 404), (1, 200))
+    )
     with pytest.raises(StreamingQueryException):
         deliver(Crashing, early)
     assert shown(deliver(FetchStates, early, late), "outcome", "status", "attempts") == [("failed", 404, 2)]
@@ -60,12 +65,20 @@ def test_a_late_envelope_can_undo_a_removal_and_cause_one(deliver):
 
 def test_a_late_finish_overrides_the_aborted_mark(deliver):
     def event(number, run_id, kind):
-        return {"event_id": number, "run_id": run_id, "ts": number, "event_type": kind, "table_name": "alliances", "op": "insert"}
+        return {
+            "event_id": number,
+            "run_id": run_id,
+            "ts": number,
+            "event_type": kind,
+            "table_name": "alliances",
+            "op": "insert",
+        }
 
     change = event(3, 2, "change")
     columns = ("run_id", "status", "inserted_rows")
     assert shown(deliver(RunLog, event(1, 1, "start"), change), *columns) == [(1, "running", 0)]
-    assert shown(deliver(RunLog, event(2, 2, "start"), change), *columns) == [(1, "aborted", 0), (2, "running", 1)]
+    job = deliver(RunLog, event(2, 2, "start"), change)
+    assert shown(job, *columns) == [(1, "aborted", 0), (2, "running", 1)]
     assert shown(deliver(RunLog, event(4, 1, "finish")), *columns) == [(1, "completed", 0), (2, "running", 1)]
 
 
