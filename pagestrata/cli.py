@@ -8,8 +8,9 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from pagestrata.entities import ENTITIES
+from pagestrata.entities import COUNTRY, ENTITIES
 from pagestrata.functions.urls import SITE_ROOT
+from pagestrata.operators.entries import of_entities
 from pagestrata.operators.integrity import violations
 from pagestrata.operators.retry_batches import DEFAULT_BATCH_SIZE
 from pagestrata.operators.run_events import newest_first
@@ -18,7 +19,7 @@ from pagestrata.plans.load import load_envelopes
 from pagestrata.plans.repair import repair_warehouse
 from pagestrata.plans.retries import drain_queue
 from pagestrata.plans.runs import logged_run
-from pagestrata.schemas import ENVELOPE, ddl
+from pagestrata.schemas import ENTRY, ENVELOPE, ddl
 from pagestrata.scratch import scratch_space
 from pagestrata.session import build_session
 from pagestrata.sources.documents import read_document_folder
@@ -36,7 +37,10 @@ def run(spark: SparkSession, args: Arguments) -> None:
     options = JobOptions(args.limit, args.replay, args.batch_size, args.max_attempts)
     crawl = read_crawl(spark, args.crawl, args.site_root)
     entities = [_ENTITIES[name] for name in args.only]
-    run_jobs(Warehouse.open(spark, args.warehouse), crawl, entities, options)
+    countries = None
+    if args.listings:
+        countries = of_entities(spark.read.schema(ddl(ENTRY)).parquet(args.listings), [COUNTRY])
+    run_jobs(Warehouse.open(spark, args.warehouse), crawl, entities, options, countries)
 
 
 def retry(spark: SparkSession, args: Arguments) -> None:
@@ -99,6 +103,7 @@ def build_parser() -> argparse.ArgumentParser:
     jobs = add(run)
     jobs.add_argument("--limit", type=int, help="handle only this many persons and weapons")
     jobs.add_argument("--replay", action="store_true", help="load the saved envelopes, if any")
+    jobs.add_argument("--listings", help="Parquet country entries to list persons and weapons from")
     for options in (jobs, add(retry)):
         options.add_argument("--crawl", required=True, help="folder of site_pages and fetch_attempts")
         options.add_argument("--site-root", default=SITE_ROOT)

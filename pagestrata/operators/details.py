@@ -97,7 +97,7 @@ _IMAGE_RULES = {
 _IMAGE_SOURCES = ("src", "data-src", "data-original", "data-lazy-src")
 
 _TABLES = {
-    "tables": Elements(("table",), attributes=("class",), holds=("table_rows",)),
+    "tables": Elements(("table",), attributes=("class",), holds=("table_rows",), depth=True),
     "table_rows": Elements(("tr",), holds=("cells",)),
     "cells": Elements(("td",)),
 }

@@ -3,7 +3,8 @@
 :func:`flatten_pages` replaces the ``html`` column by ``pieces``, the page's trimmed non-empty runs
 of text, and by one array per requested group of elements, all in document order. An element has:
 
-* ``tag``, ``depth`` (1 unless it is nested in its own group) and the requested attributes;
+* the requested attributes, its ``tag`` if the group has several, and on request its ``depth``, which
+  is 1 unless it is nested in its own group;
 * ``<group>_from`` and ``<group>_count``, its descendants' place in ``pieces`` and in each group it
   ``holds``; ``<group>_from`` is also the index of the first such element after its start tag;
 * ``in_<group>``, the index of its nearest ancestor in each group it lies ``within``, else null.
@@ -83,13 +84,9 @@ def has_class(element: str, name: str) -> str:
 
 
 def _element_type(group: Elements) -> StructType:
-    held = [f"{name}_{part}" for name in ("pieces", *group.holds) for part in ("from", "count")]
-    return StructType(
-        [
-            StructField("tag", StringType()),
-            StructField("depth", IntegerType()),
-            *(StructField(name, StringType()) for name in group.attributes),
-            *(StructField(name, IntegerType()) for name in held),
-            *(StructField(f"in_{name}", IntegerType()) for name in group.within),
-        ]
-    )
+    fields = [StructField("tag", StringType())] if len(group.tags) > 1 else []
+    fields += [StructField("depth", IntegerType())] if group.depth else []
+    fields += [StructField(name, StringType()) for name in group.attributes]
+    places = [f"{name}_{part}" for name in ("pieces", *group.holds) for part in ("from", "count")]
+    places += [f"in_{name}" for name in group.within]
+    return StructType(fields + [StructField(name, IntegerType()) for name in places])

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pagestrata.functions.text import strip
 from pagestrata.functions.times import http_date, seconds_between, utc_hour
 from pagestrata.operators.ordering import sortable
+from pagestrata.operators.repeats import drop_streamed_repeats
 from pagestrata.sqltext import quote, sql
 
 SUCCEEDED = "status < 400"
@@ -65,7 +66,7 @@ def decide_fetches(attempts: DataFrame, policy: RetryPolicy = DEFAULT_POLICY) ->
     """
     count = "count(DISTINCT attempt_id)"
     if attempts.isStreaming:
-        attempts, count = attempts.drop("html").dropDuplicates(["attempt_id"]), "count(*)"
+        attempts, count = drop_streamed_repeats(attempts.drop("html"), "attempt_id"), "count(*)"
     return sql(
         f"""
         SELECT fetch_id, url,
@@ -150,7 +151,7 @@ def duration_percentiles(attempts: DataFrame, policy: RetryPolicy = DEFAULT_POLI
 
 def throttling_by_hour(attempts: DataFrame) -> DataFrame:
     """Per UTC hour, how the site answered the crawler. Works on a stream, too."""
-    distinct = attempts.selectExpr("attempt_id", f"{utc_hour('ts')} AS hour_start", "status")
+    narrow = attempts.selectExpr("attempt_id", f"{utc_hour('ts')} AS hour_start", "status")
     return sql(
         f"""
         SELECT hour_start, count(*) AS attempts, count_if({SUCCEEDED}) AS succeeded,
@@ -159,5 +160,5 @@ def throttling_by_hour(attempts: DataFrame) -> DataFrame:
                count_if(status = 429) / count(*) AS throttled_share
         FROM $attempts GROUP BY hour_start
         """,
-        attempts=distinct.dropDuplicates(["attempt_id"]),
+        attempts=drop_streamed_repeats(narrow, "attempt_id"),
     )

@@ -11,7 +11,7 @@ import re
 from collections.abc import Mapping
 from html import unescape
 from html.entities import html5
-from itertools import pairwise
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -21,15 +21,20 @@ import pyarrow.compute as pc
 # The elements of HTML that never have content.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 
+_BULK_PASSES = 6
 _TAG_REST = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+"""
 _RAW_TEXT = "|".join(
     rf"(?i:{name}(?=[\s/>]){_TAG_REST}(?<!/)>.*?(?=</{name}[\s/>]|\Z))"
     for name in ("script", "style")
 )
-_MARKUP = re.compile(
-    rf"(<(?:{_RAW_TEXT}|/?[A-Za-z]{_TAG_REST}>?|!--(?:-?>|.*?(?:--!?>|\Z))|[!?/][^>]*+>?))",
-    re.ASCII | re.DOTALL,
+_KINDS_OF_MARKUP = (
+    r"/[a-z]++>|[a-z][a-z]?+>",  # the commonest tags, tried first for speed
+    _RAW_TEXT,  # a script or style with its content
+    rf"/?[A-Za-z]{_TAG_REST}>?",  # any tag, perhaps cut off
+    r"!--(?:-?>|.*?(?:--!?>|\Z))",  # a comment
+    r"[!?/][^>]*+>?",  # a declaration or instruction
 )
+_MARKUP = re.compile(f"(<(?:{'|'.join(_KINDS_OF_MARKUP)}))", re.ASCII | re.DOTALL)
 _TAG_NAME = re.compile(r"<(/?)([A-Za-z][^\s/>]*)", re.ASCII)
 _ATTRIBUTE = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""", re.ASCII)
 _NAMED_CHARACTER = re.compile(r"&([A-Za-z][A-Za-z0-9]*[;=]?)")
@@ -42,6 +47,7 @@ class Elements(NamedTuple):
     attributes: tuple[str, ...] = ()
     holds: tuple[str, ...] = ()
     within: tuple[str, ...] = ()
+    depth: bool = False
 
 
 def flatten(pages: list[str | None], groups: Mapping[str, Elements]) -> list[pa.Array]:
@@ -51,7 +57,7 @@ def flatten(pages: list[str | None], groups: Mapping[str, Elements]) -> list[pa.
     tag_of = tags.indices.to_numpy()
     numbers: dict[str, int] = {}
     names, moves = zip(*(_read_tag(tag, numbers) for tag in distinct), strict=True)
-    ends = _pair_tags(np.array(moves)[tag_of].tolist(), bounds.tolist(), len(numbers))
+    ends = _pair_tags(np.array(moves)[tag_of], bounds, len(numbers))
 
     wanted = {key: np.array([name in group.tags for name in names]) for key, group in groups.items()}
     starts = {key: np.flatnonzero(mask[tag_of]) for key, mask in wanted.items()}
@@ -62,15 +68,17 @@ def flatten(pages: list[str | None], groups: Mapping[str, Elements]) -> list[pa.
     for key, group in groups.items():
         at = starts[key]
         page = np.searchsorted(bounds, at, side="right") - 1
-        fields = {
-            "tag": pa.array(names, pa.string()).take(tag_of[at]),
-            "depth": pa.array(_depth(at, at, ends) + 1, pa.int32()),
-        }
+        fields = {}
+        if len(group.tags) > 1:
+            fields["tag"] = pa.array(names, pa.string()).take(tag_of[at])
+        if group.depth:
+            fields["depth"] = pa.array(_depth(at, at, ends) + 1, pa.int32())
         if group.attributes:
-            found = [_attributes(tag) if keep else {} for tag, keep in zip(distinct, wanted[key])]
+            spellings, spelling_of = np.unique(tag_of[at], return_inverse=True)
+            found = [_attributes(distinct[number]) for number in spellings]
             for name in group.attributes:
                 values = pa.array([attributes.get(name) for attributes in found], pa.string())
-                fields[name] = values.take(tag_of[at])
+                fields[name] = values.take(spelling_of)
         for held in ("pieces", *group.holds):
             first = np.searchsorted(starts[held], at, side="left" if held == "pieces" else "right")
             count = np.maximum(np.searchsorted(starts[held], ends[at]) - first, 0)
@@ -92,9 +100,12 @@ def _split(pages: list[str | None]) -> tuple[pa.DictionaryArray, pa.Array, np.nd
         parts.append("<!>")
         parts += _MARKUP.split(page or "")
         bounds.append(len(parts) // 2)
-    texts = [(_decode(text) if "&" in text else text).strip() for text in parts[1::2]]
-    tags = pa.array(parts[::2], pa.string()).dictionary_encode()
-    return tags, pa.array(texts, pa.string()), np.array(bounds)
+    tags, texts = pa.array(parts[::2], pa.string()), pa.array(parts[1::2], pa.string())
+    is_coded = pc.match_substring(texts, "&")
+    coded = texts.filter(is_coded).dictionary_encode()
+    decoded = pa.array(map(_decode, coded.dictionary.to_pylist()), pa.string()).take(coded.indices)
+    texts = pc.utf8_trim_whitespace(pc.replace_with_mask(texts, is_coded, decoded))
+    return tags.dictionary_encode(), texts, np.array(bounds)
 
 
 def _read_tag(tag: str, numbers: dict[str, int]) -> tuple[str, int]:
@@ -112,26 +123,36 @@ def _read_tag(tag: str, numbers: dict[str, int]) -> tuple[str, int]:
     return name, 0 if holds_nothing else number
 
 
-def _pair_tags(moves: list[int], bounds: list[int], name_count: int) -> np.ndarray:
+def _pair_tags(moves: np.ndarray, bounds: np.ndarray, name_count: int) -> np.ndarray:
     """For each start tag, the position of the tag, or the page end, that closes its element."""
-    ends = list(range(len(moves)))
+    ends = np.arange(len(moves))
+    page = np.repeat(bounds[:-1], np.diff(bounds))
+    left = np.flatnonzero(moves)
+    # Most elements close cleanly. Such pairs are taken out in bulk, and only the rest needs a stack.
+    for _ in range(_BULK_PASSES):
+        first, second = left[:-1], left[1:]
+        is_pair = (moves[first] > 0) & (moves[second] == -moves[first]) & (page[first] == page[second])
+        ends[first[is_pair]] = second[is_pair]
+        left = np.delete(left, np.add.outer(np.flatnonzero(is_pair), [0, 1]))
+
     open_count = [0] * (name_count + 1)
-    for first, stop in pairwise(bounds):
+    pending = zip(left.tolist(), moves[left].tolist(), strict=True)
+    for stop, count in zip(bounds[1:], np.diff(np.searchsorted(left, bounds)), strict=True):
         stack = []
-        for at, move in enumerate(moves[first:stop], first):
+        for at, move in islice(pending, count):
             if move > 0:
-                stack.append(at)
+                stack.append((at, move))
                 open_count[move] += 1
             elif open_count[-move]:
                 closed = 0
                 while closed != -move:
-                    start = stack.pop()
-                    ends[start], closed = at, moves[start]
+                    start, closed = stack.pop()
+                    ends[start] = at
                     open_count[closed] -= 1
-        for start in stack:
+        for start, closed in stack:
             ends[start] = stop
-            open_count[moves[start]] = 0
-    return np.array(ends)
+            open_count[closed] = 0
+    return ends
 
 
 def _depth(at: np.ndarray, outer: np.ndarray, ends: np.ndarray) -> np.ndarray:

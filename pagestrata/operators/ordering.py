@@ -8,7 +8,6 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from pagestrata.operators.joins import lookup
 from pagestrata.scratch import materialize
 from pagestrata.sqltext import sql, with_columns
 
@@ -70,18 +69,6 @@ def _one_per_key(
     )
 
 
-def drop_repeats(rows: DataFrame, id_column: str) -> DataFrame:
-    """Each row once, given that rows with the same id are exact copies.
-
-    Made for wide rows: the ids alone tell which are repeated, and only those rows are grouped.
-    """
-    repeated = materialize(
-        sql(f"SELECT {id_column} FROM $rows GROUP BY {id_column} HAVING count(*) > 1", rows=rows)
-    )
-    single, copies = (lookup(rows, repeated, [id_column], how) for how in ("anti", "semi"))
-    return single.unionByName(materialize(first_per_key(copies, [id_column], id_column)))
-
-
 def sortable(keys: Sequence[str]) -> str:
     """A GROUP BY list for aggregates that Spark computes by sorting.
 

@@ -10,7 +10,7 @@ from pagestrata.operators.markup import Elements
 from pagestrata.sqltext import struct, with_columns
 
 _COUNTED = {
-    "tables": Elements(("table",)),
+    "tables": Elements(("table",), depth=True),
     "rows": Elements(("tr",)),
     "cells": Elements(("td", "th")),
     "anchors": Elements(("a",)),

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pagestrata.functions.text import strip, strip_to_null
 from pagestrata.operators.joins import lookup
 from pagestrata.operators.ordering import number_rows
+from pagestrata.operators.repeats import drop_streamed_repeats
 from pagestrata.schemas import TRACKED
 from pagestrata.sqltext import aliased, quote_all, sql
 
@@ -63,7 +64,7 @@ def run_summaries(events: DataFrame) -> DataFrame:
     return sql(
         f"""SELECT run_id, {aliased(_MILESTONES | _COUNTS)}
             FROM (SELECT *, {_TRACKED_OP} AS tracked_op FROM $events) GROUP BY run_id""",
-        events=events.dropDuplicates(["event_id"]),
+        events=drop_streamed_repeats(events.drop("coverage"), "event_id"),
     )
 
 

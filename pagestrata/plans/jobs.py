@@ -131,7 +131,9 @@ class _Jobs:
 
         Countries are listed and their coverage is logged even when their envelopes are replayed.
         """
-        entries = self._countries = country_entries(self._crawl.pages)
+        entries = country_entries(self._crawl.pages)
+        if self._countries is None:
+            self._countries = entries
         located = materialize(locate_pages(entries, self._crawl, [COUNTRY]))
         side_work = [
             partial(self._saved("listings", COUNTRY).replace, entries),

@@ -42,8 +42,7 @@ def load_envelopes(
 
     def load() -> DataFrame:
         batch = link_to_parents(run, routed.where("route != 'reject'"))
-        is_new = not run.warehouse.tables(_layer_tables(entities))
-        planned = plan_load(batch.envelopes, None if is_new else stored_keys(run, batch, entities), entities)
+        planned = plan_load(batch.envelopes, stored_keys(run, batch, entities), entities)
         (plan, writes), replayed = in_parallel(
             run.spark,
             lambda: stage_layers(run, planned, entities, stages),
@@ -60,9 +59,11 @@ def load_envelopes(
     return in_parallel(run.spark, load, set_aside_rejects)[0]
 
 
-def stored_keys(run: Run, batch: Batch, entities: Sequence[Entity]) -> StoredKeys:
-    """What the warehouse's layers hold, as far as the batch can meet it."""
-    layers = run.warehouse.tables(_layer_tables(entities))
+def stored_keys(run: Run, batch: Batch, entities: Sequence[Entity]) -> StoredKeys | None:
+    """What the entities' layers hold, as far as the batch can meet it; None if they are empty."""
+    layers = run.warehouse.tables(entity.table(layer) for entity in entities for layer in LAYERS)
+    if not layers:
+        return None
     return StoredKeys.of(run.spark, layers).narrowed_to(batch.numbered, batch.ids.size)
 
 
@@ -92,10 +93,6 @@ def stage_layers(
     return plan, [partial(prepare, table) for table in targets if sizes[table]]
 
 
-def _layer_tables(entities: Sequence[Entity]) -> list[str]:
-    return [entity.table(layer) for entity in entities for layer in LAYERS]
-
-
 def _replay_queues(
     batch: Batch, entities: Sequence[Entity]
 ) -> dict[Entity, tuple[DataFrame, Changes]]:

@@ -108,4 +108,6 @@ def _key_columns(rows: DataFrame) -> DataFrame:
 
 def _rejoin(table: str, stored: DataFrame, survivors: DataFrame) -> DataFrame:
     ids = list(integrity.references(table))
-    return stored.drop(*ids).join(survivors.selectExpr("id", *ids), "id") if ids else stored
+    if not ids:
+        return stored
+    return stored.drop(*ids, *LEGACY_COLUMNS).join(survivors.selectExpr("id", *ids), "id")

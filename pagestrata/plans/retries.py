@@ -18,6 +18,7 @@ from pagestrata.operators.joins import lookup
 from pagestrata.operators.layers import plan_recovery
 from pagestrata.operators.retry_batches import DEFAULT_BATCH_SIZE
 from pagestrata.operators.routing import route_envelopes
+from pagestrata.operators.stored_keys import StoredKeys
 from pagestrata.plans.linking import link_to_parents
 from pagestrata.plans.load import stage_layers, stored_keys
 from pagestrata.plans.runs import Changes, Pending, Run
@@ -86,7 +87,8 @@ def _load_recovered(run: Run, entity: Entity, successes: DataFrame) -> None:
         envelopes = with_columns(successes, seq="id", section="alliance")
         envelopes = envelopes.selectExpr(*ENVELOPE, "raw_id", "known_country_id")
         batch = link_to_parents(run, route_envelopes(envelopes))
-        plan = plan_recovery(batch.envelopes, stored_keys(run, batch, [entity]), entity)
+        stored = stored_keys(run, batch, [entity]) or StoredKeys.of(run.spark, {})
+        plan = plan_recovery(batch.envelopes, stored, entity)
         _, writes = stage_layers(run, plan, [entity], origin="retry")
         for pending in in_parallel(run.spark, *writes):
             run.publish(pending)

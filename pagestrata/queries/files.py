@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pagestrata.entities import COUNTRY, WEAPON
 from pagestrata.functions.urls import link_slug
 from pagestrata.operators.entries import linked_entries, of_entities
-from pagestrata.operators.ordering import drop_repeats, last_per_key
+from pagestrata.operators.ordering import last_per_key
+from pagestrata.operators.repeats import drop_repeats
 from pagestrata.queries.workspace import write_output
 from pagestrata.scratch import scratch_path
 from pagestrata.sources import documents, page_folder

@@ -14,9 +14,12 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
+from pagestrata.functions.urls import INDEX_PATH, SITE_ROOT
 from pagestrata.sources.files import FileSystem
 from pagestrata.sqltext import quote
 
+# The name under which a cache holds the index page.
+INDEX_SLUG = "countries"
 # File systems limit names to 255 bytes, so a longer slug is stored under its digest.
 _STORED_NAME = "concat(IF(octet_length(slug) > 250, concat('~', sha2(slug, 256)), slug), '.html')"
 _SUFFIX = quote(r"\.html\z")
@@ -74,13 +77,17 @@ def read_pages(slugs: DataFrame, folder: str) -> DataFrame:
     return named.mapInArrow(load_batches, "slug STRING, html STRING")
 
 
-def scan_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``slug`` and ``html`` of every non-empty page in the folder."""
+def scan_pages(spark: SparkSession, folder: str, site_root: str = SITE_ROOT) -> DataFrame:
+    """The folder's non-empty files as a page store: the index page and the country pages."""
     files = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.html")
     return files.selectExpr(
         f"regexp_replace(_metadata.file_name, {_SUFFIX}, '') AS slug",
+        "xxhash64(slug) AS page_id",
+        f"IF(slug = {quote(INDEX_SLUG)}, 'index', 'country') AS kind",
+        f"concat({quote(site_root + INDEX_PATH)}, '/', IF(kind = 'index', '', slug)) AS url",
+        "modificationTime AS fetched_at",
         "CAST(content AS STRING) AS html",
-    )
+    ).drop("slug")
 
 
 def _locate(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:

@@ -97,8 +97,8 @@ class Warehouse:
         self.folder(name).replace(conform(rows, name, checked=True))
 
     def reset(self) -> None:
-        """Empty every table but the run log, for a full reload."""
-        for name in ALL_TABLES:
+        """Empty every table but the run log, for a full reload. Referring tables go first."""
+        for name in reversed(ALL_TABLES):
             if name != "run_log":
                 self.folder(name).clear()
 

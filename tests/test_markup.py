@@ -7,12 +7,13 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pagestrata.functions.text import WHITE_SPACE
 from pagestrata.operators.markup import Elements, flatten
 from tests.model.pages import parse
 from tests.odd_tables import HEADINGS, NOISE, VALUES
 
 GROUPS = {
-    "tables": Elements(("table",)),
+    "tables": Elements(("table",), depth=True),
     "cells": Elements(("td", "th"), holds=("anchors", "cells"), within=("tables",)),
     "anchors": Elements(("a",), attributes=("href",)),
 }
@@ -62,6 +63,12 @@ def test_broken_markup_gives_its_text_and_no_element(html, pieces):
     assert read(html) == [{"pieces": pieces, "tables": [], "cells": [], "anchors": []}]
 
 
+def test_pieces_are_trimmed_of_exactly_the_white_space_that_sql_rules_trim():
+    characters = [chr(code) for code in range(1, 0x3100) if chr(code) not in "<&"]
+    (page,) = read("<br>".join(characters))
+    assert page["pieces"] == [character for character in characters if character not in WHITE_SPACE]
+
+
 def test_query_parameters_are_not_taken_for_characters():
     (page,) = read('<a href="/x?a=1&copy=2&region=3&amp;b=&eacute;&#52;">')
     assert page["anchors"][0]["href"] == "/x?a=1&copy=2&region=3&b=é4"

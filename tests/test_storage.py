@@ -6,7 +6,7 @@ import pytest
 
 from pagestrata.entities import PERSON
 from pagestrata.operators.run_events import newest_first
-from pagestrata.schemas import TABLES
+from pagestrata.schemas import INPUTS, TABLES
 from pagestrata.sources import page_folder
 from pagestrata.sources.saved_json import export_json, import_json
 from pagestrata.sources.warehouse import Warehouse, read_generations
@@ -90,10 +90,20 @@ def test_pages_survive_the_folder_and_replace_older_files(spark, tmp_path):
         )
     slugs = spark.createDataFrame([(slug,) for slug in [*pages, "absent"]], "slug STRING")
     assert dict(page_folder.read_pages(slugs, folder).collect()) == pages | {"absent": None}
-    assert dict(page_folder.scan_pages(spark, folder).collect())["a"] == pages["a"]
     assert len(list(Path(folder).iterdir())) == 3
 
 
+def test_a_folder_of_pages_reads_as_a_page_store(spark, tmp_path):
+    (tmp_path / "countries.html").write_bytes(b"index")
+    (tmp_path / "new_land.html").write_bytes("é\r\n".encode())
+    store = page_folder.scan_pages(spark, str(tmp_path), "https://site.test")
+    assert store.columns == list(INPUTS["site_pages"])
+    assert sorted(store.select("kind", "url", "html").collect()) == [
+        ("country", "https://site.test/country/new_land", "é\r\n"),
+        ("index", "https://site.test/country/", "index"),
+    ]
+
+
 def test_exported_envelopes_come_back_exactly(spark, table, tmp_path):
     envelopes = table("envelopes", OddRows(3).envelopes(80)).where("entity = 'person'").distinct()
     export_json(envelopes.selectExpr("seq + 1000 AS seq", "entity"), str(tmp_path), "envelopes", (PERSON,))
