@@ -28,6 +28,10 @@ def lookup(
     reduced table gets a shuffle of its own, and no later step leans on the join's partitioning.
     """
     conditions = [f"l.{key} <=> r.{key}" for key in on]
+    if texts := [name for name, data_type in table.dtypes if name in on and data_type == "string"]:
+        # Links all begin alike, which makes them slow to sort; their hash, put first, is not.
+        hashes = (f"xxhash64({', '.join(f'{side}.{key}' for key in texts)})" for side in "lr")
+        conditions.insert(0, " = ".join(hashes))
     if not nulls_match:
         conditions += [f"r.{key} IS NOT NULL" for key in on]
     joined = rows.alias("l").join(table.alias("r"), F.expr(" AND ".join(conditions)), how)

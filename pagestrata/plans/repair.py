@@ -11,7 +11,7 @@ from pagestrata.operators import backfill, integrity
 from pagestrata.operators.ids import assign_ids
 from pagestrata.operators.integrity import Tables
 from pagestrata.schemas import LEGACY_COLUMNS, REFERRING_COLUMNS, TRACKED, ddl, id_column
-from pagestrata.scratch import materialize
+from pagestrata.scratch import materialize, scratch_space
 from pagestrata.session import in_parallel, map_in_parallel
 from pagestrata.sources.warehouse import Warehouse, conform
 from pagestrata.sqltext import empty_frame, timestamp, with_columns
@@ -31,23 +31,8 @@ def repair_warehouse(spark: SparkSession, tables: Tables, root: str) -> Warehous
     go with their descendants, and orphans go last, so that no row is lost which a backfill could
     save. These steps see only key columns; the wide ones are joined back once, at the end.
     """
-    stored = {name: conform(rows, name) for name, rows in tables.items()}
-    for name in ("alliances", "raw_countries"):
-        stored.setdefault(name, empty_frame(spark, ddl(TRACKED[name])))
-    for entity in CHILDREN:
-        if entity.table("raw") in stored:
-            seeds = conform(seed_parents(stored, entity), "raw_countries")
-            stored["raw_countries"] = stored["raw_countries"].unionByName(seeds)
-
-    keys = {name: _key_columns(rows) for name, rows in stored.items() if name in TRACKED}
-    for filled in map_in_parallel(spark, lambda entity: _fill_ids(keys, entity), ENTITIES).values():
-        keys |= filled
-    keys = integrity.apply_deletions(keys, integrity.cascade(keys, _duplicates))
-    orphans = map_in_parallel(spark, lambda entity: integrity.find_orphans(keys, entity), ENTITIES)
-    for found in orphans.values():
-        keys |= {name: integrity.without(keys[name], ids) for name, ids in found.items()}
-    repaired = {name: _rejoin(name, stored[name], keys[name]) for name in keys}
-    return Warehouse.build(spark, root, stored | repaired)
+    with scratch_space(spark):
+        return Warehouse.build(spark, root, _repaired(spark, tables))
 
 
 def seed_parents(tables: Tables, entity: Entity) -> DataFrame:
@@ -73,6 +58,25 @@ def delete_rows(tables: Tables, doomed: Tables) -> tuple[dict[str, DataFrame], d
     return integrity.apply_deletions(tables, deleted), deleted
 
 
+def _repaired(spark: SparkSession, tables: Tables) -> dict[str, DataFrame]:
+    stored = {name: conform(rows, name) for name, rows in tables.items()}
+    for name in ("alliances", "raw_countries"):
+        stored.setdefault(name, empty_frame(spark, ddl(TRACKED[name])))
+    for entity in CHILDREN:
+        if entity.table("raw") in stored:
+            seeds = conform(seed_parents(stored, entity), "raw_countries")
+            stored["raw_countries"] = stored["raw_countries"].unionByName(seeds)
+
+    keys = {name: _key_columns(rows) for name, rows in stored.items() if name in TRACKED}
+    for filled in map_in_parallel(spark, lambda entity: _fill_ids(keys, entity), ENTITIES).values():
+        keys |= filled
+    keys = integrity.apply_deletions(keys, integrity.cascade(keys, _duplicates))
+    orphans = map_in_parallel(spark, lambda entity: integrity.find_orphans(keys, entity), ENTITIES)
+    for found in orphans.values():
+        keys |= {name: integrity.without(keys[name], ids) for name, ids in found.items()}
+    return stored | {name: _rejoin(name, stored[name], keys[name]) for name in keys}
+
+
 def _fill_ids(tables: Tables, entity: Entity) -> dict[str, DataFrame]:
     """Those of an entity's tables that exist, with every id that can be found filled in."""
     spark = tables["alliances"].sparkSession

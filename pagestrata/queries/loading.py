@@ -29,7 +29,7 @@ from pagestrata.queries.workspace import (
     read_named,
     write_output,
 )
-from pagestrata.scratch import materialize
+from pagestrata.scratch import materialize, scratch_space
 from pagestrata.sources.inputs import read_table, read_tables
 from pagestrata.sources.warehouse import Warehouse
 from pagestrata.sqltext import quote, sql, union_all, with_columns
@@ -108,7 +108,7 @@ def persons_incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def load_change_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Load all envelopes as a logged run, and report its inserts, updates and deletes per table."""
-    with logged_run(new_warehouse(spark), "load") as run:
+    with logged_run(new_warehouse(spark), "load") as run, scratch_space(spark):
         load_envelopes(run, read_table(spark, sf_dir, "envelopes"))
     return run.change_report()
 
@@ -127,10 +127,11 @@ def interrupted_load_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
             inserts.append(f"({quote(name)}, {run.run_id}, '{entity}', '{layer}', {inserted}L)")
 
     stopped = start_run(Warehouse.open(spark, root), "load")
-    load_envelopes(stopped, envelopes, stages=["raw"])
+    with scratch_space(spark):
+        load_envelopes(stopped, envelopes, stages=["raw"])
     take_stock(stopped)
     for _ in range(2):
-        with logged_run(Warehouse.open(spark, root), "load") as run:
+        with logged_run(Warehouse.open(spark, root), "load") as run, scratch_space(spark):
             load_envelopes(run, envelopes)
         take_stock(run)
     return sql(
@@ -194,7 +195,8 @@ def load_afresh(
 ) -> Warehouse:
     """A new warehouse into which the folder's envelopes have been loaded."""
     warehouse = new_warehouse(spark)
-    load_envelopes(Run(warehouse), read_table(spark, folder, "envelopes"), entities, stages)
+    with scratch_space(spark):
+        load_envelopes(Run(warehouse), read_table(spark, folder, "envelopes"), entities, stages)
     return warehouse
 
 

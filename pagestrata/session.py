@@ -14,19 +14,23 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-SETTINGS = {
+RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Where the narrow side of a join measures small per task, pages and envelopes need no sorting.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     "spark.sql.session.timeZone": "UTC",
-    "spark.ui.enabled": "false",
 }
 
 
 def build_session(overrides: Mapping[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings; master and memory come from ``spark-submit``."""
-    settings = {**SETTINGS, **(overrides or {})}
-    return SparkSession.builder.appName("pagestrata").config(map=settings).getOrCreate()
+    """A session with the recommended settings, where ``spark-submit`` and ``overrides`` set none."""
+    settings = {"spark.ui.enabled": "false", **(overrides or {})}
+    spark = SparkSession.builder.appName("pagestrata").config(map=settings).getOrCreate()
+    for name, value in RECOMMENDED_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
+    return spark
 
 
 def in_parallel(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

@@ -13,8 +13,8 @@ class FileSystem:
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def uri(self, path: str) -> str:
-        """The path in full, with its scheme."""
-        return self._fs.makeQualified(self._path(path)).toUri().toASCIIString()
+        """Where an existing path really is, with its scheme and past any mount points."""
+        return self._fs.resolvePath(self._path(path)).toUri().toASCIIString()
 
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""

@@ -31,8 +31,8 @@ def write_pages(pages: DataFrame, folder: str) -> None:
 
     Slugs must be distinct. A file appears only when it is whole, so a task can safely run twice.
     """
+    FileSystem(pages.sparkSession, folder).make_folder(folder)
     files, path = _locate(pages.sparkSession, folder)
-    files.create_dir(path)
 
     def store(name: str, html: str | None) -> None:
         if "/" in name:
