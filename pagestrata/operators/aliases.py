@@ -15,11 +15,7 @@ LOCAL_EDGE_LIMIT = 200_000
 
 
 def alias_groups(entries: DataFrame) -> DataFrame:
-    """Each distinct spelling of a country, with the group that shared names and links put it in.
-
-    A spelling is tied only to the earliest spelling with its name and to the earliest with its link,
-    never to all that share them, so a much-used name adds no pairs. Groups stay within an alliance.
-    """
+    """Each distinct spelling of a country, with the group that shared names and links put it in."""
     spellings = materialize(
         sql(
             f"""
@@ -32,22 +28,31 @@ def alias_groups(entries: DataFrame) -> DataFrame:
             entries=entries,
         ).where("name != '' OR link != ''")
     )
+    labelled = with_group_label(spellings, "first_seq")
+    groups = sql(
+        "SELECT label, min(first_seq) AS group_seq, count(*) AS group_size FROM $rows GROUP BY label",
+        rows=labelled,
+    )
+    return lookup(labelled, groups, ["label"]).selectExpr(*spellings.columns, "group_seq", "group_size")
+
+
+def with_group_label(spellings: DataFrame, id_column: str) -> DataFrame:
+    """Add a ``label`` that is equal for the spellings of an alliance that names and links connect.
+
+    A spelling is tied only to the earliest spelling with its name and to the earliest with its link,
+    never to all that share them, so a much-used name adds no pairs.
+    """
     tied = spellings
     for part in ("name", "link"):
         earliest = sql(
-            f"""SELECT alliance, {part}, min(first_seq) AS by_{part}
+            f"""SELECT alliance, {part}, min({id_column}) AS by_{part}
                 FROM $spellings WHERE {part} != '' GROUP BY ALL""",
             spellings=spellings,
         )
         tied = lookup(tied, earliest, [part, "alliance"])
     tied = materialize(with_columns(tied, node="coalesce(by_name, by_link)"))
     labels = component_labels(tied.selectExpr("alliance", "by_name AS a", "by_link AS b"))
-    labelled = with_columns(lookup(tied, labels, ["node"]), label="coalesce(label, node)")
-    groups = sql(
-        "SELECT label, min(first_seq) AS group_seq, count(*) AS group_size FROM $rows GROUP BY label",
-        rows=labelled,
-    )
-    return lookup(labelled, groups, ["label"]).selectExpr(*spellings.columns, "group_seq", "group_size")
+    return lookup(tied, labels, ["node"]).selectExpr(*spellings.columns, "coalesce(label, node) AS label")
 
 
 def component_labels(edges: DataFrame, depth: int = 0) -> DataFrame:

@@ -11,14 +11,17 @@ from pyspark.sql import DataFrame
 
 from pagestrata.functions.payloads import to_payload
 from pagestrata.functions.text import strip_to_null
+from pagestrata.operators.aliases import with_group_label
 from pagestrata.operators.alliances import with_alliance_id, with_alliance_name
 from pagestrata.operators.joins import lookup
-from pagestrata.operators.ordering import take_lowest
+from pagestrata.operators.ordering import number_rows
 from pagestrata.scratch import materialize, materialize_counted
 from pagestrata.sqltext import sql, union_all, with_columns
 
 # The most distinct spellings that one task may go through in order.
-SEQUENTIAL_LIMIT = 100_000
+SEQUENTIAL_LIMIT = 200_000
+# A parallel pass that leaves more than this share of the spellings has run into long chains.
+_STALLED_SHARE = 0.75
 _PARTS = ("link", "name")
 
 
@@ -59,20 +62,19 @@ def choose_stubs(spellings: DataFrame, parents: DataFrame, at_most: int) -> Data
     In ``id`` order, a spelling becomes a stub if no parent and no earlier stub has its link or its
     name. Each choice changes the later ones, so many spellings are first thinned out side by side:
     one that is the earliest for both its name and its link is certainly a stub, and settles all
-    that share either. Only long chains resist this, and they are worked off from the front in
-    blocks of bounded size. The rest is decided in order once it is known to be small.
+    that share either. Only long chains resist this. They are told apart, and worked off side by
+    side from their fronts, in pieces of bounded size. The rest is decided once it is known to be small.
     """
     pending = _unmatched(spellings.where("coalesce(name, link) IS NOT NULL"), parents)
     chosen, stalled = [], False
     while at_most > SEQUENTIAL_LIMIT:
-        if stalled:
-            stubs = _choose_in_order(take_lowest(pending, "id", SEQUENTIAL_LIMIT).drop("position"))
-        else:
-            stubs = _earliest_in_every_part(pending)
+        if stalled and "label" not in pending.columns:
+            pending = materialize(with_group_label(pending, "id"))
+        stubs = _choose_in_order(_fronts(pending), "piece") if stalled else _earliest_in_every_part(pending)
         chosen.append(materialize(stubs))
         pending, left = materialize_counted(_unmatched(pending, chosen[-1]))
-        at_most, stalled = left, not stalled and at_most - left < SEQUENTIAL_LIMIT
-    return union_all([*chosen, _choose_in_order(pending)])
+        at_most, stalled = left, not stalled and left > _STALLED_SHARE * at_most
+    return union_all(stubs.selectExpr(*spellings.columns) for stubs in (*chosen, _choose_in_order(pending)))
 
 
 def stub_rows(stubs: DataFrame, alliances: DataFrame, now: str) -> DataFrame:
@@ -130,7 +132,16 @@ def _earliest_in_every_part(spellings: DataFrame) -> DataFrame:
     return lookup(spellings, leaders, ["id"], "semi")
 
 
-def _choose_in_order(spellings: DataFrame) -> DataFrame:
+def _fronts(spellings: DataFrame) -> DataFrame:
+    """The earliest spellings of each ``label``, with small groups packed together into a ``piece``."""
+    size = SEQUENTIAL_LIMIT // 2
+    ranked = number_rows(spellings, ["label", "id"])
+    starts = sql("SELECT label, min(position) AS start FROM $ranked GROUP BY label", ranked=ranked)
+    fronts = lookup(ranked, starts, ["label"]).where(f"position - start < {size}")
+    return fronts.selectExpr(*spellings.columns, f"start div {size} AS piece")
+
+
+def _choose_in_order(spellings: DataFrame, *apart_by: str) -> DataFrame:
     def choose(alliance: pa.Table) -> pa.Table:
         ordered = alliance.sort_by("id")
         taken, is_stub = set(), []
@@ -141,4 +152,4 @@ def _choose_in_order(spellings: DataFrame) -> DataFrame:
                 taken |= parts
         return ordered.filter(is_stub)
 
-    return spellings.groupBy("alliance").applyInArrow(choose, spellings.schema)
+    return spellings.groupBy("alliance", *apart_by).applyInArrow(choose, spellings.schema)

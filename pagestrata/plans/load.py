@@ -49,8 +49,7 @@ def load_envelopes(
             lambda: _replay_queues(batch, entities) if "retry" in stages else {},
         )
         writes += [partial(_prepare_queue, run, plan, e, *replayed[e]) for e in replayed]
-        for pending in in_parallel(run.spark, *writes):
-            run.publish(pending)
+        run.write_together(writes)
         return plan
 
     def set_aside_rejects() -> None:
@@ -116,8 +115,8 @@ def _replay_queues(
 
 def _prepare_queue(
     run: Run, plan: DataFrame, entity: Entity, slots: DataFrame, changes: Changes
-) -> Pending:
-    """Write the queue as it is once the batch has been applied to it, envelope by envelope."""
+) -> Pending | None:
+    """Write the queue as the batch leaves it, envelope by envelope, unless it stays the same."""
     table = entity.table("retry")
     queue = run.warehouse.read(table)
     plan = of_entities(plan, [entity])
@@ -136,6 +135,8 @@ def _prepare_queue(
             changes.updated + stored["renewed"],
             changes.deleted + stored["cleared"],
         )
+    if not any(changes):
+        return None
     merged = retry_queue.upsert(queue, slots.where("queued"), entity, run.now)
     write, _ = run.warehouse.prepare(table, merged, "replace")
     return Pending(table, write, changes)

@@ -90,8 +90,7 @@ def _load_recovered(run: Run, entity: Entity, successes: DataFrame) -> None:
         stored = stored_keys(run, batch, [entity]) or StoredKeys.of(run.spark, {})
         plan = plan_recovery(batch.envelopes, stored, entity)
         _, writes = stage_layers(run, plan, [entity], origin="retry")
-        for pending in in_parallel(run.spark, *writes):
-            run.publish(pending)
+        run.write_together(writes)
 
     def remember_pages() -> None:
         if not entity.is_child:

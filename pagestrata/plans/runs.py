@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 import threading
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
 from typing import NamedTuple
@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pagestrata.operators.joins import lookup
 from pagestrata.operators.run_events import normalize_run_type, normalize_status
 from pagestrata.schemas import TRACKED
+from pagestrata.session import in_parallel
 from pagestrata.sources.table_folder import Write
 from pagestrata.sources.warehouse import Warehouse, conform
 from pagestrata.sqltext import quote, timestamp, with_columns
@@ -63,6 +64,11 @@ class Run:
             with self._lock:
                 self._published.append(pending)
 
+    def write_together(self, writes: Sequence[Callable[[], Pending | None]]) -> None:
+        """Prepare several tables side by side, and publish them in order once all are ready."""
+        for pending in filter(None, in_parallel(self.spark, *writes)):
+            self.publish(pending)
+
     def insert(self, table: str, rows: DataFrame) -> None:
         """Add rows to a table and count them."""
         self.publish(self.prepare_insert(table, rows))

@@ -57,7 +57,9 @@ def choose(selector: str, branches: Mapping[str, str]) -> str:
 def sql(query: str, /, **frames: DataFrame) -> DataFrame:
     """Run a query in which ``$name`` stands for the DataFrame passed under that name."""
     spark = next(iter(frames.values())).sparkSession
-    return spark.sql(Template(query).substitute({name: f"{{{name}}}" for name in frames}), **frames)
+    # Spark names each frame by a temporary view, and dropping that would uncache a cached frame.
+    views = {name: rows.where("true") if rows.is_cached else rows for name, rows in frames.items()}
+    return spark.sql(Template(query).substitute({name: f"{{{name}}}" for name in views}), **views)
 
 
 def with_columns(rows: DataFrame, /, **columns: str) -> DataFrame:

@@ -4,10 +4,10 @@ import json
 
 import pytest
 
-from pagestrata.entities import LAYERS, PERSON
+from pagestrata.entities import COUNTRY, LAYERS, PERSON
 from pagestrata.operators.integrity import violations
 from pagestrata.operators.retry_batches import pending_batch
-from pagestrata.plans.retries import drain_queue, requeue_stranded
+from pagestrata.plans.retries import dequeue_loaded, drain_queue, enqueue_throttled, requeue_stranded
 from pagestrata.plans.runs import Changes, Run
 from pagestrata.sources.inputs import read_crawl, read_stored_tables
 from pagestrata.sources.warehouse import Warehouse
@@ -79,3 +79,19 @@ def test_a_stranded_row_is_requeued_with_an_entry_that_a_retry_can_use(warehouse
     (row,) = warehouse.read("retry_persons").collect()
     assert (row.id, row.raw_id, row.retry_count) == (9, 7, 0)
     assert json.loads(row.payload).items() >= {"alliance": "Pact", "person_link": "/bio?id=1"}.items()
+
+
+def test_an_update_renews_a_queued_country_but_keeps_its_place_and_age(warehouse, table):
+    entry = {"entity": "country", "section": "Pact", "country_link": "/country/aland"}
+    queue = []
+    for seq, name in enumerate(["Old", "New"]):
+        throttled = entry | {"seq": seq, "country_name": name, "error": f"429 {name}"}
+        enqueue_throttled(Run(warehouse), COUNTRY, table("envelopes", [throttled]))
+        queue += warehouse.read("retry_countries").collect()
+
+    old, new = queue
+    assert (new.id, new.created_at, new.last_error) == (old.id, old.created_at, "429 New")
+    assert new.updated_at > old.updated_at
+    assert json.loads(new.payload) == {"name": "New", "link": "/country/aland"}
+    dequeue_loaded(Run(warehouse), COUNTRY, table("envelopes", [entry | {"seq": 2, "details": {}}]))
+    assert warehouse.read("retry_countries").isEmpty()

@@ -94,6 +94,20 @@ def test_stubs_among_a_hot_name_and_a_long_chain(spark, monkeypatch):
     assert sorted(row.id for row in stubs.collect()) == [*range(0, 400, 2), 1_000]
 
 
+def test_stubs_of_many_separate_chains_take_few_passes(spark, monkeypatch):
+    monkeypatch.setattr(parents, "SEQUENTIAL_LIMIT", 60)
+    rows = [
+        (100 * n + chain, "A", f"{chain} {n // 2}", f"{chain} {(n + 1) // 2}")
+        for chain in range(100)
+        for n in range(30)
+    ]
+    spellings = spark.createDataFrame(rows, "id BIGINT, alliance STRING, name STRING, link STRING")
+    stubs = parents.choose_stubs(spellings, spellings.limit(0), len(rows))
+    assert sorted(row.id for row in stubs.collect()) == [n for n in range(3_000) if n // 100 % 2 == 0]
+    written_tables = {file.rsplit("/", 1)[0] for file in stubs.inputFiles()}
+    assert len(written_tables) == 3
+
+
 def test_components_of_a_long_chain_and_a_star(spark, monkeypatch):
     monkeypatch.setattr(aliases, "LOCAL_EDGE_LIMIT", 100)
     edges = [("A", n, n + 1) for n in range(400)] + [("A", -1, -n) for n in range(2, 400)] + [("B", 900, 901)]
