@@ -19,22 +19,34 @@ from pagestrata.plans.load import load_envelopes
 from pagestrata.plans.repair import repair_warehouse
 from pagestrata.plans.retries import drain_queue
 from pagestrata.plans.runs import logged_run
+from pagestrata.queries.catalog import QUERIES
 from pagestrata.schemas import ENTRY, ENVELOPE, ddl
 from pagestrata.scratch import scratch_space
 from pagestrata.session import build_session
 from pagestrata.sources.documents import read_document_folder
 from pagestrata.sources.inputs import read_crawl, read_stored_tables
 from pagestrata.sources.warehouse import Warehouse
+from pagestrata.streaming.crawl import FetchStates, PersonRecords, ThrottleHours
+from pagestrata.streaming.envelopes import LayerLoad, RetryQueues
+from pagestrata.streaming.runs import RunLog
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], int | None]
 
 _ENTITIES = {entity.plural: entity for entity in ENTITIES}
+_STREAM_JOBS = {
+    "layers": LayerLoad,
+    "retry-queues": RetryQueues,
+    "person-records": PersonRecords,
+    "fetch-states": FetchStates,
+    "throttle-hours": ThrottleHours,
+    "run-log": RunLog,
+}
 
 
 def run(spark: SparkSession, args: Arguments) -> None:
     """Run the entity jobs, from crawled pages to the silver layer."""
-    options = JobOptions(args.limit, args.replay, args.batch_size, args.max_attempts)
+    options = JobOptions(args.limit, args.replay, args.batch_size, args.max_attempts, args.only_new)
     crawl = read_crawl(spark, args.crawl, args.site_root)
     entities = [_ENTITIES[name] for name in args.only]
     countries = None
@@ -89,20 +101,45 @@ def reset(spark: SparkSession, args: Arguments) -> None:
     Warehouse.open(spark, args.warehouse).reset()
 
 
+def obsolete(spark: SparkSession, args: Arguments) -> None:
+    """List the files and folders that no table uses any more. Nothing is deleted."""
+    for path in Warehouse(spark, args.warehouse).obsolete_paths():
+        print(path)
+
+
+def query(spark: SparkSession, args: Arguments) -> None:
+    """Run a ready-made query; write its result as Parquet, or show its first rows."""
+    result = QUERIES[args.name](spark, args.tables)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
+def stream(spark: SparkSession, args: Arguments) -> None:
+    """Follow a folder of arriving Parquet files, and keep a streaming job's tables current."""
+    trigger = {"processingTime": args.every} if args.every else {"availableNow": True}
+    job_type = _STREAM_JOBS[args.job]
+    job = job_type(spark, args.folder, *([args.site_root] if job_type is PersonRecords else []))
+    job.start(args.inbox, args.files_per_batch, **trigger).awaitTermination()
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     parser = argparse.ArgumentParser(prog="pagestrata", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def add(command: Command) -> argparse.ArgumentParser:
+    def add(command: Command, *, on_warehouse: bool = True) -> argparse.ArgumentParser:
         options = commands.add_parser(command.__name__, help=command.__doc__)
-        options.add_argument("--warehouse", required=True, help="the warehouse's folder")
+        if on_warehouse:
+            options.add_argument("--warehouse", required=True, help="the warehouse's folder")
         options.set_defaults(command=command)
         return options
 
     jobs = add(run)
     jobs.add_argument("--limit", type=int, help="handle only this many persons and weapons")
     jobs.add_argument("--replay", action="store_true", help="load the saved envelopes, if any")
+    jobs.add_argument("--only-new", action="store_true", help="skip persons and weapons already loaded")
     jobs.add_argument("--listings", help="Parquet country entries to list persons and weapons from")
     for options in (jobs, add(retry)):
         options.add_argument("--crawl", required=True, help="folder of site_pages and fetch_attempts")
@@ -119,6 +156,18 @@ def build_parser() -> argparse.ArgumentParser:
     add(check)
     add(log).add_argument("--limit", type=int, default=20)
     add(reset)
+    add(obsolete)
+    ready_made = add(query, on_warehouse=False)
+    ready_made.add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
+    ready_made.add_argument("--tables", required=True, help="folder of the input tables")
+    ready_made.add_argument("--output", help="a path that does not exist yet")
+    streaming = add(stream, on_warehouse=False)
+    streaming.add_argument("job", choices=_STREAM_JOBS)
+    streaming.add_argument("--inbox", required=True, help="folder in which files arrive")
+    streaming.add_argument("--folder", required=True, help="folder of the job's tables and progress")
+    streaming.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    streaming.add_argument("--files-per-batch", type=int)
+    streaming.add_argument("--site-root", default=SITE_ROOT)
     return parser
 
 

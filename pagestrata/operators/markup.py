@@ -9,8 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Mapping
-from html import unescape
-from html.entities import html5
+from html import entities, unescape
 from itertools import islice
 from typing import NamedTuple
 
@@ -180,7 +179,7 @@ def _decode_attribute(value: str) -> str:
     """Decode as browsers do in attributes, where ``&copy=1`` is a query parameter and no symbol."""
     if "&" not in value:
         return value
-    return _decode(_NAMED_CHARACTER.sub(lambda m: m[0] if m[1] in html5 else "&amp;" + m[1], value))
+    return _decode(_NAMED_CHARACTER.sub(lambda m: m[0] if m[1] in entities.html5 else "&amp;" + m[1], value))
 
 
 def _decode(text: str) -> str:

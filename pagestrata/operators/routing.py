@@ -12,6 +12,8 @@ from pagestrata.schemas import ENTRY
 THROTTLED = "contains(error, '429')"
 # What makes a row distinct in every layer. Null names are equal.
 RAW_KEY = ("entity", "alliance", "country_name", "link_key")
+# The parts of that key which an entry does not have as columns.
+RAW_KEY_PARTS = (f"{strip_to_empty('section')} AS alliance", f"coalesce({OWN_LINK}, '') AS link_key")
 
 
 def route_envelopes(envelopes: DataFrame, throttled: str = THROTTLED) -> DataFrame:
@@ -22,8 +24,7 @@ def route_envelopes(envelopes: DataFrame, throttled: str = THROTTLED) -> DataFra
     """
     return envelopes.selectExpr(
         "*",
-        f"{strip_to_empty('section')} AS alliance",
-        f"coalesce({OWN_LINK}, '') AS link_key",
+        *RAW_KEY_PARTS,
         f"""CASE WHEN details IS NOT NULL THEN 'load' WHEN {throttled} THEN 'retry'
                  ELSE 'reject' END AS route""",
     )

@@ -8,9 +8,11 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from pagestrata.entities import LAYERS, describe_table
+from pagestrata.operators.alliances import with_alliance_name
 from pagestrata.operators.joins import lookup
 from pagestrata.operators.ordering import sortable
 from pagestrata.operators.partitions import estimated_bytes
+from pagestrata.operators.routing import RAW_KEY, RAW_KEY_PARTS
 from pagestrata.schemas import TRACKED
 from pagestrata.scratch import materialize
 from pagestrata.sqltext import aliased, empty_frame, quote, sql, union_all
@@ -70,6 +72,12 @@ class StoredKeys(NamedTuple):
         silver = _matching(self.silver, link_key=asked, raw_id=raw_ids, bronze_id=bronze_ids)
         return StoredKeys(raw, bronze, silver)
 
+    def not_in_silver(self, entries: DataFrame, alliances: DataFrame) -> DataFrame:
+        """The entries whose raw key has no silver row yet."""
+        loaded = with_alliance_name(self.silver, alliances).selectExpr(*RAW_KEY).distinct()
+        keyed = entries.selectExpr("*", *RAW_KEY_PARTS)
+        return lookup(keyed, loaded, RAW_KEY, "anti", nulls_match=True).selectExpr(*entries.columns)
+
     def by_raw_row(self) -> DataFrame:
         """Each raw row's key and, as ``stored``, its ids, its oldest bronze row and ``in_silver``.
 

@@ -15,6 +15,7 @@ from pagestrata.operators.entries import limit_extraction, limit_load, of_entiti
 from pagestrata.operators.extraction import country_entries, list_children, wrap_entries
 from pagestrata.operators.ordering import number_rows
 from pagestrata.operators.retry_batches import DEFAULT_BATCH_SIZE
+from pagestrata.operators.stored_keys import StoredKeys
 from pagestrata.plans.load import load_envelopes
 from pagestrata.plans.page_store import log_coverage
 from pagestrata.plans.retries import Drain, drain_queue
@@ -23,8 +24,6 @@ from pagestrata.schemas import ENTRY
 from pagestrata.scratch import materialize
 from pagestrata.session import in_parallel
 from pagestrata.sources.documents import envelope_records, unreadable_documents
-from pagestrata.sources.saved_json import Stage, saved_json
-from pagestrata.sources.table_folder import TableFolder
 from pagestrata.sources.warehouse import Warehouse
 from pagestrata.sqltext import union_all
 
@@ -43,6 +42,9 @@ class JobOptions:
     retry_batch_size: int | None = DEFAULT_BATCH_SIZE
     #: Pass over queue rows that have failed this often; None never gives up.
     max_attempts: int | None = None
+    #: Leave out persons and weapons that are in silver already. Their rows would not change, so this
+    #: saves reading their pages; the saved envelopes then hold only the others.
+    only_new: bool = False
 
 
 @dataclass(frozen=True)
@@ -115,7 +117,7 @@ class _Jobs:
 
     def lack_country_listing(self) -> bool:
         needed = bool(self._children) and self._countries is None
-        return needed and not self._saved("listings", COUNTRY).data_paths()
+        return needed and not self._warehouse.saved("listings", COUNTRY).data_paths()
 
     def run(self, entity: Entity) -> JobResult:
         options = self._options
@@ -136,43 +138,47 @@ class _Jobs:
             self._countries = entries
         located = materialize(locate_pages(entries, self._crawl, [COUNTRY]))
         side_work = [
-            partial(self._saved("listings", COUNTRY).replace, entries),
+            partial(self._warehouse.saved("listings", COUNTRY).replace, entries),
             lambda: log_coverage(run, page_coverage(entries, located)),
         ]
-        saved = self._saved("envelopes", COUNTRY)
+        saved = self._warehouse.saved("envelopes", COUNTRY)
         if self._replays(COUNTRY):
             return materialize(saved.read()), side_work
         envelopes = materialize(wrap_entries(entries, located, self._crawl, [COUNTRY]))
         return envelopes, [*side_work, partial(saved.replace, envelopes)]
 
     def _gather_children(self, entity: Entity) -> tuple[DataFrame, list[Action]]:
-        saved = self._saved("envelopes", entity)
+        saved = self._warehouse.saved("envelopes", entity)
         if entity not in self._children:
             return limit_load(materialize(saved.read()), self._options.limit), []
         entries, envelopes = (of_entities(rows, [entity]) for rows in self._extracted_children)
-        save_listing = partial(self._saved("listings", entity).replace, entries)
+        save_listing = partial(self._warehouse.saved("listings", entity).replace, entries)
         return envelopes, [save_listing, partial(saved.replace, envelopes)]
 
     @cached_property
     def _extracted_children(self) -> _Extraction:
         """Persons and weapons are listed and extracted together, to go through the pages once."""
-        crawl, limit = self._crawl, self._options.limit
-        countries = self._countries
+        crawl, countries = self._crawl, self._countries
         if countries is None:
-            countries = self._saved("listings", COUNTRY).read()
+            countries = self._warehouse.saved("listings", COUNTRY).read()
         located = with_recovered_pages(
             locate_pages(countries, crawl, [COUNTRY]), self._warehouse.read("recovered_pages")
         )
         entries = list_children(countries, materialize(located), crawl, self._children)
-        taken = entries
-        if limit is not None:
-            taken = union_all(limit_extraction(of_entities(entries, [e]), limit) for e in self._children)
+        taken = self._to_extract(entries)
         located = materialize(locate_pages(taken, crawl, self._children))
         envelopes = materialize(wrap_entries(taken, located, crawl, self._children))
         return _Extraction(entries.selectExpr(*ENTRY), envelopes)
 
-    def _saved(self, stage: Stage, entity: Entity) -> TableFolder:
-        return saved_json(self._warehouse.spark, f"{self._warehouse.root}/saved", stage, entity)
+    def _to_extract(self, entries: DataFrame) -> DataFrame:
+        warehouse, limit = self._warehouse, self._options.limit
+        if self._options.only_new:
+            silver = warehouse.tables(child.table("silver") for child in self._children)
+            stored = StoredKeys.of(warehouse.spark, silver)
+            entries = materialize(stored.not_in_silver(entries, warehouse.read("alliances")))
+        if limit is None:
+            return entries
+        return union_all(limit_extraction(of_entities(entries, [child]), limit) for child in self._children)
 
     def _replays(self, entity: Entity) -> bool:
-        return self._options.replay and bool(self._saved("envelopes", entity).data_paths())
+        return self._options.replay and bool(self._warehouse.saved("envelopes", entity).data_paths())

@@ -61,9 +61,15 @@ class TableFolder:
         return writes
 
     def data_paths(self) -> list[str]:
-        """The subfolders that hold the table's rows; all others may be deleted."""
+        """The subfolders that hold the table's rows."""
         return [write.path for write in self.history() if write.mode != "clear"]
 
+    def obsolete_paths(self) -> list[str]:
+        """Superseded and abandoned writes. They may be deleted while no job is using the table."""
+        current = {write.path for write in self.history()}
+        paths = (f"{self.path}/{name}" for name in self._files.names_in(self.path))
+        return [path for path in paths if path.removesuffix(_DONE) not in current]
+
     def read(self) -> DataFrame:
         """The table's rows. A table never written is empty and still has all its columns."""
         paths = self.data_paths()

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagestrata.entities import ENTITIES, Entity
 from pagestrata.schemas import (
     ALL_TABLES,
     LEGACY_COLUMNS,
@@ -16,6 +18,7 @@ from pagestrata.schemas import (
 )
 from pagestrata.session import map_in_parallel
 from pagestrata.sources.files import FileSystem
+from pagestrata.sources.saved_json import Stage, saved_json
 from pagestrata.sources.table_folder import Mode, TableFolder, Write
 from pagestrata.sqltext import aliased, quote, sql
 
@@ -72,6 +75,15 @@ class Warehouse:
             self._folders[name] = TableFolder(self.spark, f"{self.root}/{name}", schema)
         return self._folders[name]
 
+    def saved(self, stage: Stage, entity: Entity) -> TableFolder:
+        """The listing or the envelopes that an entity's last job saved as JSON."""
+        return saved_json(self.spark, f"{self.root}/saved", stage, entity)
+
+    def obsolete_paths(self) -> list[str]:
+        """The files and folders that no table uses any more."""
+        saved = [self.saved(stage, entity) for stage in get_args(Stage) for entity in ENTITIES]
+        return [path for table in (*map(self.folder, ALL_TABLES), *saved) for path in table.obsolete_paths()]
+
     def read(self, name: str) -> DataFrame:
         """A table as it is now; later writes do not show in the result."""
         return self.folder(name).read()

@@ -1,6 +1,5 @@
 """Every ready-made query, what it should return, and how results are compared."""
 
-import inspect
 from collections import Counter
 from datetime import UTC, datetime
 from importlib import import_module
@@ -9,19 +8,14 @@ from pathlib import Path
 import duckdb
 
 from pagestrata import queries
+from pagestrata.queries.catalog import QUERIES
 from tests.model import jobs, loading, pages, repair
 from tests.model.basics import Data
 
 _MODULES = [
     import_module(f"{queries.__name__}.{path.stem}")
-    for path in sorted(Path(queries.__file__).parent.glob("[a-z]*.py"))
+    for path in sorted(Path(queries.__file__).parent.glob("*_sql.py"))
 ]
-QUERIES = {
-    name: function
-    for module in _MODULES
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if list(inspect.signature(function).parameters)[:2] == ["spark", "sf_dir"]
-}
 STATEMENTS = {
     name: getattr(module, name.upper())
     for module in _MODULES

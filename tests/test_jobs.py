@@ -6,9 +6,12 @@ from pathlib import Path
 import pytest
 
 from pagestrata.cli import main
+from pagestrata.entities import PERSON
+from pagestrata.operators.crawl import Crawl
 from pagestrata.plans import jobs
 from pagestrata.sources.inputs import read_crawl
 from pagestrata.sources.warehouse import Warehouse
+from pagestrata.streaming.crawl import FetchStates
 from tests.odd_tables import ROOT, write_tables
 
 INDEX = '<b>Pact</b><table><tr><td><a href="/country/aland">Aland</a></td><td>Borea</td></tr></table>'
@@ -81,6 +84,27 @@ def test_trial_run_then_replay_then_reset(spark, tmp_path_factory, capsys):
     assert command("check") == 0
 
 
+def test_only_new_entries_are_extracted_and_use_up_the_limit(warehouse, table):
+    loaded = {"id": 1, "id_alliance": 1, "country_name": "Aland", "person_link": "/bio?id=1"}
+    warehouse.append("alliances", table("alliances", [{"id_alliance": 1, "alliance_name": "Pact"}]))
+    warehouse.append("silver_persons", table("silver_persons", [loaded]))
+    page = {"page_id": 1, "kind": "country", "url": f"{ROOT}/country/aland", "html": ALAND}
+    crawl = Crawl(table("site_pages", [page]), table("fetch_attempts", []))
+    aland = {"seq": 1, "entity": "country", "section": " Pact", "country_name": "Aland"}
+    countries = table("listings", [aland | {"country_link": "/country/aland"}])
+    results = jobs.run_jobs(warehouse, crawl, [PERSON], jobs.JobOptions(limit=1, only_new=True), countries)
+    assert [row.item_link for row in results["person"].envelopes.collect()] == ["/bio?id=2"]
+
+
+def test_queries_and_streams_run_from_the_command_line(spark, tmp_path_factory):
+    crawl = crawl_folder(tmp_path_factory.mktemp("crawl"))
+    out = tmp_path_factory.mktemp("out")
+    main(["query", "fetch_outcomes", "--tables", crawl, "--output", f"{out}/batch"], spark)
+    main(["stream", "fetch-states", "--inbox", f"{crawl}/fetch_*", "--folder", f"{out}/live"], spark)
+    for result in (spark.read.parquet(f"{out}/batch"), FetchStates(spark, f"{out}/live").result()):
+        assert [row.outcome for row in sorted(result.collect())] == ["failed", "ok", "failed"]
+
+
 def test_a_failed_job_is_logged_and_stops_the_later_ones(spark, warehouse, tmp_path, monkeypatch):
     def lose_the_pages(pages):
         raise OSError("pages lost")

@@ -35,6 +35,9 @@ def test_readers_keep_their_view_and_never_see_unpublished_rows(spark, warehouse
     warehouse.append("raw_countries", countries(spark, 3, 4))
     warehouse.replace("raw_countries", warehouse.read("raw_countries").where("id != 3"))
     assert (ids_of(earlier), ids_of(warehouse.read("raw_countries"))) == ([1], [1, 4])
+    (current,) = warehouse.folder("raw_countries").data_paths()
+    in_use = {str(path) for path in Path(current).parent.glob("0*")} - set(warehouse.obsolete_paths())
+    assert in_use == {current, f"{current}.done"}
 
 
 def test_rows_without_a_required_value_are_refused(spark, warehouse):
