@@ -17,6 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pagestrata.entities import Entity
 from pagestrata.functions.payloads import to_payload
@@ -71,7 +72,8 @@ def plan_afresh(firsts: DataFrame) -> DataFrame:
 def plan_recovery(envelopes: DataFrame, stored: StoredKeys, entity: Entity) -> DataFrame:
     """The plan for retried envelopes, which go under their queued ``raw_id`` if that row exists.
 
-    It has a row per raw row, so a key occurs twice where the stored raw layer has it twice.
+    It has a row per raw row, so a key occurs twice where the stored raw layer has it twice. It needs
+    only keys; :func:`with_details` completes it once the pages have been extracted.
     """
     rows = envelopes.selectExpr(*KEY, "alliance", "raw_id", f"{_envelope([entity])} AS loaded")
     held = stored.by_raw_row().selectExpr("stored.raw_id AS raw_id", "stored AS held")
@@ -87,6 +89,13 @@ def plan_recovery(envelopes: DataFrame, stored: StoredKeys, entity: Entity) -> D
     return _decide(firsts.drop("held", "raw_id", "new_key"))
 
 
+def with_details(plan: DataFrame, extracted: DataFrame, entity: Entity) -> DataFrame:
+    """A plan whose loaded envelopes get the ``details`` that ``extracted`` has for their ``seq``."""
+    joined = plan.selectExpr("*", "loaded.seq").join(extracted.selectExpr("seq", "details"), "seq")
+    completed = F.expr("loaded").withField("details", F.expr(_details([entity])))
+    return joined.withColumn("loaded", completed).drop("seq", "details")
+
+
 def layer_rows(plan: DataFrame, entity: Entity, layer: str, now: str, origin: str) -> DataFrame:
     """The rows that a plan adds to one layer of one entity."""
     envelope, columns = "loaded", dict(entity.entry_columns)

@@ -7,12 +7,12 @@ refer to each other, so no stop leaves a row without its parent.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
 
-from pagestrata.entities import ENTITIES, LAYERS, STAGES, Entity
+from pagestrata.entities import ENTITIES, LAYERS, STAGES, Entity, describe_table
 from pagestrata.operators import retry_queue
 from pagestrata.operators.entries import of_entities
 from pagestrata.operators.layers import layer_rows, plan_load
@@ -43,13 +43,14 @@ def load_envelopes(
     def load() -> DataFrame:
         batch = link_to_parents(run, routed.where("route != 'reject'"))
         planned = plan_load(batch.envelopes, stored_keys(run, batch, entities), entities)
-        (plan, writes), replayed = in_parallel(
+        (plan, tables), replayed = in_parallel(
             run.spark,
-            lambda: stage_layers(run, planned, entities, stages),
+            lambda: compute_plan(planned, entities, stages),
             lambda: _replay_queues(batch, entities) if "retry" in stages else {},
         )
-        writes += [partial(_prepare_queue, run, plan, e, *replayed[e]) for e in replayed]
-        run.write_together(writes)
+        layers = [partial(prepare_layer, run, plan, table, "load") for table in tables]
+        queues = [partial(_prepare_queue, run, plan, entity, *replayed[entity]) for entity in replayed]
+        run.write_together([*layers, *queues])
         return plan
 
     def set_aside_rejects() -> None:
@@ -66,30 +67,24 @@ def stored_keys(run: Run, batch: Batch, entities: Sequence[Entity]) -> StoredKey
     return StoredKeys.of(run.spark, layers).narrowed_to(batch.numbered, batch.ids.size)
 
 
-def stage_layers(
-    run: Run,
-    plan: DataFrame,
-    entities: Sequence[Entity],
-    stages: Sequence[str] = LAYERS,
-    origin: str = "load",
-) -> tuple[DataFrame, list[Callable[[], Pending]]]:
-    """Compute a plan once. Returns it, and the writes that it calls for in publishing order."""
-    targets = {
-        entity.table(layer): (entity, layer)
+def compute_plan(
+    plan: DataFrame, entities: Sequence[Entity], stages: Sequence[str] = LAYERS
+) -> tuple[DataFrame, list[str]]:
+    """Compute a plan once. Returns it, and the tables that it adds to, in publishing order."""
+    counts = {
+        entity.table(layer): f"count_if(entity = {quote(entity.name)} AND adds_{layer})"
         for layer in LAYERS
         for entity in entities
         if layer in stages
     }
-    counts = {
-        table: f"count_if(entity = {quote(entity.name)} AND adds_{layer})"
-        for table, (entity, layer) in targets.items()
-    }
     plan, sizes = materialize_measured(plan, **counts)
+    return plan, [table for table in counts if sizes[table]]
 
-    def prepare(table: str) -> Pending:
-        return run.prepare_insert(table, layer_rows(plan, *targets[table], run.now, origin))
 
-    return plan, [partial(prepare, table) for table in targets if sizes[table]]
+def prepare_layer(run: Run, plan: DataFrame, table: str, origin: str) -> Pending:
+    """Write the rows that a plan adds to one layer table."""
+    layer, entity = describe_table(table)
+    return run.prepare_insert(table, layer_rows(plan, entity, layer, run.now, origin))
 
 
 def _replay_queues(

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass, field
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -15,12 +16,12 @@ from pagestrata.operators.entries import of_entities
 from pagestrata.operators.extraction import add_details
 from pagestrata.operators.ids import assign_ids
 from pagestrata.operators.joins import lookup
-from pagestrata.operators.layers import plan_recovery
+from pagestrata.operators.layers import plan_recovery, with_details
 from pagestrata.operators.retry_batches import DEFAULT_BATCH_SIZE
 from pagestrata.operators.routing import route_envelopes
 from pagestrata.operators.stored_keys import StoredKeys
 from pagestrata.plans.linking import link_to_parents
-from pagestrata.plans.load import stage_layers, stored_keys
+from pagestrata.plans.load import compute_plan, prepare_layer, stored_keys
 from pagestrata.plans.runs import Changes, Pending, Run
 from pagestrata.schemas import ENVELOPE
 from pagestrata.scratch import materialize, materialize_counted, materialize_measured
@@ -63,40 +64,52 @@ def drain_queue(
         failed="count(error)",
     )
     left = retry_batches.settle(queue, located, run.now)
-    outcomes = add_details(located, located, crawl.without_store(), [entity])
+
+    def extract() -> DataFrame:
+        return add_details(located, located, crawl.without_store(), [entity])
 
     def load_successes() -> DataFrame:
         if not counts["succeeded"]:
-            return outcomes
-        extracted = materialize(outcomes)
-        _load_recovered(run, entity, extracted.where("error IS NULL"))
+            return extract()
+        successes = located.where("error IS NULL")
+        extracted, (plan, tables), _ = in_parallel(
+            run.spark,
+            lambda: materialize(extract()),
+            lambda: _plan_recovery(run, entity, successes),
+            lambda: _remember_pages(run, entity, successes),
+        )
+        plan = with_details(plan, extracted.withColumnRenamed("id", "seq"), entity)
+        run.write_together([partial(prepare_layer, run, plan, name, "retry") for name in tables])
         return extracted
 
-    extracted, (write, size) = in_parallel(
+    outcomes, (write, size) = in_parallel(
         run.spark, load_successes, lambda: warehouse.prepare(table, left, "replace")
     )
     run.publish(Pending(table, write, Changes(0, counts["failed"], counts["succeeded"])))
     remaining = size if batch_size is None else min(size, max(batch_size, 1))
-    drain = Drain(counts["succeeded"], counts["failed"], remaining, extracted)
+    drain = Drain(counts["succeeded"], counts["failed"], remaining, outcomes)
     logger.info("%s: %s", table, drain)
     return drain
 
 
-def _load_recovered(run: Run, entity: Entity, successes: DataFrame) -> None:
-    def load() -> None:
-        envelopes = with_columns(successes, seq="id", section="alliance")
-        envelopes = envelopes.selectExpr(*ENVELOPE, "raw_id", "known_country_id")
-        batch = link_to_parents(run, route_envelopes(envelopes))
-        stored = stored_keys(run, batch, [entity]) or StoredKeys.of(run.spark, {})
-        plan = plan_recovery(batch.envelopes, stored, entity)
-        _, writes = stage_layers(run, plan, [entity], origin="retry")
-        run.write_together(writes)
+def _plan_recovery(run: Run, entity: Entity, successes: DataFrame) -> tuple[DataFrame, list[str]]:
+    envelopes = with_columns(
+        successes,
+        seq="id",
+        section="alliance",
+        link_key="link",
+        details=f"CAST(NULL AS {ENVELOPE['details']})",
+    )
+    columns = (*ENVELOPE, "alliance", "link_key", "raw_id", "known_country_id")
+    batch = link_to_parents(run, envelopes.selectExpr(*columns))
+    stored = stored_keys(run, batch, [entity]) or StoredKeys.of(run.spark, {})
+    return compute_plan(plan_recovery(batch.envelopes, stored, entity), [entity])
 
-    def remember_pages() -> None:
-        if not entity.is_child:
-            run.set_aside("recovered_pages", successes.selectExpr("link", "page_ref"))
 
-    in_parallel(run.spark, load, remember_pages)
+def _remember_pages(run: Run, entity: Entity, successes: DataFrame) -> None:
+    """Note the recovered pages of countries, from which persons and weapons are listed later."""
+    if not entity.is_child:
+        run.set_aside("recovered_pages", successes)
 
 
 def enqueue_throttled(run: Run, entity: Entity, envelopes: DataFrame) -> None:

@@ -1,4 +1,4 @@
-"""Records and link lists from hand-written pages. The people and weapons are made up."""
+"""Records and link lists from hand-written pages. All are made up, and some are broken on purpose."""
 
 import pytest
 

@@ -123,6 +123,7 @@ def test_documents_are_replayed_from_a_folder(spark, warehouse, tmp_path):
     documents = tmp_path / "documents"
     documents.mkdir()
     (documents / "whole.json").write_text(json.dumps({"Pact": [None, record]}, indent=2))
+    # Two made-up files that are unreadable on purpose.
     (documents / "cut.json").write_text(json.dumps({"League": [record]})[:-9])
     (documents / "empty.json").touch()
     main(

@@ -1,4 +1,4 @@
-"""What a load leaves in the warehouse when it is split, repeated, or made to fail."""
+"""What a load leaves in the warehouse when it is split, repeated, or made to fail. Rows are made up."""
 
 import json
 

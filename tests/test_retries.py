@@ -63,6 +63,13 @@ def test_a_success_is_loaded_under_its_queued_raw_row_or_one_with_its_link(drain
             assert outcome["link"] in links
 
 
+def test_a_raw_row_added_by_a_retry_holds_the_recovered_details(drained):
+    run, *_ = drained
+    for row in run.warehouse.read("raw_persons").where("origin = 'retry'").collect():
+        details = json.loads(row.payload)["details"]
+        assert (details.keys(), details["link"]) == (PERSON.detail_keys.keys(), row.person_link)
+
+
 def test_exhausted_rows_can_be_passed_over_and_a_batch_is_never_empty(table):
     queue = table("retry_persons", [{"id": n, "retry_count": count} for n, count in enumerate([3, None, 2])])
     others = table("raw_persons", []), table("alliances", [])
