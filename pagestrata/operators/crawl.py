@@ -171,7 +171,7 @@ def with_recovered_pages(located: DataFrame, recovered: DataFrame) -> DataFrame:
 
 
 def page_coverage(entries: DataFrame, located: DataFrame, *, force: bool = False) -> DataFrame:
-    """Judge each linked country entry, in list order, as 'cached', 'fetched' or 'error'.
+    """Classify each linked country entry, in list order, as 'cached', 'fetched' or 'error'.
 
     ``located`` is the result of :func:`locate_pages` for these entries. A page counts as fetched for
     the first entry that gets it from the crawl, and as cached for all later entries of its slug.
@@ -183,14 +183,14 @@ def page_coverage(entries: DataFrame, located: DataFrame, *, force: bool = False
            WHERE source = 'fetch' AND error IS NULL GROUP BY slug""",
         links=links,
     )
-    judged = lookup(
+    listed = lookup(
         linked_entries(entries).select("seq", "link"), lookup(links, first_fetch, ["slug"]), ["link"]
     )
     state = """CASE WHEN source = 'store' OR seq > fetched_for THEN 'cached'
                     WHEN seq = fetched_for THEN 'fetched' ELSE 'error' END"""
     if force:
         state = "IF(error IS NULL, 'fetched', 'error')"
-    return judged.selectExpr("seq", "slug", "url", *PAGE_KEY, "decided_at", f"{state} AS state")
+    return listed.selectExpr("seq", "slug", "url", *PAGE_KEY, "decided_at", f"{state} AS state")
 
 
 def plan_refresh(crawl: Crawl, *, force: bool = False) -> DataFrame:

@@ -74,12 +74,15 @@ def unique_keys(table: str) -> list[UniqueKey]:
 
 def find_duplicates(table: str, rows: DataFrame) -> DataFrame:
     """The ``id`` of each row that repeats a key of an older one, with that one's as ``kept_id``."""
-    losers = rows.selectExpr(f"{id_column(table)} AS id", "bigint(NULL) AS kept_id").limit(0)
-    for number, key in enumerate(key for key in unique_keys(table) if key.enforced):
-        if number:
-            losers = materialize(losers)
-        keyed = _keyed(table, without(rows, losers), [key])
-        losers = losers.unionByName(_repeats(keyed).select("id", "kept_id"))
+
+    def losers_by(key: UniqueKey, among: DataFrame) -> DataFrame:
+        return _repeats(_keyed(table, among, [key])).selectExpr("id", "kept_id")
+
+    first, *later = (key for key in unique_keys(table) if key.enforced)
+    losers = losers_by(first, rows)
+    for key in later:
+        losers = materialize(losers)
+        losers = losers.unionByName(losers_by(key, without(rows, losers)))
     return losers
 
 
@@ -92,6 +95,7 @@ def find_orphans(tables: Tables, entity: Entity) -> dict[str, DataFrame]:
         orphans[bronze] = materialize(lost.selectExpr("id", "'no_raw' AS reason"))
         remaining[bronze] = without(tables[bronze], orphans[bronze])
     if silver in tables:
+        # Where both reasons hold, 'no_bronze' is given; it sorts first.
         lost = sql(
             """SELECT id, min(reason) AS reason
                FROM (SELECT id, 'no_bronze' AS reason FROM $no_bronze

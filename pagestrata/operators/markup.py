@@ -51,45 +51,64 @@ class Elements(NamedTuple):
 
 def flatten(pages: list[str | None], groups: Mapping[str, Elements]) -> list[pa.Array]:
     """One list column of text pieces, then one list column per group, each with a row per page."""
-    tags, texts, bounds = _split(pages)
-    distinct = tags.dictionary.to_pylist()
-    tag_of = tags.indices.to_numpy()
-    numbers: dict[str, int] = {}
-    names, moves = zip(*(_read_tag(tag, numbers) for tag in distinct), strict=True)
-    ends = _pair_tags(np.array(moves)[tag_of], bounds, len(numbers))
-
-    wanted = {key: np.array([name in group.tags for name in names]) for key, group in groups.items()}
-    starts = {key: np.flatnonzero(mask[tag_of]) for key, mask in wanted.items()}
-    starts["pieces"] = np.flatnonzero(pc.binary_length(texts).to_numpy())
-    offsets = {key: np.searchsorted(at, bounds).astype(np.int32) for key, at in starts.items()}
-
-    columns = [pa.ListArray.from_arrays(offsets["pieces"], texts.take(starts["pieces"]))]
-    for key, group in groups.items():
-        at = starts[key]
-        page = np.searchsorted(bounds, at, side="right") - 1
+    chunk = _Chunk(pages, groups)
+    return [chunk.pieces(), *(chunk.elements(key, group) for key, group in groups.items())]
+
+
+class _Chunk:
+    """Several pages laid end to end. A *position* is an index into all their tags."""
+
+    def __init__(self, pages: list[str | None], groups: Mapping[str, Elements]):
+        tags, self._texts, self._bounds = _split(pages)
+        # Tags repeat a lot, so each distinct spelling is read only once.
+        self._spellings = tags.dictionary.to_pylist()
+        self._spelling_at = tags.indices.to_numpy()
+        numbers: dict[str, int] = {}
+        self._names, moves = zip(*(_read_tag(tag, numbers) for tag in self._spellings), strict=True)
+        self._ends = _pair_tags(np.array(moves)[self._spelling_at], self._bounds, len(numbers))
+        self._starts = {"pieces": np.flatnonzero(pc.binary_length(self._texts).to_numpy())}
+        for key, group in groups.items():
+            belongs = np.array([name in group.tags for name in self._names])
+            self._starts[key] = np.flatnonzero(belongs[self._spelling_at])
+
+    def pieces(self) -> pa.ListArray:
+        return pa.ListArray.from_arrays(self._offsets("pieces"), self._texts.take(self._starts["pieces"]))
+
+    def elements(self, key: str, group: Elements) -> pa.ListArray:
+        fields = self._own_fields(self._starts[key], group) | self._relations(self._starts[key], group)
+        elements = pa.StructArray.from_arrays(list(fields.values()), list(fields))
+        return pa.ListArray.from_arrays(self._offsets(key), elements)
+
+    def _offsets(self, key: str) -> np.ndarray:
+        return np.searchsorted(self._starts[key], self._bounds).astype(np.int32)
+
+    def _own_fields(self, at: np.ndarray, group: Elements) -> dict[str, pa.Array]:
         fields = {}
         if len(group.tags) > 1:
-            fields["tag"] = pa.array(names, pa.string()).take(tag_of[at])
+            fields["tag"] = pa.array(self._names, pa.string()).take(self._spelling_at[at])
         if group.depth:
-            fields["depth"] = pa.array(_depth(at, at, ends) + 1, pa.int32())
+            fields["depth"] = pa.array(_depth(at, at, self._ends) + 1, pa.int32())
         if group.attributes:
-            spellings, spelling_of = np.unique(tag_of[at], return_inverse=True)
-            found = [_attributes(distinct[number]) for number in spellings]
+            used, which = np.unique(self._spelling_at[at], return_inverse=True)
+            found = [_attributes(self._spellings[number]) for number in used]
             for name in group.attributes:
-                values = pa.array([attributes.get(name) for attributes in found], pa.string())
-                fields[name] = values.take(spelling_of)
+                fields[name] = pa.array([values.get(name) for values in found], pa.string()).take(which)
+        return fields
+
+    def _relations(self, at: np.ndarray, group: Elements) -> dict[str, pa.Array]:
+        page = np.searchsorted(self._bounds, at, side="right") - 1
+        fields = {}
         for held in ("pieces", *group.holds):
-            first = np.searchsorted(starts[held], at, side="left" if held == "pieces" else "right")
-            count = np.maximum(np.searchsorted(starts[held], ends[at]) - first, 0)
-            fields[f"{held}_from"] = pa.array(first - offsets[held][page], pa.int32())
+            # The text at an element's own position follows its start tag, and so lies inside it.
+            first = np.searchsorted(self._starts[held], at, side="left" if held == "pieces" else "right")
+            count = np.maximum(np.searchsorted(self._starts[held], self._ends[at]) - first, 0)
+            fields[f"{held}_from"] = pa.array(first - self._offsets(held)[page], pa.int32())
             fields[f"{held}_count"] = pa.array(count, pa.int32())
         for outer in group.within:
-            nearest = _nearest_around(at, starts[outer], ends)
-            index = nearest - offsets[outer][page]
+            nearest = _nearest_around(at, self._starts[outer], self._ends)
+            index = nearest - self._offsets(outer)[page]
             fields[f"in_{outer}"] = pa.array(index, pa.int32(), mask=nearest < 0)
-        elements = pa.StructArray.from_arrays(list(fields.values()), list(fields))
-        columns.append(pa.ListArray.from_arrays(offsets[key], elements))
-    return columns
+        return fields
 
 
 def _split(pages: list[str | None]) -> tuple[pa.DictionaryArray, pa.Array, np.ndarray]:

@@ -112,7 +112,7 @@ def with_raw_rows(slots: DataFrame, plan: DataFrame) -> DataFrame:
     )
 
 
-def judge_stored_rows(
+def mark_stored_rows(
     queue: DataFrame, slots: DataFrame, plan: DataFrame, entity: Entity
 ) -> DataFrame:
     """Say what a batch, given as its replayed ``slots`` and its layer plan, does to stored rows.

@@ -117,13 +117,13 @@ def _prepare_queue(
     plan = of_entities(plan, [entity])
     slots = retry_queue.with_raw_rows(slots, plan)
     if run.warehouse.is_written(table):
-        judged, stored = materialize_measured(
-            retry_queue.judge_stored_rows(queue, slots, plan, entity),
+        marked, stored = materialize_measured(
+            retry_queue.mark_stored_rows(queue, slots, plan, entity),
             cleared="count_if(cleared)",
             carried="count_if(carried)",
             renewed="count_if(carried AND shared)",
         )
-        queue = judged.where("stays").selectExpr(*queue.columns)
+        queue = marked.where("stays").selectExpr(*queue.columns)
         # The replay started from an empty queue, so it took each carried row for an insert.
         changes = Changes(
             changes.inserted - stored["carried"],

@@ -17,7 +17,7 @@ from pagestrata.sqltext import with_columns
 
 
 def log_coverage(run: Run, coverage: DataFrame) -> None:
-    """Append one row to ``cache_log`` that sums up judged entries."""
+    """Append one row to ``cache_log`` that counts entries by their ``state``."""
     log = run.warehouse.tables(["cache_log"]).values()
     row = coverage.selectExpr(
         f"{highest_id(log) + 1}L AS id",

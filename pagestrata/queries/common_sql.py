@@ -109,7 +109,7 @@ slotted AS (
 spells AS (
     SELECT *, lead(seq) OVER (PARTITION BY entity, alliance, link_key, owner ORDER BY seq) AS next_seq
     FROM slotted WHERE route = 'retry'),
-judged AS (
+marked AS (
     SELECT *, EXISTS (
         SELECT 1 FROM accepted l
         WHERE l.route = 'load' AND l.raw_seq = s.raw_seq
@@ -118,7 +118,7 @@ judged AS (
 throttlings AS (
     SELECT *, lag(removed, 1, true) OVER (PARTITION BY entity, alliance, link_key, owner ORDER BY seq)
                   AS adds
-    FROM judged)"""
+    FROM marked)"""
 
 # Needs ROUTED.
 PARENTS = f"""

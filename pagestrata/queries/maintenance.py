@@ -130,8 +130,8 @@ def purge_orphans(spark: SparkSession, sf_dir: str) -> DataFrame:
     stored = read_tables(spark, sf_dir, *_PERSON_LAYERS)
     orphans = integrity.find_orphans(stored, PERSON)
     new_warehouse(spark, {name: integrity.without(stored[name], ids) for name, ids in orphans.items()})
-    judged = {name: stored[name].join(ids, "id", "left") for name, ids in orphans.items()}
-    return _stack(judged, "id", "reason IS NULL AS kept", "reason")
+    marked = {name: stored[name].join(ids, "id", "left") for name, ids in orphans.items()}
+    return _stack(marked, "id", "reason IS NULL AS kept", "reason")
 
 
 def cascade_delete_persons(

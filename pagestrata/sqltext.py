@@ -1,7 +1,7 @@
 """Helpers for mixing SQL text with DataFrames.
 
 Expressions in this package are SQL text: one string crosses to the JVM once, whereas a tree of
-``Column`` objects costs several round trips per node, which adds seconds to a whole job.
+``Column`` objects costs several calls per node, which adds seconds to a whole job.
 """
 
 from __future__ import annotations

@@ -19,7 +19,7 @@ _LOG_SCHEMA = (
 class RunLog(StreamJob):
     """One row per started run, with its status and its row counts.
 
-    Whether an unfinished run was aborted depends on the other runs, so each batch judges all
+    Whether an unfinished run was aborted depends on the other runs, so each batch resolves all
     unfinished runs again, besides those for which it brought events.
     """
 
