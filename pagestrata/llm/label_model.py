@@ -19,7 +19,7 @@ from pagestrata.llm.optimise import sigmoid
 MAX_VOTERS = 20
 MIN_CORRELATION = 0.3
 
-_ITERATIONS = 30
+_MAX_ITERATIONS = 500
 _SILENT_GUESS = 0.02
 _SMOOTHING = 0.5
 
@@ -63,10 +63,12 @@ def fit_label_model(
     if 0 < weights[known].sum() < weights[~known].sum():
         weights[known] *= weights[~known].sum() / weights[known].sum()
     beliefs = 1 - (1 - _SILENT_GUESS) * np.exp(fired @ np.log1p(-np.minimum(trust, 0.99)))
-    for _ in range(_ITERATIONS):
-        beliefs = np.where(known, labels, beliefs)
+    beliefs = np.where(known, labels, beliefs)
+    for _ in range(_MAX_ITERATIONS):
         model = _maximise(fired, np.stack([weights * (1 - beliefs), weights * beliefs]))
-        beliefs = model.posterior(patterns)
+        before, beliefs = beliefs, np.where(known, labels, model.posterior(patterns))
+        if weights @ np.abs(beliefs - before) <= 1e-6 * weights.sum():
+            break
     return model
 
 

@@ -7,6 +7,7 @@ from collections.abc import Callable, Sequence
 import numpy as np
 
 _HISTORY = 10
+_SWEEPS = 60
 
 
 def sigmoid(margins: np.ndarray) -> np.ndarray:
@@ -52,12 +53,13 @@ def _newton_direction(gradient: np.ndarray, history: Sequence[tuple[np.ndarray,
 
 
 def fit_sparse_logistic(
-    columns: Sequence[np.ndarray], targets: np.ndarray, importance: np.ndarray, penalty: float, sweeps: int = 60
+    columns: Sequence[np.ndarray], targets: np.ndarray, importance: np.ndarray, lasso: float, ridge: float
 ) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic regression on soft ``targets``, by coordinate descent.
 
     Each column lists the rows that have a feature. Weights are never negative, so that no amount of
-    harmless text outweighs a signal, and an L1 ``penalty`` keeps those of redundant features at zero.
+    harmless text outweighs a signal. The ``lasso`` penalty keeps those of useless features at zero, and
+    the ``ridge`` penalty shares weight among features that occur together.
     """
     weights, bias = np.zeros(len(columns)), 0.0
     margins = np.zeros(len(targets))
@@ -67,11 +69,12 @@ def fit_sparse_logistic(
         slope, curve = weight @ (fitted - targets[rows]) + pull, weight @ (fitted * (1 - fitted)) + stiffness
         return min(max(-slope / curve, -1.0), 1.0)
 
-    for sweep in range(sweeps):
+    for sweep in range(_SWEEPS):
         change = newton_step(slice(None), 0.01 * bias, 0.01)
         bias, margins = bias + change, margins + change
         for feature in range(len(columns)) if sweep % 10 == 2 else np.flatnonzero(weights):
-            change = max(newton_step(columns[feature], penalty, 0.01), -weights[feature])
+            pull = lasso + ridge * weights[feature]
+            change = max(newton_step(columns[feature], pull, ridge + 0.01), -weights[feature])
             weights[feature] += change
             margins[columns[feature]] += change
     return weights, bias

@@ -18,21 +18,27 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagestrata.llm.arrays import list_column, owners
+from pagestrata.llm.arrays import list_column, mix, offsets_of, owners
 from pagestrata.llm.corpus import small_batches, texts_of, without_ids
 from pagestrata.llm.label_model import MAX_VOTERS, LabelModel, fit_label_model
 from pagestrata.llm.optimise import fit_sparse_logistic, sigmoid
 from pagestrata.llm.voters import SEED_VOTERS, Panel, TermMatcher, Voter
-from pagestrata.llm.words import BETWEEN_WORDS
+from pagestrata.llm.words import BETWEEN_WORDS, hash_words, window_sums
 from pagestrata.operators.joins import lookup
+from pagestrata.operators.ordering import first_per_key
+from pagestrata.operators.partitions import spread
 from pagestrata.scratch import materialize, materialize_measured
-from pagestrata.sqltext import empty_frame, sql
+from pagestrata.sqltext import empty_frame, sql, with_columns
 
 THRESHOLD = 0.3
 
-_STEM_LENGTHS = (4, 5)
+_STEM_LENGTHS = range(3, 9)
+# A term is one feature for each of these numbers of mentions that it reaches.
+_MENTIONS = np.array([1, 2, 4])
 _MAX_TERM_LENGTH = 40
+# The share of a term's documents that must be toxic for it to enter a lexicon, and the classifier.
 _MIN_CUE_PRECISION = 0.8
+_MIN_TERM_PRECISION = 0.3
 
 
 @dataclass(frozen=True)
@@ -47,26 +53,30 @@ class Training:
     mined_voters: int = 10
     sample_size: int = 16_000
     max_terms: int = 2_000
-    penalty: float = 1.0
+    lasso: float = 0.5
+    ridge: float = 0.3
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The classifier's ``weights`` by term and its ``bias``, with the voters and label model behind them."""
+    """The classifier, with the voters and the label model behind it.
 
-    weights: dict[str, float]
+    ``weights`` tells what a term's first, second and fourth mention add to the ``bias``.
+    """
+
+    weights: dict[str, list[float]]
     bias: float
     voters: Sequence[Voter]
     label_model: LabelModel
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Each row's ``doc_id`` and ``score`` from 0 to 1. Null and empty texts get the lowest score."""
-        matcher, weights, bias = TermMatcher(list(self.weights)), np.array(list(self.weights.values())), self.bias
+        matcher, weights, bias = TermMatcher(list(self.weights)), np.ravel(list(self.weights.values())), self.bias
 
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches):
-                text, term = matcher.matches(batch["text"])
-                margins = bias + np.bincount(text, weights[term], len(batch))
+                text, feature = _features(matcher, batch["text"])
+                margins = bias + np.bincount(text, weights[feature], len(batch))
                 yield pa.record_batch({"doc_id": batch["doc_id"], "score": sigmoid(margins)})
 
         return texts_of(documents).mapInArrow(score_batches, "doc_id BIGINT, score DOUBLE")
@@ -100,22 +110,25 @@ def train_toxicity_model(
     known = materialize(known)
     voters = [*training.voters, *_mine_voters(_Sample.of(documents, known, training.sample_size), training)]
 
-    votes = materialize(_votes(documents, voters))
-    counts = lookup(votes, known, ["doc_id"]).groupBy("votes", "target").count().toArrow()
+    votes = materialize(lookup(_votes(documents, voters), known, ["doc_id"]))
+    counts = votes.groupBy("votes", "target").count().toArrow()
     counts = counts.sort_by([("votes", "ascending"), ("target", "ascending")])
     patterns, sizes, targets = (counts[name].to_numpy() for name in ("votes", "count", "target"))
     label_model = fit_label_model(patterns, sizes, targets, [voter.trust for voter in voters])
 
     patterns = np.unique(patterns)
-    posteriors = spark.createDataFrame(pa.table({"votes": patterns, "target": label_model.posterior(patterns)}))
-    weakly_labelled = votes.join(F.broadcast(posteriors), "votes")
+    posteriors = spark.createDataFrame(pa.table({"votes": patterns, "posterior": label_model.posterior(patterns)}))
+    weakly_labelled = with_columns(votes.join(F.broadcast(posteriors), "votes"), target="coalesce(target, posterior)")
     weights, bias = _fit_classifier(_Sample.of(documents, weakly_labelled, training.sample_size), training)
     return ToxicityModel(weights, bias, voters, label_model)
 
 
 @dataclass(frozen=True)
 class _Sample:
-    """Rows of ``doc_id``, ``text``, ``target`` and the ``importance`` that undoes the sampling by class."""
+    """Rows of ``doc_id``, ``text``, ``target`` and the ``importance`` that undoes the sampling by class.
+
+    Copies of a text count once, or each of their rare words would look like a sure sign of its label.
+    """
 
     rows: DataFrame
     base_rate: float
@@ -130,8 +143,10 @@ class _Sample:
             for members, weight in classes.items()
         )
         chosen = F.broadcast(materialize(toxic_ids.union(clean_ids).dropDuplicates(["doc_id"])))
+        sampled = texts_of(documents).join(chosen, "doc_id")
+        signed = sampled.mapInArrow(_with_signatures, sampled.withColumn("signature", F.expr("0L")).schema)
         rows, found = materialize_measured(
-            texts_of(documents).join(chosen, "doc_id"), rate="sum(importance * target) / sum(importance)"
+            first_per_key(signed, ["signature"], "doc_id"), rate="sum(importance * target) / sum(importance)"
         )
         return cls(rows, min(max(found["rate"] or 0.0, 1e-6), 1 - 1e-6))
 
@@ -143,10 +158,10 @@ class _Sample:
             f"transform(filter(words, word -> length(word) >= {n}), word -> concat(left(word, {n}), '*'))"
             for n in _STEM_LENGTHS
         )
-        with_words = self.rows.selectExpr("doc_id", "target", "importance", f"{words} AS words")
+        with_words = spread(self.rows).selectExpr("doc_id", "target", "importance", f"{words} AS words")
         return with_words.selectExpr("* EXCEPT (words)", f"explode(array_distinct(concat(words, {stems}))) AS term")
 
-    def telling_terms(self, count: int, min_precision: float = 0.0) -> DataFrame:
+    def telling_terms(self, count: int, min_precision: float) -> DataFrame:
         """The terms whose documents are toxic more often than others, by their log-likelihood ratio."""
         rate = f"{self.base_rate:e}"
         return sql(
@@ -161,11 +176,26 @@ class _Sample:
         )
 
 
+def _with_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each text's lowest hash of five words in a row, which its near copies mostly share."""
+    for batch in small_batches(batches):
+        words = hash_words(batch["text"])
+        texts = np.split(words.hashes, offsets_of(words.counts)[1:-1])
+        lowest = [mix(window_sums(text, min(len(text), 5), range(min(len(text), 5)))).min() for text in texts]
+        yield batch.append_column("signature", pa.array(np.array(lowest).view(np.int64)))
+
+
+def _features(matcher: TermMatcher, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a text and a feature of it, in the order of the texts."""
+    text, term, mentions = matcher.matches(texts)
+    pair, level = np.nonzero(mentions[:, None] >= _MENTIONS)
+    return text[pair], term[pair] * len(_MENTIONS) + level
+
+
 def _mine_voters(sample: _Sample, training: Training) -> list[Voter]:
     """Lexicons of the precise terms that best explain the toxic documents of a labelled sample.
 
-    Each such document names only its strongest term. So the other words of a much-copied toxic text,
-    which look just as precise, are left out.
+    Each such document names only its strongest term, which leaves out words that are precise by chance.
     """
     cues = F.broadcast(materialize(sample.telling_terms(training.max_terms, _MIN_CUE_PRECISION)))
     named = sql(
@@ -187,23 +217,25 @@ def _votes(documents: DataFrame, voters: Sequence[Voter]) -> DataFrame:
     return texts_of(documents).mapInArrow(vote, "doc_id BIGINT, votes BIGINT")
 
 
-def _fit_classifier(sample: _Sample, training: Training) -> tuple[dict[str, float], float]:
+def _fit_classifier(sample: _Sample, training: Training) -> tuple[dict[str, list[float]], float]:
     """Spark picks the terms and finds them in the sample; only that bounded matrix is collected."""
-    terms = [row.term for row in sample.telling_terms(training.max_terms).collect()]
+    terms = [row.term for row in sample.telling_terms(training.max_terms, _MIN_TERM_PRECISION).collect()]
     matcher = TermMatcher(terms)
 
-    def find_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            text, term = matcher.matches(batch["text"])
-            found = list_column(term.astype(np.int32), np.bincount(text, minlength=len(batch)))
-            yield batch.select(["doc_id", "target", "importance"]).append_column("terms", found)
-
-    matrix = sample.rows.mapInArrow(find_terms, "doc_id BIGINT, target DOUBLE, importance DOUBLE, terms ARRAY<INT>")
-    matrix = matrix.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
-    found = matrix["terms"].combine_chunks()
-    term, row = found.flatten().to_numpy(), owners(found.value_lengths().to_numpy())
-    columns = np.split(row[np.argsort(term, kind="stable")], np.cumsum(np.bincount(term, minlength=len(terms))))
+            text, feature = _features(matcher, batch["text"])
+            found = list_column(feature.astype(np.int32), np.bincount(text, minlength=len(batch)))
+            yield batch.select(["doc_id", "target", "importance"]).append_column("features", found)
+
+    schema = "doc_id BIGINT, target DOUBLE, importance DOUBLE, features ARRAY<INT>"
+    matrix = sample.rows.mapInArrow(find_features, schema).dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
+    found = matrix["features"].combine_chunks()
+    feature, row = found.flatten().to_numpy(), owners(found.value_lengths().to_numpy())
+    sizes = np.bincount(feature, minlength=len(terms) * len(_MENTIONS))
+    columns = np.split(row[np.argsort(feature, kind="stable")], np.cumsum(sizes))[:-1]
     weights, bias = fit_sparse_logistic(
-        columns[:-1], matrix["target"].to_numpy(), matrix["importance"].to_numpy(), training.penalty
+        columns, matrix["target"].to_numpy(), matrix["importance"].to_numpy(), training.lasso, training.ridge
     )
-    return {term: weight for term, weight in zip(terms, weights.tolist(), strict=True) if weight}, bias
+    by_term = zip(terms, weights.reshape(-1, len(_MENTIONS)).tolist(), strict=True)
+    return {term: levels for term, levels in by_term if any(levels)}, bias

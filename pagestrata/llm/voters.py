@@ -64,8 +64,8 @@ class TermMatcher:
             starts, sizes = runs(keys)
             self._shapes[shape] = KeyIndex(keys[starts]), starts, sizes, numbers
 
-    def matches(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The distinct pairs of a text and a term in it, both by position, in the order of the texts."""
+    def matches(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The pairs of a text and a term in it, both by position and in that order, and how often it is."""
         words = hash_words(texts, stems=[stem for _, stem in self._shapes if stem])
         offsets, pairs = offsets_of(words.counts), [np.empty(0, np.int64)]
         for (width, stem), (index, starts, sizes, numbers) in self._shapes.items():
@@ -73,8 +73,8 @@ class TermMatcher:
             text = np.searchsorted(offsets, places, "right") - 1
             found = np.where(places + width <= offsets[text + 1], sizes[keys], 0)
             pairs.append(np.repeat(text, found) << 32 | numbers[ranges(starts[keys], found)])
-        distinct = np.unique(np.concatenate(pairs))
-        return distinct >> 32, distinct & 0xFFFFFFFF
+        distinct, counts = np.unique(np.concatenate(pairs), return_counts=True)
+        return distinct >> 32, distinct & 0xFFFFFFFF, counts
 
 
 class Panel:
@@ -87,7 +87,7 @@ class Panel:
 
     def votes(self, texts: pa.Array) -> np.ndarray:
         """The votes on each text."""
-        votes, (text, term) = np.zeros(len(texts), np.int64), self._matcher.matches(texts)
+        votes, (text, term, _) = np.zeros(len(texts), np.int64), self._matcher.matches(texts)
         np.bitwise_or.at(votes, text, self._bits[term])
         for bit, pattern in self._patterns.items():
             votes[pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)] |= bit
