@@ -29,15 +29,17 @@ _ENDINGS = ("", "", "", "24", "hub", "-world", "-net", "-club", "-now")
 _DOMAINS = ("example.com", "example.net", "example.org", "test", "example")
 _FOLDERS = ("", "en/", "de/", "es/", "fr/", "page/", "2020/05/")
 _SUFFIXES = ("", "/", ".html", ".php")
-_URLS_PER_TOPIC = 16
+_URLS_PER_TOPIC = 40
 
 
 def starter_examples(spark: SparkSession) -> DataFrame:
     """Rows of ``url`` and ``blocked``. The addresses are invented, under reserved domains."""
-    topics = [*_BLOCKED_TOPICS, *_ALLOWED_TOPICS]
+    # Most sites have a name that means nothing. Scrambled words stand in for those.
+    coined = [word[1::2] + word[::2] for word in _ALLOWED_TOPICS]
+    topics = [*_BLOCKED_TOPICS, *_ALLOWED_TOPICS, *coined]
     # One address in four has a neutral host and names its topic in the path.
-    site = f"IF(n % 4 = 0, {_any_of(_ALLOWED_TOPICS)}, topic)"
-    page = "concat(IF(n % 4 = 0, concat(topic, '-'), ''), pmod(hash(topic, n), 100))"
+    site = f"IF(n % 4 = 0, {_any_of(('pages', 'sites', 'host', 'web'))}, topic)"
+    page = "concat(IF(n % 4 = 0, concat(topic, '-'), ''), pmod(hash(topic, n), 10000))"
     return spark.sql(
         f"""SELECT concat('https://', {_any_of(_SUBDOMAINS)}, {_any_of(_QUALIFIERS)}, {site}, {_any_of(_ENDINGS)},
                           '.', {_any_of(_DOMAINS)}, '/', {_any_of(_FOLDERS)}, {page}, {_any_of(_SUFFIXES)}) AS url,

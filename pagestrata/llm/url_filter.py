@@ -44,7 +44,7 @@ class UrlModel:
 
 
 def train_url_model(
-    examples: DataFrame, dimensions: int = DIMENSIONS, ridge: float = 1e-4, passes: int = 25
+    examples: DataFrame, dimensions: int = DIMENSIONS, ridge: float = 1e-6, passes: int = 20
 ) -> UrlModel:
     """Fit the model to all rows of ``url`` and boolean ``blocked``; rows without a label are skipped.
 
@@ -102,12 +102,12 @@ def _features(dimensions: int) -> str:
     """The distinct hashed n-grams of ``host`` and ``path``, followed by the bias feature."""
     parts = []
     for column in ("host", "path"):
-        grams = ", ".join(
-            f"""transform(slice(letters, {size}, size(letters)),
-                          (last, first) -> pmod(hash('{column}', slice(letters, first + 1, {size})), {dimensions}))"""
-            for size in NGRAM_SIZES
-        )
-        parts.append(let("letters", f"split(concat('.', lower({column}), '.'), '')", f"concat({grams})"))
+        grams = []
+        for size in NGRAM_SIZES:
+            letters = ", ".join(f"letters[first + {step}]" for step in range(size))
+            feature = f"pmod(hash('{column}', {letters}), {dimensions})"
+            grams.append(f"transform(slice(letters, {size}, size(letters)), (last, first) -> {feature})")
+        parts.append(let("letters", f"split(concat('.', lower({column}), '.'), '')", f"concat({', '.join(grams)})"))
     return f"array_distinct(concat({', '.join(parts)}, array({dimensions})))"
 
 
