@@ -138,11 +138,7 @@ def _risky_terms(contexts: DataFrame, terms: DataFrame, corpus_size: int, policy
 
 
 def _broader_terms(terms: DataFrame, taxonomy: DataFrame | None) -> DataFrame:
-    """Each ``term`` with its ``options``: broader terms and their ``documents``, best first.
-
-    A broader term is in at least as many documents as the commonest term under it. Using that bound
-    can only make it look more revealing than it is.
-    """
+    """Each ``term`` once for every ``broader`` one; those of the taxonomy have the lower ``source``."""
     prefixes = ", ".join(f"IF(length(term) > {n}, concat(left(term, {n}), '*'), NULL)" for n in _PREFIX_LENGTHS)
     links = terms.selectExpr("term", "documents", "1 AS source", f"explode(array_compact(array({prefixes}))) AS broader")
     if taxonomy is not None:
@@ -154,12 +150,15 @@ def _broader_terms(terms: DataFrame, taxonomy: DataFrame | None) -> DataFrame:
 def _replacements(risky: DataFrame, links: DataFrame, corpus_size: int, policy: Policy) -> DataFrame:
     """Per ``row``, a map from its risky terms to a safe broader term, or to null if there is none.
 
-    No term discloses more than its own information, so one with less than the allowed share is safe.
+    No term discloses more than its own information, so one with less than the allowed share is safe. A
+    broader term is in at least as many documents as the commonest term under it, and using that bound
+    can only make it look more revealing than it is.
     """
     risky = materialize(sql("SELECT row, term, min(information) AS information FROM $risky GROUP BY ALL", risky=risky))
     sizes = sql("SELECT broader, max(documents) AS reach FROM $links GROUP BY broader", links=links)
     options = sql(
-        "SELECT term, sort_array(collect_set(struct(source, reach, broader))) AS options FROM $links GROUP BY term",
+        """SELECT term, sort_array(collect_set(struct(source, reach, -length(broader), broader))) AS options
+           FROM $links GROUP BY term""",
         links=lookup(lookup(links, risky.select("term").distinct(), ["term"], "semi"), sizes, ["broader"]),
     )
     safe = f"filter(options, option -> ln({corpus_size} / option.reach) < {policy.max_disclosure} * information)"
