@@ -36,14 +36,20 @@ def connected_components(edges: DataFrame, edges_at_once: int = EDGES_AT_ONCE) -
         if held:
             yield _stars(pa.Table.from_batches(held))
 
-    stars = materialize(edges.select("a", "b").mapInArrow(contract, "node BIGINT, centre BIGINT, rank BIGINT"))
-    labels = materialize(sql("SELECT node, min_by(centre, rank) AS label FROM $stars GROUP BY node", stars=stars))
+    stars = materialize(
+        edges.select("a", "b").mapInArrow(contract, "node BIGINT, centre BIGINT, rank BIGINT")
+    )
+    labels = materialize(
+        sql("SELECT node, min_by(centre, rank) AS label FROM $stars GROUP BY node", stars=stars)
+    )
     bridges = lookup(stars, labels, ["node"]).where("label != centre").selectExpr("label AS a", "centre AS b")
     bridges, count = materialize_counted(bridges.distinct())
     if not count:
         return labels
     merged = connected_components(bridges, edges_at_once).selectExpr("node AS label", "label AS merged")
-    return materialize(lookup(labels, merged, ["label"]).selectExpr("node", "coalesce(merged, label) AS label"))
+    return materialize(
+        lookup(labels, merged, ["label"]).selectExpr("node", "coalesce(merged, label) AS label")
+    )
 
 
 def _stars(edges: pa.Table) -> pa.RecordBatch:

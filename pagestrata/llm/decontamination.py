@@ -77,7 +77,8 @@ def benchmark_overlaps(
         f"""WITH passages AS (SELECT DISTINCT passage, words, seeds FROM $hits),
                  pairs AS (
                      SELECT passage, size(p.words) AS width, item_id,
-                            size(array_remove(zip_with(p.words, i.words, (a, b) -> a = b), true)) AS substitutions
+                            size(array_remove(zip_with(p.words, i.words, (a, b) -> a = b), true))
+                                AS substitutions
                      FROM (SELECT passage, words, explode(seeds) AS seed FROM passages) p
                      JOIN (SELECT item_id, words, explode(seeds) AS seed FROM $items) i USING (seed))
             SELECT passage, width, min(struct(substitutions, item_id)) AS nearest FROM pairs
@@ -102,7 +103,8 @@ def flag_contamination(
                      'reach', greatest(seen.reach, next.stop))).words"""
     summary = sql(
         f"""SELECT doc_id, {covered} AS overlap_words, item_ids
-            FROM (SELECT doc_id, sort_array(collect_set(struct(position, position + width AS stop))) AS windows,
+            FROM (SELECT doc_id,
+                         sort_array(collect_set(struct(position, position + width AS stop))) AS windows,
                          sort_array(collect_set(item_id)) AS item_ids
                   FROM $overlaps WHERE doc_id IS NOT NULL GROUP BY doc_id)""",
         overlaps=benchmark_overlaps(documents, benchmark, seeds),

@@ -26,7 +26,8 @@ class Identifier:
     def occurs_in(self, text: str) -> str:
         """Whether the text has a valid match."""
         matches = f"regexp_extract_all({text}, {quote(self.pattern)}, 0)"
-        return f"(contains({text}, {quote(self.required_text)}) AND exists({matches}, hit -> {self.valid('hit')}))"
+        any_valid = f"exists({matches}, hit -> {self.valid('hit')})"
+        return f"(contains({text}, {quote(self.required_text)}) AND {any_valid})"
 
     def spans_in(self, text: str) -> str:
         """The spans of the valid matches, with their canonical values."""
@@ -49,7 +50,11 @@ def _passes_luhn(match: str) -> str:
     value = "IF(place % 2 = 0, int(digit), 2 * int(digit) - IF(digit > '4', 9, 0))"
     values = f"transform(split(reverse(digits), ''), (digit, place) -> {value})"
     total = f"aggregate({values}, 0, (total, value) -> total + value)"
-    return let("digits", _digits(match), f"IF(length(digits) >= 14 AND length(digits) <= 19, {total} % 10 = 0, false)")
+    return let(
+        "digits",
+        _digits(match),
+        f"IF(length(digits) >= 14 AND length(digits) <= 19, {total} % 10 = 0, false)",
+    )
 
 
 def _has_phone_length(match: str) -> str:

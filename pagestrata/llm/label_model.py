@@ -86,7 +86,10 @@ def _maximise(fired: np.ndarray, masses: np.ndarray) -> LabelModel:
     # Smoothing is shared out like the classes, so a voter that never fires says nothing either way.
     shares = (totals + _SMOOTHING) / (totals.sum() + 2 * _SMOOTHING)
     extra, with_parent = _SMOOTHING * shares[:, None], _parents_fired(fired, parents)
-    rates = [(masses @ (fired & case) + extra) / (masses @ case + 2 * extra) for case in (~with_parent, with_parent)]
+    rates = [
+        (masses @ (fired & case) + extra) / (masses @ case + 2 * extra)
+        for case in (~with_parent, with_parent)
+    ]
     accuracies = (firing[1] + extra[1]) / (firing.sum(axis=0) + _SMOOTHING)
     return LabelModel(shares[1], parents, np.stack(rates, axis=2), accuracies, correlations)
 

@@ -105,7 +105,9 @@ def _duplicates(documents: DataFrame, similarity: Similarity) -> DataFrame:
         similarity.hot_shingle_count,
     )
     sketches = materialize(sketches)
-    originals = sql("SELECT digest, min(doc_id) AS original FROM $sketches GROUP BY digest", sketches=sketches)
+    originals = sql(
+        "SELECT digest, min(doc_id) AS original FROM $sketches GROUP BY digest", sketches=sketches
+    )
     copies = lookup(sketches.select("doc_id", "digest"), originals, ["digest"]).where("doc_id != original")
     copies = materialize(copies.selectExpr("doc_id", "original AS label"))
     buckets = materialize(_shared_buckets(without_ids(sketches, copies)))

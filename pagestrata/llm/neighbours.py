@@ -38,7 +38,7 @@ class PermutationIndex:
     def search(
         self, queries: DataFrame, k: int, rerank_share: float = 0.04, block_size: int = 512
     ) -> DataFrame:
-        """The ``k`` nearest found for each query: ``query_id``, ``rank`` from 1, ``vec_id`` and cosine ``score``.
+        """Each query's ``k`` nearest: ``query_id``, ``rank`` from 1, ``vec_id`` and cosine ``score``.
 
         ``queries`` has the columns of the indexed table, and a row with the query's id is no candidate.
         Ties go to the smaller ``vec_id``. Each shard reranks the best ``rerank_share`` of its vectors by
@@ -48,7 +48,9 @@ class PermutationIndex:
         queries, count = materialize_counted(_usable(queries, self.pivots.shape[1]))
         blocks = max(1, math.ceil(count / block_size))
         asked = queries.selectExpr(
-            f"explode(sequence(0L, {self.shards - 1})) AS shard", f"pmod(xxhash64(vec_id), {blocks}) AS block", "*"
+            f"explode(sequence(0L, {self.shards - 1})) AS shard",
+            f"pmod(xxhash64(vec_id), {blocks}) AS block",
+            "*",
         )
         stored = self.vectors.unionByName(self.files, allowMissingColumns=True)
         stored = stored.selectExpr(f"explode(sequence(0L, {blocks - 1})) AS block", "*")
@@ -62,7 +64,8 @@ class PermutationIndex:
         pairs = asked.groupBy("shard", "block").cogroup(stored.groupBy("shard", "block"))
         return sql(
             f"""SELECT * FROM (
-                    SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank,
+                    SELECT query_id,
+                           row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank,
                            vec_id, score
                     FROM $found)
                 WHERE rank <= {k}""",
@@ -130,8 +133,10 @@ class _Shard:
         found = []
         for query_id, vector, order in zip(queries["vec_id"].to_pylist(), vectors, orders, strict=True):
             distances = self._footrule(order)
-            slots = np.flatnonzero((distances <= np.partition(distances, last)[last]) & (self._ids != query_id))
-            scores = (self._vectors[slots] * vector).sum(axis=1) / (self._norms[slots] * np.linalg.norm(vector))
+            shortlisted = distances <= np.partition(distances, last)[last]
+            slots = np.flatnonzero(shortlisted & (self._ids != query_id))
+            products = (self._vectors[slots] * vector).sum(axis=1)
+            scores = products / (self._norms[slots] * np.linalg.norm(vector))
             for best in np.argsort(-scores, kind="stable")[:k]:
                 found.append({"query_id": query_id, "vec_id": self._ids[slots[best]], "score": scores[best]})
         return found
@@ -144,13 +149,17 @@ class _Shard:
         """
         sizes = self._file_sizes[order]
         postings = ranges(self._file_starts[order], sizes)
-        later = np.maximum(self._positions[postings], np.repeat(np.arange(self._prefix, dtype=np.int32), sizes))
+        later = np.maximum(
+            self._positions[postings], np.repeat(np.arange(self._prefix, dtype=np.int32), sizes)
+        )
         gains = np.bincount(self._slots[postings], self._prefix - later, len(self._ids))
         return self._prefix * (self._prefix + 1) - 2 * gains
 
 
 def _finite(embeddings: DataFrame) -> DataFrame:
-    rows = embeddings.selectExpr("CAST(vec_id AS BIGINT) AS vec_id", "CAST(embedding AS ARRAY<DOUBLE>) AS vector")
+    rows = embeddings.selectExpr(
+        "CAST(vec_id AS BIGINT) AS vec_id", "CAST(embedding AS ARRAY<DOUBLE>) AS vector"
+    )
     finite = "forall(vector, x -> abs(x) < double('infinity'))"
     return rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
 

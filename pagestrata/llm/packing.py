@@ -68,7 +68,8 @@ def pack_pieces(
         return group.append_column("sequence_id", sequence_ids).append_column("offset", pa.array(offsets))
 
     schema = with_columns(pieces, sequence_id="0L", offset="0L").schema
-    return pieces.groupBy(F.expr(f"pmod(xxhash64(doc_id, start, length), {groups})")).applyInArrow(pack, schema)
+    group = F.expr(f"pmod(xxhash64(doc_id, start, length), {groups})")
+    return pieces.groupBy(group).applyInArrow(pack, schema)
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:

@@ -96,15 +96,21 @@ def archived_pages(spark: SparkSession, sf_dir: str, output: str | None = None)
 
 def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of each document lies in the training sequences, with a checksum of its ids."""
-    pieces = cut_pieces(read_input(spark, sf_dir, "documents"), vocabulary_path(tokenizer_dir), PACKING_END_ID)
-    return pack_pieces(pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens"))
+    pieces = cut_pieces(
+        read_input(spark, sf_dir, "documents"), vocabulary_path(tokenizer_dir), PACKING_END_ID
+    )
+    return pack_pieces(
+        pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
+    )
 
 
 def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's toxicity score and verdict, and whether its label was kept from the training."""
     documents = read_input(spark, sf_dir, "documents")
     scores = train_toxicity_model(documents, training_labels(spark, sf_dir)).score(documents)
-    return scores.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {THRESHOLD}) AS predicted")
+    return scores.selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {THRESHOLD}) AS predicted"
+    )
 
 
 def nearest_neighbours(spark: SparkSession, sf_dir: str, k: int = 5, every: int = 50) -> DataFrame:
@@ -118,7 +124,9 @@ def stored_tokens(
 ) -> DataFrame:
     """Store the documents' token ids in ``output`` or a fresh folder, and describe what is read back."""
     path = output or scratch_path(spark, "tokens")
-    write_token_store(read_input(spark, sf_dir, "documents"), path, vocabulary_path(tokenizer_dir), STORE_END_ID)
+    write_token_store(
+        read_input(spark, sf_dir, "documents"), path, vocabulary_path(tokenizer_dir), STORE_END_ID
+    )
     return read_token_store(spark, path).selectExpr("doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32")
 
 

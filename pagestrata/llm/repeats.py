@@ -64,16 +64,21 @@ def remove_repeats(
     """
     if not 16 <= min_length <= 500:
         raise ValueError("min_length must be from 16 to 500 bytes")
-    rows = documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "CAST(coalesce(text, '') AS BINARY) AS text")
+    rows = documents.selectExpr(
+        "CAST(doc_id AS BIGINT) AS doc_id", "CAST(coalesce(text, '') AS BINARY) AS text"
+    )
     texts = rows.where("doc_id IS NOT NULL")
     search = _Search.sized_for(texts, _Windows(min_length), hot_anchor_count)
     shards = texts.selectExpr("*", f"pmod(doc_id, {search.shards}) AS shard").groupBy("shard")
 
+    # Spark would take a bound method's ``self`` for the group's key, so the steps are wrapped.
     def find_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return search.find_repeats(batches)
 
     fingerprints = spread(texts, documents).mapInArrow(search.list_fingerprints, BLOCKS)
-    shared = search.fingerprints.grouped(fingerprints).applyInArrow(lambda rows: search.keep_shared(rows), BLOCKS)
+    shared = search.fingerprints.grouped(fingerprints).applyInArrow(
+        lambda rows: search.keep_shared(rows), BLOCKS
+    )
     contexts = shards.cogroup(search.shared.grouped(shared)).applyInArrow(
         lambda shard, rows: search.list_contexts(shard, rows), BLOCKS
     )
@@ -134,7 +139,8 @@ class _Windows:
         """The contexts with zeros for the bytes that none of their windows covers."""
         columns = np.arange(self.context_width)
         starts = self.max_lead - np.arange(self.max_lead + 1)[:, None]
-        used = (columns >= starts)[contexts["max_lead"]] & (columns < starts + self.length)[contexts["min_lead"]]
+        from_start, to_end = columns >= starts, columns < starts + self.length
+        used = from_start[contexts["max_lead"]] & to_end[contexts["min_lead"]]
         return contexts | {"text": contexts["text"] * used}
 
     def one_by_one(self, contexts: Records) -> Records:
@@ -184,7 +190,9 @@ class _Search:
         size = measure(texts)[1]
         anchors, shards = 2 * size / (windows.max_lead + 2), bucket_count(size, BATCH_BYTES)
         hot = frequent_keys(
-            texts, lambda batch: windows.anchors(*binary_values(batch["text"], np.uint8))["key"], hot_anchor_count
+            texts,
+            lambda batch: windows.anchors(*binary_values(batch["text"], np.uint8))["key"],
+            hot_anchor_count,
         )
         context = {"key": np.uint32, "doc_id": np.int64, "row": np.int32, "position": np.int32}
         context |= {"min_lead": np.uint8, "max_lead": np.uint8, "settled": bool}
@@ -192,7 +200,9 @@ class _Search:
             windows,
             texts.sparkSession.sparkContext.broadcast(hot),
             shards,
-            BlockFormat({"key": np.uint32, "shard": np.uint32}, bucket_count(anchors, _FINGERPRINTS_PER_BUCKET)),
+            BlockFormat(
+                {"key": np.uint32, "shard": np.uint32}, bucket_count(anchors, _FINGERPRINTS_PER_BUCKET)
+            ),
             BlockFormat({"key": np.uint32}, shards),
             BlockFormat(context, bucket_count(anchors, _CONTEXTS_PER_BUCKET), windows.context_width),
             BlockFormat({"row": np.int32, "start": np.int32, "length": np.uint16}, shards),
@@ -204,7 +214,8 @@ class _Search:
         for batch in small_batches(batches):
             anchors = self.windows.anchors(*binary_values(batch["text"], np.uint8))
             rare = np.delete(np.arange(len(anchors["key"])), hot.find(anchors["key"])[0])
-            keys, shards = anchors["key"][rare], (batch["doc_id"].to_numpy() % self.shards)[anchors["row"][rare]]
+            keys = anchors["key"][rare]
+            shards = (batch["doc_id"].to_numpy() % self.shards)[anchors["row"][rare]]
             yield self.fingerprints.pack({"key": keys, "shard": shards}, _bucket_of(keys, self.fingerprints))
 
     def keep_shared(self, blocks: pa.Table) -> pa.Table:
@@ -236,7 +247,9 @@ class _Search:
         settled, unsettled = self._settle(pick(contexts, is_hot))
         settled_windows, open_windows = self._settle(self.windows.one_by_one(unsettled))
         to_sort, done = joined(pick(contexts, ~is_hot), open_windows), joined(settled, settled_windows)
-        buckets = np.concatenate([_bucket_of(to_sort["key"], self.contexts), done["doc_id"] % self.contexts.buckets])
+        buckets = np.concatenate(
+            [_bucket_of(to_sort["key"], self.contexts), done["doc_id"] % self.contexts.buckets]
+        )
         is_settled = np.arange(len(buckets)) >= len(to_sort["key"])
         return pa.table(self.contexts.pack(joined(to_sort, done) | {"settled": is_settled}, buckets))
 
@@ -255,7 +268,8 @@ class _Search:
             repeated = self.windows.repeated(contexts)
             firsts = [pick(contexts, ~_wholly(contexts, repeated))]
             some = repeated.any(axis=0)
-            min_lead, max_lead = repeated.argmax(axis=0), self.windows.max_lead - repeated[::-1].argmax(axis=0)
+            min_lead = repeated.argmax(axis=0)
+            max_lead = self.windows.max_lead - repeated[::-1].argmax(axis=0)
             yield self._ranges(pick(contexts, some), min_lead[some], max_lead[some])
 
     def _ranges(self, contexts: Records, min_lead: np.ndarray, max_lead: np.ndarray) -> pa.RecordBatch:

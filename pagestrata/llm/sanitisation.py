@@ -139,8 +139,12 @@ def _risky_terms(contexts: DataFrame, terms: DataFrame, corpus_size: int, policy
 
 def _broader_terms(terms: DataFrame, taxonomy: DataFrame | None) -> DataFrame:
     """Each ``term`` once for every ``broader`` one; those of the taxonomy have the lower ``source``."""
-    prefixes = ", ".join(f"IF(length(term) > {n}, concat(left(term, {n}), '*'), NULL)" for n in _PREFIX_LENGTHS)
-    links = terms.selectExpr("term", "documents", "1 AS source", f"explode(array_compact(array({prefixes}))) AS broader")
+    prefixes = ", ".join(
+        f"IF(length(term) > {n}, concat(left(term, {n}), '*'), NULL)" for n in _PREFIX_LENGTHS
+    )
+    links = terms.selectExpr(
+        "term", "documents", "1 AS source", f"explode(array_compact(array({prefixes}))) AS broader"
+    )
     if taxonomy is not None:
         given = taxonomy.selectExpr("lower(term) AS term", "0 AS source", "broader").dropna()
         links = links.unionByName(lookup(given, terms, ["term"], "inner"))
@@ -154,14 +158,17 @@ def _replacements(risky: DataFrame, links: DataFrame, corpus_size: int, policy:
     broader term is in at least as many documents as the commonest term under it, and using that bound
     can only make it look more revealing than it is.
     """
-    risky = materialize(sql("SELECT row, term, min(information) AS information FROM $risky GROUP BY ALL", risky=risky))
+    risky = materialize(
+        sql("SELECT row, term, min(information) AS information FROM $risky GROUP BY ALL", risky=risky)
+    )
     sizes = sql("SELECT broader, max(documents) AS reach FROM $links GROUP BY broader", links=links)
     options = sql(
         """SELECT term, sort_array(collect_set(struct(source, reach, -length(broader), broader))) AS options
            FROM $links GROUP BY term""",
         links=lookup(lookup(links, risky.select("term").distinct(), ["term"], "semi"), sizes, ["broader"]),
     )
-    safe = f"filter(options, option -> ln({corpus_size} / option.reach) < {policy.max_disclosure} * information)"
+    allowed = f"{policy.max_disclosure} * information"
+    safe = f"filter(options, option -> ln({corpus_size} / option.reach) < {allowed})"
     return sql(
         f"""SELECT row, map_from_entries(collect_list(struct(term, get({safe}, 0).broader))) AS replacements
             FROM $risky GROUP BY row""",
@@ -171,7 +178,8 @@ def _replacements(risky: DataFrame, links: DataFrame, corpus_size: int, policy:
 
 def _term_spans(text: str) -> str:
     """The spans of the words that are keys of ``replacements``."""
-    words = f"filter({match_spans(text, WORD, 'NULL')}, span -> map_contains_key(replacements, lower(span.value)))"
+    is_risky = "map_contains_key(replacements, lower(span.value))"
+    words = f"filter({match_spans(text, WORD, 'NULL')}, span -> {is_risky})"
     broader = "replacements[lower(span.value)]"
     kind = f"IF({broader} IS NULL, '{REMOVED}', '{GENERALISED}')"
     return _each_span(words, kind, f"coalesce({broader}, '[{REMOVED.upper()}]')")
@@ -179,4 +187,5 @@ def _term_spans(text: str) -> str:
 
 def _each_span(spans: str, kind: str, value: str) -> str:
     """The spans with a new kind and value, both in terms of ``span``."""
-    return f"transform({spans}, span -> {struct({'start': 'span.start', 'end': 'span.end', 'kind': kind, 'value': value})})"
+    span = struct({"start": "span.start", "end": "span.end", "kind": kind, "value": value})
+    return f"transform({spans}, span -> {span})"

@@ -107,7 +107,8 @@ class _Weighing:
     def list_postings(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Deal every occurrence by shingle. Hot shingles have their IDF already and go by document."""
         hot_shingles, hot_idf = self.hot.value
-        hot, bucket_width = KeyIndex(hot_shingles), np.uint64(2**self.shingler.bits // self.blocks.buckets + 1)
+        hot = KeyIndex(hot_shingles)
+        bucket_width = np.uint64(2**self.shingler.bits // self.blocks.buckets + 1)
         for batch in small_batches(batches):
             (shingles, counts), doc_ids = self.shingler.shingles(batch), batch["doc_id"].to_numpy()
             idf, (places, which) = np.full(len(shingles), _UNKNOWN, np.float32), hot.find(shingles)

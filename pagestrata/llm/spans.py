@@ -19,8 +19,8 @@ def running(values: str, combine: str) -> str:
     """
     shifted = "concat(array_repeat(0, shiftleft(1, step)), slice(done, 1, size(done) - shiftleft(1, step)))"
     steps = "filter(sequence(0, 30), step -> shiftleft(1, step) < size(scanned))"
-    scan = f"aggregate({steps}, scanned, (done, step) -> zip_with({shifted}, done, (earlier, later) -> {combine}))"
-    return let("scanned", values, scan)
+    doubled = f"zip_with({shifted}, done, (earlier, later) -> {combine})"
+    return let("scanned", values, f"aggregate({steps}, scanned, (done, step) -> {doubled})")
 
 
 def match_spans(text: str, pattern: str, kind: str) -> str:
@@ -28,7 +28,11 @@ def match_spans(text: str, pattern: str, kind: str) -> str:
     gaps = f"slice(split({text}, {pattern}), 1, size(found))"
     ends = running(f"zip_with({gaps}, found, (gap, hit) -> length(gap) + length(hit))", "earlier + later")
     span = struct({"start": "stop - length(hit)", "end": "stop", "kind": kind, "value": "hit"})
-    return let("found", f"regexp_extract_all({text}, {pattern}, 0)", f"zip_with(found, {ends}, (hit, stop) -> {span})")
+    return let(
+        "found",
+        f"regexp_extract_all({text}, {pattern}, 0)",
+        f"zip_with(found, {ends}, (hit, stop) -> {span})",
+    )
 
 
 def by_start(spans: str) -> str:
@@ -54,7 +58,8 @@ def replace_spans(text: str, spans: str, replacement: Callable[[str, str], str])
     ``replacement`` is given the span and the number of code points that only it covers.
     """
     reach = running(f"concat(array(0), transform({spans}, span -> span.end))", "greatest(earlier, later)")
-    replaced = f"IF(span.end > reach[n], {replacement('span', 'span.end - greatest(span.start, reach[n])')}, '')"
-    pieces = f"transform({spans}, (span, n) -> concat({between('points', 'reach[n]', 'span.start')}, {replaced}))"
+    before = between("points", "reach[n]", "span.start")
+    replaced = replacement("span", "span.end - greatest(span.start, reach[n])")
+    pieces = f"transform({spans}, (span, n) -> concat({before}, IF(span.end > reach[n], {replaced}, '')))"
     tail = between("points", "element_at(reach, -1)", "length(points) DIV 4")
     return let("points", code_points(text), let("reach", reach, f"concat(array_join({pieces}, ''), {tail})"))

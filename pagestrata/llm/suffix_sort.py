@@ -41,7 +41,9 @@ class _PrefixHashes:
     def __init__(self, suffixes: np.ndarray, base: int):
         self._width = suffixes.shape[1]
         self._bytes = suffixes.ravel()
-        hashes = suffixes * np.array([pow(base, place + 1, _PRIME) for place in range(self._width)], np.uint32)
+        hashes = suffixes * np.array(
+            [pow(base, place + 1, _PRIME) for place in range(self._width)], np.uint32
+        )
         self._hashes = np.cumsum(hashes, axis=1, dtype=np.uint32, out=hashes).ravel()
 
     def less(self, first: np.ndarray, second: np.ndarray) -> np.ndarray:

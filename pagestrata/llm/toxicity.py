@@ -71,7 +71,8 @@ class ToxicityModel:
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Each row's ``doc_id`` and ``score`` from 0 to 1. Null and empty texts get the lowest score."""
-        matcher, weights, bias = TermMatcher(list(self.weights)), np.ravel(list(self.weights.values())), self.bias
+        matcher = TermMatcher(list(self.weights))
+        weights, bias = np.ravel(list(self.weights.values())), self.bias
 
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches):
@@ -104,7 +105,8 @@ def train_toxicity_model(
     if labels is None:
         labels = empty_frame(spark, "doc_id BIGINT, toxic INT")
     known = sql(
-        "SELECT doc_id, max(CAST(toxic AS DOUBLE)) AS target FROM $labels WHERE toxic IS NOT NULL GROUP BY doc_id",
+        """SELECT doc_id, max(CAST(toxic AS DOUBLE)) AS target FROM $labels
+           WHERE toxic IS NOT NULL GROUP BY doc_id""",
         labels=lookup(labels.select("doc_id", "toxic"), documents.select("doc_id"), ["doc_id"], "semi"),
     )
     known = materialize(known)
@@ -117,8 +119,12 @@ def train_toxicity_model(
     label_model = fit_label_model(patterns, sizes, targets, [voter.trust for voter in voters])
 
     patterns = np.unique(patterns)
-    posteriors = spark.createDataFrame(pa.table({"votes": patterns, "posterior": label_model.posterior(patterns)}))
-    weakly_labelled = with_columns(votes.join(F.broadcast(posteriors), "votes"), target="coalesce(target, posterior)")
+    posteriors = spark.createDataFrame(
+        pa.table({"votes": patterns, "posterior": label_model.posterior(patterns)})
+    )
+    weakly_labelled = with_columns(
+        votes.join(F.broadcast(posteriors), "votes"), target="coalesce(target, posterior)"
+    )
     weights, bias = _fit_classifier(_Sample.of(documents, weakly_labelled, training.sample_size), training)
     return ToxicityModel(weights, bias, voters, label_model)
 
@@ -138,8 +144,9 @@ class _Sample:
         targets, half = targets.where("doc_id IS NOT NULL").select("doc_id", "target"), max(size // 2, 1)
         toxic, clean = targets.selectExpr("count_if(target >= 0.5)", "count_if(target < 0.5)").first()
         classes = {"target >= 0.5": 1.0, "target < 0.5": max(clean / half, 1) / max(toxic / half, 1)}
+        by_chance = F.xxhash64("doc_id")
         toxic_ids, clean_ids = (
-            targets.where(members).orderBy(F.xxhash64("doc_id")).limit(half).withColumn("importance", F.lit(weight))
+            with_columns(targets.where(members), importance=f"{weight:e}").orderBy(by_chance).limit(half)
             for members, weight in classes.items()
         )
         chosen = F.broadcast(materialize(toxic_ids.union(clean_ids).dropDuplicates(["doc_id"])))
@@ -159,7 +166,9 @@ class _Sample:
             for n in _STEM_LENGTHS
         )
         with_words = spread(self.rows).selectExpr("doc_id", "target", "importance", f"{words} AS words")
-        return with_words.selectExpr("* EXCEPT (words)", f"explode(array_distinct(concat(words, {stems}))) AS term")
+        return with_words.selectExpr(
+            "* EXCEPT (words)", f"explode(array_distinct(concat(words, {stems}))) AS term"
+        )
 
     def telling_terms(self, count: int, min_precision: float) -> DataFrame:
         """The terms whose documents are toxic more often than others, by their log-likelihood ratio."""
@@ -229,7 +238,8 @@ def _fit_classifier(sample: _Sample, training: Training) -> tuple[dict[str, list
             yield batch.select(["doc_id", "target", "importance"]).append_column("features", found)
 
     schema = "doc_id BIGINT, target DOUBLE, importance DOUBLE, features ARRAY<INT>"
-    matrix = sample.rows.mapInArrow(find_features, schema).dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
+    rows = sample.rows.mapInArrow(find_features, schema).dropDuplicates(["doc_id"])
+    matrix = rows.toArrow().sort_by("doc_id")
     found = matrix["features"].combine_chunks()
     feature, row = found.flatten().to_numpy(), owners(found.value_lengths().to_numpy())
     sizes = np.bincount(feature, minlength=len(terms) * len(_MENTIONS))

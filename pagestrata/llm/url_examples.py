@@ -41,8 +41,9 @@ def starter_examples(spark: SparkSession) -> DataFrame:
     site = f"IF(n % 4 = 0, {_any_of(('pages', 'sites', 'host', 'web'))}, topic)"
     page = "concat(IF(n % 4 = 0, concat(topic, '-'), ''), pmod(hash(topic, n), 10000))"
     return spark.sql(
-        f"""SELECT concat('https://', {_any_of(_SUBDOMAINS)}, {_any_of(_QUALIFIERS)}, {site}, {_any_of(_ENDINGS)},
-                          '.', {_any_of(_DOMAINS)}, '/', {_any_of(_FOLDERS)}, {page}, {_any_of(_SUFFIXES)}) AS url,
+        f"""SELECT concat('https://', {_any_of(_SUBDOMAINS)},
+                          {_any_of(_QUALIFIERS)}, {site}, {_any_of(_ENDINGS)}, '.', {_any_of(_DOMAINS)},
+                          '/', {_any_of(_FOLDERS)}, {page}, {_any_of(_SUFFIXES)}) AS url,
                    topic IN ({quote_all(_BLOCKED_TOPICS)}) AS blocked
             FROM (SELECT explode(array({quote_all(topics)})) AS topic)
             LATERAL VIEW explode(sequence(1, {_URLS_PER_TOPIC})) AS n"""

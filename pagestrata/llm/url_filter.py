@@ -83,7 +83,8 @@ def judge_urls(
     out query and fragment. Both are empty for a null URL or one without ``://``.
     """
     fitting = " ".join(
-        f"WHEN endswith(concat('.', host), {quote('.' + rule.host)}) AND startswith(path, {quote(rule.path)}) "
+        f"WHEN endswith(concat('.', host), {quote('.' + rule.host)}) "
+        f"AND startswith(path, {quote(rule.path)}) "
         f"THEN {struct({'name': quote(rule.host + rule.path), 'verdict': quote(rule.verdict)})}"
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     )
@@ -95,7 +96,9 @@ def judge_urls(
 
 def _with_parts(rows: DataFrame) -> DataFrame:
     host, path = (f"regexp_extract(coalesce(url, ''), '://([^/?#]*)([^?#]*)', {group})" for group in (1, 2))
-    return with_columns(rows, host=f"translate({host}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')", path=path)
+    return with_columns(
+        rows, host=f"translate({host}, '{string.ascii_uppercase}', '{string.ascii_lowercase}')", path=path
+    )
 
 
 def _features(dimensions: int) -> str:
@@ -107,7 +110,9 @@ def _features(dimensions: int) -> str:
             letters = ", ".join(f"letters[first + {step}]" for step in range(size))
             feature = f"pmod(hash('{column}', {letters}), {dimensions})"
             grams.append(f"transform(slice(letters, {size}, size(letters)), (last, first) -> {feature})")
-        parts.append(let("letters", f"split(concat('.', lower({column}), '.'), '')", f"concat({', '.join(grams)})"))
+        parts.append(
+            let("letters", f"split(concat('.', lower({column}), '.'), '')", f"concat({', '.join(grams)})")
+        )
     return f"array_distinct(concat({', '.join(parts)}, array({dimensions})))"
 
 

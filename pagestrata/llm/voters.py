@@ -34,14 +34,20 @@ def _terms(listed: str) -> tuple[str, ...]:
 
 # General English markers of abuse. Lexicons for other languages are learned from labels or passed in.
 SEED_VOTERS = (
-    Voter("stupidity", _terms("idiot*, moron*, stupid*, imbecil*, dumb, dumbass, cretin*, dimwit*, halfwit*")),
+    Voter(
+        "stupidity", _terms("idiot*, moron*, stupid*, imbecil*, dumb, dumbass, cretin*, dimwit*, halfwit*")
+    ),
     Voter("contempt", _terms("loser, losers, pathetic, worthless, clown, jerk, coward, creep, freak")),
     Voter("disgust", _terms("scum*, trash, filth, vermin, disgusting, vile, repulsive, subhuman, lowlife")),
     Voter("profanity", _terms("fuck*, shit, shitty, bullshit, bitch*, bastard*, asshole*, dickhead*")),
     Voter("dismissal", _terms("shut up, get lost, go to hell, screw you, nobody likes you, i hate you")),
     Voter("harm", _terms("kill yourself, drop dead, hope you die, deserve to die, watch your back")),
     Voter("threat", pattern=r"(?i)\bi(?:'ll| will| am going to) (?:kill|hurt|beat|destroy) you\b"),
-    Voter("name_calling", pattern=r"(?i)\byou(?:'re| are) (?:such an?|nothing but|an? (?:total|complete))\b", trust=0.4),
+    Voter(
+        "name_calling",
+        pattern=r"(?i)\byou(?:'re| are) (?:such an?|nothing but|an? (?:total|complete))\b",
+        trust=0.4,
+    ),
     Voter("masked_profanity", pattern=r"(?i)\b(?:f[*#@]+c?k|sh[*#!1]+t|b[*#!1]+tch|a[$*]{2}hole)"),
     Voter("shouting", pattern=r"(?:[A-Z]{3,}[!,. ]+){4}|!!!", trust=0.15),
 )
@@ -82,7 +88,9 @@ class Panel:
 
     def __init__(self, voters: Sequence[Voter]):
         self._matcher = TermMatcher([term for voter in voters for term in voter.terms])
-        self._bits = np.array([1 << place for place, voter in enumerate(voters) for _ in voter.terms], np.int64)
+        self._bits = np.array(
+            [1 << place for place, voter in enumerate(voters) for _ in voter.terms], np.int64
+        )
         self._patterns = {1 << place: voter.pattern for place, voter in enumerate(voters) if voter.pattern}
 
     def votes(self, texts: pa.Array) -> np.ndarray:

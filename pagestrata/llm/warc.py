@@ -15,7 +15,6 @@ from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pagestrata.operators.joins import lookup
 from pagestrata.scratch import materialize
@@ -86,7 +85,8 @@ class Archive:
         )
         records = lookup(self._read("headers", _HEADERS), payloads, ["digest"])
         damaged = "raise_error(concat('no intact payload is stored for digest ', digest))"
-        return records.where(f"IF(payload_bytes IS NULL AND NOT {_is_revisit()}, {damaged}, true)").selectExpr(
+        checked = records.where(f"IF(payload_bytes IS NULL AND NOT {_is_revisit()}, {damaged}, true)")
+        return checked.selectExpr(
             f"{_page_of('WARC-Record-ID')} AS page_id",
             f"{_field('WARC-Target-URI')} AS url",
             f"{_field('WARC-Type')} AS record_type",
@@ -142,7 +142,7 @@ def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
             yield pa.RecordBatch.from_pylist(records)
 
     files = spark.read.format("binaryFile").load(path)
-    return files.select(F.col("content")).mapInArrow(split_files, "head BINARY, payload BINARY")
+    return files.select("content").mapInArrow(split_files, "head BINARY, payload BINARY")
 
 
 def split_records(content: bytes) -> Iterator[tuple[bytes, bytes]]:

@@ -31,7 +31,9 @@ def shingle_weights(texts, size=5):
         counts[doc_id] = Counter(tuple(words[at : at + size]) for at in range(max(len(words) - size + 1, 1)))
     frequencies = Counter(shingle for own in counts.values() for shingle in own)
     idf = {shingle: 1 + math.log(len(texts) / df, len(texts)) for shingle, df in frequencies.items()}
-    return {doc_id: {shingle: tf * idf[shingle] for shingle, tf in own.items()} for doc_id, own in counts.items()}
+    return {
+        doc_id: {shingle: tf * idf[shingle] for shingle, tf in own.items()} for doc_id, own in counts.items()
+    }
 
 
 def weighted_jaccard(a, b):
@@ -50,7 +52,9 @@ def components(nodes, edges):
 
 def near_duplicate_classes(texts, threshold=0.8):
     vectors = shingle_weights(texts)
-    links = (pair for pair in combinations(texts, 2) if weighted_jaccard(*map(vectors.get, pair)) >= threshold)
+    links = (
+        pair for pair in combinations(texts, 2) if weighted_jaccard(*map(vectors.get, pair)) >= threshold
+    )
     return components(texts, links)
 
 
@@ -60,7 +64,9 @@ def _digits(match):
 
 def _is_card(match):
     digits = [int(digit) for digit in reversed(_digits(match))]
-    return 14 <= len(digits) <= 19 and (sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])) % 10 == 0
+    return 14 <= len(digits) <= 19 and (
+        sum(digits[::2]) + sum(sum(divmod(2 * d, 10)) for d in digits[1::2])
+    ) % 10 == 0
 
 
 _IDENTIFIERS = {
@@ -92,7 +98,9 @@ def overlap_words(texts, items, window=13, substitutions=2, min_words=8):
     def windows(words, width):
         return np.lib.stride_tricks.sliding_window_view(words, width)
 
-    known = [windows(words, min(len(words), window)) for words in map(coded, items) if len(words) >= min_words]
+    known = [
+        windows(words, min(len(words), window)) for words in map(coded, items) if len(words) >= min_words
+    ]
     counts = {}
     for doc_id, words in zip(texts, map(coded, texts.values()), strict=True):
         covered = set()

@@ -7,7 +7,12 @@ import pytest
 
 from pagestrata.llm import decontamination
 from pagestrata.llm.arrays import mix
-from pagestrata.llm.decontamination import SpacedSeeds, benchmark_overlaps, drop_contaminated, flag_contamination
+from pagestrata.llm.decontamination import (
+    SpacedSeeds,
+    benchmark_overlaps,
+    drop_contaminated,
+    flag_contamination,
+)
 from tests.llm import models
 
 
@@ -26,14 +31,20 @@ def test_some_mask_ignores_any_allowed_set_of_substitutions(seeds):
 
 
 @pytest.mark.parametrize("filter_bits", [29, 6])
-def test_overlaps_are_found_whether_or_not_the_filter_is_full(documents, items_of, prose, monkeypatch, filter_bits):
+def test_overlaps_are_found_whether_or_not_the_filter_is_full(
+    documents, items_of, prose, monkeypatch, filter_bits
+):
     monkeypatch.setattr(decontamination, "MAX_FILTER_BITS", filter_bits)
     items = [prose.text(count) for count in (7, 8, 10, 13, 14, 30, 60)]
     made = [
-        f"{prose.text(5)} {prose.edited(item, edits)} {prose.text(edits)}" for item in items for edits in range(6)
+        f"{prose.text(5)} {prose.edited(item, edits)} {prose.text(edits)}"
+        for item in items
+        for edits in range(6)
     ]
     halves = items[3].split()
-    made += [" ".join(halves[:6]), " ".join(halves[6:]), items[5].replace("a", "A").replace(" ", ",\n"), None, ""]
+    made += [
+        " ".join(halves[:6]), " ".join(halves[6:]), items[5].replace("a", "A").replace(" ", ",\n"), None, ""
+    ]
     made += [f"{prose.text(30_000)} {items[4]}", prose.text(500)]
     texts = dict(enumerate(made))
     found = flag_contamination(documents(texts.items()), items_of([*items, items[5], None, ""])).collect()

@@ -56,7 +56,9 @@ def test_records_reach_their_bucket_through_several_narrowing_shuffles(spark):
 
     def pack(batches):
         for values in (batch["id"].to_numpy() for batch in batches):
-            yield blocks.pack({"value": values, "text": np.stack([values, -values], 1).astype(np.uint8)}, values % 23)
+            yield blocks.pack(
+                {"value": values, "text": np.stack([values, -values], 1).astype(np.uint8)}, values % 23
+            )
 
     def unpack(key, rows):
         records = blocks.unpack(rows)
@@ -65,7 +67,9 @@ def test_records_reach_their_bucket_through_several_narrowing_shuffles(spark):
 
     grouped = blocks.grouped(spark.range(-500, 500).mapInArrow(pack, BLOCKS))
     found = grouped.applyInArrow(unpack, "bucket BIGINT, values ARRAY<BIGINT>").collect()
-    assert sorted(found) == [(bucket, [n for n in range(-500, 500) if n % 23 == bucket]) for bucket in range(23)]
+    assert sorted(found) == [
+        (bucket, [n for n in range(-500, 500) if n % 23 == bucket]) for bucket in range(23)
+    ]
 
 
 def test_components_of_a_chain_a_star_and_loose_edges_that_no_task_sees_whole(spark):

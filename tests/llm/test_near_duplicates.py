@@ -33,7 +33,9 @@ def test_samples_agree_as_often_as_the_weighted_jaccard_similarity():
     generator = np.random.default_rng(3)
     features, a = mix(np.arange(600)), generator.exponential(size=600)
     for b in (a * 3, a * generator.uniform(0.7, 1.3, 600), generator.exponential(size=600)):
-        agreement = np.mean(weighted_samples(features, a, 3_000) == weighted_samples(features[50:], b[50:], 3_000))
+        agreement = np.mean(
+            weighted_samples(features, a, 3_000) == weighted_samples(features[50:], b[50:], 3_000)
+        )
         expected = models.weighted_jaccard(dict(enumerate(a)), dict(enumerate(b[50:], 50)))
         assert agreement == pytest.approx(expected, abs=0.03)
 
@@ -42,7 +44,9 @@ def test_weights_follow_the_document_frequencies_of_the_whole_corpus(documents,
     monkeypatch.setattr(corpus, "_SAMPLE_ONE_IN", 2)
 
     def totals(vectors):
-        rows = [{"doc_id": vector.doc_id, "total": vector.weights.sum() + vector.private} for vector in vectors]
+        rows = [
+            {"doc_id": vector.doc_id, "total": vector.weights.sum() + vector.private} for vector in vectors
+        ]
         return pa.Table.from_pylist(rows, pa.schema({"doc_id": pa.int64(), "total": pa.float64()}))
 
     schema = StructType.fromDDL("doc_id BIGINT, total DOUBLE")
@@ -53,7 +57,9 @@ def test_weights_follow_the_document_frequencies_of_the_whole_corpus(documents,
 
 @pytest.mark.parametrize("tile_shingles", [500_000, 3_000])
 def test_classes_are_the_components_of_all_similar_pairs(documents, texts, tile_shingles):
-    found = near_duplicate_classes(documents(texts.items()), replace(Similarity(), tile_shingles=tile_shingles))
+    found = near_duplicate_classes(
+        documents(texts.items()), replace(Similarity(), tile_shingles=tile_shingles)
+    )
     expected = models.near_duplicate_classes(texts)
     assert sorted(found.collect()) == sorted((n, first, n != first) for n, first in expected.items())
     assert 20 < len(set(expected.values())) < 80
@@ -61,7 +67,9 @@ def test_classes_are_the_components_of_all_similar_pairs(documents, texts, tile_
 
 def test_one_row_of_each_class_stays_with_all_its_columns(documents, prose):
     text, other = prose.text(200), prose.text(200)
-    given = documents([(2, text), (1, prose.edited(text, 1)), (5, other), (5, other), (None, text), (None, text)])
+    given = documents(
+        [(2, text), (1, prose.edited(text, 1)), (5, other), (5, other), (None, text), (None, text)]
+    )
     kept = drop_near_duplicates(given)
     assert kept.columns == given.columns
     assert sorted(str(row.doc_id) for row in kept.collect()) == ["1", "5", "None", "None"]

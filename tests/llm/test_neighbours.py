@@ -25,7 +25,9 @@ def test_recall_is_high_on_random_vectors_and_a_full_rerank_is_exact(embeddings)
     expected = list(models.nearest(vectors, range(0, 6_000, 50), 5))
     found = index.search(queries, 5, block_size=50).collect()
     assert index.shards == 2 and len(found) == len(expected)
-    assert len({(row.query_id, row.vec_id) for row in found} & {(row[0], row[2]) for row in expected}) >= 0.9 * len(expected)
+    assert len(
+        {(row.query_id, row.vec_id) for row in found} & {(row[0], row[2]) for row in expected}
+    ) >= 0.9 * len(expected)
     exact = sorted(index.search(queries, 5, rerank_share=1).collect())
     assert [row[:3] for row in exact] == [row[:3] for row in expected]
     assert [row.score for row in exact] == pytest.approx([row[3] for row in expected], abs=1e-14)
@@ -33,7 +35,9 @@ def test_recall_is_high_on_random_vectors_and_a_full_rerank_is_exact(embeddings)
 
 def test_among_very_many_equal_vectors_the_smallest_ids_win(embeddings):
     generator = np.random.default_rng(5)
-    given = embeddings((n, [1.0, 2.0, 0.3] if n % 3 == 0 else generator.normal(size=3).tolist()) for n in range(1_500))
+    given = embeddings(
+        (n, [1.0, 2.0, 0.3] if n % 3 == 0 else generator.normal(size=3).tolist()) for n in range(1_500)
+    )
     found = build_index(given, shard_size=600).search(given.where("vec_id IN (6, 900)"), 3)
     assert [row.vec_id for row in sorted(found.collect())] == [0, 3, 9, 0, 3, 6]
 

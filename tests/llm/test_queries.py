@@ -30,10 +30,14 @@ def stages_dir(tmp_path_factory):
 @pytest.fixture(scope="module")
 def result_of(spark, sample_dir, larger_sample_dir, stages_dir):
     """Starts all queries side by side, since one alone leaves most cores idle."""
-    arguments = {corpus_pipeline.run: [sample_dir, str(stages_dir)], queries.toxicity_scores: [larger_sample_dir]}
+    arguments = {
+        corpus_pipeline.run: [sample_dir, str(stages_dir)], queries.toxicity_scores: [larger_sample_dir]
+    }
     arguments |= dict.fromkeys(QUERIES, [sample_dir])
     with ThreadPoolExecutor(5) as pool:
-        started = {query: pool.submit(lambda run: rows_of(run(spark, *arguments[run])), query) for query in arguments}
+        started = {
+            query: pool.submit(lambda run: rows_of(run(spark, *arguments[run])), query) for query in arguments
+        }
         yield lambda query: started[query].result()
 
 
@@ -50,7 +54,9 @@ def texts(data):
 @pytest.fixture(scope="module")
 def tokenize(vocabulary):
     tokenizer = Tokenizer.from_file(vocabulary)
-    return lambda texts, end: {n: [*tokenizer.encode(texts[n], add_special_tokens=False).ids, end] for n in texts}
+    return lambda texts, end: {
+        n: [*tokenizer.encode(texts[n], add_special_tokens=False).ids, end] for n in texts
+    }
 
 
 def crc(ids):
@@ -63,11 +69,16 @@ def sha(data):
 
 def by_id(rows, *columns):
     assert len({row["doc_id"] for row in rows}) == len(rows)
-    return {row["doc_id"]: tuple(row[name] for name in columns) if columns[1:] else row[columns[0]] for row in rows}
+    return {
+        row["doc_id"]: tuple(row[name] for name in columns) if columns[1:] else row[columns[0]]
+        for row in rows
+    }
 
 
 def assert_packed(pieces, ids):
-    assert models.assert_gapless(pieces, "doc_id", "start", "length") == {n: len(own) for n, own in ids.items()}
+    assert models.assert_gapless(pieces, "doc_id", "start", "length") == {
+        n: len(own) for n, own in ids.items()
+    }
     assert all(row["ids_crc32"] == crc(ids[row["doc_id"]][row["start"] :][: row["length"]]) for row in pieces)
     filled = models.assert_gapless(pieces, "sequence_id", "offset", "length").values()
     assert max(filled) == 2048 and sum(filled) > 0.97 * 2048 * len(filled)
@@ -78,19 +89,25 @@ def test_near_duplicates(result_of, texts):
 
 
 def test_personal_data(result_of, texts):
-    found = by_id(result_of(queries.personal_data), "spans", "base_sha256", "n_email", "n_ip", "n_card", "n_phone")
+    found = by_id(
+        result_of(queries.personal_data), "spans", "base_sha256", "n_email", "n_ip", "n_card", "n_phone"
+    )
     assert found.keys() == texts.keys()
     for doc_id, (spans, digest, *counts) in found.items():
         base = ["{}:{}:{}".format(*span) for span in models.identifier_spans(texts[doc_id])]
         assert digest == sha(",".join(base).encode()) and set(base) <= set(spans.split(","))
-        assert counts == [sum(span.startswith(kind) for span in base) for kind in ("email", "ip", "card", "phone")]
+        assert counts == [
+            sum(span.startswith(kind) for span in base) for kind in ("email", "ip", "card", "phone")
+        ]
 
 
 def test_url_verdicts(result_of, sample_dir):
     rows = result_of(queries.url_verdicts)
     assert {row["verdict"] for row in rows} == {"allow", "block"}
     ruled = [row | {"verdict": row["rule"] and row["verdict"]} for row in rows]
-    assert_same_rows(ruled, run_sql(queries_sql.RULED_URLS, sample_dir), ["page_id", "host", "path", "rule", "verdict"])
+    assert_same_rows(
+        ruled, run_sql(queries_sql.RULED_URLS, sample_dir), ["page_id", "host", "path", "rule", "verdict"]
+    )
 
 
 def test_repeated_passages(result_of, texts):
@@ -139,7 +156,9 @@ def test_benchmark_contamination(result_of, data, texts):
     assert any(expected.values())
 
 
-def test_each_stage_of_the_pipeline_works_on_what_the_one_before_kept(result_of, stages_dir, data, texts, tokenize):
+def test_each_stage_of_the_pipeline_works_on_what_the_one_before_kept(
+    result_of, stages_dir, data, texts, tokenize
+):
     pieces = result_of(corpus_pipeline.run)
     tables = [pq.read_table(stages_dir / name) for name, _ in corpus_pipeline.STAGES[:-1]]
     assert all(table.column_names == list(data["documents"][0]) for table in tables)

@@ -8,7 +8,19 @@ from tests.llm import models
 
 CARD = "4111 1111 1111 1111"
 FRAGMENTS = [
-    "a@b.example", "_x@c.d", "@", ".", "-", " ", "+", "(", "+1 (202) 555-0100", "+12", "1.2.3.4", "256", "0007",
+    "a@b.example",
+    "_x@c.d",
+    "@",
+    ".",
+    "-",
+    " ",
+    "+",
+    "(",
+    "+1 (202) 555-0100",
+    "+12",
+    "1.2.3.4",
+    "256",
+    "0007",
     "192.0.2.255", CARD, CARD.replace(" ", "-"), "4111111111111112", "😀é", "\ufeff", "\n", "word", "9",
 ]
 
@@ -26,7 +38,13 @@ def test_identifiers_are_the_valid_leftmost_matches(documents, prose):
 
 
 def test_very_long_runs_and_very_many_matches_are_handled_whole(documents):
-    texts = ["a" * 500_000 + " a@b.c", "1 " * 200_000, "7" * 400_000 + ".1", "x@" + "y." * 100_000 + "z", "é a@b.c" * 30_000]
+    texts = [
+        "a" * 500_000 + " a@b.c",
+        "1 " * 200_000,
+        "7" * 400_000 + ".1",
+        "x@" + "y." * 100_000 + "z",
+        "é a@b.c" * 30_000,
+    ]
     assert spans_of(documents, texts) == [
         [("email", 500_001, 500_006)],
         [],
@@ -43,7 +61,9 @@ def sanitised(spark, documents):
     rows += [(n, f"the maker of harps in a town {n}") for n in range(10, 210)]
     rows += [(300, f"\ufeff😀 {CARD}@b.example, +1 202 555 0100 met JO DOE at 192.0.2.1"), (301, "Zwolle")]
     rows += [(302, None), (303, ""), (None, "x@y.example"), (304, "a@b.example"), (304, "a@b.example")]
-    taxonomy = spark.createDataFrame([("Zwolle", "a place"), ("town", "a place")], "term STRING, broader STRING")
+    taxonomy = spark.createDataFrame(
+        [("Zwolle", "a place"), ("town", "a place")], "term STRING, broader STRING"
+    )
     policy = Policy(identifiers=(*IDENTIFIERS, named_entities("name", ["Jo Doe"])))
     found = find_personal_data(documents(rows), policy, taxonomy).collect()
     assert len(found) == len(rows)
@@ -62,7 +82,9 @@ def test_overlapping_identifiers_are_all_masked(sanitised):
 
 
 def test_clean_null_and_empty_texts_stay_and_odd_ids_do_not_matter(sanitised):
-    assert [sanitised[n].sanitised for n in (301, 302, 303, 304, None)] == ["Zwolle", None, "", "[EMAIL]", "[EMAIL]"]
+    assert [sanitised[n].sanitised for n in (301, 302, 303, 304, None)] == [
+        "Zwolle", None, "", "[EMAIL]", "[EMAIL]"
+    ]
     assert not any(sanitised[n].spans for n in (*range(10, 210), 301, 302, 303))
 
 

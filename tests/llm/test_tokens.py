@@ -34,7 +34,9 @@ def encode(vocabulary):
 
 @pytest.fixture
 def rows(prose):
-    texts = [prose.text(prose.randint(1, 60)) for _ in range(150)] + [None, "", " ", "a " * 63, prose.text(9_000)]
+    texts = [prose.text(prose.randint(1, 60)) for _ in range(150)] + [
+        None, "", " ", "a " * 63, prose.text(9_000)
+    ]
     return list(zip(prose.sample(range(-500, 500), len(texts)), texts, strict=True))
 
 
@@ -67,7 +69,9 @@ def test_every_item_goes_to_the_tightest_open_sequence(case):
 
 def test_sequences_hold_every_id_once_and_cut_only_overlong_documents(documents, rows, vocabulary, encode):
     placed = pack_pieces(cut_pieces(documents(rows), vocabulary, END, 64), 64, pieces_per_group=400)
-    pieces, sequences = placed.collect(), {row.sequence_id: row for row in assemble_sequences(placed, 7, 64).collect()}
+    pieces, sequences = placed.collect(), {
+        row.sequence_id: row for row in assemble_sequences(placed, 7, 64).collect()
+    }
     expected = {doc_id: encode(text) for doc_id, text in rows}
     assert assert_gapless(pieces, "doc_id", "start", "length") == {n: len(ids) for n, ids in expected.items()}
     filled = assert_gapless(pieces, "sequence_id", "offset", "length")
@@ -104,7 +108,9 @@ def test_a_store_of_several_shards_reads_back_in_id_order(spark, rows, vocabular
     session, path = spark.newSession(), str(tmp_path)
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     in_order = [(None, "no id"), *sorted([*rows, rows[0]], key=lambda row: row[0])]
-    given_rows = session.createDataFrame(in_order[::-1], "doc_id BIGINT, text STRING").selectExpr("*", "0 AS shard")
+    given_rows = session.createDataFrame(
+        in_order[::-1], "doc_id BIGINT, text STRING"
+    ).selectExpr("*", "0 AS shard")
     write_token_store(given_rows, path, vocabulary, END, layout, block_size=50)
     stored = sorted(read_token_store(session, path).collect(), key=lambda row: row.start)
     assert [(row.doc_id, ids_in(row.ids)) for row in stored] == [(n, encode(text)) for n, text in in_order]
@@ -114,7 +120,9 @@ def test_a_store_of_several_shards_reads_back_in_id_order(spark, rows, vocabular
     assert assert_gapless(index, "store", "start", "n_ids") == {0: stored[-1].start + stored[-1].n_tokens}
     assert 1 < len({row.shard for row in index}) < len(index)
     wanted = range(stored[40].start + 1, stored[60].start + 1)
-    assert sorted(read_token_store(session, path, wanted).collect(), key=lambda row: row.start) == stored[40:61]
+    assert sorted(
+        read_token_store(session, path, wanted).collect(), key=lambda row: row.start
+    ) == stored[40:61]
     assert read_token_store(session, path, range(10**9, 10**10)).collect() == []
 
 

@@ -10,7 +10,12 @@ from pagestrata.llm.voters import SEED_VOTERS, Panel, Voter
 
 
 def test_voters_match_words_stems_phrases_and_patterns():
-    voters = [Voter("word", ["Jerk"]), Voter("stem", ["jerk*"]), Voter("phrase", ["get lost"]), Voter("loud", pattern="!!")]
+    voters = [
+        Voter("word", ["Jerk"]),
+        Voter("stem", ["jerk*"]),
+        Voter("phrase", ["get lost"]),
+        Voter("loud", pattern="!!"),
+    ]
     texts = ["JERK.", "jerky", "ajerk jer", "just get", "lost", "Get, lost!!", ""]
     assert Panel(voters).votes(pa.array(texts)).tolist() == [0b11, 0b10, 0, 0, 0, 0b1100, 0]
 
@@ -31,12 +36,19 @@ def test_the_label_model_recovers_accuracies_and_does_not_count_an_echo_twice():
 
 
 def mistakes(model, given, toxic):
-    return {row.doc_id for row in model.score(given).collect() if (row.score >= THRESHOLD) != (row.doc_id in toxic)}
+    return {
+        row.doc_id
+        for row in model.score(given).collect()
+        if (row.score >= THRESHOLD) != (row.doc_id in toxic)
+    }
 
 
 def test_without_labels_the_classifier_gives_weight_to_a_word_that_no_voter_knows(documents, prose):
     insults = ["idiot", "pathetic", "scum", "shut up"]
-    rows = [(n, f"{prose.text(30)} {' '.join(prose.sample(insults, 2))} {'grobnak' * (n % 3 > 0)}") for n in range(90)]
+    rows = [
+        (n, f"{prose.text(30)} {' '.join(prose.sample(insults, 2))} {'grobnak' * (n % 3 > 0)}")
+        for n in range(90)
+    ]
     rows += [(n, prose.text(30) + prose.choice(["", "", "!!!"])) for n in range(100, 700)]
     model = train_toxicity_model(documents(rows))
     assert mistakes(model, documents(rows), range(100)) == set()
@@ -46,7 +58,9 @@ def test_without_labels_the_classifier_gives_weight_to_a_word_that_no_voter_know
 
 def test_lexicons_of_an_unknown_language_are_mined_from_a_bounded_sample(spark, documents, prose):
     def text(number):
-        return prose.text(40) + (f" {prose.choice(['zhurk', 'vólmo'])}{prose.text(1)} x" if number % 8 == 0 else "")
+        return prose.text(40) + (
+            f" {prose.choice(['zhurk', 'vólmo'])}{prose.text(1)} x" if number % 8 == 0 else ""
+        )
 
     copied = prose.text(40)
     rows = [(n, text(n)) for n in range(1_200)] + [(8 * n, f"{copied} zhurka") for n in range(200, 400)]
@@ -55,7 +69,9 @@ def test_lexicons_of_an_unknown_language_are_mined_from_a_bounded_sample(spark,
     model = train_toxicity_model(documents(rows), labels, Training(sample_size=600))
     assert len(model.voters) > len(SEED_VOTERS)
 
-    odd = [(-1, copied), (-2, None), (-3, ""), (-3, ""), (None, "zhurk"), (-8, f"{prose.text(40_000)} ZHURKEN")]
+    odd = [
+        (-1, copied), (-2, None), (-3, ""), (-3, ""), (None, "zhurk"), (-8, f"{prose.text(40_000)} ZHURKEN")
+    ]
     given = documents(rows + odd)
     assert mistakes(model, given, {None, *range(-8, 4_000, 8)}) == set()
     kept = model.drop_toxic(documents(odd))

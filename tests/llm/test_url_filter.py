@@ -12,7 +12,9 @@ BLOCK_EVERYTHING = UrlModel(np.ones(9))
 
 @pytest.fixture
 def urls(spark):
-    return lambda *listed: spark.createDataFrame([(url, "mine", "mine") for url in listed], "url STRING, host STRING, features STRING")
+    return lambda *listed: spark.createDataFrame(
+        [(url, "mine", "mine") for url in listed], "url STRING, host STRING, features STRING"
+    )
 
 
 def test_the_longest_fitting_rule_decides_and_the_model_the_rest(urls):
@@ -42,13 +44,21 @@ def test_the_model_is_accurate_on_held_out_and_unseen_addresses(spark, urls):
     examples, held_out = starter_examples(spark), "pmod(hash(url), 4) = 0"
     model = train_url_model(examples.where(f"NOT {held_out}"))
     judged = judge_urls(examples.where(held_out), model)
-    accuracy = dict(judged.selectExpr("blocked", "int(blocked = (verdict = 'block'))").groupBy("blocked").avg().collect())
+    accuracy = dict(
+        judged.selectExpr("blocked", "int(blocked = (verdict = 'block'))").groupBy("blocked").avg().collect()
+    )
     assert min(accuracy[True], accuracy[False]) > 0.9
-    unseen = urls("http://luckycasino.invalid/a", "http://buy-viagra.invalid/", "http://lindqvist.invalid/cv", None)
-    assert [row.verdict for row in judge_urls(unseen, model).collect()] == ["block", "block", "allow", "allow"]
+    unseen = urls(
+        "http://luckycasino.invalid/a", "http://buy-viagra.invalid/", "http://lindqvist.invalid/cv", None
+    )
+    assert [row.verdict for row in judge_urls(unseen, model).collect()] == [
+        "block", "block", "allow", "allow"
+    ]
 
 
 def test_without_labels_nothing_is_blocked(spark, urls):
     model = train_url_model(spark.createDataFrame([("http://a.test/", None)], "url STRING, blocked BOOLEAN"))
-    assert judge_urls(urls("http://a.test/"), model).select("verdict", "block_score").collect() == [("allow", 0.5)]
+    assert judge_urls(urls("http://a.test/"), model).select("verdict", "block_score").collect() == [
+        ("allow", 0.5)
+    ]
     assert judge_urls(urls(), model).collect() == []

@@ -13,7 +13,9 @@ from pagestrata.llm.warc import Archive, read_warc_files, split_records
 NOON = datetime(2020, 5, 1, 12, tzinfo=UTC)
 LARGE = "é" * 48 + "\r\n\r\n"
 PAGES = [
-    (7, "http://a.test/7", LARGE), (3, "http://a.test/3", LARGE), (9, "http://a.test/\r\nWARC-Type: x", LARGE),
+    (7, "http://a.test/7", LARGE),
+    (3, "http://a.test/3", LARGE),
+    (9, "http://a.test/\r\nWARC-Type: x", LARGE),
     (7, "http://a.test/7", LARGE), (None, "http://a.test/", LARGE), (10, None, "x" * 99), (11, "", "x" * 99),
     (12, "u", None), (13, "u", ""), (14, "u", "WARC/1.1\r\nWARC-Type: revisit\r\n\r\n" * 100_000),
 ]
@@ -41,14 +43,20 @@ def test_later_copies_of_a_large_payload_are_revisits_and_all_read_back_whole(ar
     assert len(captures) == len(PAGES)
     for row in captures:
         body = bodies[row.page_id]
-        assert (row.payload, row.payload_bytes, row.payload_digest) == (body, len(body), hashlib.sha256(body).hexdigest())
-        assert (row.record_type, row.refers_to) == (("revisit", 3) if row.page_id in (7, 9) else ("response", None))
+        assert (row.payload, row.payload_bytes, row.payload_digest) == (
+            body, len(body), hashlib.sha256(body).hexdigest()
+        )
+        assert (row.record_type, row.refers_to) == (
+            ("revisit", 3) if row.page_id in (7, 9) else ("response", None)
+        )
     assert pq.read_table(f"{archive.path}/payloads").num_rows == len(set(bodies.values()))
 
 
 def test_exported_files_are_well_formed_and_import_to_the_same_records(spark, archive, tmp_path):
     archive.export(str(tmp_path / "files"))
-    assert all(gzip.decompress(file.read_bytes())[:5] in (b"WARC/", b"") for file in tmp_path.glob("files/*.gz"))
+    assert all(
+        gzip.decompress(file.read_bytes())[:5] in (b"WARC/", b"") for file in tmp_path.glob("files/*.gz")
+    )
     copy = Archive(spark, str(tmp_path / "copy"))
     copy.add_records(read_warc_files(spark, str(tmp_path / "files")))
     assert records_of(copy) == records_of(archive)
@@ -70,7 +78,9 @@ def test_foreign_records_keep_their_bytes_and_share_stored_payloads(spark, tmp_p
 def test_a_changed_payload_is_noticed_when_it_is_read_or_added_again(spark, archive, tmp_path):
     # A copy of the archive whose payloads are damaged on purpose.
     stored = pq.read_table(f"{archive.path}/payloads")
-    damaged = pa.table({"digest": stored["digest"], "checksum": [0] * len(stored), "payload": [b"?"] * len(stored)})
+    damaged = pa.table(
+        {"digest": stored["digest"], "checksum": [0] * len(stored), "payload": [b"?"] * len(stored)}
+    )
     pq.write_to_dataset(damaged, tmp_path / "payloads")
     pq.write_to_dataset(pq.read_table(f"{archive.path}/headers"), tmp_path / "headers")
     with pytest.raises(Exception, match="no intact payload"):
