@@ -61,7 +61,8 @@ class BlockFormat:
     def grouped(self, blocks: DataFrame) -> GroupedData:
         """The packed rows, grouped by bucket."""
         for wide, narrow in itertools.pairwise(self._range_widths()):
-            salted = blocks.selectExpr("*", f"pmod(xxhash64(block), {wide}) AS salt")
+            # A task that is run again yields the same records, but maybe not the same blocks.
+            salted = blocks.selectExpr("*", f"spark_partition_id() % {wide} AS salt")
             blocks = self._repack(salted.groupBy("bucket", "salt"), narrow)
         return blocks.groupBy("bucket")
 
