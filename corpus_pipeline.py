@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagestrata.llm.decontamination import drop_contaminated
 from pagestrata.llm.near_duplicates import drop_near_duplicates
-from pagestrata.llm.packing import cut_pieces, pack_pieces
+from pagestrata.llm.packing import pack_documents
 from pagestrata.llm.queries import PACKING_END_ID, read_input, training_labels, vocabulary_path
 from pagestrata.llm.sanitisation import sanitise
 from pagestrata.llm.toxicity import train_toxicity_model
@@ -41,8 +41,7 @@ def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document, with its token ids, their checksum and its place in a sequence."""
-    placed = pack_pieces(cut_pieces(docs, vocabulary_path(), PACKING_END_ID))
-    return with_columns(placed, ids_crc32="crc32(ids)")
+    return with_columns(pack_documents(docs, vocabulary_path(), PACKING_END_ID), ids_crc32="crc32(ids)")
 
 
 STAGES = [

@@ -26,7 +26,7 @@ from pagestrata.llm.corpus import without_ids
 from pagestrata.llm.shingles import HOT_SHINGLE_COUNT, Vector, map_vectors
 from pagestrata.llm.weighted_minhash import band_keys, weighted_samples
 from pagestrata.operators.joins import lookup
-from pagestrata.scratch import materialize
+from pagestrata.scratch import materialize, materialize_counted
 from pagestrata.sqltext import sql, union_all
 
 _SKETCHES = pa.schema(
@@ -82,7 +82,9 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """
     kept = without_ids(documents, materialize(_duplicates(documents, similarity).select("doc_id")))
     repeated = documents.groupBy("doc_id").count().where("count > 1 AND doc_id IS NOT NULL")
-    repeated = materialize(repeated.select("doc_id"))
+    repeated, count = materialize_counted(repeated.select("doc_id"))
+    if not count:
+        return kept
     once = sql(
         """SELECT row.* FROM (SELECT min_by(struct(kept.*), coalesce(kept.text, '')) AS row
                               FROM $kept kept SEMI JOIN $repeated ids ON kept.doc_id = ids.doc_id

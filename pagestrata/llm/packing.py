@@ -1,8 +1,8 @@
 """Packing documents into training sequences by best-fit decreasing.
 
 Only documents longer than a sequence are cut, and then into full sequences and one remainder (Ding et
-al., "Fewer truncations improve language modeling", 2024). Use :func:`cut_pieces`, :func:`pack_pieces`
-and :func:`assemble_sequences` in turn. Ids are held as little-endian unsigned 32-bit integers.
+al., "Fewer truncations improve language modeling", 2024). Use :func:`pack_documents`, and then
+:func:`assemble_sequences`. Ids are held as little-endian unsigned 32-bit integers.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagestrata.llm.arrays import binary_column, owners, ranges
-from pagestrata.llm.corpus import texts_of
+from pagestrata.llm.corpus import measure, texts_of
 from pagestrata.llm.tokens import batch_encoder
 from pagestrata.scratch import materialize_counted
 from pagestrata.sqltext import sql, with_columns
@@ -25,6 +25,16 @@ SEQUENCE_LENGTH = 2048
 PIECES_PER_GROUP = 16_384
 
 
+def pack_documents(
+    documents: DataFrame, tokenizer_path: str, end_id: int, sequence_length: int = SEQUENCE_LENGTH
+) -> DataFrame:
+    """The documents' pieces with their ids and places: :func:`cut_pieces`, then :func:`pack_pieces`."""
+    count, size = measure(documents)
+    pieces = cut_pieces(documents, tokenizer_path, end_id, sequence_length)
+    # A token takes at least a byte, so this never underestimates the groups.
+    return pack_pieces(pieces, sequence_length, expected_pieces=count + size // sequence_length)
+
+
 def cut_pieces(
     documents: DataFrame, tokenizer_path: str, end_id: int, sequence_length: int = SEQUENCE_LENGTH
 ) -> DataFrame:
@@ -49,16 +59,22 @@ def cut_pieces(
 
 
 def pack_pieces(
-    pieces: DataFrame, sequence_length: int = SEQUENCE_LENGTH, pieces_per_group: int = PIECES_PER_GROUP
+    pieces: DataFrame,
+    sequence_length: int = SEQUENCE_LENGTH,
+    pieces_per_group: int = PIECES_PER_GROUP,
+    expected_pieces: int | None = None,
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there; other columns pass through.
 
     Pieces are dealt at random into groups of about ``pieces_per_group``, which are packed side by side.
     Every group sees the corpus's mix of lengths, so this adds next to no padding. Pieces of equal length
-    are placed by ``doc_id`` and ``start``. Sequence ids are unique but may have gaps.
+    are placed by ``doc_id`` and ``start``. Sequence ids are unique but may have gaps. Unless their
+    ``expected_pieces`` is given, the pieces are written once to count them.
     """
-    pieces, count = materialize_counted(pieces.drop("sequence_id", "offset"))
-    groups = max(1, math.ceil(count / pieces_per_group))
+    pieces = pieces.drop("sequence_id", "offset")
+    if expected_pieces is None:
+        pieces, expected_pieces = materialize_counted(pieces)
+    groups = max(1, math.ceil(expected_pieces / pieces_per_group))
     order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
 
     def pack(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
