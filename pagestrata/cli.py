@@ -12,19 +12,18 @@ from pagestrata.entities import COUNTRY, ENTITIES
 from pagestrata.functions.urls import SITE_ROOT
 from pagestrata.operators.entries import of_entities
 from pagestrata.operators.integrity import violations
-from pagestrata.operators.retry_batches import DEFAULT_BATCH_SIZE
 from pagestrata.operators.run_events import newest_first
-from pagestrata.plans.jobs import JobOptions, replay_documents, run_jobs
-from pagestrata.plans.load import load_envelopes
-from pagestrata.plans.repair import repair_warehouse
+from pagestrata.plans.jobs import JobOptions, load_in_turn, replay_documents, run_jobs, run_offline
+from pagestrata.plans.repair import open_repaired, repair_warehouse, report_violations
 from pagestrata.plans.retries import drain_queue
 from pagestrata.plans.runs import logged_run
-from pagestrata.queries.catalog import QUERIES
+from pagestrata.queries.catalog import QUERIES, WRITING_QUERIES
 from pagestrata.schemas import ENTRY, ENVELOPE, ddl
 from pagestrata.scratch import scratch_space
 from pagestrata.session import build_session
 from pagestrata.sources.documents import read_document_folder
-from pagestrata.sources.inputs import read_crawl, read_stored_tables
+from pagestrata.sources.inputs import read_cached_crawl, read_crawl, read_stored_tables
+from pagestrata.sources.page_store import PageStore
 from pagestrata.sources.warehouse import Warehouse
 from pagestrata.streaming.crawl import FetchStates, PersonRecords, ThrottleHours
 from pagestrata.streaming.envelopes import LayerLoad, RetryQueues
@@ -46,38 +45,44 @@ _STREAM_JOBS = {
 
 def run(spark: SparkSession, args: Arguments) -> None:
     """Run the entity jobs, from crawled pages to the silver layer."""
-    options = JobOptions(args.limit, args.replay, args.batch_size, args.max_attempts, args.only_new)
     crawl = read_crawl(spark, args.crawl, args.site_root)
+    store = PageStore.open(args.page_store, crawl.pages) if args.page_store else None
+    options = JobOptions(args.limit, args.replay, args.batch_size, args.max_attempts, args.only_new, store)
     entities = [_ENTITIES[name] for name in args.only]
     countries = None
     if args.listings:
         countries = of_entities(spark.read.schema(ddl(ENTRY)).parquet(args.listings), [COUNTRY])
-    run_jobs(Warehouse.open(spark, args.warehouse), crawl, entities, options, countries)
+    run_jobs(_open_for_loading(spark, args), crawl, entities, options, countries)
+
+
+def offline(spark: SparkSession, args: Arguments) -> None:
+    """Load the countries from a folder of cached HTML files, and list their persons and weapons."""
+    run_offline(_open_for_loading(spark, args), read_cached_crawl(spark, args.pages, args.site_root))
 
 
 def retry(spark: SparkSession, args: Arguments) -> None:
-    """Retry one batch of each queue against the crawler's newest fetches."""
+    """Retry each queue against the crawler's newest fetches."""
     crawl = read_crawl(spark, args.crawl, args.site_root)
-    with logged_run(Warehouse.open(spark, args.warehouse), "retry") as logged:
+    store = PageStore.open(args.page_store, crawl.pages) if args.page_store else None
+    with logged_run(_open_for_loading(spark, args), "retry") as logged:
         for name in args.only:
-            drain_queue(logged, _ENTITIES[name], crawl, args.batch_size, args.max_attempts)
+            drain_queue(logged, _ENTITIES[name], crawl, args.batch_size, args.max_attempts, store)
 
 
 def load(spark: SparkSession, args: Arguments) -> None:
-    """Load a Parquet table of envelopes."""
-    with logged_run(Warehouse.open(spark, args.warehouse), "load") as logged:
-        load_envelopes(logged, spark.read.schema(ddl(ENVELOPE)).parquet(args.envelopes))
+    """Load a Parquet table of envelopes: countries, then persons, then weapons."""
+    load_in_turn(_open_for_loading(spark, args), spark.read.schema(ddl(ENVELOPE)).parquet(args.envelopes))
 
 
 def replay(spark: SparkSession, args: Arguments) -> None:
     """Load a folder of saved envelope documents of one entity."""
     documents = read_document_folder(spark, args.documents, _ENTITIES[args.entity])
-    replay_documents(Warehouse.open(spark, args.warehouse), documents)
+    replay_documents(_open_for_loading(spark, args), documents)
 
 
 def repair(spark: SparkSession, args: Arguments) -> None:
-    """Write a repaired copy of stored tables as a new warehouse."""
-    repair_warehouse(spark, read_stored_tables(spark, args.source), args.warehouse)
+    """Write a repaired copy of stored tables as a new warehouse, and report the rules still broken."""
+    report_violations(repair_warehouse(spark, read_stored_tables(spark, args.source), args.warehouse))
 
 
 def check(spark: SparkSession, args: Arguments) -> int:
@@ -109,7 +114,8 @@ def obsolete(spark: SparkSession, args: Arguments) -> None:
 
 def query(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made query; write its result as Parquet, or show its first rows."""
-    result = QUERIES[args.name](spark, args.tables)
+    kept = {"output": args.keep} if args.name in WRITING_QUERIES else {}
+    result = QUERIES[args.name](spark, args.tables, **kept)
     if args.output:
         result.write.parquet(args.output)
     else:
@@ -124,6 +130,12 @@ def stream(spark: SparkSession, args: Arguments) -> None:
     job.start(args.inbox, args.files_per_batch, **trigger).awaitTermination()
 
 
+def _open_for_loading(spark: SparkSession, args: Arguments) -> Warehouse:
+    if args.repair_from:
+        return open_repaired(spark, read_stored_tables(spark, args.repair_from), args.warehouse)
+    return Warehouse.open(spark, args.warehouse)
+
+
 def build_parser() -> argparse.ArgumentParser:
     """The commands and their options."""
     parser = argparse.ArgumentParser(prog="pagestrata", description=__doc__)
@@ -133,6 +145,8 @@ def build_parser() -> argparse.ArgumentParser:
         options = commands.add_parser(command.__name__, help=command.__doc__)
         if on_warehouse:
             options.add_argument("--warehouse", required=True, help="the warehouse's folder")
+        if command in (run, offline, retry, load, replay):
+            options.add_argument("--repair-from", help="first make the warehouse from these old tables")
         options.set_defaults(command=command)
         return options
 
@@ -145,9 +159,12 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--crawl", required=True, help="folder of site_pages and fetch_attempts")
         options.add_argument("--site-root", default=SITE_ROOT)
         options.add_argument("--only", nargs="+", choices=_ENTITIES, default=list(_ENTITIES))
-        options.add_argument("--batch-size", type=int, default=DEFAULT_BATCH_SIZE, help="queue rows")
-        options.add_argument("--whole-queue", dest="batch_size", action="store_const", const=None)
+        options.add_argument("--batch-size", type=int, help="retry only this many rows of a queue")
+        options.add_argument("--page-store", help="folder of a page store to use and keep current")
         options.add_argument("--max-attempts", type=int, help="skip rows that failed this often")
+    cached = add(offline)
+    cached.add_argument("--pages", required=True, help="folder of HTML files")
+    cached.add_argument("--site-root", default=SITE_ROOT)
     add(load).add_argument("--envelopes", required=True, help="path of the Parquet table")
     documents = add(replay)
     documents.add_argument("--documents", required=True, help="folder of JSON files")
@@ -160,7 +177,8 @@ def build_parser() -> argparse.ArgumentParser:
     ready_made = add(query, on_warehouse=False)
     ready_made.add_argument("name", choices=QUERIES, metavar="NAME", help="one of: %(choices)s")
     ready_made.add_argument("--tables", required=True, help="folder of the input tables")
-    ready_made.add_argument("--output", help="a path that does not exist yet")
+    ready_made.add_argument("--output", help="where to write the result; a path that does not exist yet")
+    ready_made.add_argument("--keep", help="folder in which to keep the tables and files that it writes")
     streaming = add(stream, on_warehouse=False)
     streaming.add_argument("job", choices=_STREAM_JOBS)
     streaming.add_argument("--inbox", required=True, help="folder in which files arrive")

@@ -39,6 +39,11 @@ class Entity:
     bronze: Mapping[str, str]
     silver: Mapping[str, str]
 
+    @property
+    def queue_key(self) -> tuple[str, str]:
+        """The columns of its queue's unique key. A queued country names its section, others its id."""
+        return self.link_column, "id_alliance" if self.is_child else "section"
+
     def table(self, stage: str) -> str:
         """The name of its raw, bronze, silver or retry table."""
         return f"{stage}_{self.plural}"

@@ -20,3 +20,8 @@ def parse_object(text: str, data_type: str) -> str:
     """
     wrapped = f"from_json(concat('[', {text}, ',null]'), 'ARRAY<{data_type}>', {_STRICT})"
     return let("items", wrapped, "IF(size(items) = 2, items[0], NULL)")
+
+
+def has_details(payload: str) -> str:
+    """Whether a raw row's payload is a JSON object whose ``details`` is an object, even an empty one."""
+    return f"({parse_object(payload, 'STRUCT<details STRUCT<name STRING>>')}.details IS NOT NULL)"

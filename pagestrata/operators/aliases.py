@@ -58,13 +58,14 @@ def with_group_label(spellings: DataFrame, id_column: str) -> DataFrame:
 def component_labels(edges: DataFrame, depth: int = 0) -> DataFrame:
     """A ``label`` for each ``node`` on an edge from ``a`` to ``b``: one node of its component.
 
-    While the graph is large, every node merges into the neighbour with the lowest hash. That shrinks
-    any graph, a long chain included, by a constant factor in expectation (Bögeholz, Brand and Todor,
-    "In-database connected component analysis", 2020). What is left is connected in memory.
+    At least once, and for as long as the graph is large, every node merges into the neighbour with the
+    lowest hash. That shrinks any graph, a long chain included, by a constant factor in expectation
+    (Bögeholz, Brand and Todor, "In-database connected component analysis", 2020). What is left is
+    connected in memory.
     """
     undirected = edges.where("a != b").selectExpr("alliance", "least(a, b) a", "greatest(a, b) b")
     edges, size = materialize_counted(undirected.distinct())
-    if size <= LOCAL_EDGE_LIMIT:
+    if depth and size <= LOCAL_EDGE_LIMIT:
         return _connect_in_memory(edges)
     merges = materialize(
         sql(

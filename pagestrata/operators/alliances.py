@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from pagestrata.functions.text import strip_to_empty
 from pagestrata.operators.joins import lookup
 from pagestrata.operators.ordering import number_rows
 from pagestrata.sqltext import quote, sql
@@ -28,7 +29,12 @@ def with_alliance_id(rows: DataFrame, alliances: DataFrame) -> DataFrame:
 
 
 def with_alliance_name(rows: DataFrame, alliances: DataFrame) -> DataFrame:
-    """Add the ``alliance`` that each row's ``id_alliance`` names; null for an id that is unknown."""
+    """Add the ``alliance`` that each row's ``id_alliance`` names; null for an id that is unknown.
+
+    Queued countries have no such id. Their alliance is their trimmed ``section``.
+    """
+    if "id_alliance" not in rows.columns:
+        return rows.selectExpr("*", f"{strip_to_empty('section')} AS alliance")
     return lookup(rows, _pairs(alliances), ["id_alliance"])
 
 

@@ -76,19 +76,20 @@ def backfill_from_above(rows: DataFrame, above: DataFrame, via: str) -> DataFram
 
 
 def backfill_queue(queue: DataFrame, raw: DataFrame, entity: Entity) -> DataFrame:
-    """Fill a queue's ``id_alliance``, then its ``raw_id``, then its ``country_id``, from raw."""
-    slot = [entity.link_column, "id_alliance"]
+    """Fill a queue's ``id_alliance``, then its ``raw_id``, then its ``country_id``, from raw.
+
+    Queued countries have only a ``raw_id``; their raw rows must bring their alliance's name as ``section``.
+    """
+    slot = entity.queue_key
     oldest = sql(f"SELECT {', '.join(slot)}, min(id) AS raw_id FROM $raw GROUP BY ALL", raw=raw)
+    if not entity.is_child:
+        return _where_lacking(queue, ["raw_id"], lambda rows: _fill(rows, oldest, slot))
 
     def fill(rows: DataFrame) -> DataFrame:
         rows = _fill(rows, raw.selectExpr("id AS raw_id", "id_alliance"), ["raw_id"])
-        rows = _fill(rows, oldest, slot)
-        if entity.is_child:
-            rows = _fill(rows, raw.selectExpr("id AS raw_id", "country_id"), ["raw_id"])
-        return rows
+        return _fill(_fill(rows, oldest, slot), raw.selectExpr("id AS raw_id", "country_id"), ["raw_id"])
 
-    columns = [name for name in ("id_alliance", "raw_id", "country_id") if name in queue.columns]
-    return _where_lacking(queue, columns, fill)
+    return _where_lacking(queue, ["id_alliance", "raw_id", "country_id"], fill)
 
 
 def _fill(rows: DataFrame, source: DataFrame, on: Sequence[str]) -> DataFrame:

@@ -2,12 +2,12 @@
 
 Choices among copies and fetches are made on ids alone. A page is then named by its ``source``,
 'store' or 'fetch', and its ``page_ref``, the id of the stored copy or of the successful attempt.
-Only the chosen pages are read, each once, however many entries point to it.
+The chosen pages are parsed where they are read, each once, however many entries point to it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -29,13 +29,13 @@ from pagestrata.operators.fetches import (
     settled_by_url,
     successful_bodies,
 )
-from pagestrata.operators.joins import lookup
-from pagestrata.operators.ordering import first_per_key
+from pagestrata.operators.joins import lookup, sieve
 from pagestrata.operators.partitions import spread
 from pagestrata.sqltext import quote, sql, union_all, with_columns
 
 NOT_FETCHED = "not fetched"
 PAGE_KEY = ("page_ref", "source")
+IS_INDEX = f"{link_path('url')} = {quote(INDEX_PATH)}"
 
 
 @dataclass(frozen=True)
@@ -67,22 +67,23 @@ class Crawl:
             return self
         return replace(self, pages=self.pages.where("kind = 'country'"))
 
-    def read(self, wanted: DataFrame) -> DataFrame:
-        """Add ``html`` to distinct rows that each name a page."""
-        stored = sql(
-            """SELECT w.*, p.html FROM $pages p
-               JOIN $wanted w ON w.source = 'store' AND w.page_ref = p.page_id""",
-            wanted=wanted,
+    def scan(self, wanted: DataFrame, /, **flags: str) -> DataFrame:
+        """The key and ``html`` of the pages that ``wanted`` names, in the tasks that read them.
+
+        No page is shuffled. In return a few others come along, and a repeated attempt comes again. So
+        parse them here, then drop repeats and join on the key. ``flags`` are as for :func:`.joins.sieve`.
+        """
+        pages = sql(
+            """SELECT page_id AS page_ref, 'store' AS source, html FROM $pages
+               UNION ALL SELECT attempt_id, 'fetch', html FROM $bodies""",
             pages=self.pages,
-        )
-        fetched = sql(
-            """SELECT w.*, a.html FROM $bodies a
-               JOIN $wanted w ON w.source = 'fetch' AND w.page_ref <=> a.attempt_id""",
-            wanted=wanted,
             bodies=successful_bodies(self.attempts),
         )
-        once = first_per_key(fetched, wanted.columns, "page_ref")
-        return spread(stored.unionByName(once), self.pages, self.attempts)
+        return spread(sieve(pages, wanted, PAGE_KEY, **flags), self.pages, self.attempts)
+
+    def read(self, wanted: DataFrame) -> DataFrame:
+        """Add ``html`` to rows that each name a page, for jobs that copy pages rather than parse them."""
+        return lookup(wanted, self.scan(wanted).dropDuplicates(PAGE_KEY), PAGE_KEY, "inner")
 
     def page_lengths(self) -> DataFrame:
         """The length of every stored or fetched page, as ``html_chars``."""
@@ -96,10 +97,14 @@ class Crawl:
         )
 
 
-def current_pages(pages: DataFrame) -> DataFrame:
-    """The newest stored copy of each page."""
+def from_current_pages(pages: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``parse`` finds on the newest stored copy of each page. It must keep ``page_id``.
+
+    Older copies are sieved out before parsing, and the few that slip through are dropped afterwards.
+    """
     newest = sql("SELECT max(page_id) AS page_id FROM $pages GROUP BY kind, url", pages=pages)
-    return lookup(pages, newest, ["page_id"], "semi")
+    parsed = parse(spread(sieve(pages, newest, ["page_id"]), pages))
+    return lookup(parsed, newest, ["page_id"], "semi")
 
 
 def distinct_links(entries: DataFrame) -> DataFrame:
@@ -170,6 +175,30 @@ def with_recovered_pages(located: DataFrame, recovered: DataFrame) -> DataFrame:
     ).drop("recovered")
 
 
+def with_first_fetch(links: DataFrame, order: str) -> DataFrame:
+    """Add each located country link's ``slug``, and that slug's ``first_fetch`` if any link got one.
+
+    It is the ``page_ref`` of the successful fetch that is lowest in ``order``, with that ``place``.
+    """
+    links = with_columns(links, slug=link_slug("link"))
+    firsts = sql(
+        f"""SELECT slug, min(struct({order} AS place, page_ref)) AS first_fetch FROM $links
+            WHERE source = 'fetch' AND error IS NULL GROUP BY slug""",
+        links=links,
+    )
+    return lookup(links, firsts, ["slug"])
+
+
+def with_filled_pages(located: DataFrame) -> DataFrame:
+    """Let the page that was first fetched for a slug serve every located link with that slug."""
+    return with_columns(
+        with_first_fetch(located, "first_seq"),
+        source="IF(first_fetch IS NULL, source, 'fetch')",
+        error="IF(first_fetch IS NULL, error, NULL)",
+        page_ref="coalesce(first_fetch.page_ref, page_ref)",
+    ).drop("slug", "first_fetch")
+
+
 def page_coverage(entries: DataFrame, located: DataFrame, *, force: bool = False) -> DataFrame:
     """Classify each linked country entry, in list order, as 'cached', 'fetched' or 'error'.
 
@@ -177,45 +206,59 @@ def page_coverage(entries: DataFrame, located: DataFrame, *, force: bool = False
     the first entry that gets it from the crawl, and as cached for all later entries of its slug.
     With ``force`` nothing is taken from the cache, so each entry fares as its own fetch did.
     """
-    links = with_columns(located, slug=link_slug("link"))
-    first_fetch = sql(
-        """SELECT slug, min(first_seq) AS fetched_for FROM $links
-           WHERE source = 'fetch' AND error IS NULL GROUP BY slug""",
-        links=links,
-    )
-    listed = lookup(
-        linked_entries(entries).select("seq", "link"), lookup(links, first_fetch, ["slug"]), ["link"]
-    )
-    state = """CASE WHEN source = 'store' OR seq > fetched_for THEN 'cached'
-                    WHEN seq = fetched_for THEN 'fetched' ELSE 'error' END"""
+    links = with_first_fetch(located, "first_seq")
+    listed = lookup(linked_entries(entries).select("seq", "link"), links, ["link"])
+    state = """CASE WHEN source = 'store' OR seq > first_fetch.place THEN 'cached'
+                    WHEN seq = first_fetch.place THEN 'fetched' ELSE 'error' END"""
     if force:
         state = "IF(error IS NULL, 'fetched', 'error')"
     return listed.selectExpr("seq", "slug", "url", *PAGE_KEY, "decided_at", f"{state} AS state")
 
 
+def newest_successes(crawl: Crawl) -> DataFrame:
+    """Per ``url``, the key and ``decided_at`` of the page that its newest successful fetch brought."""
+    return sql(
+        """SELECT url, newest.attempt_id AS page_ref, 'fetch' AS source, newest.decided_at
+           FROM (SELECT url, max(struct(fetch_id, attempt_id, decided_at)) AS newest
+                 FROM $fetches WHERE outcome = 'ok' GROUP BY url)""",
+        fetches=decide_fetches(crawl.attempts.where(f"NOT {crawl.policy.retried}"), crawl.policy),
+    )
+
+
 def plan_refresh(crawl: Crawl, *, force: bool = False) -> DataFrame:
     """Per address, the copy that the store should hold, and whether it is added, replaced or kept.
 
     Index pages change as the site grows, so their newest fetch replaces them. Other pages are only
-    added, unless ``force`` is set.
+    added, unless ``force`` is set. An added page takes the commonest ``kind`` of the stored pages whose
+    path starts with the same segment.
     """
-    replaceable = "true" if force else f"{link_path('url')} = {quote(INDEX_PATH)}"
-    return sql(
+    addresses = sql(
         f"""
-        SELECT url,
-               CASE WHEN page_id IS NULL THEN 'added'
-                    WHEN attempt_id IS NOT NULL AND {replaceable} THEN 'replaced'
-                    ELSE 'kept' END AS action,
-               IF(action = 'kept', 'store', 'fetch') AS source,
-               IF(action = 'kept', page_id, attempt_id) AS page_ref
-        FROM (SELECT url, max(page_id) AS page_id, max_by(attempt_id, fetch_id) AS attempt_id
-              FROM (SELECT url, page_id, NULL AS fetch_id, NULL AS attempt_id FROM $pages
-                    UNION ALL
-                    SELECT url, NULL, fetch_id, attempt_id FROM $fetches WHERE outcome = 'ok')
-              GROUP BY url)
+        SELECT url, stored, page_ref, decided_at, {IS_INDEX} AS is_index,
+               split_part({link_path("url")}, '/', 2) AS segment,
+               CASE WHEN stored IS NULL THEN 'added'
+                    WHEN page_ref IS NOT NULL AND ({force} OR is_index) THEN 'replaced'
+                    ELSE 'kept' END AS action
+        FROM (SELECT url, max(struct(page_id, kind, fetched_at)) AS stored FROM $pages GROUP BY url)
+        FULL JOIN $fetched USING (url)
         """,
         pages=crawl.pages,
-        fetches=decide_fetches(crawl.attempts.where(f"NOT {crawl.policy.retried}"), crawl.policy),
+        fetched=newest_successes(crawl),
+    )
+    usual = sql(
+        f"""SELECT split_part({link_path("url")}, '/', 2) AS segment, mode(kind, true) AS usual_kind
+            FROM $pages WHERE kind != 'index' GROUP BY segment""",
+        pages=crawl.pages,
+    )
+    return lookup(addresses, usual, ["segment"]).selectExpr(
+        "url",
+        "action",
+        "IF(action = 'kept', 'store', 'fetch') AS source",
+        "IF(action = 'kept', stored.page_id, page_ref) AS page_ref",
+        "IF(action = 'kept', stored.fetched_at, decided_at) AS fetched_at",
+        f"""CASE WHEN action != 'kept' AND is_index THEN 'index' WHEN stored IS NOT NULL THEN stored.kind
+                 WHEN concat('/', segment) = {quote(INDEX_PATH)} THEN 'country'
+                 ELSE coalesce(usual_kind, 'unknown') END AS kind""",
     )
 
 

@@ -6,7 +6,7 @@ pages with an ``html`` column and keeps their other columns in its result.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -29,6 +29,7 @@ from pagestrata.sqltext import choose, let, quote, quote_all, struct
 KINDS = ("country", "person", "weapon")
 PLAIN_TABLE_CLASS = "table_noborder"
 MINIMUM_SCORE = 2
+_LONG_LABEL_PIECES = 200
 
 
 class Fact(NamedTuple):
@@ -146,16 +147,11 @@ def records(pages: DataFrame, kind: str, site_root: str = SITE_ROOT) -> DataFram
     return extracted.selectExpr(*keys, "record.*")
 
 
-def mixed_records(
-    pages: DataFrame, kind_column: str, kinds: Sequence[str] = KINDS, site_root: str = SITE_ROOT
-) -> DataFrame:
-    """Read pages of several kinds in one pass: one struct column per kind, null for the others."""
+def mixed_records(pages: DataFrame, read_as: Mapping[str, str], site_root: str = SITE_ROOT) -> DataFrame:
+    """Read pages as several kinds in one pass: a struct column per kind, null unless its condition holds."""
     return _flatten(pages).selectExpr(
         *page_keys(pages),
-        *(
-            f"IF({kind_column} = {quote(kind)}, {_record(kind, site_root)}, NULL) AS {kind}"
-            for kind in kinds
-        ),
+        *(f"IF({when}, {_record(kind, site_root)}, NULL) AS {kind}" for kind, when in read_as.items()),
     )
 
 
@@ -247,17 +243,44 @@ def _item_fields(kind: str) -> dict[str, str]:
 
 
 def _country_facts() -> str:
-    """The label, spacer, value rows of a country page, each once, labelled with its field."""
+    """The label, spacer, value rows of a country page, each once, labelled with its field.
+
+    Unclosed cells nest, and building all their texts would take quadratic time. So if a page has long
+    labels, its phrases are located once, and each long label only looks for one in its range of pieces.
+    """
     rows = f"""flatten(transform(
         filter(tables, t -> {has_class("t", PLAIN_TABLE_CLASS)}), t -> {inside("t", "table_rows")}))"""
     label_cells = f"array_distinct(filter({rows}, tr -> tr.cells_count >= 3).cells_from)"
-    label = f"lower(replace({spaced_text('cells[cell]')}, {quote(chr(0xA0))}, ' '))"
-    cases = " ".join(
-        f"WHEN contains(label, {quote(phrase)}) THEN {quote(field)}"
-        for phrase, field in COUNTRY_PHRASES.items()
+    phrases, fields = f"array({quote_all(COUNTRY_PHRASES)})", f"array({quote_all(COUNTRY_PHRASES.values())})"
+    width = max(len(phrase.split()) for phrase in COUNTRY_PHRASES)
+    is_long = f"cells[cell].pieces_count > {_LONG_LABEL_PIECES}"
+
+    window = f"concat_ws(' ', {', '.join(f'get(pieces, at + {step})' for step in range(width))})"
+    starts = "array_compact(transform(windows, (text, at) -> IF(contains(text, phrase), at, NULL)))"
+    windows = f"transform(pieces, (piece, at) -> {_country_label(window)})"
+    places = let("windows", windows, f"transform({phrases}, phrase -> {starts})")
+    first = "cells[cell].pieces_from"
+    in_range = f"{_lowest_from('starts', first)} <= {first} + cells[cell].pieces_count - {width}"
+    in_text = f"transform({phrases}, phrase -> contains(label, phrase))"
+    found = f"""IF({is_long}, transform(places, starts -> {in_range}),
+                   {let("label", _country_label(spaced_text("cells[cell]")), in_text)})"""
+
+    fact = struct({"label": f"get({fields}, int(array_position({found}, true)) - 1)", "cell": "cell + 2"})
+    facts = f"filter(transform(labels, cell -> {fact}), fact -> fact.label IS NOT NULL)"
+    return let(
+        "labels", label_cells, let("places", f"IF(exists(labels, cell -> {is_long}), {places}, NULL)", facts)
     )
-    fact = struct({"label": let("label", label, f"CASE {cases} END"), "cell": "cell + 2"})
-    return f"filter(transform({label_cells}, cell -> {fact}), fact -> fact.label IS NOT NULL)"
+
+
+def _country_label(text: str) -> str:
+    return f"lower(replace({text}, {quote(chr(0xA0))}, ' '))"
+
+
+def _lowest_from(numbers: str, bound: str) -> str:
+    """The lowest of some sorted ``numbers`` that is at least ``bound``, by binary search; else null."""
+    step = f"below + IF(get({numbers}, below + shiftleft(1, bit) - 1) < {bound}, shiftleft(1, bit), 0)"
+    bits = f"sequence(int(log2(size({numbers}) + 1)), 0)"
+    return f"get({numbers}, aggregate({bits}, 0, (below, bit) -> {step}))"
 
 
 def _country_fields() -> dict[str, str]:

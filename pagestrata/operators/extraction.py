@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 
 from pagestrata.entities import CHILDREN, COUNTRY, ENTITIES, Entity
-from pagestrata.operators.crawl import PAGE_KEY, Crawl, current_pages
+from pagestrata.operators.crawl import PAGE_KEY, Crawl, from_current_pages
 from pagestrata.operators.details import mixed_records
 from pagestrata.operators.entries import OWN_LINK, linked_entries
 from pagestrata.operators.joins import lookup
@@ -17,15 +17,19 @@ from pagestrata.schemas import DETAILS, ENTRY
 from pagestrata.scratch import materialize
 from pagestrata.sqltext import choose, quote, sql, struct, with_columns
 
+# A page's items meet its entries in slices of this many, so a long list is fanned out by many tasks.
+ITEMS_PER_SLICE = 1_000
+
 
 def list_countries(pages: DataFrame) -> DataFrame:
-    """The countries on the newest copy of each index page."""
-    return index_sections(current_pages(pages.where("kind = 'index'")).select("page_id", "html"))
+    """The countries on the newest copy of each index page, with its ``page_id`` and ``url``."""
+    index = pages.where("kind = 'index'")
+    return from_current_pages(index, lambda current: index_sections(current.select("page_id", "url", "html")))
 
 
-def country_entries(pages: DataFrame) -> DataFrame:
-    """The countries of all index pages as one listing, in the order of pages, sections and items."""
-    listed = number_rows(materialize(list_countries(pages)), ["page_id", "section_pos", "item_pos"], "seq")
+def country_entries(pages: DataFrame, page_order: str = "page_id") -> DataFrame:
+    """The countries of all index pages as one listing, by ``page_id`` or ``url``, section and item."""
+    listed = number_rows(materialize(list_countries(pages)), [page_order, "section_pos", "item_pos"], "seq")
     entries = with_columns(listed, entity="'country'", item_name="string(NULL)", item_link="string(NULL)")
     return entries.selectExpr(*ENTRY)
 
@@ -47,13 +51,18 @@ def list_children(
         ["section", "country_name", *PAGE_KEY],
         "parent_seq",
     )
-    pages = crawl.for_entities([COUNTRY]).read(found.drop("link").distinct())
+    items = materialize(titled_links(crawl.for_entities([COUNTRY]).scan(found), entities).distinct())
+    lengths = sql("SELECT page_ref, source, max(item_pos) AS items FROM $items GROUP BY ALL", items=items)
+    sliced = lookup(parents, lengths, PAGE_KEY, "inner").selectExpr(
+        "*", f"explode(sequence(0L, items div {ITEMS_PER_SLICE})) AS slice"
+    )
     children = sql(
-        """SELECT entity, parent_seq, item_pos, section, country_name, link AS country_link,
-                  item_name, item_link
-           FROM $items i JOIN $parents p ON i.page_ref <=> p.page_ref AND i.source = p.source""",
-        items=titled_links(pages, entities),
-        parents=parents,
+        f"""SELECT entity, parent_seq, item_pos, section, country_name, link AS country_link,
+                   item_name, item_link
+            FROM $items i JOIN $parents p ON i.page_ref <=> p.page_ref AND i.source = p.source
+                                             AND item_pos div {ITEMS_PER_SLICE} = slice""",
+        items=items,
+        parents=sliced,
     )
     firsts = first_per_key(children, ["entity", "section", "country_name", "item_link"], "parent_seq")
     return number_rows(firsts, ["parent_seq", "entity", "item_pos"], "seq")
@@ -83,13 +92,14 @@ def add_details(
 ) -> DataFrame:
     """Add ``details`` to rows that name an ``entity``, a ``link`` and, if it exists, its page.
 
-    ``wanted`` names the same pages, in any number of rows; each is extracted once per entity.
+    ``wanted`` names the same pages and entities, in any number of rows. Each page is parsed once, and
+    read by the rules of the entities that want it.
     """
-    key = ["page_ref", "source", "entity"]
     kinds = [entity.name for entity in entities]
-    distinct = wanted.where("page_ref IS NOT NULL").selectExpr(*key).distinct()
-    pages = crawl.for_entities(entities).read(distinct)
-    extracted = lookup(rows, mixed_records(pages, "entity", kinds, crawl.site_root), key)
+    flags = {f"as_{kind}": f"entity = {quote(kind)}" for kind in kinds}
+    pages = crawl.for_entities(entities).scan(wanted.where("page_ref IS NOT NULL"), **flags)
+    records = mixed_records(pages, dict(zip(kinds, flags, strict=True)), crawl.site_root)
+    extracted = lookup(rows, records.drop(*flags).dropDuplicates(PAGE_KEY), PAGE_KEY)
     details = choose("entity", {entity.name: _details_from_record(entity) for entity in entities})
     return with_columns(extracted, details=f"IF(page_ref IS NULL, NULL, {details})").drop(*kinds)
 

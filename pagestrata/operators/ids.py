@@ -15,7 +15,6 @@ from pagestrata.operators.joins import lookup
 from pagestrata.operators.ordering import Extent, extent, number_rows
 from pagestrata.schemas import REFERRING_COLUMNS
 from pagestrata.scratch import materialize
-from pagestrata.session import in_parallel
 from pagestrata.sqltext import union_all
 
 # A batch spread more thinly than this is numbered anew, or it would use up the ids.
@@ -23,12 +22,14 @@ AFFORDABLE_SPAN = 2**32
 AFFORDABLE_IDS_PER_ROW = 1024
 
 
+def highest_id_of(columns: Iterable[str]) -> str:
+    """SQL for the highest id that a row with these columns has or refers to."""
+    return f"greatest(0L, {', '.join(name for name in columns if name in ('id', *REFERRING_COLUMNS))})"
+
+
 def highest_id(tables: Iterable[DataFrame]) -> int:
     """The highest id that any row has or refers to, so that no dangling one comes back to life."""
-    tops = []
-    for table in tables:
-        ids = [name for name in table.columns if name == "id" or name in REFERRING_COLUMNS]
-        tops.append(table.selectExpr(f"greatest(0L, {', '.join(ids)}) AS id"))
+    tops = [table.selectExpr(f"{highest_id_of(table.columns)} AS id") for table in tables]
     return union_all(tops).selectExpr("coalesce(max(id), 0)").first()[0] if tops else 0
 
 
@@ -58,9 +59,6 @@ class NewIds(NamedTuple):
         return materialize(numbered.selectExpr("* EXCEPT (position)", f"{self.formula} AS id"))
 
 
-def assign_ids(rows: DataFrame, order: str, tables: Iterable[DataFrame]) -> DataFrame:
-    """Add an ``id`` that rises with ``order`` and lies above all ids in ``tables``."""
-    floor, given = in_parallel(
-        rows.sparkSession, lambda: highest_id(tables), lambda: extent(rows, order)
-    )
-    return NewIds.above(floor, rows, order, given).attach(rows)
+def assign_ids(rows: DataFrame, order: str, floor: int) -> DataFrame:
+    """Add an ``id`` that rises with ``order`` and lies above ``floor``."""
+    return NewIds.above(floor, rows, order, extent(rows, order)).attach(rows)

@@ -56,9 +56,8 @@ def unique_keys(table: str) -> list[UniqueKey]:
     stage, entity = describe_table(table)
     link = entity.link_column
     logical = UniqueKey("duplicate_key", "id_alliance", "country_name", f"coalesce({link}, '')")
-    slot = UniqueKey(
-        "duplicate_key", "id_alliance", link=link, applies=f"isnotnull(id_alliance || {link})"
-    )
+    alliance = ("id_alliance", "''") if entity.is_child else ("0L", "section")
+    slot = UniqueKey("duplicate_key", *alliance, link, f"isnotnull(concat({', '.join(entity.queue_key)}))")
     raw, bronze = (
         UniqueKey(f"duplicate_{column}", column, applies=f"{column} IS NOT NULL")
         for column in LINEAGE_COLUMNS

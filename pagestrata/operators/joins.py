@@ -1,4 +1,4 @@
-"""The many-to-one join that every operator uses when the many side may have a hot key."""
+"""The joins that operators use when the large side may have a hot key, or is too wide to shuffle."""
 
 from __future__ import annotations
 
@@ -8,6 +8,11 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagestrata.sqltext import sql
+
+# The most rows that a sieve broadcasts, however many keys are wanted. Each holds 64 bits per flag.
+SIEVE_CELLS = 1 << 21
+
 
 def lookup(
     rows: DataFrame,
@@ -36,3 +41,28 @@ def lookup(
         conditions += [f"r.{key} IS NOT NULL" for key in on]
     joined = rows.alias("l").join(table.alias("r"), F.expr(" AND ".join(conditions)), how)
     return joined if how in ("semi", "anti") else joined.selectExpr("l.*", f"r.* EXCEPT ({', '.join(on)})")
+
+
+def sieve(rows: DataFrame, wanted: DataFrame, on: Sequence[str], /, **flags: str) -> DataFrame:
+    """The ``rows`` whose key is in ``wanted``, and a few others, without shuffling them. Nulls match.
+
+    The keys go into a Bloom filter that is broadcast as a table of at most ``SIEVE_CELLS`` rows. Next to
+    nothing slips through up to ten million keys; beyond, more does, but a wanted row is never lost.
+    Each of ``flags`` is a condition on ``wanted``, and becomes a column that tells whether the row may be
+    wanted by one that meets it.
+    """
+    code = f"xxhash64({', '.join(on)})"
+    cell = f"pmod({code}, {SIEVE_CELLS}) AS _cell"
+    mask = " | ".join(f"shiftleft(1L, int(shiftright({code}, {shift}) & 63))" for shift in (32, 38, 44, 50))
+    conditions = flags or {"any": "true"}
+    bits = ", ".join(f"bit_or(IF({when}, {mask}, 0L)) AS _{name}_bits" for name, when in conditions.items())
+    passes = {name: f"(_{name}_bits & _mask = _mask)" for name in conditions}
+    return sql(
+        f"""SELECT /*+ BROADCAST(filter) */ r.* EXCEPT (_cell, _mask)
+                   {"".join(f", {passes[name]} AS {name}" for name in flags)}
+            FROM (SELECT *, {cell}, {mask} AS _mask FROM $rows) r
+            JOIN (SELECT {cell}, {bits} FROM $wanted GROUP BY 1) filter
+              ON r._cell = filter._cell AND ({" OR ".join(passes.values())})""",
+        rows=rows,
+        wanted=wanted,
+    )

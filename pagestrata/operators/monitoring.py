@@ -6,18 +6,22 @@ from pyspark.sql import DataFrame
 
 from pagestrata.functions.urls import SITE_ROOT, link_path, link_slug
 from pagestrata.operators import details
-from pagestrata.operators.crawl import current_pages
+from pagestrata.operators.crawl import from_current_pages
 from pagestrata.operators.entries import linked_entries
-from pagestrata.operators.joins import lookup
+from pagestrata.operators.joins import lookup, sieve
 from pagestrata.operators.ordering import previous_value
+from pagestrata.operators.partitions import spread
 from pagestrata.scratch import materialize_measured
 from pagestrata.sqltext import choose, quote, quote_all, sql
 
 
 def completeness(pages: DataFrame, site_root: str = SITE_ROOT) -> DataFrame:
     """Per kind and field, on how many current pages extraction finds a value."""
-    current = current_pages(pages.where(f"kind IN ({quote_all(details.KINDS)})"))
-    records = details.mixed_records(current.select("kind", "html"), "kind", site_root=site_root)
+    read_as = {kind: f"kind = {quote(kind)}" for kind in details.KINDS}
+    records = from_current_pages(
+        pages.where(f"kind IN ({quote_all(details.KINDS)})"),
+        lambda current: details.mixed_records(current.select("page_id", "kind", "html"), read_as, site_root),
+    )
     flags = {}
     for kind in details.KINDS:
         fields = records.schema[kind].dataType.names
@@ -34,7 +38,10 @@ def completeness(pages: DataFrame, site_root: str = SITE_ROOT) -> DataFrame:
 
 def label_counts(pages: DataFrame) -> DataFrame:
     """Per kind, how often each label occurs in current fact tables, and whether it is expected."""
-    current = current_pages(pages.where(f"kind IN ({quote_all(details.FACTS)})"))
+    labels = from_current_pages(
+        pages.where(f"kind IN ({quote_all(details.FACTS)})"),
+        lambda current: details.fact_labels(current.select("page_id", "kind", "html")),
+    )
     expected = {kind: f"label IN ({quote_all(details.expected_labels(kind))})" for kind in details.FACTS}
     return sql(
         f"""
@@ -46,18 +53,18 @@ def label_counts(pages: DataFrame) -> DataFrame:
                       once -> named_struct('label', once, 'empty', boolean(NULL))))) AS label, empty
         GROUP BY kind, label
         """,
-        pages=details.fact_labels(current.select("kind", "html")),
+        pages=labels,
     )
 
 
 def record_changes(pages: DataFrame, kind: str, site_root: str = SITE_ROOT) -> DataFrame:
     """One row per field in which a stored copy of a page differs from the copy before it.
 
-    Only addresses that have several copies are extracted.
+    Addresses with a single copy, which can show no change, are sieved out before parsing.
     """
     pages = pages.where(f"kind = {quote(kind)}").select("page_id", "url", "html")
     copied = sql("SELECT url FROM $pages GROUP BY url HAVING count(*) > 1", pages=pages)
-    records = details.records(lookup(pages, copied, ["url"], "semi"), kind, site_root)
+    records = details.records(spread(sieve(pages, copied, ["url"]), pages), kind, site_root)
     fields = records.columns[2:]
     records, ids = materialize_measured(
         records.selectExpr("url", "page_id", f"struct(page_id, {', '.join(fields)}) AS record"),

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from pagestrata.functions.urls import link_path
 from pagestrata.operators.elements import flatten_pages, page_keys, spaced_text, tight_text
 from pagestrata.operators.markup import Elements
-from pagestrata.sqltext import struct, with_columns
+from pagestrata.sqltext import let, struct, with_columns
 
+_TEXT_BYTES_AT_ONCE = 4 * 1024 * 1024
 _COUNTED = {
     "tables": Elements(("table",), depth=True),
     "rows": Elements(("tr",)),
@@ -30,7 +31,12 @@ def count_elements(pages: DataFrame) -> DataFrame:
 
 
 def table_cells(pages: DataFrame) -> DataFrame:
-    """One row per ``td`` or ``th``, with its texts and the numbers of its own table and row."""
+    """One row per ``td`` or ``th``, with its texts and the numbers of its own table and row.
+
+    Unclosed cells nest, so their texts together can be quadratic in the page. They are therefore built
+    a bounded portion at a time. Both generators hold a lambda, which keeps Spark from fusing them into
+    one loop that would buffer all rows of the page.
+    """
     flat = flatten_pages(
         pages,
         tables=Elements(("table",)),
@@ -39,7 +45,7 @@ def table_cells(pages: DataFrame) -> DataFrame:
     )
     cell = struct(
         {
-            "cell_no": "place + 1",
+            "cell_no": "portion.first + place + 1",
             "table_no": "cell.in_tables + 1",
             "row_no": "cell.in_table_rows + 1",
             "tag": "cell.tag",
@@ -47,7 +53,17 @@ def table_cells(pages: DataFrame) -> DataFrame:
             "tight_text": tight_text("cell"),
         }
     )
-    return flat.selectExpr(*page_keys(pages), f"inline(transform(cells, (cell, place) -> {cell}))")
+    page_bytes = "aggregate(pieces, 1L, (total, piece) -> total + octet_length(piece) + 1)"
+    portions = let(
+        "step",
+        f"int(greatest({_TEXT_BYTES_AT_ONCE} div {page_bytes}, 1))",
+        """transform(sequence(0, size(cells), step),
+                     first -> struct(first, slice(cells, first + 1, step) AS cells))""",
+    )
+    portioned = flat.selectExpr(*page_keys(pages), "pieces", f"explode({portions}) AS portion")
+    return portioned.selectExpr(
+        *page_keys(pages), f"inline(transform(portion.cells, (cell, place) -> {cell}))"
+    )
 
 
 def anchors(pages: DataFrame) -> DataFrame:

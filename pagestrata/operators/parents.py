@@ -15,7 +15,7 @@ from pagestrata.operators.aliases import with_group_label
 from pagestrata.operators.alliances import with_alliance_id, with_alliance_name
 from pagestrata.operators.joins import lookup
 from pagestrata.operators.ordering import number_rows
-from pagestrata.scratch import materialize, materialize_counted
+from pagestrata.scratch import materialize, materialize_counted, materialize_measured
 from pagestrata.sqltext import sql, union_all, with_columns
 
 # The most distinct spellings that one task may go through in order.
@@ -56,25 +56,26 @@ def resolve_parents(children: DataFrame, parents: DataFrame) -> DataFrame:
     )
 
 
-def choose_stubs(spellings: DataFrame, parents: DataFrame, at_most: int) -> DataFrame:
-    """The spellings that become stub countries. ``at_most`` bounds the number of spellings.
+def choose_stubs(spellings: DataFrame, parents: DataFrame) -> DataFrame:
+    """The spellings that become stub countries.
 
     In ``id`` order, a spelling becomes a stub if no parent and no earlier stub has its link or its
-    name. Each choice changes the later ones, so many spellings are first thinned out side by side:
-    one that is the earliest for both its name and its link is certainly a stub, and settles all
-    that share either. Only long chains resist this. They are told apart, and worked off side by
-    side from their fronts, in pieces of bounded size. The rest is decided once it is known to be small.
+    name. Each choice changes the later ones, so the spellings are first thinned out side by side: one
+    that is the earliest for both its name and its link is certainly a stub, and settles all that share
+    either. Only chains resist this. They are gone through in order, in pieces of bounded size.
     """
-    pending = _unmatched(spellings.where("coalesce(name, link) IS NOT NULL"), parents)
-    chosen, stalled = [], False
-    while at_most > SEQUENTIAL_LIMIT:
-        if stalled and "label" not in pending.columns:
-            pending = materialize(with_group_label(pending, "id"))
-        stubs = _choose_in_order(_fronts(pending), "piece") if stalled else _earliest_in_every_part(pending)
-        chosen.append(materialize(stubs))
-        pending, left = materialize_counted(_unmatched(pending, chosen[-1]))
-        at_most, stalled = left, not stalled and left > _STALLED_SHARE * at_most
-    return union_all(stubs.selectExpr(*spellings.columns) for stubs in (*chosen, _choose_in_order(pending)))
+    pending, size = materialize_counted(
+        _unmatched(spellings.where("coalesce(name, link) IS NOT NULL"), parents)
+    )
+    chosen = [pending.limit(0)]
+    while size:
+        chosen.append(materialize(_earliest_in_every_part(pending)))
+        before, (pending, size) = size, materialize_counted(_unmatched(pending, chosen[-1]))
+        if size <= SEQUENTIAL_LIMIT or size > _STALLED_SHARE * before:
+            break
+    if size:
+        chosen += [_choose_in_order(pending)] if size <= SEQUENTIAL_LIMIT else _walk_chains(pending)
+    return union_all(stubs.selectExpr(*spellings.columns) for stubs in chosen)
 
 
 def stub_rows(stubs: DataFrame, alliances: DataFrame, now: str) -> DataFrame:
@@ -132,13 +133,29 @@ def _earliest_in_every_part(spellings: DataFrame) -> DataFrame:
     return lookup(spellings, leaders, ["id"], "semi")
 
 
-def _fronts(spellings: DataFrame) -> DataFrame:
-    """The earliest spellings of each ``label``, with small groups packed together into a ``piece``."""
+def _walk_chains(spellings: DataFrame) -> list[DataFrame]:
+    """Decide connected groups side by side, each in ``step``s of bounded size; small ones share a ``piece``.
+
+    The spellings are sorted once. A step reads only its own, and the earlier stubs whose name or link
+    still occurs.
+    """
     size = SEQUENTIAL_LIMIT // 2
-    ranked = number_rows(spellings, ["label", "id"])
+    ranked = number_rows(materialize(with_group_label(spellings, "id")), ["label", "id"])
     starts = sql("SELECT label, min(position) AS start FROM $ranked GROUP BY label", ranked=ranked)
-    fronts = lookup(ranked, starts, ["label"]).where(f"position - start < {size}")
-    return fronts.selectExpr(*spellings.columns, f"start div {size} AS piece")
+    stepped = lookup(ranked, starts, ["label"]).selectExpr(
+        *spellings.columns, f"start div {size} AS piece", f"(position - start) div {size} AS step"
+    )
+    last_uses = match_parents(stepped, with_columns(stepped, id="-step"))
+    stepped = last_uses.selectExpr(*stepped.columns, "-least(by_link, by_name) AS needed_until")
+    ordered = materialize(stepped).repartitionByRange("step", "id").sortWithinPartitions("step")
+    stepped, found = materialize_measured(ordered, last="max(step)")
+    chosen, taken = [], stepped.limit(0)
+    for step in range(found["last"] + 1):
+        chosen.append(
+            materialize(_choose_in_order(_unmatched(stepped.where(f"step = {step}"), taken), "piece"))
+        )
+        taken = materialize(taken.unionByName(chosen[-1]).where(f"needed_until > {step}"))
+    return chosen
 
 
 def _choose_in_order(spellings: DataFrame, *apart_by: str) -> DataFrame:

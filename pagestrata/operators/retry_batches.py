@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from pagestrata.entities import Entity
+from pagestrata.entities import COUNTRY, Entity
 from pagestrata.functions.payloads import parse_object
 from pagestrata.operators.alliances import with_alliance_name
-from pagestrata.operators.crawl import NOT_FETCHED, Crawl
+from pagestrata.operators.crawl import NOT_FETCHED, Crawl, find_stored, with_first_fetch
 from pagestrata.operators.entries import ENTRY_JSON, OWN_LINK, entry_from_json
 from pagestrata.operators.fetches import settled_by_url
 from pagestrata.operators.joins import lookup
@@ -22,14 +22,14 @@ def pending_batch(
     queue: DataFrame,
     raw: DataFrame,
     alliances: DataFrame,
-    size: int | None = DEFAULT_BATCH_SIZE,
+    size: int | None = None,
     max_attempts: int | None = None,
 ) -> DataFrame:
     """The ``size`` oldest rows with their ``position``, or all rows.
 
-    Each has its ``alliance``, which is its raw row's if its own is unknown, and its raw row's parent
-    as ``known_country_id``. With ``max_attempts``, rows that have failed that often are passed over,
-    so they cannot block those behind them for ever.
+    Each has its ``alliance``, which for a child is its raw row's if its own is unknown, and its raw
+    row's parent as ``known_country_id``. With ``max_attempts``, rows that have failed that often are
+    passed over, so that they cannot fill every limited batch.
     """
     if max_attempts is not None:
         queue = queue.where(f"coalesce(retry_count, 0) < {max_attempts}")
@@ -38,21 +38,23 @@ def pending_batch(
     if size is not None:
         queue = take_lowest(queue, "id", max(size, 1))
         raw = lookup(raw, queue.selectExpr("raw_id").distinct(), ["raw_id"], "semi")
-    rows = with_alliance_name(lookup(queue, raw, ["raw_id"]), alliances).selectExpr(
-        "* EXCEPT (id_alliance, inherited, alliance)",
-        "IF(alliance IS NULL, inherited, id_alliance) AS id_alliance",
-    )
-    named = with_alliance_name(rows, alliances)
+    rows = lookup(queue, raw, ["raw_id"])
+    if "id_alliance" in queue.columns:
+        rows = with_alliance_name(rows, alliances).selectExpr(
+            "* EXCEPT (id_alliance, alliance)", "IF(alliance IS NULL, inherited, id_alliance) AS id_alliance"
+        )
+    named = with_alliance_name(rows.drop("inherited"), alliances)
     # Once written, a limited batch is known to be small and can filter large tables by broadcast.
     return named if size is None else materialize(named)
 
 
 def locate_retries(pending: DataFrame, entity: Entity, crawl: Crawl) -> DataFrame:
     """Per pending row, its entry, and the page or the ``error`` of its newest settled fetch."""
+    title = "alliance" if entity.is_child else "section"
     entries = sql(
         f"""
-        SELECT *, {OWN_LINK} AS link, {crawl.url} AS url
-        FROM (SELECT id, raw_id, known_country_id, alliance, retry_count, entity,
+        SELECT *, {OWN_LINK} AS link, {crawl.url} AS url, (section != '' AND link != '') IS TRUE AS complete
+        FROM (SELECT id, raw_id, known_country_id, alliance, {title} AS section, retry_count, entity,
                      {aliased(entry_from_json("entry", plain_link=True))}
               FROM (SELECT *, {quote(entity.name)} AS entity,
                            {parse_object("payload", ENTRY_JSON)} AS entry FROM $pending))
@@ -63,12 +65,12 @@ def locate_retries(pending: DataFrame, entity: Entity, crawl: Crawl) -> DataFram
     if "position" in pending.columns:
         # A limited batch needs few of the log's addresses.
         attempts = lookup(attempts, entries.selectExpr("url").distinct(), ["url"], "semi")
-    incomplete = quote(f"missing alliance or {entity.link_column} in retry payload")
+    incomplete = quote(f"missing {title} or {entity.link_column} in retry payload")
     return sql(
         f"""
         SELECT * EXCEPT (attempt_id), 'fetch' AS source, IF(error IS NULL, attempt_id, NULL) AS page_ref
-        FROM (SELECT * EXCEPT (url, decided_at, error),
-                     CASE WHEN (alliance != '' AND link != '') IS NOT TRUE THEN {incomplete}
+        FROM (SELECT * EXCEPT (error),
+                     CASE WHEN NOT complete THEN {incomplete}
                           WHEN attempt_id IS NULL THEN {quote(NOT_FETCHED)} ELSE error END AS error
               FROM $rows)
         """,
@@ -76,6 +78,28 @@ def locate_retries(pending: DataFrame, entity: Entity, crawl: Crawl) -> DataFram
     )
 
 
+def prefer_stored_pages(located: DataFrame, crawl: Crawl) -> DataFrame:
+    """Let retried countries use a stored page, or one that an older row fetches, before their own fetch.
+
+    ``fetches`` marks the rows that bring a page which the store lacks.
+    """
+    stored = find_stored(located.drop("url"), crawl, [COUNTRY])
+    in_store = "complete AND page_id IS NOT NULL"
+    stored = with_columns(
+        stored,
+        source=f"IF({in_store}, 'store', source)",
+        page_ref=f"IF({in_store}, page_id, page_ref)",
+        error=f"IF({in_store}, NULL, error)",
+    )
+    fetched_before = "complete AND first_fetch.place < id"
+    return with_columns(
+        with_first_fetch(materialize(stored), "id"),
+        page_ref=f"IF({fetched_before}, first_fetch.page_ref, page_ref)",
+        error=f"IF({fetched_before}, NULL, error)",
+        fetches="first_fetch.place <=> id",
+    ).drop("page_id", "slug", "first_fetch")
+
+
 def settle(queue: DataFrame, retried: DataFrame, now: str) -> DataFrame:
     """The queue after a retry: rows without an ``error`` go, the others count one more failure."""
     outcomes = retried.selectExpr("id", "error", "true AS retried")

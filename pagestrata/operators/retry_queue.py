@@ -11,17 +11,21 @@ from pyspark.sql import DataFrame
 
 from pagestrata.entities import Entity
 from pagestrata.functions.payloads import to_payload
-from pagestrata.operators.alliances import with_alliance_id, with_alliance_name
-from pagestrata.operators.entries import OWN_LINK, entry_to_json
+from pagestrata.operators.alliances import with_alliance_name
+from pagestrata.operators.entries import entry_to_json
 from pagestrata.operators.joins import lookup
 from pagestrata.operators.ordering import first_per_key, previous_value, sortable
 from pagestrata.operators.routing import RAW_KEY
+from pagestrata.scratch import materialize
 from pagestrata.sqltext import aliased, sql, struct, with_columns
 
 SLOT_KEY = ("link_key", "alliance", "entity", "slot_name")
+SHARED = "(alliance != '' AND link_key != '')"
+# An id that no envelope reaches.
+NEVER = f"{2**63 - 1}L"
 
-_SHARED = "(alliance != '' AND link_key != '')"
-_RAW_SLOT = "concat('raw ', raw_id)"
+_SLOT = ", ".join(SLOT_KEY)
+_SLOT_NAME = f"IF({SHARED}, NULL, country_name)"
 _ENTRY = "struct(id, seq, section, country_name, country_link, item_name, item_link, error)"
 
 
@@ -31,72 +35,123 @@ def queue_events(envelopes: DataFrame) -> DataFrame:
         "link_key",
         "alliance",
         "entity",
-        f"IF({_SHARED}, NULL, country_name) AS slot_name",
+        f"{_SLOT_NAME} AS slot_name",
         "id",
         "country_name",
         f"IF(route = 'retry', {_ENTRY}, NULL) AS retry",
     )
 
 
-def replay(events: DataFrame, id_span: int) -> DataFrame:
-    """What the events would do to an empty queue if they were applied one by one in ``id`` order.
+def throttlings(events: DataFrame, id_span: int) -> DataFrame:
+    """One row per throttled ``entry``, and whether it ``opens`` its slot: finds it free.
 
-    One row per slot that was ever throttled: whether it is still ``queued``, the entries that
-    ``added`` its last row and ``last`` filled it, and its numbers of ``inserts``, ``updates`` and
-    ``deletes``.
+    Each slot has one more row, without an entry, that tells whether it is free at the end.
 
     No loop is needed. After a throttled envelope the slot's row holds that envelope's country,
     whatever came before. So each spell from one throttled envelope to the next stands alone: the row
     is removed during it exactly if a success for the same country falls into it.
     """
-    slot = ", ".join(SLOT_KEY)
     throttled_slots = events.where("retry IS NOT NULL").selectExpr(*SLOT_KEY).distinct()
     relevant = lookup(events, throttled_slots, SLOT_KEY, "semi", nulls_match=True).distinct()
+    return sql(
+        f"""SELECT {_SLOT}, max(retry) AS entry,
+                   opened_by IS NULL
+                       OR bool_or(retry IS NULL AND country_name <=> previous.country_name) AS opens
+            FROM (SELECT *, previous.id AS opened_by FROM $events)
+            WHERE coalesce(retry, previous) IS NOT NULL GROUP BY {_SLOT}, opened_by""",
+        events=previous_value(relevant, SLOT_KEY, "id", "retry", id_span),
+    )
+
+
+def replay(events: DataFrame, id_span: int) -> DataFrame:
+    """What the events would do to an empty queue if they were applied one by one in ``id`` order."""
+    return summarise_slots(
+        throttlings(events, id_span).selectExpr(
+            "*", "IF(opens, 'insert', 'update') AS effect", "bigint(NULL) AS holder_id"
+        )
+    )
+
+
+def summarise_slots(steps: DataFrame) -> DataFrame:
+    """Sum up :func:`throttlings` that have an ``effect``, and the ``holder_id`` of a stored row they take.
+
+    One row per slot: whether it is still ``queued``, the stored ``holder_id`` of its last row or else
+    the entry that ``added`` it, the entry that ``last`` filled it, and its numbers of ``inserts``,
+    ``updates`` and ``deletes``.
+    """
     return sql(
         f"""
-        WITH spells AS (
-            SELECT {slot}, previous.id AS opened_by, max(retry) AS closed_by,
-                   bool_or(retry IS NULL AND country_name <=> previous.country_name) AS removed
-            FROM $events WHERE coalesce(retry, previous) IS NOT NULL GROUP BY ALL),
-        slots AS (
-            SELECT {slot}, {_SHARED} AS shared,
-                   NOT bool_or(removed AND closed_by IS NULL) AS queued,
-                   max(closed_by) FILTER (WHERE removed OR opened_by IS NULL) AS added,
-                   max(closed_by) AS newest, min(closed_by.id) AS first_throttled_id,
-                   count(closed_by) AS throttlings, count_if(removed) AS deletes
-            FROM spells GROUP BY {slot})
-        SELECT {slot}, shared, queued, added, IF(shared, newest, added) AS last, first_throttled_id,
-               deletes + int(queued) AS inserts, IF(shared, throttlings - inserts, 0) AS updates,
-               deletes
-        FROM slots
+        SELECT {_SLOT}, shared, holder_id, added, IF(shared, newest, added) AS last,
+               NOT freed AND coalesce(holder_id IS NOT NULL OR added.id >= last_opened, false) AS queued,
+               inserts, IF(shared, renewals, 0) AS updates, inserts + holders - int(queued) AS deletes
+        FROM (SELECT {_SLOT}, {SHARED} AS shared, bool_or(opens AND entry IS NULL) AS freed,
+                     max(entry.id) FILTER (WHERE opens) AS last_opened,
+                     max_by(holder_id, entry.id) FILTER (WHERE opens) AS holder_id,
+                     max(entry) FILTER (WHERE effect = 'insert') AS added, max(entry) AS newest,
+                     count(entry) FILTER (WHERE effect = 'insert') AS inserts,
+                     count(entry) FILTER (WHERE effect = 'update') AS renewals, count(holder_id) AS holders
+              FROM $steps GROUP BY {_SLOT})
         """,
-        events=previous_value(relevant, SLOT_KEY, "id", "retry", id_span),
+        steps=steps,
     )
 
 
-def collapse_throttled(envelopes: DataFrame) -> DataFrame:
-    """Throttled envelopes with ``id``, ``id_alliance``, ``raw_id`` and ``country_id``, per slot.
+def collapse_throttled(envelopes: DataFrame, queue: DataFrame) -> DataFrame:
+    """What throttled envelopes alone do to a stored queue, per slot, with its ``inserts`` and ``updates``.
 
-    The newest known ids count. An envelope without an alliance or a link stays on its own.
+    The envelopes have ``id``, ``id_alliance``, ``raw_id`` and ``country_id``, of which the newest known
+    count. ``queue`` is :func:`with_slots`. No row is added while another one holds its raw row.
     """
+    rows = envelopes.selectExpr(
+        "*", f"{_SLOT_NAME} AS slot_name", f"{SHARED} AS shared", f"{_ENTRY} AS entry"
+    )
+    holders = sql(
+        f"SELECT link_key, alliance, min(id) AS holder_id FROM $queue WHERE {SHARED} GROUP BY ALL",
+        queue=queue,
+    )
+    rows = materialize(lookup(rows, holders, ["link_key", "alliance"]))
+    moved = sql(
+        """SELECT holder_id AS id, min(id) AS released_at FROM $rows
+           WHERE raw_id IS NOT NULL GROUP BY holder_id""",
+        rows=rows,
+    )
+    rows = lookup(rows, held_raw_rows(lookup(queue, moved, ["id"])), ["raw_id"])
+    starts = sql(
+        f"""SELECT {_SLOT}, min(id) AS start FROM $rows
+            WHERE holder_id IS NOT NULL OR (id < held_until) IS NOT TRUE GROUP BY {_SLOT}""",
+        rows=rows,
+    )
     return sql(
         f"""
-        SELECT id_alliance, link_key, shared, min(entry) AS added, max(entry) AS last,
-               max({OWN_LINK}) AS queued_link,
+        SELECT {_SLOT}, id_alliance, shared, holder_id, min(entry) AS added, max(entry) AS last,
                max_by(raw_id, id) FILTER (WHERE raw_id IS NOT NULL) AS raw_id,
                max_by(country_id, id) FILTER (WHERE country_id IS NOT NULL) AS country_id,
-               IF(shared, {_shared_slot("link_key")}, NULL) AS slot
-        FROM (SELECT *, {_SHARED} AS shared, {_ENTRY} AS entry FROM $envelopes)
-        GROUP BY {sortable(["id_alliance", "link_key", "shared", "IF(shared, NULL, id)"])}
+               int(holder_id IS NULL) AS inserts, count(*) - int(holder_id IS NULL) AS updates
+        FROM $rows WHERE id = start OR shared AND id > start
+        GROUP BY {sortable([*SLOT_KEY, "id_alliance", "shared", "holder_id"])}
         """,
-        envelopes=envelopes,
+        rows=lookup(rows, starts, SLOT_KEY, "inner", nulls_match=True),
     )
 
 
-def with_raw_rows(slots: DataFrame, plan: DataFrame) -> DataFrame:
-    """Give replayed slots the ids of the raw row that they hold last, and their ``slot`` name.
+def with_slots(queue: DataFrame, alliances: DataFrame, entity: Entity) -> DataFrame:
+    """The ``id``, ``raw_id``, ``alliance`` and ``link_key`` of stored queue rows."""
+    named = with_alliance_name(queue, alliances)
+    return named.selectExpr("id", "raw_id", "alliance", f"coalesce({entity.link_column}, '') AS link_key")
+
 
-    A blank alliance or link is stored as null, which exempts the row from the queue's unique key.
+def held_raw_rows(queue: DataFrame) -> DataFrame:
+    """Per ``raw_id``, the id until which a stored row holds it, given when each was ``released_at``."""
+    return sql(
+        f"SELECT raw_id, max(coalesce(released_at, {NEVER})) AS held_until FROM $queue GROUP BY raw_id",
+        queue=queue,
+    )
+
+
+def with_raw_rows(slots: DataFrame, plan: DataFrame, entry: str = "last") -> DataFrame:
+    """Add the ids of the raw row of each slot's ``entry``.
+
+    A blank alliance is stored as null, which exempts the row from the queue's unique key.
     """
     lineage = plan.where("was_throttled").selectExpr(
         *RAW_KEY,
@@ -104,59 +159,24 @@ def with_raw_rows(slots: DataFrame, plan: DataFrame) -> DataFrame:
         "raw_id",
         "raw_country_id AS country_id",
     )
-    held = lookup(slots.selectExpr("*", "last.country_name"), lineage, RAW_KEY, nulls_match=True)
-    return held.selectExpr(
-        "* EXCEPT (country_name)",
-        "nullif(link_key, '') AS queued_link",
-        f"IF(shared, {_shared_slot('link_key')}, {_RAW_SLOT}) AS slot",
-    )
-
-
-def mark_stored_rows(
-    queue: DataFrame, slots: DataFrame, plan: DataFrame, entity: Entity
-) -> DataFrame:
-    """Say what a batch, given as its replayed ``slots`` and its layer plan, does to stored rows.
-
-    A row is ``cleared`` if its raw row or raw key is loaded before its slot is throttled again.
-    Otherwise, if its slot is throttled, it is ``carried`` into the replay. It ``stays`` unless it is
-    cleared or the replay removes it.
-    """
-    loads = plan.where("loaded.id IS NOT NULL")
-    key = ["link_key", "country_name", "id_alliance"]
-    held = lookup(slots, _slot_holders(queue, entity), ["slot"], "inner").selectExpr(
-        "holder_id AS id", "shared", "first_throttled_id", "deletes"
-    )
-    rows = with_columns(lookup(queue, held, ["id"]), link_key=f"coalesce({entity.link_column}, '')")
-    rows = lookup(rows, loads.selectExpr("raw_id", "loaded.id AS by_raw_row"), ["raw_id"])
-    rows = lookup(rows, loads.selectExpr(*key, "loaded.id AS by_key"), key, nulls_match=True)
-    return rows.selectExpr(
-        *queue.columns,
-        "shared",
-        "least(by_raw_row, by_key) AS loaded_id",
-        "coalesce(loaded_id < first_throttled_id, loaded_id IS NOT NULL) AS cleared",
-        "first_throttled_id IS NOT NULL AND NOT cleared AS carried",
-        "NOT (cleared OR (carried AND deletes > 0)) AS stays",
-    )
+    held = lookup(slots.selectExpr("*", f"{entry}.country_name"), lineage, RAW_KEY, nulls_match=True)
+    return held.drop("country_name")
 
 
 def upsert(queue: DataFrame, slots: DataFrame, entity: Entity, now: str) -> DataFrame:
-    """Merge throttled slots into a queue. A stored row keeps its place, age and retry count."""
+    """Merge throttled slots into a queue. A stored holder keeps its place, age and retry count."""
     renewed = {
         **{name: value for name, value in entity.entry_columns.items() if name != "country_link"},
-        entity.link_column: "queued_link",
+        entity.link_column: "nullif(link_key, '')",
         "payload": to_payload(entry_to_json(entity)),
         "last_error": "error",
         "updated_at": now,
         "last_seq": "seq",
     }
-    initial = {
-        "id_alliance": "id_alliance",
-        "retry_count": "0L",
-        "created_at": now,
-        "first_seq": "added.seq",
-    }
+    initial = {"retry_count": "0L", "created_at": now, "first_seq": "added.seq"}
+    initial |= {"id_alliance": "id_alliance"} if entity.is_child else {"section": "nullif(alliance, '')"}
     merged = {name: f"q.{name}" for name in queue.columns}
-    merged |= {name: f"IF(q.id IS NULL OR n.shared, n.{name}, q.{name})" for name in renewed}
+    merged |= {name: f"IF(n.id IS NULL, q.{name}, n.{name})" for name in renewed}
     merged |= {name: f"IF(q.id IS NULL, n.{name}, q.{name})" for name in initial}
     for name in merged.keys() & {"id", "raw_id", "country_id"}:
         merged[name] = f"coalesce(n.{name}, q.{name})"
@@ -164,12 +184,12 @@ def upsert(queue: DataFrame, slots: DataFrame, entity: Entity, now: str) -> Data
         f"""
         SELECT {aliased(merged)}
         FROM $queue q
-        FULL JOIN (SELECT coalesce(holder_id, added.id) AS id, shared, raw_id, country_id,
+        FULL JOIN (SELECT coalesce(holder_id, added.id) AS id, raw_id, country_id,
                           {aliased(renewed | initial)}
                    FROM (SELECT *, last.* FROM $slots)) n ON q.id = n.id
         """,
         queue=queue,
-        slots=lookup(slots, _slot_holders(queue, entity), ["slot"]),
+        slots=slots,
     )
 
 
@@ -182,11 +202,11 @@ def mark_removals(
     in ``successes`` has its alliance and link.
     """
     raw_ids = bronze.selectExpr("raw_id", "'raw_id' AS by_raw_id").distinct()
-    named = successes.where(_SHARED).selectExpr("alliance", f"link_key AS {entity.link_column}")
-    keys = with_alliance_id(named.distinct(), alliances).selectExpr(
-        "id_alliance", entity.link_column, "'key' AS by_key"
+    keys = successes.where(SHARED).selectExpr(
+        "alliance", f"link_key AS {entity.link_column}", "'key' AS by_key"
     )
-    marked = lookup(lookup(queue, raw_ids, ["raw_id"]), keys, [entity.link_column, "id_alliance"])
+    marked = lookup(with_alliance_name(queue, alliances), raw_ids, ["raw_id"])
+    marked = lookup(marked, keys.distinct(), [entity.link_column, "alliance"])
     return marked.selectExpr(*queue.columns, "coalesce(by_raw_id, by_key) AS removed_by")
 
 
@@ -198,26 +218,12 @@ def stranded_entries(
     Only rows that a retry can complete qualify, and each free slot takes the oldest of them. The
     others get their turn once that one has been settled.
     """
-    slot = [entity.link_column, "id_alliance"]
+    slot = entity.queue_key
     accounted_for = bronze.selectExpr("raw_id").unionByName(queue.selectExpr("raw_id")).distinct()
     rows = with_alliance_name(raw.drop("payload").withColumnRenamed("id", "raw_id"), alliances)
-    rows = rows.where(f"alliance != '' AND {entity.link_column} != ''")
+    rows = rows.where(f"alliance != '' AND {entity.link_column} != ''").selectExpr("*", "alliance AS section")
     rows = lookup(rows, accounted_for, ["raw_id"], "anti")
     rows = lookup(rows, queue.selectExpr(*slot).distinct(), slot, "anti")
-    stored_as = {entry: column for column, entry in entity.entry_columns.items()} | {"section": "alliance"}
+    stored_as = {entry: column for column, entry in entity.entry_columns.items()} | {"section": "section"}
     entry = struct({key: stored_as[column] for key, column in entity.entry_keys.items()})
     return with_columns(first_per_key(rows, slot, "raw_id"), payload=to_payload(entry), retry_count="0L")
-
-
-def _slot_holders(queue: DataFrame, entity: Entity) -> DataFrame:
-    """The ``holder_id`` of the stored row that holds each ``slot``: the oldest, if several could."""
-    return sql(
-        f"""SELECT slot, min(id) AS holder_id FROM $queue
-            LATERAL VIEW explode(array({_shared_slot(entity.link_column)}, {_RAW_SLOT})) AS slot
-            GROUP BY slot""",
-        queue=queue,
-    )
-
-
-def _shared_slot(link: str) -> str:
-    return f"concat(id_alliance, ' ', {link})"

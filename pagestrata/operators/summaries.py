@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from pagestrata.functions.payloads import parse_object
+from pagestrata.functions.payloads import has_details
 from pagestrata.functions.times import utc_date
 from pagestrata.operators.parents import known_parents, resolve_parents
 from pagestrata.operators.routing import rejected_envelopes, route_envelopes
@@ -85,7 +85,6 @@ def rosters(children: DataFrame, raw_countries: DataFrame, alliances: DataFrame)
 
 def trace_lineage(raw: DataFrame, bronze: DataFrame, silver: DataFrame, queue: DataFrame) -> DataFrame:
     """How far each raw row got. A 'stranded' one is in neither bronze nor the queue."""
-    has_details = f"{parse_object('payload', 'STRUCT<details STRUCT<name STRING>>')}.details"
     return sql(
         f"""
         WITH descendants AS (
@@ -98,7 +97,7 @@ def trace_lineage(raw: DataFrame, bronze: DataFrame, silver: DataFrame, queue: D
                     WHEN bronze_id IS NOT NULL THEN 'no_silver'
                     WHEN queue_id IS NOT NULL THEN 'queued' ELSE 'stranded' END AS state,
                payload_has_details
-        FROM (SELECT id AS raw_id, {has_details} IS NOT NULL AS payload_has_details FROM $raw)
+        FROM (SELECT id AS raw_id, {has_details("payload")} AS payload_has_details FROM $raw)
         LEFT JOIN descendants USING (raw_id)
         LEFT JOIN (SELECT raw_id, min(id) AS queue_id FROM $queue GROUP BY raw_id) USING (raw_id)
         """,

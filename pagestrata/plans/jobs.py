@@ -3,29 +3,37 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from pagestrata.entities import COUNTRY, ENTITIES, Entity
-from pagestrata.operators.crawl import Crawl, locate_pages, page_coverage, with_recovered_pages
+from pagestrata.entities import COUNTRY, ENTITIES, LAYERS, Entity
+from pagestrata.operators.crawl import (
+    Crawl,
+    locate_pages,
+    page_coverage,
+    with_filled_pages,
+    with_recovered_pages,
+)
 from pagestrata.operators.entries import limit_extraction, limit_load, of_entities
 from pagestrata.operators.extraction import country_entries, list_children, wrap_entries
-from pagestrata.operators.ordering import number_rows
-from pagestrata.operators.retry_batches import DEFAULT_BATCH_SIZE
+from pagestrata.operators.joins import lookup
+from pagestrata.operators.ordering import extent, number_rows
+from pagestrata.operators.routing import RAW_KEY, RAW_KEY_PARTS
 from pagestrata.operators.stored_keys import StoredKeys
 from pagestrata.plans.load import load_envelopes
-from pagestrata.plans.page_store import log_coverage
+from pagestrata.plans.page_store import fill_country_pages, log_coverage, renew_index
 from pagestrata.plans.retries import Drain, drain_queue
 from pagestrata.plans.runs import Run, logged_run
-from pagestrata.schemas import ENTRY
+from pagestrata.schemas import ENTRY, ENVELOPE
 from pagestrata.scratch import materialize
 from pagestrata.session import in_parallel
-from pagestrata.sources.documents import envelope_records, unreadable_documents
+from pagestrata.sources.documents import scan_envelopes
+from pagestrata.sources.page_store import PageStore
 from pagestrata.sources.warehouse import Warehouse
-from pagestrata.sqltext import union_all
+from pagestrata.sqltext import union_all, with_columns
 
 Action = Callable[[], None]
 
@@ -34,17 +42,20 @@ Action = Callable[[], None]
 class JobOptions:
     """How the entity jobs run."""
 
-    #: Handle only this many persons and this many weapons, for a trial run.
+    #: Handle only this many persons and this many weapons, for a trial run. Its envelopes are saved apart.
     limit: int | None = None
     #: Load the envelopes that the last run saved, if there are any, instead of extracting.
     replay: bool = False
     #: Queue rows to retry per entity; None retries them all.
-    retry_batch_size: int | None = DEFAULT_BATCH_SIZE
+    retry_batch_size: int | None = None
     #: Pass over queue rows that have failed this often; None never gives up.
     max_attempts: int | None = None
     #: Leave out persons and weapons that are in silver already. Their rows would not change, so this
-    #: saves reading their pages; the saved envelopes then hold only the others.
+    #: saves reading their pages; their saved envelopes stay.
     only_new: bool = False
+    #: Read pages from this store. The countries job first renews its index pages from the crawl, lists
+    #: them by address, and adds the listed country pages that it lacks.
+    store: PageStore | None = None
 
 
 @dataclass(frozen=True)
@@ -80,17 +91,46 @@ def replay_documents(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
     Unreadable ones are listed in ``unreadable_files``. Returns the envelopes with their ``seq``.
     """
     with logged_run(warehouse, "replay") as run:
+        records, unreadable = scan_envelopes(documents)
+        envelopes = number_rows(records, ["file_id", "section_pos", "item_pos"], "seq")
+        in_parallel(
+            run.spark,
+            partial(load_envelopes, run, envelopes),
+            partial(run.set_aside, "unreadable_files", unreadable),
+        )
+    return envelopes
+
+
+def load_in_turn(warehouse: Warehouse, envelopes: DataFrame) -> dict[Entity, DataFrame]:
+    """Load countries, then persons, then weapons, as one logged run. Returns each entity's plan."""
+    with logged_run(warehouse, "load") as run:
+        return {entity: load_envelopes(run, envelopes, [entity]) for entity in ENTITIES}
 
-        def load() -> DataFrame:
-            records = materialize(envelope_records(documents))
-            envelopes = number_rows(records, ["file_id", "section_pos", "item_pos"], "seq")
-            load_envelopes(run, envelopes)
-            return envelopes
 
-        def report() -> None:
-            run.set_aside("unreadable_files", unreadable_documents(documents))
+def run_offline(warehouse: Warehouse, crawl: Crawl) -> DataFrame:
+    """Load the countries from the stored pages alone, and save the listings of their persons and weapons.
 
-        return in_parallel(run.spark, load, report)[0]
+    Nothing is fetched or queued: a country without a page is rejected. Returns the located country links.
+    """
+    crawl = crawl.without_fetches()
+    with logged_run(warehouse, "offline") as run:
+        entries = country_entries(crawl.pages)
+        located = materialize(locate_pages(entries, crawl, [COUNTRY]))
+
+        def load() -> None:
+            load_envelopes(
+                run, materialize(wrap_entries(entries, located, crawl, [COUNTRY])), [COUNTRY], LAYERS
+            )
+
+        def save_listings() -> None:
+            listed = entries.unionByName(list_children(entries, located, crawl).selectExpr(*ENTRY))
+            for entity in ENTITIES:
+                warehouse.saved("listings", entity).replace(of_entities(listed, [entity]))
+
+        in_parallel(
+            run.spark, load, save_listings, lambda: log_coverage(run, page_coverage(entries, located))
+        )
+    return located
 
 
 class _Extraction(NamedTuple):
@@ -110,11 +150,16 @@ class _Jobs:
         children: Sequence[Entity],
     ):
         self._warehouse = warehouse
-        self._crawl = crawl
+        self._given_crawl = crawl
         self._options = options
         self._countries = countries
         self._children = [child for child in children if not self._replays(child)]
 
+    @property
+    def _crawl(self) -> Crawl:
+        store = self._options.store
+        return replace(self._given_crawl, pages=store.read()) if store else self._given_crawl
+
     def lack_country_listing(self) -> bool:
         needed = bool(self._children) and self._countries is None
         return needed and not self._warehouse.saved("listings", COUNTRY).data_paths()
@@ -133,14 +178,18 @@ class _Jobs:
 
         Countries are listed and their coverage is logged even when their envelopes are replayed.
         """
-        entries = country_entries(self._crawl.pages)
+        if store := self._options.store:
+            renew_index(store, self._crawl)
+            entries = country_entries(store.read(), "url")
+            _, located = fill_country_pages(run, entries, self._crawl, store)
+            located, side_work = materialize(with_filled_pages(located)), []
+        else:
+            entries = country_entries(self._crawl.pages)
+            located = materialize(locate_pages(entries, self._crawl, [COUNTRY]))
+            side_work = [lambda: log_coverage(run, page_coverage(entries, located))]
         if self._countries is None:
             self._countries = entries
-        located = materialize(locate_pages(entries, self._crawl, [COUNTRY]))
-        side_work = [
-            partial(self._warehouse.saved("listings", COUNTRY).replace, entries),
-            lambda: log_coverage(run, page_coverage(entries, located)),
-        ]
+        side_work.append(partial(self._warehouse.saved("listings", COUNTRY).replace, entries))
         saved = self._warehouse.saved("envelopes", COUNTRY)
         if self._replays(COUNTRY):
             return materialize(saved.read()), side_work
@@ -148,12 +197,20 @@ class _Jobs:
         return envelopes, [*side_work, partial(saved.replace, envelopes)]
 
     def _gather_children(self, entity: Entity) -> tuple[DataFrame, list[Action]]:
-        saved = self._warehouse.saved("envelopes", entity)
         if entity not in self._children:
-            return limit_load(materialize(saved.read()), self._options.limit), []
+            saved = self._warehouse.saved("envelopes", entity).read()
+            return limit_load(materialize(saved), self._options.limit), []
         entries, envelopes = (of_entities(rows, [entity]) for rows in self._extracted_children)
         save_listing = partial(self._warehouse.saved("listings", entity).replace, entries)
-        return envelopes, [save_listing, partial(saved.replace, envelopes)]
+        return envelopes, [save_listing, partial(self._save_envelopes, entity, envelopes)]
+
+    def _save_envelopes(self, entity: Entity, envelopes: DataFrame) -> None:
+        """A run that extracted only some entries must not cost a later replay the others."""
+        trial = self._options.limit is not None
+        saved = self._warehouse.saved("envelopes", entity, trial=trial)
+        if self._options.only_new and not trial and saved.data_paths():
+            envelopes = _merged(materialize(saved.read()), envelopes)
+        saved.replace(envelopes)
 
     @cached_property
     def _extracted_children(self) -> _Extraction:
@@ -182,3 +239,12 @@ class _Jobs:
 
     def _replays(self, entity: Entity) -> bool:
         return self._options.replay and bool(self._warehouse.saved("envelopes", entity).data_paths())
+
+
+def _merged(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The earlier envelopes of the raw keys that ``later`` lacks, followed by the later ones."""
+    keys = later.selectExpr("*", *RAW_KEY_PARTS).selectExpr(*RAW_KEY).distinct()
+    kept = lookup(earlier.selectExpr("*", *RAW_KEY_PARTS), keys, RAW_KEY, "anti", nulls_match=True)
+    used = extent(earlier, "seq")
+    shifted = with_columns(later, seq=f"seq + {used.low + used.span}")
+    return union_all(rows.selectExpr(*ENVELOPE) for rows in (kept, shifted))

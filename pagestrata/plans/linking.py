@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from pagestrata.operators import parents
 from pagestrata.operators.alliances import new_alliances, with_alliance_id
-from pagestrata.operators.ids import NewIds, highest_id
+from pagestrata.operators.ids import NewIds
 from pagestrata.operators.joins import lookup
 from pagestrata.operators.ordering import Extent
 from pagestrata.plans.runs import Run
@@ -42,13 +42,9 @@ def link_to_parents(run: Run, accepted: DataFrame) -> Batch:
         accepted = accepted.selectExpr("*", "bigint(NULL) AS known_country_id")
     accepted = accepted.selectExpr("*", f"{_ROLE} AS role")
     alliances = warehouse.read("alliances")
-    floor, (mentions, counts) = in_parallel(
-        run.spark,
-        lambda: highest_id(warehouse.tables().values()),
-        lambda: _distinct_mentions(accepted, alliances),
-    )
+    mentions, counts = _distinct_mentions(accepted, alliances)
     given = Extent.between(counts["low"], counts["high"], counts["size"])
-    ids = NewIds.above(floor, accepted, "seq", given)
+    ids = NewIds.above(warehouse.highest_id(), accepted, "seq", given)
     numbered, mentions = ids.attach(accepted), ids.attach(mentions.selectExpr(*_MENTION, "seq"))
 
     def add_alliances() -> None:
@@ -70,7 +66,7 @@ def link_to_parents(run: Run, accepted: DataFrame) -> Batch:
     _, (stubs, stub_count) = in_parallel(
         run.spark,
         add_alliances,
-        lambda: materialize_counted(parents.choose_stubs(sought, known, counts["seekers"])),
+        lambda: materialize_counted(parents.choose_stubs(sought, known)),
     )
     extended = warehouse.read("alliances")
 

@@ -9,22 +9,30 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from pagestrata.entities import ENTITIES, LAYERS, STAGES, Entity, describe_table
 from pagestrata.operators import retry_queue
 from pagestrata.operators.entries import of_entities
+from pagestrata.operators.integrity import without
 from pagestrata.operators.layers import layer_rows, plan_load
 from pagestrata.operators.routing import THROTTLED, rejected_envelopes, route_envelopes
 from pagestrata.operators.stored_keys import StoredKeys
+from pagestrata.operators.stored_queue import replay_on
 from pagestrata.plans.linking import Batch, link_to_parents
 from pagestrata.plans.runs import Changes, Pending, Run
-from pagestrata.scratch import materialize_measured
+from pagestrata.scratch import materialize_counted, materialize_measured
 from pagestrata.session import in_parallel
 from pagestrata.sqltext import quote
 
 
+class _Replayed(NamedTuple):
+    slots: DataFrame
+    changes: Changes
+
+
 def load_envelopes(
     run: Run,
     envelopes: DataFrame,
@@ -43,13 +51,17 @@ def load_envelopes(
     def load() -> DataFrame:
         batch = link_to_parents(run, routed.where("route != 'reject'"))
         planned = plan_load(batch.envelopes, stored_keys(run, batch, entities), entities)
+        queued = entities if "retry" in stages else ()
+        empty = [entity for entity in queued if not run.warehouse.is_written(entity.table("retry"))]
         (plan, tables), replayed = in_parallel(
             run.spark,
             lambda: compute_plan(planned, entities, stages),
-            lambda: _replay_queues(batch, entities) if "retry" in stages else {},
+            lambda: _replay_empty_queues(batch, empty),
         )
         layers = [partial(prepare_layer, run, plan, table, "load") for table in tables]
-        queues = [partial(_prepare_queue, run, plan, entity, *replayed[entity]) for entity in replayed]
+        queues = [
+            partial(_prepare_queue, run, batch, plan, entity, replayed.get(entity)) for entity in queued
+        ]
         run.write_together([*layers, *queues])
         return plan
 
@@ -87,51 +99,54 @@ def prepare_layer(run: Run, plan: DataFrame, table: str, origin: str) -> Pending
     return run.prepare_insert(table, layer_rows(plan, entity, layer, run.now, origin))
 
 
-def _replay_queues(
-    batch: Batch, entities: Sequence[Entity]
-) -> dict[Entity, tuple[DataFrame, Changes]]:
-    """Per entity, the slots that the batch touches, and its changes to an empty queue."""
+def _replay_empty_queues(batch: Batch, entities: Sequence[Entity]) -> dict[Entity, _Replayed]:
+    """Queues that were never written need no plan, and can all be replayed together."""
+    if not entities:
+        return {}
+    events = retry_queue.queue_events(of_entities(batch.numbered, entities))
+    return _counted(retry_queue.replay(events, batch.ids.span), entities)
+
+
+def _counted(slots: DataFrame, entities: Sequence[Entity]) -> dict[Entity, _Replayed]:
     operations = ("inserts", "updates", "deletes")
     sums = {
         f"{entity.name}_{name}": f"coalesce(sum(IF(entity = {quote(entity.name)}, {name}, 0)), 0)"
         for entity in entities
         for name in operations
     }
-    events = retry_queue.queue_events(batch.numbered)
-    slots, totals = materialize_measured(retry_queue.replay(events, batch.ids.span), **sums)
+    slots, totals = materialize_measured(slots, **sums)
     return {
-        entity: (
-            of_entities(slots, [entity]),
-            Changes(*(totals[f"{entity.name}_{name}"] for name in operations)),
+        entity: _Replayed(
+            of_entities(slots, [entity]), Changes(*(totals[f"{entity.name}_{name}"] for name in operations))
         )
         for entity in entities
     }
 
 
 def _prepare_queue(
-    run: Run, plan: DataFrame, entity: Entity, slots: DataFrame, changes: Changes
+    run: Run, batch: Batch, plan: DataFrame, entity: Entity, replayed: _Replayed | None
 ) -> Pending | None:
     """Write the queue as the batch leaves it, envelope by envelope, unless it stays the same."""
-    table = entity.table("retry")
+    table, plan = entity.table("retry"), of_entities(plan, [entity])
     queue = run.warehouse.read(table)
-    plan = of_entities(plan, [entity])
-    slots = retry_queue.with_raw_rows(slots, plan)
-    if run.warehouse.is_written(table):
-        marked, stored = materialize_measured(
-            retry_queue.mark_stored_rows(queue, slots, plan, entity),
-            cleared="count_if(cleared)",
-            carried="count_if(carried)",
-            renewed="count_if(carried AND shared)",
-        )
-        queue = marked.where("stays").selectExpr(*queue.columns)
-        # The replay started from an empty queue, so it took each carried row for an insert.
-        changes = Changes(
-            changes.inserted - stored["carried"],
-            changes.updated + stored["renewed"],
-            changes.deleted + stored["cleared"],
+    if replayed:
+        slots, changes = replayed
+    else:
+        stored = retry_queue.with_slots(queue, run.warehouse.read("alliances"), entity)
+        events = retry_queue.queue_events(of_entities(batch.numbered, [entity]))
+        replay = replay_on(stored, events, plan, batch.ids.span)
+        (slots, changes), (cleared, cleared_count) = in_parallel(
+            run.spark,
+            lambda: _counted(replay.slots, [entity])[entity],
+            lambda: materialize_counted(replay.cleared),
         )
+        changes = changes._replace(deleted=changes.deleted + cleared_count)
+        given_up = without(replay.taken, slots.where("queued").selectExpr("holder_id AS id"))
+        queue = without(queue, cleared.union(given_up))
     if not any(changes):
         return None
-    merged = retry_queue.upsert(queue, slots.where("queued"), entity, run.now)
+    merged = retry_queue.upsert(
+        queue, retry_queue.with_raw_rows(slots.where("queued"), plan), entity, run.now
+    )
     write, _ = run.warehouse.prepare(table, merged, "replace")
     return Pending(table, write, changes)

@@ -2,18 +2,29 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 
 from pagestrata.entities import COUNTRY
-from pagestrata.operators.crawl import PAGE_KEY, Crawl, locate_pages, page_coverage, plan_refresh
+from pagestrata.operators.crawl import (
+    IS_INDEX,
+    PAGE_KEY,
+    Crawl,
+    locate_pages,
+    newest_successes,
+    page_coverage,
+    plan_refresh,
+)
 from pagestrata.operators.ids import assign_ids, highest_id
+from pagestrata.operators.joins import lookup
 from pagestrata.operators.ordering import last_per_key
 from pagestrata.plans.runs import Run
 from pagestrata.schemas import INPUTS
 from pagestrata.scratch import materialize
 from pagestrata.session import in_parallel
-from pagestrata.sources.table_folder import TableFolder
-from pagestrata.sqltext import with_columns
+from pagestrata.sources.page_store import PageStore
+from pagestrata.sqltext import quote, with_columns
 
 
 def log_coverage(run: Run, coverage: DataFrame) -> None:
@@ -31,33 +42,53 @@ def log_coverage(run: Run, coverage: DataFrame) -> None:
 
 
 def fill_country_pages(
-    run: Run, countries: DataFrame, crawl: Crawl, store: TableFolder, *, force: bool = False
-) -> DataFrame:
+    run: Run, countries: DataFrame, crawl: Crawl, store: PageStore, *, force: bool = False
+) -> tuple[DataFrame, DataFrame]:
     """Add the listed country pages that are fetched but not stored to ``store``; log the coverage.
 
     ``store`` holds the crawl's pages. With ``force``, stored pages get a newer copy, too. Returns the
-    entries with their ``state``.
+    entries with their ``state``, and their links as they were located before the fill.
     """
     located = materialize(locate_pages(countries, crawl.without_store() if force else crawl, [COUNTRY]))
     coverage = materialize(page_coverage(countries, located, force=force))
+    fetched = coverage.where("state = 'fetched'")
+    if force:
+        fetched = last_per_key(fetched, ["slug"], "seq")
+    in_parallel(
+        run.spark,
+        lambda: add_fetched_pages(store, crawl, fetched, "country"),
+        lambda: log_coverage(run, coverage),
+    )
+    return coverage, located
+
 
-    def add_pages() -> None:
-        fetched = coverage.where("state = 'fetched'")
-        if force:
-            fetched = last_per_key(fetched, ["slug"], "seq")
-        numbered = assign_ids(fetched, "seq", [crawl.pages.selectExpr("page_id AS id")])
-        wanted = numbered.selectExpr("id", "url", "decided_at", *PAGE_KEY)
-        pages = crawl.without_store().read(wanted)
-        pages = with_columns(pages, page_id="id", kind="'country'", fetched_at="decided_at")
-        store.append(pages.selectExpr(*INPUTS["site_pages"]))
+def renew_index(store: PageStore, crawl: Crawl) -> None:
+    """Give each index address the page of its newest successful fetch, unless it has that page already."""
+    index = replace(crawl, attempts=crawl.attempts.where(IS_INDEX)).without_store()
+    stored = store.read().where("kind = 'index'").selectExpr("url", "page_id", "sha2(html, 256) AS digest")
+    fetched = with_columns(index.read(materialize(newest_successes(index))), digest="sha2(html, 256)")
+    changed = lookup(fetched, last_per_key(stored, ["url"], "page_id"), ["url", "digest"], "anti")
+    add_fetched_pages(store, index, materialize(changed.drop("html")), "index")
 
-    in_parallel(run.spark, add_pages, lambda: log_coverage(run, coverage))
-    return coverage
+
+def add_fetched_pages(store: PageStore, crawl: Crawl, wanted: DataFrame, kind: str) -> None:
+    """Add the fetches that ``wanted`` names by ``url``, page key and ``decided_at``, as the newest copies."""
+    numbered = _numbered(wanted.selectExpr("url", "decided_at AS fetched_at", *PAGE_KEY), store.read())
+    store.append(with_columns(crawl.without_store().read(numbered), kind=quote(kind)))
 
 
 def refreshed_store(crawl: Crawl, *, force: bool = False) -> DataFrame:
-    """The store with the crawl's successes merged in: one ``html`` and ``action`` per ``url``.
+    """The store with the crawl's successes merged in: one copy per ``url``, with its ``action``.
 
     Index pages are replaced and others only added, unless ``force`` replaces pages of any kind.
     """
-    return crawl.read(materialize(plan_refresh(crawl, force=force))).drop(*PAGE_KEY)
+    plan = materialize(plan_refresh(crawl, force=force))
+    kept = plan.where("source = 'store'").selectExpr("*", "page_ref AS page_id")
+    wanted = kept.unionByName(_numbered(plan.where("source = 'fetch'"), crawl.pages))
+    return crawl.read(wanted).selectExpr(*INPUTS["site_pages"], "action")
+
+
+def _numbered(fetched: DataFrame, pages: DataFrame) -> DataFrame:
+    """Give fetched pages a ``page_id`` above those of the stored ``pages``."""
+    floor = highest_id([pages.selectExpr("page_id AS id")])
+    return assign_ids(fetched, "page_ref", floor).withColumnRenamed("id", "page_id")

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pagestrata.entities import CHILDREN, ENTITIES, Entity
 from pagestrata.operators import backfill, integrity
-from pagestrata.operators.ids import assign_ids
+from pagestrata.operators.alliances import with_alliance_name
+from pagestrata.operators.ids import assign_ids, highest_id
 from pagestrata.operators.integrity import Tables
 from pagestrata.schemas import LEGACY_COLUMNS, REFERRING_COLUMNS, TRACKED, ddl, id_column
 from pagestrata.scratch import materialize, scratch_space
@@ -16,8 +18,10 @@ from pagestrata.session import in_parallel, map_in_parallel
 from pagestrata.sources.warehouse import Warehouse, conform
 from pagestrata.sqltext import empty_frame, timestamp, with_columns
 
+logger = logging.getLogger(__name__)
+
 _KEY_COLUMNS = {
-    "id", "alliance_name", "country_name", "country_link",
+    "id", "alliance_name", "section", "country_name", "country_link",
     *REFERRING_COLUMNS,
     *LEGACY_COLUMNS,
     *(entity.link_column for entity in ENTITIES),
@@ -35,10 +39,32 @@ def repair_warehouse(spark: SparkSession, tables: Tables, root: str) -> Warehous
         return Warehouse.build(spark, root, _repaired(spark, tables))
 
 
+def open_repaired(spark: SparkSession, tables: Tables, root: str) -> Warehouse:
+    """The warehouse at ``root``, repaired from ``tables`` first unless an earlier run has finished that."""
+    return Warehouse.open(spark, root) if Warehouse.exists(spark, root) else repair_warehouse(
+        spark, tables, root
+    )
+
+
+def report_violations(warehouse: Warehouse) -> int:
+    """Store the rows that break a rule in the table ``violations``, and return their number.
+
+    A repair leaves some behind, because it neither guesses at dangling references nor clears them.
+    """
+    broken = integrity.violations({name: warehouse.read(name) for name in TRACKED})
+    write, count = warehouse.prepare("violations", broken, "replace")
+    warehouse.folder("violations").publish(write)
+    if count:
+        logger.warning("%d rules are still broken; see the table 'violations' of %s", count, warehouse.root)
+    return count
+
+
 def seed_parents(tables: Tables, entity: Entity) -> DataFrame:
     """The raw countries that an entity's raw rows call for, with ids in ``source_id`` order."""
     missing = backfill.missing_parents(tables[entity.table("raw")], tables["raw_countries"])
-    seeds = assign_ids(materialize(missing), "source_id", tables.values())
+    seeds = assign_ids(
+        materialize(missing), "source_id", highest_id(tables[name] for name in TRACKED if name in tables)
+    )
     return with_columns(seeds, created_at=timestamp(datetime.now(UTC)), origin="'seed'")
 
 
@@ -92,9 +118,15 @@ def _fill_ids(tables: Tables, entity: Entity) -> dict[str, DataFrame]:
                 store(name, backfill.backfill_from_above(filled[name], filled[above], via))
 
     def fill_queue() -> None:
-        if queue in filled:
-            rows = backfill.rekey_queue(filled[queue], tables["alliances"], entity)
-            store(queue, backfill.backfill_queue(rows, filled[raw], entity) if raw in filled else rows)
+        if queue not in filled:
+            return
+        rows, alliances = filled[queue], tables["alliances"]
+        if entity.is_child:
+            rows = backfill.rekey_queue(rows, alliances, entity)
+        if raw in filled:
+            sections = with_alliance_name(filled[raw], alliances).withColumnRenamed("alliance", "section")
+            rows = backfill.backfill_queue(rows, filled[raw] if entity.is_child else sections, entity)
+        store(queue, rows)
 
     if entity.is_child and raw in filled:
         store(raw, backfill.backfill_parent(filled[raw], tables["raw_countries"]))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -17,15 +17,16 @@ from pagestrata.operators.extraction import add_details
 from pagestrata.operators.ids import assign_ids
 from pagestrata.operators.joins import lookup
 from pagestrata.operators.layers import plan_recovery, with_details
-from pagestrata.operators.retry_batches import DEFAULT_BATCH_SIZE
 from pagestrata.operators.routing import route_envelopes
 from pagestrata.operators.stored_keys import StoredKeys
 from pagestrata.plans.linking import link_to_parents
 from pagestrata.plans.load import compute_plan, prepare_layer, stored_keys
+from pagestrata.plans.page_store import add_fetched_pages
 from pagestrata.plans.runs import Changes, Pending, Run
 from pagestrata.schemas import ENVELOPE
-from pagestrata.scratch import materialize, materialize_counted, materialize_measured
+from pagestrata.scratch import materialize, materialize_measured
 from pagestrata.session import in_parallel
+from pagestrata.sources.page_store import PageStore
 from pagestrata.sqltext import sql, with_columns
 
 logger = logging.getLogger(__name__)
@@ -46,27 +47,39 @@ def drain_queue(
     run: Run,
     entity: Entity,
     crawl: Crawl,
-    batch_size: int | None = DEFAULT_BATCH_SIZE,
+    batch_size: int | None = None,
     max_attempts: int | None = None,
+    store: PageStore | None = None,
 ) -> Drain:
-    """Retry the oldest ``batch_size`` queue rows, or all, against their newest settled fetches.
+    """Retry the whole queue, or its oldest ``batch_size`` rows, against their newest settled fetches.
 
     A success is loaded under its queued raw row and leaves the queue; a failure stays with its new
-    error. The queue is published last, so after a stop the same rows are simply retried.
+    error. The queue is published last, so after a stop the same rows are simply retried. Given a
+    ``store``, countries look there first and add the pages that they fetch to it.
     """
     warehouse, table = run.warehouse, entity.table("retry")
     queue = warehouse.read(table)
     raw, alliances = warehouse.read(entity.table("raw")), warehouse.read("alliances")
     pending = retry_batches.pending_batch(queue, raw, alliances, batch_size, max_attempts)
+    store = None if entity.is_child else store
+    crawl = replace(crawl, pages=store.read()) if store else crawl.without_store()
+    located = retry_batches.locate_retries(pending, entity, crawl)
     located, counts = materialize_measured(
-        retry_batches.locate_retries(pending, entity, crawl),
+        retry_batches.prefer_stored_pages(located, crawl) if store else located,
         succeeded="count_if(error IS NULL)",
         failed="count(error)",
     )
     left = retry_batches.settle(queue, located, run.now)
 
     def extract() -> DataFrame:
-        return add_details(located, located, crawl.without_store(), [entity])
+        return add_details(located, located, crawl, [entity])
+
+    def keep_pages(successes: DataFrame) -> None:
+        """Persons and weapons are listed from the pages of countries later."""
+        if store:
+            add_fetched_pages(store, crawl, successes.where("fetches"), entity.name)
+        elif not entity.is_child:
+            run.set_aside("recovered_pages", successes)
 
     def load_successes() -> DataFrame:
         if not counts["succeeded"]:
@@ -76,7 +89,7 @@ def drain_queue(
             run.spark,
             lambda: materialize(extract()),
             lambda: _plan_recovery(run, entity, successes),
-            lambda: _remember_pages(run, entity, successes),
+            lambda: keep_pages(successes),
         )
         plan = with_details(plan, extracted.withColumnRenamed("id", "seq"), entity)
         run.write_together([partial(prepare_layer, run, plan, name, "retry") for name in tables])
@@ -96,7 +109,6 @@ def _plan_recovery(run: Run, entity: Entity, successes: DataFrame) -> tuple[Data
     envelopes = with_columns(
         successes,
         seq="id",
-        section="alliance",
         link_key="link",
         details=f"CAST(NULL AS {ENVELOPE['details']})",
     )
@@ -106,12 +118,6 @@ def _plan_recovery(run: Run, entity: Entity, successes: DataFrame) -> tuple[Data
     return compute_plan(plan_recovery(batch.envelopes, stored, entity), [entity])
 
 
-def _remember_pages(run: Run, entity: Entity, successes: DataFrame) -> None:
-    """Note the recovered pages of countries, from which persons and weapons are listed later."""
-    if not entity.is_child:
-        run.set_aside("recovered_pages", successes)
-
-
 def enqueue_throttled(run: Run, entity: Entity, envelopes: DataFrame) -> None:
     """Merge an entity's throttled envelopes into its queue, without loading anything.
 
@@ -119,8 +125,7 @@ def enqueue_throttled(run: Run, entity: Entity, envelopes: DataFrame) -> None:
     """
     warehouse, table = run.warehouse, entity.table("retry")
     routed = route_envelopes(of_entities(envelopes, [entity])).where("route = 'retry'")
-    distinct, total = materialize_counted(routed.drop("details").distinct())
-    throttled = assign_ids(distinct, "seq", warehouse.tables().values())
+    throttled = assign_ids(materialize(routed.drop("details").distinct()), "seq", warehouse.highest_id())
     run.insert("alliances", new_alliances(throttled, warehouse.read("alliances")))
     oldest_raw = sql(
         f"""SELECT id_alliance, country_name, {entity.link_column} AS link, min(id) AS raw_id,
@@ -132,12 +137,15 @@ def enqueue_throttled(run: Run, entity: Entity, envelopes: DataFrame) -> None:
     throttled = with_columns(throttled, link=entity.entry_columns[entity.link_column])
     throttled = lookup(throttled, oldest_raw, ["link", "country_name", "id_alliance"])
     queue = warehouse.read(table)
-    merged = retry_queue.upsert(queue, retry_queue.collapse_throttled(throttled), entity, run.now)
-    (write, after), before = in_parallel(
-        run.spark, lambda: warehouse.prepare(table, merged, "replace"), queue.count
+    slots, counts = materialize_measured(
+        retry_queue.collapse_throttled(
+            throttled, retry_queue.with_slots(queue, warehouse.read("alliances"), entity)
+        ),
+        inserted="coalesce(sum(inserts), 0)",
+        updated="coalesce(sum(updates), 0)",
     )
-    inserted = after - before
-    run.publish(Pending(table, write, Changes(inserted, total - inserted)))
+    write, _ = warehouse.prepare(table, retry_queue.upsert(queue, slots, entity, run.now), "replace")
+    run.publish(Pending(table, write, Changes(**counts)))
 
 
 def dequeue_loaded(run: Run, entity: Entity, envelopes: DataFrame) -> DataFrame:
@@ -166,6 +174,6 @@ def requeue_stranded(run: Run, entity: Entity) -> DataFrame:
     warehouse = run.warehouse
     tables = (warehouse.read(entity.table(stage)) for stage in ("raw", "bronze", "retry"))
     stranded = materialize(retry_queue.stranded_entries(*tables, warehouse.read("alliances"), entity))
-    rows = assign_ids(stranded, "raw_id", warehouse.tables().values())
+    rows = assign_ids(stranded, "raw_id", warehouse.highest_id())
     run.insert(entity.table("retry"), with_columns(rows, created_at=run.now, updated_at=run.now))
     return rows

@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from pagestrata.operators.joins import lookup
+from pagestrata.operators.joins import lookup, sieve
 from pagestrata.operators.run_events import normalize_run_type, normalize_status
 from pagestrata.schemas import TRACKED
 from pagestrata.session import in_parallel
@@ -81,7 +81,8 @@ class Run:
         """Add the rows that a side table does not have yet, marked with this run's id."""
         rows = conform(rows, table).drop("run_id").distinct()
         if self.warehouse.is_written(table):
-            rows = lookup(rows, self.warehouse.read(table), rows.columns, "anti", nulls_match=True)
+            known = sieve(self.warehouse.read(table), rows, rows.columns)
+            rows = lookup(rows, known, rows.columns, "anti", nulls_match=True)
         self.warehouse.append(table, self.stamp(rows))
 
     def changes(self, table: str | None = None) -> Changes:

@@ -29,3 +29,5 @@ QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if list(inspect.signature(function).parameters)[:2] == ["spark", "sf_dir"]
 }
+# Those that write tables or files, and take an ``output`` folder for them.
+WRITING_QUERIES = {name for name, query in QUERIES.items() if "output" in inspect.signature(query).parameters}

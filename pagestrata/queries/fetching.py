@@ -12,11 +12,10 @@ from pagestrata.operators.entries import of_entities
 from pagestrata.operators.joins import lookup
 from pagestrata.plans.page_store import fill_country_pages, refreshed_store
 from pagestrata.plans.runs import Run
-from pagestrata.queries.workspace import new_warehouse, write_output
-from pagestrata.schemas import INPUTS, ddl
-from pagestrata.scratch import materialize, scratch_path
+from pagestrata.queries.workspace import new_warehouse, output_path, write_output
+from pagestrata.scratch import materialize
 from pagestrata.sources.inputs import read_crawl, read_table, read_tables
-from pagestrata.sources.table_folder import TableFolder
+from pagestrata.sources.page_store import PageStore
 from pagestrata.sqltext import sql
 
 
@@ -54,11 +53,11 @@ def slug_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:
     return monitoring.colliding_slugs(of_entities(read_table(spark, sf_dir, "listings"), [COUNTRY]))
 
 
-def page_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
+def page_lookup(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Find the page or the error behind each listed link, and write the addresses still to fetch."""
     crawl = read_crawl(spark, sf_dir)
     located = materialize(locate_pages(read_table(spark, sf_dir, "listings"), crawl))
-    write_output(located.where("source = 'missing'").select("url").distinct(), "to_fetch")
+    write_output(located.where("source = 'missing'").select("url").distinct(), output, "to_fetch")
     return lookup(located, crawl.page_lengths(), PAGE_KEY).selectExpr(
         "entity",
         "link",
@@ -70,32 +69,37 @@ def page_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def fetch_worklist(spark: SparkSession, sf_dir: str) -> DataFrame:
+def fetch_worklist(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write the crawler's to-do list: listed pages that it lacks, with the wait that applies."""
     to_do = worklist(read_table(spark, sf_dir, "listings"), read_crawl(spark, sf_dir))
-    return write_output(to_do, "worklist")
+    return write_output(to_do, output, "worklist")
 
 
-def page_store_refresh(spark: SparkSession, sf_dir: str, *, force: bool = False) -> DataFrame:
+def page_store_refresh(
+    spark: SparkSession, sf_dir: str, output: str | None = None, *, force: bool = False
+) -> DataFrame:
     """Write the page store with new pages added and index pages, or with ``force`` all, replaced."""
-    return write_output(refreshed_store(read_crawl(spark, sf_dir), force=force), "page_store")
+    merged = refreshed_store(read_crawl(spark, sf_dir), force=force)
+    written = write_output(merged, output_path(spark, output, "page_store"), "site_pages.parquet")
+    return written.select("url", "action", "html")
 
 
-def page_store_forced_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+def page_store_forced_refresh(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write the page store with every page replaced that has been fetched successfully."""
-    return page_store_refresh(spark, sf_dir, force=True)
+    return page_store_refresh(spark, sf_dir, output, force=True)
 
 
-def country_cache_fill_job(spark: SparkSession, sf_dir: str, *, force: bool = False) -> DataFrame:
+def country_cache_fill_job(
+    spark: SparkSession, sf_dir: str, output: str | None = None, *, force: bool = False
+) -> DataFrame:
     """Add the missing country pages to a copy of the store, and tell for each entry how it fared."""
     crawl = read_crawl(spark, sf_dir)
-    store = TableFolder(spark, scratch_path(spark, "page_store"), ddl(INPUTS["site_pages"]))
-    store.replace(crawl.pages)
+    store = PageStore.open(output_path(spark, output, "page_store"), crawl.pages)
     countries = of_entities(read_table(spark, sf_dir, "listings"), [COUNTRY])
-    coverage = fill_country_pages(Run(new_warehouse(spark)), countries, crawl, store, force=force)
+    coverage, _ = fill_country_pages(Run(new_warehouse(spark, output)), countries, crawl, store, force=force)
     return coverage.selectExpr("seq", "slug", "url AS country_url", "state")
 
 
-def country_cache_forced_refresh(spark: SparkSession, sf_dir: str) -> DataFrame:
+def country_cache_forced_refresh(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Renew every listed country page in a copy of the store from the crawl, stored or not."""
-    return country_cache_fill_job(spark, sf_dir, force=True)
+    return country_cache_fill_job(spark, sf_dir, output, force=True)

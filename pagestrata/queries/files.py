@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pagestrata.entities import COUNTRY, WEAPON
 from pagestrata.functions.urls import link_slug
 from pagestrata.operators.entries import linked_entries, of_entities
-from pagestrata.operators.ordering import last_per_key
 from pagestrata.operators.repeats import drop_repeats
-from pagestrata.queries.workspace import write_output
-from pagestrata.scratch import scratch_path
+from pagestrata.queries.workspace import output_path, write_output
 from pagestrata.sources import documents, page_folder
 from pagestrata.sources.inputs import read_table
 from pagestrata.sources.saved_json import export_json, import_json
@@ -19,12 +19,10 @@ from pagestrata.sqltext import quote
 _MISSPELT = ("military_deaths", "civilian_deaths", "civilian_holocaust_deaths", "length", "barrel_length")
 
 
-def page_folder_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+def page_folder_scan(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Write the country pages as a folder of HTML files, and read back those that are listed."""
-    pages = read_table(spark, sf_dir, "site_pages").where("kind = 'country'")
-    copies = pages.selectExpr(f"{link_slug('url')} AS slug", "page_id", "html")
-    folder = scratch_path(spark, "html")
-    page_folder.write_pages(last_per_key(copies, ["slug"], "page_id"), folder)
+    folder = output_path(spark, output, "html")
+    page_folder.write_cache(read_table(spark, sf_dir, "site_pages").where("kind = 'country'"), folder)
     entries = linked_entries(of_entities(read_table(spark, sf_dir, "listings"), [COUNTRY]))
     slugs = entries.selectExpr(f"{link_slug('link')} AS slug").distinct()
     return page_folder.read_pages(slugs, folder).selectExpr(
@@ -32,14 +30,14 @@ def page_folder_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def saved_listing_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+def saved_listing_scan(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Read saved link lists into ordered entries, and write a report of the unreadable files."""
-    return documents.listing_records(_checked_documents(spark, sf_dir, "listing"))
+    return _saved_records(spark, sf_dir, output, "listing", documents.scan_listings)
 
 
-def saved_envelope_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+def saved_envelope_scan(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Read saved envelopes into typed rows under correct names, and report the unreadable files."""
-    records = documents.envelope_records(_checked_documents(spark, sf_dir, "details"))
+    records = _saved_records(spark, sf_dir, output, "details", documents.scan_envelopes)
     sources = {**COUNTRY.bronze, **WEAPON.bronze}
     return records.selectExpr(
         "* EXCEPT (details, error)",
@@ -49,10 +47,10 @@ def saved_envelope_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def envelope_json_export(spark: SparkSession, sf_dir: str) -> DataFrame:
+def envelope_json_export(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Export the envelopes as JSON, export them again over the first export, and read them back."""
     distinct = drop_repeats(read_table(spark, sf_dir, "envelopes"), "seq")
-    folder = scratch_path(spark, "saved")
+    folder = output_path(spark, output, "saved")
     for _ in range(2):
         export_json(distinct, folder, "envelopes")
     return import_json(spark, folder, "envelopes").selectExpr(
@@ -64,7 +62,13 @@ def envelope_json_export(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def _checked_documents(spark: SparkSession, folder: str, stage: str) -> DataFrame:
-    saved = read_table(spark, folder, "saved_files").where(f"stage = {quote(stage)}")
-    write_output(documents.unreadable_documents(saved), "unreadable_files")
-    return saved
+def _saved_records(
+    spark: SparkSession,
+    folder: str,
+    output: str | None,
+    stage: str,
+    scan: Callable[[DataFrame], documents.Scan],
+) -> DataFrame:
+    records, unreadable = scan(read_table(spark, folder, "saved_files").where(f"stage = {quote(stage)}"))
+    write_output(unreadable, output, "unreadable_files")
+    return records

@@ -1,4 +1,4 @@
-"""The whole jobs, each run on a new warehouse."""
+"""The whole jobs. Each runs on the warehouse under ``output``, which it creates if need be."""
 
 from __future__ import annotations
 
@@ -7,51 +7,108 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pagestrata.entities import COUNTRY, ENTITIES, LAYERS, PERSON, WEAPON, Entity
+from pagestrata.functions.urls import link_slug
 from pagestrata.operators.alliances import with_alliance_name
+from pagestrata.operators.crawl import find_stored
 from pagestrata.operators.entries import of_entities
-from pagestrata.operators.routing import RAW_KEY, route_envelopes
-from pagestrata.plans.jobs import JobOptions, replay_documents, run_jobs
-from pagestrata.queries.workspace import new_warehouse, read_named
+from pagestrata.operators.extraction import list_countries
+from pagestrata.operators.joins import lookup
+from pagestrata.operators.link_lists import titled_links
+from pagestrata.operators.routing import RAW_KEY, RAW_KEY_PARTS, route_envelopes
+from pagestrata.plans.jobs import JobOptions, replay_documents, run_jobs, run_offline
+from pagestrata.queries.workspace import output_path, read_named
 from pagestrata.scratch import scratch_space
-from pagestrata.sources.inputs import read_crawl, read_table
+from pagestrata.sources import page_folder
+from pagestrata.sources.inputs import read_cached_crawl, read_crawl, read_table
+from pagestrata.sources.page_store import PageStore
 from pagestrata.sources.warehouse import Warehouse
-from pagestrata.sqltext import quote, sql, union_all
+from pagestrata.sqltext import quote, sql, union_all, with_columns
 
-# Retry the whole queue once, rather than one batch of it.
-WHOLE_QUEUE = JobOptions(retry_batch_size=None)
 
-
-def countries_job(spark: SparkSession, sf_dir: str, options: JobOptions = WHOLE_QUEUE) -> DataFrame:
+def countries_job(
+    spark: SparkSession, sf_dir: str, output: str | None = None, options: JobOptions = JobOptions()
+) -> DataFrame:
     """From the index pages to the silver countries; ``recovered`` marks those a retry supplied."""
-    warehouse = new_warehouse(spark)
+    warehouse = _open_warehouse(spark, output)
     with scratch_space(spark):
         run_jobs(warehouse, read_crawl(spark, sf_dir), [COUNTRY], options)
     return _silver_rows(warehouse, COUNTRY)
 
 
-def persons_job(spark: SparkSession, sf_dir: str, options: JobOptions = WHOLE_QUEUE) -> DataFrame:
+def countries_refresh_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Renew the index pages and fill a copy of the page store, then run the countries job on that.
+
+    ``source`` tells where each silver country's details came from, and ``newly_listed`` whether the index
+    lacked it before.
+    """
+    warehouse, crawl = _open_warehouse(spark, output), read_crawl(spark, sf_dir)
+    store = PageStore.open(output_path(spark, output, "page_store"), crawl.pages)
+    with scratch_space(spark):
+        run_jobs(warehouse, crawl, [COUNTRY], JobOptions(store=store))
+    silver = with_columns(
+        read_named(warehouse, "silver_countries"), entity="'country'", link_key="coalesce(link, '')"
+    )
+    listed = with_columns(list_countries(crawl.pages), entity="'country'", item_link="NULL")
+    listed = listed.selectExpr("*", *RAW_KEY_PARTS).selectExpr(*RAW_KEY, "true AS was_listed").distinct()
+    return lookup(find_stored(silver, crawl, [COUNTRY]), listed, RAW_KEY, nulls_match=True).selectExpr(
+        "alliance", "country_name", "link",
+        *COUNTRY.silver,
+        """CASE WHEN link_key = '' THEN 'none' WHEN origin = 'retry' THEN 'retry'
+                WHEN page_id IS NULL THEN 'fetch' ELSE 'store' END AS source""",
+        "was_listed IS NULL AS newly_listed",
+    )
+
+
+def page_folder_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Cache the index and country pages as files, and load the countries from that folder alone.
+
+    Each silver country comes with its ``slug`` and the numbers of persons and weapons on its page.
+    """
+    warehouse, folder = _open_warehouse(spark, output), output_path(spark, output, "html")
+    page_folder.write_cache(read_table(spark, sf_dir, "site_pages"), folder)
+    crawl = read_cached_crawl(spark, folder)
+    located = run_offline(warehouse, crawl)
+    counts = sql(
+        """SELECT page_ref, count_if(entity = 'person') AS persons, count_if(entity = 'weapon') AS weapons
+           FROM $items GROUP BY page_ref""",
+        items=titled_links(crawl.scan(located)),
+    )
+    pages = lookup(located.select("link", "page_ref"), counts, ["page_ref"]).selectExpr(
+        "link",
+        f"{link_slug('link')} AS slug",
+        "coalesce(persons, 0) AS persons",
+        "coalesce(weapons, 0) AS weapons",
+    )
+    return lookup(_silver_rows(warehouse, COUNTRY).drop("recovered"), pages, ["link"])
+
+
+def persons_job(
+    spark: SparkSession, sf_dir: str, output: str | None = None, options: JobOptions = JobOptions()
+) -> DataFrame:
     """From the listed countries, through their pages and the biographies, to the silver persons."""
-    return _child_job(spark, sf_dir, PERSON, options)
+    return _child_job(spark, sf_dir, output, PERSON, options)
 
 
-def weapons_job(spark: SparkSession, sf_dir: str, options: JobOptions = WHOLE_QUEUE) -> DataFrame:
+def weapons_job(
+    spark: SparkSession, sf_dir: str, output: str | None = None, options: JobOptions = JobOptions()
+) -> DataFrame:
     """From the listed countries, through their pages and the weapon pages, to the silver weapons."""
-    return _child_job(spark, sf_dir, WEAPON, options)
+    return _child_job(spark, sf_dir, output, WEAPON, options)
 
 
 def all_entities_job(
     spark: SparkSession,
-    sf_dir: str,
+    sf_dir: str, output: str | None = None,
     entities: Sequence[Entity] = ENTITIES,
-    options: JobOptions = WHOLE_QUEUE,
+    options: JobOptions = JobOptions(),
 ) -> DataFrame:
     """Build the whole warehouse from pages; tell per entity and alliance where envelopes ended."""
-    warehouse = new_warehouse(spark)
+    warehouse = _open_warehouse(spark, output)
     results = run_jobs(warehouse, read_crawl(spark, sf_dir), entities, options).values()
     stored = [
-        warehouse.read(entity.table(stage))
+        read_named(warehouse, entity.table(stage))
         .where("origin != 'stub'" if stage in LAYERS else "true")
-        .selectExpr(f"{quote(entity.name)} AS entity", "id_alliance", f"{quote(stage)} AS place")
+        .selectExpr(f"{quote(entity.name)} AS entity", "alliance", f"{quote(stage)} AS place")
         for entity in ENTITIES
         for stage in (*LAYERS, "retry")
     ]
@@ -68,15 +125,15 @@ def all_entities_job(
               SELECT entity, alliance, 'recovered' FROM $retried WHERE error IS NULL)
         GROUP BY entity, alliance
         """,
-        stored=with_alliance_name(union_all(stored), warehouse.read("alliances")),
+        stored=union_all(stored),
         routed=route_envelopes(union_all(result.envelopes for result in results)),
         retried=union_all(result.drain.outcomes for result in results),
     )
 
 
-def saved_files_replay_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+def saved_files_replay_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the warehouse from saved envelope files; trace each raw row back to its record."""
-    warehouse = new_warehouse(spark)
+    warehouse = _open_warehouse(spark, output)
     documents = read_table(spark, sf_dir, "saved_files").where("stage = 'details'")
     records = replay_documents(warehouse, documents)
 
@@ -106,8 +163,14 @@ def saved_files_replay_job(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def _child_job(spark: SparkSession, folder: str, entity: Entity, options: JobOptions) -> DataFrame:
-    warehouse = new_warehouse(spark)
+def _open_warehouse(spark: SparkSession, output: str | None) -> Warehouse:
+    return Warehouse.open(spark, output_path(spark, output, "warehouse"))
+
+
+def _child_job(
+    spark: SparkSession, folder: str, output: str | None, entity: Entity, options: JobOptions
+) -> DataFrame:
+    warehouse = _open_warehouse(spark, output)
     countries = of_entities(read_table(spark, folder, "listings"), [COUNTRY])
     with scratch_space(spark):
         run_jobs(warehouse, read_crawl(spark, folder), [entity], options, countries)

@@ -17,21 +17,22 @@ from pagestrata.operators.entries import (
 from pagestrata.operators.extraction import list_children, wrap_entries
 from pagestrata.operators.joins import lookup
 from pagestrata.operators.ordering import number_rows
+from pagestrata.queries.workspace import output_path
 from pagestrata.schemas import ENTRY
-from pagestrata.scratch import materialize, scratch_path
+from pagestrata.scratch import materialize
 from pagestrata.session import map_in_parallel
 from pagestrata.sources.inputs import read_crawl, read_table
 from pagestrata.sources.saved_json import export_json
 from pagestrata.sqltext import quote, sql, union_all
 
 
-def child_listing(spark: SparkSession, sf_dir: str) -> DataFrame:
+def child_listing(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Fan each listed country out to the persons and weapons on its page, and save both listings."""
     crawl = read_crawl(spark, sf_dir)
     countries = of_entities(read_table(spark, sf_dir, "listings"), [COUNTRY])
     located = materialize(locate_pages(countries, crawl, [COUNTRY]))
     children = list_children(countries, located, crawl)
-    export_json(children.selectExpr(*ENTRY), scratch_path(spark, "saved"), "listings", CHILDREN)
+    export_json(children.selectExpr(*ENTRY), output_path(spark, output, "saved"), "listings", CHILDREN)
     return children.drop("seq")
 
 

@@ -7,11 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from pagestrata.entities import CHILDREN, COUNTRY, ENTITIES, LAYERS, PERSON, STAGES, WEAPON, Entity
-from pagestrata.functions.payloads import parse_object
+from pagestrata.functions.payloads import has_details, parse_object
 from pagestrata.operators import parents
 from pagestrata.operators.alliances import list_alliances, new_alliances, with_alliance_name
 from pagestrata.operators.entries import of_entities
-from pagestrata.operators.ids import assign_ids
+from pagestrata.operators.ids import assign_ids, highest_id
 from pagestrata.operators.joins import lookup
 from pagestrata.operators.routing import (
     RAW_KEY,
@@ -20,31 +20,35 @@ from pagestrata.operators.routing import (
     route_envelopes,
 )
 from pagestrata.operators.summaries import describe_tables
+from pagestrata.plans.jobs import load_in_turn
 from pagestrata.plans.linking import link_to_parents
 from pagestrata.plans.load import load_envelopes
+from pagestrata.plans.repair import open_repaired
 from pagestrata.plans.runs import Run, logged_run, start_run
 from pagestrata.queries.workspace import (
-    STORED_TABLES,
+    copy_of_stored,
     new_warehouse,
+    output_path,
     read_named,
     write_output,
 )
+from pagestrata.schemas import TRACKED
 from pagestrata.scratch import materialize, scratch_space
 from pagestrata.sources.inputs import read_table, read_tables
 from pagestrata.sources.warehouse import Warehouse
 from pagestrata.sqltext import quote, sql, union_all, with_columns
 
 
-def envelope_routes(spark: SparkSession, sf_dir: str) -> DataFrame:
+def envelope_routes(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Route each envelope to the layers, the retry queue or the rejects, and write the rejects."""
     routed = route_envelopes(read_table(spark, sf_dir, "envelopes"))
-    write_output(rejected_envelopes(routed).distinct(), "rejects")
+    write_output(rejected_envelopes(routed).distinct(), output, "rejects")
     return routed.selectExpr("seq", *RAW_KEY, "route", "error").distinct()
 
 
-def raw_layer_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+def raw_layer_rows(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Build the raw tables, which keep each key's first envelope whole as JSON, and read them."""
-    warehouse = load_afresh(spark, sf_dir, ENTITIES, ["raw"])
+    warehouse = load_afresh(spark, sf_dir, output, ENTITIES, ["raw"])
     raw = union_all(
         warehouse.read(entity.table("raw"))
         .where("origin = 'load'")
@@ -62,60 +66,104 @@ def raw_layer_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def bronze_country_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+def bronze_country_rows(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Load countries as far as bronze; return the typed rows with their raw row's ``seq``."""
-    return _bronze_rows(spark, sf_dir, COUNTRY)
+    return _bronze_rows(spark, sf_dir, output, COUNTRY)
 
 
-def bronze_person_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+def bronze_person_rows(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Load persons as far as bronze; return the flat rows with their raw row's ``seq``."""
-    return _bronze_rows(spark, sf_dir, PERSON)
+    return _bronze_rows(spark, sf_dir, output, PERSON)
 
 
-def bronze_weapon_rows(spark: SparkSession, sf_dir: str) -> DataFrame:
+def bronze_weapon_rows(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Load weapons as far as bronze; return the flat rows with their raw row's ``seq``."""
-    return _bronze_rows(spark, sf_dir, WEAPON)
+    return _bronze_rows(spark, sf_dir, output, WEAPON)
 
 
-def countries_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+def countries_load(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Load the country envelopes into an empty warehouse and return the silver countries."""
-    return _silver_rows(spark, sf_dir, COUNTRY)
+    return _silver_rows(spark, sf_dir, output, COUNTRY)
 
 
-def persons_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+def persons_load(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Load the person envelopes into an empty warehouse and return the silver persons."""
-    return _silver_rows(spark, sf_dir, PERSON)
+    return _silver_rows(spark, sf_dir, output, PERSON)
 
 
-def weapons_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+def weapons_load(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Load the weapon envelopes into an empty warehouse and return the silver weapons."""
-    return _silver_rows(spark, sf_dir, WEAPON)
+    return _silver_rows(spark, sf_dir, output, WEAPON)
 
 
-def persons_incremental_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+def countries_incremental_load(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Merge country envelopes into a copy of the stored warehouse; tell per key what was added.
+
+    Stubs and seeded countries are completed, but keep their payload without details.
+    """
+    warehouse, plan = _merge_into_copy(spark, sf_dir, output, COUNTRY)
+    raw = warehouse.read("raw_countries").selectExpr(
+        "id AS raw_id", f"{has_details('payload')} AS payload_has_details"
+    )
+    return lookup(plan, raw, ["raw_id"]).selectExpr(
+        *_merge_report(COUNTRY, "full_name", "total_deaths"), "payload_has_details"
+    )
+
+
+def persons_incremental_load(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Merge person envelopes into a copy of the stored warehouse; tell per key what was added."""
-    warehouse = new_warehouse(spark, read_tables(spark, sf_dir, *STORED_TABLES))
-    plan = load_envelopes(Run(warehouse), read_table(spark, sf_dir, "envelopes"), [PERSON])
-    return plan.selectExpr("*", "loaded.details", "loaded.item_name").selectExpr(
-        "coalesce(throttled.seq, loaded.seq) AS first_seq",
-        "alliance", "country_name", "link_key",
-        "stored.raw_id AS stored_raw_id",
-        "stored.bronze_id AS stored_bronze_id",
-        *(f"adds_{layer} AS {layer}_inserted" for layer in LAYERS),
-        f"IF(adds_silver, {PERSON.silver['full_name']}, NULL) AS full_name",
+    _, plan = _merge_into_copy(spark, sf_dir, output, PERSON)
+    return plan.selectExpr(*_merge_report(PERSON, "full_name"))
+
+
+def weapons_incremental_load(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Merge weapon envelopes into a copy of the stored warehouse; tell per key what was added."""
+    _, plan = _merge_into_copy(spark, sf_dir, output, WEAPON)
+    return plan.selectExpr(*_merge_report(WEAPON, "full_name", "weapon_type", "caliber"))
+
+
+def repair_then_load_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Repair the stored warehouse, then merge all envelopes into it; tell per key what was added.
+
+    A key also shows whether it is ``queued`` at the end, and a new raw person or weapon its parent.
+    """
+    warehouse = open_repaired(
+        spark, read_tables(spark, sf_dir, *TRACKED), output_path(spark, output, "warehouse")
     )
+    plans = load_in_turn(warehouse, read_table(spark, sf_dir, "envelopes"))
+    countries = warehouse.read("raw_countries")
+    seeds = countries.where("origin = 'seed'").selectExpr(
+        "id AS stored_raw_id", "'country' AS entity", "true AS seeded"
+    )
+
+    def report(entity: Entity) -> DataFrame:
+        waiting = warehouse.read(entity.table("retry")).selectExpr("raw_id", "true AS waiting").distinct()
+        first_seq, *others = _merge_report(entity, "full_name")
+        return lookup(_with_loaded_envelope(plans[entity]), waiting, ["raw_id"]).selectExpr(
+            first_seq,
+            "entity",
+            *others,
+            "waiting IS NOT NULL AS queued",
+            "IF(adds_raw, raw_country_id, NULL) AS id",
+        )
+
+    keys = lookup(union_all(map(report, ENTITIES)), seeds, ["stored_raw_id", "entity"])
+    keys = with_columns(keys, stored_raw_id="IF(seeded, NULL, stored_raw_id)").drop("seeded")
+    return lookup(
+        keys, countries.selectExpr("id", "country_name AS parent_name", "link AS parent_link"), ["id"]
+    ).drop("id")
 
 
-def load_change_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
+def load_change_counts(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Load all envelopes as a logged run, and report its inserts, updates and deletes per table."""
-    with logged_run(new_warehouse(spark), "load") as run, scratch_space(spark):
+    with logged_run(new_warehouse(spark, output), "load") as run, scratch_space(spark):
         load_envelopes(run, read_table(spark, sf_dir, "envelopes"))
     return run.change_report()
 
 
-def interrupted_load_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
+def interrupted_load_resume(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Stop a load after its raw layer, restart it, repeat it; show what each run added and left."""
-    envelopes, root = read_table(spark, sf_dir, "envelopes"), new_warehouse(spark).root
+    envelopes, root = read_table(spark, sf_dir, "envelopes"), new_warehouse(spark, output).root
     layers = {entity.table(layer): (entity.name, layer) for entity in ENTITIES for layer in LAYERS}
     snapshots, inserts = {}, []
 
@@ -143,7 +191,7 @@ def interrupted_load_resume(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def alliance_extend(spark: SparkSession, sf_dir: str) -> DataFrame:
+def alliance_extend(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Add the envelopes' new section names to a copy of the alliance table, and list it by name."""
     stored = read_table(spark, sf_dir, "alliances")
     mentions = materialize(
@@ -153,8 +201,8 @@ def alliance_extend(spark: SparkSession, sf_dir: str) -> DataFrame:
             rows=accepted_envelopes(read_table(spark, sf_dir, "envelopes")),
         )
     )
-    added = new_alliances(assign_ids(mentions, "seq", [stored]), stored)
-    warehouse = new_warehouse(spark, {"alliances": stored.unionByName(added)})
+    added = new_alliances(assign_ids(mentions, "seq", highest_id([stored])), stored)
+    warehouse = new_warehouse(spark, output, {"alliances": stored.unionByName(added)})
     return sql(
         """SELECT alliance_name, a.id_alliance, s.id_alliance AS stored_id,
                   coalesce(envelopes, 0) AS envelopes, position
@@ -176,9 +224,9 @@ def parent_resolve(spark: SparkSession, sf_dir: str) -> DataFrame:
     return resolved.drop("country_name", "country_link").distinct()
 
 
-def parent_stubs(spark: SparkSession, sf_dir: str) -> DataFrame:
+def parent_stubs(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Add stubs for unknown parents to a copy of the countries; list the envelopes that use one."""
-    warehouse = new_warehouse(spark, read_tables(spark, sf_dir, "alliances", "raw_countries"))
+    warehouse = new_warehouse(spark, output, read_tables(spark, sf_dir, "alliances", "raw_countries"))
     batch = link_to_parents(Run(warehouse), _accepted_children(spark, sf_dir))
     stubs = (
         warehouse.read("raw_countries")
@@ -191,10 +239,14 @@ def parent_stubs(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def load_afresh(
-    spark: SparkSession, folder: str, entities: Sequence[Entity], stages: Sequence[str] = STAGES
+    spark: SparkSession,
+    folder: str,
+    output: str | None,
+    entities: Sequence[Entity],
+    stages: Sequence[str] = STAGES,
 ) -> Warehouse:
     """A new warehouse into which the folder's envelopes have been loaded."""
-    warehouse = new_warehouse(spark)
+    warehouse = new_warehouse(spark, output)
     with scratch_space(spark):
         load_envelopes(Run(warehouse), read_table(spark, folder, "envelopes"), entities, stages)
     return warehouse
@@ -208,18 +260,42 @@ def with_country_items(rows: DataFrame, envelopes: DataFrame, seq: str) -> DataF
     return with_columns(lookup(rows, items, [seq]), **filled).drop("item")
 
 
+def _merge_into_copy(
+    spark: SparkSession, folder: str, output: str | None, entity: Entity
+) -> tuple[Warehouse, DataFrame]:
+    warehouse = copy_of_stored(spark, folder, output, entity)
+    plan = load_envelopes(Run(warehouse), read_table(spark, folder, "envelopes"), [entity])
+    return warehouse, _with_loaded_envelope(plan)
+
+
+def _with_loaded_envelope(plan: DataFrame) -> DataFrame:
+    return plan.selectExpr("*", "loaded.details", "loaded.item_name")
+
+
+def _merge_report(entity: Entity, *silver_columns: str) -> list[str]:
+    """What a plan found stored for each key, what it added, and some values of the added silver row."""
+    return [
+        "coalesce(throttled.seq, loaded.seq) AS first_seq",
+        "alliance", "country_name", "link_key",
+        "stored.raw_id AS stored_raw_id",
+        "stored.bronze_id AS stored_bronze_id",
+        *(f"adds_{layer} AS {layer}_inserted" for layer in LAYERS),
+        *(f"IF(adds_silver, {entity.silver[name]}, NULL) AS {name}" for name in silver_columns),
+    ]
+
+
 def _accepted_children(spark: SparkSession, folder: str) -> DataFrame:
     return accepted_envelopes(of_entities(read_table(spark, folder, "envelopes"), CHILDREN))
 
 
-def _bronze_rows(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
-    warehouse = load_afresh(spark, folder, [entity], ["raw", "bronze"])
+def _bronze_rows(spark: SparkSession, folder: str, output: str | None, entity: Entity) -> DataFrame:
+    warehouse = load_afresh(spark, folder, output, [entity], ["raw", "bronze"])
     raw = warehouse.read(entity.table("raw")).selectExpr("id AS raw_id", "seq AS raw_seq")
     bronze = read_named(warehouse, entity.table("bronze")).join(raw, "raw_id")
     return bronze.selectExpr("seq", "raw_seq", "alliance", *entity.entry_columns, *entity.bronze)
 
 
-def _silver_rows(spark: SparkSession, folder: str, entity: Entity) -> DataFrame:
-    silver = read_named(load_afresh(spark, folder, [entity]), entity.table("silver"))
+def _silver_rows(spark: SparkSession, folder: str, output: str | None, entity: Entity) -> DataFrame:
+    silver = read_named(load_afresh(spark, folder, output, [entity]), entity.table("silver"))
     links = [name for name in entity.entry_columns if name.endswith("link")]
     return silver.selectExpr("seq", "alliance", "country_name", *links, *entity.silver)

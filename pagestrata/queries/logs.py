@@ -41,20 +41,22 @@ def latest_runs(spark: SparkSession, sf_dir: str, limit: int | None = 20) -> Dat
     )
 
 
-def coverage_log_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
+def coverage_log_rebuild(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Rebuild the coverage log with sequential ids and no null counts; flag rows that don't add up."""
-    return _coverage_log(spark, sf_dir).selectExpr(*_COVERAGE_COLUMNS)
+    return _coverage_log(spark, sf_dir, output).selectExpr(*_COVERAGE_COLUMNS)
 
 
-def latest_coverage(spark: SparkSession, sf_dir: str, limit: int | None = 20) -> DataFrame:
+def latest_coverage(
+    spark: SparkSession, sf_dir: str, output: str | None = None, limit: int | None = 20
+) -> DataFrame:
     """Show the newest ``limit`` checks of the page store, or all, newest first."""
-    return run_events.newest_first(_coverage_log(spark, sf_dir), limit).selectExpr(*_COVERAGE_COLUMNS)
+    return run_events.newest_first(_coverage_log(spark, sf_dir, output), limit).selectExpr(*_COVERAGE_COLUMNS)
 
 
 def _runs(events: DataFrame) -> DataFrame:
     return run_events.resolve_runs(run_events.run_milestones(events))
 
 
-def _coverage_log(spark: SparkSession, folder: str) -> DataFrame:
+def _coverage_log(spark: SparkSession, folder: str, output: str | None) -> DataFrame:
     log = run_events.coverage_log(read_table(spark, folder, "run_events"))
-    return new_warehouse(spark, {"cache_log": log}).read("cache_log")
+    return new_warehouse(spark, output, {"cache_log": log}).read("cache_log")

@@ -7,32 +7,32 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagestrata.entities import PERSON
+from pagestrata.entities import ENTITIES, PERSON, STAGES
 from pagestrata.operators import backfill, integrity, run_events
 from pagestrata.operators.alliances import of_alliance
 from pagestrata.operators.integrity import Tables
 from pagestrata.operators.joins import lookup
 from pagestrata.operators.summaries import describe_tables
 from pagestrata.plans import repair
-from pagestrata.queries.workspace import STORED_TABLES, new_warehouse
-from pagestrata.schemas import TABLES
-from pagestrata.scratch import materialize, scratch_path
+from pagestrata.queries.workspace import STORED_TABLES, new_warehouse, output_path
+from pagestrata.schemas import TABLES, TRACKED
+from pagestrata.scratch import materialize
 from pagestrata.session import in_parallel, map_in_parallel
 from pagestrata.sources.inputs import read_table, read_tables
 from pagestrata.sources.warehouse import Warehouse, conform
-from pagestrata.sqltext import quote, sql, union_all
+from pagestrata.sqltext import quote, sql, union_all, with_columns
 
 _PERSON_LAYERS = ("raw_persons", "bronze_persons", "silver_persons")
 _PERSON_TABLES = (*_PERSON_LAYERS, "retry_persons")
 
 
-def warehouse_create(spark: SparkSession, sf_dir: str) -> DataFrame:
+def warehouse_create(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Import the stored tables into a new warehouse, open it again, and describe every table."""
-    imported = new_warehouse(spark, read_tables(spark, sf_dir, *STORED_TABLES))
+    imported = new_warehouse(spark, output, read_tables(spark, sf_dir, *STORED_TABLES))
     return _describe(Warehouse.open(spark, imported.root))
 
 
-def warehouse_reset(spark: SparkSession, sf_dir: str) -> DataFrame:
+def warehouse_reset(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Empty a copy of the warehouse for a full reload; show that only its run log keeps its rows."""
     events = read_table(spark, sf_dir, "run_events")
     runs, checks = in_parallel(
@@ -41,7 +41,7 @@ def warehouse_reset(spark: SparkSession, sf_dir: str) -> DataFrame:
         lambda: run_events.coverage_log(events),
     )
     logs = {"run_log": runs.withColumnRenamed("run_id", "id"), "cache_log": checks}
-    warehouse = new_warehouse(spark, read_tables(spark, sf_dir, *STORED_TABLES) | logs)
+    warehouse = new_warehouse(spark, output, read_tables(spark, sf_dir, *STORED_TABLES) | logs)
     before = _describe(warehouse)
     warehouse.reset()
     return sql(
@@ -57,45 +57,67 @@ def constraint_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     return integrity.violations(read_tables(spark, sf_dir, *STORED_TABLES))
 
 
-def warehouse_repair_job(spark: SparkSession, sf_dir: str) -> DataFrame:
+def warehouse_repair_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Repair the stored warehouse; list the surviving person rows with their final ids and parent."""
     stored = read_tables(spark, sf_dir, *STORED_TABLES)
-    repaired = repair.repair_warehouse(spark, stored, scratch_path(spark, "warehouse"))
+    repaired = repair.repair_warehouse(spark, stored, output_path(spark, output, "warehouse"))
     tables = {name: repaired.read(name) for name in _PERSON_TABLES}
     tables["raw_persons"] = tables["raw_persons"].selectExpr("*", "bigint(NULL) AS raw_id")
     rows = _stack(tables, "id", "id_alliance", "raw_id", "country_id")
-    countries = repaired.read("raw_countries").selectExpr(
-        "id AS country_id", "country_name AS parent_name", "link AS parent_link"
-    )
-    return lookup(rows, countries, ["country_id"]).drop("country_id")
-
-
-def legacy_queue_rekey(spark: SparkSession, sf_dir: str) -> DataFrame:
+    return _with_parent(rows, repaired).drop("is_seed")
+
+
+def all_entities_repair_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Repair and validate all stored tables; list the surviving rows with their final ids and country.
+
+    The rules that are still broken afterwards go to the table ``violations``.
+    """
+    stored = read_tables(spark, sf_dir, *TRACKED)
+    repaired = repair.repair_warehouse(spark, stored, output_path(spark, output, "warehouse"))
+    repair.report_violations(repaired)
+    tables = {}
+    for entity in ENTITIES:
+        for stage in STAGES:
+            rows = repaired.read(entity.table(stage))
+            lacking = {name: "bigint(NULL)" for name in ("id_alliance", "raw_id") if name not in rows.columns}
+            rows = with_columns(rows, **lacking).where(
+                "true" if stage == "retry" else "NOT origin <=> 'seed'"
+            )
+            tables[entity.table(stage)] = rows if entity.is_child else with_columns(rows, country_id="raw_id")
+    rows = _with_parent(_stack(tables, "id", "id_alliance", "raw_id", "country_id"), repaired)
+    return with_columns(
+        rows, raw_id="IF(is_seed AND endswith(table_name, 'countries'), NULL, raw_id)"
+    ).drop("is_seed")
+
+
+def legacy_queue_rekey(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Give old queue rows an alliance id for their alliance name; drop those that then repeat."""
     queue, alliances = read_tables(spark, sf_dir, "retry_persons", "alliances").values()
-    warehouse = new_warehouse(spark, {"retry_persons": backfill.rekey_queue(queue, alliances, PERSON)})
+    warehouse = new_warehouse(
+        spark, output, {"retry_persons": backfill.rekey_queue(queue, alliances, PERSON)}
+    )
     return warehouse.read("retry_persons").selectExpr(
         "id", "id_alliance", "person_link", "raw_id", "retry_count", "last_error"
     )
 
 
-def seed_parents(spark: SparkSession, sf_dir: str) -> DataFrame:
+def seed_parents(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Add a raw country for each spelling that stored persons use and no country has; list them."""
     stored = read_tables(spark, sf_dir, "raw_persons", "raw_countries")
     seeds = repair.seed_parents(stored, PERSON)
     countries = stored["raw_countries"].unionByName(conform(seeds, "raw_countries"))
-    new_warehouse(spark, {"raw_countries": countries})
+    new_warehouse(spark, output, {"raw_countries": countries})
     return seeds.selectExpr("source_id", "id_alliance", "country_name", "link", "payload")
 
 
-def backfill_parent(spark: SparkSession, sf_dir: str) -> DataFrame:
+def backfill_parent(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Fill the missing country ids of raw persons, and tell whether link or name found them."""
     filled = backfill.backfill_parent(*read_tables(spark, sf_dir, "raw_persons", "raw_countries").values())
-    new_warehouse(spark, {"raw_persons": filled})
+    new_warehouse(spark, output, {"raw_persons": filled})
     return filled.selectExpr("id", "country_id", "filled_by")
 
 
-def backfill_lineage(spark: SparkSession, sf_dir: str) -> DataFrame:
+def backfill_lineage(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Fill the missing raw and country ids of bronze and silver persons from the layer above."""
     raw, bronze, silver = read_tables(spark, sf_dir, *_PERSON_LAYERS).values()
     bronze = backfill.backfill_from_above(bronze, raw, "raw_id")
@@ -103,50 +125,52 @@ def backfill_lineage(spark: SparkSession, sf_dir: str) -> DataFrame:
         "bronze_persons": bronze,
         "silver_persons": backfill.backfill_from_above(silver, bronze, "bronze_id"),
     }
-    new_warehouse(spark, filled)
+    new_warehouse(spark, output, filled)
     return _stack(filled, "id", "raw_id", "country_id", "changed")
 
 
-def backfill_queue_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
+def backfill_queue_ids(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Fill the missing alliance, raw and country ids of the queued persons."""
     queue, raw = read_tables(spark, sf_dir, "retry_persons", "raw_persons").values()
     filled = backfill.backfill_queue(queue, raw, PERSON)
-    new_warehouse(spark, {"retry_persons": filled})
+    new_warehouse(spark, output, {"retry_persons": filled})
     return filled.selectExpr("id", "id_alliance", "raw_id", "country_id", "changed")
 
 
-def dedup_layers(spark: SparkSession, sf_dir: str) -> DataFrame:
+def dedup_layers(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Keep only the oldest row of each key in every table; list the removed rows and the winners."""
     stored = read_tables(spark, sf_dir, "raw_countries", *_PERSON_TABLES)
     removed = map_in_parallel(
         spark, lambda name: materialize(integrity.find_duplicates(name, stored[name])), stored
     )
-    new_warehouse(spark, {name: integrity.without(stored[name], removed[name]) for name in stored})
+    new_warehouse(spark, output, {name: integrity.without(stored[name], removed[name]) for name in stored})
     return _stack(removed, "id", "kept_id")
 
 
-def purge_orphans(spark: SparkSession, sf_dir: str) -> DataFrame:
+def purge_orphans(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Remove bronze and silver persons without sound lineage; tell for each row if and why it went."""
     stored = read_tables(spark, sf_dir, *_PERSON_LAYERS)
     orphans = integrity.find_orphans(stored, PERSON)
-    new_warehouse(spark, {name: integrity.without(stored[name], ids) for name, ids in orphans.items()})
+    new_warehouse(
+        spark, output, {name: integrity.without(stored[name], ids) for name, ids in orphans.items()}
+    )
     marked = {name: stored[name].join(ids, "id", "left") for name, ids in orphans.items()}
     return _stack(marked, "id", "reason IS NULL AS kept", "reason")
 
 
 def cascade_delete_persons(
-    spark: SparkSession, sf_dir: str, alliance: str = "Occupied Lands"
+    spark: SparkSession, sf_dir: str, output: str | None = None, alliance: str = "Occupied Lands"
 ) -> DataFrame:
     """Delete one alliance's raw persons and all rows derived from them; list what was deleted."""
     stored = read_tables(spark, sf_dir, *_PERSON_TABLES)
     doomed = of_alliance(stored["raw_persons"], read_table(spark, sf_dir, "alliances"), alliance)
     remaining, deleted = repair.delete_rows(stored, {"raw_persons": doomed})
-    new_warehouse(spark, remaining)
+    new_warehouse(spark, output, remaining)
     return _stack(deleted, "id")
 
 
 def delete_alliance_references(
-    spark: SparkSession, sf_dir: str, alliance: str = "Boreal League"
+    spark: SparkSession, sf_dir: str, output: str | None = None, alliance: str = "Boreal League"
 ) -> DataFrame:
     """Delete an alliance and its countries but keep their persons; list the rows that lost a link."""
     stored = read_tables(spark, sf_dir, *STORED_TABLES)
@@ -155,11 +179,18 @@ def delete_alliance_references(
         for name in ("alliances", "raw_countries")
     }
     remaining, _ = repair.delete_rows(stored, doomed)
-    new_warehouse(spark, remaining)
+    new_warehouse(spark, output, remaining)
     changed = {name: remaining[name].where("changed") for name in _PERSON_TABLES}
     return _stack(changed, "id", "id_alliance", "country_id")
 
 
+def _with_parent(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
+    countries = warehouse.read("raw_countries").selectExpr(
+        "id AS country_id", "country_name AS parent_name", "link AS parent_link", "origin = 'seed' AS is_seed"
+    )
+    return lookup(rows, countries, ["country_id"]).drop("country_id")
+
+
 def _describe(warehouse: Warehouse) -> DataFrame:
     return describe_tables({name: warehouse.read(name) for name in TABLES})
 

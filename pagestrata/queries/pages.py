@@ -60,7 +60,7 @@ def weapon_details(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def index_sections(spark: SparkSession, sf_dir: str) -> DataFrame:
     """List the countries under each section title of the current index pages."""
-    return extraction.list_countries(read_table(spark, sf_dir, "site_pages"))
+    return extraction.list_countries(read_table(spark, sf_dir, "site_pages")).drop("url")
 
 
 def titled_links(spark: SparkSession, sf_dir: str) -> DataFrame:

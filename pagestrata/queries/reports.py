@@ -70,12 +70,12 @@ def approx_distinct_links(spark: SparkSession, sf_dir: str) -> DataFrame:
     return summaries.estimate_distinct_links(read_table(spark, sf_dir, "envelopes"))
 
 
-def weapon_type_fill(spark: SparkSession, sf_dir: str) -> DataFrame:
+def weapon_type_fill(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Suggest a type for each silver weapon beside its stated one; report the held-out accuracy."""
     columns = ["full_name", "weapon_type", *weapon_types.MEASUREMENTS]
     weapons = preview_silver(read_table(spark, sf_dir, "envelopes"), [WEAPON], columns)
-    suggestions = write_output(weapon_types.suggest_types(weapons), "weapon_types")
-    report = write_output(weapon_types.held_out_accuracy(suggestions), "weapon_type_accuracy")
+    suggestions = write_output(weapon_types.suggest_types(weapons), output, "weapon_types")
+    report = write_output(weapon_types.held_out_accuracy(suggestions), output, "weapon_type_accuracy")
     if logger.isEnabledFor(logging.INFO):
         logger.info("held-out accuracy of the suggested weapon types: %s", report.first().asDict())
     return suggestions

@@ -2,31 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
-from pagestrata.entities import ENTITIES, PERSON
+from pagestrata.entities import COUNTRY, ENTITIES, PERSON, WEAPON
 from pagestrata.operators import retry_batches
-from pagestrata.operators.alliances import with_alliance_name
 from pagestrata.operators.entries import OWN_LINK
 from pagestrata.operators.retry_batches import DEFAULT_BATCH_SIZE
+from pagestrata.plans.load import load_envelopes
 from pagestrata.plans.retries import dequeue_loaded, drain_queue, enqueue_throttled, requeue_stranded
 from pagestrata.plans.runs import Run
 from pagestrata.queries.loading import load_afresh, with_country_items
-from pagestrata.queries.workspace import STORED_TABLES, new_warehouse, read_named
+from pagestrata.queries.workspace import copy_of_stored, new_warehouse, output_path, read_named
+from pagestrata.scratch import scratch_space
 from pagestrata.sources.inputs import read_crawl, read_table, read_tables
-from pagestrata.sqltext import sql, union_all
+from pagestrata.sources.page_store import PageStore
+from pagestrata.sqltext import quote, sql, union_all
+
+_ORIGIN = ("IF(first_seq IS NULL, 'stored', 'added') AS origin", "coalesce(first_seq, id) AS ref")
 
 
-def retry_queue_build(spark: SparkSession, sf_dir: str) -> DataFrame:
+def retry_queue_build(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Run all envelopes through empty queues, and return the rows that are left waiting."""
-    warehouse = load_afresh(spark, sf_dir, ENTITIES, ["raw", "retry"])
-    state = ("id_alliance", "first_seq", "last_seq", "last_error", "retry_count")
+    warehouse = load_afresh(spark, sf_dir, output, ENTITIES, ["raw", "retry"])
+    state = ("alliance", "first_seq", "last_seq", "last_error", "retry_count")
     queues = union_all(
-        warehouse.read(entity.table("retry")).selectExpr(*state, *entity.as_entry("retry"))
+        read_named(warehouse, entity.table("retry")).selectExpr(*state, *entity.as_entry("retry"))
         for entity in ENTITIES
     )
     queues = with_country_items(queues, read_table(spark, sf_dir, "envelopes"), "last_seq")
-    return with_alliance_name(queues, warehouse.read("alliances")).selectExpr(
+    return queues.selectExpr(
         "first_seq", "last_seq", "entity",
         "coalesce(alliance, '') AS alliance",
         f"coalesce({OWN_LINK}, '') AS link_key",
@@ -34,23 +40,50 @@ def retry_queue_build(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def retry_queue_upsert(spark: SparkSession, sf_dir: str) -> DataFrame:
+def retry_queue_upsert(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Merge newly throttled persons into a copy of the stored queue, keeping places and counts."""
     stored = read_tables(spark, sf_dir, "alliances", "raw_persons", "retry_persons")
-    warehouse = new_warehouse(spark, stored)
+    warehouse = new_warehouse(spark, output, stored)
     enqueue_throttled(Run(warehouse), PERSON, read_table(spark, sf_dir, "envelopes"))
     return read_named(warehouse, "retry_persons").selectExpr(
-        "IF(first_seq IS NULL, 'stored', 'added') AS origin",
-        "coalesce(first_seq, id) AS ref",
+        *_ORIGIN,
         "alliance", "person_link", "raw_id", "country_id", "country_name", "person_name",
         "last_error", "retry_count", "last_seq",
     )
 
 
-def retry_queue_remove(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stored_queue_load(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Run all envelopes, in order, through copies of the three stored queues; return the rows left.
+
+    ``raw_id`` is shown only if the stored tables knew that id.
+    """
+    names = (
+        "alliances",
+        "bronze_weapons",
+        "silver_weapons",
+        *(e.table(s) for e in ENTITIES for s in ("raw", "retry")),
+    )
+    warehouse = new_warehouse(spark, output, read_tables(spark, sf_dir, *names))
+    last_stored_id = warehouse.highest_id()
+    with scratch_space(spark):
+        load_envelopes(Run(warehouse), read_table(spark, sf_dir, "envelopes"), stages=["raw", "retry"])
+    return union_all(
+        read_named(warehouse, entity.table("retry")).selectExpr(
+            f"{quote(entity.name)} AS entity",
+            *_ORIGIN,
+            "IF(first_seq IS NULL, alliance, coalesce(alliance, '')) AS alliance",
+            f"coalesce({entity.link_column}, '') AS link_key",
+            f"IF(raw_id <= {last_stored_id}, raw_id, NULL) AS raw_id",
+            "country_name", "last_error", "retry_count", "last_seq",
+        )
+        for entity in ENTITIES
+    )
+
+
+def retry_queue_remove(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Clear the persons that have been loaded since from a copy of the stored queue; say why."""
     stored = read_tables(spark, sf_dir, "alliances", "bronze_persons", "retry_persons")
-    run = Run(new_warehouse(spark, stored))
+    run = Run(new_warehouse(spark, output, stored))
     marked = dequeue_loaded(run, PERSON, read_table(spark, sf_dir, "envelopes"))
     return marked.selectExpr("id", "person_link", "retry_count", "removed_by")
 
@@ -84,26 +117,56 @@ def retry_drain_summary(
     )
 
 
-def retry_drain_job(spark: SparkSession, sf_dir: str, batch_size: int | None = None) -> DataFrame:
+def retry_drain_job(
+    spark: SparkSession, sf_dir: str, output: str | None = None, batch_size: int | None = None
+) -> DataFrame:
     """Retry the queued persons on a copy of the stored warehouse; return each row's outcome."""
-    run = Run(new_warehouse(spark, read_tables(spark, sf_dir, *STORED_TABLES)))
+    run = Run(copy_of_stored(spark, sf_dir, output, PERSON))
     drain = drain_queue(run, PERSON, read_crawl(spark, sf_dir), batch_size)
     return drain.outcomes.selectExpr(
-        "id", "alliance", "link",
-        "error IS NULL AS succeeded",
-        *(f"IF(succeeded, {PERSON.silver[name]}, NULL) AS {name}" for name in ("full_name", "gender")),
-        "IF(succeeded, NULL, retry_count + 1) AS retry_count",
-        "error AS last_error",
+        "id", "alliance", "link", *_outcome(PERSON.silver, "full_name", "gender")
     )
 
 
-def retry_stranded_persons(spark: SparkSession, sf_dir: str) -> DataFrame:
+def weapons_retry_drain_job(
+    spark: SparkSession, sf_dir: str, output: str | None = None, batch_size: int | None = None
+) -> DataFrame:
+    """Retry the queued weapons on a copy of the stored warehouse; return each row's outcome."""
+    run = Run(copy_of_stored(spark, sf_dir, output, WEAPON))
+    drain = drain_queue(run, WEAPON, read_crawl(spark, sf_dir), batch_size)
+    shown = _outcome(WEAPON.silver, "full_name", "weapon_type", "caliber")
+    return drain.outcomes.selectExpr("id", "alliance", "link", *shown)
+
+
+def countries_retry_drain_job(
+    spark: SparkSession, sf_dir: str, output: str | None = None, batch_size: int | None = None
+) -> DataFrame:
+    """Retry the queued countries on copies of the warehouse and the page store; return each row's outcome."""
+    run, crawl = Run(copy_of_stored(spark, sf_dir, output, COUNTRY)), read_crawl(spark, sf_dir)
+    store = PageStore.open(output_path(spark, output, "page_store"), crawl.pages)
+    drain = drain_queue(run, COUNTRY, crawl, batch_size, store=store)
+    values = {"source": "IF(fetches, 'fetch', 'store')", **COUNTRY.silver}
+    shown = _outcome(values, "source", "full_name", "total_deaths", "population")
+    return drain.outcomes.selectExpr("id", "section", "link", *shown)
+
+
+def retry_stranded_persons(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Put the raw persons that no retry would ever complete back into a copy of the stored queue."""
     stored = read_tables(spark, sf_dir, "alliances", "raw_persons", "bronze_persons", "retry_persons")
-    queued = requeue_stranded(Run(new_warehouse(spark, stored)), PERSON)
+    queued = requeue_stranded(Run(new_warehouse(spark, output, stored)), PERSON)
     return queued.selectExpr("raw_id", "alliance", "country_id", "country_name", "person_name", "person_link")
 
 
+def _outcome(values: Mapping[str, str], *shown: str) -> list[str]:
+    """Whether a retried row succeeded, some of its ``values`` if so, and its new state if not."""
+    return [
+        "error IS NULL AS succeeded",
+        *(f"IF(error IS NULL, {values[name]}, NULL) AS {name}" for name in shown),
+        "IF(error IS NULL, NULL, retry_count + 1) AS retry_count",
+        "error AS last_error",
+    ]
+
+
 def _pending(spark: SparkSession, folder: str, batch_size: int) -> DataFrame:
     stored = read_tables(spark, folder, "retry_persons", "raw_persons", "alliances")
     return retry_batches.pending_batch(*stored.values(), batch_size)

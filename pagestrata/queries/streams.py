@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagestrata.queries.workspace import output_path
 from pagestrata.sources.inputs import read_table
 from pagestrata.streaming.crawl import FetchStates, PersonRecords, ThrottleHours
 from pagestrata.streaming.envelopes import LayerLoad, RetryQueues
@@ -11,35 +12,37 @@ from pagestrata.streaming.job import StreamJob, replay_table
 from pagestrata.streaming.runs import RunLog
 
 
-def stream_envelope_load(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_envelope_load(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Load envelopes into the layers as they arrive; return the keys and names in silver."""
-    return _replay(LayerLoad, spark, sf_dir)
+    return _replay(LayerLoad, spark, sf_dir, output)
 
 
-def stream_retry_queue(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_retry_queue(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Keep the retry queues current as envelopes arrive; return the rows left waiting."""
-    return _replay(RetryQueues, spark, sf_dir).drop("country_link", "item_name")
+    return _replay(RetryQueues, spark, sf_dir, output).drop("country_link", "item_name")
 
 
-def stream_person_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_person_records(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Extract biography pages as they are stored; return the newest record of each address."""
-    return _replay(PersonRecords, spark, sf_dir)
+    return _replay(PersonRecords, spark, sf_dir, output)
 
 
-def stream_fetch_outcomes(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_fetch_outcomes(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Follow the crawler's log; return the state of every fetch."""
-    return _replay(FetchStates, spark, sf_dir)
+    return _replay(FetchStates, spark, sf_dir, output)
 
 
-def stream_throttle_hours(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_throttle_hours(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Follow the crawler's log; return how hard the site throttled it in each hour."""
-    return _replay(ThrottleHours, spark, sf_dir)
+    return _replay(ThrottleHours, spark, sf_dir, output)
 
 
-def stream_run_log(spark: SparkSession, sf_dir: str) -> DataFrame:
+def stream_run_log(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Keep the run log current as jobs report events; return it with each run's row counts."""
-    return _replay(RunLog, spark, sf_dir)
+    return _replay(RunLog, spark, sf_dir, output)
 
 
-def _replay(job_type: type[StreamJob], spark: SparkSession, folder: str) -> DataFrame:
-    return replay_table(job_type, read_table(spark, folder, job_type.source))
+def _replay(job_type: type[StreamJob], spark: SparkSession, folder: str, output: str | None) -> DataFrame:
+    return replay_table(
+        job_type, read_table(spark, folder, job_type.source), output_path(spark, output, "stream")
+    )

@@ -1,4 +1,8 @@
-"""Where the ready-made queries read from and write to."""
+"""Where the ready-made queries read from and write to.
+
+A query that writes takes an ``output`` folder, in which it makes one subfolder per thing it writes, such
+as ``warehouse`` or ``rejects``. Without one, these go to the scratch space.
+"""
 
 from __future__ import annotations
 
@@ -6,8 +10,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagestrata.entities import STAGES, Entity
 from pagestrata.operators.alliances import with_alliance_name
 from pagestrata.scratch import scratch_path
+from pagestrata.sources.inputs import read_tables
 from pagestrata.sources.warehouse import Warehouse
 
 # The tables of the warehouse that older versions left in the input folder.
@@ -21,14 +27,27 @@ STORED_TABLES = (
 )
 
 
-def new_warehouse(spark: SparkSession, tables: Mapping[str, DataFrame] | None = None) -> Warehouse:
-    """A warehouse in a fresh folder: empty, or holding a copy of ``tables``."""
-    return Warehouse.build(spark, scratch_path(spark, "warehouse"), tables or {})
+def output_path(spark: SparkSession, output: str | None, name: str) -> str:
+    """Where to write the thing called ``name``."""
+    return f"{output}/{name}" if output else scratch_path(spark, name)
+
+
+def new_warehouse(
+    spark: SparkSession, output: str | None, tables: Mapping[str, DataFrame] | None = None
+) -> Warehouse:
+    """A new warehouse: empty, or holding a copy of ``tables``."""
+    return Warehouse.build(spark, output_path(spark, output, "warehouse"), tables or {})
+
+
+def copy_of_stored(spark: SparkSession, sf_dir: str, output: str | None, entity: Entity) -> Warehouse:
+    """A new warehouse with an entity's stored layers and queue, and the tables that these refer to."""
+    names = ("alliances", "raw_countries", *map(entity.table, STAGES))
+    return new_warehouse(spark, output, read_tables(spark, sf_dir, *names))
 
 
-def write_output(rows: DataFrame, name: str) -> DataFrame:
-    """Write a table for others to use into a fresh folder, and read it back."""
-    path = scratch_path(rows.sparkSession, name)
+def write_output(rows: DataFrame, output: str | None, name: str) -> DataFrame:
+    """Write a Parquet table for others to use, and read it back."""
+    path = output_path(rows.sparkSession, output, name)
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

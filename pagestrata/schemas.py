@@ -67,11 +67,10 @@ _QUEUE_STATE = (
     | _longs("retry_count")
     | _instants("created_at updated_at")
     | _longs("first_seq last_seq")
-    | _texts("legacy_alliance")
 )
 _COUNTRY = _longs("id_alliance") | _texts("country_name link")
 _PARENT = _longs("country_id id_alliance") | _texts("country_name country_link")
-_QUEUED_CHILD = _longs("id raw_id country_id id_alliance") | _texts("country_name")
+_QUEUED_CHILD = _longs("id raw_id country_id id_alliance") | _texts("legacy_alliance country_name")
 _COUNTRY_FACTS = (
     _texts("full_name")
     | _longs("military_deaths civilian_deaths civilian_holocaust_deaths total_deaths population")
@@ -102,7 +101,7 @@ TRACKED: dict[str, Columns] = {
     "raw_countries": _raw(_COUNTRY),
     "bronze_countries": _bronze(_COUNTRY | _COUNTRY_FACTS),
     "silver_countries": _silver(_COUNTRY | _COUNTRY_FACTS),
-    "retry_countries": _longs("id raw_id") | _COUNTRY | _QUEUE_STATE,
+    "retry_countries": _longs("id raw_id") | _texts("section country_name link") | _QUEUE_STATE,
     "raw_persons": _raw(_PARENT | _texts("person_name person_link")),
     "bronze_persons": _bronze(
         _PARENT | _texts("person_name person_link given_name surname") | _PERSON_FACTS
@@ -130,10 +129,11 @@ SIDE_TABLES: dict[str, Columns] = {
     "rejects": _longs("run_id") | ENTRY | _texts("error"),
     "unreadable_files": _longs("run_id") | _texts("file_id entity"),
     "recovered_pages": _texts("link") | _longs("run_id page_ref"),
+    "violations": _texts("table_name") | _longs("id") | _texts("rule"),
 }
 ALL_TABLES = TABLES | SIDE_TABLES
 
-# Queue rows of older versions name their alliance instead of referring to it.
+# Queued persons and weapons of older versions name their alliance instead of referring to it.
 LEGACY_COLUMNS = ("legacy_alliance",)
 REFERRING_COLUMNS = ("id_alliance", "country_id", "raw_id", "bronze_id")
 

@@ -11,6 +11,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import cache
+from pathlib import Path
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,8 +33,13 @@ def shared_folder(spark: SparkSession) -> str:
         return folder.rstrip("/")
     if context.master.split("[")[0] != "local":
         raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="pagestrata-"))
-    return context.getCheckpointDir()
+    return Path(_local_folder().name).as_uri()
+
+
+@cache
+def _local_folder() -> tempfile.TemporaryDirectory:
+    """One folder for all local sessions of this process, which is removed when it ends."""
+    return tempfile.TemporaryDirectory(prefix="pagestrata-")
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:

@@ -6,6 +6,8 @@ in the document as ``section_pos`` and ``item_pos``, since the order decides whi
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pagestrata.entities import Entity
@@ -13,59 +15,72 @@ from pagestrata.functions.payloads import parse_object
 from pagestrata.operators.entries import ENTRY_JSON, entry_from_json
 from pagestrata.operators.partitions import spread
 from pagestrata.schemas import ENVELOPE
-from pagestrata.sources.files import FileSystem
+from pagestrata.scratch import materialize
+from pagestrata.sources.folders import list_files
 from pagestrata.sqltext import aliased, quote, sql
 
 _SECTIONS = parse_object("body", "MAP<STRING, STRING>")
 _JSON_STRING = quote(r'"[^"\\]*+(?:\\.[^"\\]*+)*+"')
 
 
+class Scan(NamedTuple):
+    """The ``records`` of some documents, and those that are ``unreadable``: not one complete JSON object."""
+
+    records: DataFrame
+    unreadable: DataFrame
+
+
 def read_document_folder(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
     """The ``.json`` files at ``path`` as documents; a file's path is its ``file_id``."""
     files = spark.read.text(path, wholetext=True, pathGlobFilter="*.json")
+    empty = list_files(spark, path).where("size = 0 AND endswith(name, '.json')")
+    empty_path = f"IF(endswith({quote(path)}, name), {quote(path)}, concat({quote(path)}, '/', name))"
     documents = files.selectExpr("_metadata.file_path AS file_id", "value AS body")
-    empty = [(name, "") for name in FileSystem(spark, path).empty_files(path) if name.endswith(".json")]
-    if empty:
-        documents = documents.unionByName(spark.createDataFrame(empty, documents.schema))
-    return documents.selectExpr("*", f"{quote(entity.name)} AS entity")
-
-
-def unreadable_documents(documents: DataFrame) -> DataFrame:
-    """The documents that are not one complete JSON object, and so give no records."""
-    return documents.where(f"{_SECTIONS} IS NULL").selectExpr("file_id", "entity")
+    return documents.union(empty.selectExpr(empty_path, "''")).selectExpr(
+        "*", f"{quote(entity.name)} AS entity"
+    )
 
 
-def listing_records(documents: DataFrame) -> DataFrame:
+def scan_listings(documents: DataFrame) -> Scan:
     """The entries of saved link lists."""
-    return _records(documents, ENTRY_JSON, entry_from_json("record", plain_link=True))
+    return _scan(documents, ENTRY_JSON, entry_from_json("record", plain_link=True))
 
 
-def envelope_records(documents: DataFrame) -> DataFrame:
+def scan_envelopes(documents: DataFrame) -> Scan:
     """The envelopes of saved extraction results, with their details under the source's keys."""
-    return _records(
+    return _scan(
         documents,
         f"STRUCT<basic {ENTRY_JSON}, details {ENVELOPE['details']}, error STRING>",
         entry_from_json("record.basic") | {"details": "record.details", "error": "record.error"},
     )
 
 
-def _records(documents: DataFrame, record_type: str, columns: dict[str, str]) -> DataFrame:
+def _scan(documents: DataFrame, record_type: str, columns: dict[str, str]) -> Scan:
+    """Cut each body into the texts of its records once. Any task can then go on to decode them."""
     # from_json hands over an object and a string that looks like one as the same text. In a copy
     # of the list with every string blanked, only real objects still begin with a brace.
     shapes = f"""from_json(regexp_replace(list, {_JSON_STRING}, '""'), 'ARRAY<STRING>')"""
-    return sql(
+    texts = sql(
         f"""
         WITH sections AS (
-            SELECT file_id, entity, place + 1 AS section_pos, pair.key AS section, pair.value AS list
-            FROM $documents LATERAL VIEW posexplode(map_entries({_SECTIONS})) AS place, pair),
-        records AS (
-            SELECT file_id, section_pos, place + 1 AS item_pos, entity, section,
-                   from_json(text, {quote(record_type)}) AS record
-            FROM sections LATERAL VIEW posexplode(zip_with(
-                from_json(list, 'ARRAY<STRING>'), {shapes},
-                (item, shape) -> IF(startswith(shape, {quote("{")}), item, NULL))) AS place, text
-            WHERE text IS NOT NULL)
-        SELECT file_id, section_pos, item_pos, entity, section, {aliased(columns)} FROM records
+            SELECT file_id, entity, readable, place + 1 AS section_pos,
+                   pair.key AS section, pair.value AS list
+            FROM (SELECT *, parsed IS NOT NULL AS readable
+                  FROM (SELECT *, {_SECTIONS} AS parsed FROM $documents))
+            LATERAL VIEW OUTER posexplode(map_entries(parsed)) AS place, pair)
+        SELECT file_id, section_pos, place + 1 AS item_pos, entity, section, text
+        FROM sections LATERAL VIEW OUTER posexplode(zip_with(
+            from_json(list, 'ARRAY<STRING>'), {shapes},
+            (item, shape) -> IF(startswith(shape, {quote("{")}), item, NULL))) AS place, text
+        WHERE text IS NOT NULL OR NOT readable
         """,
         documents=spread(documents),
     )
+    texts = materialize(texts)
+    decoded = texts.where("text IS NOT NULL").selectExpr(
+        "*", f"from_json(text, {quote(record_type)}) AS record"
+    )
+    return Scan(
+        sql(f"SELECT * EXCEPT (text, record), {aliased(columns)} FROM $decoded", decoded=decoded),
+        texts.where("item_pos IS NULL").selectExpr("file_id", "entity"),
+    )

@@ -9,6 +9,7 @@ class FileSystem:
     """The Hadoop file system that holds ``location``."""
 
     def __init__(self, spark: SparkSession, location: str):
+        self._jvm = spark._jvm
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
 
@@ -25,12 +26,12 @@ class FileSystem:
         path = self._path(folder)
         if not self._fs.exists(path):
             return []
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(path))
-
-    def empty_files(self, path: str) -> list[str]:
-        """The full paths of the files of zero bytes at ``path``, which Spark's readers skip."""
-        entries = self._fs.listStatus(self._path(path))
-        return [entry.getPath().toString() for entry in entries if entry.getLen() == 0 and entry.isFile()]
+        # The JVM prints all paths as "{a,b}", because every call from here into it costs a round trip.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._fs.listStatus(path))
+        printed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
+        if not printed:
+            return []
+        return sorted(f",{printed}".split(f",{paths[0].getParent().toString().rstrip('/')}/")[1:])
 
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents, unless they exist."""

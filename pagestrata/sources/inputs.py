@@ -8,7 +8,15 @@ from pagestrata.functions.urls import SITE_ROOT
 from pagestrata.operators.crawl import Crawl
 from pagestrata.schemas import ALL_TABLES, INPUTS, TABLES, ddl
 from pagestrata.sources.files import FileSystem
+from pagestrata.sources.page_folder import scan_pages
 from pagestrata.sources.warehouse import Warehouse
+from pagestrata.sqltext import empty_frame, quote
+
+# Older versions exported these tables together, told apart by a column ``table_name``.
+_BUNDLES = {
+    **dict.fromkeys(("bronze_countries", "silver_countries"), "country_layers"),
+    **dict.fromkeys(("raw_weapons", "bronze_weapons", "silver_weapons"), "weapon_layers"),
+}
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -16,7 +24,11 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
     Columns that the files lack read as null.
     """
-    return spark.read.schema(ddl((INPUTS | TABLES)[name])).parquet(f"{folder}/{name}.parquet")
+    path, schema = f"{folder}/{name}.parquet", ddl((INPUTS | TABLES)[name])
+    if name not in _BUNDLES or FileSystem(spark, folder).exists(path):
+        return spark.read.schema(schema).parquet(path)
+    bundle = spark.read.schema(f"{schema}, table_name STRING").parquet(f"{folder}/{_BUNDLES[name]}.parquet")
+    return bundle.where(f"table_name = {quote(name)}").drop("table_name")
 
 
 def read_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, DataFrame]:
@@ -29,13 +41,20 @@ def read_crawl(spark: SparkSession, folder: str, site_root: str = SITE_ROOT) ->
     return Crawl(*read_tables(spark, folder, "site_pages", "fetch_attempts").values(), site_root)
 
 
+def read_cached_crawl(spark: SparkSession, folder: str, site_root: str = SITE_ROOT) -> Crawl:
+    """A folder of cached HTML files as a crawl in which nothing was fetched."""
+    return Crawl(
+        scan_pages(spark, folder, site_root), empty_frame(spark, ddl(INPUTS["fetch_attempts"])), site_root
+    )
+
+
 def read_stored_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The tables of a warehouse, or those that an older version left in a folder."""
     if Warehouse.exists(spark, folder):
         warehouse = Warehouse(spark, folder)
         return {"raw_countries": warehouse.read("raw_countries")} | warehouse.tables(ALL_TABLES)
-    present = FileSystem(spark, folder).names_in(folder)
-    names = [name for name in TABLES if f"{name}.parquet" in present]
+    present = set(FileSystem(spark, folder).names_in(folder))
+    names = [name for name in TABLES if {f"{name}.parquet", f"{_BUNDLES.get(name)}.parquet"} & present]
     if not names:
         raise FileNotFoundError(f"{folder} holds no warehouse table")
     return read_tables(spark, folder, *names)

@@ -1,7 +1,7 @@
 """Pages as a folder of ``<slug>.html`` files, the form in which a crawler's cache holds them.
 
-Spark has no writer that names files and its readers skip empty ones, so tasks reach the files
-through Arrow's file systems. The folder must be one that every executor can reach.
+The index page is ``countries.html``; several are ``countries.<number>.html``. A slug that cannot be a
+file name is stored under its digest, and the folder ``_slugs`` maps such names back to their slugs.
 """
 
 from __future__ import annotations
@@ -11,19 +11,22 @@ import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
-from pagestrata.functions.urls import INDEX_PATH, SITE_ROOT
+from pagestrata.functions.urls import INDEX_PATH, SITE_ROOT, link_slug
+from pagestrata.operators.ordering import last_per_key, number_rows
+from pagestrata.scratch import materialize
 from pagestrata.sources.files import FileSystem
+from pagestrata.sources.folders import file_text, list_files, locate
 from pagestrata.sqltext import quote
 
-# The name under which a cache holds the index page.
-INDEX_SLUG = "countries"
-# File systems limit names to 255 bytes, so a longer slug is stored under its digest.
-_STORED_NAME = "concat(IF(octet_length(slug) > 250, concat('~', sha2(slug, 256)), slug), '.html')"
-_SUFFIX = quote(r"\.html\z")
-_FILES_PER_BATCH = 200
+INDEX_NAME = "countries"
+
+_SLUGS = "_slugs"
+# File systems limit names to 255 bytes.
+_IS_RENAMED = f"(octet_length(slug) > 250 OR slug = {quote(INDEX_NAME)})"
+_STORED_NAME = f"concat(IF({_IS_RENAMED}, concat('~', sha2(slug, 256)), slug), '.html')"
+_INDEX_FILE = quote(rf"^{INDEX_NAME}(?:\.(-?[0-9]+))?\.html\z")
 
 
 def write_pages(pages: DataFrame, folder: str) -> None:
@@ -31,65 +34,65 @@ def write_pages(pages: DataFrame, folder: str) -> None:
 
     Slugs must be distinct. A file appears only when it is whole, so a task can safely run twice.
     """
-    FileSystem(pages.sparkSession, folder).make_folder(folder)
-    files, path = _locate(pages.sparkSession, folder)
+    FileSystem(pages.sparkSession, folder).make_folder(f"{folder}/{_SLUGS}")
+    files, path = locate(pages.sparkSession, folder)
 
-    def store(name: str, html: str | None) -> None:
-        if "/" in name:
-            raise ValueError(f"{name!r} would be stored outside the folder")
+    def store(text: str, *names: str) -> None:
+        if "/" in names[-1]:
+            raise ValueError(f"{names[-1]!r} would be stored outside the folder")
         draft = posixpath.join(path, f".{uuid.uuid4().hex}")
         with files.open_output_stream(draft, compression=None) as stream:
-            stream.write((html or "").encode())
-        files.move(draft, posixpath.join(path, name))
+            stream.write(text.encode())
+        files.move(draft, posixpath.join(path, *names))
 
     def store_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for page in batch.to_pylist():
-                store(**page)
+                if page["renamed"]:
+                    store(page["slug"], _SLUGS, page["name"])
+                store(page["html"] or "", page["name"])
             yield batch.select(["name"])
 
-    named = pages.selectExpr(f"{_STORED_NAME} AS name", "html")
+    named = pages.selectExpr("slug", f"{_IS_RENAMED} AS renamed", f"{_STORED_NAME} AS name", "html")
     named.mapInArrow(store_batches, "name STRING").write.format("noop").mode("append").save()
 
 
+def write_cache(pages: DataFrame, folder: str) -> None:
+    """Store the newest copy of every country page, by slug, and of every index page, by address."""
+    keyed = pages.where("kind IN ('country', 'index')").selectExpr(
+        "kind", f"IF(kind = 'index', url, {link_slug('url')}) AS key", "page_id", "html"
+    )
+    slug = f"IF(kind = 'index', concat({quote(INDEX_NAME)}, '.', page_id), key) AS slug"
+    write_pages(last_per_key(keyed, ["key", "kind"], "page_id").selectExpr(slug, "html"), folder)
+
+
 def read_pages(slugs: DataFrame, folder: str) -> DataFrame:
     """Each slug with its file's ``html``: ``''`` if the file is empty, null if it is absent.
 
     Tasks open just the files asked for; the folder is never listed.
     """
-    files, path = _locate(slugs.sparkSession, folder)
-
-    def load(name: str) -> str | None:
-        try:
-            with files.open_input_stream(posixpath.join(path, name), compression=None) as stream:
-                return stream.read().decode(errors="replace")
-        except FileNotFoundError:
-            return None
-
-    def load_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first in range(0, len(batch), _FILES_PER_BATCH):
-                chunk = batch.slice(first, _FILES_PER_BATCH)
-                html = pa.array([load(name) for name in chunk["name"].to_pylist()], pa.string())
-                yield pa.record_batch([chunk["slug"], html], ["slug", "html"])
-
-    named = slugs.selectExpr("slug", f"{_STORED_NAME} AS name")
-    return named.mapInArrow(load_batches, "slug STRING, html STRING")
+    return slugs.select("slug", file_text(slugs.sparkSession, folder, _STORED_NAME).alias("html"))
 
 
 def scan_pages(spark: SparkSession, folder: str, site_root: str = SITE_ROOT) -> DataFrame:
-    """The folder's non-empty files as a page store: the index page and the country pages."""
-    files = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.html")
-    return files.selectExpr(
-        f"regexp_replace(_metadata.file_name, {_SUFFIX}, '') AS slug",
-        "xxhash64(slug) AS page_id",
-        f"IF(slug = {quote(INDEX_SLUG)}, 'index', 'country') AS kind",
-        f"concat({quote(site_root + INDEX_PATH)}, '/', IF(kind = 'index', '', slug)) AS url",
-        "modificationTime AS fetched_at",
-        "CAST(content AS STRING) AS html",
-    ).drop("slug")
-
-
-def _locate(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
-    """Arrow's view of the folder. A path without a scheme means what it means to Spark."""
-    return fs.FileSystem.from_uri(FileSystem(spark, folder).uri(folder))
+    """All the folder's pages, empty ones too, as a page store. Index pages keep the order of their numbers.
+
+    The folder is listed once. A file is opened only by the queries that use its ``html``.
+    """
+    files = list_files(spark, folder).where("endswith(name, '.html')")
+    recorded = file_text(spark, folder, f"IF(startswith(name, '~'), concat('{_SLUGS}/', name), NULL)")
+    named = files.withColumn("slug", recorded).selectExpr(
+        "name",
+        "modified AS fetched_at",
+        f"IF(name RLIKE {_INDEX_FILE}, 'index', 'country') AS kind",
+        f"try_cast(regexp_extract(name, {_INDEX_FILE}) AS BIGINT) AS number",
+        f"""concat({quote(site_root + INDEX_PATH)}, '/',
+                   IF(kind = 'index', coalesce(concat('?page=', number), ''),
+                      coalesce(slug, left(name, length(name) - length('.html'))))) AS url""",
+    )
+    numbered = number_rows(materialize(named), ["number", "name"], "page_id")
+    # Names are tiny beside their files, so the tasks cannot be left to be sized by them.
+    pages = numbered.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return pages.select(
+        "page_id", "kind", "url", "fetched_at", file_text(spark, folder, "name").alias("html")
+    )

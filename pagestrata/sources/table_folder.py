@@ -3,8 +3,8 @@
 Spark cannot overwrite a path it is reading, and an interrupted append leaves part of its files
 behind. So each write goes to a subfolder of its own, such as ``00000003-append-5c1e09d2``, and
 counts only once an empty ``.done`` file stands beside it. The table is its newest finished
-``replace`` plus the finished appends since. Files are never changed or removed, so a DataFrame
-keeps showing the table as it was when read. One writer at a time is assumed.
+``replace`` plus the finished appends since. Files are never changed, so a DataFrame keeps showing
+the table as it was when read. One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -48,6 +48,7 @@ class TableFolder:
         self._settings = {"format": file_format, **(options or {})}
         self._files = FileSystem(spark, path)
         self._last_read: tuple[list[str], DataFrame] | None = None
+        self._published: list[Write] = []
 
     def history(self) -> list[Write]:
         """The finished writes that make up the table, oldest first."""
@@ -96,6 +97,15 @@ class TableFolder:
     def publish(self, write: Write) -> None:
         """Make a prepared write part of the table."""
         self._files.touch(write.path + _DONE)
+        self._published.append(write)
+
+    def prune(self) -> None:
+        """Remove the superseded writes that this very object published. Their readers will fail."""
+        current = set(self.history())
+        for write in set(self._published) - current:
+            self._files.remove(write.path + _DONE)
+            self._files.remove(write.path)
+        self._published = [write for write in self._published if write in current]
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""

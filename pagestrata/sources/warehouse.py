@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterable, Mapping
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pagestrata.entities import ENTITIES, Entity
+from pagestrata.metrics import Measured
+from pagestrata.operators.ids import highest_id, highest_id_of
 from pagestrata.schemas import (
     ALL_TABLES,
     LEGACY_COLUMNS,
@@ -22,8 +25,8 @@ from pagestrata.sources.saved_json import Stage, saved_json
 from pagestrata.sources.table_folder import Mode, TableFolder, Write
 from pagestrata.sqltext import aliased, quote, sql
 
-# Marker files: a build has begun, and the warehouse may be used.
-_BUILDING, _READY = "_BUILD_STARTED", "_READY"
+# Marker files: a build has begun, the warehouse may be used, and the highest id, which ends the name.
+_BUILDING, _READY, _HIGHEST_ID = "_BUILD_STARTED", "_READY", "_HIGHEST_ID_"
 
 
 class Warehouse:
@@ -34,6 +37,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._files = FileSystem(spark, root)
         self._folders: dict[str, TableFolder] = {}
+        self._id_lock = threading.RLock()
 
     @classmethod
     def exists(cls, spark: SparkSession, root: str) -> bool:
@@ -75,13 +79,14 @@ class Warehouse:
             self._folders[name] = TableFolder(self.spark, f"{self.root}/{name}", schema)
         return self._folders[name]
 
-    def saved(self, stage: Stage, entity: Entity) -> TableFolder:
-        """The listing or the envelopes that an entity's last job saved as JSON."""
-        return saved_json(self.spark, f"{self.root}/saved", stage, entity)
+    def saved(self, stage: Stage, entity: Entity, *, trial: bool = False) -> TableFolder:
+        """The listing or the envelopes that an entity's jobs saved as JSON, or its last ``trial`` run."""
+        return saved_json(self.spark, f"{self.root}/{'trial' if trial else 'saved'}", stage, entity)
 
     def obsolete_paths(self) -> list[str]:
         """The files and folders that no table uses any more."""
         saved = [self.saved(stage, entity) for stage in get_args(Stage) for entity in ENTITIES]
+        saved += [self.saved("envelopes", entity, trial=True) for entity in ENTITIES]
         return [path for table in (*map(self.folder, ALL_TABLES), *saved) for path in table.obsolete_paths()]
 
     def read(self, name: str) -> DataFrame:
@@ -98,15 +103,32 @@ class Warehouse:
 
     def prepare(self, name: str, rows: DataFrame, mode: Mode) -> tuple[Write, int]:
         """Write and count rows that stay invisible until the table's folder publishes them."""
-        return self.folder(name).prepare_counted(conform(rows, name, checked=True), mode)
+        folder, top = self.folder(name), highest_id_of(TRACKED[name]) if name in TRACKED else "0L"
+        measured = Measured(conform(rows, name, checked=True), size="count(*)", top=f"max({top})")
+        write = folder.prepare(measured.rows, mode)
+        found = measured.result(lambda: folder.rows_of(write))
+        with self._id_lock:
+            if found["top"] and found["top"] > (highest := self.highest_id()):
+                self._files.move(*(f"{self.root}/{_HIGHEST_ID}{top}" for top in (highest, found["top"])))
+        return write, found["size"]
+
+    def highest_id(self) -> int:
+        """The highest id that a row ever had or referred to. Every write keeps it current."""
+        with self._id_lock:
+            for name in self._files.names_in(self.root):
+                if name.startswith(_HIGHEST_ID):
+                    return int(name.removeprefix(_HIGHEST_ID))
+            highest = highest_id(self.tables().values())
+            self._files.touch(f"{self.root}/{_HIGHEST_ID}{highest}")
+            return highest
 
     def append(self, name: str, rows: DataFrame) -> None:
         """Add rows to a table. If one lacks a required value, none is stored."""
-        self.folder(name).append(conform(rows, name, checked=True))
+        self.folder(name).publish(self.prepare(name, rows, "append")[0])
 
     def replace(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` a table's whole content, unless one of them lacks a required value."""
-        self.folder(name).replace(conform(rows, name, checked=True))
+        self.folder(name).publish(self.prepare(name, rows, "replace")[0])
 
     def reset(self) -> None:
         """Empty every table but the run log, for a full reload. Referring tables go first."""

@@ -12,19 +12,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagestrata.entities import ENTITIES, LAYERS, Entity
 from pagestrata.operators.alliances import new_alliances, with_alliance_id, with_alliance_name
-from pagestrata.operators.joins import lookup
+from pagestrata.operators.joins import lookup, sieve
 from pagestrata.operators.layers import first_envelopes, layer_rows, plan_afresh
 from pagestrata.operators.retry_queue import SLOT_KEY, queue_events, replay
-from pagestrata.operators.routing import RAW_KEY, accepted_envelopes, route_envelopes
+from pagestrata.operators.routing import RAW_KEY, accepted_envelopes, rejected_envelopes, route_envelopes
 from pagestrata.schemas import ENTRY, INPUTS, TRACKED, ddl
-from pagestrata.scratch import materialize, materialize_measured
+from pagestrata.scratch import materialize, materialize_counted, materialize_measured
 from pagestrata.session import in_parallel
 from pagestrata.sources.table_folder import TableFolder
 from pagestrata.sources.warehouse import conform
-from pagestrata.sqltext import empty_frame, quote, union_all
+from pagestrata.sqltext import empty_frame, quote, union_all, with_columns
 from pagestrata.streaming.job import StreamJob
-from pagestrata.streaming.live_table import LiveTable
+from pagestrata.streaming.live_table import LiveTable, compact_when_due
 
+_EVENT_CLUSTERS = 4096
 _QUEUE_SCHEMA = (
     "first_seq BIGINT, last_seq BIGINT, entity STRING, alliance STRING, link_key STRING, "
     "slot_name STRING, country_name STRING, country_link STRING, item_name STRING, last_error STRING"
@@ -34,6 +35,9 @@ _QUEUE_SCHEMA = (
 class LayerLoad(StreamJob):
     """Alliances and the raw, bronze and silver tables of all entities, and the ``rejects``.
 
+    Each batch writes its own first envelope per key, and the tables let the lowest id win. So the stream
+    keeps no state, and a batch costs what it holds.
+
     Which stub a child belongs to depends on all earlier envelopes, so ``country_id`` is left null.
     Repairing :meth:`tables` into a warehouse seeds the parents and fills it in.
     """
@@ -46,23 +50,19 @@ class LayerLoad(StreamJob):
         self.rejects = LiveTable(spark, f"{folder}/rejects", f"{ddl(ENTRY)}, error STRING", ["seq"])
         self._layers = {}
         for entity in ENTITIES:
-            key = ["id_alliance", "country_name", f"coalesce({entity.link_column}, '')"]
             for table in map(entity.table, LAYERS):
-                self._layers[table] = LiveTable(spark, f"{folder}/{table}", ddl(TRACKED[table]), key)
+                key = ["id_alliance", "country_name", _link_key(entity)]
+                self._layers[table] = LiveTable(spark, f"{folder}/{table}", ddl(TRACKED[table]), key, "~id")
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        # Each reject is a group of its own, so one query serves the layers and the rejects.
-        routed = route_envelopes(stream).selectExpr(
-            "*", "seq AS id", "bigint(NULL) AS country_id", "IF(route = 'reject', seq, NULL) AS reject"
-        )
-        return first_envelopes(routed, ENTITIES, [*RAW_KEY, "reject"])
+        return route_envelopes(stream).selectExpr("*", "seq AS id", "bigint(NULL) AS country_id")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        changed = materialize(batch, self.spark)
-        keys = changed.where("reject IS NULL").drop("reject")
+        keys = materialize(first_envelopes(batch.where("route != 'reject'"), ENTITIES, RAW_KEY), self.spark)
         mentions = keys.selectExpr("alliance", "coalesce(throttled.id, loaded.id) AS id")
-        known = self._alliances.read()
-        self._alliances.replace(known.unionByName(new_alliances(mentions, known)))
+        added, count = materialize_counted(new_alliances(mentions, self._alliances.read()))
+        if count:
+            self._alliances.append(added)
         plan = plan_afresh(with_alliance_id(keys, self._alliances.read()))
 
         def upsert(entity: Entity, layer: str) -> None:
@@ -70,30 +70,27 @@ class LayerLoad(StreamJob):
             rows = layer_rows(plan, entity, layer, "current_timestamp()", "load")
             self._layers[table].upsert(conform(rows, table), batch_no)
 
-        rejects = changed.where("reject IS NOT NULL").selectExpr("entity", "country_name", "throttled.*")
         in_parallel(
             self.spark,
-            partial(self.rejects.upsert, rejects.selectExpr(*ENTRY, "error"), batch_no),
+            partial(self.rejects.upsert, rejected_envelopes(batch).distinct(), batch_no),
             *(partial(upsert, entity, layer) for entity in ENTITIES for layer in LAYERS),
         )
 
     def tables(self) -> dict[str, DataFrame]:
         """The current tables, under their warehouse names and in their warehouse schemas."""
-        layers = {name: table.read().drop("batch_no") for name, table in self._layers.items()}
+        layers = {entity.table(layer): self._layer(entity, layer) for entity in ENTITIES for layer in LAYERS}
         return {"alliances": self._alliances.read(), **layers}
 
     def result(self) -> DataFrame:
         """The raw key and full name of every silver row, with its and its raw row's ``seq``."""
         silver = union_all(
-            self._layers[entity.table("silver")]
-            .read()
-            .selectExpr(
+            self._layer(entity, "silver").selectExpr(
                 "seq",
                 "raw_id AS raw_seq",
                 f"{quote(entity.name)} AS entity",
                 "id_alliance",
                 "country_name",
-                f"coalesce({entity.link_column}, '') AS link_key",
+                f"{_link_key(entity)} AS link_key",
                 "full_name",
             )
             for entity in ENTITIES
@@ -101,13 +98,22 @@ class LayerLoad(StreamJob):
         named = with_alliance_name(silver, self._alliances.read())
         return named.selectExpr("seq", "raw_seq", *RAW_KEY, "full_name")
 
+    def _layer(self, entity: Entity, layer: str) -> DataFrame:
+        """A late envelope may have replaced a key's raw row, so ``raw_id`` is looked up on reading."""
+        rows = self._layers[entity.table(layer)].read()
+        if layer != "raw":
+            key, link_key = ["link_key", "country_name", "id_alliance"], _link_key(entity)
+            raw = with_columns(self._layer(entity, "raw"), link_key=link_key).selectExpr(*key, "id AS raw_id")
+            rows = lookup(with_columns(rows.drop("raw_id"), link_key=link_key), raw, key, nulls_match=True)
+        return conform(rows, entity.table(layer))
+
 
 class RetryQueues(StreamJob):
     """The retry queues of all entities, as if every envelope had come in ``seq`` order.
 
     A late envelope can undo any earlier removal, so a slot's whole history matters. That is too much
     for one state row; it is kept as a table of narrow events, and each batch replays the slots that
-    it touches.
+    it touches. Compaction clusters the events by a hash of their slot, so a batch can skip the rest.
     """
 
     source = "envelopes"
@@ -119,14 +125,17 @@ class RetryQueues(StreamJob):
         self._queues = LiveTable(spark, f"{folder}/queues", _QUEUE_SCHEMA, SLOT_KEY)
 
     def changes(self, stream: DataFrame) -> DataFrame:
-        return queue_events(accepted_envelopes(stream).selectExpr("*", "seq AS id"))
+        events = queue_events(accepted_envelopes(stream).selectExpr("*", "seq AS id"))
+        return with_columns(events, cluster=f"pmod(xxhash64({', '.join(SLOT_KEY)}), {_EVENT_CLUSTERS})")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         write = self._events.prepare(batch, "append")
         self._events.publish(write)
-        touched = self._events.rows_of(write).selectExpr(*SLOT_KEY).distinct()
+        touched = self._events.rows_of(write).selectExpr(*SLOT_KEY, "cluster").distinct()
+        clusters = [str(row.cluster) for row in touched.select("cluster").distinct().collect()]
+        nearby = self._events.read().where(f"cluster IN ({', '.join(clusters) or 'NULL'})").drop("cluster")
         history, ids = materialize_measured(
-            lookup(self._events.read(), touched, SLOT_KEY, "semi", nulls_match=True),
+            lookup(sieve(nearby, touched, SLOT_KEY), touched, SLOT_KEY, "semi", nulls_match=True),
             low="coalesce(min(id), 0)",
             high="coalesce(max(id), 0)",
         )
@@ -141,6 +150,11 @@ class RetryQueues(StreamJob):
             "queued",
         )
         self._queues.upsert(rows, batch_no, delete_if="NOT queued")
+        compact_when_due(self._events, lambda: self._events.read().distinct().orderBy("cluster", "id"))
 
     def result(self) -> DataFrame:
         return self._queues.read().drop("slot_name", "batch_no")
+
+
+def _link_key(entity: Entity) -> str:
+    return f"coalesce({entity.link_column}, '')"

@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from pagestrata.operators.partitions import estimated_bytes
 from pagestrata.schemas import INPUTS, ddl
-from pagestrata.scratch import scratch_path, scratch_space
+from pagestrata.scratch import scratch_space
 from pagestrata.sources.files import FileSystem
 
 # State without a watermark outgrows the heap, so it goes to disk unless the session says otherwise.
@@ -88,14 +88,13 @@ class StreamJob(ABC):
             self.store(batch, batch_no)
 
 
-def replay_table(job_type: type[StreamJob], rows: DataFrame) -> DataFrame:
-    """Feed a stored table to a new job in three batches, stopping and resuming after the first.
+def replay_table(job_type: type[StreamJob], rows: DataFrame, folder: str) -> DataFrame:
+    """Feed a stored table to a new job in ``folder`` in three batches, stopping and resuming after the first.
 
     Rows are dealt out by a hash of their first column, so they arrive out of order. Returns the
     job's result.
     """
     spark = rows.sparkSession
-    folder = scratch_path(spark, "stream")
     files, waiting, inbox = FileSystem(spark, folder), f"{folder}/waiting", f"{folder}/inbox"
     dealt = rows.selectExpr("*", f"pmod(xxhash64({rows.columns[0]}), 3) AS delivery")
     dealt.write.parquet(waiting, partitionBy="delivery")

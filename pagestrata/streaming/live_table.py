@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagestrata.operators.joins import sieve
 from pagestrata.operators.ordering import last_per_key
 from pagestrata.sources.table_folder import TableFolder
 
@@ -13,29 +14,47 @@ COMPACT_AFTER_WRITES = 24
 
 
 class LiveTable:
-    """Rows by key, where the newest batch's version of a row counts.
+    """Rows by key, where the version with the highest ``rank`` counts: by default the newest batch's.
 
     A batch appends only the rows that it changed, so its cost does not grow with the table, and
-    writing a batch again after a restart changes nothing. Now and then old versions are compacted
-    away. ``keys`` are expressions over the table's columns.
+    writing a batch again after a restart changes nothing. ``keys`` and ``rank`` are expressions over the
+    table's columns.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, keys: Sequence[str]):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], rank: str = "batch_no"
+    ):
         self._folder = TableFolder(spark, path, f"{schema}, batch_no BIGINT, is_deleted BOOLEAN")
         self._keys = {f"key_{number}": key for number, key in enumerate(keys)}
+        self._rank = rank
 
     def upsert(self, rows: DataFrame, batch_no: int, delete_if: str = "false") -> None:
         """Store one batch's rows, one per key; those that meet ``delete_if`` remove their key."""
         self._folder.append(rows.selectExpr("*", f"{batch_no}L AS batch_no", f"{delete_if} AS is_deleted"))
-        if len(self._folder.history()) > COMPACT_AFTER_WRITES:
-            self._folder.replace(self._current())
+        compact_when_due(self._folder, self._current)
 
-    def read(self) -> DataFrame:
-        """The current rows, each with the ``batch_no`` that last wrote it."""
-        return self._current().drop("is_deleted")
+    def read(self, where: str | None = None) -> DataFrame:
+        """The current rows, each with the ``batch_no`` that wrote it.
 
-    def _current(self) -> DataFrame:
+        With a condition, only the keys that meet it in some version are shuffled.
+        """
+        return self._current(where).drop("is_deleted")
+
+    def _current(self, where: str | None = None) -> DataFrame:
         keys = (f"{key} AS {name}" for name, key in self._keys.items())
         versions = self._folder.read().selectExpr("*", *keys)
-        newest = last_per_key(versions, list(self._keys), "batch_no")
-        return newest.where("NOT is_deleted").drop(*self._keys)
+        if where:
+            versions = sieve(versions, versions.where(where), list(self._keys))
+        newest = last_per_key(versions, list(self._keys), self._rank)
+        return newest.where(f"NOT is_deleted AND ({where or 'true'})").drop(*self._keys)
+
+
+def compact_when_due(folder: TableFolder, content: Callable[[], DataFrame]) -> None:
+    """Now and then, rewrite a folder's many small writes as one.
+
+    What the compaction before it superseded is removed first. So the folder stays small, and a reader
+    has the time between two compactions to finish.
+    """
+    if len(folder.history()) > COMPACT_AFTER_WRITES:
+        folder.prune()
+        folder.replace(content())

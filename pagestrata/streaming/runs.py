@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagestrata.operators.run_events import COUNTERS, resolve_runs, run_summaries
 from pagestrata.schemas import INPUTS, ddl
+from pagestrata.scratch import materialize, materialize_measured
 from pagestrata.sqltext import empty_frame
 from pagestrata.streaming.job import StreamJob
 from pagestrata.streaming.live_table import LiveTable
@@ -19,8 +20,8 @@ _LOG_SCHEMA = (
 class RunLog(StreamJob):
     """One row per started run, with its status and its row counts.
 
-    Whether an unfinished run was aborted depends on the other runs, so each batch resolves all
-    unfinished runs again, besides those for which it brought events.
+    An unfinished run was aborted when the next one started. So a batch resolves the runs for which it
+    brought events, and the unfinished ones that a start among these may follow. Older runs are not sorted.
     """
 
     source = "run_events"
@@ -35,11 +36,17 @@ class RunLog(StreamJob):
         return run_summaries(stream)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self._summaries.upsert(batch, batch_no)
-        runs = self._summaries.read().selectExpr(
+        touched, found = materialize_measured(batch, since="unix_micros(min(start.ts))")
+        self._summaries.upsert(touched, batch_no)
+        if found["since"] is None:
+            return
+        may_end_sooner = f"status = 'aborted' AND finished_at >= timestamp_micros({found['since']})"
+        unfinished = self.log.read(f"status = 'running' OR {may_end_sooner}")
+        since = unfinished.selectExpr(f"least(unix_micros(min(started_at)), {found['since']})").first()[0]
+        runs = self._summaries.read(f"start.ts >= timestamp_micros({since})").selectExpr(
             "* EXCEPT (batch_no)", f"batch_no = {batch_no} OR finish IS NULL AS may_differ"
         )
-        self.log.upsert(resolve_runs(runs).where("may_differ").drop("may_differ"), batch_no)
+        self.log.upsert(resolve_runs(materialize(runs)).where("may_differ").drop("may_differ"), batch_no)
 
     def result(self) -> DataFrame:
         return self.log.read().drop("batch_no")

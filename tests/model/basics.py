@@ -6,6 +6,9 @@ import re
 import pyarrow.parquet as pq
 
 ROOT = "https://annals.example"
+PLURALS = {"country": "countries", "person": "persons", "weapon": "weapons"}
+LINKS = {"country": "link", "person": "person_link", "weapon": "weapon_link"}
+STAGES = ("raw", "bronze", "silver", "retry")
 
 
 class Data(dict):
@@ -16,11 +19,24 @@ class Data(dict):
         self.folder = folder
 
     def __missing__(self, name):
+        if name in (
+            "bronze_countries", "silver_countries", "raw_weapons", "bronze_weapons", "silver_weapons"
+        ):
+            bundle = self["weapon_layers" if "weapons" in name else "country_layers"]
+            return self.setdefault(name, [row for row in bundle if row["table_name"] == name])
         table = pq.read_table(f"{self.folder}/{name}.parquet")
         by_id = {row[table.column_names[0]]: row for row in table.to_pylist()}
         return self.setdefault(name, [by_id[key] for key in sorted(by_id)])
 
 
+def stored_tables(data):
+    """A copy of the twelve layer and queue tables that may be edited, by entity and stage."""
+    return {
+        entity: {stage: [dict(row) for row in data[f"{stage}_{plural}"]] for stage in STAGES}
+        for entity, plural in PLURALS.items()
+    }
+
+
 def newest_by(rows, key):
     return {key(row): row for row in rows}
 

@@ -3,8 +3,8 @@
 from collections import Counter, defaultdict
 
 from tests.model import pages
-from tests.model.basics import clean, json_object, newest_by, own_link, slug_of, url_of
-from tests.model.loading import SOURCE_KEYS, Store, alliance_names, raw_key, route, silver_values
+from tests.model.basics import clean, json_object, newest_by, own_link, path_of, slug_of, url_of
+from tests.model.loading import SOURCE_KEYS, Store, accepted, alliance_names, raw_key, route, silver_values
 
 
 class Site:
@@ -145,27 +145,86 @@ def all_entities_job(data):
         yield defaultdict(int, counts, entity=entity, alliance=alliance)
 
 
-def retry_drain_job(data):
+def countries_refresh_job(data):
+    site, listed_before = Site(data), {
+        raw_key(row) for row in accepted(row | {"details": {}} for row in _indexed(data))
+    }
+    stored_slugs = set(site.by_slug)
+    index = {page["url"]: page["html"] for page in data["site_pages"] if page["kind"] == "index"}
+    for url, fetches in site.fetches.items():
+        index |= {url: html for html, error in fetches.values() if not error and path_of(url) == "/country"}
+    renewed = [
+        {"page_id": n, "kind": "index", "url": url, "html": index[url]} for n, url in enumerate(sorted(index))
+    ]
+    entries = _indexed({"site_pages": renewed})
+    for link in filter(None, (entry["country_link"] for entry in entries)):
+        html, error = site.page("country", link)
+        if not error:
+            site.by_slug[slug_of(link)] = {"html": html}
+    for row in _silver(entries, site):
+        source = "retry" if row["recovered"] else "store" if slug_of(
+            row["link_key"]
+        ) in stored_slugs else "fetch"
+        yield row | {
+            "source": source if row["link_key"] else "none", "newly_listed": raw_key(row) not in listed_before
+        }
+
+
+def page_folder_job(data):
+    data["fetch_attempts"] = []
+    site = Site(data)
+    for row in _silver(_indexed(data), site):
+        found = dict.fromkeys(("slug", "persons", "weapons"))
+        if row["link"]:
+            counts = Counter(item["entity"] for item in pages.items(site.page("country", row["link"])[0]))
+            found = {"slug": slug_of(row["link"]), "persons": counts["person"], "weapons": counts["weapon"]}
+        yield row | found
+
+
+def _retried(row, envelope, html, error):
+    """A queue row's outcome, given its entry and the page or the error that its retry met."""
+    outcome = defaultdict(lambda: None)
+    if not error:
+        outcome |= silver_values(envelope | {"details": details_of(html, envelope["entity"])})
+    elif row["retry_count"] is not None:
+        outcome["retry_count"] = row["retry_count"] + 1
+    return outcome | {
+        "id": row["id"], "link": own_link(envelope), "succeeded": not error, "last_error": error
+    }
+
+
+def _drain_children(data, entity):
     site, names = Site(data), alliance_names(data)
-    inherited = {row["id"]: names.get(row["id_alliance"]) for row in data["raw_persons"]}
-    for row in data["retry_persons"]:
+    inherited = {row["id"]: names.get(row["id_alliance"]) for row in data[f"raw_{entity}s"]}
+    for row in data[f"retry_{entity}s"]:
         entry = json_object(row["payload"])
         alliance = names.get(row["id_alliance"], inherited.get(row["raw_id"]))
-        link = entry.get("person_link") or entry.get("link")
-        html, error = None, "missing alliance or person_link in retry payload"
+        link = entry.get(f"{entity}_link") or entry.get("link")
+        page = None, f"missing alliance or {entity}_link in retry payload"
         if alliance and link:
-            html, error = site.fetched("person", link, -1)
-        outcome = {"full_name": None, "gender": None, "retry_count": None}
-        if not error:
-            details = details_of(html, "person")
-            envelope = {"entity": "person", "item_name": entry.get("person_name"), "item_link": link}
-            outcome |= silver_values(envelope | {"details": details})
-        elif row["retry_count"] is not None:
-            outcome["retry_count"] = row["retry_count"] + 1
-        yield outcome | {
-            "id": row["id"],
-            "alliance": alliance,
-            "link": link,
-            "succeeded": not error,
-            "last_error": error,
-        }
+            page = site.fetched(entity, link, -1)
+        envelope = {"entity": entity, "item_name": entry.get(f"{entity}_name"), "item_link": link}
+        yield _retried(row, envelope, *page) | {"alliance": alliance}
+
+
+def retry_drain_job(data):
+    return _drain_children(data, "person")
+
+
+def weapons_retry_drain_job(data):
+    return _drain_children(data, "weapon")
+
+
+def countries_retry_drain_job(data):
+    site = Site(data)
+    for row in data["retry_countries"]:
+        entry = json_object(row["payload"])
+        link, html, error, source = entry.get("link"), None, "missing section or link in retry payload", None
+        if row["section"] and link and slug_of(link) in site.by_slug:
+            html, error, source = site.by_slug[slug_of(link)]["html"], None, "store"
+        elif row["section"] and link:
+            html, error = site.fetched("country", link, -1)
+            if not error:
+                site.by_slug[slug_of(link)], source = {"html": html}, "fetch"
+        envelope = {"entity": "country", "country_name": entry.get("name"), "country_link": link}
+        yield _retried(row, envelope, html, error) | {"section": row["section"], "source": source}

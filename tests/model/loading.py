@@ -157,13 +157,18 @@ def retry_queue_upsert(data):
         slot, key = (row["alliance"], row["item_link"]), (
             row["alliance"], row["country_name"], row["item_link"]
         )
+        raw = raws.get(key, {}) if None not in key else {}
         if not all(slot) or slot not in slots:
+            if any(
+                raw and other["raw_id"] == raw["id"] or other.get("added_for") == raw_key(row)
+                for other in queue
+            ):
+                continue
             slots[slot] = {
-                "origin": "added", "ref": row["seq"], "alliance": slot[0], "person_link": slot[1],
-                "retry_count": 0, "raw_id": None, "country_id": None,
+                "origin": "added", "ref": row["seq"], "alliance": slot[0], "person_link": slot[1] or None,
+                "retry_count": 0, "raw_id": None, "country_id": None, "added_for": raw_key(row),
             }
             queue.append(slots[slot])
-        raw = raws.get(key, {}) if None not in key else {}
         ids = {"raw_id": raw.get("id"), "country_id": raw.get("country_id")}
         slots[slot] |= {name: value for name, value in ids.items() if value is not None} | {
             "country_name": row["country_name"],

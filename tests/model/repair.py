@@ -1,8 +1,6 @@
 """The repair job, by editing lists of rows in place."""
 
-from tests.model.basics import oldest_by
-
-PERSON_TABLES = ("raw_persons", "bronze_persons", "silver_persons", "retry_persons")
+from tests.model.basics import LINKS, PLURALS, oldest_by, stored_tables
 
 
 def _logical(link):
@@ -37,28 +35,23 @@ def _deduplicate(rows, key):
     return _remove(rows, lambda row: row["id"] not in kept)
 
 
-def warehouse_repair_job(data):
-    tables = {name: [dict(row) for row in data[name]] for name in PERSON_TABLES}
-    raw, bronze, silver, queue = tables.values()
-    countries = list(data["raw_countries"])
-    by_id, by_raw, by_bronze = _strict("id"), _strict("raw_id"), _strict("bronze_id")
-    slot = _strict("id_alliance", "person_link")
+_BY_ID, _BY_RAW, _BY_BRONZE = _strict("id"), _strict("raw_id"), _strict("bronze_id")
 
-    _fill(
-        queue,
-        "id_alliance",
-        data["alliances"],
-        _strict("legacy_alliance"),
-        _strict("alliance_name"),
-        "id_alliance",
-    )
-    _deduplicate(queue, slot)
+
+def _slot(entity):
+    return _strict("section" if entity == "country" else "id_alliance", LINKS[entity])
+
+
+def _seed(countries, entity, raw):
     known = set(map(_logical("link"), countries))
     for row in raw:
         spelt = row["country_name"] is not None or row["country_link"] is not None
         if row["id_alliance"] is not None and spelt and _logical("country_link")(row) not in known:
             known.add(_logical("country_link")(row))
-            countries.append(row | {"id": ("seed", row["id"]), "link": row["country_link"]})
+            countries.append(row | {"id": ("seed", entity, row["id"]), "link": row["country_link"]})
+
+
+def _fill_children(entity, countries, raw, bronze, silver, retry):
     name = _strict("id_alliance", "country_name")
     _fill([row for row in raw if row["country_link"] is None], "country_id", countries, name, name, "id")
     _fill(
@@ -69,29 +62,65 @@ def warehouse_repair_job(data):
         _strict("id_alliance", "link"),
         "id",
     )
-    _fill(bronze, "country_id", raw, by_raw, by_id, "country_id")
+    _fill(bronze, "country_id", raw, _BY_RAW, _BY_ID, "country_id")
     for column in ("raw_id", "country_id"):
-        _fill(silver, column, bronze, by_bronze, by_id, column)
-    _fill(queue, "id_alliance", raw, by_raw, by_id, "id_alliance")
-    _fill(queue, "raw_id", raw, slot, slot, "id")
-    _fill(queue, "country_id", raw, by_raw, by_id, "country_id")
-
-    lost_countries = _deduplicate(countries, _logical("link"))
-    lost_raw = _deduplicate(raw, _logical("person_link"))
-    lost_bronze = _remove(bronze, lambda row: row["raw_id"] in lost_raw) | _deduplicate(bronze, by_raw)
+        _fill(silver, column, bronze, _BY_BRONZE, _BY_ID, column)
+    _fill(retry, "id_alliance", raw, _BY_RAW, _BY_ID, "id_alliance")
+    _fill(retry, "raw_id", raw, _slot(entity), _slot(entity), "id")
+    _fill(retry, "country_id", raw, _BY_RAW, _BY_ID, "country_id")
+
+
+def _clean(entity, raw, bronze, silver, retry):
+    lost_raw = _deduplicate(raw, _logical(LINKS[entity]))
+    lost_bronze = _remove(bronze, lambda row: row["raw_id"] in lost_raw) | _deduplicate(bronze, _BY_RAW)
     _remove(silver, lambda row: row["raw_id"] in lost_raw or row["bronze_id"] in lost_bronze)
-    _remove(queue, lambda row: row["raw_id"] in lost_raw)
-    for rows, key in ((silver, by_bronze), (silver, _logical("person_link")), (queue, slot)):
+    _remove(retry, lambda row: row["raw_id"] in lost_raw)
+    for rows, key in ((silver, _BY_BRONZE), (silver, _logical(LINKS[entity])), (retry, _slot(entity))):
         _deduplicate(rows, key)
-
     raw_ids = {row["id"] for row in raw}
     _remove(bronze, lambda row: row["raw_id"] not in raw_ids)
     bronze_ids = {row["id"] for row in bronze}
     _remove(silver, lambda row: row["raw_id"] not in raw_ids or row["bronze_id"] not in bronze_ids)
 
-    parents = {row["id"]: row for row in countries if row["id"] not in lost_countries}
-    for table, rows in tables.items():
-        for row in rows:
-            parent = parents.get(row["country_id"], {})
-            found = {"parent_name": parent.get("country_name"), "parent_link": parent.get("link")}
-            yield {"table_name": table, "raw_id": None} | row | found
+
+def repaired_tables(data):
+    """The stored tables after the repair. A seeded country's id is a tuple."""
+    tables = stored_tables(data)
+    country = tables["country"]
+    for entity in ("person", "weapon"):
+        queue, by_name = tables[entity]["retry"], _strict("alliance_name")
+        _fill(queue, "id_alliance", data["alliances"], _strict("legacy_alliance"), by_name, "id_alliance")
+        _deduplicate(queue, _slot(entity))
+        _seed(country["raw"], entity, tables[entity]["raw"])
+    for entity in ("person", "weapon"):
+        _fill_children(entity, country["raw"], **tables[entity])
+    names = {row["id_alliance"]: row["alliance_name"] for row in data["alliances"]}
+    titled = [row | {"section": names.get(row["id_alliance"])} for row in country["raw"]]
+    _fill(country["silver"], "raw_id", country["bronze"], _BY_BRONZE, _BY_ID, "raw_id")
+    _fill(country["retry"], "raw_id", titled, _slot("country"), _slot("country"), "id")
+    for entity in tables:
+        _clean(entity, **tables[entity])
+    return tables
+
+
+def all_entities_repair_job(data):
+    tables = repaired_tables(data)
+    parents = {row["id"]: row for row in tables["country"]["raw"]}
+    for entity, stages in tables.items():
+        for stage, rows in stages.items():
+            for row in (row for row in rows if isinstance(row["id"], int)):
+                raw_id = None if stage == "raw" else row["raw_id"]
+                parent = parents.get(raw_id if entity == "country" else row["country_id"], {})
+                yield {
+                    "table_name": f"{stage}_{PLURALS[entity]}",
+                    "id": row["id"],
+                    "id_alliance": row.get("id_alliance"),
+                    "raw_id": raw_id if isinstance(raw_id, int) else None,
+                    "parent_name": parent.get("country_name"),
+                    "parent_link": parent.get("link"),
+                }
+
+
+def warehouse_repair_job(data):
+    data["weapon_layers"] = []
+    return [row for row in all_entities_repair_job(data) if row["table_name"].endswith("persons")]

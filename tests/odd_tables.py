@@ -86,6 +86,10 @@ _ARROW_TYPES = {
     "TIMESTAMP": pa.timestamp("us", "UTC"),
 }
 _ADDED_SINCE = ("seq", "origin", "first_seq", "last_seq")
+_BUNDLES = {
+    "country_layers": TABLES["silver_countries"] | {"table_name": "STRING"},
+    "weapon_layers": TABLES["raw_weapons"] | TABLES["silver_weapons"] | {"table_name": "STRING"},
+}
 
 
 def arrow_table(name, rows):
@@ -97,7 +101,8 @@ def arrow_table(name, rows):
         fields = (field.split() for field in declared.removeprefix("STRUCT<")[:-1].split(","))
         return pa.struct([(field, _ARROW_TYPES[kind]) for field, kind in fields])
 
-    columns = INPUTS.get(name) or {k: v for k, v in TABLES[name].items() if k not in _ADDED_SINCE}
+    stored = TABLES.get(name) or _BUNDLES.get(name, {})
+    columns = INPUTS.get(name) or {k: v for k, v in stored.items() if k not in _ADDED_SINCE}
     return pa.Table.from_pylist(rows, pa.schema({k: arrow_type(v) for k, v in columns.items()}))
 
 
@@ -286,7 +291,7 @@ class OddRows(random.Random):
 
         return self.with_repeats([event(number) for number in self.ids(220)])
 
-    def stored_rows(self, count):
+    def stored_rows(self, count, entity="person"):
         """Rows with the columns of every stored table; their references often dangle or repeat."""
         for number in self.ids(count):
             entry = self.entry()
@@ -294,15 +299,15 @@ class OddRows(random.Random):
                 "id": number,
                 "link": entry["country_link"],
                 "created_at": self.choice([self.instant(), None]),
-                "person_name": entry["item_name"],
-                "person_link": entry["item_link"],
+                f"{entity}_name": entry["item_name"],
+                f"{entity}_link": entry["item_link"],
                 "full_name": entry["item_name"],
                 "id_alliance": self.choice([1, 1, 1, 2, 3, 4, 5, None, None]),
                 **{
                     name: self.choice([self.randrange(90)] * 3 + [None])
                     for name in ("country_id", "raw_id", "bronze_id")
                 },
-                "payload": self.damaged(self.listing_record("person") | self.outcome()),
+                "payload": self.damaged(self.listing_record(entity) | self.outcome()),
                 "legacy_alliance": entry["section"],
                 "last_error": self.choice(ERRORS),
                 "retry_count": self.choice([0, 2, None]),
@@ -325,4 +330,24 @@ class OddRows(random.Random):
                 f"{stage}_persons": list(self.stored_rows(120))
                 for stage in ("raw", "bronze", "silver", "retry")
             },
+            "country_layers": [
+                row | {"table_name": self.choice(["bronze_countries", "silver_countries"])}
+                for row in self.stored_rows(60)
+            ],
+            "retry_countries": [
+                row | {
+                    "section": row["section"] or "",
+                    "payload": self.damaged({"name": row["country_name"], "link": row["link"]}),
+                }
+                for row in self.stored_rows(90)
+            ],
+            "weapon_layers": [
+                row | {
+                    "table_name": self.choice(
+                        ["raw_weapons", "raw_weapons", "bronze_weapons", "silver_weapons"]
+                    )
+                }
+                for row in self.stored_rows(120, "weapon")
+            ],
+            "retry_weapons": list(self.stored_rows(90, "weapon")),
         }

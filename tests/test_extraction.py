@@ -1,9 +1,16 @@
 """Records and link lists from hand-written pages. All are made up, and some are broken on purpose."""
 
+import random
+import subprocess
+import sys
+import time
+from pathlib import Path
+
 import pytest
 
 from pagestrata.operators import details, link_lists
 from tests.expectations import rows_of
+from tests.model.pages import record
 
 SITE = "https://site.test"
 
@@ -122,6 +129,58 @@ def test_a_very_long_list_of_unclosed_cells_is_read_whole(pages):
         assert tuple(listing(pages(html)).selectExpr("count(*)", "max(item_pos)").first()) == (30_000, 30_000)
 
 
+def test_the_cells_of_a_page_without_end_tags_fit_a_small_heap():
+    program = """
+from pagestrata.operators.page_structure import table_cells
+from pagestrata.session import build_session
+spark = build_session({"spark.master": "local[1]", "spark.driver.memory": "1g"})
+page = spark.sql("SELECT 1 AS page, concat('<table>', repeat('<tr><td>some text', 12000)) AS html")
+cells = table_cells(page)
+print(*cells.selectExpr("count(DISTINCT cell_no)", "sum(octet_length(tight_text))").first())
+"""
+    done = subprocess.run(
+        [sys.executable, "-c", program], capture_output=True, text=True, cwd=Path(__file__).parents[1]
+    )
+    assert done.stdout.split() == ["12000", str(9 * 12_000 * 12_001 // 2)], done.stderr[-2_000:]
+
+
+def test_long_nested_labels_are_judged_as_their_whole_texts_would_be(pages, monkeypatch):
+    monkeypatch.setattr(details, "_LONG_LABEL_PIECES", 4)
+    generator = random.Random(3)
+    words = [
+        "Full",
+        "name",
+        "Civ",
+        "civilian\xa0Deaths",
+        "deaths",
+        "from",
+        "holocaust",
+        "total",
+        "Population",
+        "x",
+        "7",
+    ]
+
+    def cell():
+        return f"<td>{'<br>'.join(generator.choices(words, k=generator.randint(0, 9)))}" + generator.choice(
+            ["</td>"] * 3 + [""]
+        )
+
+    html = [
+        "<table class=table_noborder>" + "".join(f"<tr>{cell()}{cell()}{cell()}</tr>" for _ in range(6))
+        for _ in range(200)
+    ]
+    assert records(pages(*html), "country") == [record(page, "country") for page in html]
+
+
+def test_a_country_page_without_end_tags_takes_near_linear_time(pages):
+    rows = "<tr><td>Some label<td><td>value" * 40_000
+    started = time.monotonic()
+    (country,) = records(pages(f"<table class=table_noborder>{rows}<tr><td>Population<td><td>12"), "country")
+    assert country["population"] == 12
+    assert time.monotonic() - started < 60
+
+
 def test_bytes_that_are_not_utf8_do_not_fail_the_job(spark):
     pages = spark.sql("SELECT 'person' AS kind, concat('<h1 itemprop=name>a', string(X'FF')) AS html")
     assert details.headings(pages).first().heading == "a\ufffd"

@@ -6,10 +6,12 @@ from pathlib import Path
 import pytest
 
 from pagestrata.cli import main
-from pagestrata.entities import PERSON
+from pagestrata.entities import COUNTRY, LAYERS, PERSON
 from pagestrata.operators.crawl import Crawl
 from pagestrata.plans import jobs
 from pagestrata.sources.inputs import read_crawl
+from pagestrata.sources.page_folder import write_pages
+from pagestrata.sources.page_store import PageStore
 from pagestrata.sources.warehouse import Warehouse
 from pagestrata.streaming.crawl import FetchStates
 from tests.odd_tables import ROOT, write_tables
@@ -70,10 +72,11 @@ def test_trial_run_then_replay_then_reset(spark, tmp_path_factory, capsys):
 
     newer_crawl = crawl_folder(tmp_path_factory.mktemp("crawl"), ("/bio?id=2", 200, None))
     command("run", "--crawl", newer_crawl, "--only", "persons", "--replay")
-    assert column(warehouse, "silver_persons", "full_name") == ["No 1 Doe", "No 2 Doe"]
-    assert column(warehouse, "silver_persons", "raw_id") == column(warehouse, "raw_persons", "id")
+    assert warehouse.saved("envelopes", PERSON, trial=True).read().count() == 2
+    assert column(warehouse, "silver_persons", "full_name") == ["No 1 Doe", "No 3 Doe", "No 2 Doe"]
+    assert sorted(column(warehouse, "silver_persons", "raw_id")) == column(warehouse, "raw_persons", "id")
     aland = column(warehouse, "raw_countries", "id")[0]
-    assert column(warehouse, "silver_persons", "country_id") == [aland, aland]
+    assert column(warehouse, "silver_persons", "country_id") == [aland] * 3
     assert column(warehouse, "retry_persons", "id") == []
     assert command("check") == 0
 
@@ -84,6 +87,75 @@ def test_trial_run_then_replay_then_reset(spark, tmp_path_factory, capsys):
     assert command("check") == 0
 
 
+def test_repeated_runs_change_no_layer_and_a_replay_restores_what_an_only_new_run_skipped(
+    spark, warehouse, tmp_path
+):
+    crawl, entities = read_crawl(spark, crawl_folder(tmp_path)), [COUNTRY, PERSON]
+    layers = [entity.table(layer) for entity in entities for layer in LAYERS]
+    jobs.run_jobs(warehouse, crawl, entities)
+    files = [warehouse.folder(table).data_paths() for table in layers]
+    again = jobs.run_jobs(warehouse, crawl, entities, jobs.JobOptions(only_new=True))
+    assert again["person"].envelopes.count() == 1
+    assert [warehouse.folder(table).data_paths() for table in layers] == files
+
+    warehouse.reset()
+    jobs.run_jobs(warehouse, crawl.without_store(), [PERSON], jobs.JobOptions(replay=True))
+    assert column(warehouse, "silver_persons", "full_name") == ["No 1 Doe", "No 3 Doe"]
+    assert column(warehouse, "retry_persons", "person_link") == ["/bio?id=2"]
+
+
+def test_a_row_behind_600_lasting_failures_of_an_old_queue_is_recovered(spark, tmp_path_factory):
+    queue = [
+        {"id": n, "legacy_alliance": "Pact", "person_link": f"/{n}", "payload": json.dumps({"link": f"/{n}"})}
+        for n in range(601)
+    ]
+    alliances = [{"id_alliance": 1, "alliance_name": "Pact"}]
+    old = write_tables(
+        tmp_path_factory.mktemp("old"), {"alliances": alliances, "retry_persons": queue, "listings": []}
+    )
+    crawl = crawl_folder(tmp_path_factory.mktemp("crawl"), ("/600", 200, None))
+    options = [
+        "--crawl", crawl, "--repair-from", old, "--listings", f"{old}/listings.parquet", "--only", "persons"
+    ]
+    main(["run", "--warehouse", f"{old}/new", *options], spark)
+    assert column(Warehouse(spark, f"{old}/new"), "silver_persons", "person_link") == ["/600"]
+
+
+def test_a_newly_fetched_index_reaches_silver_and_the_store_serves_the_next_run(
+    spark, warehouse, tmp_path_factory
+):
+    new_index = INDEX.replace("Borea", '<a href="/country/cyra">Cyra</a>')
+    crawl = crawl_folder(
+        tmp_path_factory.mktemp("crawl"), ("/country/", 200, new_index), ("/country/cyra", 200, ALAND)
+    )
+    store = PageStore(spark, str(tmp_path_factory.mktemp("store")))
+    options, contents = ["--crawl", crawl, "--only", "countries", "--page-store", store.folder], []
+    for _ in range(2):
+        main(["run", "--warehouse", warehouse.root, *options], spark)
+        contents.append(sorted(store.read().select("page_id", "kind", "url").collect()))
+    assert [page[1:] for page in contents[0][3:]] == [
+        ("index", f"{ROOT}/country/"), ("country", f"{ROOT}/country/cyra")
+    ]
+    assert contents[1] == contents[0]
+    assert column(warehouse, "silver_countries", "country_name") == ["Cyra", "Aland"]
+    assert column(warehouse, "cache_log", "fetched") == [1, 0]
+
+
+def test_an_offline_run_reads_empty_pages_and_long_slugs_and_rejects_absent_ones(spark, warehouse, tmp_path):
+    folder, slugs = tmp_path / "html", {"Aland": "a" * 400, "Empty": "empty", "Absent": "e429"}
+    pages = spark.createDataFrame([(slugs["Aland"], ALAND), ("empty", "")], "slug STRING, html STRING")
+    write_pages(pages, str(folder))
+    links = "".join(f'<a href="/country/{slug}">{name}</a>' for name, slug in slugs.items())
+    (folder / "countries.html").write_text(f"<b>Pact</b><table><tr><td>{links}")
+    for _ in range(2):
+        main(["offline", "--warehouse", warehouse.root, "--pages", str(folder)], spark)
+    assert column(warehouse, "silver_countries", "full_name") == ["Aland", "Unknown"]
+    assert column(warehouse, "rejects", "country_link") == ["/country/e429"]
+    assert column(warehouse, "run_log", "inserted_rows") == [7, 0]
+    assert column(warehouse, "cache_log", "errors") == [1, 1]
+    assert warehouse.saved("listings", PERSON).read().count() == 3
+
+
 def test_only_new_entries_are_extracted_and_use_up_the_limit(warehouse, table):
     loaded = {"id": 1, "id_alliance": 1, "country_name": "Aland", "person_link": "/bio?id=1"}
     warehouse.append("alliances", table("alliances", [{"id_alliance": 1, "alliance_name": "Pact"}]))
@@ -103,6 +175,8 @@ def test_queries_and_streams_run_from_the_command_line(spark, tmp_path_factory):
     main(["stream", "fetch-states", "--inbox", f"{crawl}/fetch_*", "--folder", f"{out}/live"], spark)
     for result in (spark.read.parquet(f"{out}/batch"), FetchStates(spark, f"{out}/live").result()):
         assert [row.outcome for row in sorted(result.collect())] == ["failed", "ok", "failed"]
+    main(["query", "page_store_refresh", "--tables", crawl, "--keep", f"{out}/kept"], spark)
+    assert PageStore(spark, f"{out}/kept/page_store").read().count() == 4
 
 
 def test_a_failed_job_is_logged_and_stops_the_later_ones(spark, warehouse, tmp_path, monkeypatch):

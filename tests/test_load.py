@@ -1,6 +1,7 @@
 """What a load leaves in the warehouse when it is split, repeated, or made to fail. Rows are made up."""
 
 import json
+from pathlib import Path
 
 import pytest
 
@@ -130,6 +131,33 @@ def test_a_load_that_fails_between_layers_is_logged_and_completed_later(warehous
     assert {(row.bronze_id, row.raw_id) for row in warehouse.read("silver_persons").collect()} == bronze
 
 
+def test_a_stored_queue_row_serves_only_one_slot(warehouse, table):
+    stored = {"id_alliance": 1, "country_name": "A", "payload": "{}"}
+    warehouse.append("alliances", table("alliances", [{"id_alliance": 1, "alliance_name": "Pact"}]))
+    warehouse.append("raw_persons", table("raw_persons", [stored | {"id": 7}]))
+    warehouse.append(
+        "retry_persons", table("retry_persons", [stored | {"id": 3, "raw_id": 7, "person_link": "/x"}])
+    )
+    throttled = [
+        person(seq, "A", None, error="429") | {"item_link": link} for seq, link in enumerate(["/x", None])
+    ]
+    run = Run(warehouse)
+    load_envelopes(run, table("envelopes", throttled), [PERSON])
+    queue = warehouse.read("retry_persons").select("id", "raw_id", "person_link")
+    assert sorted(queue.collect()) == [(3, 8, "/x"), (9, 7, None)]
+    assert run.changes("retry_persons") == Changes(inserted=1, updated=1)
+
+
+def test_a_load_stays_above_the_ids_of_other_tables_without_reading_them(spark, warehouse, table):
+    warehouse.append("silver_weapons", table("silver_weapons", [{"id": 5, "raw_id": 900}]))
+    for file in Path(warehouse.root).glob("silver_weapons/*/*.parquet"):
+        file.write_bytes(b"made unreadable on purpose")
+    load_envelopes(
+        Run(Warehouse.open(spark, warehouse.root)), table("envelopes", [person(1, None, None)]), [PERSON]
+    )
+    assert warehouse.read("raw_persons").first().id == 901
+
+
 def test_new_alliances_get_unused_ids_and_stored_ids_stay(spark, odd_dir):
     rows = loading.alliance_extend(spark, odd_dir).collect()
     assert len({row.id_alliance for row in rows} - {None}) == len(rows)

@@ -7,11 +7,10 @@ import pytest
 from pagestrata.entities import COUNTRY
 from pagestrata.operators.crawl import locate_pages
 from pagestrata.operators.entries import of_entities
-from pagestrata.plans.page_store import fill_country_pages
+from pagestrata.plans.page_store import fill_country_pages, refreshed_store
 from pagestrata.plans.runs import Run
-from pagestrata.schemas import INPUTS, ddl
 from pagestrata.sources.inputs import read_crawl, read_table
-from pagestrata.sources.table_folder import TableFolder
+from pagestrata.sources.page_store import PageStore
 
 
 @pytest.fixture
@@ -25,8 +24,7 @@ def crawl(spark, larger_sample_dir):
 
 
 def test_filled_pages_count_as_cached_the_next_time(spark, warehouse, countries, crawl, tmp_path):
-    store = TableFolder(spark, str(tmp_path / "store"), ddl(INPUTS["site_pages"]))
-    store.replace(crawl.pages)
+    store = PageStore.open(str(tmp_path / "store"), crawl.pages)
     for _ in range(2):
         fill_country_pages(Run(warehouse), countries, replace(crawl, pages=store.read()), store)
 
@@ -42,3 +40,12 @@ def test_a_lookup_can_leave_out_the_store_or_the_fetches(countries, crawl):
         return {row.source for row in locate_pages(countries, part, [COUNTRY]).collect()} - {"missing"}
 
     assert (sources(crawl.without_store()), sources(crawl.without_fetches())) == ({"fetch"}, {"store"})
+
+
+def test_merging_the_same_fetches_into_a_refreshed_store_changes_no_page(crawl, tmp_path):
+    once = PageStore.open(str(tmp_path), refreshed_store(crawl)).read()
+    twice = refreshed_store(replace(crawl, pages=once))
+    first, second = (sorted(pages.select("url", "kind", "html").collect()) for pages in (once, twice))
+    assert first == second
+    assert len(first) == once.select("page_id").distinct().count()
+    assert len(first) > crawl.pages.select("url").distinct().count()

@@ -4,6 +4,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
+from pagestrata.queries.catalog import WRITING_QUERIES
+from tests import written
 from tests.expectations import (
     MODELS,
     OPEN_COLUMNS,
@@ -13,22 +15,30 @@ from tests.expectations import (
     expected_results,
     rows_of,
 )
+from tests.model.basics import Data
 
 ESTIMATES = {"approx_distinct_links", "approx_fetch_durations", "weapon_type_fill"}
 
 
 @pytest.fixture(scope="module")
-def results(request, spark, odd_dir, sample_dir):
+def outputs(tmp_path_factory):
+    return tmp_path_factory.mktemp("outputs")
+
+
+@pytest.fixture(scope="module")
+def results(request, spark, odd_dir, sample_dir, outputs):
     """Starts the selected queries side by side, since one alone leaves most cores idle."""
     folders = {"odd": odd_dir, "sample": sample_dir}
 
     def run(name, tables):
-        frame = QUERIES[name](spark, folders[tables])
+        kept = {"output": str(outputs / tables / name)} if name in WRITING_QUERIES else {}
+        frame = QUERIES[name](spark, folders[tables], **kept)
         return folders[tables], frame.columns, rows_of(frame)
 
     selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
     pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in selected}
+    cases = dict.fromkeys((case["name"], case["tables"]) for case in selected)
+    yield {case: pool.submit(run, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
 
 
@@ -42,5 +52,14 @@ def test_query_returns_the_expected_rows(results, name, tables):
         assert_same_rows(rows, expected, fixed)
 
 
+@pytest.mark.parametrize("tables", ["odd"])
+@pytest.mark.parametrize("name", sorted(WRITING_QUERIES))
+def test_query_leaves_what_it_writes_in_its_output_folder(results, outputs, spark, name, tables):
+    folder, _, rows = results[name, tables].result()
+    assert any(path.suffix in (".parquet", ".json", ".html") for path in (outputs / tables / name).rglob("*"))
+    if check := getattr(written, name, None):
+        check(written.Output(spark, outputs / tables / name), Data(folder), rows)
+
+
 def test_every_exact_query_has_an_expectation():
     assert QUERIES.keys() - STATEMENTS.keys() - MODELS.keys() == ESTIMATES

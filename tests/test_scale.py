@@ -1,13 +1,16 @@
 """The paths that only large or skewed inputs take, forced on small ones, and the shape of plans."""
 
 import random
+import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
-from pagestrata.operators import aliases, ids, ordering, parents, stored_keys
+from pagestrata.operators import aliases, extraction, ids, joins, ordering, parents, stored_keys
 from pagestrata.operators.joins import lookup
-from pagestrata.queries import fetching, loading, logs, pages, retries
+from pagestrata.queries import fetching, listings, loading, logs, pages, reports, retries
 from tests.expectations import assert_same_rows, expected_results, rows_of
+from tests.odd_tables import OddRows, write_tables
 
 
 def physical_plan(frame):
@@ -19,6 +22,7 @@ def assert_as_expected(spark, query, folder):
     rows = rows_of(frame)
     for expected in expected_results(query.__name__, folder):
         assert_same_rows(rows, expected, frame.columns)
+    return frame
 
 
 @pytest.fixture
@@ -90,7 +94,7 @@ def test_stubs_among_a_hot_name_and_a_long_chain(spark, monkeypatch):
     chain = [(n, "A", f"name {n // 2}", f"link {(n + 1) // 2}") for n in range(400)]
     star = [(1_000 + n, "A", "hot", f"other {n}" if n else None) for n in range(400)]
     spellings = spark.createDataFrame(chain + star, "id BIGINT, alliance STRING, name STRING, link STRING")
-    stubs = parents.choose_stubs(spellings, spellings.limit(0), 800)
+    stubs = parents.choose_stubs(spellings, spellings.limit(0))
     assert sorted(row.id for row in stubs.collect()) == [*range(0, 400, 2), 1_000]
 
 
@@ -102,10 +106,10 @@ def test_stubs_of_many_separate_chains_take_few_passes(spark, monkeypatch):
         for n in range(30)
     ]
     spellings = spark.createDataFrame(rows, "id BIGINT, alliance STRING, name STRING, link STRING")
-    stubs = parents.choose_stubs(spellings, spellings.limit(0), len(rows))
+    stubs = parents.choose_stubs(spellings, spellings.limit(0))
     assert sorted(row.id for row in stubs.collect()) == [n for n in range(3_000) if n // 100 % 2 == 0]
     written_tables = {file.rsplit("/", 1)[0] for file in stubs.inputFiles()}
-    assert len(written_tables) == 3
+    assert len(written_tables) == 2
 
 
 def test_components_of_a_long_chain_and_a_star(spark, monkeypatch):
@@ -118,6 +122,54 @@ def test_components_of_a_long_chain_and_a_star(spark, monkeypatch):
     assert list(groups.values()) == [list(range(-399, 0)), list(range(401)), [900, 901]]
 
 
+@pytest.fixture(scope="module")
+def chain_dir(tmp_path_factory):
+    """Odd tables whose envelopes also spell their countries in one long chain of shared names and links."""
+    rows = OddRows(2)
+    entry = {"entity": "person", "section": "Chain", "details": {}}
+    chain = [
+        entry | {
+            "seq": 2_000 + n,
+            "country_name": f"n{n // 2}",
+            "country_link": f"/{(n + 1) // 2}",
+            "item_link": f"/{n}",
+        }
+        for n in range(120)
+    ]
+    return write_tables(
+        tmp_path_factory.mktemp("chain"), rows.tables() | {"envelopes": rows.envelopes(60) + chain}
+    )
+
+
+@pytest.mark.parametrize("query", [loading.parent_stubs, reports.country_alias_groups, loading.persons_load])
+def test_whole_queries_with_little_room_in_a_task(spark, chain_dir, monkeypatch, query):
+    monkeypatch.setattr(parents, "SEQUENTIAL_LIMIT", 70)
+    monkeypatch.setattr(aliases, "LOCAL_EDGE_LIMIT", 30)
+    assert_as_expected(spark, query, chain_dir)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        listings.child_envelopes, listings.country_envelopes, listings.child_listing,
+        pages.field_completeness, pages.label_drift, pages.person_page_changes, pages.index_sections,
+    ],
+)
+def test_no_page_is_shuffled_and_a_full_sieve_changes_no_result(own_session, odd_dir, monkeypatch, query):
+    own_session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "SIEVE_CELLS", 1)
+    monkeypatch.setattr(extraction, "ITEMS_PER_SLICE", 2)
+    computed, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda self, path: (computed.append(self._df), write(self, path))
+    )
+    computed.append(assert_as_expected(own_session, query, odd_dir))
+    explain = own_session._jvm.PythonSQLUtils.explainString
+    plans = "".join(explain(frame._jdf.queryExecution(), "formatted") for frame in computed)
+    shuffled = re.findall(r"Exchange\nInput.*", plans)
+    assert shuffled and not [columns for columns in shuffled if "html" in columns]
+
+
 def test_extraction_reads_only_its_pages_and_parses_them_once(spark, odd_dir):
     plan = physical_plan(pages.person_details(spark, odd_dir))
     assert "EqualTo(kind,person)" in plan and "fetched_at" not in plan

@@ -8,6 +8,7 @@ from pagestrata.entities import PERSON
 from pagestrata.operators.run_events import newest_first
 from pagestrata.schemas import INPUTS, TABLES
 from pagestrata.sources import page_folder
+from pagestrata.sources.files import FileSystem
 from pagestrata.sources.saved_json import export_json, import_json
 from pagestrata.sources.warehouse import Warehouse, read_generations
 from tests.expectations import rows_of
@@ -78,6 +79,13 @@ def test_files_of_an_old_schema_read_with_null_ids(spark, tmp_path):
     assert sorted(rows.select("id", "raw_id", "full_name").collect()) == [(1, None, "Old"), (2, 7, None)]
 
 
+def test_awkward_names_are_listed_as_they_are(spark, tmp_path):
+    names = sorted(["a,b", "{c}", "d é", "file"])
+    for name in names:
+        (tmp_path / name).touch()
+    assert FileSystem(spark, str(tmp_path)).names_in(f"{tmp_path}/") == names
+
+
 def test_logs_read_newest_first(spark):
     log = countries(spark, 2, 3, 1)
     assert [row.id for row in newest_first(log).collect()] == [3, 2, 1]
@@ -93,7 +101,11 @@ def test_pages_survive_the_folder_and_replace_older_files(spark, tmp_path):
         )
     slugs = spark.createDataFrame([(slug,) for slug in [*pages, "absent"]], "slug STRING")
     assert dict(page_folder.read_pages(slugs, folder).collect()) == pages | {"absent": None}
-    assert len(list(Path(folder).iterdir())) == 3
+    assert len([path for path in Path(folder).iterdir() if path.is_file()]) == 3
+    scanned = page_folder.scan_pages(spark, folder, "")
+    assert dict(scanned.select("url", "html").collect()) == {
+        f"/country/{slug}": pages[slug] for slug in pages
+    }
 
 
 def test_a_folder_of_pages_reads_as_a_page_store(spark, tmp_path):

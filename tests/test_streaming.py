@@ -6,7 +6,7 @@ from pyspark.errors import StreamingQueryException
 
 from pagestrata.operators.integrity import violations
 from pagestrata.plans.repair import repair_warehouse
-from pagestrata.streaming import live_table
+from pagestrata.streaming import live_table, runs
 from pagestrata.streaming.crawl import FetchStates
 from pagestrata.streaming.envelopes import LayerLoad, RetryQueues
 from pagestrata.streaming.runs import RunLog
@@ -56,7 +56,8 @@ def test_a_batch_written_before_a_crash_does_not_count_twice(spark, deliver):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
-def test_a_late_envelope_can_undo_a_removal_and_cause_one(deliver):
+def test_a_late_envelope_can_undo_a_removal_and_cause_one(deliver, monkeypatch):
+    monkeypatch.setattr(live_table, "COMPACT_AFTER_WRITES", 1)
     assert shown(deliver(RetryQueues, envelope(1, "A", "429"), envelope(5, "A", "ok")), "first_seq") == []
     job = deliver(RetryQueues, envelope(3, "B", "429"), envelope(1, "A", "429"))
     assert shown(job, "first_seq", "last_seq", "country_name") == [(1, 3, "B")]
@@ -82,6 +83,19 @@ def test_a_late_finish_overrides_the_aborted_mark(deliver):
     assert shown(deliver(RunLog, event(4, 1, "finish")), *columns) == [(1, "completed", 0), (2, "running", 1)]
 
 
+def test_a_batch_resolves_only_the_runs_that_it_can_change(deliver, monkeypatch):
+    def start(run_id, ts):
+        return {"event_id": ts, "run_id": run_id, "ts": ts * 10**6, "event_type": "start"}
+
+    resolved, resolve = [], runs.resolve_runs
+    monkeypatch.setattr(runs, "resolve_runs", lambda rows: resolved.append(rows.count()) or resolve(rows))
+    deliver(RunLog, *(start(n, 10 * n) for n in range(50)))
+    job = deliver(RunLog, start(50, 500), start(48, 465))
+    assert resolved == [50, 5]
+    ends = job.result().selectExpr("run_id", "unix_seconds(finished_at)").where("run_id >= 45")
+    assert sorted(ends.collect()) == [(45, 460), (46, 465), (47, 490), (48, 470), (49, 500), (50, None)]
+
+
 def test_streamed_layers_take_the_lowest_seq_and_repair_into_a_sound_warehouse(spark, deliver, tmp_path):
     deliver(LayerLoad, envelope(5, "A", "Later"), envelope(6, "A", "500"))
     job = deliver(LayerLoad, envelope(3, "A", "Earlier"), envelope(2, "A", "429"), envelope(6, "A", "500"))
@@ -102,3 +116,12 @@ def test_compaction_keeps_the_current_rows(spark, tmp_path, monkeypatch):
         table.upsert(spark.range(batch_no, batch_no + 2), batch_no, delete_if=f"id = 1 AND {batch_no} = 1")
     assert sorted(table.read().collect()) == [(0, 0), (2, 2), (3, 3), (4, 3)]
     assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) == 2
+
+
+def test_a_long_running_table_keeps_its_folder_small(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_table, "COMPACT_AFTER_WRITES", 3)
+    table = live_table.LiveTable(spark, str(tmp_path), "id BIGINT", ["id"])
+    for batch_no in range(20):
+        table.upsert(spark.range(batch_no, batch_no + 1, 1, 1), batch_no)
+        assert len(list(tmp_path.glob("0*.done"))) <= 7
+    assert table.read().count() == 20
