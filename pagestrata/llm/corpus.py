@@ -43,6 +43,15 @@ def without_ids(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     return documents.alias("kept").join(ids, F.expr("kept.doc_id = rejected.doc_id"), "anti")
 
 
+def sample_by_hash(rows: DataFrame, key: str, size: int, count: int) -> DataFrame:
+    """At most ``size`` of the ``count`` rows, chosen by a hash of ``key`` and so the same on every run.
+
+    A filter thins them out first, or every task would send ``size`` rows to the one that picks.
+    """
+    draw = F.pmod(F.xxhash64(key), F.lit(max(count, 1)))
+    return rows.where(draw < 2 * size).orderBy(draw, key).limit(size)
+
+
 def frequent_keys(
     texts: DataFrame, keys_of: Callable[[pa.RecordBatch], np.ndarray], min_count: int
 ) -> np.ndarray:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagestrata.llm.arrays import list_column, mix, offsets_of, owners
-from pagestrata.llm.corpus import small_batches, texts_of, without_ids
+from pagestrata.llm.corpus import sample_by_hash, small_batches, texts_of, without_ids
 from pagestrata.llm.label_model import MAX_VOTERS, LabelModel, fit_label_model
 from pagestrata.llm.optimise import fit_sparse_logistic, sigmoid
 from pagestrata.llm.voters import SEED_VOTERS, Panel, TermMatcher, Voter
@@ -143,13 +143,12 @@ class _Sample:
     def of(cls, documents: DataFrame, targets: DataFrame, size: int) -> _Sample:
         targets, half = targets.where("doc_id IS NOT NULL").select("doc_id", "target"), max(size // 2, 1)
         toxic, clean = targets.selectExpr("count_if(target >= 0.5)", "count_if(target < 0.5)").first()
-        classes = {"target >= 0.5": 1.0, "target < 0.5": max(clean / half, 1) / max(toxic / half, 1)}
-        by_chance = F.xxhash64("doc_id")
-        toxic_ids, clean_ids = (
-            with_columns(targets.where(members), importance=f"{weight:e}").orderBy(by_chance).limit(half)
-            for members, weight in classes.items()
+        clean_importance = max(clean / half, 1) / max(toxic / half, 1)
+        ids = sample_by_hash(targets.where("target >= 0.5"), "doc_id", half, toxic).union(
+            sample_by_hash(targets.where("target < 0.5"), "doc_id", half, clean)
         )
-        chosen = F.broadcast(materialize(toxic_ids.union(clean_ids).dropDuplicates(["doc_id"])))
+        ids = with_columns(ids, importance=f"IF(target < 0.5, {clean_importance:e}, 1D)")
+        chosen = F.broadcast(materialize(ids.dropDuplicates(["doc_id"])))
         sampled = texts_of(documents).join(chosen, "doc_id")
         signed = sampled.mapInArrow(_with_signatures, sampled.withColumn("signature", F.expr("0L")).schema)
         rows, found = materialize_measured(
