@@ -16,6 +16,7 @@ from pagestrata.operators.entries import ENTRY_JSON, entry_from_json
 from pagestrata.operators.partitions import spread
 from pagestrata.schemas import ENVELOPE
 from pagestrata.scratch import materialize
+from pagestrata.sources.files import FileSystem
 from pagestrata.sources.folders import list_files
 from pagestrata.sqltext import aliased, quote, sql
 
@@ -34,7 +35,8 @@ def read_document_folder(spark: SparkSession, path: str, entity: Entity) -> Data
     """The ``.json`` files at ``path`` as documents; a file's path is its ``file_id``."""
     files = spark.read.text(path, wholetext=True, pathGlobFilter="*.json")
     empty = list_files(spark, path).where("size = 0 AND endswith(name, '.json')")
-    empty_path = f"IF(endswith({quote(path)}, name), {quote(path)}, concat({quote(path)}, '/', name))"
+    uri = quote(FileSystem(spark, path).uri(path).rstrip("/"))
+    empty_path = f"IF(endswith({uri}, concat('/', name)), {uri}, concat({uri}, '/', name))"
     documents = files.selectExpr("_metadata.file_path AS file_id", "value AS body")
     return documents.union(empty.selectExpr(empty_path, "''")).selectExpr(
         "*", f"{quote(entity.name)} AS entity"
