@@ -4,7 +4,7 @@ Every *window* of ``min_length`` bytes picks one *anchor*, a stretch of about ha
 content alone. Equal windows pick equal anchors, and neighbouring windows mostly pick the same one. So
 only about one suffix in thirteen has to be sorted, and only against those with the same anchor:
 
-1. Anchor fingerprints are shuffled to learn which occur in more than one document.
+1. Anchor fingerprints are shuffled to learn which occur more than once.
 2. The text around each such anchor, its *context*, is shuffled by anchor. There the suffixes that start
    at the anchors are sorted, and so are those that run backwards from them. Two windows are equal
    exactly if both LCP arrays say that the extensions reach their ends.
