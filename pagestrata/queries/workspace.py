@@ -39,10 +39,10 @@ def new_warehouse(
     return Warehouse.build(spark, output_path(spark, output, "warehouse"), tables or {})
 
 
-def copy_of_stored(spark: SparkSession, sf_dir: str, output: str | None, entity: Entity) -> Warehouse:
+def copy_of_stored(spark: SparkSession, folder: str, output: str | None, entity: Entity) -> Warehouse:
     """A new warehouse with an entity's stored layers and queue, and the tables that these refer to."""
     names = ("alliances", "raw_countries", *map(entity.table, STAGES))
-    return new_warehouse(spark, output, read_tables(spark, sf_dir, *names))
+    return new_warehouse(spark, output, read_tables(spark, folder, *names))
 
 
 def write_output(rows: DataFrame, output: str | None, name: str) -> DataFrame:

@@ -42,6 +42,8 @@ class Merge:
         raw_id = raw["id"] if raw else raw_key(row)
         bronze = [other["id"] for other in self.tables[row["entity"]]["bronze"] if other["raw_id"] == raw_id]
         parent = {} if raw or row["entity"] == "country" else self._parent_of(row)
+        if row["entity"] == "country" and not raw:
+            self.tables["country"]["raw"].append(row | {"link": row["country_link"]})
         details = json_object(raw["payload"]).get("details") if raw else row["details"]
         return row | dict.fromkeys(("full_name", "total_deaths", "weapon_type", "caliber")) | {
             "first_seq": row["seq"],

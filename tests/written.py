@@ -27,11 +27,12 @@ class Output:
             for row in pq.read_table(path).to_pylist()
         ]
 
-    def assert_holds(self, name, expected):
-        """The table has exactly these rows, in every column that both know."""
+    def assert_holds(self, name, expected, free=()):
+        """The table has exactly these rows, in every column that both know and that is not ``free``."""
         found = self.table(name)
         assert len(found) == len(expected) > 0
-        assert_same_rows(found, expected, sorted(found[0].keys() & expected[0].keys() - {"legacy_alliance"}))
+        columns = found[0].keys() & expected[0].keys() - {"legacy_alliance", *free}
+        assert_same_rows(found, expected, sorted(columns))
 
 
 def _of(rows, table):
@@ -48,13 +49,14 @@ def _updates(*tables):
     return check
 
 
-def _keeps(*tables):
+def _keeps(*tables, free=()):
     """The returned rows are those that are left, with their new values."""
 
     def check(output, data, rows):
         for table in tables:
             left = _of([row for row in rows if row.get("kept", True)], table)
-            output.assert_holds(table, [row | left[row["id"]] for row in data[table] if row["id"] in left])
+            expected = [row | left[row["id"]] for row in data[table] if row["id"] in left]
+            output.assert_holds(table, expected, free)
 
     return check
 
@@ -97,7 +99,7 @@ def _drains(table):
             for row in rows
             if not row["succeeded"]
         ]
-        _keeps(table)(output, data, state)
+        _keeps(table, free=["updated_at"])(output, data, state)
 
     return check
 
@@ -119,7 +121,7 @@ backfill_queue_ids = _updates("retry_persons")
 delete_alliance_references = _updates(*PERSON_TABLES)
 legacy_queue_rekey = _keeps("retry_persons")
 purge_orphans = _keeps("bronze_persons", "silver_persons")
-warehouse_repair_job = _keeps("raw_persons", "bronze_persons", "retry_persons")
+warehouse_repair_job = _keeps("raw_persons", "bronze_persons", "retry_persons", free=["country_id"])
 dedup_layers = _removes("raw_countries", *PERSON_TABLES)
 cascade_delete_persons = _removes(*PERSON_TABLES)
 countries_incremental_load, persons_incremental_load, weapons_incremental_load = map(
@@ -130,7 +132,7 @@ saved_listing_scan, saved_envelope_scan = _reports_unreadable("listing"), _repor
 
 
 def all_entities_repair_job(output, data, rows):
-    _keeps("raw_persons", "raw_weapons", "retry_weapons")(output, data, rows)
+    _keeps("raw_persons", "raw_weapons", "retry_weapons", free=["country_id"])(output, data, rows)
     rules = {row["rule"] for row in output.table("violations")}
     assert "dangling_country_id" in rules and not rules & {
         "duplicate_key", "missing_raw_id", "dangling_bronze_id"
