@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from pagestrata.entities import Entity, describe_table
 from pagestrata.operators.joins import lookup
-from pagestrata.schemas import TRACKED, id_column
+from pagestrata.schemas import TOLERATED_NULLS, TRACKED, id_column
 from pagestrata.scratch import materialize
 from pagestrata.sqltext import quote, sql, union_all, with_columns
 
@@ -128,6 +128,12 @@ def violations(tables: Tables) -> DataFrame:
         rule = f"IF({column} IS NULL, 'missing_{column}', 'dangling_{column}') AS rule"
         broken = _unresolved(union_all(parts), column, tables.get(target), id_column(target))
         found.append(broken.selectExpr("table_name", "id", rule))
+    for table, column in TOLERATED_NULLS:
+        if table in checked:
+            lacking = checked[table].where(f"{column} IS NULL")
+            found.append(
+                lacking.selectExpr(f"{quote(table)} AS table_name", "id", f"'missing_{column}' AS rule")
+            )
     return union_all(found)
 
 

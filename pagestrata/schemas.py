@@ -135,6 +135,8 @@ ALL_TABLES = TABLES | SIDE_TABLES
 
 # Queued persons and weapons of older versions name their alliance instead of referring to it.
 LEGACY_COLUMNS = ("legacy_alliance",)
+# Required values that older versions left out. Such rows are kept as they are, and validation reports them.
+TOLERATED_NULLS = (("raw_weapons", "payload"),)
 REFERRING_COLUMNS = ("id_alliance", "country_id", "raw_id", "bronze_id")
 
 
@@ -146,4 +148,4 @@ def id_column(table: str) -> str:
 def required_columns(table: str) -> list[str]:
     """The columns in which a table accepts no null."""
     required = (id_column(table), "alliance_name", "payload", "started_at", "logged_at")
-    return [name for name in ALL_TABLES[table] if name in required]
+    return [name for name in ALL_TABLES[table] if name in required and (table, name) not in TOLERATED_NULLS]

@@ -61,7 +61,7 @@ def split_name(name):
 
 def json_object(text):
     try:
-        value = json.loads(text)
+        value = json.loads(text or "")
     except ValueError:
         return {}
     return value if isinstance(value, dict) else {}

@@ -347,6 +347,7 @@ class OddRows(random.Random):
                         ["raw_weapons", "raw_weapons", "bronze_weapons", "silver_weapons"]
                     )
                 }
+                | ({"payload": None} if row["id"] % 5 == 0 else {})
                 for row in self.stored_rows(120, "weapon")
             ],
             "retry_weapons": list(self.stored_rows(90, "weapon")),

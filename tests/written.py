@@ -134,7 +134,8 @@ saved_listing_scan, saved_envelope_scan = _reports_unreadable("listing"), _repor
 def all_entities_repair_job(output, data, rows):
     _keeps("raw_persons", "raw_weapons", "retry_weapons", free=["country_id"])(output, data, rows)
     rules = {row["rule"] for row in output.table("violations")}
-    assert "dangling_country_id" in rules and not rules & {
+    assert {"dangling_country_id", "missing_payload"} <= rules
+    assert not rules & {
         "duplicate_key", "missing_raw_id", "dangling_bronze_id"
     }
 
