@@ -135,9 +135,7 @@ def all_entities_repair_job(output, data, rows):
     _keeps("raw_persons", "raw_weapons", "retry_weapons", free=["country_id"])(output, data, rows)
     rules = {row["rule"] for row in output.table("violations")}
     assert {"dangling_country_id", "missing_payload"} <= rules
-    assert not rules & {
-        "duplicate_key", "missing_raw_id", "dangling_bronze_id"
-    }
+    assert not rules & {"duplicate_key", "missing_raw_id", "dangling_bronze_id"}
 
 
 def countries_retry_drain_job(output, data, rows):
