@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pagestrata.llm.arrays import list_column, offsets_of, ranges, runs
+from pagestrata.llm.corpus import sample_by_hash
 from pagestrata.scratch import materialize, materialize_counted
 from pagestrata.sqltext import sql
 
@@ -36,7 +37,7 @@ class PermutationIndex:
     files: DataFrame
 
     def search(
-        self, queries: DataFrame, k: int, rerank_share: float = 0.04, block_size: int = 512
+        self, queries: DataFrame, k: int, rerank_share: float = 0.04, block_size: int = 4096
     ) -> DataFrame:
         """Each query's ``k`` nearest: ``query_id``, ``rank`` from 1, ``vec_id`` and cosine ``score``.
 
@@ -86,8 +87,8 @@ def build_index(
     commonest = lengths.orderBy(F.desc("count"), "length").first()
     dimensions = commonest.length if commonest else 1
     usable, count = materialize_counted(_usable(embeddings, dimensions))
-    sample = usable.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(pivot_count)
-    pivots = _unit(_matrix(sample.toArrow(), dimensions))
+    sample = sample_by_hash(usable, "vec_id", pivot_count, count)
+    pivots = np.unique(_unit(_matrix(sample.toArrow(), dimensions)), axis=0)
     prefix, shards = min(prefix, len(pivots)), max(1, math.ceil(count / shard_size))
 
     def post(shard: pa.Table) -> pa.Table:
