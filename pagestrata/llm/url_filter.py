@@ -22,6 +22,8 @@ from pagestrata.sqltext import let, quote, sql, struct, with_columns
 NGRAM_SIZES = (3, 4, 5)
 DIMENSIONS = 1 << 14
 
+_EXAMPLES_PER_TASK = 20_000
+
 
 class Rule(NamedTuple):
     """A verdict for a lower-case host and its subdomains, where the path starts with ``path``."""
@@ -37,11 +39,6 @@ class UrlModel:
 
     weights: np.ndarray
 
-    def score(self) -> str:
-        """SQL for the probability that the URL with this ``host`` and ``path`` should be blocked."""
-        features = _features(len(self.weights) - 1)
-        return let("features", features, f"1 / (1 + exp(-{_margin(self.weights.round(6))}))")
-
 
 def train_url_model(
     examples: DataFrame, dimensions: int = DIMENSIONS, ridge: float = 1e-6, passes: int = 20
@@ -53,16 +50,17 @@ def train_url_model(
     """
     labelled = _with_parts(examples.where("blocked IS NOT NULL"))
     rows = labelled.selectExpr(f"{_features(dimensions)} AS features", "CAST(blocked AS INT) AS label")
-    rows, count = materialize_counted(rows.hint("rebalance"))
+    rows, count = materialize_counted(rows)
+    rows = rows.coalesce(count // _EXAMPLES_PER_TASK + 1)
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
         sums = sql(
             f"""SELECT feature, sum(slope) AS slope, sum(loss) AS loss
                 FROM (SELECT features, (1 / (1 + exp(-margin)) - label) / sqrt(size(features)) AS slope,
                              greatest(margin, 0) + log1p(exp(-abs(margin))) - label * margin AS loss
-                      FROM (SELECT *, {_margin(weights)} AS margin FROM $rows))
+                      FROM $margins)
                 LATERAL VIEW explode(features) AS feature GROUP BY feature""",
-            rows=rows,
+            margins=_with_margin(rows, weights),
         )
         slopes, losses = np.zeros((2, dimensions + 1))
         for feature, slope, loss in sums.collect():
@@ -89,7 +87,9 @@ def judge_urls(
         for rule in sorted(rules, key=lambda rule: -len(rule.host + rule.path))
     )
     rule = f"(CASE {fitting} END)" if rules else "CAST(NULL AS STRUCT<name: STRING, verdict: STRING>)"
-    scored = with_columns(_with_parts(pages), rule=rule, verdict="NULL", block_score=model.score())
+    ruled = with_columns(_with_parts(pages.drop("block_score")), rule=rule, verdict="NULL")
+    rows = ruled.selectExpr("struct(*) AS page", f"{_features(len(model.weights) - 1)} AS features")
+    scored = _with_margin(rows, model.weights).selectExpr("page.*", "1 / (1 + exp(-margin)) AS block_score")
     learned = f"IF(block_score > {threshold}, 'block', 'allow')"
     return with_columns(scored, rule="rule.name", verdict=f"coalesce(rule.verdict, {learned})")
 
@@ -116,9 +116,14 @@ def _features(dimensions: int) -> str:
     return f"array_distinct(concat({', '.join(parts)}, array({dimensions})))"
 
 
-def _margin(weights: np.ndarray) -> str:
-    """The weights' sum over ``features``, which are scaled to unit length."""
-    # One JSON string parses far faster than thousands of literals, and folds into a constant array.
-    vector = f"from_json('{json.dumps([weight or 0 for weight in weights.tolist()])}', 'ARRAY<DOUBLE>')"
-    total = f"aggregate(features, 0D, (total, feature) -> total + {vector}[feature])"
-    return f"({total} / sqrt(size(features)))"
+def _with_margin(rows: DataFrame, weights: np.ndarray) -> DataFrame:
+    """Add the ``margin``: the weights' sum over ``features``, which are scaled to unit length."""
+    # The weights come as a subquery on an inline table. As a literal they would bloat every plan.
+    return sql(
+        f"""SELECT * EXCEPT (weights),
+                   aggregate(features, 0D, (total, feature) -> total + weights[feature])
+                       / sqrt(size(features)) AS margin
+            FROM (SELECT *, (VALUES (from_json('{json.dumps(weights.tolist())}', 'ARRAY<DOUBLE>'))) AS weights
+                  FROM $rows)""",
+        rows=rows,
+    )
