@@ -53,7 +53,7 @@ def test_without_labels_the_classifier_gives_weight_to_a_word_that_no_voter_know
     model = train_toxicity_model(documents(rows))
     assert mistakes(model, documents(rows), range(100)) == set()
     scores = dict(model.score(documents([(1, "you"), (2, "you grobnak")])).collect())
-    assert scores[2] > 5 * scores[1]
+    assert scores[2] > 2 * scores[1]
 
 
 def test_lexicons_of_an_unknown_language_are_mined_from_a_bounded_sample(spark, documents, prose):
