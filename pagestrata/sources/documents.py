@@ -35,7 +35,8 @@ def read_document_folder(spark: SparkSession, path: str, entity: Entity) -> Data
     """The ``.json`` files at ``path`` as documents; a file's path is its ``file_id``."""
     files = spark.read.text(path, wholetext=True, pathGlobFilter="*.json")
     empty = list_files(spark, path).where("size = 0 AND endswith(name, '.json')")
-    uri = quote(FileSystem(spark, path).uri(path).rstrip("/"))
+    # Spelt as Spark spells the other files' paths: without an empty authority.
+    uri = quote(FileSystem(spark, path).uri(path).replace(":///", ":/", 1).rstrip("/"))
     empty_path = f"IF(endswith({uri}, concat('/', name)), {uri}, concat({uri}, '/', name))"
     documents = files.selectExpr("_metadata.file_path AS file_id", "value AS body")
     return documents.union(empty.selectExpr(empty_path, "''")).selectExpr(
