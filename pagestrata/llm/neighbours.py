@@ -37,7 +37,7 @@ class PermutationIndex:
     files: DataFrame
 
     def search(
-        self, queries: DataFrame, k: int, rerank_share: float = 0.04, block_size: int = 4096
+        self, queries: DataFrame, k: int, rerank_share: float = 0.12, block_size: int = 4096
     ) -> DataFrame:
         """Each query's ``k`` nearest: ``query_id``, ``rank`` from 1, ``vec_id`` and cosine ``score``.
 
