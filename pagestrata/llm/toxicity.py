@@ -22,7 +22,7 @@ from pagestrata.llm.arrays import list_column, mix, offsets_of, owners
 from pagestrata.llm.corpus import sample_by_hash, small_batches, texts_of, without_ids
 from pagestrata.llm.label_model import MAX_VOTERS, LabelModel, fit_label_model
 from pagestrata.llm.optimise import fit_sparse_logistic, sigmoid
-from pagestrata.llm.voters import SEED_VOTERS, Panel, TermMatcher, Voter
+from pagestrata.llm.voters import SEED_VOTERS, Matches, Panel, TermMatcher, Voter
 from pagestrata.llm.words import BETWEEN_WORDS, hash_words, window_sums
 from pagestrata.operators.joins import lookup
 from pagestrata.operators.ordering import first_per_key
@@ -33,8 +33,9 @@ from pagestrata.sqltext import empty_frame, sql, with_columns
 THRESHOLD = 0.3
 
 _STEM_LENGTHS = range(3, 9)
-# A term is one feature for each of these numbers of mentions that it reaches.
+# A term is one feature for each of these numbers of mentions that it reaches, and one more if it is dense.
 _MENTIONS = np.array([1, 2, 4])
+_LEVELS = len(_MENTIONS) + 1
 _MAX_TERM_LENGTH = 40
 # The share of a term's documents that must be toxic for it to enter a lexicon, and the classifier.
 _MIN_CUE_PRECISION = 0.8
@@ -47,6 +48,9 @@ class Training:
 
     Lexicons are mined from at most ``sample_size`` labelled documents and the classifier is fitted on at
     most as many weakly labelled ones, half of each class. Each considers its ``max_terms`` best terms.
+
+    A long text holds many words by chance. So a document speaks for a term only by the share of its
+    passages of ``passage_words`` that hold it, and a term is *dense* above one mention in two passages.
     """
 
     voters: Sequence[Voter] = SEED_VOTERS
@@ -55,28 +59,36 @@ class Training:
     max_terms: int = 2_000
     lasso: float = 0.5
     ridge: float = 0.3
+    passage_words: int = 100
+
+    @property
+    def dense_share(self) -> float:
+        """The share of a text's words above which a term is dense in it."""
+        return 1 / (2 * self.passage_words)
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
     """The classifier, with the voters and the label model behind it.
 
-    ``weights`` tells what a term's first, second and fourth mention add to the ``bias``.
+    ``weights`` tells what a term's first, second and fourth mention add to the ``bias``, and what it adds
+    if it makes up more than ``dense_share`` of the words.
     """
 
     weights: dict[str, list[float]]
     bias: float
+    dense_share: float
     voters: Sequence[Voter]
     label_model: LabelModel
 
     def score(self, documents: DataFrame) -> DataFrame:
         """Each row's ``doc_id`` and ``score`` from 0 to 1. Null and empty texts get the lowest score."""
         matcher = TermMatcher(list(self.weights))
-        weights, bias = np.ravel(list(self.weights.values())), self.bias
+        weights, bias, dense_share = np.ravel(list(self.weights.values())), self.bias, self.dense_share
 
         def score_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in small_batches(batches):
-                text, feature = _features(matcher, batch["text"])
+                text, feature = _features(matcher.matches(batch["text"]), dense_share)
                 margins = bias + np.bincount(text, weights[feature], len(batch))
                 yield pa.record_batch({"doc_id": batch["doc_id"], "score": sigmoid(margins)})
 
@@ -126,7 +138,7 @@ def train_toxicity_model(
         votes.join(F.broadcast(posteriors), "votes"), target="coalesce(target, posterior)"
     )
     weights, bias = _fit_classifier(_Sample.of(documents, weakly_labelled, training.sample_size), training)
-    return ToxicityModel(weights, bias, voters, label_model)
+    return ToxicityModel(weights, bias, training.dense_share, voters, label_model)
 
 
 @dataclass(frozen=True)
@@ -156,20 +168,27 @@ class _Sample:
         )
         return cls(rows, min(max(found["rate"] or 0.0, 1e-6), 1 - 1e-6))
 
-    def terms(self) -> DataFrame:
-        """Each row once for every distinct word and stem in it."""
-        words = f"""filter(array_distinct(transform(split(text, {BETWEEN_WORDS}), word -> lower(word))),
+    def terms(self, passage_words: int) -> DataFrame:
+        """The distinct words and stems of each passage. A row's passages share its ``importance``."""
+        passages = sql(
+            f"""SELECT doc_id, target, importance * size(passage) / length AS importance, passage
+                FROM (SELECT *, size(words) AS length FROM $rows)
+                LATERAL VIEW explode(transform(sequence(1, length, {passage_words}),
+                                               first -> slice(words, first, {passage_words}))) AS passage""",
+            rows=with_columns(spread(self.rows), words=f"split(text, {BETWEEN_WORDS})"),
+        )
+        words = f"""filter(array_distinct(transform(passage, word -> lower(word))),
                            word -> word != '' AND length(word) <= {_MAX_TERM_LENGTH})"""
         stems = ", ".join(
             f"transform(filter(words, word -> length(word) >= {n}), word -> concat(left(word, {n}), '*'))"
             for n in _STEM_LENGTHS
         )
-        with_words = spread(self.rows).selectExpr("doc_id", "target", "importance", f"{words} AS words")
+        with_words = passages.selectExpr("doc_id", "target", "importance", f"{words} AS words")
         return with_words.selectExpr(
             "* EXCEPT (words)", f"explode(array_distinct(concat(words, {stems}))) AS term"
         )
 
-    def telling_terms(self, count: int, min_precision: float) -> DataFrame:
+    def telling_terms(self, training: Training, min_precision: float) -> DataFrame:
         """The terms whose documents are toxic more often than others, by their log-likelihood ratio."""
         rate = f"{self.base_rate:e}"
         return sql(
@@ -177,10 +196,10 @@ class _Sample:
                                      + (1 - share) * ln(greatest(1 - share, 1e-9) / (1 - {rate}))) AS evidence
                 FROM (SELECT term, round(sum(importance), 6) AS mass,
                              round(sum(importance * target) / sum(importance), 6) AS share
-                      FROM $terms GROUP BY term HAVING count(*) > 1)
+                      FROM $terms GROUP BY term HAVING min(doc_id) != max(doc_id))
                 WHERE share > {rate} AND share >= {min_precision}
-                ORDER BY evidence DESC, term LIMIT {count}""",
-            terms=self.terms(),
+                ORDER BY evidence DESC, term LIMIT {training.max_terms}""",
+            terms=self.terms(training.passage_words),
         )
 
 
@@ -193,11 +212,11 @@ def _with_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield batch.append_column("signature", pa.array(np.array(lowest).view(np.int64)))
 
 
-def _features(matcher: TermMatcher, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _features(found: Matches, dense_share: float) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of a text and a feature of it, in the order of the texts."""
-    text, term, mentions = matcher.matches(texts)
-    pair, level = np.nonzero(mentions[:, None] >= _MENTIONS)
-    return text[pair], term[pair] * len(_MENTIONS) + level
+    reached = np.column_stack([found.mentions[:, None] >= _MENTIONS, found.share > dense_share])
+    pair, level = np.nonzero(reached)
+    return found.text[pair], found.term[pair] * _LEVELS + level
 
 
 def _mine_voters(sample: _Sample, training: Training) -> list[Voter]:
@@ -205,14 +224,17 @@ def _mine_voters(sample: _Sample, training: Training) -> list[Voter]:
 
     Each such document names only its strongest term, which leaves out words that are precise by chance.
     """
-    cues = F.broadcast(materialize(sample.telling_terms(training.max_terms, _MIN_CUE_PRECISION)))
+    cues = F.broadcast(materialize(sample.telling_terms(training, _MIN_CUE_PRECISION)))
     named = sql(
         """SELECT cue.term FROM (SELECT max(struct(evidence, term)) AS cue FROM $found GROUP BY doc_id)
            GROUP BY cue HAVING count(*) > 1 ORDER BY cue DESC""",
-        found=sample.terms().where("target = 1").join(cues, "term"),
+        found=sample.terms(training.passage_words).where("target = 1").join(cues, "term"),
     )
     terms, voters = [row.term for row in named.limit(training.max_terms).collect()], training.mined_voters
-    return [Voter(f"mined_{n + 1}", tuple(terms[n::voters])) for n in range(min(voters, len(terms)))]
+    return [
+        Voter(f"mined_{n + 1}", tuple(terms[n::voters]), min_share=training.dense_share)
+        for n in range(min(voters, len(terms)))
+    ]
 
 
 def _votes(documents: DataFrame, voters: Sequence[Voter]) -> DataFrame:
@@ -227,12 +249,12 @@ def _votes(documents: DataFrame, voters: Sequence[Voter]) -> DataFrame:
 
 def _fit_classifier(sample: _Sample, training: Training) -> tuple[dict[str, list[float]], float]:
     """Spark picks the terms and finds them in the sample; only that bounded matrix is collected."""
-    terms = [row.term for row in sample.telling_terms(training.max_terms, _MIN_TERM_PRECISION).collect()]
-    matcher = TermMatcher(terms)
+    terms = [row.term for row in sample.telling_terms(training, _MIN_TERM_PRECISION).collect()]
+    matcher, dense_share = TermMatcher(terms), training.dense_share
 
     def find_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
-            text, feature = _features(matcher, batch["text"])
+            text, feature = _features(matcher.matches(batch["text"]), dense_share)
             found = list_column(feature.astype(np.int32), np.bincount(text, minlength=len(batch)))
             yield batch.select(["doc_id", "target", "importance"]).append_column("features", found)
 
@@ -241,10 +263,15 @@ def _fit_classifier(sample: _Sample, training: Training) -> tuple[dict[str, list
     matrix = rows.toArrow().sort_by("doc_id")
     found = matrix["features"].combine_chunks()
     feature, row = found.flatten().to_numpy(), owners(found.value_lengths().to_numpy())
-    sizes = np.bincount(feature, minlength=len(terms) * len(_MENTIONS))
+    sizes = np.bincount(feature, minlength=len(terms) * _LEVELS)
     columns = np.split(row[np.argsort(feature, kind="stable")], np.cumsum(sizes))[:-1]
+    # Where the sample never shows a term thinly spread, its presence takes all the weight.
+    for present in range(0, len(columns), _LEVELS):
+        dense = present + _LEVELS - 1
+        if sizes[dense] == sizes[present]:
+            columns[dense] = columns[dense][:0]
     weights, bias = fit_sparse_logistic(
         columns, matrix["target"].to_numpy(), matrix["importance"].to_numpy(), training.lasso, training.ridge
     )
-    by_term = zip(terms, weights.reshape(-1, len(_MENTIONS)).tolist(), strict=True)
+    by_term = zip(terms, weights.reshape(-1, _LEVELS).tolist(), strict=True)
     return {term: levels for term, levels in by_term if any(levels)}, bias

@@ -5,12 +5,13 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from pagestrata.llm.arrays import KeyIndex, offsets_of, ranges, runs
+from pagestrata.llm.arrays import KeyIndex, offsets_of, owners, ranges, runs
 from pagestrata.llm.words import hash_words, window_sums
 
 
@@ -19,13 +20,15 @@ class Voter:
     """Fires on a text that holds one of the lexicon's ``terms``, or a match of the RE2 ``pattern``.
 
     A term is a word, a phrase, or a word's beginning followed by ``*``; case does not matter.
-    ``trust`` is a first guess of how often a text is toxic when the voter fires.
+    ``trust`` is a first guess of how often a text is toxic when the voter fires. The terms must make up
+    more than ``min_share`` of the text's words, which suits those that also have a rare harmless use.
     """
 
     name: str
     terms: Sequence[str] = ()
     pattern: str | None = None
     trust: float = 0.7
+    min_share: float = 0.0
 
 
 def _terms(listed: str) -> tuple[str, ...]:
@@ -53,6 +56,15 @@ SEED_VOTERS = (
 )
 
 
+class Matches(NamedTuple):
+    """Pairs of a text and a term in it, both by position, with its mentions and their share of the words."""
+
+    text: np.ndarray
+    term: np.ndarray
+    mentions: np.ndarray
+    share: np.ndarray
+
+
 class TermMatcher:
     """Finds many lexicon terms in a batch of texts in one pass."""
 
@@ -70,8 +82,8 @@ class TermMatcher:
             starts, sizes = runs(keys)
             self._shapes[shape] = KeyIndex(keys[starts]), starts, sizes, numbers
 
-    def matches(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The pairs of a text and a term in it, both by position and in that order, and how often it is."""
+    def matches(self, texts: pa.Array) -> Matches:
+        """The terms in each text, ordered by text and then by term."""
         words = hash_words(texts, stems=[stem for _, stem in self._shapes if stem])
         offsets, pairs = offsets_of(words.counts), [np.empty(0, np.int64)]
         for (width, stem), (index, starts, sizes, numbers) in self._shapes.items():
@@ -80,7 +92,7 @@ class TermMatcher:
             found = np.where(places + width <= offsets[text + 1], sizes[keys], 0)
             pairs.append(np.repeat(text, found) << 32 | numbers[ranges(starts[keys], found)])
         distinct, counts = np.unique(np.concatenate(pairs), return_counts=True)
-        return distinct >> 32, distinct & 0xFFFFFFFF, counts
+        return Matches(distinct >> 32, distinct & 0xFFFFFFFF, counts, counts / words.counts[distinct >> 32])
 
 
 class Panel:
@@ -88,15 +100,15 @@ class Panel:
 
     def __init__(self, voters: Sequence[Voter]):
         self._matcher = TermMatcher([term for voter in voters for term in voter.terms])
-        self._bits = np.array(
-            [1 << place for place, voter in enumerate(voters) for _ in voter.terms], np.int64
-        )
+        self._voter_of = owners(np.array([len(voter.terms) for voter in voters], np.int64))
+        self._min_shares = np.array([voter.min_share for voter in voters])
         self._patterns = {1 << place: voter.pattern for place, voter in enumerate(voters) if voter.pattern}
 
     def votes(self, texts: pa.Array) -> np.ndarray:
         """The votes on each text."""
-        votes, (text, term, _) = np.zeros(len(texts), np.int64), self._matcher.matches(texts)
-        np.bitwise_or.at(votes, text, self._bits[term])
+        found, shares = self._matcher.matches(texts), np.zeros((len(texts), len(self._min_shares)))
+        np.add.at(shares, (found.text, self._voter_of[found.term]), found.share)
+        votes = (shares > self._min_shares) @ (1 << np.arange(len(self._min_shares)))
         for bit, pattern in self._patterns.items():
             votes[pc.match_substring_regex(texts, pattern).to_numpy(zero_copy_only=False)] |= bit
         return votes
