@@ -35,6 +35,7 @@ _SKETCHES = pa.schema(
         "digest": pa.binary(),
         "mean_idf": pa.float64(),
         "size": pa.int64(),
+        "weight": pa.float64(),
         "bands": pa.list_(pa.int64()),
         "shingles": pa.binary(),
         "weights": pa.binary(),
@@ -112,7 +113,7 @@ def _duplicates(documents: DataFrame, similarity: Similarity) -> DataFrame:
     )
     copies = lookup(sketches.select("doc_id", "digest"), originals, ["digest"]).where("doc_id != original")
     copies = materialize(copies.selectExpr("doc_id", "original AS label"))
-    buckets = materialize(_shared_buckets(without_ids(sketches, copies)))
+    buckets = materialize(_shared_buckets(without_ids(sketches, copies), similarity.threshold - _ROUNDING))
 
     near_hubs = materialize(_link(_around_best_hubs(buckets), sketches, similarity, exhaustive=False))
     elsewhere = _link(_in_divided_buckets(buckets, near_hubs), sketches, similarity, exhaustive=True)
@@ -138,6 +139,7 @@ def _sketch(vectors: Iterator[Vector], similarity: Similarity) -> pa.Table:
             rows[-1] |= {
                 "mean_idf": mean_idf,
                 "size": len(shingles) + _ROW_SIZE,
+                "weight": masses.sum(dtype=np.float64),
                 "bands": band_keys(samples, similarity.rows),
                 "shingles": shingles.tobytes(),
                 "weights": weights.tobytes(),
@@ -146,15 +148,25 @@ def _sketch(vectors: Iterator[Vector], similarity: Similarity) -> pa.Table:
     return pa.Table.from_pylist(rows, _SKETCHES)
 
 
-def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """The members of each ``bucket`` that has several, with its ``hub``: the one of commonest shingles."""
-    members = sketches.selectExpr("explode(bands) AS bucket", "doc_id", "size", "mean_idf")
+def _shared_buckets(sketches: DataFrame, threshold: float) -> DataFrame:
+    """The members of each ``bucket`` that has several, with its ``hub``: the one of commonest shingles.
+
+    A document has at most its weight that is not private in common with another, and their union holds its
+    private weight and all of the other's. If that falls short even for the lightest member, it leaves the
+    bucket. So the many edits of one text that are too far from it are not compared with each other.
+    """
+    members = sketches.selectExpr(
+        "explode(bands) AS bucket", "doc_id", "size", "mean_idf", "weight", "private"
+    )
     hubs = sql(
-        """SELECT bucket, min(struct(mean_idf, doc_id, size)) AS hub FROM $members
+        """SELECT bucket, min(struct(mean_idf, doc_id, size)) AS hub, min(weight) AS lightest FROM $members
            GROUP BY bucket HAVING count(*) > 1""",
         members=members,
     )
-    return lookup(members.drop("mean_idf"), hubs, ["bucket"], "inner")
+    within_reach = lookup(members, hubs, ["bucket"], "inner").where(
+        f"weight - private >= {threshold} * (private + lightest) OR doc_id = hub.doc_id"
+    )
+    return within_reach.select("bucket", "doc_id", "size", "hub")
 
 
 def _around_best_hubs(buckets: DataFrame) -> DataFrame:

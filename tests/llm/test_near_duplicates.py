@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql.types import StructType
 
-from pagestrata.llm import corpus
+from pagestrata.llm import corpus, near_duplicates
 from pagestrata.llm.arrays import mix
 from pagestrata.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from pagestrata.llm.shingles import map_vectors
@@ -65,6 +65,25 @@ def test_classes_are_the_components_of_all_similar_pairs(documents, texts, tile_
     assert 20 < len(set(expected.values())) < 80
 
 
+def test_edits_that_are_too_far_from_their_original_are_not_compared(documents, prose, monkeypatch):
+    original, link, compared = prose.words(300), near_duplicates._link, set()
+
+    def far_edit():
+        first = prose.randrange(5, 50)
+        return " ".join(f"{prose.random()}" if n % 50 == first else word for n, word in enumerate(original))
+
+    def watched_link(members, *arguments, **options):
+        compared.update(row.doc_id for row in members.collect())
+        return link(members, *arguments, **options)
+
+    monkeypatch.setattr(near_duplicates, "_link", watched_link)
+    near = [prose.edited(" ".join(original), edits) for edits in (0, 1, 2, 3)]
+    texts = dict(enumerate(near + [far_edit() for _ in range(100)]))
+    classes = dict(near_duplicate_classes(documents(texts.items())).select("doc_id", "class_id").collect())
+    assert classes == models.near_duplicate_classes(texts)
+    assert compared == {n for n in classes if classes[n] == 0} == {0, 1, 2, 3}
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(documents, prose):
     text, other = prose.text(200), prose.text(200)
     given = documents(
