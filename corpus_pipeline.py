@@ -1,11 +1,17 @@
 """From raw documents to packed training sequences.
 
 Each stage takes the documents that the one before it kept. ``sf_dir`` is the folder of the tables
-``documents``, ``labels`` and ``benchmark``.
+``documents``, ``labels`` and ``benchmark``. Every stage reads whole texts, however long, and turns an
+empty table into an empty one. All but the last keep every column, whatever its name and its nulls.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from pagestrata.llm.decontamination import drop_contaminated
@@ -15,32 +21,52 @@ from pagestrata.llm.queries import PACKING_END_ID, read_input, training_labels,
 from pagestrata.llm.sanitisation import sanitise
 from pagestrata.llm.toxicity import train_toxicity_model
 from pagestrata.scratch import scratch_path, scratch_space
+from pagestrata.session import build_session
 from pagestrata.sqltext import with_columns
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Train the toxicity classifier on these documents, and drop those that it rejects."""
+    """Train the toxicity classifier on these documents, and drop those that it rejects.
+
+    Null and empty texts get the lowest score. Rows that share an id go together, and rows without one stay.
+    Null labels are unknown, and without any labels the seed voters alone teach the classifier.
+    """
     return train_toxicity_model(docs, training_labels(spark, sf_dir)).drop_toxic(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group of exact and near copies."""
+    """Keep the first document of each group of exact and near copies.
+
+    The first is that with the smallest id, and a repeated row stays once. Null and blank texts are copies
+    of one another. Rows without an id stay.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark."""
+    """Drop the documents that hold a passage of the benchmark.
+
+    Null and empty texts match nothing, on either side. Rows that share an id go together, and rows without
+    one stay.
+    """
     return drop_contaminated(docs, read_input(spark, sf_dir, "benchmark"))
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace identifiers and the terms that disclose them, and bring ``n_chars`` up to date."""
+    """Replace identifiers and the terms that disclose them, and bring ``n_chars`` up to date.
+
+    Every row stays, whatever its id. A text without identifiers, null or empty included, is unchanged.
+    """
     sanitised = sanitise(docs)
     return with_columns(sanitised, n_chars="bigint(length(text))") if "n_chars" in docs.columns else sanitised
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row per piece of a document, with its token ids, their checksum and its place in a sequence."""
+    """One row per piece of a document, with its token ids, their checksum and its place in a sequence.
+
+    A null or empty text is just the end id. Repeated rows and rows without an id are packed like any
+    others, pieces of equal length go by id, and further columns are left out.
+    """
     return with_columns(pack_documents(docs, vocabulary_path(), PACKING_END_ID), ids_crc32="crc32(ids)")
 
 
@@ -66,3 +92,16 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
             stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("tables", help="folder of documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder that gets one table per stage")
+    given = parser.parse_args(arguments)
+    run(build_session(), given.tables, given.output)
+
+
+if __name__ == "__main__":
+    main()
