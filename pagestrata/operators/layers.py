@@ -15,6 +15,7 @@ A new row takes the id of the envelope that it comes from.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -52,15 +53,22 @@ def first_envelopes(
     )
 
 
-def plan_load(envelopes: DataFrame, stored: StoredKeys | None, entities: Sequence[Entity]) -> DataFrame:
+def plan_load(
+    envelopes: DataFrame,
+    stored: StoredKeys | None,
+    entities: Sequence[Entity],
+    linked: DataFrame | None = None,
+) -> DataFrame:
     """The plan for routed envelopes with ``id``, ``id_alliance`` and ``country_id``.
 
-    Stored keys enter the envelopes' own aggregation, so the wide rows are shuffled once.
+    Stored keys enter the envelopes' own aggregation, so the wide rows are shuffled once. Where finding
+    ``country_id`` takes a shuffle, pass the envelopes without it, and those that have it as ``linked``.
     """
+    firsts = first_envelopes if linked is None else partial(_firsts_with_parents, linked)
     if stored is None:
-        return plan_afresh(first_envelopes(envelopes, entities, [*KEY, "alliance"]))
+        return plan_afresh(firsts(envelopes, entities, [*KEY, "alliance"]))
     together = envelopes.unionByName(stored.key_rows(), allowMissingColumns=True)
-    keys = first_envelopes(together, entities, KEY, alliance="max(alliance)", **PER_KEY)
+    keys = firsts(together, entities, KEY, alliance="max(alliance)", **PER_KEY)
     return _decide(keys.where("alliance IS NOT NULL"))
 
 
@@ -140,6 +148,26 @@ def preview_silver(
     return first_per_key(loads.selectExpr("seq", *RAW_KEY, "country_link", *values), RAW_KEY, "seq")
 
 
+def _firsts_with_parents(
+    linked: DataFrame, rows: DataFrame, entities: Sequence[Entity], keys: Sequence[str], /, **aggregates: str
+) -> DataFrame:
+    """:func:`first_envelopes`, with each ``country_id`` brought in by a narrow row of ``linked``."""
+    parents = linked.selectExpr(*keys, "route", "struct(id, country_id) AS parent")
+    firsts = first_envelopes(
+        with_columns(rows, country_id="bigint(NULL)").unionByName(parents, allowMissingColumns=True),
+        entities,
+        keys,
+        loaded_parent="min(parent) FILTER (WHERE route = 'load')",
+        throttled_parent="min(parent) FILTER (WHERE route != 'load')",
+        **aggregates,
+    )
+    completed = {
+        name: F.expr(name).withField("country_id", F.expr(f"{name}_parent.country_id"))
+        for name in ("loaded", "throttled")
+    }
+    return firsts.withColumns(completed).drop("loaded_parent", "throttled_parent")
+
+
 def _decide(keys: DataFrame) -> DataFrame:
     return keys.selectExpr(
         "* EXCEPT (key_in_silver)",

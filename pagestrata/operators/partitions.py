@@ -1,4 +1,4 @@
-"""Giving CPU-heavy steps enough tasks."""
+"""Judging the size of a DataFrame, and giving CPU-heavy steps enough tasks."""
 
 from __future__ import annotations
 
@@ -15,6 +15,12 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether Spark plans to broadcast a written table when it is joined."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
 def spread(rows: DataFrame, *sources: DataFrame) -> DataFrame:
     """Repartition rows whose files are too small to be read by every core; leave others alone.
 

@@ -11,6 +11,7 @@ from pagestrata.operators.alliances import new_alliances, with_alliance_id
 from pagestrata.operators.ids import NewIds
 from pagestrata.operators.joins import lookup
 from pagestrata.operators.ordering import Extent
+from pagestrata.operators.partitions import fits_broadcast
 from pagestrata.plans.runs import Run
 from pagestrata.scratch import materialize, materialize_counted, materialize_measured
 from pagestrata.session import in_parallel
@@ -29,6 +30,8 @@ class Batch:
     #: The same envelopes with ``id`` only, for steps that can do without the join.
     numbered: DataFrame
     ids: Extent
+    #: Whether the countries have too many spellings to broadcast, so that the join is a shuffle.
+    shuffled: bool = False
 
 
 def link_to_parents(run: Run, accepted: DataFrame) -> Batch:
@@ -82,7 +85,7 @@ def link_to_parents(run: Run, accepted: DataFrame) -> Batch:
     _, directory = in_parallel(run.spark, add_stubs, write_directory)
     linked = lookup(numbered, directory, _MENTION, nulls_match=True)
     country_id = f"coalesce(known_country_id, {parents.COUNTRY_ID}) AS country_id"
-    return Batch(linked.selectExpr("*", country_id), numbered, ids.extent)
+    return Batch(linked.selectExpr("*", country_id), numbered, ids.extent, not fits_broadcast(directory))
 
 
 def _distinct_mentions(accepted: DataFrame, alliances: DataFrame) -> tuple[DataFrame, dict[str, int]]:

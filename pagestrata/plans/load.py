@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 
 from pagestrata.entities import ENTITIES, LAYERS, STAGES, Entity, describe_table
 from pagestrata.operators import retry_queue
+from pagestrata.operators.alliances import with_alliance_id
 from pagestrata.operators.entries import of_entities
 from pagestrata.operators.integrity import without
 from pagestrata.operators.layers import layer_rows, plan_load
@@ -50,7 +51,7 @@ def load_envelopes(
 
     def load() -> DataFrame:
         batch = link_to_parents(run, routed.where("route != 'reject'"))
-        planned = plan_load(batch.envelopes, stored_keys(run, batch, entities), entities)
+        planned = _plan_batch(run, batch, entities)
         queued = entities if "retry" in stages else ()
         empty = [entity for entity in queued if not run.warehouse.is_written(entity.table("retry"))]
         (plan, tables), replayed = in_parallel(
@@ -99,6 +100,15 @@ def prepare_layer(run: Run, plan: DataFrame, table: str, origin: str) -> Pending
     return run.prepare_insert(table, layer_rows(plan, entity, layer, run.now, origin))
 
 
+def _plan_batch(run: Run, batch: Batch, entities: Sequence[Entity]) -> DataFrame:
+    """The batch's plan, for which its details are shuffled once however many countries it mentions."""
+    stored = stored_keys(run, batch, entities)
+    if not batch.shuffled:
+        return plan_load(batch.envelopes, stored, entities)
+    unlinked = with_alliance_id(batch.numbered, run.warehouse.read("alliances"))
+    return plan_load(unlinked, stored, entities, linked=batch.envelopes)
+
+
 def _replay_empty_queues(batch: Batch, entities: Sequence[Entity]) -> dict[Entity, _Replayed]:
     """Queues that were never written need no plan, and can all be replayed together."""
     if not entities:

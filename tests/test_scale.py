@@ -6,9 +6,15 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from pagestrata.entities import LAYERS
 from pagestrata.operators import aliases, extraction, ids, joins, ordering, parents, stored_keys
 from pagestrata.operators.joins import lookup
+from pagestrata.plans import load
+from pagestrata.plans.runs import Run
 from pagestrata.queries import fetching, listings, loading, logs, pages, reports, retries
+from pagestrata.session import in_parallel
+from pagestrata.sources.inputs import read_table
+from pagestrata.sources.warehouse import Warehouse
 from tests.expectations import assert_same_rows, expected_results, rows_of
 from tests.odd_tables import OddRows, write_tables
 
@@ -84,6 +90,34 @@ def test_a_small_batch_meets_the_same_stored_rows_after_narrowing(spark, odd_dir
     assert_as_expected(spark, loading.persons_incremental_load, odd_dir)
 
 
+def test_parents_beyond_a_broadcast_give_the_same_plans_without_moving_details(
+    spark, own_session, odd_dir, tmp_path, monkeypatch
+):
+    # Room for the alliances, but not for the spellings of the countries.
+    own_session.conf.set("spark.sql.autoBroadcastJoinThreshold", "1800")
+    explained, compute_plan = [], load.compute_plan
+
+    def watched(plan, *arguments):
+        if plan.sparkSession is own_session:
+            explained.append(spark._jvm.PythonSQLUtils.explainString(plan._jdf.queryExecution(), "formatted"))
+        return compute_plan(plan, *arguments)
+
+    def plans_of_two_batches(session, name):
+        run = Run(Warehouse.open(session, str(tmp_path / name)))
+        batches = (read_table(session, odd_dir, "envelopes").where(f"pmod(seq, 2) = {n}") for n in (0, 1))
+        plans = (load.load_envelopes(run, batch, stages=LAYERS) for batch in batches)
+        return [sorted(map(str, plan.select(sorted(plan.columns)).collect())) for plan in plans]
+
+    monkeypatch.setattr(load, "compute_plan", watched)
+    expected, found = in_parallel(
+        spark, lambda: plans_of_two_batches(spark, "few"), lambda: plans_of_two_batches(own_session, "many")
+    )
+    assert found == expected and all(found) and len(explained) == 2
+    shuffled = re.findall(r"\) Exchange\nInput.*", "".join(explained))
+    assert any("role#" in columns for columns in shuffled)
+    assert not any("details#" in columns for columns in shuffled)
+
+
 def test_a_limit_too_large_for_one_task(spark, odd_dir, monkeypatch):
     monkeypatch.setattr(ordering, "TOP_K_LIMIT", 5)
     assert_as_expected(spark, logs.latest_runs, odd_dir)
