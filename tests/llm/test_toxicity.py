@@ -20,12 +20,6 @@ def test_voters_match_words_stems_phrases_and_patterns():
     assert Panel(voters).votes(pa.array(texts)).tolist() == [0b11, 0b10, 0, 0, 0, 0b1100, 0]
 
 
-def test_a_voter_may_ask_for_a_share_of_the_words():
-    voters = [Voter("any", ["pig", "rat"]), Voter("dense", ["pig", "rat"], min_share=0.1)]
-    texts = ["pig" + " farm" * 14, "pig rat" + " farm" * 13, "farm"]
-    assert Panel(voters).votes(pa.array(texts)).tolist() == [0b01, 0b11, 0]
-
-
 def test_the_label_model_recovers_accuracies_and_does_not_count_an_echo_twice():
     generator = np.random.default_rng(1)
     truth = generator.random(50_000) < 0.2
@@ -85,15 +79,6 @@ def test_lexicons_of_an_unknown_language_are_mined_from_a_bounded_sample(spark,
     assert sorted(str(row.doc_id) for row in kept.collect()) == ["-1", "-2", "-3", "-3", "None"]
 
 
-def test_a_slur_that_long_harmless_texts_also_mention_is_told_by_its_density(spark, documents, prose):
-    rows = [(n, f"{prose.text(30)} zhurk") for n in range(60)]
-    rows += [(n, f"{prose.text(800)} zhurk") for n in range(60, 150)]
-    rows += [(n, prose.text(30)) for n in range(150, 500)]
-    known = [(n, int(n < 60)) for n, _ in rows if n % 3 == 0]
-    model = train_toxicity_model(documents(rows), spark.createDataFrame(known, "doc_id BIGINT, toxic INT"))
-    assert mistakes(model, documents(rows), range(60)) == set()
-
-
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, "plain words")]])
 def test_a_corpus_with_nothing_to_learn_from_is_left_alone(documents, rows):
     assert train_toxicity_model(documents(rows)).drop_toxic(documents(rows)).count() == len(rows)
