@@ -6,7 +6,12 @@ discloses the share ``PMI(c; t) / IC(c)`` of the information in a protected enti
 
     IC(c) = -log p(c)        PMI(c; t) = log(p(c, t) / (p(c) p(t)))
 
-and the probabilities are shares of the corpus's documents. Everything here is plain Spark SQL.
+and the probabilities are shares of the corpus's documents. Most entities are in only one or two, so the
+estimate is smoothed: each term is given ``s`` more documents, in which the entity is as likely as anywhere.
+
+    PMI(c; t) = IC(c) + log p(c | t)        p(c | t) = (n(c, t) + s p(c)) / (n(t) + s)
+
+Everything here is plain Spark SQL.
 """
 
 from __future__ import annotations
@@ -32,13 +37,14 @@ _PREFIX_LENGTHS = (4, 3, 2)
 class Policy:
     """What is protected, and how much of it a term may disclose.
 
-    A term co-occurs with an entity if it stands within ``context_chars`` of it. It is risky if it does
-    so in at least ``min_documents`` and discloses ``max_disclosure`` of the entity or more.
+    A term co-occurs with an entity if it stands within ``context_chars`` of it. It is risky if it
+    discloses ``max_disclosure`` of the entity or more, however rare either is. ``smoothing`` is the number
+    of documents by which the estimate is drawn towards independence; 0 takes the counts as they are.
     """
 
     identifiers: Sequence[Identifier] = IDENTIFIERS
     max_disclosure: float = 0.9
-    min_documents: int = 3
+    smoothing: float = 0.5
     context_chars: int = 200
 
 
@@ -118,25 +124,24 @@ def _contexts(exposed: DataFrame, reach: int) -> DataFrame:
 
 def _risky_terms(contexts: DataFrame, terms: DataFrame, corpus_size: int, policy: Policy) -> DataFrame:
     """Each ``row``'s risky terms, with the ``information`` in the entity that they disclose."""
-    entities = sql(
-        f"""SELECT entity, count(*) AS mentions FROM $contexts
-            GROUP BY entity HAVING count(*) >= {policy.min_documents}""",
-        contexts=contexts,
-    )
+    entities = sql("SELECT entity, count(*) AS mentions FROM $contexts GROUP BY entity", contexts=contexts)
     nearby = lookup(contexts, entities, ["entity"], "inner")
     nearby = materialize(nearby).selectExpr("row", "entity", "mentions", "explode(terms) AS term")
     pairs = sql(
         f"""SELECT entity, term, ln({corpus_size} / mentions) AS information, count(*) AS together
-            FROM $nearby GROUP BY entity, term, mentions HAVING count(*) >= {policy.min_documents}""",
+            FROM $nearby GROUP BY entity, term, mentions""",
         nearby=nearby,
     )
-    mutual_information = "information + ln(together / documents)"
-    risky = lookup(pairs, terms, ["term"], "inner").where(
-        f"information > 0 AND {mutual_information} >= {policy.max_disclosure} * information"
-    )
+    risky = lookup(pairs, terms, ["term"], "inner").where(_discloses("together", policy))
     return lookup(nearby, risky, ["entity", "term"], "inner").select("row", "term", "information")
 
 
+def _discloses(together: str, policy: Policy) -> str:
+    """Whether a term is risky for an entity that is in ``together`` of the term's ``documents``."""
+    chance = f"({together} + {policy.smoothing} * exp(-information)) / (documents + {policy.smoothing}D)"
+    return f"information > 0 AND information + ln({chance}) >= {policy.max_disclosure} * information"
+
+
 def _broader_terms(terms: DataFrame, taxonomy: DataFrame | None) -> DataFrame:
     """Each ``term`` once for every ``broader`` one; those of the taxonomy have the lower ``source``."""
     prefixes = ", ".join(

@@ -78,7 +78,9 @@ def test_a_stage_drops_only_what_it_is_meant_to_and_keeps_every_column(stages_of
 def test_only_the_text_with_personal_data_changes(stages_of):
     given = {row[0]: row[1] for row in odd_rows()["documents"]}
     changed = [row for row in stages_of("odd")["pii"].to_pylist() if row["text"] != given[row["doc_id"]]]
-    assert [(row["text"], row["n_chars"]) for row in changed] == [("Write to [EMAIL] today.", 23)]
+    # No other document has "write", "to" or "today", so they disclose the address.
+    expected = "[REMOVED] [REMOVED] [EMAIL] [REMOVED]."
+    assert [(row["text"], row["n_chars"]) for row in changed] == [(expected, 38)]
 
 
 def test_every_remaining_row_is_packed_whole(stages_of, vocabulary):

@@ -78,7 +78,8 @@ def test_disclosing_terms_are_generalised_or_removed_and_common_ones_stay(saniti
 
 
 def test_overlapping_identifiers_are_all_masked(sanitised):
-    assert sanitised[300].sanitised == "\ufeff😀 [CARD][EMAIL], [PHONE] met [NAME] at [IP]"
+    # No other document has "met" or "at", so they disclose these identifiers.
+    assert sanitised[300].sanitised == "\ufeff😀 [CARD][EMAIL], [PHONE] [REMOVED] [NAME] [REMOVED] [IP]"
 
 
 def test_clean_null_and_empty_texts_stay_and_odd_ids_do_not_matter(sanitised):
@@ -88,6 +89,26 @@ def test_clean_null_and_empty_texts_stay_and_odd_ids_do_not_matter(sanitised):
     assert not any(sanitised[n].spans for n in (*range(10, 210), 301, 302, 303))
 
 
+def among_others(documents, texts, policy=Policy()):
+    """The texts, sanitised in a corpus whose other 200 documents make 'write' and 'to' common."""
+    found = sanitise(documents(enumerate([*texts, *["write to us"] * 200])), policy)
+    return [text for _, text in sorted(found.select("doc_id", "text").collect())][: len(texts)]
+
+
+def test_entities_in_one_and_in_two_documents_are_protected(documents):
+    texts = ["Quill, write to a@b.example", "Zorn, write to c@d.example", "to Zorn: c@d.example"]
+    assert among_others(documents, texts) == [
+        "[REMOVED], write to [EMAIL]", "[REMOVED], write to [EMAIL]", "to [REMOVED]: [EMAIL]"
+    ]
+
+
+def test_smoothing_weighs_one_coincidence_less_than_several(documents):
+    texts = ["Quill a@b.example", *["Zorn c@d.example"] * 3]
+    assert among_others(documents, texts, Policy(max_disclosure=0.95)) == [
+        "Quill [EMAIL]", *["[REMOVED] [EMAIL]"] * 3
+    ]
+
+
 def test_other_columns_pass_through_and_no_python_runs(documents):
     given = documents([(1, "to a@b.example")])
     result = sanitise(given)
