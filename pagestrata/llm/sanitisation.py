@@ -1,7 +1,7 @@
 """Removing personal data together with the words that would give it away.
 
-Masking an identifier is not enough if the words around it occur nowhere else. Following Sánchez and
-Batet ("C-sanitized: a privacy model for document redaction and sanitization", 2016), a term ``t``
+Masking an identifier is not enough if other words of its documents occur nowhere else. Following Sánchez
+and Batet ("C-sanitized: a privacy model for document redaction and sanitization", 2016), a term ``t``
 discloses the share ``PMI(c; t) / IC(c)`` of the information in a protected entity ``c``, where
 
     IC(c) = -log p(c)        PMI(c; t) = log(p(c, t) / (p(c) p(t)))
@@ -22,7 +22,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from pagestrata.llm.identifiers import IDENTIFIERS, Identifier, has_identifier, identifier_spans
-from pagestrata.llm.spans import NO_SPANS, between, by_start, code_points, match_spans, replace_spans
+from pagestrata.llm.spans import NO_SPANS, by_start, match_spans, replace_spans
 from pagestrata.llm.words import BETWEEN_WORDS, WORD
 from pagestrata.operators.joins import lookup
 from pagestrata.operators.partitions import spread
@@ -37,7 +37,7 @@ _PREFIX_LENGTHS = (4, 3, 2)
 class Policy:
     """What is protected, and how much of it a term may disclose.
 
-    A term co-occurs with an entity if it stands within ``context_chars`` of it. It is risky if it
+    A term co-occurs with an entity if it stands anywhere in the same document. It is risky if it
     discloses ``max_disclosure`` of the entity or more, however rare either is. ``smoothing`` is the number
     of documents by which the estimate is drawn towards independence; 0 takes the counts as they are.
     """
@@ -45,7 +45,6 @@ class Policy:
     identifiers: Sequence[Identifier] = IDENTIFIERS
     max_disclosure: float = 0.9
     smoothing: float = 0.5
-    context_chars: int = 200
 
 
 def find_personal_data(
@@ -74,8 +73,7 @@ def find_personal_data(
     blanked = replace_spans("text", "identifiers", lambda span, width: f"repeat(' ', {width})")
 
     corpus_size, terms = documents.count(), materialize(_term_frequencies(rows))
-    contexts = materialize(_contexts(with_columns(exposed, text=blanked), policy.context_chars))
-    risky = _risky_terms(contexts, terms, corpus_size, policy)
+    risky = _risky_terms(exposed, terms, corpus_size, policy)
     replacements = _replacements(risky, _broader_terms(terms, taxonomy), corpus_size, policy)
 
     tags = _each_span("identifiers", "span.kind", "concat('[', upper(span.kind), ']')")
@@ -94,46 +92,49 @@ def sanitise(documents: DataFrame, policy: Policy = Policy(), taxonomy: DataFram
 
 def _term_frequencies(rows: DataFrame) -> DataFrame:
     """Every ``term`` of the corpus, with the number of ``documents`` that hold it."""
-    return sql(
-        f"""SELECT term, count(*) AS documents
-            FROM $rows LATERAL VIEW explode(array_distinct({_terms_in("text")})) AS term
-            WHERE term != '' GROUP BY term""",
-        rows=rows,
-    )
+    return sql("SELECT term, count(*) AS documents FROM $held GROUP BY term", held=_distinct_terms(rows))
 
 
-def _terms_in(text: str) -> str:
-    return f"transform(split({text}, {BETWEEN_WORDS}), word -> lower(word))"
+def _distinct_terms(rows: DataFrame, *columns: str) -> DataFrame:
+    """Each ``term`` of each row's whole text once, beside that row's ``columns``."""
+    terms = f"array_distinct(transform(split(text, {BETWEEN_WORDS}), word -> lower(word)))"
+    return rows.selectExpr(*columns, f"explode({terms}) AS term").where("term != ''")
 
 
-def _contexts(exposed: DataFrame, reach: int) -> DataFrame:
-    """For each ``row`` and each ``entity`` in it, the ``terms`` that stand wholly within reach of it."""
-    # The text is padded and one more character is read on each side, so the outermost pieces are
-    # either empty or words that cross the edge.
-    points = code_points(f"concat(space({reach + 1}), text, ' ')")
-    pieces = _terms_in(between("points", "span.start", f"span.end + {2 * reach + 2}"))
-    terms = let("pieces", pieces, "slice(pieces, 2, size(pieces) - 2)")
-    mention = struct({"entity": "concat(span.kind, ':', span.value)", "terms": terms})
-    mentions = let("points", points, f"transform(identifiers, span -> {mention})")
-    return sql(
-        """SELECT row, entity, array_distinct(flatten(collect_list(terms))) AS terms
-           FROM $mentions GROUP BY row, entity""",
-        mentions=exposed.selectExpr("row", f"inline({mentions})"),
+def _cohorts(exposed: DataFrame, corpus_size: int) -> DataFrame:
+    """For each ``row``, every ``cohort`` of its entities, with their ``mentions`` and ``information``.
+
+    Entities that are in just the same rows score alike and form one cohort. So a list of thousands of
+    addresses meets each of its terms once, not once per address.
+    """
+    distinct = "array_distinct(transform(identifiers, span -> concat(span.kind, ':', span.value)))"
+    mentions = exposed.selectExpr("row", f"explode({distinct}) AS entity")
+    entities = sql(
+        f"""SELECT entity, bit_xor(xxhash64(row)) AS cohort, count(*) AS mentions,
+                   ln({corpus_size} / count(*)) AS information
+            FROM $mentions GROUP BY entity""",
+        mentions=mentions,
     )
+    return lookup(mentions, entities, ["entity"], "inner").drop("entity").distinct()
 
 
-def _risky_terms(contexts: DataFrame, terms: DataFrame, corpus_size: int, policy: Policy) -> DataFrame:
+def _risky_terms(exposed: DataFrame, terms: DataFrame, corpus_size: int, policy: Policy) -> DataFrame:
     """Each ``row``'s risky terms, with the ``information`` in the entity that they disclose."""
-    entities = sql("SELECT entity, count(*) AS mentions FROM $contexts GROUP BY entity", contexts=contexts)
-    nearby = lookup(contexts, entities, ["entity"], "inner")
-    nearby = materialize(nearby).selectExpr("row", "entity", "mentions", "explode(terms) AS term")
-    pairs = sql(
-        f"""SELECT entity, term, ln({corpus_size} / mentions) AS information, count(*) AS together
-            FROM $nearby GROUP BY entity, term, mentions""",
-        nearby=nearby,
+    # A pair is not counted if it would be safe even with the rarer of the two always beside the other.
+    may_disclose = _discloses("least(mentions, documents)", policy)
+    candidates = sql(
+        f"""SELECT row, cohort, term, information, documents
+            FROM $held JOIN $cohorts USING (row) WHERE {may_disclose}""",
+        held=lookup(_distinct_terms(exposed, "row"), terms, ["term"], "inner"),
+        cohorts=materialize(_cohorts(exposed, corpus_size)),
+    )
+    candidates = materialize(candidates)
+    risky = sql(
+        f"""SELECT cohort, term FROM $candidates
+            GROUP BY cohort, term, information, documents HAVING {_discloses("count(*)", policy)}""",
+        candidates=candidates,
     )
-    risky = lookup(pairs, terms, ["term"], "inner").where(_discloses("together", policy))
-    return lookup(nearby, risky, ["entity", "term"], "inner").select("row", "term", "information")
+    return lookup(candidates, risky, ["cohort", "term"], "semi").select("row", "term", "information")
 
 
 def _discloses(together: str, policy: Policy) -> str:

@@ -1,5 +1,8 @@
 """Personal data. Every address, number and name here is made up for the tests."""
 
+import math
+import re
+
 import pytest
 
 from pagestrata.llm.identifiers import IDENTIFIERS, identifier_spans, named_entities
@@ -109,6 +112,40 @@ def test_smoothing_weighs_one_coincidence_less_than_several(documents):
     ]
 
 
+def test_a_term_counts_however_far_it_is_from_the_entity(documents):
+    body = "write to " * 500
+    texts = [f"Quill {body}a@b.example", f"a@b.example {body}Quill", "Quill a@b.example"]
+    assert among_others(documents, texts) == [
+        f"[REMOVED] {body}[EMAIL]", f"[EMAIL] {body}[REMOVED]", "[REMOVED] [EMAIL]"
+    ]
+
+
+def test_the_risky_terms_are_those_found_by_scoring_every_pair(documents, prose):
+    bodies = [[f"w{int(prose.paretovariate(0.6))}" for _ in range(90)] for _ in range(300)]
+    entities = [{f"u{int(prose.paretovariate(0.4))}@b.example" for _ in range(n % 4)} for n in range(300)]
+    texts = [" ".join([*body, *sorted(named)]) for body, named in zip(bodies, entities, strict=True)]
+    holders = {}
+    for n, text in enumerate(texts):
+        for key in {*re.findall(r"\w+", text), *entities[n]}:
+            holders.setdefault(key, set()).add(n)
+
+    def disclosure(entity, term):
+        share = len(holders[entity]) / len(texts)
+        chance = (len(holders[entity] & holders[term]) + 0.5 * share) / (len(holders[term]) + 0.5)
+        return math.log(chance / share) / -math.log(share)
+
+    expected = {
+        n: [term for term in body if any(disclosure(entity, term) >= 0.7 for entity in entities[n])]
+        for n, body in enumerate(bodies)
+    }
+    found = find_personal_data(documents(enumerate(texts)), Policy(max_disclosure=0.7))
+    assert any(expected.values())
+    assert expected == {
+        n: [texts[n][span.start : span.end] for span in spans if span.kind != "email"]
+        for n, spans in found.select("document.doc_id", "spans").collect()
+    }
+
+
 def test_other_columns_pass_through_and_no_python_runs(documents):
     given = documents([(1, "to a@b.example")])
     result = sanitise(given)
