@@ -66,28 +66,13 @@ def benchmark_overlaps(
     ``item_id``, the smallest on a tie, with its number of ``substitutions``. Words are runs of letters
     and digits, in any case. Null and empty texts overlap nothing, and further columns are ignored.
     """
-    items, found = materialize_measured(
-        _item_windows(benchmark, seeds), widths="collect_set(size(words))", seeds="sum(size(seeds))"
+    hits, matches, _ = _match_windows(documents, benchmark, seeds)
+    nearest = sql(
+        """SELECT passage, min(struct(substitutions, first_item AS item_id)) AS nearest
+           FROM $matches GROUP BY passage""",
+        matches=matches,
     )
-    bloom = _bloom_filter(items, found["seeds"] or 0)
-    hits = _document_windows(documents, seeds, found["widths"], bloom)
-    hits = materialize(hits.selectExpr("*", "xxhash64(words) AS passage"))
-    # A passage is verified once, however many documents hold it.
-    verified = sql(
-        f"""WITH passages AS (SELECT DISTINCT passage, words, seeds FROM $hits),
-                 pairs AS (
-                     SELECT passage, size(p.words) AS width, item_id,
-                            size(array_remove(zip_with(p.words, i.words, (a, b) -> a = b), true))
-                                AS substitutions
-                     FROM (SELECT passage, words, explode(seeds) AS seed FROM passages) p
-                     JOIN (SELECT item_id, words, explode(seeds) AS seed FROM $items) i USING (seed))
-            SELECT passage, width, min(struct(substitutions, item_id)) AS nearest FROM pairs
-            WHERE substitutions <= {seeds.substitutions} * width DIV {seeds.window}
-            GROUP BY passage, width""",
-        hits=hits,
-        items=items,
-    )
-    overlaps = lookup(hits, verified, ["passage"], "inner")
+    overlaps = lookup(hits, nearest, ["passage"], "inner")
     return overlaps.select("doc_id", "position", "width", "nearest.item_id", "nearest.substitutions")
 
 
@@ -96,19 +81,30 @@ def flag_contamination(
 ) -> DataFrame:
     """One row per document: ``doc_id``, ``contaminated``, its ``overlap_words`` and their ``item_ids``.
 
+    ``item_ids`` names every item that the document overlaps, not only the nearest ones.
     Rows that share an id are judged together, and a row without an id is never contaminated.
     """
+    hits, matches, members = _match_windows(documents, benchmark, seeds)
+    matches = materialize(matches.select("passage", "item_window").distinct())
     covered = """aggregate(windows, named_struct('words', 0L, 'reach', 0L), (seen, next) -> named_struct(
                      'words', seen.words + greatest(next.stop - greatest(next.position, seen.reach), 0),
                      'reach', greatest(seen.reach, next.stop))).words"""
     summary = sql(
-        f"""SELECT doc_id, {covered} AS overlap_words, item_ids
+        f"""SELECT doc_id, {covered} AS overlap_words
             FROM (SELECT doc_id,
-                         sort_array(collect_set(struct(position, position + width AS stop))) AS windows,
-                         sort_array(collect_set(item_id)) AS item_ids
+                         sort_array(collect_set(struct(position, position + width AS stop))) AS windows
                   FROM $overlaps WHERE doc_id IS NOT NULL GROUP BY doc_id)""",
-        overlaps=benchmark_overlaps(documents, benchmark, seeds),
+        overlaps=lookup(hits, matches, ["passage"], "semi"),
     )
+    items = sql(
+        """SELECT doc_id, sort_array(collect_set(item_id)) AS item_ids
+           FROM (SELECT DISTINCT doc_id, item_window FROM $hits JOIN $matches USING (passage))
+           JOIN $members USING (item_window) GROUP BY doc_id""",
+        hits=hits,
+        matches=matches,
+        members=members,
+    )
+    summary = lookup(summary, items, ["doc_id"])
     return lookup(documents.select("doc_id"), summary, ["doc_id"]).selectExpr(
         "doc_id",
         "overlap_words IS NOT NULL AS contaminated",
@@ -125,8 +121,41 @@ def drop_contaminated(
     return without_ids(documents, materialize(contaminated))
 
 
+def _match_windows(
+    documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Three tables that lead from documents to items.
+
+    The first tells where each candidate ``passage`` stands. The second pairs a passage with every
+    ``item_window`` that it overlaps, once per shared seed. The third lists the items that hold each of those.
+    """
+    windows, found = materialize_measured(_item_windows(benchmark, seeds), widths="collect_set(size(words))")
+    items, distinct = materialize_measured(
+        sql("SELECT min(item_id) AS first_item, words, seeds FROM $windows GROUP BY ALL", windows=windows),
+        seeds="sum(size(seeds))",
+    )
+    bloom = _bloom_filter(items, distinct["seeds"] or 0)
+    hits = _document_windows(documents, seeds, found["widths"], bloom)
+    hits = materialize(hits.selectExpr("*", "size(words) AS width", "xxhash64(words) AS passage"))
+    # A passage is verified once, however many documents hold it.
+    matches = sql(
+        f"""WITH passages AS (SELECT DISTINCT passage, words, seeds FROM $hits),
+                 pairs AS (
+                     SELECT passage, size(p.words) AS width, xxhash64(i.words) AS item_window, first_item,
+                            size(array_remove(zip_with(p.words, i.words, (a, b) -> a = b), true))
+                                AS substitutions
+                     FROM (SELECT passage, words, explode(seeds) AS seed FROM passages) p
+                     JOIN (SELECT first_item, words, explode(seeds) AS seed FROM $items) i USING (seed)
+                     WHERE size(p.words) = size(i.words))
+            SELECT * FROM pairs WHERE substitutions <= {seeds.substitutions} * width DIV {seeds.window}""",
+        hits=hits,
+        items=items,
+    )
+    return hits, matches, windows.selectExpr("xxhash64(words) AS item_window", "item_id").distinct()
+
+
 def _item_windows(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """The benchmark's distinct windows with their seeds, each under the first item that has it."""
+    """Every window of every item: its ``item_id``, ``words`` and ``seeds``."""
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_batches(batches):
@@ -137,7 +166,7 @@ def _item_windows(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
                 yield from _window_rows(batch, words, width, seeds.hashes(words.hashes, width), starts)
 
     found = texts_of(benchmark.selectExpr("item_id AS doc_id", "text")).mapInArrow(windows, _WINDOWS)
-    return sql("SELECT min(doc_id) AS item_id, words, seeds FROM $found GROUP BY words, seeds", found=found)
+    return found.selectExpr("doc_id AS item_id", "words", "seeds")
 
 
 def _document_windows(
