@@ -35,7 +35,7 @@ class SpacedSeeds:
     """Windows of ``window`` words overlap if they differ in at most ``substitutions`` places.
 
     An item that is shorter than the window is matched whole, with proportionally fewer substitutions.
-    One with fewer than ``min_words`` is ignored, because clean text would hold it by chance.
+    One with fewer than ``min_words`` must match exactly, because clean text would come near it by chance.
     """
 
     window: int = 13
@@ -46,13 +46,17 @@ class SpacedSeeds:
         if not 0 <= self.substitutions < self.window or not 0 < self.min_words <= self.window:
             raise ValueError("substitutions and min_words must fit the window")
 
+    def allowed(self, width: int) -> int:
+        """In how many places two overlapping windows of ``width`` words may differ."""
+        return self.substitutions * width // self.window if width >= self.min_words else 0
+
     def hashes(self, words: np.ndarray, width: int) -> list[np.ndarray]:
         """For each mask, the seed of every window of ``width`` words.
 
         The places are dealt in turn into two groups more than there may be substitutions, and a mask
         keeps two groups. Two groups always stay intact, so no overlap is missed.
         """
-        groups = self.substitutions * width // self.window + 2
+        groups = self.allowed(width) + 2
         sums = [window_sums(words, width, range(group, width, groups)) for group in range(groups)]
         return [(first + second).view(np.int64) for first, second in combinations(sums, 2)]
 
@@ -137,6 +141,7 @@ def _match_windows(
     bloom = _bloom_filter(items, distinct["seeds"] or 0)
     hits = _document_windows(documents, seeds, found["widths"], bloom)
     hits = materialize(hits.selectExpr("*", "size(words) AS width", "xxhash64(words) AS passage"))
+    allowed = ", ".join(str(seeds.allowed(width)) for width in range(seeds.window + 1))
     # A passage is verified once, however many documents hold it.
     matches = sql(
         f"""WITH passages AS (SELECT DISTINCT passage, words, seeds FROM $hits),
@@ -147,7 +152,7 @@ def _match_windows(
                      FROM (SELECT passage, words, explode(seeds) AS seed FROM passages) p
                      JOIN (SELECT first_item, words, explode(seeds) AS seed FROM $items) i USING (seed)
                      WHERE size(p.words) = size(i.words))
-            SELECT * FROM pairs WHERE substitutions <= {seeds.substitutions} * width DIV {seeds.window}""",
+            SELECT * FROM pairs WHERE substitutions <= array({allowed})[width]""",
         hits=hits,
         items=items,
     )
@@ -161,7 +166,7 @@ def _item_windows(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
         for batch in small_batches(batches):
             words = hash_words(batch["text"])
             widths = np.minimum(words.counts, seeds.window)
-            for width in np.unique(widths[widths >= seeds.min_words]).tolist():
+            for width in np.unique(widths[widths > 0]).tolist():
                 starts = np.flatnonzero(widths[owners(words.counts)] == width)
                 yield from _window_rows(batch, words, width, seeds.hashes(words.hashes, width), starts)
 

@@ -98,16 +98,15 @@ def overlap_words(texts, items, window=13, substitutions=2, min_words=8):
     def windows(words, width):
         return np.lib.stride_tricks.sliding_window_view(words, width)
 
-    known = [
-        windows(words, min(len(words), window)) for words in map(coded, items) if len(words) >= min_words
-    ]
+    known = [windows(words, min(len(words), window)) for words in map(coded, items) if len(words)]
     counts = {}
     for doc_id, words in zip(texts, map(coded, texts.values()), strict=True):
         covered = set()
         for item in (item for item in known if item.shape[1] <= len(words)):
             width = item.shape[1]
             differences = (windows(words, width)[:, None] != item).sum(axis=2).min(axis=1)
-            for start in np.flatnonzero(differences <= substitutions * width // window):
+            allowed = substitutions * width // window if width >= min_words else 0
+            for start in np.flatnonzero(differences <= allowed):
                 covered.update(range(start, start + width))
         counts[doc_id] = len(covered)
     return counts

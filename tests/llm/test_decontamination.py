@@ -51,7 +51,7 @@ def test_overlaps_are_found_whether_or_not_the_filter_is_full(
     expected = models.overlap_words(texts, items)
     assert {row.doc_id: row.overlap_words for row in found} == expected
     assert all(row.contaminated == bool(row.overlap_words) == bool(row.item_ids) for row in found)
-    assert {item for row in found for item in row.item_ids} == {1, 2, 3, 4, 5, 6, 7}
+    assert {item for row in found for item in row.item_ids} == {0, 1, 2, 3, 4, 5, 6, 7}
 
 
 def test_an_overlap_names_its_place_and_its_nearest_item(documents, items_of, prose):
@@ -67,6 +67,15 @@ def test_every_overlapped_item_is_named_even_if_items_repeat_or_nearly_do(docume
     assert found.collect() == [(4, True, 13, [0, 1, 2, 3])]
 
 
+def test_short_items_are_matched_whole_and_exactly(documents, items_of, prose):
+    item = prose.text(7)
+    texts = [f"one {item} two", prose.edited(item, 1), item.rsplit(" ", 1)[0], "a Quokka!", "quokkas"]
+    given, items = documents(enumerate(texts)), items_of([item, "quokka", "?!"])
+    found = flag_contamination(given, items).where("contaminated")
+    assert sorted(found.collect()) == [(0, True, 7, [0]), (3, True, 1, [1])]
+    assert sorted(row.doc_id for row in drop_contaminated(given, items).collect()) == [1, 2, 4]
+
+
 def test_dropping_keeps_columns_repeated_rows_and_rows_without_an_id(documents, items_of, prose):
     item = prose.text(20)
     given = documents([(1, item), (1, item), (2, "clean"), (2, "clean"), (None, item)])
