@@ -66,9 +66,7 @@ def scratch_space(spark: SparkSession) -> Iterator[None]:
 def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once and read them back, in the session ``reader`` if one is given."""
     spark = reader or rows.sparkSession
-    path = scratch_path(spark, "table")
-    rows.write.options(**_QUICK_PARQUET).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _written(rows, spark, scratch_path(spark, "table"))
 
 
 def materialize_measured(rows: DataFrame, /, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
@@ -82,3 +80,24 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     """Like :func:`materialize`, and also return the number of rows."""
     rows, metrics = materialize_measured(rows, size="count(*)")
     return rows, metrics["size"]
+
+
+class LoopTable:
+    """The state of a loop. Each version is computed once, and then takes the place of the one before."""
+
+    def __init__(self) -> None:
+        self._path: str | None = None
+
+    def advance(self, rows: DataFrame, /, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
+        """Like :func:`materialize_measured`. What the last call returned must not be used any more."""
+        spark, measured = rows.sparkSession, Measured(rows, **metrics)
+        previous, self._path = self._path, scratch_path(spark, "loop")
+        written = _written(measured.rows, spark, self._path)
+        if previous:
+            FileSystem(spark, previous).remove(previous)
+        return written, measured.result(lambda: written)
+
+
+def _written(rows: DataFrame, reader: SparkSession, path: str) -> DataFrame:
+    rows.write.options(**_QUICK_PARQUET).parquet(path)
+    return reader.read.schema(rows.schema).parquet(path)
