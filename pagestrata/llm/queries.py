@@ -7,6 +7,8 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pagestrata.llm import quality, whitening
+from pagestrata.llm.collocations import mine_collocations
 from pagestrata.llm.decontamination import flag_contamination
 from pagestrata.llm.identifiers import IDENTIFIERS
 from pagestrata.llm.near_duplicates import near_duplicate_classes
@@ -14,12 +16,13 @@ from pagestrata.llm.neighbours import build_index
 from pagestrata.llm.packing import cut_pieces, pack_pieces
 from pagestrata.llm.repeats import remove_repeats
 from pagestrata.llm.sanitisation import find_personal_data
+from pagestrata.llm.text_statistics import document_statistics
 from pagestrata.llm.token_store import read_token_store, write_token_store
 from pagestrata.llm.toxicity import THRESHOLD, train_toxicity_model
 from pagestrata.llm.url_examples import starter_examples
 from pagestrata.llm.url_filter import Rule, judge_urls, train_url_model
 from pagestrata.llm.warc import Archive
-from pagestrata.scratch import scratch_path
+from pagestrata.scratch import materialize, scratch_path
 
 URL_RULES = (
     Rule("allow", "com"),
@@ -30,6 +33,10 @@ URL_RULES = (
 )
 # The documents whose labels are kept back, so that the toxicity scores can be evaluated on them.
 HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 4 = 2"
+# The same for the quality scores.
+QUALITY_HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 5 = 0"
+# Embeddings are whitened as integers: in this many steps a unit, around this value.
+EMBEDDING_STEPS, EMBEDDING_OFFSET = 64, 1_000_000
 VOCABULARY_FILE = "word_bpe_49k.json"
 PACKING_END_ID = 1
 STORE_END_ID = 2
@@ -133,3 +140,36 @@ def stored_tokens(
 def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each document overlaps the benchmark, and with which items."""
     return flag_contamination(read_input(spark, sf_dir, "documents"), read_input(spark, sf_dir, "benchmark"))
+
+
+def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's quality score and verdict, and whether its label was kept from the training."""
+    statistics = materialize(document_statistics(read_input(spark, sf_dir, "documents")))
+    labels = read_input(spark, sf_dir, "labels").where(f"NOT ({QUALITY_HELD_OUT})")
+    scores = quality.fit_to_statistics(statistics, labels).score_statistics(statistics)
+    return scores.selectExpr(
+        "doc_id", f"{QUALITY_HELD_OUT} AS held_out", "score", f"int(score >= {quality.THRESHOLD}) AS predicted"
+    )
+
+
+def collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2,000 strongest collocations, with the counts behind their scores."""
+    return mine_collocations(read_input(spark, sf_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, sf_dir: str, components: int = 32) -> DataFrame:
+    """Each quantised embedding's coordinate along each leading component, and how well whitening worked."""
+    usable = whitening.usable_vectors(read_input(spark, sf_dir, "embeddings"))
+    vectors = whitening.quantise(usable, EMBEDDING_STEPS, EMBEDDING_OFFSET)
+    fitted = whitening.fit_whitening(vectors, components)
+    whitened = materialize(fitted.apply(whitening.with_exact_deviation(vectors)).drop("vector"))
+    explained = f"CAST(array({', '.join(f'{share}D' for share in fitted.explained)}) AS ARRAY<DOUBLE>)"
+    return whitened.selectExpr("* EXCEPT (whitened)", "posexplode(whitened) AS (place, value)").selectExpr(
+        "vec_id",
+        "place + 1 AS component",
+        "n",
+        "deviation",
+        "value AS whitened",
+        f"{explained}[place] AS explained",
+        f"{whitening.identity_error(whitened)}D AS identity_error",
+    )
