@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -13,14 +13,28 @@ import pyarrow.compute as pc
 from pagestrata.llm.arrays import GOLDEN, mix, odd_constants, offsets_of
 from pagestrata.sqltext import quote
 
-# Which code points belong to a word. All higher ones are treated like the last, an ideograph.
-_CODE_POINTS = range(0x20001)
-ALPHANUMERIC = np.array([unicodedata.category(chr(code))[0] in "LMN" for code in _CODE_POINTS])
-NOT_SPACE = np.array([not chr(code).isspace() for code in _CODE_POINTS])
+_OUTSIDE, _JOINS, _ALONE = range(3)
+# The Unicode blocks of kana and ideographs. They are written without spaces, so each letter counts as a word.
+_UNSPACED = (
+    (0x3040, 0x30FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF)
+)
 
-# ALPHANUMERIC as SQL literals of regular expressions.
+
+def _alphabet(belongs: Callable[[str], bool]) -> np.ndarray:
+    """The part that each code point has in words. All higher ones are treated like the last, an ideograph."""
+    parts = np.array([belongs(chr(code)) for code in range(0x20001)], np.uint8)
+    for first, last in _UNSPACED:
+        parts[first : last + 1] *= _ALONE
+    return parts
+
+
+ALPHANUMERIC = _alphabet(lambda letter: unicodedata.category(letter)[0] in "LMN")
+NOT_SPACE = _alphabet(lambda letter: not letter.isspace())
+
+# SQL literals of regular expressions: a run of ALPHANUMERIC, what parts two, and a letter that stands alone.
 WORD = quote(r"[\p{L}\p{M}\p{N}]+")
 BETWEEN_WORDS = quote(r"[^\p{L}\p{M}\p{N}]+")
+UNSPACED_LETTER = quote("[" + "".join(rf"\x{{{first:X}}}-\x{{{last:X}}}" for first, last in _UNSPACED) + "]")
 
 _WINDOW = 1 << 16
 
@@ -36,7 +50,7 @@ class Words(NamedTuple):
 def hash_words(texts: pa.Array, alphabet: np.ndarray = ALPHANUMERIC, stems: Sequence[int] = ()) -> Words:
     """Hash every lower-cased run of ``alphabet`` characters, and its first letters for each of ``stems``.
 
-    A word of more than 65,536 characters counts as several.
+    Each ideograph or kana is a word of its own. Any other run is one word, however long.
     """
     lowered = pc.utf8_lower(texts).to_pylist()
     text_starts = offsets_of(np.array([len(text) + 1 for text in lowered], np.int64))
@@ -48,16 +62,18 @@ def hash_words(texts: pa.Array, alphabet: np.ndarray = ALPHANUMERIC, stems: Sequ
     hashes = {length: [np.empty(0, np.uint64)] for length in (_WINDOW, *stems)}
     done = 0
     while done < len(joined):
-        codes = np.frombuffer(joined[done : done + _WINDOW].encode("utf-32-le"), np.uint32)
-        edges = np.flatnonzero(np.diff(alphabet.take(codes, mode="clip"), prepend=False, append=False))
-        starts, ends, taken = edges[::2], edges[1::2], len(codes)
+        codes = _window(joined, done)
+        (starts, ends), taken, rest = _word_bounds(alphabet.take(codes, mode="clip")), len(codes), 0
         if len(starts) and ends[-1] == taken and starts[-1] > 0:
             starts, ends, taken = starts[:-1], ends[:-1], int(starts[-1])
+        elif len(starts) and ends[-1] == taken:
+            taken, rest = _rest_of_word(joined, done, alphabet, powers)
         sums = np.zeros(len(codes) + 1, np.uint64)
         np.cumsum(codes * powers[: len(codes)], out=sums[1:])
         before, scale = sums[starts], inverses[starts]
         for length, parts in hashes.items():
-            parts.append(mix((sums[np.minimum(ends, starts + length)] - before) * scale))
+            inside = (sums[np.minimum(ends, starts + length)] - before) * scale
+            parts.append(mix(inside + np.uint64(rest) if length == _WINDOW else inside))
         positions.append(starts + done)
         done += taken
 
@@ -66,6 +82,28 @@ def hash_words(texts: pa.Array, alphabet: np.ndarray = ALPHANUMERIC, stems: Sequ
     return Words(columns.pop(_WINDOW), columns, counts)
 
 
+def _window(text: str, start: int) -> np.ndarray:
+    return np.frombuffer(text[start : start + _WINDOW].encode("utf-32-le"), np.uint32)
+
+
+def _word_bounds(parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    edges = np.flatnonzero(np.diff(parts == _JOINS, prepend=False, append=False))
+    if len(alone := np.flatnonzero(parts == _ALONE)):
+        edges = np.sort(np.concatenate([edges, alone, alone + 1]))
+    return edges[::2], edges[1::2]
+
+
+def _rest_of_word(text: str, start: int, alphabet: np.ndarray, powers: np.ndarray) -> tuple[int, int]:
+    """The length of the word that fills the window at ``start``, and what its later letters add to its sum."""
+    length, total, filled = _WINDOW, 0, _WINDOW
+    while filled == _WINDOW:
+        codes = _window(text, start + length)
+        filled = int(np.append(alphabet.take(codes, mode="clip") != _JOINS, True).argmax())
+        total += int(codes[:filled] @ powers[:filled]) * pow(int(GOLDEN), length, 2**64)
+        length += filled
+    return length, total % 2**64
+
+
 def window_sums(hashes: np.ndarray, width: int, places: Sequence[int]) -> np.ndarray:
     """For each window of ``width`` adjacent words, a hash of those at ``places`` within it.
 

@@ -34,7 +34,13 @@ def test_equal_words_and_only_those_get_equal_hashes(texts):
 
 def test_no_word_is_cut_where_a_long_text_is_hashed_in_parts(prose):
     assert_hashes_name_the_words([",".join(prose.words(40_000)), "", prose.text(20_000)])
-    assert hash_words(pa.array(["a" * 200_000, "b"])).counts.tolist() == [4, 1]
+    long_words = ["a" * size + end for size in (65_535, 65_536, 131_072, 200_000) for end in ("", "a", "b")]
+    assert_hashes_name_the_words([" ".join(long_words), *long_words])
+
+
+def test_each_ideograph_and_kana_is_a_word():
+    found = hash_words(pa.array(["x中文カな。y\U00020001z", "x 中 文 カ な y \U00020001 z"]))
+    assert found.counts.tolist() == [8, 8] and found.hashes[:8].tolist() == found.hashes[8:].tolist()
 
 
 def test_slices_are_bounded_but_never_empty():
