@@ -34,6 +34,7 @@ _SKETCHES = pa.schema(
         "doc_id": pa.int64(),
         "digest": pa.binary(),
         "mean_idf": pa.float64(),
+        "slack": pa.float64(),
         "size": pa.int64(),
         "bands": pa.list_(pa.int64()),
         "shingles": pa.binary(),
@@ -68,6 +69,7 @@ def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Simila
 
     Case and spacing do not matter. Null, empty and blank texts are copies of one another. Rows that
     share an id are one document, and a row without an id has no class. Further columns are ignored.
+    Texts are compared whole, however long, and an empty table gives no rows.
     """
     classes = lookup(documents.select("doc_id"), _duplicates(documents, similarity), ["doc_id"])
     return classes.selectExpr(
@@ -137,6 +139,7 @@ def _sketch(vectors: Iterator[Vector], similarity: Similarity) -> pa.Table:
             samples = weighted_samples(features, masses, similarity.bands * similarity.rows)
             rows[-1] |= {
                 "mean_idf": mean_idf,
+                "slack": _slack(weights.sum(dtype=np.float64), private, similarity.threshold - _ROUNDING),
                 "size": len(shingles) + _ROW_SIZE,
                 "bands": band_keys(samples, similarity.rows),
                 "shingles": shingles.tobytes(),
@@ -146,15 +149,27 @@ def _sketch(vectors: Iterator[Vector], similarity: Similarity) -> pa.Table:
     return pa.Table.from_pylist(rows, _SKETCHES)
 
 
+def _slack(shared: float, private: float, threshold: float) -> float:
+    """What a document's shared weight has to spare. Two can be similar only if their slacks add up to 0 or more.
+
+    That is because they have at most the mean of their shared weights in common.
+    """
+    return (1 - threshold) * shared - 2 * threshold * private
+
+
 def _shared_buckets(sketches: DataFrame) -> DataFrame:
-    """The members of each ``bucket`` that has several, with its ``hub``: the one of commonest shingles."""
-    members = sketches.selectExpr("explode(bands) AS bucket", "doc_id", "size", "mean_idf")
+    """The members of each ``bucket`` that has several, with its ``hub``: the one of commonest shingles.
+
+    Those whose slack no member makes up for are left out, such as pages that merely share a template.
+    """
+    members = sketches.selectExpr("explode(bands) AS bucket", "doc_id", "size", "mean_idf", "slack")
     hubs = sql(
-        """SELECT bucket, min(struct(mean_idf, doc_id, size)) AS hub FROM $members
-           GROUP BY bucket HAVING count(*) > 1""",
+        """SELECT bucket, min(struct(mean_idf, doc_id, size)) AS hub, max(slack) AS most_slack FROM $members
+           GROUP BY bucket HAVING count(*) > 1 AND most_slack >= 0""",
         members=members,
     )
-    return lookup(members.drop("mean_idf"), hubs, ["bucket"], "inner")
+    members = lookup(members.drop("mean_idf"), hubs, ["bucket"], "inner")
+    return members.where("slack + most_slack >= 0 OR doc_id = hub.doc_id").drop("slack", "most_slack")
 
 
 def _around_best_hubs(buckets: DataFrame) -> DataFrame:

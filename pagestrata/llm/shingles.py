@@ -31,9 +31,6 @@ HOT_SHINGLE_COUNT = 20_000
 
 _POSTINGS_PER_BUCKET = 1 << 20
 _BYTES_PER_WORD = 6
-# Fingerprints get this many bits more than it takes to number the corpus's shingles, so that at any
-# size about one shingle in a million is mistaken for another.
-_SPARE_BITS = 20
 _UNIQUE_IDF = 2.0
 # In place of an IDF: it is not known yet, or the record holds a document's number of shingles.
 _UNKNOWN, _TOTAL = 0.0, -1.0
@@ -60,13 +57,14 @@ def map_vectors(
     """Apply ``function`` to the documents' vectors, a bounded group at a time, by ascending id.
 
     Documents with less than ``min_shared`` of their weight on shared shingles are left out, as are rows
-    without an id. Words are lower-cased and split at white space. A text with fewer words than a
-    shingle, or none, is one shingle. Rows with the same id are one document, with their mean counts.
+    without an id. Words are lower-cased and split at white space, and each ideograph or kana is one. A text
+    with fewer words than a shingle, or none, is one shingle. Rows with the same id are one document, with
+    their mean counts.
     """
     identified = documents.where("doc_id IS NOT NULL")
     texts, (count, size) = texts_of(identified), measure(identified)
     expected = size // _BYTES_PER_WORD + count
-    shingler = _Shingler(shingle_words, min(expected.bit_length() + _SPARE_BITS, 64), max(count, 2))
+    shingler = _Shingler(shingle_words, max(count, 2))
     hot = frequent_keys(texts, lambda batch: shingler.shingles(batch)[0], hot_shingle_count)
     hot_idf = shingler.idf(_count_documents(texts, shingler, hot))
     fields = {"shingle": np.uint64, "doc_id": np.int64, "idf": np.float32}
@@ -81,18 +79,16 @@ def map_vectors(
 @dataclass(frozen=True)
 class _Shingler:
     words: int
-    bits: int
     documents: int
 
     def shingles(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The fingerprints of all shingles, and their number per text."""
+        """The 64-bit fingerprints of all shingles, and their number per text."""
         words = hash_words(batch["text"], NOT_SPACE)
         padding = np.maximum(self.words - words.counts, 0)
         padded = np.insert(words.hashes, np.repeat(np.cumsum(words.counts), padding), 0)
         counts = words.counts + padding - self.words + 1
         starts = ranges(offsets_of(words.counts + padding)[:-1], counts)
-        hashes = mix(window_sums(padded, self.words, range(self.words))[starts])
-        return hashes >> np.uint64(64 - self.bits), counts
+        return mix(window_sums(padded, self.words, range(self.words))[starts]), counts
 
     def idf(self, frequencies: np.ndarray) -> np.ndarray:
         return (_UNIQUE_IDF - np.log(frequencies) / math.log(self.documents)).astype(np.float32)
@@ -108,7 +104,7 @@ class _Weighing:
         """Deal every occurrence by shingle. Hot shingles have their IDF already and go by document."""
         hot_shingles, hot_idf = self.hot.value
         hot = KeyIndex(hot_shingles)
-        bucket_width = np.uint64(2**self.shingler.bits // self.blocks.buckets + 1)
+        bucket_width = np.uint64(2**64 // self.blocks.buckets + 1)
         for batch in small_batches(batches):
             (shingles, counts), doc_ids = self.shingler.shingles(batch), batch["doc_id"].to_numpy()
             idf, (places, which) = np.full(len(shingles), _UNKNOWN, np.float32), hot.find(shingles)

@@ -7,7 +7,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql.types import StructType
 
-from pagestrata.llm import corpus
+from pagestrata.llm import corpus, near_duplicates
 from pagestrata.llm.arrays import mix
 from pagestrata.llm.near_duplicates import Similarity, drop_near_duplicates, near_duplicate_classes
 from pagestrata.llm.shingles import map_vectors
@@ -77,3 +77,36 @@ def test_one_row_of_each_class_stays_with_all_its_columns(documents, prose):
 
 def test_no_documents_give_no_classes(documents):
     assert near_duplicate_classes(documents([])).collect() == []
+
+
+def test_fingerprints_do_not_depend_on_the_size_of_the_corpus(documents, prose):
+    def listed(vectors):
+        return pa.table({"shingles": pa.array([v.shingles.tobytes() for v in vectors if v.doc_id == 1], "binary")})
+
+    copies, schema = [(1, "a b c d e f"), (2, "a b c d e f")], StructType.fromDDL("shingles BINARY")
+    small, large = (
+        map_vectors(documents(rows), listed, schema, 5).collect()
+        for rows in (copies, [*copies, (3, prose.text(5_000))])
+    )
+    assert small == large != []
+
+
+def test_near_copies_are_found_in_text_without_spaces(documents, prose):
+    text, other = ("".join(chr(0x4E00 + prose.randrange(3_000)) for _ in range(300)) for _ in range(2))
+    found = near_duplicate_classes(documents([(1, text), (2, f"{text[:150]}の{text[151:]}"), (3, other)]))
+    assert [row.class_id for row in sorted(found.collect())] == [1, 1, 3]
+
+
+def test_pages_that_only_share_a_template_are_never_compared(documents, prose, monkeypatch):
+    template, compared, link = prose.text(400), [], near_duplicates._link
+
+    def watched(members, *arguments, **options):
+        compared.append(members.count())
+        return link(members, *arguments, **options)
+
+    monkeypatch.setattr(near_duplicates, "_link", watched)
+    texts = {n: f"{template} own{n} {prose.text(34)}" for n in range(300)}
+    vectors = models.shingle_weights(texts)
+    assert 0.7 < models.weighted_jaccard(vectors[0], vectors[1]) < 0.8
+    assert near_duplicate_classes(documents(texts.items())).where("is_duplicate").isEmpty()
+    assert compared == [0, 0]
