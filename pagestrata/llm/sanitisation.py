@@ -58,7 +58,8 @@ def find_personal_data(
     terms come from ``taxonomy``, with columns ``term`` and ``broader``, or are prefixes such as ``har*``.
 
     A document without identifiers is never changed, so null and empty texts stay as they are. Rows are
-    handled one by one whatever their ids, and a repeated row counts again.
+    handled one by one whatever their ids, and a repeated row counts again. A text is handled whole, in time
+    nearly linear in its length. An empty table gives no rows.
     """
     rows = spread(documents, documents).selectExpr(
         "struct(*) AS document", "make_valid_utf8(coalesce(CAST(text AS STRING), '')) AS text"
@@ -158,7 +159,7 @@ def _broader_terms(terms: DataFrame, taxonomy: DataFrame | None) -> DataFrame:
 
 
 def _replacements(risky: DataFrame, links: DataFrame, corpus_size: int, policy: Policy) -> DataFrame:
-    """Per ``row``, a map from its risky terms to a safe broader term, or to null if there is none.
+    """Per ``row``, its risky terms in order, each with a safe broader term, or null if there is none.
 
     No term discloses more than its own information, so one with less than the allowed share is safe. A
     broader term is in at least as many documents as the commonest term under it, and using that bound
@@ -176,19 +177,25 @@ def _replacements(risky: DataFrame, links: DataFrame, corpus_size: int, policy:
     allowed = f"{policy.max_disclosure} * information"
     safe = f"filter(options, option -> ln({corpus_size} / option.reach) < {allowed})"
     return sql(
-        f"""SELECT row, map_from_entries(collect_list(struct(term, get({safe}, 0).broader))) AS replacements
+        f"""SELECT row, sort_array(collect_list(struct(term, get({safe}, 0).broader))) AS replacements
             FROM $risky GROUP BY row""",
         risky=lookup(risky, options, ["term"]),
     )
 
 
 def _term_spans(text: str) -> str:
-    """The spans of the words that are keys of ``replacements``."""
-    is_risky = "map_contains_key(replacements, lower(span.value))"
-    words = f"filter({match_spans(text, WORD, 'NULL')}, span -> {is_risky})"
-    broader = "replacements[lower(span.value)]"
-    kind = f"IF({broader} IS NULL, '{REMOVED}', '{GENERALISED}')"
-    return _each_span(words, kind, f"coalesce({broader}, '[{REMOVED.upper()}]')")
+    """The spans of the words that are among the terms of ``replacements``.
+
+    Each is found by binary search. A Spark map would be scanned, at a cost of words times terms.
+    """
+    strides = "transform(sequence(int(log2(size(replacements))), 0), bit -> shiftleft(1, bit))"
+    advance = "(at, stride) -> IF(get(replacements, at + stride).term <= word, at + stride, at)"
+    found = "at -> IF(replacements[at].term = word, replacements[at], NULL)"
+    entry = let("word", "lower(span.value)", f"aggregate(strides, 0, {advance}, {found})")
+    words = let("strides", strides, _each_span(match_spans(text, WORD, "NULL"), "NULL", entry))
+    kind = f"IF(span.value.broader IS NULL, '{REMOVED}', '{GENERALISED}')"
+    replacement = f"coalesce(span.value.broader, '[{REMOVED.upper()}]')"
+    return _each_span(f"filter({words}, span -> span.value IS NOT NULL)", kind, replacement)
 
 
 def _each_span(spans: str, kind: str, value: str) -> str:

@@ -2,6 +2,7 @@
 
 import math
 import re
+import time
 
 import pytest
 
@@ -120,6 +121,14 @@ def test_a_term_counts_however_far_it_is_from_the_entity(documents):
     ]
 
 
+def test_a_text_with_very_many_risky_terms_takes_near_linear_time(documents):
+    text = " ".join(f"k{n} to" for n in range(200_000))
+    start = time.monotonic()
+    assert among_others(documents, [f"{text} a@b.example"]) == ["[REMOVED] to " * 200_000 + "[EMAIL]"]
+    # Comparing every word with every term would take about an hour.
+    assert time.monotonic() - start < 180
+
+
 def test_the_risky_terms_are_those_found_by_scoring_every_pair(documents, prose):
     bodies = [[f"w{int(prose.paretovariate(0.6))}" for _ in range(90)] for _ in range(300)]
     entities = [{f"u{int(prose.paretovariate(0.4))}@b.example" for _ in range(n % 4)} for n in range(300)]
