@@ -42,7 +42,8 @@ def cut_pieces(
 
     A piece has its ``doc_id``, its ``start`` in the document, its ``length``, the document's
     ``doc_tokens`` and its ``ids``. A null or empty text is one piece with just the end id. Repeated
-    rows and rows without an id give pieces like any others. Further columns are ignored.
+    rows and rows without an id give pieces like any others. Further columns are ignored, and an empty
+    table gives no pieces.
     """
     encode = batch_encoder(documents.sparkSession, tokenizer_path, end_id)
 
@@ -89,12 +90,15 @@ def pack_pieces(
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
-    """One row per sequence: its padded ``ids``, their ``length`` without padding, and its ``pieces``."""
+    """One row per sequence: its ``ids``, their ``length`` without padding, and its ``pieces``.
+
+    A sequence is padded to ``sequence_length``, unless its length is a power of two.
+    """
     padding = pad_id.to_bytes(4, "little").hex()
     return sql(
         f"""SELECT sequence_id, length,
                    rpad(aggregate(parts.ids, X'', (done, ids) -> concat(done, ids)),
-                        {4 * sequence_length}, X'{padding}') AS ids,
+                        int(4 * IF(bit_count(length) = 1, length, {sequence_length})), X'{padding}') AS ids,
                    transform(parts, part -> part.piece) AS pieces
             FROM (SELECT sequence_id, sum(length) AS length,
                          sort_array(collect_list(struct(struct(offset, length, doc_id, start) AS piece, ids)))

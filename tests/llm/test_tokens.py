@@ -78,10 +78,18 @@ def test_sequences_hold_every_id_once_and_cut_only_overlong_documents(documents,
     for piece in pieces:
         packed = ids_in(sequences[piece.sequence_id].ids)[piece.offset :][: piece.length]
         assert packed == expected[piece.doc_id][piece.start :][:64]
-    assert all(ids_in(sequences[n].ids)[length:] == [7] * (64 - length) for n, length in filled.items())
+    for n, length in filled.items():
+        assert ids_in(sequences[n].ids)[length:] == [7] * (64 - length if length.bit_count() > 1 else 0)
     assert sum(filled.values()) > 0.98 * 64 * len(filled)
 
 
+def test_a_sequence_is_not_padded_at_a_power_of_two(spark):
+    padded = {1: 1, 1023: 2048, 1024: 1024, 1025: 2048, 2048: 2048}
+    pieces = [(n, n, 0, 0, n, b"\1\0\0\0" * n) for n in padded]
+    placed = spark.createDataFrame(pieces, ["sequence_id", "doc_id", "start", "offset", "length", "ids"])
+    assert {row.length: len(ids_in(row.ids)) for row in assemble_sequences(placed, 0).collect()} == padded
+
+
 def test_repeated_rows_and_rows_without_an_id_are_packed_too(documents, vocabulary):
     placed = pack_pieces(cut_pieces(documents([(1, "a"), (1, "a"), (None, "a b")]), vocabulary, END))
     assert sorted((row.offset, row.doc_id) for row in placed.collect()) == [(0, None), (3, 1), (5, 1)]
