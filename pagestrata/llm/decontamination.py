@@ -19,6 +19,7 @@ from pagestrata.llm.arrays import list_column, offsets_of, owners, ranges
 from pagestrata.llm.corpus import small_batches, texts_of, without_ids
 from pagestrata.llm.words import Words, hash_words, window_sums
 from pagestrata.operators.joins import lookup
+from pagestrata.operators.ordering import first_per_key
 from pagestrata.scratch import materialize, materialize_measured
 from pagestrata.sqltext import sql
 
@@ -68,15 +69,16 @@ def benchmark_overlaps(
 
     A row has the ``doc_id``, the window's ``position`` and ``width`` in words, and the nearest
     ``item_id``, the smallest on a tie, with its number of ``substitutions``. Words are runs of letters
-    and digits, in any case. Null and empty texts overlap nothing, and further columns are ignored.
+    and digits, in any case, and single ideographs or kana. Texts are searched whole, however long. Null and
+    empty texts overlap nothing, further columns are ignored, and an empty table gives no rows.
     """
-    hits, matches, _ = _match_windows(documents, benchmark, seeds)
+    found = _Candidates.of(documents, benchmark, seeds)
     nearest = sql(
         """SELECT passage, min(struct(substitutions, first_item AS item_id)) AS nearest
            FROM $matches GROUP BY passage""",
-        matches=matches,
+        matches=found.matches(),
     )
-    overlaps = lookup(hits, nearest, ["passage"], "inner")
+    overlaps = lookup(found.hits, nearest, ["passage"], "inner")
     return overlaps.select("doc_id", "position", "width", "nearest.item_id", "nearest.substitutions")
 
 
@@ -88,8 +90,8 @@ def flag_contamination(
     ``item_ids`` names every item that the document overlaps, not only the nearest ones.
     Rows that share an id are judged together, and a row without an id is never contaminated.
     """
-    hits, matches, members = _match_windows(documents, benchmark, seeds)
-    matches = materialize(matches.select("passage", "item_window").distinct())
+    found = _Candidates.of(documents, benchmark, seeds)
+    matches = materialize(found.matches().select("passage", "item_window"))
     covered = """aggregate(windows, named_struct('words', 0L, 'reach', 0L), (seen, next) -> named_struct(
                      'words', seen.words + greatest(next.stop - greatest(next.position, seen.reach), 0),
                      'reach', greatest(seen.reach, next.stop))).words"""
@@ -98,15 +100,11 @@ def flag_contamination(
             FROM (SELECT doc_id,
                          sort_array(collect_set(struct(position, position + width AS stop))) AS windows
                   FROM $overlaps WHERE doc_id IS NOT NULL GROUP BY doc_id)""",
-        overlaps=lookup(hits, matches, ["passage"], "semi"),
+        overlaps=lookup(found.hits, matches.select("passage").distinct(), ["passage"], "semi"),
     )
     items = sql(
-        """SELECT doc_id, sort_array(collect_set(item_id)) AS item_ids
-           FROM (SELECT DISTINCT doc_id, item_window FROM $hits JOIN $matches USING (passage))
-           JOIN $members USING (item_window) GROUP BY doc_id""",
-        hits=hits,
-        matches=matches,
-        members=members,
+        "SELECT doc_id, sort_array(collect_set(item_id)) AS item_ids FROM $pairs GROUP BY doc_id",
+        pairs=found.items_by_document(matches),
     )
     summary = lookup(summary, items, ["doc_id"])
     return lookup(documents.select("doc_id"), summary, ["doc_id"]).selectExpr(
@@ -117,46 +115,105 @@ def flag_contamination(
     )
 
 
+def hits_by_item(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()) -> DataFrame:
+    """Each overlapped ``item_id``, the ``width`` of its windows, and its number of ``documents``.
+
+    A narrow item with very many documents is an everyday phrase rather than a leak.
+    """
+    found = _Candidates.of(documents, benchmark, seeds)
+    return sql(
+        "SELECT item_id, max(width) AS width, count(DISTINCT doc_id) AS documents FROM $pairs GROUP BY item_id",
+        pairs=found.items_by_document(found.matches()),
+    )
+
+
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
+    documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds(), min_item_words: int = 1
 ) -> DataFrame:
-    """The documents, with all their columns, that overlap no benchmark item."""
-    contaminated = benchmark_overlaps(documents, benchmark, seeds).select("doc_id").distinct()
+    """The documents, with all their columns, that overlap no benchmark item of ``min_item_words`` or more.
+
+    By default an item such as "Yes." drops every document with that word; :func:`hits_by_item` shows them.
+    """
+    found = _Candidates.of(documents, benchmark, seeds)
+    hits = found.hits.where(f"width >= {min(min_item_words, seeds.window)}")
+    contaminated = lookup(hits, found.matched_passages(), ["passage"], "semi").select("doc_id").distinct()
     return without_ids(documents, materialize(contaminated))
 
 
-def _match_windows(
-    documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
-) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Three tables that lead from documents to items.
+@dataclass(frozen=True)
+class _Candidates:
+    """The windows of both sides that may overlap. A passage is verified once, however many documents hold it."""
+
+    seeds: SpacedSeeds
+    #: Where each ``passage`` stands of which some seed may be an item's.
+    hits: DataFrame
+    #: Each distinct ``item_window``, and the items that hold it.
+    windows: DataFrame
+    members: DataFrame
+
+    @classmethod
+    def of(cls, documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> _Candidates:
+        members = _item_windows(benchmark, seeds).selectExpr("*", "xxhash64(words) AS item_window")
+        members, found = materialize_measured(members, widths="collect_set(size(words))")
+        windows, distinct = materialize_measured(
+            sql("SELECT item_window, min(item_id) AS first_item, words, seeds FROM $all GROUP BY ALL", all=members),
+            seeds="sum(size(seeds))",
+        )
+        bloom = _bloom_filter(windows, distinct["seeds"] or 0)
+        hits = _document_windows(documents, seeds, found["widths"], bloom)
+        hits = materialize(hits.selectExpr("*", "size(words) AS width", "xxhash64(words) AS passage"))
+        return cls(seeds, hits, windows, members.select("item_window", "item_id").distinct())
 
-    The first tells where each candidate ``passage`` stands. The second pairs a passage with every
-    ``item_window`` that it overlaps, once per shared seed. The third lists the items that hold each of those.
-    """
-    windows, found = materialize_measured(_item_windows(benchmark, seeds), widths="collect_set(size(words))")
-    items, distinct = materialize_measured(
-        sql("SELECT min(item_id) AS first_item, words, seeds FROM $windows GROUP BY ALL", windows=windows),
-        seeds="sum(size(seeds))",
-    )
-    bloom = _bloom_filter(items, distinct["seeds"] or 0)
-    hits = _document_windows(documents, seeds, found["widths"], bloom)
-    hits = materialize(hits.selectExpr("*", "size(words) AS width", "xxhash64(words) AS passage"))
-    allowed = ", ".join(str(seeds.allowed(width)) for width in range(seeds.window + 1))
-    # A passage is verified once, however many documents hold it.
-    matches = sql(
-        f"""WITH passages AS (SELECT DISTINCT passage, words, seeds FROM $hits),
-                 pairs AS (
-                     SELECT passage, size(p.words) AS width, xxhash64(i.words) AS item_window, first_item,
-                            size(array_remove(zip_with(p.words, i.words, (a, b) -> a = b), true))
-                                AS substitutions
-                     FROM (SELECT passage, words, explode(seeds) AS seed FROM passages) p
-                     JOIN (SELECT first_item, words, explode(seeds) AS seed FROM $items) i USING (seed)
-                     WHERE size(p.words) = size(i.words))
-            SELECT * FROM pairs WHERE substitutions <= array({allowed})[width]""",
-        hits=hits,
-        items=items,
-    )
-    return hits, matches, windows.selectExpr("xxhash64(words) AS item_window", "item_id").distinct()
+    def matches(self) -> DataFrame:
+        """Each ``passage`` once with every ``item_window`` that it overlaps."""
+        return self._verified(_by_seed(self._passages()), _by_seed(self.windows))
+
+    def matched_passages(self) -> DataFrame:
+        """Each ``passage`` that overlaps some item.
+
+        It first meets just one window per seed. That settles the passages of a templated benchmark, whose
+        seeds are common, in linear time. Only those left over meet all windows of their seeds.
+        """
+        passages, windows = self._passages(), _by_seed(self.windows)
+        samples = first_per_key(windows, ["seed", "mask"], "item_window")
+        settled = self._verified(_by_seed(passages), samples, once=False).select("passage").distinct()
+        settled = materialize(settled)
+        others = self._verified(_by_seed(lookup(passages, settled, ["passage"], "anti")), windows)
+        return settled.union(others.select("passage").distinct())
+
+    def items_by_document(self, matches: DataFrame) -> DataFrame:
+        """Each ``doc_id`` with the ``width`` and ``item_id`` of the windows that it overlaps."""
+        return sql(
+            """SELECT doc_id, width, item_id
+               FROM (SELECT DISTINCT doc_id, width, item_window FROM $hits JOIN $matches USING (passage))
+               JOIN $members USING (item_window)""",
+            hits=self.hits,
+            matches=matches,
+            members=self.members,
+        )
+
+    def _passages(self) -> DataFrame:
+        return self.hits.select("passage", "words", "seeds").distinct()
+
+    def _verified(self, passages: DataFrame, windows: DataFrame, *, once: bool = True) -> DataFrame:
+        """The pairs that share a seed and overlap; with ``once``, under their first shared seed only."""
+        allowed = ", ".join(str(self.seeds.allowed(width)) for width in range(self.seeds.window + 1))
+        is_first = "array_position(zip_with(p.seeds, i.seeds, (a, b) -> a = b), true) = p.mask + 1"
+        return sql(
+            f"""SELECT passage, item_window, first_item, substitutions
+                FROM (SELECT passage, item_window, first_item, size(p.words) AS width,
+                             size(array_remove(zip_with(p.words, i.words, (a, b) -> a = b), true))
+                                 AS substitutions
+                      FROM $passages p JOIN $windows i ON p.seed <=> i.seed AND p.mask = i.mask
+                      WHERE size(p.words) = size(i.words) AND {is_first if once else "true"})
+                WHERE substitutions <= array({allowed})[width]""",
+            passages=passages,
+            windows=windows,
+        )
+
+
+def _by_seed(windows: DataFrame) -> DataFrame:
+    return windows.selectExpr("*", "posexplode(seeds) AS (mask, seed)")
 
 
 def _item_windows(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:

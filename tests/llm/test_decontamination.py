@@ -12,6 +12,7 @@ from pagestrata.llm.decontamination import (
     benchmark_overlaps,
     drop_contaminated,
     flag_contamination,
+    hits_by_item,
 )
 from tests.llm import models
 
@@ -52,6 +53,8 @@ def test_overlaps_are_found_whether_or_not_the_filter_is_full(
     assert {row.doc_id: row.overlap_words for row in found} == expected
     assert all(row.contaminated == bool(row.overlap_words) == bool(row.item_ids) for row in found)
     assert {item for row in found for item in row.item_ids} == {0, 1, 2, 3, 4, 5, 6, 7}
+    kept = drop_contaminated(documents(texts.items()), items_of(items))
+    assert {row.doc_id for row in kept.collect()} == {n for n in texts if not expected[n]}
 
 
 def test_an_overlap_names_its_place_and_its_nearest_item(documents, items_of, prose):
@@ -76,6 +79,34 @@ def test_short_items_are_matched_whole_and_exactly(documents, items_of, prose):
     assert sorted(row.doc_id for row in drop_contaminated(given, items).collect()) == [1, 2, 4]
 
 
+def test_an_everyday_item_is_reported_and_need_not_drop_anything(documents, items_of, prose):
+    item = prose.text(5)
+    given, items = documents(enumerate(["yes, yes", "the answer is yes", item])), items_of(["Yes.", item])
+    assert sorted(hits_by_item(given, items).collect()) == [(0, 1, 2), (1, 5, 1)]
+    assert sorted(row.doc_id for row in drop_contaminated(given, items, min_item_words=4).collect()) == [0, 1]
+
+
+def test_an_item_is_found_in_text_without_spaces(documents, items_of, prose):
+    text = "".join(chr(0x4E00 + prose.randrange(3_000)) for _ in range(300))
+    found = flag_contamination(documents([(1, text), (2, text[::-1])]), items_of([text[100:160]]))
+    assert sorted(found.collect()) == [(1, True, 60, [0]), (2, False, 0, [])]
+
+
+def test_a_templated_benchmark_is_settled_without_listing_its_pairs(documents, items_of, prose, monkeypatch):
+    head, tail = prose.text(12), prose.text(12)
+    pairs, verified = [], decontamination._Candidates._verified
+
+    def watched(*arguments, **options):
+        pairs.append(verified(*arguments, **options))
+        return pairs[-1]
+
+    monkeypatch.setattr(decontamination._Candidates, "_verified", watched)
+    given = documents([(-1, head[:30]), *((n, f"{head} doc{n} {tail}") for n in range(200))])
+    kept = drop_contaminated(given, items_of(f"{head} item{n} {tail}" for n in range(200)))
+    assert [row.doc_id for row in kept.collect()] == [-1]
+    assert sum(found.count() for found in pairs) <= 200 * 13 * 6
+
+
 def test_dropping_keeps_columns_repeated_rows_and_rows_without_an_id(documents, items_of, prose):
     item = prose.text(20)
     given = documents([(1, item), (1, item), (2, "clean"), (2, "clean"), (None, item)])
