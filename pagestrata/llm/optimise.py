@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 
+from pagestrata.llm.arrays import owners
+
 _HISTORY = 10
 _SWEEPS = 60
 
@@ -69,10 +71,18 @@ def fit_sparse_logistic(
         slope, curve = weight @ (fitted - targets[rows]) + pull, weight @ (fitted * (1 - fitted)) + stiffness
         return min(max(-slope / curve, -1.0), 1.0)
 
+    def promising() -> Iterator[int]:
+        """The features whose weight may change, judged anew for each block of twice as many as before."""
+        for first in (2**bit - 1 for bit in range(len(columns).bit_length())):
+            block = slice(first, 2 * first + 1)
+            sizes, gains = np.array([len(rows) for rows in columns[block]]), targets - sigmoid(margins)
+            pulls = np.bincount(owners(sizes), (importance * gains)[np.concatenate(columns[block])], len(sizes))
+            yield from first + np.flatnonzero((pulls > lasso) | (weights[block] > 0))
+
     for sweep in range(_SWEEPS):
         change = newton_step(slice(None), 0.01 * bias, 0.01)
         bias, margins = bias + change, margins + change
-        for feature in range(len(columns)) if sweep % 10 == 2 else np.flatnonzero(weights):
+        for feature in promising() if sweep % 10 == 2 else np.flatnonzero(weights):
             pull = lasso + ridge * weights[feature]
             change = max(newton_step(columns[feature], pull, ridge + 0.01), -weights[feature])
             weights[feature] += change

@@ -23,9 +23,8 @@ from pagestrata.llm.corpus import sample_by_hash, small_batches, texts_of, witho
 from pagestrata.llm.label_model import MAX_VOTERS, LabelModel, fit_label_model
 from pagestrata.llm.optimise import fit_sparse_logistic, sigmoid
 from pagestrata.llm.voters import SEED_VOTERS, Panel, TermMatcher, Voter
-from pagestrata.llm.words import BETWEEN_WORDS, hash_words, window_sums
+from pagestrata.llm.words import BETWEEN_WORDS, UNSPACED_LETTER, hash_words, window_sums
 from pagestrata.operators.joins import lookup
-from pagestrata.operators.ordering import first_per_key
 from pagestrata.operators.partitions import spread
 from pagestrata.scratch import materialize, materialize_measured
 from pagestrata.sqltext import empty_frame, sql, with_columns
@@ -35,7 +34,9 @@ THRESHOLD = 0.3
 _STEM_LENGTHS = range(3, 9)
 # A term is one feature for each of these numbers of mentions that it reaches.
 _MENTIONS = np.array([1, 2, 4])
-_MAX_TERM_LENGTH = 40
+# Sampled texts of one class are copies if the Jaccard similarity of their five-word shingles is this high.
+_COPY_SIMILARITY = 0.8
+_SAMPLE_PARTS = 64
 # The share of a term's documents that must be toxic for it to enter a lexicon, and the classifier.
 _MIN_CUE_PRECISION = 0.8
 _MIN_TERM_PRECISION = 0.3
@@ -46,13 +47,12 @@ class Training:
     """The voters, and the bounds on what is fitted.
 
     Lexicons are mined from at most ``sample_size`` labelled documents and the classifier is fitted on at
-    most as many weakly labelled ones, half of each class. Each considers its ``max_terms`` best terms.
+    most as many weakly labelled ones, half of each class. Every term of such a sample is considered.
     """
 
     voters: Sequence[Voter] = SEED_VOTERS
     mined_voters: int = 10
     sample_size: int = 16_000
-    max_terms: int = 2_000
     lasso: float = 0.5
     ridge: float = 0.3
 
@@ -70,7 +70,10 @@ class ToxicityModel:
     label_model: LabelModel
 
     def score(self, documents: DataFrame) -> DataFrame:
-        """Each row's ``doc_id`` and ``score`` from 0 to 1. Null and empty texts get the lowest score."""
+        """Each row's ``doc_id`` and ``score`` from 0 to 1; none for an empty table.
+
+        Texts are read whole, however long. Null and empty ones get the lowest score.
+        """
         matcher = TermMatcher(list(self.weights))
         weights, bias = np.ravel(list(self.weights.values())), self.bias
 
@@ -151,15 +154,16 @@ class _Sample:
         chosen = F.broadcast(materialize(ids.dropDuplicates(["doc_id"])))
         sampled = texts_of(documents).join(chosen, "doc_id")
         signed = sampled.mapInArrow(_with_signatures, sampled.withColumn("signature", F.expr("0L")).schema)
+        parts = signed.groupBy(F.pmod("signature", F.lit(_SAMPLE_PARTS)))
         rows, found = materialize_measured(
-            first_per_key(signed, ["signature"], "doc_id"), rate="sum(importance * target) / sum(importance)"
+            parts.applyInArrow(_without_copies, signed.schema), rate="sum(importance * target) / sum(importance)"
         )
         return cls(rows, min(max(found["rate"] or 0.0, 1e-6), 1 - 1e-6))
 
     def terms(self) -> DataFrame:
         """Each row once for every distinct word and stem in it."""
-        words = f"""filter(array_distinct(transform(split(text, {BETWEEN_WORDS}), word -> lower(word))),
-                           word -> word != '' AND length(word) <= {_MAX_TERM_LENGTH})"""
+        split = f"split(regexp_replace(text, {UNSPACED_LETTER}, ' $0 '), {BETWEEN_WORDS})"
+        words = f"array_remove(array_distinct(transform({split}, word -> lower(word))), '')"
         stems = ", ".join(
             f"transform(filter(words, word -> length(word) >= {n}), word -> concat(left(word, {n}), '*'))"
             for n in _STEM_LENGTHS
@@ -169,8 +173,8 @@ class _Sample:
             "* EXCEPT (words)", f"explode(array_distinct(concat(words, {stems}))) AS term"
         )
 
-    def telling_terms(self, count: int, min_precision: float) -> DataFrame:
-        """The terms whose documents are toxic more often than others, by their log-likelihood ratio."""
+    def telling_terms(self, min_precision: float) -> DataFrame:
+        """The terms whose documents are toxic more often than others, with the log-likelihood ratio."""
         rate = f"{self.base_rate:e}"
         return sql(
             f"""SELECT term, mass * (share * ln(share / {rate})
@@ -178,21 +182,35 @@ class _Sample:
                 FROM (SELECT term, round(sum(importance), 6) AS mass,
                              round(sum(importance * target) / sum(importance), 6) AS share
                       FROM $terms GROUP BY term HAVING count(*) > 1)
-                WHERE share > {rate} AND share >= {min_precision}
-                ORDER BY evidence DESC, term LIMIT {count}""",
+                WHERE share > {rate} AND share >= {min_precision}""",
             terms=self.terms(),
         )
 
 
+def _shingle_sets(texts: pa.Array) -> Iterator[np.ndarray]:
+    words = hash_words(texts)
+    for text in np.split(words.hashes, offsets_of(words.counts)[1:-1]):
+        yield np.unique(mix(window_sums(text, min(len(text), 5), range(min(len(text), 5)))))
+
+
 def _with_signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add each text's lowest hash of five words in a row, which its near copies mostly share."""
+    """Add each text's lowest shingle, which its near copies mostly share."""
     for batch in small_batches(batches):
-        words = hash_words(batch["text"])
-        texts = np.split(words.hashes, offsets_of(words.counts)[1:-1])
-        lowest = [mix(window_sums(text, min(len(text), 5), range(min(len(text), 5)))).min() for text in texts]
+        lowest = [shingles[0] for shingles in _shingle_sets(batch["text"])]
         yield batch.append_column("signature", pa.array(np.array(lowest).view(np.int64)))
 
 
+def _without_copies(rows: pa.Table) -> pa.Table:
+    """Drop the rows that prove to be copies of the first one with their signature and class."""
+    rows, firsts, kept = rows.sort_by("doc_id"), {}, []
+    for batch in small_batches(rows.to_batches()):
+        for target, shingles in zip(batch["target"].to_pylist(), _shingle_sets(batch["text"]), strict=True):
+            first = firsts.setdefault((shingles[0], target >= 0.5), shingles)
+            common = 0 if first is shingles else len(np.intersect1d(first, shingles, assume_unique=True))
+            kept.append(common < _COPY_SIMILARITY * (len(first) + len(shingles) - common))
+    return rows.filter(kept)
+
+
 def _features(matcher: TermMatcher, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of a text and a feature of it, in the order of the texts."""
     text, term, mentions = matcher.matches(texts)
@@ -205,13 +223,13 @@ def _mine_voters(sample: _Sample, training: Training) -> list[Voter]:
 
     Each such document names only its strongest term, which leaves out words that are precise by chance.
     """
-    cues = F.broadcast(materialize(sample.telling_terms(training.max_terms, _MIN_CUE_PRECISION)))
+    cues = materialize(sample.telling_terms(_MIN_CUE_PRECISION))
     named = sql(
         """SELECT cue.term FROM (SELECT max(struct(evidence, term)) AS cue FROM $found GROUP BY doc_id)
            GROUP BY cue HAVING count(*) > 1 ORDER BY cue DESC""",
-        found=sample.terms().where("target = 1").join(cues, "term"),
+        found=lookup(sample.terms().where("target = 1"), cues, ["term"], "inner"),
     )
-    terms, voters = [row.term for row in named.limit(training.max_terms).collect()], training.mined_voters
+    terms, voters = [row.term for row in named.collect()], training.mined_voters
     return [Voter(f"mined_{n + 1}", tuple(terms[n::voters])) for n in range(min(voters, len(terms)))]
 
 
@@ -226,8 +244,9 @@ def _votes(documents: DataFrame, voters: Sequence[Voter]) -> DataFrame:
 
 
 def _fit_classifier(sample: _Sample, training: Training) -> tuple[dict[str, list[float]], float]:
-    """Spark picks the terms and finds them in the sample; only that bounded matrix is collected."""
-    terms = [row.term for row in sample.telling_terms(training.max_terms, _MIN_TERM_PRECISION).collect()]
+    """The lasso chooses among all telling terms of the sample. Only where they occur in it is collected."""
+    telling = sample.telling_terms(_MIN_TERM_PRECISION).toArrow()
+    terms = telling.sort_by([("evidence", "descending"), ("term", "ascending")])["term"].to_pylist()
     matcher = TermMatcher(terms)
 
     def find_features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -59,16 +58,14 @@ class TermMatcher:
     def __init__(self, terms: Sequence[str]):
         words = hash_words(pa.array(terms, pa.string()))
         # Terms are looked up together if they have the same number of words and length of stem.
-        by_shape = defaultdict(list)
-        for number, hashes in enumerate(np.split(words.hashes, np.cumsum(words.counts))):
-            if width := len(hashes):
-                stem = len(terms[number]) - 1 if width == 1 and terms[number].endswith("*") else 0
-                by_shape[width, stem].append((window_sums(hashes, width, range(width))[0], number))
+        stems = np.array([len(term) - 1 if term.endswith("*") else 0 for term in terms]) * (words.counts == 1)
         self._shapes = {}
-        for shape, entries in by_shape.items():
-            keys, numbers = map(np.array, zip(*sorted(entries), strict=True))
-            starts, sizes = runs(keys)
-            self._shapes[shape] = KeyIndex(keys[starts]), starts, sizes, numbers
+        for width, stem in set(zip(words.counts.tolist(), stems.tolist(), strict=True)) - {(0, 0)}:
+            numbers = np.flatnonzero((words.counts == width) & (stems == stem))
+            keys = window_sums(words.hashes, width, range(width))[offsets_of(words.counts)[numbers]]
+            order = np.argsort(keys, kind="stable")
+            starts, sizes = runs(keys[order])
+            self._shapes[width, stem] = KeyIndex(keys[order[starts]]), starts, sizes, numbers[order]
 
     def matches(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The pairs of a text and a term in it, both by position and in that order, and how often it is."""

@@ -1,9 +1,13 @@
 """Weak supervision. The texts, insults included, are made up for the tests."""
 
+import math
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from pagestrata.llm import toxicity
 from pagestrata.llm.label_model import fit_label_model
 from pagestrata.llm.toxicity import THRESHOLD, Training, train_toxicity_model
 from pagestrata.llm.voters import SEED_VOTERS, Panel, Voter
@@ -79,6 +83,36 @@ def test_lexicons_of_an_unknown_language_are_mined_from_a_bounded_sample(spark,
     assert sorted(str(row.doc_id) for row in kept.collect()) == ["-1", "-2", "-3", "-3", "None"]
 
 
+def test_long_words_and_texts_that_share_a_footer_are_learned_from_and_scores_follow_the_weights(
+    spark, documents, prose
+):
+    footer, insults = prose.text(60), ["harmless" + "x" * 50, "笨"]
+    texts = [f"{prose.text(25)} harmless {insults[n % 2] * (n % 5 == 0)}好 {footer}" for n in range(300)]
+    labels = spark.createDataFrame([(n, int(n % 5 == 0)) for n in range(200)], "doc_id BIGINT, toxic INT")
+    model = train_toxicity_model(documents(enumerate(texts)), labels)
+    assert mistakes(model, documents(enumerate(texts)), range(0, 300, 5)) == set()
+    assert set(insults) <= model.weights.keys()
+
+    def plain_score(text):
+        words, margin = re.findall(r"[笨好]|[^\W_笨好]+", text.lower()), model.bias
+        for term, levels in model.weights.items():
+            mentions = sum(word.startswith(term[:-1]) if term[-1] == "*" else word == term for word in words)
+            margin += sum(weight for weight, least in zip(levels, (1, 2, 4), strict=True) if mentions >= least)
+        return 1 / (1 + math.exp(-margin))
+
+    texts += [f"{texts[0]} {texts[5]}", "笨" * 5]
+    scores = [row.score for row in sorted(model.score(documents(enumerate(texts))).collect())]
+    assert scores == pytest.approx(list(map(plain_score, texts)))
+
+
+def test_only_verified_copies_leave_the_sample(spark, documents, prose):
+    footer, copied = prose.text(200), prose.text(300)
+    texts = [f"{prose.text(40)} {footer}" for _ in range(30)] + [copied, copied, copied, f"{copied} x"]
+    targets = spark.createDataFrame([(n, float(n == 31)) for n in range(34)], "doc_id BIGINT, target DOUBLE")
+    sample = toxicity._Sample.of(documents(enumerate(texts)), targets, 100)
+    assert sorted(row.doc_id for row in sample.rows.collect()) == list(range(32))
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, "plain words")]])
 def test_a_corpus_with_nothing_to_learn_from_is_left_alone(documents, rows):
     assert train_toxicity_model(documents(rows)).drop_toxic(documents(rows)).count() == len(rows)
