@@ -1,189 +1,188 @@
-"""Approximate nearest neighbours by cosine, with a permutation index.
+"""Approximate nearest neighbours by cosine, with a permutation index on two levels.
 
-Vectors that are close see a fixed set of pivots in nearly the same order. Each vector is therefore posted,
-with the pivot's position in its order, in the inverted files of its nearest pivots (Amato and Savino,
-"Approximate similarity search in metric spaces using inverted files", 2008). A query reads the files of
-its own nearest pivots, ranks by Spearman's footrule, and reranks the best by their exact cosine.
+Coarse pivots, whose number grows with the table, divide the vectors into *cells* by their nearest one. A
+query visits only the cells of its own nearest coarse pivots. How many that must be depends on how clustered
+the vectors are, so building the index measures it against an exact search for a sample of them.
 
-The index is cut into shards by id, each with its own inverted files, so no pivot or vector can be hot.
+A cell is cut by id into shards of bounded size, so none can be hot. Each shard has fine pivots and inverted
+files of its own, in which a query is ranked by footrule and then reranked; see :mod:`.permutations`.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from pagestrata.llm.arrays import list_column, offsets_of, ranges, runs
+from pagestrata.llm.arrays import list_column, runs
 from pagestrata.llm.corpus import sample_by_hash
+from pagestrata.llm.permutations import FOUND, Shard, matrix_of, nearest_pivots, unit
+from pagestrata.operators.joins import lookup
 from pagestrata.scratch import materialize, materialize_counted
 from pagestrata.sqltext import sql
 
-_VECTORS_AT_ONCE = 1024
+MAX_COARSE_PIVOTS = 1 << 15
+CALIBRATION_QUERIES = 256
+CALIBRATION_NEIGHBOURS = 10
+
+_CELL = ["dimensions", "cell"]
+_ROWS_AT_ONCE = 2048
 
 
 @dataclass(frozen=True)
 class PermutationIndex:
-    """The ``pivots``, and by shard the original ``vectors`` and the pivots' inverted ``files``."""
+    """The ``coarse`` pivots by vector length, and the number and the ``stored`` rows of the ``shards``."""
 
-    pivots: np.ndarray
-    prefix: int
+    coarse: Broadcast
     shards: int
-    vectors: DataFrame
-    files: DataFrame
+    stored: DataFrame
+    #: The share of the cells that a query visits.
+    probe_share: float
 
     def search(
         self, queries: DataFrame, k: int, rerank_share: float = 0.12, block_size: int = 4096
     ) -> DataFrame:
         """Each query's ``k`` nearest: ``query_id``, ``rank`` from 1, ``vec_id`` and cosine ``score``.
 
-        ``queries`` has the columns of the indexed table, and a row with the query's id is no candidate.
-        Ties go to the smaller ``vec_id``. Each shard reranks the best ``rerank_share`` of its vectors by
-        footrule, at least twenty times ``k``, and all that tie with them; a share of 1 is exact.
-        Queries meet the shards in blocks of ``block_size``.
+        ``queries`` has the columns of the indexed table. The candidates are the vectors of the query's length
+        but for that with its id, and ties go to the smaller ``vec_id``. Each visited shard reranks the best
+        ``rerank_share`` of its vectors by footrule, at least twenty times ``k``, and all that tie with them.
+        With that share and ``probe_share`` at 1 the search is exact. The queries of a cell meet its shards
+        in blocks of ``block_size``.
         """
-        queries, count = materialize_counted(_usable(queries, self.pivots.shape[1]))
-        blocks = max(1, math.ceil(count / block_size))
-        asked = queries.selectExpr(
-            f"explode(sequence(0L, {self.shards - 1})) AS shard",
-            f"pmod(xxhash64(vec_id), {blocks}) AS block",
-            "*",
+        asked = materialize(_with_cells(_usable(queries), self.coarse, self.probe_share))
+        asked = asked.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell")
+        blocks = materialize(_parts_per_cell(asked, block_size))
+        stored = sql(
+            "SELECT *, explode(sequence(0L, parts - 1)) AS block FROM $stored JOIN $blocks USING (dimensions, cell)",
+            stored=self.stored,
+            blocks=blocks,
         )
-        stored = self.vectors.unionByName(self.files, allowMissingColumns=True)
-        stored = stored.selectExpr(f"explode(sequence(0L, {blocks - 1})) AS block", "*")
-        pivots, prefix = self.pivots, self.prefix
+        shards = materialize(stored.where("block = 0").selectExpr(*_CELL, "shard", "parts"))
+        asked = asked.join(shards, _CELL).selectExpr("* EXCEPT (parts)", "pmod(xxhash64(vec_id), parts) AS block")
 
         def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
-            found = _Shard(shard, pivots, prefix).nearest(block, k, rerank_share) if len(shard) else []
-            schema = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
-            return pa.Table.from_pylist(found, schema)
-
-        pairs = asked.groupBy("shard", "block").cogroup(stored.groupBy("shard", "block"))
-        return sql(
-            f"""SELECT * FROM (
-                    SELECT query_id,
-                           row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank,
-                           vec_id, score
-                    FROM $found)
-                WHERE rank <= {k}""",
-            found=pairs.applyInArrow(search_shard, "query_id BIGINT, vec_id BIGINT, score DOUBLE"),
-        )
+            return Shard.unpack(shard).nearest(block, k, rerank_share) if len(block) else FOUND.empty_table()
+
+        pairs = asked.groupBy(*_CELL, "shard", "block").cogroup(stored.groupBy(*_CELL, "shard", "block"))
+        return _best(pairs.applyInArrow(search_shard, "query_id BIGINT, vec_id BIGINT, score DOUBLE"), k)
 
 
 def build_index(
-    embeddings: DataFrame, pivot_count: int = 1024, prefix: int = 96, shard_size: int = 4096
+    embeddings: DataFrame,
+    pivot_count: int = 1024,
+    prefix: int = 96,
+    shard_size: int = 4096,
+    cell_recall: float = 0.98,
 ) -> PermutationIndex:
-    """Index every usable row of ``vec_id`` and ``embedding`` under its ``prefix`` nearest pivots.
-
-    The pivots are a sample of at most ``pivot_count`` distinct vectors. A row takes no part if its id is
-    null, or if its vector is null, zero, holds a null or non-finite number, or is not of the commonest
-    length. Of rows that share an id, the smallest vector counts. Further columns are ignored.
-    """
-    lengths = _finite(embeddings).groupBy(F.size("vector").alias("length")).count()
-    commonest = lengths.orderBy(F.desc("count"), "length").first()
-    dimensions = commonest.length if commonest else 1
-    usable, count = materialize_counted(_usable(embeddings, dimensions))
-    sample = sample_by_hash(usable, "vec_id", pivot_count, count)
-    pivots = np.unique(_unit(_matrix(sample.toArrow(), dimensions)), axis=0)
-    prefix, shards = min(prefix, len(pivots)), max(1, math.ceil(count / shard_size))
-
-    def post(shard: pa.Table) -> pa.Table:
-        """A file lists ``slots``, which number the shard's vectors by id, and the pivot's ``positions``."""
-        nearest = _nearest_pivots(_matrix(shard.sort_by("vec_id"), dimensions), pivots, prefix).ravel()
-        order = np.argsort(nearest, kind="stable").astype(np.int32)
-        starts, sizes = runs(nearest[order])
-        return pa.table(
-            {
-                "shard": pa.repeat(shard["shard"][0], len(sizes)),
-                "pivot": nearest[order[starts]],
-                "slots": list_column(order // prefix, sizes),
-                "positions": list_column(order % prefix, sizes),
-            }
-        )
-
-    vectors = usable.selectExpr(f"pmod(xxhash64(vec_id), {shards}) AS shard", "*")
-    schema = "shard BIGINT, pivot BIGINT, slots ARRAY<INT>, positions ARRAY<INT>"
-    files = materialize(vectors.groupBy("shard").applyInArrow(post, schema))
-    return PermutationIndex(pivots, prefix, shards, vectors, files)
-
-
-class _Shard:
-    """One shard's vectors and inverted files, in memory."""
-
-    def __init__(self, rows: pa.Table, pivots: np.ndarray, prefix: int):
-        vectors = rows.filter(rows["vec_id"].is_valid()).sort_by("vec_id")
-        files = rows.filter(rows["pivot"].is_valid()).sort_by("pivot")
-        slots, positions = files["slots"].combine_chunks(), files["positions"].combine_chunks()
-        self._pivots, self._prefix = pivots, prefix
-        self._ids, self._vectors = vectors["vec_id"].to_numpy(), _matrix(vectors, pivots.shape[1])
-        self._norms = np.linalg.norm(self._vectors, axis=1)
-        self._slots, self._positions = slots.flatten().to_numpy(), positions.flatten().to_numpy()
-        self._file_sizes = np.zeros(len(pivots), np.int64)
-        self._file_sizes[files["pivot"].to_numpy()] = slots.value_lengths().to_numpy()
-        self._file_starts = offsets_of(self._file_sizes)
-
-    def nearest(self, queries: pa.Table, k: int, rerank_share: float) -> list[dict]:
-        """Each query's ``k`` best in this shard."""
-        vectors = _matrix(queries, self._pivots.shape[1])
-        orders = _nearest_pivots(vectors, self._pivots, self._prefix)
-        last = min(max(math.ceil(rerank_share * len(self._ids)), 20 * k), len(self._ids) - 1)
-        found = []
-        for query_id, vector, order in zip(queries["vec_id"].to_pylist(), vectors, orders, strict=True):
-            distances = self._footrule(order)
-            shortlisted = distances <= np.partition(distances, last)[last]
-            slots = np.flatnonzero(shortlisted & (self._ids != query_id))
-            products = (self._vectors[slots] * vector).sum(axis=1)
-            scores = products / (self._norms[slots] * np.linalg.norm(vector))
-            for best in np.argsort(-scores, kind="stable")[:k]:
-                found.append({"query_id": query_id, "vec_id": self._ids[slots[best]], "score": scores[best]})
-        return found
-
-    def _footrule(self, order: np.ndarray) -> np.ndarray:
-        """The sum, over all pivots, of how far their positions for the query and for each vector differ.
-
-        A pivot outside a prefix stands just behind it. That fixes the distance of two disjoint
-        prefixes, and each pivot in both takes off twice what it gains on the later of its positions.
-        """
-        sizes = self._file_sizes[order]
-        postings = ranges(self._file_starts[order], sizes)
-        later = np.maximum(
-            self._positions[postings], np.repeat(np.arange(self._prefix, dtype=np.int32), sizes)
-        )
-        gains = np.bincount(self._slots[postings], self._prefix - later, len(self._ids))
-        return self._prefix * (self._prefix + 1) - 2 * gains
+    """Index every usable row of ``vec_id`` and ``embedding`` under ``prefix`` of ``pivot_count`` fine pivots.
 
+    The coarse pivots are a sample of one vector in ``shard_size``, and at most ``MAX_COARSE_PIVOTS``. Queries
+    visit as many cells as hold the share ``cell_recall`` of the true neighbours of ``CALIBRATION_QUERIES`` rows.
 
-def _finite(embeddings: DataFrame) -> DataFrame:
-    rows = embeddings.selectExpr(
-        "CAST(vec_id AS BIGINT) AS vec_id", "CAST(embedding AS ARRAY<DOUBLE>) AS vector"
+    A row takes no part if its id is null, or if its vector is null, zero, or holds a null or non-finite
+    number. Vectors of each length are indexed apart. Of rows that share an id, the smallest vector counts.
+    Further columns are ignored, and the index of an empty table finds nothing.
+    """
+    usable, count = materialize_counted(_usable(embeddings))
+    pivots = min(count // shard_size, MAX_COARSE_PIVOTS)
+    sample = sample_by_hash(usable, "vec_id", pivots + CALIBRATION_QUERIES, count).toArrow()
+    coarse = {size: unit(matrix_of(rows)) for size, rows in _by_length(sample[:pivots])}
+    shared = embeddings.sparkSession.sparkContext.broadcast(coarse)
+    placed = materialize(_with_cells(usable, shared, 0.0).selectExpr("* EXCEPT (cells)", "cells[0] AS cell"))
+
+    def post(rows: pa.Table) -> pa.Table:
+        key = {name: rows[name][:1] for name in (*_CELL, "shard")}
+        return pa.table(key | Shard.of(rows, pivot_count, prefix).packed())
+
+    dealt = lookup(placed, materialize(_parts_per_cell(placed, shard_size)), _CELL)
+    groups = dealt.selectExpr("*", "pmod(xxhash64(vec_id), parts) AS shard").groupBy(*_CELL, "shard")
+    fields = ", ".join(f"{name} BINARY" for name in Shard._fields)
+    stored, shards = materialize_counted(
+        groups.applyInArrow(post, f"dimensions INT, cell INT, shard BIGINT, {fields}")
+    )
+    probe_share = _needed_share(placed, sample[pivots:], coarse, cell_recall) if pivots > 1 else 1.0
+    return PermutationIndex(shared, shards, stored, probe_share)
+
+
+def _usable(embeddings: DataFrame) -> DataFrame:
+    return sql(
+        """SELECT vec_id, min(vector) AS vector, size(min(vector)) AS dimensions
+           FROM (SELECT CAST(vec_id AS BIGINT) AS vec_id, CAST(embedding AS ARRAY<DOUBLE>) AS vector FROM $rows)
+           WHERE vec_id IS NOT NULL AND forall(vector, x -> abs(x) < double('infinity'))
+                 AND exists(vector, x -> x != 0)
+           GROUP BY vec_id""",
+        rows=embeddings,
     )
-    finite = "forall(vector, x -> abs(x) < double('infinity'))"
-    return rows.where(f"vec_id IS NOT NULL AND {finite} AND exists(vector, x -> x != 0)")
 
 
-def _usable(embeddings: DataFrame, dimensions: int) -> DataFrame:
-    rows = _finite(embeddings).where(f"size(vector) = {dimensions}")
-    return rows.groupBy("vec_id").agg(F.min("vector").alias("vector"))
+def _by_length(rows: pa.Table) -> Iterator[tuple[int, pa.Table]]:
+    rows = rows.sort_by("dimensions")
+    for start, count in zip(*runs(rows["dimensions"].to_numpy()), strict=True):
+        yield rows["dimensions"][start].as_py(), rows.slice(start, count)
 
 
-def _matrix(rows: pa.Table, dimensions: int) -> np.ndarray:
-    """The vectors, each scaled by a power of two, which changes no cosine and rules out overflow."""
-    vectors = rows["vector"].combine_chunks().flatten().to_numpy().reshape(-1, dimensions)
-    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+def _in_portions(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
+    for batch in batches:
+        for first in range(0, len(batch), _ROWS_AT_ONCE):
+            yield from _by_length(pa.table(batch.slice(first, _ROWS_AT_ONCE)))
 
 
-def _unit(vectors: np.ndarray) -> np.ndarray:
-    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+def _with_cells(vectors: DataFrame, coarse: Broadcast, share: float) -> DataFrame:
+    """Add each vector's nearest ``cells``: that share of them, and at least one.
 
+    Vectors of a length that no coarse pivot has are all in one cell.
+    """
 
-def _nearest_pivots(vectors: np.ndarray, pivots: np.ndarray, prefix: int) -> np.ndarray:
-    """For each vector, the numbers of its ``prefix`` nearest pivots, nearest first."""
-    orders = np.empty((len(vectors), prefix), np.int64)
-    for first in range(0, len(vectors), _VECTORS_AT_ONCE):
-        some = slice(first, first + _VECTORS_AT_ONCE)
-        orders[some] = np.argsort(-(vectors[some] @ pivots.T), axis=1)[:, :prefix]
-    return orders
+    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for size, rows in _in_portions(batches):
+            pivots = coarse.value.get(size, np.ones((1, size)))
+            cells = nearest_pivots(matrix_of(rows), pivots, max(1, math.ceil(round(share * len(pivots), 6))))
+            listed = list_column(cells.ravel(), np.full(len(rows), cells.shape[1]))
+            yield from rows.append_column("cells", listed).to_batches()
+
+    return vectors.mapInArrow(route, "vec_id BIGINT, vector ARRAY<DOUBLE>, dimensions INT, cells ARRAY<INT>")
+
+
+def _parts_per_cell(rows: DataFrame, size: int) -> DataFrame:
+    return sql(f"SELECT dimensions, cell, ceil(count(*) / {size}) AS parts FROM $rows GROUP BY ALL", rows=rows)
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    return sql(
+        """SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank,
+                  * EXCEPT (query_id)
+           FROM $found""",
+        found=found,
+    ).where(f"rank <= {k}")
+
+
+def _needed_share(
+    placed: DataFrame, sample: pa.Table, coarse: Mapping[int, np.ndarray], recall: float
+) -> float:
+    """The share of the cells, nearest first, that holds ``recall`` of a sample's true neighbours."""
+    asked = {size: (rows["vec_id"].to_numpy(), unit(matrix_of(rows))) for size, rows in _by_length(sample)}
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for size, rows in _in_portions(batches):
+            if size in asked:
+                (ids, queries), vectors = asked[size], unit(matrix_of(rows))
+                nearest = nearest_pivots(queries, vectors, CALIBRATION_NEIGHBOURS + 1)
+                found = {name: rows[name].take(nearest.ravel()) for name in ("vec_id", "cell")}
+                scores = np.einsum("qd,qnd->qn", queries, vectors[nearest]).ravel()
+                yield from pa.table({"query_id": ids.repeat(nearest.shape[1]), **found, "score": scores}).to_batches()
+
+    pairs = placed.mapInArrow(compare, "query_id BIGINT, vec_id BIGINT, cell INT, score DOUBLE")
+    neighbours = _best(pairs.where("query_id != vec_id"), CALIBRATION_NEIGHBOURS).toArrow()
+    owners, cells = neighbours["query_id"].to_numpy(), neighbours["cell"].to_numpy()
+    shares = []
+    for size in asked.keys() & coarse.keys():
+        for query_id, vector in zip(*asked[size], strict=True):
+            nearness = coarse[size] @ vector
+            shares += [np.mean(nearness >= nearness[cell]) for cell in cells[owners == query_id]]
+    return float(np.quantile(shares, recall, method="higher")) if shares else 1.0

@@ -43,12 +43,34 @@ def test_among_very_many_equal_vectors_the_smallest_ids_win(embeddings):
 
 
 def test_unusable_vectors_take_no_part(embeddings):
-    odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 1.0, 1.0]]
+    odd = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     usable = [(10, [1e300, 0.0]), (11, [1e-300, 1e-300]), (12, [-1.0, 0.0]), (12, [-1.0, 0.0])]
     given = embeddings([*enumerate(odd), *usable, (None, [1.0, 0.0])])
     found = sorted(build_index(given).search(given.where("vec_id <= 10"), 5).collect())
     assert found == [(10, 1, 11, pytest.approx(0.5**0.5)), (10, 2, 12, -1.0)]
 
 
+def test_vectors_of_each_length_are_searched_among_their_own(embeddings):
+    generator = np.random.default_rng(6)
+    vectors = {n: generator.normal(size=3 if n % 4 == 0 else 4).tolist() for n in range(28)} | {99: [1.0]}
+    given = embeddings(vectors.items())
+    found = build_index(given).search(given, 5).collect()
+    groups = ({n: vector for n, vector in vectors.items() if len(vector) == size} for size in (3, 4))
+    expected = [row[:3] for group in groups for row in models.nearest(group, group, 5)]
+    assert sorted(row[:3] for row in found) == sorted(expected)
+
+
+def test_a_query_visits_few_cells_of_clustered_vectors(embeddings):
+    generator = np.random.default_rng(7)
+    points = generator.normal(size=(60, 24)).repeat(100, axis=0) + 0.3 * generator.normal(size=(6_000, 24))
+    vectors = dict(enumerate(points.tolist()))
+    given = embeddings(vectors.items())
+    index = build_index(given, pivot_count=64, prefix=16, shard_size=100)
+    assert index.probe_share <= 0.1
+    found = {(row.query_id, row.vec_id) for row in index.search(given.where("vec_id % 50 = 0"), 5).collect()}
+    expected = {(row[0], row[2]) for row in models.nearest(vectors, range(0, 6_000, 50), 5)}
+    assert len(found) == len(expected) and len(found & expected) >= 0.95 * len(expected)
+
+
 def test_an_empty_index_finds_nothing(embeddings):
     assert build_index(embeddings([])).search(embeddings([(1, [1.0])]), 5).collect() == []
