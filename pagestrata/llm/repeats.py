@@ -61,6 +61,7 @@ def remove_repeats(
     Null text is empty. Repeats within a document, or between rows with the same id, stay. A row without
     an id takes no part and is returned whole. Further columns are ignored. Anchors that occur about
     ``hot_anchor_count`` times or more are spread over many tasks, which does not change the result.
+    Texts are searched whole, however long, and an empty table gives no rows.
     """
     if not 16 <= min_length <= 500:
         raise ValueError("min_length must be from 16 to 500 bytes")

@@ -71,7 +71,8 @@ def write_token_store(
 
     Ranges of documents are written side by side as shards, and the index is written last. ``path``
     must not hold a store yet. A null or empty text is just the end id. Rows without an id come first,
-    and rows that share one are all stored, in a fixed order. Further columns are ignored.
+    and rows that share one are all stored, in a fixed order. Further columns are ignored. A long text
+    runs on over as many blocks as it needs, and an empty table gives an empty store.
     """
     if layout not in ("bytes", "bits"):
         raise ValueError(f"unknown layout {layout!r}")

@@ -48,7 +48,8 @@ class Archive:
         Among the pages with the same payload of at least ``min_revisit_bytes``, the one with the
         smallest id is a response and the others are revisits of it. Null html is an empty payload, a
         null url leaves out the target, and line breaks in a url are percent-encoded. A repeated row
-        gives the same record again, and a page without an id is always a response.
+        gives the same record again, and a page without an id is always a response. A page of any length is
+        one record, and an empty table adds none.
         """
         bodies = pages.selectExpr("page_id", "url", "CAST(coalesce(html, '') AS BINARY) AS payload")
         self._store_payloads(bodies)

@@ -8,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from pagestrata.llm.queries import archived_pages
 from pagestrata.llm.warc import Archive, read_warc_files, split_records
 
 NOON = datetime(2020, 5, 1, 12, tzinfo=UTC)
@@ -52,6 +53,19 @@ def test_later_copies_of_a_large_payload_are_revisits_and_all_read_back_whole(ar
     assert pq.read_table(f"{archive.path}/payloads").num_rows == len(set(bodies.values()))
 
 
+def test_the_query_revisits_equal_payloads_from_100_bytes_on(spark, tmp_path):
+    bodies = ["x" * 99, "é" * 50, "x" * 101, "é" * 49 + "x", "", None] * 3
+    rows = [(20 - n, "u", html) for n, html in enumerate(bodies)]
+    pages_of(spark, rows).write.parquet(f"{tmp_path}/pages.parquet")
+    firsts, expected = {}, []
+    for page_id, _, html in sorted(rows):
+        body = (html or "").encode()
+        first = firsts.setdefault(body, page_id) if len(body) >= 100 else page_id
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(body), hashlib.sha256(body).hexdigest(), *kind))
+    assert sorted(archived_pages(spark, str(tmp_path)).collect()) == expected
+
+
 def test_exported_files_are_well_formed_and_import_to_the_same_records(spark, archive, tmp_path):
     archive.export(str(tmp_path / "files"))
     assert all(
