@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagestrata.llm.decontamination import drop_contaminated
 from pagestrata.llm.near_duplicates import drop_near_duplicates
-from pagestrata.llm.packing import pack_documents
+from pagestrata.llm.packing import assemble_sequences, pack_documents
 from pagestrata.llm.queries import PACKING_END_ID, read_input, training_labels, vocabulary_path
 from pagestrata.llm.sanitisation import sanitise
 from pagestrata.llm.toxicity import train_toxicity_model
@@ -24,6 +24,10 @@ from pagestrata.scratch import scratch_path, scratch_space
 from pagestrata.session import build_session
 from pagestrata.sqltext import with_columns
 
+# Benchmark items of fewer words, such as "Yes.", are everyday phrases that clean documents hold too.
+MIN_ITEM_WORDS = 4
+PAD_ID = 0
+
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Train the toxicity classifier on these documents, and drop those that it rejects.
@@ -44,12 +48,12 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the benchmark.
+    """Drop the documents that hold a passage of a benchmark item of ``MIN_ITEM_WORDS`` or more.
 
     Null and empty texts match nothing, on either side. Rows that share an id go together, and rows without
     one stay.
     """
-    return drop_contaminated(docs, read_input(spark, sf_dir, "benchmark"))
+    return drop_contaminated(docs, read_input(spark, sf_dir, "benchmark"), min_item_words=MIN_ITEM_WORDS)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -95,12 +99,13 @@ def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFram
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run the pipeline from the command line."""
+    """Run the pipeline from the command line, and also write the assembled ``sequences``."""
     parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
     parser.add_argument("tables", help="folder of documents.parquet, labels.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder that gets one table per stage")
     given = parser.parse_args(arguments)
-    run(build_session(), given.tables, given.output)
+    pieces = run(build_session(), given.tables, given.output)
+    assemble_sequences(pieces, PAD_ID).write.parquet(f"{given.output}/sequences")
 
 
 if __name__ == "__main__":
