@@ -6,8 +6,8 @@ number the words of the texts by that list. Id 0 stands between pieces, and no p
 
 from __future__ import annotations
 
+import hashlib
 import string
-import zlib
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
@@ -37,27 +37,28 @@ _PLAIN = bytes.maketrans(
 class Block(NamedTuple):
     """One block in memory. Each word of the ``vocabulary`` is followed by a space."""
 
+    number: int
     lang: str
     vocabulary: bytes
     ids: np.ndarray
 
     def words(self) -> pa.Array:
         """The vocabulary, by id."""
-        return _split(self.vocabulary).cast(pa.large_string())
+        return _split(self.vocabulary).cast(pa.string())
 
-    def word_hashes(self) -> np.ndarray:
-        """A hash of the language and each word, by id, that is the same in every block."""
+    def word_hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """Two independent hashes of the language and each word, by id. They are the same in every block."""
         data = np.frombuffer(self.vocabulary, np.uint8)
         lengths = np.diff(np.flatnonzero(data == ord(" ")), prepend=-1)
-        terms = mix(ranges(0, lengths) << 8 | data)
-        sums = np.add.reduceat(terms, np.cumsum(lengths) - lengths)
-        return mix(sums + np.uint64(zlib.crc32(self.lang.encode())))
+        salts = np.frombuffer(hashlib.blake2b(self.lang.encode(), digest_size=16).digest(), np.uint64)
+        terms, starts = mix(ranges(0, lengths) << 8 | data), np.cumsum(lengths) - lengths
+        return mix(np.add.reduceat(terms, starts) + salts[0]), mix(np.add.reduceat(terms**2, starts) + salts[1])
 
 
 def write_blocks(documents: DataFrame, shards: int) -> DataFrame:
     """Split the documents into words once, and store them by ``shard``, each a fair sample of the corpus.
 
-    A block's row also has its ``lang`` and its number of ``words``.
+    A row has the fields of :class:`Block`, and its number of ``words``.
     """
     lang = "CAST(lang AS STRING)" if "lang" in documents.columns else "NULL"
     texts = documents.selectExpr(
@@ -68,16 +69,18 @@ def write_blocks(documents: DataFrame, shards: int) -> DataFrame:
     spark = documents.sparkSession
     path = scratch_path(spark, "blocks")
     blocks = spread(texts, documents).mapInArrow(_encode, _SCHEMA)
+    blocks = blocks.selectExpr("monotonically_increasing_id() AS number", "*")
     options = {"parquet.enable.dictionary": "false", "parquet.page.size.row.check.min": "1"}
     blocks.write.options(**options).parquet(path, partitionBy="shard", compression="zstd")
-    return spark.read.schema(_SCHEMA).parquet(path)
+    return spark.read.schema(blocks.schema).parquet(path)
 
 
 def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
     """The blocks in some rows of :func:`write_blocks`."""
     for batch in batches:
-        for lang, vocabulary, ids in zip(batch["lang"], batch["vocabulary"], batch["ids"], strict=True):
-            yield Block(lang.as_py(), vocabulary.as_py(), np.frombuffer(ids.as_py(), np.int32))
+        for row in range(len(batch)):
+            stored = Block(*(batch[name][row].as_py() for name in Block._fields))
+            yield stored._replace(ids=np.frombuffer(stored.ids, np.int32))
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -7,16 +7,16 @@ first and without its last word have both reached the threshold, so one scan cou
 A phrase is counted for exactly one full cycle from then on, and its counter is dropped if it stayed rare.
 
 Candidates are never listed, which for pairs would mean all pairs of frequent words. A scan tells from a
-:class:`Schedule` which of the phrases that it meets are active. Counters are 64-bit keys with counts, summed
-inside each task and then in buckets of bounded size, so no phrase or language can be hot. A last scan spells
-out the frequent keys and checks their counts on the words themselves.
+:class:`Schedule` which of the phrases that it meets are active. A counter names its phrase by a
+fingerprint of 87 bits. Counters are summed inside each task and then in buckets of bounded size, so no phrase
+or language can be hot. A frequent one remembers a block that holds its phrase, where a last scan spells it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sized
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple, TypeVar
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,25 +24,24 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from pagestrata.llm.arrays import GOLDEN, mix, runs
-from pagestrata.llm.blocks import BLOCKS, BlockFormat, Records, bucket_count, pick
+from pagestrata.llm.arrays import GOLDEN, list_column, mix, ranges, runs
+from pagestrata.llm.blocks import BLOCKS, BlockFormat, Records, bucket_count, joined, pick
 from pagestrata.llm.phrase_blocks import Block, read_blocks, write_blocks
 from pagestrata.operators.joins import lookup
 from pagestrata.scratch import LoopTable, materialize, materialize_measured
 from pagestrata.sqltext import empty_frame, sql
 
-Part = TypeVar("Part", bound=Sized)
-
 _COUNTERS_PER_BUCKET = 1 << 21
-_KEYS_AT_ONCE = 1 << 21
-_SPELLINGS_AT_ONCE = 1 << 19
-# A counter's key is its phrase's hash. Its low byte is the step after which the phrase was activated, and the
-# bit above tells that the phrase has the greatest length, so that it activates nothing itself.
+_KEYS_AT_ONCE = 1 << 20
+# The fingerprint lies in ``key`` and ``check``. The key's low byte is the step after which the phrase was
+# activated, and the bit above tells that it has the greatest length, so that it activates nothing itself.
+_COUNTER = {"key": np.uint64, "check": np.uint32, "count": np.int64, "witness": np.int64}
 _SINCE, _IS_LONGEST, _HASH_SHIFT = np.uint64(0xFF), np.uint64(0x100), 9
 _NEVER = 255
 _TALLY = pa.schema(
-    {"bucket": pa.int64(), "block": pa.binary(), "key": pa.int64(), "count": pa.int64(), "until": pa.int64()}
+    {"block": pa.binary()} | dict.fromkeys(("bucket", "key", "check", "count", "tag", "until"), pa.int64())
 )
 
 
@@ -121,7 +120,7 @@ class Schedule:
 
 
 def count_phrases(documents: DataFrame, counting: Counting = Counting()) -> PhraseCounts:
-    """The exact counts, per language, of the frequent words and phrases of ``doc_id``, ``text`` and ``lang``.
+    """The counts, per language, of the frequent words and phrases of ``doc_id``, ``text`` and ``lang``.
 
     A-Z is lower-cased, ``.,;:!?`` and line breaks end a piece, and spaces and tabs part its words. A phrase
     is a run of words within a piece, joined by spaces; overlapping occurrences count.
@@ -132,7 +131,7 @@ def count_phrases(documents: DataFrame, counting: Counting = Counting()) -> Phra
         sql("SELECT lang, sum(words) AS n FROM $blocks GROUP BY lang", blocks=blocks), words="sum(n)"
     )
     buckets = bucket_count(found["words"] or 0, _COUNTERS_PER_BUCKET)
-    counters = BlockFormat({"key": np.uint64, "count": np.int64}, buckets)
+    counters = BlockFormat(_COUNTER, buckets)
     schedule, state, carried = Schedule.blank(counting.schedule_bits), LoopTable(), empty_frame(spark, BLOCKS)
 
     step, last_step = 0, counting.shards
@@ -143,17 +142,19 @@ def count_phrases(documents: DataFrame, counting: Counting = Counting()) -> Phra
         tallied, found = state.advance(scan.tally(counted.union(carried)), until="max(until)")
         scan.schedule.destroy()
         carried = tallied.where("block IS NOT NULL").select("bucket", "block")
-        frequent = tallied.where("key IS NOT NULL").select("key", "count")
+        frequent = tallied.where("key IS NOT NULL")
         schedule.mark(frequent, step)
         last_step = max(last_step, found["until"] or 0)
 
     scan = _Scan(counting, counters, spark.sparkContext.broadcast(schedule.packed()), step)
-    spelt = sql(
-        f"""SELECT key, lang, phrase, words, sum(found) AS count FROM $spelt
-            GROUP BY key, lang, phrase, words HAVING sum(found) >= {counting.min_count}""",
-        spelt=blocks.mapInArrow(scan.spell, "key BIGINT, lang STRING, phrase STRING, words INT, found BIGINT"),
+    witnesses = Schedule.blank(counting.schedule_bits)
+    witnesses.mark(frequent.selectExpr("tag AS key"), step)
+    shared = spark.sparkContext.broadcast(witnesses.packed())
+    spellings = blocks.mapInArrow(
+        lambda batches: scan.spell(batches, shared), "key BIGINT, check BIGINT, lang STRING, phrase STRING, words INT"
     )
-    return PhraseCounts(materialize(lookup(spelt, frequent, ["key"], "semi").drop("key")), totals, step)
+    spelt = lookup(frequent, spellings.distinct(), ["key", "check"], "inner")
+    return PhraseCounts(materialize(spelt.select("lang", "phrase", "words", "count")), totals, step)
 
 
 class _Occurrences(NamedTuple):
@@ -162,6 +163,7 @@ class _Occurrences(NamedTuple):
     words: int
     places: np.ndarray
     keys: np.ndarray
+    checks: np.ndarray
     is_frequent: np.ndarray
 
 
@@ -177,45 +179,62 @@ class _Scan:
     def count(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Count the phrases, of any length, that are in their cycle."""
         schedule = Schedule.received(self.schedule)
-        active = (
-            found.keys[self._cycle_ends(found.keys) >= self.step]
-            for block in read_blocks(batches)
-            for found in self._activated(block, schedule)
-        )
-        for portion in _portions(active, _KEYS_AT_ONCE):
-            keys = np.sort(np.concatenate(portion))
-            starts, counts = runs(keys)
-            yield self._pack({"key": keys[starts], "count": counts})
+        counters = (found for block in read_blocks(batches) for found in self._count_block(block, schedule))
+        return (self._pack(_summed(portion)) for portion in _portions(counters))
 
     def tally(self, counted: DataFrame) -> DataFrame:
         """Add up packed counters.
 
         Rows with a ``block`` carry the counters that are frequent or still in their cycle. The others name
-        each frequent ``key``, its ``count``, and the step ``until`` which it keeps the scans going.
+        each frequent one, the ``tag`` of its witness, and the step ``until`` which it keeps the scans going.
         """
-        schema = f"{BLOCKS}, key BIGINT, count BIGINT, until BIGINT"
-        return self.counters.grouped(counted).applyInArrow(lambda rows: self._tally_bucket(rows), schema)
-
-    def spell(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Count the frequent phrases by their words, which tells apart any that share a key."""
-        schedule, names = Schedule.received(self.schedule), ["key", "lang", "phrase", "words"]
-        spelt = (table for block in read_blocks(batches) for table in self._spell_block(block, schedule))
-        for portion in _portions(spelt, _SPELLINGS_AT_ONCE):
-            sums = pa.concat_tables(portion).group_by(names, use_threads=False).aggregate([("found", "sum")])
-            yield from sums.select([*names, "found_sum"]).rename_columns([*names, "found"]).to_batches()
+        buckets = self.counters.grouped(counted)
+        return buckets.applyInArrow(lambda rows: self._tally_bucket(rows), from_arrow_schema(_TALLY))
+
+    def spell(self, batches: Iterator[pa.RecordBatch], witnesses: Broadcast) -> Iterator[pa.RecordBatch]:
+        """The words of the frequent phrases, from the blocks whose tags for them are among ``witnesses``."""
+        schedule, tagged = Schedule.received(self.schedule), Schedule.received(witnesses)
+        for block in read_blocks(batches):
+            vocabulary = block.words()
+            for words, places, keys, checks, is_frequent in self._activated(block, schedule):
+                own = np.flatnonzero(is_frequent)
+                own = own[tagged.reached(_tags(keys[own], block.number)) < _NEVER]
+                order, starts = _by_fingerprint(keys[own], checks[own])
+                own, sizes = own[order[starts]], np.full(len(starts), words)
+                spelt = list_column(vocabulary.take(block.ids[ranges(places[own], sizes)]), sizes)
+                yield pa.record_batch(
+                    {
+                        "key": keys[own].view(np.int64),
+                        "check": checks[own].astype(np.int64),
+                        "lang": pa.repeat(block.lang, len(own)),
+                        "phrase": pc.binary_join(spelt, " "),
+                        "words": sizes.astype(np.int32),
+                    }
+                )
+
+    def _count_block(self, block: Block, schedule: Schedule) -> Iterator[Records]:
+        for found in self._activated(block, schedule):
+            active = np.flatnonzero(self._cycle_ends(found.keys) >= self.step)
+            order, starts = _by_fingerprint(found.keys[active], found.checks[active])
+            yield pick({"key": found.keys, "check": found.checks}, active[order[starts]]) | {
+                "count": np.diff(starts, append=len(active)),
+                "witness": np.full(len(starts), block.number),
+            }
 
     def _activated(self, block: Block, schedule: Schedule) -> Iterator[_Occurrences]:
         """Length by length. Two frequent phrases at adjacent places make an activated one, a word longer."""
-        places, word_keys = np.flatnonzero(block.ids), self._keys(block.word_hashes(), np.uint8(0), 1)
-        keys, reached = (column[block.ids[places]] for column in (word_keys, schedule.reached(word_keys)))
-        yield _Occurrences(1, places, keys, reached < _NEVER)
+        (hashes, checks), places = block.word_hashes(), np.flatnonzero(block.ids)
+        keys, ids = self._keys(hashes, np.uint8(0), 1), block.ids[places]
+        keys, checks, reached = keys[ids], checks.astype(np.uint32)[ids], schedule.reached(keys)[ids]
+        yield _Occurrences(1, places, keys, checks, reached < _NEVER)
         for words in range(2, self.counting.max_words + 1):
             since = np.maximum(reached[:-1], reached[1:])
             heads = np.flatnonzero((since < _NEVER) & (np.diff(places) == 1))
-            places = places[heads]
-            keys = self._keys(mix(keys[heads] * GOLDEN + mix(keys[heads + 1])), since[heads], words)
+            places, tails = places[heads], heads + 1
+            keys = self._keys(mix(keys[heads] * GOLDEN + mix(keys[tails])), since[heads], words)
+            checks = (checks[heads] * GOLDEN.astype(np.uint32)) ^ checks[tails]
             reached = schedule.reached(keys)
-            yield _Occurrences(words, places, keys, reached < _NEVER)
+            yield _Occurrences(words, places, keys, checks, reached < _NEVER)
 
     def _keys(self, hashes: np.ndarray, since: np.ndarray, words: int) -> np.ndarray:
         keys = hashes & ~(_SINCE | _IS_LONGEST) | since
@@ -228,51 +247,57 @@ class _Scan:
         return self.counters.pack(counters, counters["key"] // np.uint64(2**64 // self.counters.buckets + 1))
 
     def _tally_bucket(self, rows: pa.Table) -> pa.Table:
-        parts = self.counters.unpack(rows)
-        order = np.argsort(parts["key"], kind="stable")
-        starts = runs(parts["key"][order])[0]
-        sums = {"key": parts["key"][order[starts]], "count": np.add.reduceat(parts["count"][order], starts)}
+        sums = _summed(self.counters.unpack(rows))
         is_frequent = sums["count"] >= self.counting.min_count
+        # A rare counter need not carry a witness: the step that makes it frequent will bring one.
+        sums["witness"] *= is_frequent
         carried = self._pack(pick(sums, is_frequent | (self._cycle_ends(sums["key"]) > self.step)))
-        keys, counts = pick(sums, is_frequent).values()
+        keys, checks, counts, witnesses = pick(sums, is_frequent).values()
         reached = Schedule.received(self.schedule).reached(keys).astype(np.int64).clip(max=self.step)
-        until = np.where(keys & _IS_LONGEST, self._cycle_ends(keys), reached + self.counting.shards)
-        frequent = pa.table({"key": keys.view(np.int64), "count": counts, "until": until})
-        tables = [_TALLY.empty_table(), pa.table(carried), frequent]
+        frequent = {
+            "key": keys.view(np.int64),
+            "check": checks.astype(np.int64),
+            "count": counts,
+            "tag": _tags(keys, witnesses).view(np.int64),
+            "until": np.where(keys & _IS_LONGEST, self._cycle_ends(keys), reached + self.counting.shards),
+        }
+        tables = [_TALLY.empty_table(), pa.table(carried), pa.table(frequent)]
         return pa.concat_tables(tables, promote_options="default")
 
-    def _spell_block(self, block: Block, schedule: Schedule) -> Iterator[pa.Table]:
-        vocabulary, space = block.words(), pa.scalar(" ", pa.large_string())
-        # For each place, the number among ``phrases`` of the last length's phrase that starts there.
-        numbers, phrases = np.zeros(len(block.ids), np.int64), None
-        for words, places, keys, is_frequent in self._activated(block, schedule):
-            places, keys = places[is_frequent], keys[is_frequent]
-            encoded = pa.array(numbers[places] << 32 | block.ids[places + words - 1]).dictionary_encode()
-            pairs, own = encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
-            last_words, own_keys = vocabulary.take(pairs & 0xFFFFFFFF), np.empty(len(pairs), np.int64)
-            numbers[places], own_keys[own] = own, keys.view(np.int64)
-            if words > 1:
-                last_words = pc.binary_join_element_wise(phrases.take(pairs >> 32), last_words, space)
-            phrases = last_words
-            yield pa.table(
-                {
-                    "key": own_keys,
-                    "lang": pa.repeat(block.lang, len(pairs)),
-                    "phrase": phrases.cast(pa.string()),
-                    "words": np.full(len(pairs), words, np.int32),
-                    "found": np.bincount(own, minlength=len(pairs)),
-                }
-            )
-
-
-def _portions(parts: Iterable[Part], size: int) -> Iterator[list[Part]]:
-    """Consecutive parts, until their lengths add up to ``size``. No portion is empty."""
+
+def _tags(keys: np.ndarray, blocks: np.ndarray | int) -> np.ndarray:
+    """A key for each pair of a phrase and a block."""
+    return mix(mix(keys) + np.asarray(blocks, np.uint64)) & ~_SINCE
+
+
+def _by_fingerprint(keys: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of the fingerprints, and where in it each distinct one starts. Keys alone nearly always do."""
+    order = np.argsort(keys)
+    starts = runs(keys[order], checks[order])[0]
+    if not np.diff(keys[order[starts]]).all():
+        order = np.lexsort((checks, keys))
+        starts = runs(keys[order], checks[order])[0]
+    return order, starts
+
+
+def _summed(counters: Records) -> Records:
+    order, starts = _by_fingerprint(counters["key"], counters["check"])
+    return {
+        "key": counters["key"][order[starts]],
+        "check": counters["check"][order[starts]],
+        "count": np.add.reduceat(counters["count"][order], starts),
+        "witness": np.maximum.reduceat(counters["witness"][order], starts),
+    }
+
+
+def _portions(parts: Iterable[Records]) -> Iterator[Records]:
+    """The counters, about ``_KEYS_AT_ONCE`` at a time."""
     portion, held = [], 0
     for part in parts:
         portion.append(part)
-        held += len(part)
-        if held >= size:
-            yield portion
+        held += len(part["key"])
+        if held >= _KEYS_AT_ONCE:
+            yield joined(*portion)
             portion, held = [], 0
     if held:
-        yield portion
+        yield joined(*portion)

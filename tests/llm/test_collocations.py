@@ -4,9 +4,10 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
-from pagestrata.llm import queries
+from pagestrata.llm import phrase_counts, queries
 from pagestrata.llm.collocations import mine_collocations, score_phrases
 from pagestrata.llm.phrase_counts import Counting, PhraseCounts, count_phrases
 from tests.expectations import assert_same_rows, rows_of
@@ -77,6 +78,12 @@ def test_counts_are_exact_however_crowded_the_schedule(frame, rows, shards, bits
     assert len(phrases) == len(expected) and found.steps <= 5 * shards
 
 
+def test_phrases_that_share_a_key_are_told_apart_by_their_check():
+    columns = {"key": [7, 7, 3, 7, 7], "check": [1, 2, 1, 1, 2], "count": [1, 10, 5, 2, 20], "witness": range(5)}
+    sums = phrase_counts._summed({name: np.array(values) for name, values in columns.items()})
+    assert list(zip(*sums.values(), strict=True)) == [(3, 1, 5, 2), (7, 1, 3, 3), (7, 2, 30, 4)]
+
+
 def test_lengths_are_interleaved_within_a_cycle(frame):
     found = count_phrases(frame([(n, "v w x y z", "en") for n in range(200)]), Counting(5, schedule_bits=16))
     assert found.steps == 4 + 4
