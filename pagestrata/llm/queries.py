@@ -77,10 +77,14 @@ def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def url_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Whether each page's address is allowed or blocked, and by which rule if any."""
+def url_verdicts(spark: SparkSession, sf_dir: str, examples: DataFrame | None = None) -> DataFrame:
+    """Whether each page's address is allowed or blocked, and by which rule if any.
+
+    The model learns from ``examples`` of ``url`` and ``blocked``, by default from the starter table.
+    """
+    model = train_url_model(starter_examples(spark) if examples is None else examples)
     pages = read_input(spark, sf_dir, "pages").select("page_id", "url")
-    return judge_urls(pages, train_url_model(starter_examples(spark)), URL_RULES).drop("url")
+    return judge_urls(pages, model, URL_RULES).drop("url")
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -2,54 +2,92 @@
 
 from __future__ import annotations
 
+import string
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pagestrata.sqltext import quote_all
 
-# Words from the addresses of gambling, pharmacy, adult, spam, advertising, fraud and piracy sites.
-_BLOCKED_TOPICS = """
-    casino poker bets betting slots jackpot roulette lottery pills viagra cialis steroids adult porn xxx
-    escort nudes spam linkfarm clickbait ads adserver track tracker popunder payday replica phishing
-    warez keygen torrent
-""".split()
+# Per kind of unwanted site: words that give it away alone, words that do so only in bad company, and that
+# company. The kinds are gambling, pharmacies, adult content, advertising, fraud and piracy.
+_UNWANTED = (
+    ("casino poker jackpot roulette betting blackjack", "slots bets lottery spins", "lucky bonus vegas win"),
+    ("viagra cialis steroids tramadol", "pills meds pharmacy", "cheap buy discount norx"),
+    ("porn xxx nudes camgirls hentai", "adult escort sex", "hot naughty erotic horny"),
+    ("adserver popunder clickbait linkfarm backlinks", "ads tracker spam", "click popup banner affiliate"),
+    ("phishing payday ponzi", "replica loans prize", "fake instant claim cash"),
+    ("warez keygen nulled", "torrent crack serials", "pirate ripped unlocked"),
+)
+_UNWANTED_AS_WHOLE_NAME = "slots bets pills adult escort".split()
 # Words from the addresses of ordinary sites.
-_ALLOWED_TOPICS = """
+_ORDINARY = """
     news journal herald weather wiki library archive museum history science physics biology university
     school courses docs manual developer software forum answers recipes garden travel maps music theatre
     books poetry health clinic council government court statistics research nature energy transport
     photos design language dictionary football chess family community foundation institute engineering
-    farming market review magazine radio heritage education nation weekly mathematics hiking
+    farming market review magazine radio heritage education nation weekly mathematics hiking issues parcel
+""".split()
+# Harmless words that hold, or nearly hold, an unwanted one.
+_LOOKALIKES = """
+    downloads threads salads nomads spreadsheet soundtrack racetrack backtrack diabetes sherbets tibetan
+    spillway caterpillar pillow timeslots essex middlesex sextant specialist socialist asteroids torrential
+    firecracker popcorn cassino spokesman jackson setting adulthood replication comedies hotel window
 """.split()
-# The other parts of an address, which both kinds of site use alike.
-_SUBDOMAINS = ("", "www.", "m.", "blog.", "shop.", "en.")
-_QUALIFIERS = ("", "", "", "my", "the", "best-", "daily-", "free-", "top-", "online-")
-_ENDINGS = ("", "", "", "24", "hub", "-world", "-net", "-club", "-now")
-_DOMAINS = ("example.com", "example.net", "example.org", "test", "example")
+# Most sites have a name that means nothing. Such names are coined from these beginnings and vowels.
+_ONSETS = ("", *"b ch d f g h k l m n nd p r s sh st t th tr v w z".split())
+_VOWELS = tuple("a e i o u er on ea ing".split())
+_COINED_NAMES = 900
+# The other parts of an address, which all sites use alike.
+_SUBDOMAINS = ("", "", "www.", "www.", "m.", "blog.", "shop.", "en.")
+_QUALIFIERS = ("", "", "", "", "", "my-", "the-", "best-", "daily-", "free-", "top-", "online-")
+_ENDINGS = ("", "", "", "", "", "24", "hub", "-world", "-net", "-club", "-now")
+_DOMAINS = ("com", "org", "net", "info", "de", "fr", "co.uk", "example.com")
 _FOLDERS = ("", "en/", "de/", "es/", "fr/", "page/", "2020/05/")
 _SUFFIXES = ("", "/", ".html", ".php")
-_URLS_PER_TOPIC = 40
+_URLS_PER_WORD, _URLS_PER_PAIR = 24, 3
 
 
 def starter_examples(spark: SparkSession) -> DataFrame:
-    """Rows of ``url`` and ``blocked``. The addresses are invented, under reserved domains."""
-    # Most sites have a name that means nothing. Scrambled words stand in for those.
-    coined = [word[1::2] + word[::2] for word in _ALLOWED_TOPICS]
-    topics = [*_BLOCKED_TOPICS, *_ALLOWED_TOPICS, *coined]
-    # One address in four has a neutral host and names its topic in the path.
-    site = f"IF(n % 4 = 0, {_any_of(('pages', 'sites', 'host', 'web'))}, topic)"
-    page = "concat(IF(n % 4 = 0, concat(topic, '-'), ''), pmod(hash(topic, n), 10000))"
+    """Rows of ``url`` and ``blocked``, with the ``topic`` that the address names.
+
+    The addresses are invented and say nothing about any real site. A word that is unwanted only in bad company
+    also occurs beside ordinary ones, and is allowed there, so that the model cannot get by as a word list.
+    """
+    sure, doubtful, paired = [], [], []
+    for alone, in_company, company in ((words.split() for words in kind) for kind in _UNWANTED):
+        sure, doubtful = sure + alone, doubtful + in_company + company
+        paired += [f"{first} {second}" for first in company for second in alone + in_company]
+    excused = [f"{_ORDINARY[n % len(_ORDINARY)]} {word}" for n, word in enumerate(doubtful * 4)]
+    excused += [" ".join(reversed(pair.split())) for pair in excused]
+    syllables = ", ".join(f"{_any_of(_ONSETS, f'id, {n}')}, {_any_of(_VOWELS, f'id, {n}')}" for n in range(3))
+    groups = (
+        (sure, True, _URLS_PER_WORD),
+        (_UNWANTED_AS_WHOLE_NAME, True, _URLS_PER_WORD),
+        (paired, True, 2 * _URLS_PER_PAIR),
+        (_ORDINARY + _LOOKALIKES, False, _URLS_PER_WORD // 2),
+        (excused, False, _URLS_PER_PAIR),
+    )
+    topics = [f"SELECT explode(array({quote_all(names)})), {blocked}, {urls}" for names, blocked, urls in groups]
+    # Every other coined name merely ends like a doubtful word.
+    tails = [word for _, in_company, _ in _UNWANTED for word in in_company.split()]
+    letter = _any_of(string.ascii_lowercase, "id")
+    coined = f"IF(id % 2 = 0, concat({syllables}), concat({letter}, {_any_of(tails, 'id')}))"
+    topics.append(f"SELECT {coined}, false, 2 FROM range(0, {_COINED_NAMES}, 1, 1)")
+    # One address in four has a neutral host and names its topic in the path, and one has no path.
+    name = f"replace(topic, ' ', {_any_of(('', '-'))})"
+    site = f"IF(form = 0, {_any_of(('pages', 'sites', 'host', 'web'))}, {name})"
+    page = f"concat(IF(form = 0, concat({name}, {_any_of('-/')}), ''), pmod(hash(topic, n), 10000))"
+    path = f"IF(form = 1, '', concat({_any_of(_FOLDERS)}, {page}, {_any_of(_SUFFIXES)}))"
     return spark.sql(
-        f"""SELECT concat('https://', {_any_of(_SUBDOMAINS)},
-                          {_any_of(_QUALIFIERS)}, {site}, {_any_of(_ENDINGS)}, '.', {_any_of(_DOMAINS)},
-                          '/', {_any_of(_FOLDERS)}, {page}, {_any_of(_SUFFIXES)}) AS url,
-                   topic IN ({quote_all(_BLOCKED_TOPICS)}) AS blocked
-            FROM (SELECT explode(array({quote_all(topics)})) AS topic)
-            LATERAL VIEW explode(sequence(1, {_URLS_PER_TOPIC})) AS n"""
+        f"""SELECT concat('https://', {_any_of(_SUBDOMAINS)}, {_any_of(_QUALIFIERS)}, {site},
+                          {_any_of(_ENDINGS)}, '.', {_any_of(_DOMAINS)}, '/', {path}) AS url, blocked, topic
+            FROM (SELECT *, pmod(hash(n, topic), 4) AS form
+                  FROM ({" UNION ALL ".join(topics)}) AS topics(topic, blocked, urls)
+                  LATERAL VIEW explode(sequence(1, urls)) AS n)"""
     )
 
 
-def _any_of(choices: Sequence[str]) -> str:
+def _any_of(choices: Sequence[str], seed: str = "topic, n") -> str:
     options = f"array({quote_all(choices)})"
-    return f"{options}[pmod(hash(topic, n, {options}), {len(choices)})]"
+    return f"{options}[pmod(hash({seed}, {options}), {len(choices)})]"

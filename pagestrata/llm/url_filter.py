@@ -19,7 +19,7 @@ from pagestrata.llm.optimise import minimise
 from pagestrata.scratch import materialize_counted
 from pagestrata.sqltext import let, quote, sql, struct, with_columns
 
-NGRAM_SIZES = (3, 4, 5)
+NGRAM_SIZES = (3, 4, 5, 6)
 DIMENSIONS = 1 << 14
 
 _EXAMPLES_PER_TASK = 20_000
@@ -41,7 +41,7 @@ class UrlModel:
 
 
 def train_url_model(
-    examples: DataFrame, dimensions: int = DIMENSIONS, ridge: float = 1e-6, passes: int = 20
+    examples: DataFrame, dimensions: int = DIMENSIONS, ridge: float = 1e-6, passes: int = 40
 ) -> UrlModel:
     """Fit the model to all rows of ``url`` and boolean ``blocked``; rows without a label are skipped.
 
@@ -68,7 +68,7 @@ def train_url_model(
         # Every example has the bias feature once, so its row holds the total loss.
         return losses[-1] / count + ridge / 2 * (weights @ weights), slopes / count + ridge * weights
 
-    return UrlModel(minimise(objective, dimensions + 1, passes, 1e-3) if count else np.zeros(dimensions + 1))
+    return UrlModel(minimise(objective, dimensions + 1, passes, 1e-4) if count else np.zeros(dimensions + 1))
 
 
 def judge_urls(
@@ -78,7 +78,8 @@ def judge_urls(
 
     The longest rule that fits decides, the first listed on a tie. Without one, a score above
     ``threshold`` blocks. The host follows the first ``://`` and has A to Z lower-cased; the path leaves
-    out query and fragment. Both are empty for a null URL or one without ``://``.
+    out query and fragment. Both are empty for a null URL or one without ``://``. A URL is read whole, however
+    long, every row is judged on its own, and an empty table gives no rows.
     """
     fitting = " ".join(
         f"WHEN endswith(concat('.', host), {quote('.' + rule.host)}) "
@@ -102,7 +103,10 @@ def _with_parts(rows: DataFrame) -> DataFrame:
 
 
 def _features(dimensions: int) -> str:
-    """The distinct hashed n-grams of ``host`` and ``path``, followed by the bias feature."""
+    """The distinct hashed n-grams of ``host`` and ``path``, followed by the bias feature.
+
+    All separators read as dots, so that an n-gram can tell a whole word from the end of another.
+    """
     parts = []
     for column in ("host", "path"):
         grams = []
@@ -110,9 +114,8 @@ def _features(dimensions: int) -> str:
             letters = ", ".join(f"letters[first + {step}]" for step in range(size))
             feature = f"pmod(hash('{column}', {letters}), {dimensions})"
             grams.append(f"transform(slice(letters, {size}, size(letters)), (last, first) -> {feature})")
-        parts.append(
-            let("letters", f"split(concat('.', lower({column}), '.'), '')", f"concat({', '.join(grams)})")
-        )
+        dotted = f"concat('.', translate(lower({column}), '-_/', '...'), '.')"
+        parts.append(let("letters", f"split({dotted}, '')", f"concat({', '.join(grams)})"))
     return f"array_distinct(concat({', '.join(parts)}, array({dimensions})))"
 
 

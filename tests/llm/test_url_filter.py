@@ -41,7 +41,7 @@ def test_the_longest_fitting_rule_decides_and_the_model_the_rest(urls):
 
 
 def test_the_model_is_accurate_on_held_out_and_unseen_addresses(spark, urls):
-    examples, held_out = starter_examples(spark), "pmod(hash(url), 4) = 0"
+    examples, held_out = starter_examples(spark), "pmod(hash(parse_url(url, 'HOST')), 4) = 0"
     model = train_url_model(examples.where(f"NOT {held_out}"))
     judged = judge_urls(examples.where(held_out), model)
     accuracy = dict(
@@ -56,6 +56,39 @@ def test_the_model_is_accurate_on_held_out_and_unseen_addresses(spark, urls):
     ]
 
 
+def test_the_starter_model_allows_harmless_names_that_hold_an_unwanted_word(spark, urls):
+    examples = starter_examples(spark)
+    model = train_url_model(examples)
+    harmless = ("roads", "trackandfield", "oilspills", "alphabets", "ththing")
+    assert examples.where(f"url RLIKE '{'|'.join(harmless)}|bugs'").isEmpty()
+    lookalikes = urls(*(f"https://www.{name}.invalid" for name in harmless), "https://bugs.example.org/tracker/12")
+    assert {row.verdict for row in judge_urls(lookalikes, model).collect()} == {"allow"}
+
+
+def test_scores_and_fit_match_a_plain_logistic_regression(spark, prose):
+    parts = [{"host": f"{prose.text(1)}{'zz' * (n % 2)}.test", "path": f"/{prose.text(1)}"} for n in range(60)]
+    grams = [
+        (n, column, list(f".{text}.".replace("/", ".")[at : at + size]))
+        for n, own in enumerate(parts)
+        for column, text in own.items()
+        for size in (3, 4, 5, 6)
+        for at in range(len(text) + 3 - size)
+    ]
+    hashed = spark.createDataFrame(grams, ["n", "part", "gram"]).selectExpr("n", "pmod(hash(part, gram), 256)")
+    features, labels = np.zeros((60, 257)), np.arange(60) % 2
+    features[tuple(np.transpose(hashed.collect()))] = features[:, 256] = 1
+    features /= np.linalg.norm(features, axis=1, keepdims=True)
+    weights = np.zeros(257)
+    for _ in range(5_000):
+        weights -= features.T @ (1 / (1 + np.exp(-features @ weights)) - labels) / 60 + 0.01 * weights
+
+    rows = [(n, "https://{host}{path}".format(**own), n % 2 == 1) for n, own in enumerate(parts)]
+    examples = spark.createDataFrame(rows, ["n", "url", "blocked"])
+    scores = [row.block_score for row in sorted(judge_urls(examples, UrlModel(weights)).collect())]
+    assert scores == pytest.approx(1 / (1 + np.exp(-features @ weights)))
+    assert train_url_model(examples, 256, ridge=0.01).weights == pytest.approx(weights, abs=0.03)
+
+
 def test_without_labels_nothing_is_blocked(spark, urls):
     model = train_url_model(spark.createDataFrame([("http://a.test/", None)], "url STRING, blocked BOOLEAN"))
     assert judge_urls(urls("http://a.test/"), model).select("verdict", "block_score").collect() == [
