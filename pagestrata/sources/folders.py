@@ -1,4 +1,4 @@
-"""Listing and reading single files inside tasks.
+"""Listing, reading and writing single files inside tasks.
 
 Spark has no writer that names files and its readers skip empty ones, so tasks reach such files through
 Arrow's file systems. The folder must be one that every executor can reach.
@@ -6,15 +6,32 @@ Arrow's file systems. The folder must be one that every executor can reach.
 
 from __future__ import annotations
 
+import os
 import posixpath
-from collections.abc import Iterator
+import shutil
+import sys
+import uuid
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, batched
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from pagestrata.scratch import materialize_measured
 from pagestrata.sources.files import FileSystem
+from pagestrata.sqltext import quote, union_all
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+NAMES_PER_BATCH = 10_000
+
+_ENTRY = pa.schema(
+    {"path": pa.string(), "is_folder": pa.bool_(), "size": pa.int64(), "modified": pa.timestamp("us", "UTC")}
+)
 
 
 def locate(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
@@ -23,26 +40,56 @@ def locate(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``name``, ``size`` and time ``modified`` of each file in a folder, or of one file."""
-    files, path = locate(spark, folder)
-
-    def listed(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries = [files.get_file_info(path)]
-        if not entries[0].is_file:
-            entries = [entry for entry in files.get_file_info(fs.FileSelector(path)) if entry.is_file]
-        yield pa.record_batch(
-            {
-                "name": pa.array([entry.base_name for entry in entries], pa.string()),
-                "size": pa.array([entry.size for entry in entries], pa.int64()),
-                "modified": pa.array([entry.mtime for entry in entries], pa.timestamp("us", "UTC")),
-            }
-        )
-
-    return spark.range(0, 1, 1, 1).mapInArrow(listed, "name STRING, size BIGINT, modified TIMESTAMP")
+    """Each file under a folder, or the one file: its Arrow ``path``, ``name``, ``size`` and time ``modified``.
+
+    The tree is walked level by level, the folders of a level side by side. As in Spark, names that begin with
+    a dot or an underscore are hidden. A mounted folder is streamed in batches, however many files it has, and
+    they are then measured by all cores. Other file systems hand over one folder's listing at a time.
+    """
+    files, root = locate(spark, folder)
+
+    def walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        paths = (path for batch in batches for path in batch["path"].to_pylist())
+        return _in_batches(entry for path in paths for entry in _entries(files, path))
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found = (info for batch in batches for info in files.get_file_info(batch["path"].to_pylist()))
+        return _in_batches(map(_described, found))
+
+    tasks, levels = spark.sparkContext.defaultParallelism, []
+    folders, count = spark.sql(f"SELECT {quote(root)} AS path"), 1
+    while count:
+        entries = folders.repartition(min(count, tasks)).mapInArrow(walk, from_arrow_schema(_ENTRY))
+        entries, found = materialize_measured(entries, folders="count_if(is_folder)", size="count(*)")
+        level = entries.where("NOT is_folder")
+        if isinstance(files, fs.LocalFileSystem):
+            level = level.repartition(min(found["size"] // NAMES_PER_BATCH + 1, tasks))
+            level = level.mapInArrow(measure, entries.schema)
+        levels.append(level)
+        folders, count = entries.where("is_folder"), found["folders"]
+    return union_all(levels).selectExpr("path", "substring_index(path, '/', -1) AS name", "size", "modified")
+
+
+def write_single_file(lines: DataFrame, folder: str, name: str) -> None:
+    """Write sorted lines as one UTF-8 file, which takes the place of an older one only once it is whole.
+
+    Spark writes them as parts. On a mounted file system each part is then copied to its own place in the
+    file, side by side. Where a file can only be written from start to end, one task streams them into it.
+    """
+    spark, draft_name = lines.sparkSession, f"_draft-{uuid.uuid4().hex}"
+    try:
+        lines.write.text(f"{folder}/{draft_name}", compression="none")
+        files, draft = locate(spark, f"{folder}/{draft_name}")
+        parts = [info for info in files.get_file_info(fs.FileSelector(draft)) if _is_visible(info.base_name)]
+        parts.sort(key=lambda part: (int(part.base_name.split("-")[1]), len(part.path), part.path))
+        _join_parts(spark, files, parts, f"{draft}/{name}")
+        files.move(f"{draft}/{name}", posixpath.join(posixpath.dirname(draft), name))
+    finally:
+        FileSystem(spark, folder).remove(f"{folder}/{draft_name}")
 
 
 def file_text(spark: SparkSession, folder: str, name: str) -> Column:
-    """The content of the UTF-8 file whose name the SQL ``name`` gives; null if there is no such file."""
+    """The content of the UTF-8 file that the SQL ``name`` names from the folder; null if there is no such file."""
     files, path = locate(spark, folder)
 
     def load(name: str) -> str | None:
@@ -56,3 +103,46 @@ def file_text(spark: SparkSession, folder: str, name: str) -> Column:
         return pa.array([name and load(name) for name in names.to_pylist()], pa.string())
 
     return F.arrow_udf(load_all, "STRING")(F.expr(name))
+
+
+def _is_visible(name: str) -> bool:
+    return not name.startswith((".", "_"))
+
+
+def _entries(files: fs.FileSystem, path: str) -> Iterator[dict]:
+    if (itself := files.get_file_info(path)).is_file:
+        yield _described(itself)
+    elif isinstance(files, fs.LocalFileSystem):
+        with os.scandir(path) as found:
+            yield from ({"path": e.path, "is_folder": e.is_dir()} for e in found if _is_visible(e.name))
+    else:
+        found = files.get_file_info(fs.FileSelector(path))
+        yield from (_described(info) for info in found if _is_visible(info.base_name))
+
+
+def _described(info: fs.FileInfo) -> dict:
+    is_folder = info.type == fs.FileType.Directory
+    return {"path": info.path, "is_folder": is_folder, "size": info.size, "modified": info.mtime}
+
+
+def _in_batches(entries: Iterable[dict]) -> Iterator[pa.RecordBatch]:
+    return (pa.RecordBatch.from_pylist(list(some), _ENTRY) for some in batched(entries, NAMES_PER_BATCH))
+
+
+def _join_parts(spark: SparkSession, files: fs.FileSystem, parts: Sequence[fs.FileInfo], whole: str) -> None:
+    paths, offsets = [part.path for part in parts], list(accumulate((part.size for part in parts), initial=0))
+    side_by_side = isinstance(files, fs.LocalFileSystem)
+
+    def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with open(whole, "r+b") if side_by_side else files.open_output_stream(whole, compression=None) as target:
+            for batch in batches:
+                for number in batch["id"].to_pylist():
+                    if side_by_side:
+                        target.seek(offsets[number])
+                    with files.open_input_stream(paths[number], compression=None) as part:
+                        shutil.copyfileobj(part, target)
+                yield batch
+
+    files.open_output_stream(whole, compression=None).close()
+    numbers = spark.range(len(parts), numPartitions=len(parts) if side_by_side else 1)
+    numbers.mapInArrow(copy, "id BIGINT").write.format("noop").mode("append").save()

@@ -1,7 +1,8 @@
 """Pages as a folder of ``<slug>.html`` files, the form in which a crawler's cache holds them.
 
-The index page is ``countries.html``; several are ``countries.<number>.html``. A slug that cannot be a
-file name is stored under its digest, and the folder ``_slugs`` maps such names back to their slugs.
+The index page is ``countries.html``; several are ``countries.<number>.html``. A slug that is too long for a
+file name is stored under its digest. The folder ``_slugs`` holds the slugs of such files, and of a country page
+that is named like the index. A large cache may be *nested*: spread over subfolders.
 """
 
 from __future__ import annotations
@@ -24,75 +25,89 @@ INDEX_NAME = "countries"
 
 _SLUGS = "_slugs"
 # File systems limit names to 255 bytes.
-_IS_RENAMED = f"(octet_length(slug) > 250 OR slug = {quote(INDEX_NAME)})"
-_STORED_NAME = f"concat(IF({_IS_RENAMED}, concat('~', sha2(slug, 256)), slug), '.html')"
+_STORED_NAME = "concat(IF(octet_length(slug) > 250, concat('~', sha2(slug, 256)), slug), '.html')"
+_IS_RECORDED = f"(startswith(name, '~') OR name = '{INDEX_NAME}.html')"
 _INDEX_FILE = quote(rf"^{INDEX_NAME}(?:\.(-?[0-9]+))?\.html\z")
 
 
-def write_pages(pages: DataFrame, folder: str) -> None:
-    """Store one UTF-8 file per row of ``slug`` and ``html``, in place of an older one.
+def write_pages(pages: DataFrame, folder: str, *, nested: bool = False) -> None:
+    """Store one UTF-8 file per row of ``slug`` and ``html``, in place of an older one that differs.
 
     Slugs must be distinct. A file appears only when it is whole, so a task can safely run twice.
     """
-    FileSystem(pages.sparkSession, folder).make_folder(f"{folder}/{_SLUGS}")
-    files, path = locate(pages.sparkSession, folder)
-
-    def store(text: str, *names: str) -> None:
-        if "/" in names[-1]:
-            raise ValueError(f"{names[-1]!r} would be stored outside the folder")
-        draft = posixpath.join(path, f".{uuid.uuid4().hex}")
-        with files.open_output_stream(draft, compression=None) as stream:
-            stream.write(text.encode())
-        files.move(draft, posixpath.join(path, *names))
+    FileSystem(pages.sparkSession, folder).make_folder(folder)
+    files, root = locate(pages.sparkSession, folder)
+
+    def holds(path: str, content: bytes) -> bool:
+        if files.get_file_info(path).size != len(content):
+            return False
+        with files.open_input_stream(path, compression=None) as stream:
+            return stream.read() == content
+
+    def store(text: str, subfolder: str, name: str) -> None:
+        if "/" in name:
+            raise ValueError(f"{name!r} would be stored outside the folder")
+        path, draft = (posixpath.join(root, subfolder, last) for last in (name, f".{uuid.uuid4().hex}"))
+        if not holds(path, text.encode()):
+            files.create_dir(posixpath.dirname(path))
+            with files.open_output_stream(draft, compression=None) as stream:
+                stream.write(text.encode())
+            files.move(draft, path)
 
     def store_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for page in batch.to_pylist():
-                if page["renamed"]:
+                if page["is_recorded"]:
                     store(page["slug"], _SLUGS, page["name"])
-                store(page["html"] or "", page["name"])
+                store(page["html"] or "", page["subfolder"], page["name"])
             yield batch.select(["name"])
 
-    named = pages.selectExpr("slug", f"{_IS_RENAMED} AS renamed", f"{_STORED_NAME} AS name", "html")
-    named.mapInArrow(store_batches, "name STRING").write.format("noop").mode("append").save()
+    named = pages.selectExpr("slug", "html", f"{_STORED_NAME} AS name", f"{_subfolder(nested)} AS subfolder")
+    stored = named.selectExpr("*", f"{_IS_RECORDED} AS is_recorded").mapInArrow(store_batches, "name STRING")
+    stored.write.format("noop").mode("append").save()
 
 
-def write_cache(pages: DataFrame, folder: str) -> None:
+def write_cache(pages: DataFrame, folder: str, *, nested: bool = False) -> None:
     """Store the newest copy of every country page, by slug, and of every index page, by address."""
     keyed = pages.where("kind IN ('country', 'index')").selectExpr(
         "kind", f"IF(kind = 'index', url, {link_slug('url')}) AS key", "page_id", "html"
     )
     slug = f"IF(kind = 'index', concat({quote(INDEX_NAME)}, '.', page_id), key) AS slug"
-    write_pages(last_per_key(keyed, ["key", "kind"], "page_id").selectExpr(slug, "html"), folder)
+    write_pages(last_per_key(keyed, ["key", "kind"], "page_id").selectExpr(slug, "html"), folder, nested=nested)
 
 
-def read_pages(slugs: DataFrame, folder: str) -> DataFrame:
+def read_pages(slugs: DataFrame, folder: str, *, nested: bool = False) -> DataFrame:
     """Each slug with its file's ``html``: ``''`` if the file is empty, null if it is absent.
 
     Tasks open just the files asked for; the folder is never listed.
     """
-    return slugs.select("slug", file_text(slugs.sparkSession, folder, _STORED_NAME).alias("html"))
+    path = f"concat({_subfolder(nested)}, {_STORED_NAME})"
+    return slugs.select("slug", file_text(slugs.sparkSession, folder, path).alias("html"))
 
 
 def scan_pages(spark: SparkSession, folder: str, site_root: str = SITE_ROOT) -> DataFrame:
     """All the folder's pages, empty ones too, as a page store. Index pages keep the order of their numbers.
 
-    The folder is listed once. A file is opened only by the queries that use its ``html``.
+    The folder and any subfolders are listed once. A file is opened only by the queries that use its ``html``.
     """
     files = list_files(spark, folder).where("endswith(name, '.html')")
-    recorded = file_text(spark, folder, f"IF(startswith(name, '~'), concat('{_SLUGS}/', name), NULL)")
+    recorded = file_text(spark, folder, f"IF({_IS_RECORDED}, concat('{_SLUGS}/', name), NULL)")
     named = files.withColumn("slug", recorded).selectExpr(
-        "name",
+        "path",
         "modified AS fetched_at",
-        f"IF(name RLIKE {_INDEX_FILE}, 'index', 'country') AS kind",
+        f"IF(slug IS NULL AND name RLIKE {_INDEX_FILE}, 'index', 'country') AS kind",
         f"try_cast(regexp_extract(name, {_INDEX_FILE}) AS BIGINT) AS number",
         f"""concat({quote(site_root + INDEX_PATH)}, '/',
                    IF(kind = 'index', coalesce(concat('?page=', number), ''),
                       coalesce(slug, left(name, length(name) - length('.html'))))) AS url""",
     )
-    numbered = number_rows(materialize(named), ["number", "name"], "page_id")
+    numbered = number_rows(materialize(named), ["number", "path"], "page_id")
     # Names are tiny beside their files, so the tasks cannot be left to be sized by them.
     pages = numbered.repartition(int(spark.conf.get("spark.sql.shuffle.partitions")))
     return pages.select(
-        "page_id", "kind", "url", "fetched_at", file_text(spark, folder, "name").alias("html")
+        "page_id", "kind", "url", "fetched_at", file_text(spark, folder, "path").alias("html")
     )
+
+
+def _subfolder(nested: bool) -> str:
+    return "concat(left(sha2(slug, 256), 3), '/')" if nested else "''"
