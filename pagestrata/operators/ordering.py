@@ -8,7 +8,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
-from pagestrata.scratch import materialize
+from pagestrata.operators.joins import lookup
+from pagestrata.scratch import materialize, materialize_measured
 from pagestrata.sqltext import sql, with_columns
 
 # monotonically_increasing_id keeps the partition above, and the row's place below, this bit.
@@ -108,9 +109,9 @@ def take_lowest(rows: DataFrame, order: str, count: int) -> DataFrame:
 
 
 def previous_value(
-    rows: DataFrame, keys: Sequence[str], order: str, value: str, span: int
+    rows: DataFrame, keys: Sequence[str], order: str, value: str, span: int, *, summed: bool = False
 ) -> DataFrame:
-    """Add ``previous``: the last non-null ``value`` among the key's rows with a lower ``order``.
+    """Add ``previous``: the last non-null ``value``, or the sum, among the key's rows with a lower ``order``.
 
     ``order`` is an integer column, unique within a key, whose values lie in a range ``span`` wide.
     A window per key would give a hot key to a single task. So a wide range is cut into slices with
@@ -119,23 +120,38 @@ def previous_value(
     """
     key_list = ", ".join(keys)
     earlier = f"ORDER BY {order} NULLS FIRST ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    running, of_slice = f"last({value}, true)", f"max_by({value}, {order}) FILTER (WHERE {value} IS NOT NULL)"
+    if summed:
+        running = of_slice = f"sum({value})"
     if span <= 2**SLICE_BITS:
-        previous = f"last({value}, true) OVER (PARTITION BY {key_list} {earlier})"
+        previous = f"{running} OVER (PARTITION BY {key_list} {earlier})"
         return with_columns(rows, previous=previous)
 
     slice_no = f"{order}_slice"
     sliced = with_columns(rows, **{slice_no: f"shiftright({order}, {SLICE_BITS})"})
     summaries = sql(
-        f"""SELECT {key_list}, {slice_no},
-                   max_by({value}, {order}) FILTER (WHERE {value} IS NOT NULL) AS {value}
+        f"""SELECT {key_list}, {slice_no}, {of_slice} AS {value}
             FROM $sliced GROUP BY {sortable([*keys, slice_no])}""",
         sliced=sliced,
     )
     inherited = (
-        previous_value(summaries, keys, slice_no, value, (span >> SLICE_BITS) + 2)
+        previous_value(summaries, keys, slice_no, value, (span >> SLICE_BITS) + 2, summed=summed)
         .where("previous IS NOT NULL")
         .selectExpr(*keys, slice_no, f"previous AS {value}")
     )
-    previous = f"last({value}, true) OVER (PARTITION BY {key_list}, {slice_no} {earlier})"
+    previous = f"{running} OVER (PARTITION BY {key_list}, {slice_no} {earlier})"
     together = sliced.unionByName(inherited, allowMissingColumns=True)
     return with_columns(together, previous=previous).where(f"{order} IS NOT NULL").drop(slice_no)
+
+
+def count_below(rows: DataFrame, marks: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Add ``below``: the number of ``marks`` that have the row's keys and a lower integer ``value``."""
+    weighted = rows.selectExpr(*keys, value, "0 AS weight").union(marks.selectExpr(*keys, value, "1"))
+    counts, found = materialize_measured(
+        sql(f"SELECT {', '.join(keys)}, {value}, sum(weight) AS weight FROM $rows GROUP BY ALL", rows=weighted),
+        low=f"min({value})",
+        high=f"max({value})",
+        size="count(*)",
+    )
+    totals = previous_value(counts, keys, value, "weight", Extent.between(**found).span, summed=True)
+    return lookup(rows, totals.selectExpr(*keys, value, "coalesce(previous, 0) AS below"), [value, *keys])

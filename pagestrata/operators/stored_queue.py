@@ -25,9 +25,13 @@ from pagestrata.operators.retry_queue import (
     throttlings,
     with_raw_rows,
 )
-from pagestrata.scratch import materialize
+from pagestrata.operators.slot_matching import match_in_order
+from pagestrata.scratch import materialize, materialize_measured
 from pagestrata.sqltext import sql
 
+# The most rows, and envelopes, of one slot that are gone through within a row.
+FOLD_LIMIT = 256
+
 _SHARED_SLOT = ("link_key", "alliance")
 
 
@@ -70,27 +74,32 @@ def _take_rows(queue: DataFrame, openings: DataFrame) -> DataFrame:
     """The stored row, as ``holder_id``, that each envelope ``id`` takes when its slot needs one.
 
     It is the oldest that has been neither taken nor loaded by then. Only where an unrepaired queue has
-    a slot several times does that take a walk through the slot's ids.
+    a slot several times does that take a walk through its ids, and a hot slot is matched in slices instead.
     """
     rows = queue.where(SHARED).selectExpr(*_SHARED_SLOT, "id", f"coalesce(loaded_at, {NEVER}) AS until")
-    rows = lookup(rows, openings.select(*_SHARED_SLOT).distinct(), _SHARED_SLOT, "semi")
-    stored = sql(
-        """SELECT link_key, alliance, sort_array(collect_list(struct(id, until))) AS rows
-           FROM $rows GROUP BY ALL""",
-        rows=rows,
-    )
-    contested = stored.selectExpr(*_SHARED_SLOT, "size(rows) > 1 AS contested")
-    starts = sql(
-        """SELECT link_key, alliance,
-                  IF(contested, sort_array(collect_list(IF(contested, entry.id, NULL))),
-                     array(min(entry.id))) AS starts
-           FROM $openings GROUP BY link_key, alliance, contested""",
-        openings=lookup(openings, contested, _SHARED_SLOT, "inner"),
+    events = rows.union(openings.selectExpr(*_SHARED_SLOT, "entry.id", "NULL"))
+    slots = sql(
+        f"""SELECT *, stored > 1 AND greatest(stored, opened) > {FOLD_LIMIT} AS is_hot
+            FROM (SELECT link_key, alliance, count(until) AS stored, count(*) - count(until) AS opened,
+                         min(IF(until IS NULL, id, NULL)) AS slot, max(IF(until IS NULL, id, NULL)) AS last
+                  FROM $events GROUP BY ALL)
+            WHERE stored > 0 AND opened > 0""",
+        events=events,
     )
-    return sql(
-        """SELECT starts[turn] AS id, holder_id FROM $slots
+    slots, found = materialize_measured(slots, hot="count_if(is_hot)")
+    events = lookup(events, slots, _SHARED_SLOT, "inner").where("stored > 1 OR until IS NOT NULL OR id = slot")
+    folded = sql(
+        """SELECT starts[turn] AS id, holder_id
+           FROM (SELECT sort_array(collect_list(struct(id, until)) FILTER (WHERE until IS NOT NULL)) AS rows,
+                        sort_array(collect_list(id) FILTER (WHERE until IS NULL)) AS starts
+                 FROM $events WHERE NOT is_hot GROUP BY slot)
            LATERAL VIEW posexplode(aggregate(rows, CAST(array() AS ARRAY<BIGINT>), (taken, row) ->
                IF(get(starts, size(taken)) < row.until, array_append(taken, row.id), taken)))
                AS turn, holder_id""",
-        slots=lookup(starts, stored, _SHARED_SLOT),
+        events=events,
     )
+    if not found["hot"]:
+        return folded
+    hot = materialize(events.where("is_hot"))
+    hot_rows = hot.where("until IS NOT NULL").selectExpr("slot", "id", "least(until, last + 1) AS until")
+    return folded.union(match_in_order(hot_rows, hot.where("until IS NULL").select("slot", "id")))
