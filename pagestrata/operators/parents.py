@@ -13,6 +13,7 @@ from pagestrata.functions.payloads import to_payload
 from pagestrata.functions.text import strip_to_null
 from pagestrata.operators.aliases import with_group_label
 from pagestrata.operators.alliances import with_alliance_id, with_alliance_name
+from pagestrata.operators.claims import winners_along_chains
 from pagestrata.operators.joins import lookup
 from pagestrata.operators.ordering import number_rows
 from pagestrata.scratch import materialize, materialize_counted, materialize_measured
@@ -62,7 +63,8 @@ def choose_stubs(spellings: DataFrame, parents: DataFrame) -> DataFrame:
     In ``id`` order, a spelling becomes a stub if no parent and no earlier stub has its link or its
     name. Each choice changes the later ones, so the spellings are first thinned out side by side: one
     that is the earliest for both its name and its link is certainly a stub, and settles all that share
-    either. Only chains resist this. They are gone through in order, in pieces of bounded size.
+    either. Chains resist this, and long ones are settled by pointer jumping. What is tangled beyond that is
+    gone through in order, in pieces of bounded size.
     """
     pending, size = materialize_counted(
         _unmatched(spellings.where("coalesce(name, link) IS NOT NULL"), parents)
@@ -73,6 +75,9 @@ def choose_stubs(spellings: DataFrame, parents: DataFrame) -> DataFrame:
         before, (pending, size) = size, materialize_counted(_unmatched(pending, chosen[-1]))
         if size <= SEQUENTIAL_LIMIT or size > _STALLED_SHARE * before:
             break
+    if size > SEQUENTIAL_LIMIT:
+        chosen.append(materialize(lookup(pending, winners_along_chains(_claims(pending)), ["id"], "semi")))
+        pending, size = materialize_counted(_unmatched(pending, chosen[-1]))
     if size:
         chosen += [_choose_in_order(pending)] if size <= SEQUENTIAL_LIMIT else _walk_chains(pending)
     return union_all(stubs.selectExpr(*spellings.columns) for stubs in chosen)
@@ -119,6 +124,11 @@ def _unmatched(spellings: DataFrame, parents: DataFrame) -> DataFrame:
     return matched.where("coalesce(by_link, by_name) IS NULL").drop("by_link", "by_name")
 
 
+def _claims(spellings: DataFrame) -> DataFrame:
+    parts = f"explode(array_compact(array({', '.join(map(_part_key, _PARTS))}))) AS part"
+    return spellings.selectExpr("id", "alliance", parts).selectExpr("id", "to_json(array(alliance, part)) AS key")
+
+
 def _earliest_in_every_part(spellings: DataFrame) -> DataFrame:
     leaders = sql(
         """

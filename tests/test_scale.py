@@ -146,6 +146,17 @@ def test_stubs_of_many_separate_chains_take_few_passes(spark, monkeypatch):
     assert len(written_tables) == 2
 
 
+def test_stubs_of_a_chain_too_tangled_for_pointer_jumping(spark, monkeypatch):
+    monkeypatch.setattr(parents, "SEQUENTIAL_LIMIT", 150)
+    rows, taken, expected = [(n, "A", f"name {n // 3}", f"link {(n + 1) // 3}") for n in range(300)], set(), []
+    for number, _, *parts in rows:
+        if taken.isdisjoint(parts):
+            taken.update(parts)
+            expected.append(number)
+    spellings = spark.createDataFrame(rows, "id BIGINT, alliance STRING, name STRING, link STRING")
+    assert sorted(row.id for row in parents.choose_stubs(spellings, spellings.limit(0)).collect()) == expected
+
+
 def test_components_of_a_long_chain_and_a_star(spark, monkeypatch):
     monkeypatch.setattr(aliases, "LOCAL_EDGE_LIMIT", 100)
     edges = [("A", n, n + 1) for n in range(400)] + [("A", -1, -n) for n in range(2, 400)] + [("B", 900, 901)]
