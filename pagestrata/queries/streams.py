@@ -9,6 +9,7 @@ from pagestrata.sources.inputs import read_table
 from pagestrata.streaming.crawl import FetchStates, PersonRecords, ThrottleHours
 from pagestrata.streaming.envelopes import LayerLoad, RetryQueues
 from pagestrata.streaming.job import StreamJob, replay_table
+from pagestrata.streaming.parents import LinkedLayerLoad
 from pagestrata.streaming.runs import RunLog
 
 
@@ -17,6 +18,11 @@ def stream_envelope_load(spark: SparkSession, sf_dir: str, output: str | None =
     return _replay(LayerLoad, spark, sf_dir, output)
 
 
+def stream_parent_links(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Load envelopes as they arrive, and link children to countries or stubs; return each child's parent."""
+    return _replay(LinkedLayerLoad, spark, sf_dir, output)
+
+
 def stream_retry_queue(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Keep the retry queues current as envelopes arrive; return the rows left waiting."""
     return _replay(RetryQueues, spark, sf_dir, output).drop("country_link", "item_name")

@@ -12,8 +12,8 @@ from pagestrata.operators.fetches import decide_fetches, throttling_by_hour
 from pagestrata.operators.ordering import last_per_key
 from pagestrata.schemas import INPUTS, ddl
 from pagestrata.sqltext import empty_frame
+from pagestrata.streaming.batch_table import BatchTable
 from pagestrata.streaming.job import StreamJob
-from pagestrata.streaming.live_table import LiveTable
 
 
 class _Aggregation(StreamJob):
@@ -24,10 +24,10 @@ class _Aggregation(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         shape = self.changes(empty_frame(spark, ddl(INPUTS[self.source])))
-        self.table = LiveTable(spark, f"{folder}/table", ddl(dict(shape.dtypes)), self.keys)
+        self.table = BatchTable(spark, f"{folder}/table", ddl(dict(shape.dtypes)), self.keys)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        self.table.upsert(batch, batch_no)
+        self.table.append(batch, batch_no)
 
     def result(self) -> DataFrame:
         return self.table.read().drop("batch_no")

@@ -19,16 +19,16 @@ from pagestrata.operators.routing import RAW_KEY, accepted_envelopes, rejected_e
 from pagestrata.schemas import ENTRY, INPUTS, TRACKED, ddl
 from pagestrata.scratch import materialize, materialize_counted, materialize_measured
 from pagestrata.session import in_parallel
-from pagestrata.sources.table_folder import TableFolder
 from pagestrata.sources.warehouse import conform
 from pagestrata.sqltext import empty_frame, quote, union_all, with_columns
+from pagestrata.streaming.batch_table import BatchTable
 from pagestrata.streaming.job import StreamJob
-from pagestrata.streaming.live_table import LiveTable, compact_when_due
 
 _EVENT_CLUSTERS = 4096
 _QUEUE_SCHEMA = (
     "first_seq BIGINT, last_seq BIGINT, entity STRING, alliance STRING, link_key STRING, "
-    "slot_name STRING, country_name STRING, country_link STRING, item_name STRING, last_error STRING"
+    "slot_name STRING, country_name STRING, country_link STRING, item_name STRING, last_error STRING, "
+    "queued BOOLEAN"
 )
 
 
@@ -46,13 +46,13 @@ class LayerLoad(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        self._alliances = TableFolder(spark, f"{folder}/alliances", ddl(TRACKED["alliances"]))
-        self.rejects = LiveTable(spark, f"{folder}/rejects", f"{ddl(ENTRY)}, error STRING", ["seq"])
+        self._alliances = BatchTable(spark, f"{folder}/alliances", ddl(TRACKED["alliances"]), ["id_alliance"])
+        self.rejects = BatchTable(spark, f"{folder}/rejects", f"{ddl(ENTRY)}, error STRING", ["seq"])
         self._layers = {}
         for entity in ENTITIES:
             for table in map(entity.table, LAYERS):
                 key = ["id_alliance", "country_name", _link_key(entity)]
-                self._layers[table] = LiveTable(spark, f"{folder}/{table}", ddl(TRACKED[table]), key, "~id")
+                self._layers[table] = BatchTable(spark, f"{folder}/{table}", ddl(TRACKED[table]), key, "~id")
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return route_envelopes(stream).selectExpr("*", "seq AS id", "bigint(NULL) AS country_id")
@@ -60,31 +60,35 @@ class LayerLoad(StreamJob):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         keys = materialize(first_envelopes(batch.where("route != 'reject'"), ENTITIES, RAW_KEY), self.spark)
         mentions = keys.selectExpr("alliance", "coalesce(throttled.id, loaded.id) AS id")
-        added, count = materialize_counted(new_alliances(mentions, self._alliances.read()))
+        added, count = materialize_counted(new_alliances(mentions, self.alliances()))
         if count:
-            self._alliances.append(added)
-        plan = plan_afresh(with_alliance_id(keys, self._alliances.read()))
+            self._alliances.append(added, batch_no)
+        plan = plan_afresh(with_alliance_id(keys, self.alliances()))
 
         def upsert(entity: Entity, layer: str) -> None:
             table = entity.table(layer)
             rows = layer_rows(plan, entity, layer, "current_timestamp()", "load")
-            self._layers[table].upsert(conform(rows, table), batch_no)
+            self._layers[table].append(conform(rows, table), batch_no)
 
         in_parallel(
             self.spark,
-            partial(self.rejects.upsert, rejected_envelopes(batch).distinct(), batch_no),
+            partial(self.rejects.append, rejected_envelopes(batch).distinct(), batch_no),
             *(partial(upsert, entity, layer) for entity in ENTITIES for layer in LAYERS),
         )
 
+    def alliances(self) -> DataFrame:
+        """The alliances so far. Only absent ones are ever appended, so each has a single version."""
+        return self._alliances.versions().drop("batch_no")
+
     def tables(self) -> dict[str, DataFrame]:
         """The current tables, under their warehouse names and in their warehouse schemas."""
-        layers = {entity.table(layer): self._layer(entity, layer) for entity in ENTITIES for layer in LAYERS}
-        return {"alliances": self._alliances.read(), **layers}
+        layers = {entity.table(layer): self.layer(entity, layer) for entity in ENTITIES for layer in LAYERS}
+        return {"alliances": self.alliances(), **layers}
 
     def result(self) -> DataFrame:
         """The raw key and full name of every silver row, with its and its raw row's ``seq``."""
         silver = union_all(
-            self._layer(entity, "silver").selectExpr(
+            self.layer(entity, "silver").selectExpr(
                 "seq",
                 "raw_id AS raw_seq",
                 f"{quote(entity.name)} AS entity",
@@ -95,15 +99,15 @@ class LayerLoad(StreamJob):
             )
             for entity in ENTITIES
         )
-        named = with_alliance_name(silver, self._alliances.read())
+        named = with_alliance_name(silver, self.alliances())
         return named.selectExpr("seq", "raw_seq", *RAW_KEY, "full_name")
 
-    def _layer(self, entity: Entity, layer: str) -> DataFrame:
-        """A late envelope may have replaced a key's raw row, so ``raw_id`` is looked up on reading."""
+    def layer(self, entity: Entity, layer: str) -> DataFrame:
+        """One current table. A late envelope may replace a key's raw row, so ``raw_id`` is looked up here."""
         rows = self._layers[entity.table(layer)].read()
         if layer != "raw":
             key, link_key = ["link_key", "country_name", "id_alliance"], _link_key(entity)
-            raw = with_columns(self._layer(entity, "raw"), link_key=link_key).selectExpr(*key, "id AS raw_id")
+            raw = with_columns(self._layers[entity.table("raw")].read(), link_key=link_key).selectExpr(*key, "id AS raw_id")
             rows = lookup(with_columns(rows.drop("raw_id"), link_key=link_key), raw, key, nulls_match=True)
         return conform(rows, entity.table(layer))
 
@@ -113,7 +117,7 @@ class RetryQueues(StreamJob):
 
     A late envelope can undo any earlier removal, so a slot's whole history matters. That is too much
     for one state row; it is kept as a table of narrow events, and each batch replays the slots that
-    it touches. Compaction clusters the events by a hash of their slot, so a batch can skip the rest.
+    it touches. The files are sorted by a hash of the slot, so a small batch can skip most of their pages.
     """
 
     source = "envelopes"
@@ -121,19 +125,18 @@ class RetryQueues(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         shape = self.changes(empty_frame(spark, ddl(INPUTS[self.source])))
-        self._events = TableFolder(spark, f"{folder}/events", ddl(dict(shape.dtypes)))
-        self._queues = LiveTable(spark, f"{folder}/queues", _QUEUE_SCHEMA, SLOT_KEY)
+        self._events = BatchTable(spark, f"{folder}/events", ddl(dict(shape.dtypes)), ["id"])
+        self._queues = BatchTable(spark, f"{folder}/queues", _QUEUE_SCHEMA, SLOT_KEY)
 
     def changes(self, stream: DataFrame) -> DataFrame:
         events = queue_events(accepted_envelopes(stream).selectExpr("*", "seq AS id"))
         return with_columns(events, cluster=f"pmod(xxhash64({', '.join(SLOT_KEY)}), {_EVENT_CLUSTERS})")
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
-        write = self._events.prepare(batch, "append")
-        self._events.publish(write)
-        touched = self._events.rows_of(write).selectExpr(*SLOT_KEY, "cluster").distinct()
-        clusters = [str(row.cluster) for row in touched.select("cluster").distinct().collect()]
-        nearby = self._events.read().where(f"cluster IN ({', '.join(clusters) or 'NULL'})").drop("cluster")
+        self._events.append(batch.sortWithinPartitions("cluster"), batch_no)
+        touched = materialize(batch.selectExpr(*SLOT_KEY, "cluster").distinct(), self.spark)
+        clusters = ", ".join(str(row.cluster) for row in touched.select("cluster").distinct().collect())
+        nearby = self._events.versions().where(f"cluster IN ({clusters or 'NULL'})").drop("cluster", "batch_no")
         history, ids = materialize_measured(
             lookup(sieve(nearby, touched, SLOT_KEY), touched, SLOT_KEY, "semi", nulls_match=True),
             low="coalesce(min(id), 0)",
@@ -149,11 +152,10 @@ class RetryQueues(StreamJob):
             "last.error AS last_error",
             "queued",
         )
-        self._queues.upsert(rows, batch_no, delete_if="NOT queued")
-        compact_when_due(self._events, lambda: self._events.read().distinct().orderBy("cluster", "id"))
+        self._queues.append(rows, batch_no)
 
     def result(self) -> DataFrame:
-        return self._queues.read().drop("slot_name", "batch_no")
+        return self._queues.read().where("queued").drop("slot_name", "queued", "batch_no")
 
 
 def _link_key(entity: Entity) -> str:

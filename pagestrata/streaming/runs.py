@@ -8,8 +8,8 @@ from pagestrata.operators.run_events import COUNTERS, resolve_runs, run_summarie
 from pagestrata.schemas import INPUTS, ddl
 from pagestrata.scratch import materialize, materialize_measured
 from pagestrata.sqltext import empty_frame
+from pagestrata.streaming.batch_table import BatchTable
 from pagestrata.streaming.job import StreamJob
-from pagestrata.streaming.live_table import LiveTable
 
 _LOG_SCHEMA = (
     "run_id BIGINT, run_type STRING, started_at TIMESTAMP, finished_at TIMESTAMP, status STRING, "
@@ -29,15 +29,15 @@ class RunLog(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         shape = run_summaries(empty_frame(spark, ddl(INPUTS[self.source])))
-        self._summaries = LiveTable(spark, f"{folder}/summaries", ddl(dict(shape.dtypes)), ["run_id"])
-        self.log = LiveTable(spark, f"{folder}/run_log", _LOG_SCHEMA, ["run_id"])
+        self._summaries = BatchTable(spark, f"{folder}/summaries", ddl(dict(shape.dtypes)), ["run_id"])
+        self.log = BatchTable(spark, f"{folder}/run_log", _LOG_SCHEMA, ["run_id"])
 
     def changes(self, stream: DataFrame) -> DataFrame:
         return run_summaries(stream)
 
     def store(self, batch: DataFrame, batch_no: int) -> None:
         touched, found = materialize_measured(batch, since="unix_micros(min(start.ts))")
-        self._summaries.upsert(touched, batch_no)
+        self._summaries.append(touched, batch_no)
         if found["since"] is None:
             return
         may_end_sooner = f"status = 'aborted' AND finished_at >= timestamp_micros({found['since']})"
@@ -46,7 +46,7 @@ class RunLog(StreamJob):
         runs = self._summaries.read(f"start.ts >= timestamp_micros({since})").selectExpr(
             "* EXCEPT (batch_no)", f"batch_no = {batch_no} OR finish IS NULL AS may_differ"
         )
-        self.log.upsert(resolve_runs(materialize(runs)).where("may_differ").drop("may_differ"), batch_no)
+        self.log.append(resolve_runs(materialize(runs)).where("may_differ").drop("may_differ"), batch_no)
 
     def result(self) -> DataFrame:
         return self.log.read().drop("batch_no")

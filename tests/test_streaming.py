@@ -6,9 +6,11 @@ from pyspark.errors import StreamingQueryException
 
 from pagestrata.operators.integrity import violations
 from pagestrata.plans.repair import repair_warehouse
-from pagestrata.streaming import live_table, runs
+from pagestrata.streaming import runs
+from pagestrata.streaming.batch_table import BatchTable
 from pagestrata.streaming.crawl import FetchStates
 from pagestrata.streaming.envelopes import LayerLoad, RetryQueues
+from pagestrata.streaming.parents import LinkedLayerLoad
 from pagestrata.streaming.runs import RunLog
 from tests.odd_tables import arrow_table
 
@@ -56,8 +58,7 @@ def test_a_batch_written_before_a_crash_does_not_count_twice(spark, deliver):
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
-def test_a_late_envelope_can_undo_a_removal_and_cause_one(deliver, monkeypatch):
-    monkeypatch.setattr(live_table, "COMPACT_AFTER_WRITES", 1)
+def test_a_late_envelope_can_undo_a_removal_and_cause_one(deliver):
     assert shown(deliver(RetryQueues, envelope(1, "A", "429"), envelope(5, "A", "ok")), "first_seq") == []
     job = deliver(RetryQueues, envelope(3, "B", "429"), envelope(1, "A", "429"))
     assert shown(job, "first_seq", "last_seq", "country_name") == [(1, 3, "B")]
@@ -109,19 +110,24 @@ def test_streamed_layers_take_the_lowest_seq_and_repair_into_a_sound_warehouse(s
     assert violations(warehouse.tables()).isEmpty()
 
 
-def test_compaction_keeps_the_current_rows(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(live_table, "COMPACT_AFTER_WRITES", 2)
-    table = live_table.LiveTable(spark, str(tmp_path), "id BIGINT", ["id"])
-    for batch_no in range(4):
-        table.upsert(spark.range(batch_no, batch_no + 2), batch_no, delete_if=f"id = 1 AND {batch_no} = 1")
-    assert sorted(table.read().collect()) == [(0, 0), (2, 2), (3, 3), (4, 3)]
-    assert len({file.rsplit("/", 1)[0] for file in table.read().inputFiles()}) == 2
+def test_children_move_to_late_parents_and_needless_stubs_go(deliver):
+    def parents(job):
+        countries = {row.id: row.origin for row in job.tables()["raw_countries"].collect()}
+        return countries, [row.country_id for row in job.tables()["bronze_weapons"].collect()]
 
+    job = deliver(LinkedLayerLoad, envelope(5, "A", "ok") | {"country_link": "/a"})
+    assert parents(job) == ({5: "stub"}, [5])
+    job = deliver(LinkedLayerLoad, envelope(8, " A", "429") | {"entity": "person"})
+    assert parents(job) == ({8: "stub"}, [8])
+    job = deliver(LinkedLayerLoad, envelope(9, "A", "429") | {"entity": "country"})
+    assert parents(job) == ({9: "load"}, [9])
+    assert violations(job.tables()).isEmpty()
 
-def test_a_long_running_table_keeps_its_folder_small(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(live_table, "COMPACT_AFTER_WRITES", 3)
-    table = live_table.LiveTable(spark, str(tmp_path), "id BIGINT", ["id"])
-    for batch_no in range(20):
-        table.upsert(spark.range(batch_no, batch_no + 1, 1, 1), batch_no)
-        assert len(list(tmp_path.glob("0*.done"))) <= 7
-    assert table.read().count() == 20
+
+def test_the_newest_batch_counts_and_a_repeated_one_changes_nothing(spark, tmp_path):
+    table = BatchTable(spark, str(tmp_path / "table"), "id BIGINT", ["id"])
+    assert table.read().isEmpty()
+    for batch_no in (0, 1, 1, 2):
+        table.append(spark.range(batch_no, batch_no + 2), batch_no)
+    assert sorted(table.read().collect()) == [(0, 0), (1, 1), (2, 2), (3, 2)]
+    assert table.read("batch_no = 0").collect() == [(0, 0)]
