@@ -12,21 +12,27 @@ from pagestrata.entities import COUNTRY, ENTITIES
 from pagestrata.functions.urls import SITE_ROOT
 from pagestrata.operators.entries import of_entities
 from pagestrata.operators.integrity import violations
+from pagestrata.operators.repeats import drop_repeats
 from pagestrata.operators.run_events import newest_first
-from pagestrata.plans.jobs import JobOptions, load_in_turn, replay_documents, run_jobs, run_offline
+from pagestrata.plans import replay as replaying
+from pagestrata.plans.enforcement import checked_append, import_enforced
+from pagestrata.plans.jobs import JobOptions, load_in_turn, run_jobs, run_offline
+from pagestrata.plans.page_store import merge_fetches
+from pagestrata.plans.recovery import recover_countries
 from pagestrata.plans.repair import open_repaired, repair_warehouse, report_violations
 from pagestrata.plans.retries import drain_queue
 from pagestrata.plans.runs import logged_run
 from pagestrata.queries.catalog import QUERIES, WRITING_QUERIES
-from pagestrata.schemas import ENTRY, ENVELOPE, ddl
+from pagestrata.schemas import ENTRY, ENVELOPE, TRACKED, ddl
 from pagestrata.scratch import scratch_space
 from pagestrata.session import build_session
-from pagestrata.sources.documents import read_document_folder
+from pagestrata.sources.document_files import write_documents
 from pagestrata.sources.inputs import read_cached_crawl, read_crawl, read_stored_tables
 from pagestrata.sources.page_store import PageStore
-from pagestrata.sources.warehouse import Warehouse
+from pagestrata.sources.warehouse import Warehouse, read_generations
 from pagestrata.streaming.crawl import FetchStates, PersonRecords, ThrottleHours
 from pagestrata.streaming.envelopes import LayerLoad, RetryQueues
+from pagestrata.streaming.parents import LinkedLayerLoad
 from pagestrata.streaming.runs import RunLog
 
 Arguments = argparse.Namespace
@@ -35,6 +41,7 @@ Command = Callable[[SparkSession, Arguments], int | None]
 _ENTITIES = {entity.plural: entity for entity in ENTITIES}
 _STREAM_JOBS = {
     "layers": LayerLoad,
+    "linked-layers": LinkedLayerLoad,
     "retry-queues": RetryQueues,
     "person-records": PersonRecords,
     "fetch-states": FetchStates,
@@ -46,8 +53,8 @@ _STREAM_JOBS = {
 def run(spark: SparkSession, args: Arguments) -> None:
     """Run the entity jobs, from crawled pages to the silver layer."""
     crawl = read_crawl(spark, args.crawl, args.site_root)
-    store = PageStore.open(args.page_store, crawl.pages) if args.page_store else None
-    options = JobOptions(args.limit, args.replay, args.batch_size, args.max_attempts, args.only_new, store)
+    pages = PageStore.open(args.page_store, crawl.pages) if args.page_store else None
+    options = JobOptions(args.limit, args.replay, args.batch_size, args.max_attempts, args.only_new, pages)
     entities = [_ENTITIES[name] for name in args.only]
     countries = None
     if args.listings:
@@ -63,10 +70,26 @@ def offline(spark: SparkSession, args: Arguments) -> None:
 def retry(spark: SparkSession, args: Arguments) -> None:
     """Retry each queue against the crawler's newest fetches."""
     crawl = read_crawl(spark, args.crawl, args.site_root)
-    store = PageStore.open(args.page_store, crawl.pages) if args.page_store else None
+    pages = PageStore.open(args.page_store, crawl.pages) if args.page_store else None
     with logged_run(_open_for_loading(spark, args), "retry") as logged:
         for name in args.only:
-            drain_queue(logged, _ENTITIES[name], crawl, args.batch_size, args.max_attempts, store)
+            drain_queue(logged, _ENTITIES[name], crawl, args.batch_size, args.max_attempts, pages)
+
+
+def recover(spark: SparkSession, args: Arguments) -> None:
+    """Retry the queued countries, and load the persons and weapons of those that succeed."""
+    crawl = read_crawl(spark, args.crawl, args.site_root)
+    pages = PageStore.open(args.page_store, crawl.pages)
+    recover_countries(_open_for_loading(spark, args), crawl, pages, args.batch_size, args.max_attempts)
+
+
+def store(spark: SparkSession, args: Arguments) -> None:
+    """Copy a crawl into a partitioned page store, or add its new fetches. Use that folder as the crawl then."""
+    crawl = read_crawl(spark, args.crawl, args.site_root)
+    pages = PageStore.open(args.page_store, crawl.pages, args.buckets)
+    pages.add_attempts(crawl.attempts)
+    if args.merge or args.force:
+        merge_fetches(pages, crawl, force=args.force)
 
 
 def load(spark: SparkSession, args: Arguments) -> None:
@@ -75,9 +98,30 @@ def load(spark: SparkSession, args: Arguments) -> None:
 
 
 def replay(spark: SparkSession, args: Arguments) -> None:
-    """Load a folder of saved envelope documents of one entity."""
-    documents = read_document_folder(spark, args.documents, _ENTITIES[args.entity])
-    replay_documents(_open_for_loading(spark, args), documents)
+    """Load saved envelope documents, of any size."""
+    replaying.replay_files(_open_for_loading(spark, args), args.documents, _ENTITIES.get(args.entity))
+
+
+def export(spark: SparkSession, args: Arguments) -> None:
+    """Save a Parquet table of envelopes as one JSON document per entity."""
+    write_documents(drop_repeats(spark.read.schema(ddl(ENVELOPE)).parquet(args.envelopes), "seq"), args.documents)
+
+
+def restore(spark: SparkSession, args: Arguments) -> None:
+    """Load all that the warehouse's own runs and retries saved, as after a reset."""
+    replaying.restore(Warehouse.open(spark, args.warehouse))
+
+
+def enforce(spark: SparkSession, args: Arguments) -> None:
+    """Move stored tables into a warehouse that enforces its keys; refused rows go to its refused_rows."""
+    import_enforced(spark, read_stored_tables(spark, args.source), args.warehouse)
+
+
+def append(spark: SparkSession, args: Arguments) -> None:
+    """Add Parquet rows to one table, as far as they keep its keys."""
+    rows = read_generations(spark, args.table, args.rows)
+    with logged_run(Warehouse.open(spark, args.warehouse), "append") as logged:
+        checked_append(logged, args.table, rows, strict=args.strict)
 
 
 def repair(spark: SparkSession, args: Arguments) -> None:
@@ -145,7 +189,7 @@ def build_parser() -> argparse.ArgumentParser:
         options = commands.add_parser(command.__name__, help=command.__doc__)
         if on_warehouse:
             options.add_argument("--warehouse", required=True, help="the warehouse's folder")
-        if command in (run, offline, retry, load, replay):
+        if command in (run, offline, retry, recover, load, replay):
             options.add_argument("--repair-from", help="first make the warehouse from these old tables")
         options.set_defaults(command=command)
         return options
@@ -155,21 +199,36 @@ def build_parser() -> argparse.ArgumentParser:
     jobs.add_argument("--replay", action="store_true", help="load the saved envelopes, if any")
     jobs.add_argument("--only-new", action="store_true", help="skip persons and weapons already loaded")
     jobs.add_argument("--listings", help="Parquet country entries to list persons and weapons from")
-    for options in (jobs, add(retry)):
+    retries, recovery, storing = add(retry), add(recover), add(store, on_warehouse=False)
+    for options in (jobs, retries, recovery, storing):
         options.add_argument("--crawl", required=True, help="folder of site_pages and fetch_attempts")
         options.add_argument("--site-root", default=SITE_ROOT)
-        options.add_argument("--only", nargs="+", choices=_ENTITIES, default=list(_ENTITIES))
+        needs_store = options in (recovery, storing)
+        options.add_argument("--page-store", required=needs_store, help="a page store to use and keep current")
+    for options in (jobs, retries, recovery):
         options.add_argument("--batch-size", type=int, help="retry only this many rows of a queue")
-        options.add_argument("--page-store", help="folder of a page store to use and keep current")
         options.add_argument("--max-attempts", type=int, help="skip rows that failed this often")
+    for options in (jobs, retries):
+        options.add_argument("--only", nargs="+", choices=_ENTITIES, default=list(_ENTITIES))
+    storing.add_argument("--buckets", type=int, help="hash buckets of a new store; by default one per 64 MB")
+    storing.add_argument("--merge", action="store_true", help="also add fetched pages, and renew index pages")
+    storing.add_argument("--force", action="store_true", help="like --merge, but renew pages of any kind")
     cached = add(offline)
     cached.add_argument("--pages", required=True, help="folder of HTML files")
     cached.add_argument("--site-root", default=SITE_ROOT)
-    add(load).add_argument("--envelopes", required=True, help="path of the Parquet table")
-    documents = add(replay)
-    documents.add_argument("--documents", required=True, help="folder of JSON files")
-    documents.add_argument("--entity", required=True, choices=_ENTITIES)
-    add(repair).add_argument("--source", required=True, help="folder of the stored tables")
+    documents, exporting = add(replay), add(export, on_warehouse=False)
+    for options in (add(load), exporting):
+        options.add_argument("--envelopes", required=True, help="path of the Parquet table")
+    for options in (documents, exporting):
+        options.add_argument("--documents", required=True, help="folder of JSON files")
+    documents.add_argument("--entity", choices=_ENTITIES, help="of all files; by default their names tell")
+    for command in (repair, enforce):
+        add(command).add_argument("--source", required=True, help="folder of the stored tables")
+    appending = add(append)
+    appending.add_argument("--table", required=True, choices=TRACKED)
+    appending.add_argument("--rows", required=True, help="path of the Parquet rows")
+    appending.add_argument("--strict", action="store_true", help="add nothing if any row is refused")
+    add(restore)
     add(check)
     add(log).add_argument("--limit", type=int, default=20)
     add(reset)

@@ -22,6 +22,11 @@ def parse_object(text: str, data_type: str) -> str:
     return let("items", wrapped, "IF(size(items) = 2, items[0], NULL)")
 
 
+def is_json(text: str) -> str:
+    """Whether ``text`` is exactly one complete JSON value."""
+    return f"(size(from_json(concat('[', {text}, ',null]'), 'ARRAY<STRING>', {_STRICT})) <=> 2)"
+
+
 def has_details(payload: str) -> str:
     """Whether a raw row's payload is a JSON object whose ``details`` is an object, even an empty one."""
     return f"({parse_object(payload, 'STRUCT<details STRUCT<name STRING>>')}.details IS NOT NULL)"

@@ -30,12 +30,20 @@ from pagestrata.operators.fetches import (
     successful_bodies,
 )
 from pagestrata.operators.joins import lookup, sieve
-from pagestrata.operators.partitions import spread
+from pagestrata.operators.partitions import fits_broadcast, spread
+from pagestrata.scratch import materialize
 from pagestrata.sqltext import quote, sql, union_all, with_columns
 
 NOT_FETCHED = "not fetched"
 PAGE_KEY = ("page_ref", "source")
 IS_INDEX = f"{link_path('url')} = {quote(INDEX_PATH)}"
+# What a stored page is looked up by.
+PAGE_LOOKUP_KEY = f"IF(kind = 'country', {link_slug('url')}, url)"
+
+
+def bucket_of(key: str, buckets: int) -> str:
+    """The partition of a bucketed table that holds the rows with this key."""
+    return f"int(pmod(xxhash64({key}), {buckets}))"
 
 
 @dataclass(frozen=True)
@@ -46,6 +54,9 @@ class Crawl:
     attempts: DataFrame
     site_root: str = SITE_ROOT
     policy: RetryPolicy = DEFAULT_POLICY
+    #: Into how many values of ``bucket`` each table is partitioned, if it is; see :mod:`..sources.page_store`.
+    page_buckets: int | None = None
+    attempt_buckets: int | None = None
 
     @property
     def url(self) -> str:
@@ -67,6 +78,21 @@ class Crawl:
             return self
         return replace(self, pages=self.pages.where("kind = 'country'"))
 
+    def near(self, links: DataFrame) -> Crawl:
+        """The crawl without the partitions that rows of ``entity`` and ``link`` cannot lead to."""
+        if not self.page_buckets and not self.attempt_buckets:
+            return self
+        addresses = links.selectExpr("entity", "link", f"{self.url} AS url")
+        # An item is found by its address among pages of any kind, and a country page lies under its slug.
+        keys = f"IF(entity = 'country', array({link_slug('link')}), array(url, {link_slug('url')}))"
+        pages = _pruned(self.pages, self.page_buckets, addresses.selectExpr(f"explode({keys}) AS key"))
+        return replace(self.fetched_from(addresses), pages=pages)
+
+    def fetched_from(self, addresses: DataFrame) -> Crawl:
+        """The crawl without the partitions of its log that hold no attempt at a ``url`` of these rows."""
+        keys = addresses.selectExpr("url AS key")
+        return replace(self, attempts=_pruned(self.attempts, self.attempt_buckets, keys))
+
     def scan(self, wanted: DataFrame, /, **flags: str) -> DataFrame:
         """The key and ``html`` of the pages that ``wanted`` names, in the tasks that read them.
 
@@ -81,9 +107,10 @@ class Crawl:
         )
         return spread(sieve(pages, wanted, PAGE_KEY, **flags), self.pages, self.attempts)
 
-    def read(self, wanted: DataFrame) -> DataFrame:
-        """Add ``html`` to rows that each name a page, for jobs that copy pages rather than parse them."""
-        return lookup(wanted, self.scan(wanted).dropDuplicates(PAGE_KEY), PAGE_KEY, "inner")
+    def read_fetched(self, wanted: DataFrame) -> DataFrame:
+        """Add ``html`` to rows that name a fetched page and its ``url``, for jobs that copy rather than parse."""
+        bodies = self.without_store().fetched_from(wanted).scan(wanted)
+        return lookup(wanted, bodies.dropDuplicates(PAGE_KEY), PAGE_KEY, "inner")
 
     def page_lengths(self) -> DataFrame:
         """The length of every stored or fetched page, as ``html_chars``."""
@@ -100,9 +127,12 @@ class Crawl:
 def from_current_pages(pages: DataFrame, parse: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """What ``parse`` finds on the newest stored copy of each page. It must keep ``page_id``.
 
-    Older copies are sieved out before parsing, and the few that slip through are dropped afterwards.
+    If the newest ids are too many to broadcast, older copies are sieved out before parsing, and the few that
+    slip through are dropped afterwards.
     """
-    newest = sql("SELECT max(page_id) AS page_id FROM $pages GROUP BY kind, url", pages=pages)
+    newest = materialize(sql("SELECT max(page_id) AS page_id FROM $pages GROUP BY kind, url", pages=pages))
+    if fits_broadcast(newest):
+        return parse(spread(lookup(pages, newest, ["page_id"], "semi"), pages))
     parsed = parse(spread(sieve(pages, newest, ["page_id"]), pages))
     return lookup(parsed, newest, ["page_id"], "semi")
 
@@ -146,6 +176,7 @@ def locate_pages(
     A stored copy comes first, then the earliest settled fetch of the link's address. Without either,
     ``source`` is 'missing'. ``page_ref`` is null exactly when there is an error.
     """
+    crawl = crawl.near(linked_entries(entries))
     stored = find_stored(distinct_links(entries), crawl, entities)
     return lookup(stored, settled_by_url(crawl.attempts, crawl.policy), ["url"]).selectExpr(
         "entity",
@@ -160,18 +191,18 @@ def locate_pages(
     )
 
 
-def with_recovered_pages(located: DataFrame, recovered: DataFrame) -> DataFrame:
-    """Let located links that have no page use the newest one that a retry has recovered for them."""
+def with_recovered_pages(located: DataFrame, recovered: DataFrame, crawl: Crawl) -> DataFrame:
+    """Let located country links use the newest page that a retry recovered for them, while the log has it."""
+    logged = crawl.near(with_columns(recovered, entity="'country'")).attempts.selectExpr("attempt_id AS page_ref")
     newest = sql(
         "SELECT link, max_by(page_ref, coalesce(run_id, 0)) AS recovered FROM $pages GROUP BY link",
-        pages=recovered,
+        pages=logged.join(recovered, "page_ref"),
     )
-    applies = "page_ref IS NULL AND recovered IS NOT NULL"
     return with_columns(
         lookup(located, newest, ["link"]),
-        source=f"IF({applies}, 'fetch', source)",
-        error=f"IF({applies}, NULL, error)",
-        page_ref="coalesce(page_ref, recovered)",
+        source="IF(recovered IS NULL, source, 'fetch')",
+        error="IF(recovered IS NULL, error, NULL)",
+        page_ref="coalesce(recovered, page_ref)",
     ).drop("recovered")
 
 
@@ -189,16 +220,6 @@ def with_first_fetch(links: DataFrame, order: str) -> DataFrame:
     return lookup(links, firsts, ["slug"])
 
 
-def with_filled_pages(located: DataFrame) -> DataFrame:
-    """Let the page that was first fetched for a slug serve every located link with that slug."""
-    return with_columns(
-        with_first_fetch(located, "first_seq"),
-        source="IF(first_fetch IS NULL, source, 'fetch')",
-        error="IF(first_fetch IS NULL, error, NULL)",
-        page_ref="coalesce(first_fetch.page_ref, page_ref)",
-    ).drop("slug", "first_fetch")
-
-
 def page_coverage(entries: DataFrame, located: DataFrame, *, force: bool = False) -> DataFrame:
     """Classify each linked country entry, in list order, as 'cached', 'fetched' or 'error'.
 
@@ -228,6 +249,8 @@ def newest_successes(crawl: Crawl) -> DataFrame:
 def plan_refresh(crawl: Crawl, *, force: bool = False) -> DataFrame:
     """Per address, the copy that the store should hold, and whether it is added, replaced or kept.
 
+    ``stored_id`` names the newest copy that the store holds now.
+
     Index pages change as the site grows, so their newest fetch replaces them. Other pages are only
     added, unless ``force`` is set. An added page takes the commonest ``kind`` of the stored pages whose
     path starts with the same segment.
@@ -253,6 +276,7 @@ def plan_refresh(crawl: Crawl, *, force: bool = False) -> DataFrame:
     return lookup(addresses, usual, ["segment"]).selectExpr(
         "url",
         "action",
+        "stored.page_id AS stored_id",
         "IF(action = 'kept', 'store', 'fetch') AS source",
         "IF(action = 'kept', stored.page_id, page_ref) AS page_ref",
         "IF(action = 'kept', stored.fetched_at, decided_at) AS fetched_at",
@@ -282,3 +306,17 @@ def worklist(entries: DataFrame, crawl: Crawl) -> DataFrame:
         unstored=unstored,
         fetches=decide_fetches(crawl.attempts, crawl.policy),
     )
+
+
+def _pruned(table: DataFrame, buckets: int | None, keys: DataFrame) -> DataFrame:
+    """The rows of the buckets that hold a ``key``; all rows if the table has no buckets."""
+    if not buckets:
+        return table
+    # At most ``buckets`` rows are broadcast. Spark prunes by a join only if it can reuse that broadcast, which
+    # a written table makes sure of, and only if that side has a filter.
+    wanted = materialize(keys.selectExpr(f"{bucket_of('key', buckets)} AS bucket").distinct())
+    return sql(
+        "SELECT /*+ BROADCAST(w) */ t.* FROM $table t SEMI JOIN $wanted w ON t.bucket = w.bucket",
+        table=table,
+        wanted=wanted.where("bucket >= 0"),
+    )

@@ -42,7 +42,8 @@ def list_children(
     ``located`` gives the page of each country link. Entries that agree in section, name and page
     would yield the same children, so only the first of them is fanned out.
     """
-    found = located.where("page_ref IS NOT NULL").select("link", *PAGE_KEY)
+    found = located.where("page_ref IS NOT NULL")
+    crawl, found = crawl.near(found), found.select("link", *PAGE_KEY)
     entries = linked_entries(countries).selectExpr(
         "seq AS parent_seq", "section", "country_name", "link"
     )
@@ -92,12 +93,13 @@ def add_details(
 ) -> DataFrame:
     """Add ``details`` to rows that name an ``entity``, a ``link`` and, if it exists, its page.
 
-    ``wanted`` names the same pages and entities, in any number of rows. Each page is parsed once, and
+    ``wanted`` names the same links, pages and entities, in any number of rows. Each page is parsed once, and
     read by the rules of the entities that want it.
     """
     kinds = [entity.name for entity in entities]
     flags = {f"as_{kind}": f"entity = {quote(kind)}" for kind in kinds}
-    pages = crawl.for_entities(entities).scan(wanted.where("page_ref IS NOT NULL"), **flags)
+    wanted = wanted.where("page_ref IS NOT NULL")
+    pages = crawl.near(wanted).for_entities(entities).scan(wanted, **flags)
     records = mixed_records(pages, dict(zip(kinds, flags, strict=True)), crawl.site_root)
     extracted = lookup(rows, records.drop(*flags).dropDuplicates(PAGE_KEY), PAGE_KEY)
     details = choose("entity", {entity.name: _details_from_record(entity) for entity in entities})

@@ -8,6 +8,7 @@ from typing import Literal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pagestrata.scratch import materialize_counted
 from pagestrata.sqltext import sql
 
 # The most rows that a sieve broadcasts, however many keys are wanted. Each holds 64 bits per flag.
@@ -51,9 +52,7 @@ def sieve(rows: DataFrame, wanted: DataFrame, on: Sequence[str], /, **flags: str
     Each of ``flags`` is a condition on ``wanted``, and becomes a column that tells whether the row may be
     wanted by one that meets it.
     """
-    code = f"xxhash64({', '.join(on)})"
-    cell = f"pmod({code}, {SIEVE_CELLS}) AS _cell"
-    mask = " | ".join(f"shiftleft(1L, int(shiftright({code}, {shift}) & 63))" for shift in (32, 38, 44, 50))
+    cell, mask = _bloom_probe(on)
     conditions = flags or {"any": "true"}
     bits = ", ".join(f"bit_or(IF({when}, {mask}, 0L)) AS _{name}_bits" for name, when in conditions.items())
     passes = {name: f"(_{name}_bits & _mask = _mask)" for name in conditions}
@@ -66,3 +65,38 @@ def sieve(rows: DataFrame, wanted: DataFrame, on: Sequence[str], /, **flags: str
         rows=rows,
         wanted=wanted,
     )
+
+
+def exclude(rows: DataFrame, unwanted: DataFrame, id_column: str) -> DataFrame:
+    """An anti join on an integer id, for rows that are too wide to shuffle.
+
+    The unwanted ids are broadcast as an exact bitmap if that takes at most ``SIEVE_CELLS`` rows. Otherwise a Bloom
+    filter clears nearly all rows that stay, and only the rest go through an ordinary join.
+    """
+    cell, mask = f"shiftright({id_column}, 6) AS _cell", f"shiftleft(1L, int({id_column} & 63))"
+
+    def cells(cell: str, mask: str) -> DataFrame:
+        return sql(f"SELECT {cell}, bit_or({mask}) AS _bits FROM $ids GROUP BY 1", ids=unwanted)
+
+    def cleared(marked: DataFrame, cell: str, mask: str) -> DataFrame:
+        return sql(
+            f"""SELECT /*+ BROADCAST(marked) */ * EXCEPT (_cell, _mask)
+                FROM (SELECT *, {cell}, {mask} AS _mask FROM $rows) r
+                ANTI JOIN $marked marked ON r._cell = marked._cell AND _bits & _mask = _mask""",
+            rows=rows,
+            marked=marked,
+        )
+
+    bitmap, size = materialize_counted(cells(cell, mask))
+    if size <= SIEVE_CELLS:
+        return cleared(bitmap, cell, mask)
+    probe = _bloom_probe([id_column])
+    doubtful = lookup(sieve(rows, unwanted, [id_column]), unwanted.distinct(), [id_column], "anti")
+    return cleared(cells(*probe), *probe).union(doubtful)
+
+
+def _bloom_probe(on: Sequence[str]) -> tuple[str, str]:
+    """SQL for a key's ``_cell`` of the filter, and for its bits there."""
+    code = f"xxhash64({', '.join(on)})"
+    bits = (f"shiftleft(1L, int(shiftright({code}, {shift}) & 63))" for shift in (32, 38, 44, 50))
+    return f"pmod({code}, {SIEVE_CELLS}) AS _cell", " | ".join(bits)

@@ -104,13 +104,17 @@ def with_details(plan: DataFrame, extracted: DataFrame, entity: Entity) -> DataF
     return joined.withColumn("loaded", completed).drop("seq", "details")
 
 
+def envelope_payload(entity: Entity) -> str:
+    """An envelope as JSON: its entry as ``basic``, the entity's ``details`` under the source's keys, its ``error``."""
+    return to_payload(struct({"basic": entry_to_json(entity), "details": _details([entity]), "error": "error"}))
+
+
 def layer_rows(plan: DataFrame, entity: Entity, layer: str, now: str, origin: str) -> DataFrame:
     """The rows that a plan adds to one layer of one entity."""
     envelope, columns = "loaded", dict(entity.entry_columns)
     if layer == "raw":
-        whole = {"basic": entry_to_json(entity), "details": _details([entity]), "error": "error"}
         envelope = "coalesce(throttled, loaded)"
-        columns |= {"country_id": "country_id", "payload": to_payload(struct(whole))}
+        columns |= {"country_id": "country_id", "payload": envelope_payload(entity)}
     elif layer == "bronze":
         columns |= {"country_id": "country_id", **entity.bronze}
     else:

@@ -61,7 +61,7 @@ def locate_retries(pending: DataFrame, entity: Entity, crawl: Crawl) -> DataFram
         """,
         pending=pending,
     )
-    attempts = crawl.attempts
+    attempts = crawl.near(entries).attempts
     if "position" in pending.columns:
         # A limited batch needs few of the log's addresses.
         attempts = lookup(attempts, entries.selectExpr("url").distinct(), ["url"], "semi")
@@ -83,7 +83,7 @@ def prefer_stored_pages(located: DataFrame, crawl: Crawl) -> DataFrame:
 
     ``fetches`` marks the rows that bring a page which the store lacks.
     """
-    stored = find_stored(located.drop("url"), crawl, [COUNTRY])
+    stored = find_stored(located.drop("url"), crawl.near(located), [COUNTRY])
     in_store = "complete AND page_id IS NOT NULL"
     stored = with_columns(
         stored,

@@ -1,39 +1,30 @@
-"""The whole jobs: from crawled pages, or from saved files, to the silver layer."""
+"""The whole jobs: from crawled pages to the silver layer."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from pagestrata.entities import COUNTRY, ENTITIES, LAYERS, Entity
-from pagestrata.operators.crawl import (
-    Crawl,
-    locate_pages,
-    page_coverage,
-    with_filled_pages,
-    with_recovered_pages,
-)
+from pagestrata.operators.crawl import Crawl, locate_pages, page_coverage, with_recovered_pages
 from pagestrata.operators.entries import limit_extraction, limit_load, of_entities
 from pagestrata.operators.extraction import country_entries, list_children, wrap_entries
-from pagestrata.operators.joins import lookup
-from pagestrata.operators.ordering import extent, number_rows
-from pagestrata.operators.routing import RAW_KEY, RAW_KEY_PARTS
 from pagestrata.operators.stored_keys import StoredKeys
 from pagestrata.plans.load import load_envelopes
 from pagestrata.plans.page_store import fill_country_pages, log_coverage, renew_index
+from pagestrata.plans.replay import saved_envelopes
 from pagestrata.plans.retries import Drain, drain_queue
 from pagestrata.plans.runs import Run, logged_run
-from pagestrata.schemas import ENTRY, ENVELOPE
+from pagestrata.schemas import ENTRY
 from pagestrata.scratch import materialize
 from pagestrata.session import in_parallel
-from pagestrata.sources.documents import scan_envelopes
 from pagestrata.sources.page_store import PageStore
 from pagestrata.sources.warehouse import Warehouse
-from pagestrata.sqltext import union_all, with_columns
+from pagestrata.sqltext import union_all
 
 Action = Callable[[], None]
 
@@ -50,8 +41,8 @@ class JobOptions:
     retry_batch_size: int | None = None
     #: Pass over queue rows that have failed this often; None never gives up.
     max_attempts: int | None = None
-    #: Leave out persons and weapons that are in silver already. Their rows would not change, so this
-    #: saves reading their pages; their saved envelopes stay.
+    #: Leave out the entries that are in silver already. Their rows would not change, so this saves reading
+    #: their pages. Skipped countries still list their children, and the earlier saved envelopes stay.
     only_new: bool = False
     #: Read pages from this store. The countries job first renews its index pages from the crawl, lists
     #: them by address, and adds the listed country pages that it lacks.
@@ -62,6 +53,7 @@ class JobOptions:
 class JobResult:
     """What one entity's job loaded, and what its retry achieved."""
 
+    run_id: int
     envelopes: DataFrame
     drain: Drain
 
@@ -85,22 +77,6 @@ def run_jobs(
     return {entity.name: jobs.run(entity) for entity in ENTITIES if entity in wanted}
 
 
-def replay_documents(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
-    """Load saved envelope documents in the order of their ``file_id``, without reading any page.
-
-    Unreadable ones are listed in ``unreadable_files``. Returns the envelopes with their ``seq``.
-    """
-    with logged_run(warehouse, "replay") as run:
-        records, unreadable = scan_envelopes(documents)
-        envelopes = number_rows(records, ["file_id", "section_pos", "item_pos"], "seq")
-        in_parallel(
-            run.spark,
-            partial(load_envelopes, run, envelopes),
-            partial(run.set_aside, "unreadable_files", unreadable),
-        )
-    return envelopes
-
-
 def load_in_turn(warehouse: Warehouse, envelopes: DataFrame) -> dict[Entity, DataFrame]:
     """Load countries, then persons, then weapons, as one logged run. Returns each entity's plan."""
     with logged_run(warehouse, "load") as run:
@@ -158,7 +134,7 @@ class _Jobs:
     @property
     def _crawl(self) -> Crawl:
         store = self._options.store
-        return replace(self._given_crawl, pages=store.read()) if store else self._given_crawl
+        return store.serve(self._given_crawl) if store else self._given_crawl
 
     def lack_country_listing(self) -> bool:
         needed = bool(self._children) and self._countries is None
@@ -167,11 +143,11 @@ class _Jobs:
     def run(self, entity: Entity) -> JobResult:
         options = self._options
         with logged_run(self._warehouse, entity.plural) as run:
-            gathered = self._gather_children(entity) if entity.is_child else self._gather_countries(run)
+            gathered = self._gather_children(run, entity) if entity.is_child else self._gather_countries(run)
             envelopes, side_work = gathered
             in_parallel(run.spark, partial(load_envelopes, run, envelopes, [entity]), *side_work)
             drain = drain_queue(run, entity, self._crawl, options.retry_batch_size, options.max_attempts)
-        return JobResult(envelopes, drain)
+        return JobResult(run.run_id, envelopes, drain)
 
     def _gather_countries(self, run: Run) -> tuple[DataFrame, list[Action]]:
         """The envelopes to load, and the saving and logging that can go on beside the load.
@@ -181,36 +157,35 @@ class _Jobs:
         if store := self._options.store:
             renew_index(store, self._crawl)
             entries = country_entries(store.read(), "url")
-            _, located = fill_country_pages(run, entries, self._crawl, store)
-            located, side_work = materialize(with_filled_pages(located)), []
+            fill_country_pages(run, entries, self._crawl, store)
+            located, side_work = None, []
         else:
             entries = country_entries(self._crawl.pages)
             located = materialize(locate_pages(entries, self._crawl, [COUNTRY]))
-            side_work = [lambda: log_coverage(run, page_coverage(entries, located))]
+            side_work = [partial(log_coverage, run, page_coverage(entries, located))]
         if self._countries is None:
             self._countries = entries
-        side_work.append(partial(self._warehouse.saved("listings", COUNTRY).replace, entries))
-        saved = self._warehouse.saved("envelopes", COUNTRY)
+        side_work.append(partial(run.save, "listings", COUNTRY, entries, "replace"))
         if self._replays(COUNTRY):
-            return materialize(saved.read()), side_work
-        envelopes = materialize(wrap_entries(entries, located, self._crawl, [COUNTRY]))
-        return envelopes, [*side_work, partial(saved.replace, envelopes)]
-
-    def _gather_children(self, entity: Entity) -> tuple[DataFrame, list[Action]]:
+            return saved_envelopes(self._warehouse, COUNTRY, ["envelopes"]), side_work
+        taken = self._not_loaded(entries, [COUNTRY])
+        if located is None or self._options.only_new:
+            located = materialize(locate_pages(taken, self._crawl, [COUNTRY]))
+        envelopes = materialize(wrap_entries(taken, located, self._crawl, [COUNTRY]))
+        return envelopes, [*side_work, partial(self._save_envelopes, run, COUNTRY, envelopes)]
+
+    def _gather_children(self, run: Run, entity: Entity) -> tuple[DataFrame, list[Action]]:
         if entity not in self._children:
-            saved = self._warehouse.saved("envelopes", entity).read()
-            return limit_load(materialize(saved), self._options.limit), []
+            return limit_load(saved_envelopes(self._warehouse, entity, ["envelopes"]), self._options.limit), []
         entries, envelopes = (of_entities(rows, [entity]) for rows in self._extracted_children)
-        save_listing = partial(self._warehouse.saved("listings", entity).replace, entries)
-        return envelopes, [save_listing, partial(self._save_envelopes, entity, envelopes)]
+        save_listing = partial(run.save, "listings", entity, entries, "replace")
+        return envelopes, [save_listing, partial(self._save_envelopes, run, entity, envelopes)]
 
-    def _save_envelopes(self, entity: Entity, envelopes: DataFrame) -> None:
+    def _save_envelopes(self, run: Run, entity: Entity, envelopes: DataFrame) -> None:
         """A run that extracted only some entries must not cost a later replay the others."""
-        trial = self._options.limit is not None
-        saved = self._warehouse.saved("envelopes", entity, trial=trial)
-        if self._options.only_new and not trial and saved.data_paths():
-            envelopes = _merged(materialize(saved.read()), envelopes)
-        saved.replace(envelopes)
+        trial = entity.is_child and self._options.limit is not None
+        mode = "append" if self._options.only_new and not trial else "replace"
+        run.save("envelopes", entity, envelopes, mode, trial=trial)
 
     @cached_property
     def _extracted_children(self) -> _Extraction:
@@ -219,7 +194,7 @@ class _Jobs:
         if countries is None:
             countries = self._warehouse.saved("listings", COUNTRY).read()
         located = with_recovered_pages(
-            locate_pages(countries, crawl, [COUNTRY]), self._warehouse.read("recovered_pages")
+            locate_pages(countries, crawl, [COUNTRY]), self._warehouse.read("recovered_pages"), crawl
         )
         entries = list_children(countries, materialize(located), crawl, self._children)
         taken = self._to_extract(entries)
@@ -228,23 +203,17 @@ class _Jobs:
         return _Extraction(entries.selectExpr(*ENTRY), envelopes)
 
     def _to_extract(self, entries: DataFrame) -> DataFrame:
-        warehouse, limit = self._warehouse, self._options.limit
-        if self._options.only_new:
-            silver = warehouse.tables(child.table("silver") for child in self._children)
-            stored = StoredKeys.of(warehouse.spark, silver)
-            entries = materialize(stored.not_in_silver(entries, warehouse.read("alliances")))
+        entries, limit = self._not_loaded(entries, self._children), self._options.limit
         if limit is None:
             return entries
         return union_all(limit_extraction(of_entities(entries, [child]), limit) for child in self._children)
 
+    def _not_loaded(self, entries: DataFrame, entities: Sequence[Entity]) -> DataFrame:
+        if not self._options.only_new:
+            return entries
+        warehouse = self._warehouse
+        stored = StoredKeys.of(warehouse.spark, warehouse.tables(entity.table("silver") for entity in entities))
+        return materialize(stored.not_in_silver(entries, warehouse.read("alliances")))
+
     def _replays(self, entity: Entity) -> bool:
         return self._options.replay and bool(self._warehouse.saved("envelopes", entity).data_paths())
-
-
-def _merged(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """The earlier envelopes of the raw keys that ``later`` lacks, followed by the later ones."""
-    keys = later.selectExpr("*", *RAW_KEY_PARTS).selectExpr(*RAW_KEY).distinct()
-    kept = lookup(earlier.selectExpr("*", *RAW_KEY_PARTS), keys, RAW_KEY, "anti", nulls_match=True)
-    used = extent(earlier, "seq")
-    shifted = with_columns(later, seq=f"seq + {used.low + used.span}")
-    return union_all(rows.selectExpr(*ENVELOPE) for rows in (kept, shifted))

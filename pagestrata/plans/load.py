@@ -26,7 +26,7 @@ from pagestrata.plans.linking import Batch, link_to_parents
 from pagestrata.plans.runs import Changes, Pending, Run
 from pagestrata.scratch import materialize_counted, materialize_measured
 from pagestrata.session import in_parallel
-from pagestrata.sqltext import quote
+from pagestrata.sqltext import empty_frame, quote
 
 
 class _Replayed(NamedTuple):
@@ -138,11 +138,10 @@ def _prepare_queue(
 ) -> Pending | None:
     """Write the queue as the batch leaves it, envelope by envelope, unless it stays the same."""
     table, plan = entity.table("retry"), of_entities(plan, [entity])
-    queue = run.warehouse.read(table)
     if replayed:
-        slots, changes = replayed
+        (slots, changes), gone = replayed, empty_frame(run.spark, "id BIGINT")
     else:
-        stored = retry_queue.with_slots(queue, run.warehouse.read("alliances"), entity)
+        stored = retry_queue.with_slots(run.warehouse.read(table), run.warehouse.read("alliances"), entity)
         events = retry_queue.queue_events(of_entities(batch.numbered, [entity]))
         replay = replay_on(stored, events, plan, batch.ids.span)
         (slots, changes), (cleared, cleared_count) = in_parallel(
@@ -152,11 +151,12 @@ def _prepare_queue(
         )
         changes = changes._replace(deleted=changes.deleted + cleared_count)
         given_up = without(replay.taken, slots.where("queued").selectExpr("holder_id AS id"))
-        queue = without(queue, cleared.union(given_up))
+        gone = cleared.union(given_up)
     if not any(changes):
         return None
-    merged = retry_queue.upsert(
-        queue, retry_queue.with_raw_rows(slots.where("queued"), plan), entity, run.now
-    )
-    write, _ = run.warehouse.prepare(table, merged, "replace")
-    return Pending(table, write, changes)
+    queued = slots.where("queued")
+
+    def merged(queue: DataFrame) -> DataFrame:
+        return retry_queue.upsert(without(queue, gone), retry_queue.with_raw_rows(queued, plan), entity, run.now)
+
+    return run.prepare_update(table, gone.union(queued.select("holder_id")), merged, changes)

@@ -17,14 +17,14 @@ from pagestrata.operators.crawl import (
     plan_refresh,
 )
 from pagestrata.operators.ids import assign_ids, highest_id
-from pagestrata.operators.joins import lookup
+from pagestrata.operators.joins import exclude, lookup, sieve
 from pagestrata.operators.ordering import last_per_key
 from pagestrata.plans.runs import Run
 from pagestrata.schemas import INPUTS
-from pagestrata.scratch import materialize
+from pagestrata.scratch import materialize, materialize_counted
 from pagestrata.session import in_parallel
 from pagestrata.sources.page_store import PageStore
-from pagestrata.sqltext import quote, with_columns
+from pagestrata.sqltext import quote, union_all, with_columns
 
 
 def log_coverage(run: Run, coverage: DataFrame) -> None:
@@ -43,11 +43,11 @@ def log_coverage(run: Run, coverage: DataFrame) -> None:
 
 def fill_country_pages(
     run: Run, countries: DataFrame, crawl: Crawl, store: PageStore, *, force: bool = False
-) -> tuple[DataFrame, DataFrame]:
+) -> DataFrame:
     """Add the listed country pages that are fetched but not stored to ``store``; log the coverage.
 
     ``store`` holds the crawl's pages. With ``force``, stored pages get a newer copy, too. Returns the
-    entries with their ``state``, and their links as they were located before the fill.
+    entries with their ``state``.
     """
     located = materialize(locate_pages(countries, crawl.without_store() if force else crawl, [COUNTRY]))
     coverage = materialize(page_coverage(countries, located, force=force))
@@ -59,14 +59,14 @@ def fill_country_pages(
         lambda: add_fetched_pages(store, crawl, fetched, "country"),
         lambda: log_coverage(run, coverage),
     )
-    return coverage, located
+    return coverage
 
 
 def renew_index(store: PageStore, crawl: Crawl) -> None:
     """Give each index address the page of its newest successful fetch, unless it has that page already."""
     index = replace(crawl, attempts=crawl.attempts.where(IS_INDEX)).without_store()
     stored = store.read().where("kind = 'index'").selectExpr("url", "page_id", "sha2(html, 256) AS digest")
-    fetched = with_columns(index.read(materialize(newest_successes(index))), digest="sha2(html, 256)")
+    fetched = with_columns(index.read_fetched(materialize(newest_successes(index))), digest="sha2(html, 256)")
     changed = lookup(fetched, last_per_key(stored, ["url"], "page_id"), ["url", "digest"], "anti")
     add_fetched_pages(store, index, materialize(changed.drop("html")), "index")
 
@@ -74,18 +74,40 @@ def renew_index(store: PageStore, crawl: Crawl) -> None:
 def add_fetched_pages(store: PageStore, crawl: Crawl, wanted: DataFrame, kind: str) -> None:
     """Add the fetches that ``wanted`` names by ``url``, page key and ``decided_at``, as the newest copies."""
     numbered = _numbered(wanted.selectExpr("url", "decided_at AS fetched_at", *PAGE_KEY), store.read())
-    store.append(with_columns(crawl.without_store().read(numbered), kind=quote(kind)))
+    store.append(with_columns(crawl.read_fetched(numbered), kind=quote(kind)))
+
+
+def merge_fetches(store: PageStore, crawl: Crawl, *, force: bool = False) -> DataFrame:
+    """Merge the crawl's successes into ``store``. Returns each ``url``'s ``action`` and current ``page_id``.
+
+    Index pages are replaced and others only added, unless ``force`` replaces pages of any kind. Only pages
+    that are new or differ are written, so kept ones are not even read, and merging again writes nothing.
+    """
+    crawl = store.serve(crawl)
+    plan = materialize(plan_refresh(crawl, force=force))
+    replaced = plan.where("action = 'replaced'").selectExpr("stored_id AS page_id", "'page' AS entity", "url AS link")
+    stored = sieve(crawl.near(replaced).pages, replaced, ["page_id"])
+    stored = stored.selectExpr("page_id AS stored_id", "sha2(html, 256) AS digest")
+    fetched = crawl.read_fetched(_numbered(plan.where("source = 'fetch'"), crawl.pages))
+    fetched = with_columns(fetched, digest="sha2(html, 256)")
+    changed, count = materialize_counted(lookup(fetched, stored, ["stored_id", "digest"], "anti"))
+    if count:
+        store.append(changed)
+    current = lookup(plan, changed.select("url", "page_id"), ["url"])
+    return current.selectExpr("url", "action", "coalesce(page_id, stored_id) AS page_id")
 
 
 def refreshed_store(crawl: Crawl, *, force: bool = False) -> DataFrame:
-    """The store with the crawl's successes merged in: one copy per ``url``, with its ``action``.
+    """What :func:`merge_fetches` makes of the crawl's pages, as one copy per ``url`` with its ``action``.
 
-    Index pages are replaced and others only added, unless ``force`` replaces pages of any kind.
+    Kept pages go from their scan straight to the result; only the fetched ones are shuffled.
     """
     plan = materialize(plan_refresh(crawl, force=force))
-    kept = plan.where("source = 'store'").selectExpr("*", "page_ref AS page_id")
-    wanted = kept.unionByName(_numbered(plan.where("source = 'fetch'"), crawl.pages))
-    return crawl.read(wanted).selectExpr(*INPUTS["site_pages"], "action")
+    kept_ids = plan.where("action = 'kept'").selectExpr("stored_id AS page_id")
+    superseded = lookup(crawl.pages.select("page_id"), kept_ids, ["page_id"], "anti")
+    kept = with_columns(exclude(crawl.pages, superseded, "page_id"), action="'kept'")
+    fetched = crawl.read_fetched(_numbered(plan.where("source = 'fetch'"), crawl.pages))
+    return union_all(pages.selectExpr(*INPUTS["site_pages"], "action") for pages in (kept, fetched))
 
 
 def _numbered(fetched: DataFrame, pages: DataFrame) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, field
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,6 +15,7 @@ from pagestrata.operators.crawl import Crawl
 from pagestrata.operators.entries import of_entities
 from pagestrata.operators.extraction import add_details
 from pagestrata.operators.ids import assign_ids
+from pagestrata.operators.integrity import without
 from pagestrata.operators.joins import lookup
 from pagestrata.operators.layers import plan_recovery, with_details
 from pagestrata.operators.routing import route_envelopes
@@ -22,7 +23,7 @@ from pagestrata.operators.stored_keys import StoredKeys
 from pagestrata.plans.linking import link_to_parents
 from pagestrata.plans.load import compute_plan, prepare_layer, stored_keys
 from pagestrata.plans.page_store import add_fetched_pages
-from pagestrata.plans.runs import Changes, Pending, Run
+from pagestrata.plans.runs import Changes, Run
 from pagestrata.schemas import ENVELOPE
 from pagestrata.scratch import materialize, materialize_measured
 from pagestrata.session import in_parallel
@@ -53,23 +54,25 @@ def drain_queue(
 ) -> Drain:
     """Retry the whole queue, or its oldest ``batch_size`` rows, against their newest settled fetches.
 
-    A success is loaded under its queued raw row and leaves the queue; a failure stays with its new
-    error. The queue is published last, so after a stop the same rows are simply retried. Given a
-    ``store``, countries look there first and add the pages that they fetch to it.
+    A success is saved for replays, loaded under its queued raw row, and leaves the queue; a failure stays
+    with its new error. The queue is published last, so after a stop the same rows are simply retried, and only
+    its files that hold them are rewritten. Given a ``store``, countries look there first and add the pages
+    that they fetch to it.
     """
     warehouse, table = run.warehouse, entity.table("retry")
     queue = warehouse.read(table)
     raw, alliances = warehouse.read(entity.table("raw")), warehouse.read("alliances")
     pending = retry_batches.pending_batch(queue, raw, alliances, batch_size, max_attempts)
     store = None if entity.is_child else store
-    crawl = replace(crawl, pages=store.read()) if store else crawl.without_store()
+    crawl = store.serve(crawl) if store else crawl.without_store()
     located = retry_batches.locate_retries(pending, entity, crawl)
     located, counts = materialize_measured(
         retry_batches.prefer_stored_pages(located, crawl) if store else located,
         succeeded="count_if(error IS NULL)",
         failed="count(error)",
     )
-    left = retry_batches.settle(queue, located, run.now)
+    settle = partial(retry_batches.settle, retried=located, now=run.now)
+    changes = Changes(0, counts["failed"], counts["succeeded"])
 
     def extract() -> DataFrame:
         return add_details(located, located, crawl, [entity])
@@ -92,13 +95,15 @@ def drain_queue(
             lambda: keep_pages(successes),
         )
         plan = with_details(plan, extracted.withColumnRenamed("id", "seq"), entity)
-        run.write_together([partial(prepare_layer, run, plan, name, "retry") for name in tables])
+        save = partial(run.save, "recovered", entity, with_columns(extracted, seq="id").where("error IS NULL"))
+        run.write_together([save, *(partial(prepare_layer, run, plan, name, "retry") for name in tables)])
         return extracted
 
-    outcomes, (write, size) = in_parallel(
-        run.spark, load_successes, lambda: warehouse.prepare(table, left, "replace")
+    outcomes, settled, queued = in_parallel(
+        run.spark, load_successes, partial(run.prepare_update, table, located, settle, changes), queue.count
     )
-    run.publish(Pending(table, write, Changes(0, counts["failed"], counts["succeeded"])))
+    run.publish(settled)
+    size = queued - counts["succeeded"]
     remaining = size if batch_size is None else min(size, max(batch_size, 1))
     drain = Drain(counts["succeeded"], counts["failed"], remaining, outcomes)
     logger.info("%s: %s", table, drain)
@@ -144,8 +149,8 @@ def enqueue_throttled(run: Run, entity: Entity, envelopes: DataFrame) -> None:
         inserted="coalesce(sum(inserts), 0)",
         updated="coalesce(sum(updates), 0)",
     )
-    write, _ = warehouse.prepare(table, retry_queue.upsert(queue, slots, entity, run.now), "replace")
-    run.publish(Pending(table, write, Changes(**counts)))
+    upsert = partial(retry_queue.upsert, slots=slots, entity=entity, now=run.now)
+    run.publish(run.prepare_update(table, slots.selectExpr("holder_id AS id"), upsert, Changes(**counts)))
 
 
 def dequeue_loaded(run: Run, entity: Entity, envelopes: DataFrame) -> DataFrame:
@@ -164,8 +169,8 @@ def dequeue_loaded(run: Run, entity: Entity, envelopes: DataFrame) -> DataFrame:
         ),
         deleted="count(removed_by)",
     )
-    write, _ = warehouse.prepare(table, marked.where("removed_by IS NULL"), "replace")
-    run.publish(Pending(table, write, Changes(**counts)))
+    gone = marked.where("removed_by IS NOT NULL")
+    run.publish(run.prepare_update(table, gone, partial(without, ids=gone), Changes(**counts)))
     return marked
 
 

@@ -11,12 +11,14 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from pagestrata.entities import Entity
 from pagestrata.operators.joins import lookup, sieve
 from pagestrata.operators.run_events import normalize_run_type, normalize_status
 from pagestrata.schemas import TRACKED
 from pagestrata.session import in_parallel
-from pagestrata.sources.table_folder import Write
-from pagestrata.sources.warehouse import Warehouse, conform
+from pagestrata.sources.saved_json import SAVED_COLUMNS, Stage
+from pagestrata.sources.table_folder import Mode, Write
+from pagestrata.sources.warehouse import Warehouse, conform, in_files
 from pagestrata.sqltext import quote, timestamp, with_columns
 
 logger = logging.getLogger(__name__)
@@ -57,10 +59,22 @@ class Run:
         write, inserted = self.warehouse.prepare(table, rows, "append")
         return Pending(table, write, Changes(inserted))
 
-    def publish(self, pending: Pending) -> None:
+    def prepare_update(
+        self, table: str, ids: DataFrame, change: Callable[[DataFrame], DataFrame], changes: Changes
+    ) -> Pending:
+        """Write what ``change`` makes of the rows in the files that hold an ``id`` of ``ids``. Other files stay."""
+        rows, mode, touched = self.warehouse.read(table), "replace", []
+        if (files := len(rows.inputFiles())) > 1:
+            holding = lookup(rows.selectExpr("id", "_metadata.file_name"), ids, ["id"], "semi")
+            names = [name for (name,) in holding.select("file_name").distinct().collect()]
+            if len(names) < files:
+                rows, mode, touched = rows.where(in_files(names)), "update", names
+        return Pending(table, self.warehouse.prepare(table, change(rows), mode, touched)[0], changes)
+
+    def publish(self, pending: Pending, *, audited: bool = False) -> None:
         """Make a prepared write visible and count it. One that changes nothing is left out."""
         if any(pending.changes):
-            self.warehouse.folder(pending.table).publish(pending.write)
+            self.warehouse.publish(pending.table, pending.write, audited=audited)
             with self._lock:
                 self._published.append(pending)
 
@@ -77,6 +91,14 @@ class Run:
         """Add this run's id as ``run_id``."""
         return rows.selectExpr("*", f"bigint({self.run_id or 'NULL'}) AS run_id")
 
+    def save(
+        self, stage: Stage, entity: Entity, rows: DataFrame, mode: Mode = "append", *, trial: bool = False
+    ) -> None:
+        """Save entries or envelopes as JSON under this run's id, beside the earlier ones or in their place."""
+        folder = self.warehouse.saved(stage, entity, trial=trial)
+        columns = (name for name in SAVED_COLUMNS[stage] if name in rows.columns)
+        folder.publish(folder.prepare(self.stamp(rows.selectExpr(*columns)), mode))
+
     def set_aside(self, table: str, rows: DataFrame) -> None:
         """Add the rows that a side table does not have yet, marked with this run's id."""
         rows = conform(rows, table).drop("run_id").distinct()

@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pagestrata.entities import COUNTRY
 from pagestrata.functions.urls import country_url, item_url, link_path, link_slug
 from pagestrata.operators import fetches, monitoring
-from pagestrata.operators.crawl import PAGE_KEY, locate_pages, worklist
+from pagestrata.operators.crawl import PAGE_KEY, Crawl, locate_pages, worklist
 from pagestrata.operators.entries import of_entities
 from pagestrata.operators.joins import lookup
-from pagestrata.plans.page_store import fill_country_pages, refreshed_store
+from pagestrata.plans.page_store import fill_country_pages, merge_fetches, refreshed_store
 from pagestrata.plans.runs import Run
-from pagestrata.queries.workspace import new_warehouse, output_path, write_output
+from pagestrata.queries.workspace import copy_of_crawl, new_warehouse, output_path, write_output
 from pagestrata.scratch import materialize
 from pagestrata.sources.inputs import read_crawl, read_table, read_tables
 from pagestrata.sources.page_store import PageStore
@@ -55,18 +55,13 @@ def slug_collisions(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def page_lookup(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Find the page or the error behind each listed link, and write the addresses still to fetch."""
-    crawl = read_crawl(spark, sf_dir)
-    located = materialize(locate_pages(read_table(spark, sf_dir, "listings"), crawl))
-    write_output(located.where("source = 'missing'").select("url").distinct(), output, "to_fetch")
-    return lookup(located, crawl.page_lengths(), PAGE_KEY).selectExpr(
-        "entity",
-        "link",
-        "url",
-        "source",
-        "IF(source = 'store', page_ref, NULL) AS page_id",
-        "html_chars",
-        "error",
-    )
+    return _look_up(read_table(spark, sf_dir, "listings"), read_crawl(spark, sf_dir), output)
+
+
+def partitioned_page_lookup(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Copy the crawl into a partitioned store, and look the listed links up in just their partitions."""
+    store = copy_of_crawl(spark, sf_dir, output)
+    return _look_up(read_table(spark, sf_dir, "listings"), read_crawl(spark, store.folder), output)
 
 
 def fetch_worklist(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
@@ -89,6 +84,14 @@ def page_store_forced_refresh(spark: SparkSession, sf_dir: str, output: str | No
     return page_store_refresh(spark, sf_dir, output, force=True)
 
 
+def page_store_merge(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Merge the fetched pages into a partitioned store in place, and read back each address's current page."""
+    crawl = read_crawl(spark, sf_dir)
+    store = PageStore.open(output_path(spark, output, "page_store"), crawl.pages)
+    current = merge_fetches(store, crawl)
+    return lookup(store.read(), current.drop("url"), ["page_id"], "inner").select("url", "action", "html")
+
+
 def country_cache_fill_job(
     spark: SparkSession, sf_dir: str, output: str | None = None, *, force: bool = False
 ) -> DataFrame:
@@ -96,10 +99,25 @@ def country_cache_fill_job(
     crawl = read_crawl(spark, sf_dir)
     store = PageStore.open(output_path(spark, output, "page_store"), crawl.pages)
     countries = of_entities(read_table(spark, sf_dir, "listings"), [COUNTRY])
-    coverage, _ = fill_country_pages(Run(new_warehouse(spark, output)), countries, crawl, store, force=force)
+    run = Run(new_warehouse(spark, output))
+    coverage = fill_country_pages(run, countries, store.serve(crawl), store, force=force)
     return coverage.selectExpr("seq", "slug", "url AS country_url", "state")
 
 
 def country_cache_forced_refresh(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Renew every listed country page in a copy of the store from the crawl, stored or not."""
     return country_cache_fill_job(spark, sf_dir, output, force=True)
+
+
+def _look_up(entries: DataFrame, crawl: Crawl, output: str | None) -> DataFrame:
+    located = materialize(locate_pages(entries, crawl))
+    write_output(located.where("source = 'missing'").select("url").distinct(), output, "to_fetch")
+    return lookup(located, crawl.near(located).page_lengths(), PAGE_KEY).selectExpr(
+        "entity",
+        "link",
+        "url",
+        "source",
+        "IF(source = 'store', page_ref, NULL) AS page_id",
+        "html_chars",
+        "error",
+    )

@@ -126,3 +126,7 @@ FULL JOIN (SELECT url, arg_max(html, fetch_id) AS fresh
 
 PAGE_STORE_REFRESH = _refreshed_store(f"{path_of('url')} = '/country'")
 PAGE_STORE_FORCED_REFRESH = _refreshed_store("true")
+
+# How the crawl is stored changes no result.
+PARTITIONED_PAGE_LOOKUP = PAGE_LOOKUP
+PAGE_STORE_MERGE = PAGE_STORE_REFRESH

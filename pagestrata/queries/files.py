@@ -30,14 +30,22 @@ def page_folder_scan(spark: SparkSession, sf_dir: str, output: str | None = None
     )
 
 
+def nested_page_folder_scan(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Spread the country pages over subfolders as HTML files, then list and read all of them side by side."""
+    folder = output_path(spark, output, "html")
+    countries = read_table(spark, sf_dir, "site_pages").where("kind = 'country'")
+    page_folder.write_cache(countries, folder, nested=True)
+    return page_folder.scan_pages(spark, folder).select("url", "html")
+
+
 def saved_listing_scan(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Read saved link lists into ordered entries, and write a report of the unreadable files."""
-    return _saved_records(spark, sf_dir, output, "listing", documents.scan_listings)
+    return _saved_records(spark, sf_dir, output, "listing", documents.decode_listings)
 
 
 def saved_envelope_scan(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Read saved envelopes into typed rows under correct names, and report the unreadable files."""
-    records = _saved_records(spark, sf_dir, output, "details", documents.scan_envelopes)
+    records = _saved_records(spark, sf_dir, output, "details", documents.decode_envelopes)
     sources = {**COUNTRY.bronze, **WEAPON.bronze}
     return records.selectExpr(
         "* EXCEPT (details, error)",
@@ -67,8 +75,9 @@ def _saved_records(
     folder: str,
     output: str | None,
     stage: str,
-    scan: Callable[[DataFrame], documents.Scan],
+    decode: Callable[[documents.Scan], documents.Scan],
 ) -> DataFrame:
-    records, unreadable = scan(read_table(spark, folder, "saved_files").where(f"stage = {quote(stage)}"))
+    bodies = read_table(spark, folder, "saved_files").where(f"stage = {quote(stage)}")
+    records, unreadable = decode(documents.cut_bodies(bodies))
     write_output(unreadable, output, "unreadable_files")
     return records

@@ -1,6 +1,6 @@
 """DuckDB SQL that states results of :mod:`.files`."""
 
-from pagestrata.queries.common_sql import slug_of
+from pagestrata.queries.common_sql import ROOT, slug_of
 
 PAGE_FOLDER_SCAN = f"""
 SELECT slug, slug || '.html' AS file_name, html IS NOT NULL AS found, html
@@ -10,6 +10,11 @@ LEFT JOIN (SELECT {slug_of("url")} AS slug, arg_max(html, page_id) AS html
            FROM site_pages WHERE kind = 'country' GROUP BY ALL) USING (slug)
 """
 
+NESTED_PAGE_FOLDER_SCAN = f"""
+SELECT {ROOT} || '/country/' || slug AS url, arg_max(html, page_id) AS html
+FROM (SELECT {slug_of("url")} AS slug, html, page_id FROM site_pages WHERE kind = 'country') GROUP BY slug
+"""
+
 ENVELOPE_JSON_EXPORT = """
 SELECT DISTINCT seq, entity, section, country_name, country_link, item_name, item_link,
        details IS NOT NULL AS has_details, details.name AS details_name,

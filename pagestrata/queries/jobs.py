@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,16 +15,23 @@ from pagestrata.operators.entries import of_entities
 from pagestrata.operators.extraction import list_countries
 from pagestrata.operators.joins import lookup
 from pagestrata.operators.link_lists import titled_links
+from pagestrata.operators.repeats import drop_repeats
 from pagestrata.operators.routing import RAW_KEY, RAW_KEY_PARTS, route_envelopes
-from pagestrata.plans.jobs import JobOptions, replay_documents, run_jobs, run_offline
-from pagestrata.queries.workspace import output_path, read_named
+from pagestrata.plans import replay
+from pagestrata.plans.jobs import JobOptions, run_jobs, run_offline
+from pagestrata.plans.recovery import recover_countries
+from pagestrata.queries.workspace import output_path, read_named, write_output
+from pagestrata.schemas import TRACKED
 from pagestrata.scratch import scratch_space
 from pagestrata.sources import page_folder
-from pagestrata.sources.inputs import read_cached_crawl, read_crawl, read_table
+from pagestrata.sources.document_files import write_documents
+from pagestrata.sources.inputs import read_cached_crawl, read_crawl, read_table, read_tables
 from pagestrata.sources.page_store import PageStore
 from pagestrata.sources.warehouse import Warehouse
 from pagestrata.sqltext import quote, sql, union_all, with_columns
 
+logger = logging.getLogger(__name__)
+
 
 def countries_job(
     spark: SparkSession, sf_dir: str, output: str | None = None, options: JobOptions = JobOptions()
@@ -135,7 +143,7 @@ def saved_files_replay_job(spark: SparkSession, sf_dir: str, output: str | None
     """Rebuild the warehouse from saved envelope files; trace each raw row back to its record."""
     warehouse = _open_warehouse(spark, output)
     documents = read_table(spark, sf_dir, "saved_files").where("stage = 'details'")
-    records = replay_documents(warehouse, documents)
+    records = replay.replay_documents(warehouse, documents)
 
     def of_all(stage: str, *columns: str) -> DataFrame:
         return union_all(
@@ -163,6 +171,90 @@ def saved_files_replay_job(spark: SparkSession, sf_dir: str, output: str | None
     )
 
 
+def large_document_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Save each entity's envelopes as one JSON document, and load the warehouse from these three files alone.
+
+    Every record comes back with its place in its document, its route, and the name of any silver row it gave.
+    """
+    warehouse, folder = _open_warehouse(spark, output), output_path(spark, output, "documents")
+    with scratch_space(spark):
+        write_documents(drop_repeats(read_table(spark, sf_dir, "envelopes"), "seq"), folder)
+    records = route_envelopes(replay.replay_files(warehouse, folder))
+    silver = union_all(warehouse.read(e.table("silver")).select("seq", "id", "full_name") for e in ENTITIES)
+    return lookup(records, silver, ["seq"]).selectExpr(
+        "entity", "section_pos", "item_pos", "section", "country_name", "country_link", "item_name",
+        "item_link", "error", "route", "id IS NOT NULL AS in_silver", "full_name",
+    )
+
+
+def only_new_replay_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """A full run, a run of only the new entries on a refreshed page store, a reset, and a replay of both.
+
+    Returns the restored silver rows, each with the run that first stored it and whether its retry did. Any value
+    that differs from before the reset is written to ``differences``.
+    """
+    root, crawl = output_path(spark, output, "warehouse"), read_crawl(spark, sf_dir)
+    store = PageStore.open(output_path(spark, output, "page_store"), crawl.pages)
+    with scratch_space(spark):
+        full_run = run_jobs(Warehouse.open(spark, root), crawl)
+        run_jobs(Warehouse.open(spark, root), crawl, options=JobOptions(only_new=True, store=store))
+    warehouse = Warehouse.open(spark, root)
+    before = replay.silver_snapshot(warehouse)
+    warehouse.reset()
+    replayed = replay.restore(warehouse)
+    differences = replay.snapshot_differences(before, replay.silver_snapshot(warehouse))
+    if count := write_output(differences, output, "differences").count():
+        logger.warning("the replay left %d silver rows of %s different", count, root)
+
+    def restored(entity: Entity) -> DataFrame:
+        sources = replayed[entity].select("seq", "run_id", "recovered")
+        shown = {"full_name": "STRING", "total_deaths": "BIGINT"}
+        shown |= dict.fromkeys(("born", "weapon_type", "img"), "STRING")
+        return lookup(read_named(warehouse, entity.table("silver")), sources, ["seq"]).selectExpr(
+            f"{quote(entity.name)} AS entity",
+            "alliance",
+            "country_name",
+            f"coalesce({entity.link_column}, '') AS link_key",
+            *(name if name in entity.silver else f"CAST(NULL AS {kind}) AS {name}" for name, kind in shown.items()),
+            f"IF(run_id <= {full_run[entity.name].run_id}, 1, 2) AS run_no",
+            "recovered",
+        )
+
+    return union_all(map(restored, ENTITIES))
+
+
+def recovered_country_children_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Retry the queued countries of a copy of the stored warehouse, and load the children of the successes.
+
+    Each listed child comes with its route, the layer rows that it added, and the parent of an added raw row.
+    """
+    root, crawl = output_path(spark, output, "warehouse"), read_crawl(spark, sf_dir)
+    if not Warehouse.exists(spark, root):
+        Warehouse.build(spark, root, read_tables(spark, sf_dir, *TRACKED))
+    warehouse = Warehouse.open(spark, root)
+    store = PageStore.open(output_path(spark, output, "page_store"), crawl.pages)
+    recovery = recover_countries(warehouse, crawl, store)
+    raw = union_all(
+        plan.where("adds_raw").selectExpr("coalesce(throttled.seq, loaded.seq) AS seq", "raw_id", "raw_country_id")
+        for plan in recovery.plans.values()
+    )
+    silver = union_all(
+        plan.where("adds_silver").select("loaded.*").selectExpr("seq", "id", f"{e.silver['full_name']} AS full_name")
+        for e, plan in recovery.plans.items()
+    )
+    countries = warehouse.read("raw_countries").selectExpr(
+        "id AS raw_country_id", "country_name AS parent_name", "link AS parent_link"
+    )
+    children = route_envelopes(recovery.envelopes)
+    for known in (recovery.children.select("seq", "parent_seq", "item_pos"), raw, silver):
+        children = lookup(children, known, ["seq"])
+    return lookup(children, countries, ["raw_country_id"]).selectExpr(
+        "entity", "parent_seq AS queue_id", "item_pos", "alliance", "country_name", "item_name", "item_link",
+        "route", "error", "raw_id IS NOT NULL AS raw_inserted", "id IS NOT NULL AS silver_inserted",
+        "full_name", "parent_name", "parent_link",
+    )
+
+
 def _open_warehouse(spark: SparkSession, output: str | None) -> Warehouse:
     return Warehouse.open(spark, output_path(spark, output, "warehouse"))
 

@@ -14,6 +14,7 @@ from pagestrata.operators.integrity import Tables
 from pagestrata.operators.joins import lookup
 from pagestrata.operators.summaries import describe_tables
 from pagestrata.plans import repair
+from pagestrata.plans.enforcement import import_enforced
 from pagestrata.queries.workspace import STORED_TABLES, new_warehouse, output_path
 from pagestrata.schemas import TABLES, TRACKED
 from pagestrata.scratch import materialize
@@ -57,6 +58,13 @@ def constraint_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
     return integrity.violations(read_tables(spark, sf_dir, *STORED_TABLES))
 
 
+def enforced_keys_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Offer every stored row, unrepaired, to a warehouse that enforces its keys; tell which it refuses, and why."""
+    stored = read_tables(spark, sf_dir, *TRACKED)
+    verdicts = import_enforced(spark, stored, output_path(spark, output, "warehouse"))
+    return verdicts.selectExpr("table_name", "id", "reason IS NULL AS accepted", "reason")
+
+
 def warehouse_repair_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Repair the stored warehouse; list the surviving person rows with their final ids and parent."""
     stored = read_tables(spark, sf_dir, *STORED_TABLES)

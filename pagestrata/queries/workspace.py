@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pagestrata.entities import STAGES, Entity
 from pagestrata.operators.alliances import with_alliance_name
 from pagestrata.scratch import scratch_path
-from pagestrata.sources.inputs import read_tables
+from pagestrata.sources.inputs import read_crawl, read_tables
+from pagestrata.sources.page_store import PageStore
 from pagestrata.sources.warehouse import Warehouse
 
 # The tables of the warehouse that older versions left in the input folder.
@@ -45,6 +46,14 @@ def copy_of_stored(spark: SparkSession, folder: str, output: str | None, entity:
     return new_warehouse(spark, output, read_tables(spark, folder, *names))
 
 
+def copy_of_crawl(spark: SparkSession, folder: str, output: str | None) -> PageStore:
+    """A partitioned store with the folder's pages and fetch attempts."""
+    crawl = read_crawl(spark, folder)
+    store = PageStore.open(output_path(spark, output, "page_store"), crawl.pages)
+    store.add_attempts(crawl.attempts)
+    return store
+
+
 def write_output(rows: DataFrame, output: str | None, name: str) -> DataFrame:
     """Write a Parquet table for others to use, and read it back."""
     path = output_path(rows.sparkSession, output, name)

@@ -129,6 +129,7 @@ SIDE_TABLES: dict[str, Columns] = {
     "rejects": _longs("run_id") | ENTRY | _texts("error"),
     "unreadable_files": _longs("run_id") | _texts("file_id entity"),
     "recovered_pages": _texts("link") | _longs("run_id page_ref"),
+    "refused_rows": _longs("run_id") | _texts("table_name") | _longs("id") | _texts("reason record"),
     "violations": _texts("table_name") | _longs("id") | _texts("rule"),
 }
 ALL_TABLES = TABLES | SIDE_TABLES
@@ -148,4 +149,4 @@ def id_column(table: str) -> str:
 def required_columns(table: str) -> list[str]:
     """The columns in which a table accepts no null."""
     required = (id_column(table), "alliance_name", "payload", "started_at", "logged_at")
-    return [name for name in ALL_TABLES[table] if name in required and (table, name) not in TOLERATED_NULLS]
+    return [name for name in TABLES.get(table, ()) if name in required and (table, name) not in TOLERATED_NULLS]

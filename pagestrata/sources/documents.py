@@ -2,22 +2,20 @@
 
 A table of documents has the columns ``file_id``, ``entity`` and ``body``. Records keep their place
 in the document as ``section_pos`` and ``item_pos``, since the order decides which of them wins.
+Documents that are files are cut by :mod:`.document_files` instead, and decoded here all the same.
 """
 
 from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from pagestrata.entities import Entity
 from pagestrata.functions.payloads import parse_object
 from pagestrata.operators.entries import ENTRY_JSON, entry_from_json
 from pagestrata.operators.partitions import spread
 from pagestrata.schemas import ENVELOPE
 from pagestrata.scratch import materialize
-from pagestrata.sources.files import FileSystem
-from pagestrata.sources.folders import list_files
 from pagestrata.sqltext import aliased, quote, sql
 
 _SECTIONS = parse_object("body", "MAP<STRING, STRING>")
@@ -31,35 +29,22 @@ class Scan(NamedTuple):
     unreadable: DataFrame
 
 
-def read_document_folder(spark: SparkSession, path: str, entity: Entity) -> DataFrame:
-    """The ``.json`` files at ``path`` as documents; a file's path is its ``file_id``."""
-    files = spark.read.text(path, wholetext=True, pathGlobFilter="*.json")
-    empty = list_files(spark, path).where("size = 0 AND endswith(name, '.json')")
-    # Spelt as Spark spells the other files' paths: without an empty authority.
-    uri = quote(FileSystem(spark, path).uri(path).replace(":///", ":/", 1).rstrip("/"))
-    empty_path = f"IF(endswith({uri}, concat('/', name)), {uri}, concat({uri}, '/', name))"
-    documents = files.selectExpr("_metadata.file_path AS file_id", "value AS body")
-    return documents.union(empty.selectExpr(empty_path, "''")).selectExpr(
-        "*", f"{quote(entity.name)} AS entity"
-    )
-
-
-def scan_listings(documents: DataFrame) -> Scan:
+def decode_listings(texts: Scan) -> Scan:
     """The entries of saved link lists."""
-    return _scan(documents, ENTRY_JSON, entry_from_json("record", plain_link=True))
+    return _decode(texts, ENTRY_JSON, entry_from_json("record", plain_link=True))
 
 
-def scan_envelopes(documents: DataFrame) -> Scan:
+def decode_envelopes(texts: Scan) -> Scan:
     """The envelopes of saved extraction results, with their details under the source's keys."""
-    return _scan(
-        documents,
+    return _decode(
+        texts,
         f"STRUCT<basic {ENTRY_JSON}, details {ENVELOPE['details']}, error STRING>",
         entry_from_json("record.basic") | {"details": "record.details", "error": "record.error"},
     )
 
 
-def _scan(documents: DataFrame, record_type: str, columns: dict[str, str]) -> Scan:
-    """Cut each body into the texts of its records once. Any task can then go on to decode them."""
+def cut_bodies(documents: DataFrame) -> Scan:
+    """Cut each body into the ``text`` of its records, once. Any task can then go on to decode them."""
     # from_json hands over an object and a string that looks like one as the same text. In a copy
     # of the list with every string blanked, only real objects still begin with a brace.
     shapes = f"""from_json(regexp_replace(list, {_JSON_STRING}, '""'), 'ARRAY<STRING>')"""
@@ -80,10 +65,10 @@ def _scan(documents: DataFrame, record_type: str, columns: dict[str, str]) -> Sc
         documents=spread(documents),
     )
     texts = materialize(texts)
-    decoded = texts.where("text IS NOT NULL").selectExpr(
-        "*", f"from_json(text, {quote(record_type)}) AS record"
-    )
-    return Scan(
-        sql(f"SELECT * EXCEPT (text, record), {aliased(columns)} FROM $decoded", decoded=decoded),
-        texts.where("item_pos IS NULL").selectExpr("file_id", "entity"),
-    )
+    return Scan(texts.where("text IS NOT NULL"), texts.where("item_pos IS NULL").selectExpr("file_id", "entity"))
+
+
+def _decode(texts: Scan, record_type: str, columns: dict[str, str]) -> Scan:
+    decoded = texts.records.selectExpr("*", f"from_json(text, {quote(record_type)}) AS record")
+    records = sql(f"SELECT * EXCEPT (text, record), {aliased(columns)} FROM $decoded", decoded=decoded)
+    return Scan(records, texts.unreadable)

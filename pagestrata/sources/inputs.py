@@ -9,6 +9,7 @@ from pagestrata.operators.crawl import Crawl
 from pagestrata.schemas import ALL_TABLES, INPUTS, TABLES, ddl
 from pagestrata.sources.files import FileSystem
 from pagestrata.sources.page_folder import scan_pages
+from pagestrata.sources.page_store import PageStore
 from pagestrata.sources.warehouse import Warehouse
 from pagestrata.sqltext import empty_frame, quote
 
@@ -37,8 +38,10 @@ def read_tables(spark: SparkSession, folder: str, *names: str) -> dict[str, Data
 
 
 def read_crawl(spark: SparkSession, folder: str, site_root: str = SITE_ROOT) -> Crawl:
-    """The page store and the crawler's log."""
-    return Crawl(*read_tables(spark, folder, "site_pages", "fetch_attempts").values(), site_root)
+    """The page store and the crawler's log, as plain tables or as a partitioned :class:`PageStore`."""
+    store = PageStore(spark, folder)
+    tables, buckets = map(store.table, ("site_pages", "fetch_attempts")), store.buckets
+    return Crawl(*tables, site_root, page_buckets=buckets, attempt_buckets=buckets)
 
 
 def read_cached_crawl(spark: SparkSession, folder: str, site_root: str = SITE_ROOT) -> Crawl:

@@ -1,39 +1,94 @@
-"""A page store that jobs can add to, in the layout that :func:`.inputs.read_crawl` reads."""
+"""A crawl kept so that the pages of a few links can be read without reading the rest.
+
+``site_pages`` is partitioned by kind and by a hash of what a page is looked up by, and ``fetch_attempts`` by a
+hash of the address. Lookups join on that ``bucket``, so Spark prunes the other partitions as the query runs.
+"""
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagestrata.schemas import INPUTS
+from pagestrata.operators.crawl import PAGE_LOOKUP_KEY, Crawl, bucket_of
+from pagestrata.operators.joins import exclude, lookup
+from pagestrata.operators.partitions import estimated_bytes
+from pagestrata.schemas import INPUTS, ddl
 from pagestrata.sources.files import FileSystem
-from pagestrata.sources.inputs import read_table
+
+BYTES_PER_BUCKET = 64 << 20
+MIN_BUCKETS, MAX_BUCKETS = 8, 1 << 18
+
+# A marker file, whose name ends with the number of buckets.
+_BUCKETS = "_BUCKETS_"
+# Each table's hashed key, and its partition columns.
+_LAYOUTS = {"site_pages": (PAGE_LOOKUP_KEY, ("kind", "bucket")), "fetch_attempts": ("url", ("bucket",))}
 
 
 @dataclass(frozen=True)
 class PageStore:
-    """The table ``site_pages`` of ``folder``. A page is renewed by adding a copy with a higher id."""
+    """The crawl tables of ``folder``. Nothing is ever rewritten: a page is renewed by adding a copy with a higher id.
+
+    Plain tables, such as a crawler leaves, can be used as well. They have no ``buckets`` and are read whole.
+    """
 
     spark: SparkSession
     folder: str
 
     @classmethod
-    def open(cls, folder: str, initial_pages: DataFrame) -> PageStore:
-        """The store in ``folder``. If there is none yet, it starts as a copy of ``initial_pages``."""
+    def open(cls, folder: str, initial_pages: DataFrame, buckets: int | None = None) -> PageStore:
+        """The store in ``folder``. If there is none yet, it starts as a copy of ``initial_pages``.
+
+        That fixes the number of ``buckets``. By default it suits those pages, so name it if many more will come.
+        """
         store = cls(initial_pages.sparkSession, folder)
-        if not FileSystem(store.spark, folder).exists(f"{store._path}/_SUCCESS"):
-            initial_pages.selectExpr(*INPUTS["site_pages"]).write.parquet(store._path)
+        if not store._has("site_pages"):
+            buckets = buckets or max(estimated_bytes(initial_pages) // BYTES_PER_BUCKET, MIN_BUCKETS)
+            if not store.buckets:
+                FileSystem(store.spark, folder).touch(f"{folder}/{_BUCKETS}{min(buckets, MAX_BUCKETS)}")
+            store._write("site_pages", initial_pages, "errorifexists")
         return store
 
+    @property
+    def buckets(self) -> int | None:
+        """The number of hash buckets."""
+        names = FileSystem(self.spark, self.folder).names_in(self.folder)
+        return next((int(name.removeprefix(_BUCKETS)) for name in names if name.startswith(_BUCKETS)), None)
+
     def read(self) -> DataFrame:
         """The pages as they are now."""
-        return read_table(self.spark, self.folder, "site_pages")
+        return self.table("site_pages").drop("bucket")
+
+    def table(self, name: str) -> DataFrame:
+        """``site_pages`` or ``fetch_attempts`` as it is now, with its ``bucket`` if it has one."""
+        columns = INPUTS[name] | ({"bucket": "INT"} if self.buckets else {})
+        return self.spark.read.schema(ddl(columns)).parquet(self._path(name)).selectExpr(*columns)
+
+    def serve(self, crawl: Crawl) -> Crawl:
+        """The crawl with this store's pages, as they are now, in place of its own."""
+        return replace(crawl, pages=self.table("site_pages"), page_buckets=self.buckets)
 
     def append(self, pages: DataFrame) -> None:
         """Add pages. Each is valid on its own, so it does no harm if only some arrive."""
-        pages.selectExpr(*INPUTS["site_pages"]).write.parquet(self._path, mode="append")
+        self._write("site_pages", pages, "append")
 
-    @property
-    def _path(self) -> str:
-        return f"{self.folder}/site_pages.parquet"
+    def add_attempts(self, attempts: DataFrame) -> None:
+        """Add the rows of a crawler's log that the store lacks. The folder can then be read as a whole crawl."""
+        if self._has("fetch_attempts"):
+            known = lookup(attempts.select("attempt_id"), self.table("fetch_attempts"), ["attempt_id"], "semi")
+            attempts = exclude(attempts, known, "attempt_id")
+        self._write("fetch_attempts", attempts, "append")
+
+    def _write(self, name: str, rows: DataFrame, mode: str) -> None:
+        rows, partitions = rows.selectExpr(*INPUTS[name]), ()
+        if buckets := self.buckets:
+            key, partitions = _LAYOUTS[name]
+            # Unlike a repartition, a rebalance splits the bucket of a page that is stored very often.
+            rows = rows.selectExpr("*", f"{bucket_of(key, buckets)} AS bucket").hint("rebalance", *partitions)
+        rows.write.partitionBy(*partitions).parquet(self._path(name), mode=mode)
+
+    def _has(self, name: str) -> bool:
+        return FileSystem(self.spark, self.folder).exists(f"{self._path(name)}/_SUCCESS")
+
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"

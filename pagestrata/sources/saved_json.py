@@ -12,7 +12,9 @@ from pagestrata.session import map_in_parallel
 from pagestrata.sources.table_folder import TableFolder
 from pagestrata.sqltext import quote, union_all
 
-Stage = Literal["listings", "envelopes"]
+# What is saved: entries, their envelopes, and the envelopes that a retry recovered.
+Stage = Literal["listings", "envelopes", "recovered"]
+SAVED_COLUMNS = {"listings": INPUTS["listings"]} | dict.fromkeys(("envelopes", "recovered"), INPUTS["envelopes"])
 
 _OPTIONS = {
     "ignoreNullFields": "false",
@@ -22,9 +24,9 @@ _OPTIONS = {
 
 
 def saved_json(spark: SparkSession, folder: str, stage: Stage, entity: Entity) -> TableFolder:
-    """One entity's saved listing or envelopes: UTF-8, nulls spelt out, non-ASCII text unescaped."""
+    """One entity's saved rows, each with its run: UTF-8, nulls spelt out, non-ASCII text unescaped."""
     path = f"{folder}/{stage}/{entity.plural}"
-    return TableFolder(spark, path, ddl(INPUTS[stage]), "json", _OPTIONS)
+    return TableFolder(spark, path, f"{ddl(SAVED_COLUMNS[stage])}, run_id BIGINT", "json", _OPTIONS)
 
 
 def export_json(
@@ -43,4 +45,4 @@ def import_json(
     spark: SparkSession, folder: str, stage: Stage, entities: tuple[Entity, ...] = ENTITIES
 ) -> DataFrame:
     """Read back what :func:`export_json` saved last."""
-    return union_all(saved_json(spark, folder, stage, entity).read() for entity in entities)
+    return union_all(saved_json(spark, folder, stage, entity).read() for entity in entities).drop("run_id")

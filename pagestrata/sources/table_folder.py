@@ -3,24 +3,24 @@
 Spark cannot overwrite a path it is reading, and an interrupted append leaves part of its files
 behind. So each write goes to a subfolder of its own, such as ``00000003-append-5c1e09d2``, and
 counts only once an empty ``.done`` file stands beside it. The table is its newest finished
-``replace`` plus the finished appends since. Files are never changed, so a DataFrame keeps showing
-the table as it was when read. One writer at a time is assumed.
+``replace`` plus the finished writes since; an ``update`` is an append that names the files it stands
+in for. Files are never changed, so a DataFrame keeps showing the table as it was when read. One writer
+at a time is assumed.
 """
 
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from typing import Literal, NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
-from pagestrata.metrics import Measured
 from pagestrata.sources.files import FileSystem
 from pagestrata.sqltext import empty_frame
 
-Mode = Literal["append", "replace", "clear"]
-_DONE = ".done"
+Mode = Literal["append", "update", "replace", "clear"]
+_DONE, _INSTEAD_OF = ".done", "_instead_of_"
 
 
 class Write(NamedTuple):
@@ -29,6 +29,7 @@ class Write(NamedTuple):
     number: int
     mode: Mode
     path: str
+    instead_of: tuple[str, ...] = ()
 
 
 class TableFolder:
@@ -48,7 +49,6 @@ class TableFolder:
         self._settings = {"format": file_format, **(options or {})}
         self._files = FileSystem(spark, path)
         self._last_read: tuple[list[str], DataFrame] | None = None
-        self._published: list[Write] = []
 
     def history(self) -> list[Write]:
         """The finished writes that make up the table, oldest first."""
@@ -56,20 +56,28 @@ class TableFolder:
         for name in self._files.names_in(self.path):
             if name.endswith(_DONE):
                 number, mode, _ = name.split("-")
-                if mode != "append":
+                if mode in ("replace", "clear"):
                     writes.clear()
                 writes.append(Write(int(number), mode, f"{self.path}/{name.removesuffix(_DONE)}"))
         return writes
 
     def data_paths(self) -> list[str]:
-        """The subfolders that hold the table's rows."""
-        return [write.path for write in self.history() if write.mode != "clear"]
+        """The subfolders, or after an update the files, that hold the table's rows."""
+        writes = self.history()
+        paths = [write.path for write in writes if write.mode != "clear"]
+        if all(write.mode != "update" for write in writes):
+            return paths
+        found = {name: f"{path}/{name}" for path in paths for name in self._files.names_in(path)}
+        return [path for name, path in found.items() if name[0] not in "._" and _INSTEAD_OF + name not in found]
 
     def obsolete_paths(self) -> list[str]:
-        """Superseded and abandoned writes. They may be deleted while no job is using the table."""
+        """Superseded and abandoned writes and files. They may be deleted while no job is using the table."""
         current = {write.path for write in self.history()}
         paths = (f"{self.path}/{name}" for name in self._files.names_in(self.path))
-        return [path for path in paths if path.removesuffix(_DONE) not in current]
+        whole = [path for path in paths if path.removesuffix(_DONE) not in current]
+        in_use = set(self.data_paths())
+        files = (f"{path}/{n}" for path in current - in_use for n in self._files.names_in(path) if n[0] not in "._")
+        return whole + sorted(set(files) - in_use)
 
     def read(self) -> DataFrame:
         """The table's rows. A table never written is empty and still has all its columns."""
@@ -78,18 +86,14 @@ class TableFolder:
             self._last_read = paths, self._load(paths)
         return self._last_read[1]
 
-    def prepare(self, rows: DataFrame, mode: Mode) -> Write:
-        """Write rows that readers will see only after :meth:`publish`."""
-        write = self._next(mode)
+    def prepare(self, rows: DataFrame, mode: Mode, instead_of: Iterable[str] = ()) -> Write:
+        """Write rows that readers will see only after :meth:`publish`; an update names the files it replaces."""
+        write = self._next(mode)._replace(instead_of=tuple(instead_of))
         rows.write.save(write.path, **self._settings)
+        for name in write.instead_of:
+            self._files.touch(f"{write.path}/{_INSTEAD_OF}{name}")
         return write
 
-    def prepare_counted(self, rows: DataFrame, mode: Mode) -> tuple[Write, int]:
-        """Like :meth:`prepare`, and also return the number of rows written."""
-        measured = Measured(rows, size="count(*)")
-        write = self.prepare(measured.rows, mode)
-        return write, measured.result(lambda: self.rows_of(write))["size"]
-
     def rows_of(self, write: Write) -> DataFrame:
         """The rows of one write."""
         return self._load([write.path])
@@ -97,15 +101,6 @@ class TableFolder:
     def publish(self, write: Write) -> None:
         """Make a prepared write part of the table."""
         self._files.touch(write.path + _DONE)
-        self._published.append(write)
-
-    def prune(self) -> None:
-        """Remove the superseded writes that this very object published. Their readers will fail."""
-        current = set(self.history())
-        for write in set(self._published) - current:
-            self._files.remove(write.path + _DONE)
-            self._files.remove(write.path)
-        self._published = [write for write in self._published if write in current]
 
     def append(self, rows: DataFrame) -> None:
         """Add rows."""

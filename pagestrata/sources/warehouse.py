@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
 from pagestrata.entities import ENTITIES, Entity
 from pagestrata.metrics import Measured
+from pagestrata.operators.admission import judge, require_accepted
 from pagestrata.operators.ids import highest_id, highest_id_of
+from pagestrata.operators.integrity import references
 from pagestrata.schemas import (
     ALL_TABLES,
     LEGACY_COLUMNS,
@@ -23,10 +25,14 @@ from pagestrata.session import map_in_parallel
 from pagestrata.sources.files import FileSystem
 from pagestrata.sources.saved_json import Stage, saved_json
 from pagestrata.sources.table_folder import Mode, TableFolder, Write
-from pagestrata.sqltext import aliased, quote, sql
+from pagestrata.sqltext import aliased, quote, quote_all, sql
 
-# Marker files: a build has begun, the warehouse may be used, and the highest id, which ends the name.
-_BUILDING, _READY, _HIGHEST_ID = "_BUILD_STARTED", "_READY", "_HIGHEST_ID_"
+# Queues are kept in id order in files of this many rows, so that a small change rewrites little.
+QUEUE_ROWS_PER_FILE = 100_000
+
+_QUEUES = {entity.table("retry") for entity in ENTITIES}
+# Marker files: a build has begun, the warehouse may be used, its keys are enforced, and its highest id.
+_BUILDING, _READY, _ENFORCED, _HIGHEST_ID = "_BUILD_STARTED", "_READY", "_KEYS_ENFORCED", "_HIGHEST_ID_"
 
 
 class Warehouse:
@@ -76,11 +82,12 @@ class Warehouse:
         """Where a table's files are."""
         if name not in self._folders:
             schema = ddl(ALL_TABLES[name])
-            self._folders[name] = TableFolder(self.spark, f"{self.root}/{name}", schema)
+            options = {"maxRecordsPerFile": str(QUEUE_ROWS_PER_FILE)} if name in _QUEUES else {}
+            self._folders[name] = TableFolder(self.spark, f"{self.root}/{name}", schema, options=options)
         return self._folders[name]
 
     def saved(self, stage: Stage, entity: Entity, *, trial: bool = False) -> TableFolder:
-        """The listing or the envelopes that an entity's jobs saved as JSON, or its last ``trial`` run."""
+        """What an entity's jobs saved as JSON, or what its last ``trial`` run did."""
         return saved_json(self.spark, f"{self.root}/{'trial' if trial else 'saved'}", stage, entity)
 
     def obsolete_paths(self) -> list[str]:
@@ -101,17 +108,33 @@ class Warehouse:
         """Those of the named tables that are written."""
         return {name: self.read(name) for name in names if self.is_written(name)}
 
-    def prepare(self, name: str, rows: DataFrame, mode: Mode) -> tuple[Write, int]:
-        """Write and count rows that stay invisible until the table's folder publishes them."""
+    def enforce_keys(self) -> None:
+        """From now on, refuse every write that repeats a unique key or refers to a row that is not stored."""
+        self._files.touch(f"{self.root}/{_ENFORCED}")
+
+    def prepare(
+        self, name: str, rows: DataFrame, mode: Mode, instead_of: Iterable[str] = ()
+    ) -> tuple[Write, int]:
+        """Write and count rows that stay invisible until :meth:`publish`."""
         folder, top = self.folder(name), highest_id_of(TRACKED[name]) if name in TRACKED else "0L"
-        measured = Measured(conform(rows, name, checked=True), size="count(*)", top=f"max({top})")
-        write = folder.prepare(measured.rows, mode)
+        rows = conform(rows, name, checked=True)
+        measured = Measured(rows.orderBy("id") if name in _QUEUES else rows, size="count(*)", top=f"max({top})")
+        write = folder.prepare(measured.rows, mode, instead_of)
         found = measured.result(lambda: folder.rows_of(write))
         with self._id_lock:
             if found["top"] and found["top"] > (highest := self.highest_id()):
                 self._files.move(*(f"{self.root}/{_HIGHEST_ID}{top}" for top in (highest, found["top"])))
         return write, found["size"]
 
+    def publish(self, name: str, write: Write, *, audited: bool = False) -> None:
+        """Make a prepared write visible. If keys are enforced it is audited first, unless the caller has done so."""
+        folder = self.folder(name)
+        if name in TRACKED and not audited and self._files.exists(f"{self.root}/{_ENFORCED}"):
+            stays = "false" if write.mode == "replace" else f"NOT {in_files(write.instead_of)}"
+            stored = {target: self.read(target) for target in references(name).values()}
+            require_accepted(name, judge(name, folder.rows_of(write), stored | {name: folder.read().where(stays)}))
+        folder.publish(write)
+
     def highest_id(self) -> int:
         """The highest id that a row ever had or referred to. Every write keeps it current."""
         with self._id_lock:
@@ -123,12 +146,12 @@ class Warehouse:
             return highest
 
     def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table. If one lacks a required value, none is stored."""
-        self.folder(name).publish(self.prepare(name, rows, "append")[0])
+        """Add rows to a table. If one lacks a required value or breaks an enforced key, none is stored."""
+        self.publish(name, self.prepare(name, rows, "append")[0])
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        """Make ``rows`` a table's whole content, unless one of them lacks a required value."""
-        self.folder(name).publish(self.prepare(name, rows, "replace")[0])
+        """Make ``rows`` a table's whole content, on the same terms as :meth:`append`."""
+        self.publish(name, self.prepare(name, rows, "replace")[0])
 
     def reset(self) -> None:
         """Empty every table but the run log, for a full reload. Referring tables go first."""
@@ -137,6 +160,11 @@ class Warehouse:
                 self.folder(name).clear()
 
 
+def in_files(names: Collection[str]) -> str:
+    """SQL for whether a row of a table was read from one of these files."""
+    return f"(_metadata.file_name IN ({quote_all(names)}))" if names else "false"
+
+
 def conform(rows: DataFrame, table: str, *, checked: bool = False) -> DataFrame:
     """``rows`` in a table's current schema: missing columns become null, unknown ones go.
 

@@ -33,7 +33,7 @@ class Site:
         stored = self.by_slug.get(slug_of(link)) if entity == "country" else self.by_url.get(url)
         if stored:
             return stored["html"], None
-        return self.recovered.get((entity, link)) or self.fetched(entity, link, 0)
+        return self.fetched(entity, link, 0)
 
 
 def details_of(html, entity):
@@ -57,16 +57,18 @@ def wrap(entries, site):
 def fan_out(countries, site):
     children = {}
     for country in (country for country in countries if country["country_link"]):
-        for item in pages.items(site.page("country", country["country_link"])[0]):
+        link = country["country_link"]
+        for item in pages.items((site.recovered.get(("country", link)) or site.page("country", link))[0]):
             key = item["entity"], country["section"], country["country_name"], item["item_link"]
             children.setdefault(key, country | item | {"parent_seq": country.get("seq")})
     return list(children.values())
 
 
-def run(entries, site):
+def run(entries, site, store=None):
     """A job's envelopes, its warehouse after the retry, and the queue rows that this settled."""
     envelopes = list(wrap(entries, site))
-    store, settled = Store(envelopes), []
+    store, settled = store or Store([]), []
+    store.load(envelopes)
     for slot, row in list(store.queue.items()):
         html, error = site.fetched(row["entity"], row["link_key"], -1)
         if row["alliance"] and not error:
@@ -145,11 +147,8 @@ def all_entities_job(data):
         yield defaultdict(int, counts, entity=entity, alliance=alliance)
 
 
-def countries_refresh_job(data):
-    site, listed_before = Site(data), {
-        raw_key(row) for row in accepted(row | {"details": {}} for row in _indexed(data))
-    }
-    stored_slugs = set(site.by_slug)
+def _refreshed(data, site):
+    """Renew the index pages and fill the site's store. Returns the country entries."""
     index = {page["url"]: page["html"] for page in data["site_pages"] if page["kind"] == "index"}
     for url, fetches in site.fetches.items():
         index |= {url: html for html, error in fetches.values() if not error and path_of(url) == "/country"}
@@ -161,10 +160,15 @@ def countries_refresh_job(data):
         html, error = site.page("country", link)
         if not error:
             site.by_slug[slug_of(link)] = {"html": html}
-    for row in _silver(entries, site):
-        source = "retry" if row["recovered"] else "store" if slug_of(
-            row["link_key"]
-        ) in stored_slugs else "fetch"
+    return entries
+
+
+def countries_refresh_job(data):
+    site = Site(data)
+    listed_before = {raw_key(row) for row in accepted(row | {"details": {}} for row in _indexed(data))}
+    stored_slugs = set(site.by_slug)
+    for row in _silver(_refreshed(data, site), site):
+        source = "retry" if row["recovered"] else "store" if slug_of(row["link_key"]) in stored_slugs else "fetch"
         yield row | {
             "source": source if row["link_key"] else "none", "newly_listed": raw_key(row) not in listed_before
         }
@@ -215,8 +219,8 @@ def weapons_retry_drain_job(data):
     return _drain_children(data, "weapon")
 
 
-def countries_retry_drain_job(data):
-    site = Site(data)
+def countries_retry_drain_job(data, site=None):
+    site = site or Site(data)
     for row in data["retry_countries"]:
         entry = json_object(row["payload"])
         link, html, error, source = entry.get("link"), None, "missing section or link in retry payload", None
@@ -227,4 +231,22 @@ def countries_retry_drain_job(data):
             if not error:
                 site.by_slug[slug_of(link)], source = {"html": html}, "fetch"
         envelope = {"entity": "country", "country_name": entry.get("name"), "country_link": link}
-        yield _retried(row, envelope, html, error) | {"section": row["section"], "source": source}
+        yield _retried(row, envelope, html, error) | envelope | {"section": row["section"], "source": source}
+
+
+def only_new_replay_job(data):
+    """What two runs store; the replay must give exactly that back."""
+    site, store = Site(data), Store([])
+    for run_no in (1, 2):
+        countries = _indexed(data) if run_no == 1 else _refreshed(data, site)
+        for entity in ("country", "person", "weapon"):
+            listed = countries if entity == "country" else fan_out(countries, site)
+            keyed = accepted(row | {"details": {}} for row in listed if row["entity"] == entity)
+            run([row for row in keyed if raw_key(row) not in store.silver], site, store)
+        for row in store.silver.values():
+            row.setdefault("run_no", run_no)
+    shown = {"country": ["total_deaths"], "person": ["born", "img"], "weapon": ["weapon_type", "img"]}
+    for row in store.silver.values():
+        values = silver_values(row)
+        own = {name: values[name] for name in ("full_name", *shown[row["entity"]])}
+        yield defaultdict(lambda: None, {"recovered": False} | row | own)

@@ -58,6 +58,9 @@ class Store:
 
     def __init__(self, envelopes):
         self.raw, self.silver, self.queue = {}, {}, {}
+        self.load(envelopes)
+
+    def load(self, envelopes):
         for row in accepted(envelopes):
             key = raw_key(row)
             shared = bool(row["alliance"] and row["link_key"])
@@ -83,6 +86,42 @@ def retry_queue_build(data):
     return [row | {"last_seq": row["seq"], "last_error": row["error"], "retry_count": 0} for row in queue]
 
 
+def large_document_job(data):
+    for entity in ("country", "person", "weapon"):
+        sections = {}
+        for row in (row for row in data["envelopes"] if row["entity"] == entity):
+            unlisted = dict.fromkeys(("item_name", "item_link") if entity == "country" else ())
+            sections.setdefault(row["section"] or "", []).append(row | unlisted)
+        records = [
+            row | {"section": section, "section_pos": section_pos, "item_pos": item_pos}
+            for section_pos, (section, rows) in enumerate(sections.items(), 1)
+            for item_pos, row in enumerate(rows, 1)
+        ]
+        names = {row["seq"]: silver_values(row)["full_name"] for row in Store(records).silver.values()}
+        for row in records:
+            yield row | {"route": route(row), "in_silver": row["seq"] in names, "full_name": names.get(row["seq"])}
+
+
+def stream_envelope_load(data):
+    store = Store(data["envelopes"])
+    return [row | silver_values(row) | {"raw_seq": store.raw[key]["seq"]} for key, row in store.silver.items()]
+
+
+def countries_load(data):
+    return [row for row in stream_envelope_load(data) if row["entity"] == "country"]
+
+
+def persons_load(data):
+    return [row for row in stream_envelope_load(data) if row["entity"] == "person"]
+
+
+def weapons_load(data):
+    return [row for row in stream_envelope_load(data) if row["entity"] == "weapon"]
+
+
+stream_retry_queue = retry_queue_build
+
+
 def alliance_names(data):
     return {row["id_alliance"]: row["alliance_name"] for row in data["alliances"]}
 
@@ -114,6 +153,28 @@ def parent_stubs(data):
             yield row | stub | {"created": stub["stub_seq"] == row["seq"]}
 
 
+def stream_parent_links(data):
+    known, parents = {}, {}
+    store = Store(data["envelopes"])
+    for row in (row for row in store.raw.values() if row["entity"] == "country"):
+        country = ("country", row["seq"], row["country_name"], row["country_link"])
+        for part in ("link", "name"):
+            known.setdefault((row["alliance"], part, row[f"country_{part}"]), country)
+    for entity in ("person", "weapon"):
+        for row in accepted(row for row in data["envelopes"] if row["entity"] == entity):
+            spelling = {part: clean(row[f"country_{part}"]) or None for part in ("link", "name")}
+            keys = [(row["alliance"], part, value) for part, value in spelling.items() if value]
+            if not any(key in known for key in keys):
+                known |= dict.fromkeys(keys, ("stub", row["seq"], spelling["name"], spelling["link"]))
+            parents[row["seq"]] = next((known[key] for key in keys if key in known), ("none", None, None, None))
+    for key, row in store.raw.items():
+        if row["entity"] != "country":
+            names = ("parent_kind", "parent_seq", "parent_name", "parent_link")
+            in_silver = parents[store.silver[key]["seq"]][1] if key in store.silver else None
+            own = {"raw_seq": row["seq"], "silver_parent_seq": in_silver}
+            yield row | dict(zip(names, parents[row["seq"]], strict=True)) | own
+
+
 def country_alias_groups(data):
     firsts = {}
     for row in data["envelopes"]:

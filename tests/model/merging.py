@@ -1,6 +1,7 @@
 """Loads into a stored warehouse, by applying envelopes one at a time. New rows have tuples for ids."""
 
-from tests.model.basics import LINKS, clean, json_object, oldest_by, stored_tables
+from tests.model.basics import LINKS, PLURALS, clean, json_object, oldest_by, stored_tables
+from tests.model.jobs import Site, countries_retry_drain_job, fan_out, wrap
 from tests.model.loading import accepted, alliance_names, raw_key, route, silver_values
 from tests.model.repair import repaired_tables
 
@@ -12,12 +13,15 @@ def _stored_id(value):
 class Merge:
     """The stored tables, and a report per raw key, after each entity's envelopes in turn."""
 
-    def __init__(self, data, tables):
+    def __init__(self, data, tables, added_countries=()):
         self.tables, self.reports, names = tables, {}, alliance_names(data)
         for entity, stages in tables.items():
             for row in (row for rows in stages.values() for row in rows):
                 alliance = names.get(row["id_alliance"]) if "id_alliance" in row else clean(row["section"])
                 row |= {"entity": entity, "alliance": alliance, "link_key": row[LINKS[entity]] or ""}
+        for row in accepted(added_countries):
+            if raw_key(row) not in map(raw_key, tables["country"]["raw"]):
+                tables["country"]["raw"].append(row)
         for entity in tables:
             raw_rows = oldest_by(tables[entity]["raw"], raw_key)
             for row in accepted(row for row in data["envelopes"] if row["entity"] == entity):
@@ -74,7 +78,7 @@ class Merge:
             report |= {
                 name: values.get(name) for name in ("full_name", "total_deaths", "weapon_type", "caliber")
             }
-            report["silver_inserted"] = True
+            report |= {"silver_inserted": True, "silver_seq": row["seq"]}
 
     @staticmethod
     def _enqueue(row, report, tables):
@@ -116,3 +120,55 @@ def repair_then_load_job(data):
     merge = Merge(data, repaired_tables(data))
     waiting = {(entity, row["raw_id"]) for entity, stages in merge.tables.items() for row in stages["retry"]}
     return [row | {"queued": (row["entity"], row["raw_id"]) in waiting} for row in merge.reports.values()]
+
+
+def recovered_country_children_job(data):
+    site, stored_ids = Site(data), {row["id"] for row in data["raw_countries"]}
+    retried = zip(data["retry_countries"], countries_retry_drain_job(data, site), strict=True)
+    countries = [queued | dict(row) | {"seq": row["id"], "details": {}} for queued, row in retried if row["succeeded"]]
+    children = [row | {"seq": seq} for seq, row in enumerate(fan_out(countries, site))]
+    data["envelopes"] = list(wrap(children, site))
+    added = [row for row in countries if row["raw_id"] not in stored_ids]
+    reports = Merge(data, stored_tables(data), added).reports.values()
+    raw = {report["first_seq"]: report for report in reports if report["raw_inserted"]}
+    silver = {report["silver_seq"]: report for report in reports if report["silver_inserted"]}
+    for row in data["envelopes"]:
+        yield row | {name: raw.get(row["seq"], {}).get(name) for name in ("parent_name", "parent_link")} | {
+            "queue_id": row["parent_seq"],
+            "alliance": clean(row["section"]),
+            "route": route(row),
+            "raw_inserted": row["seq"] in raw,
+            "silver_inserted": row["seq"] in silver,
+            "full_name": silver.get(row["seq"], {}).get("full_name"),
+        }
+
+
+def _unique_keys(entity, stage, row):
+    link, keys = row[LINKS[entity]], {}
+    if stage in ("raw", "silver"):
+        keys["key"] = row["id_alliance"], row["country_name"], link or ""
+    slot = (row["section" if entity == "country" else "id_alliance"], link) if stage == "retry" else [None]
+    if None not in slot:
+        keys["key"] = slot
+    lineage = {"raw": [], "silver": ["raw_id", "bronze_id"]}.get(stage, ["raw_id"])
+    return keys | {column: row[column] for column in lineage if row[column] is not None}
+
+
+def enforced_keys_job(data):
+    ids = {"alliances": set(alliance_names(data))}
+    for entity, stages in stored_tables(data).items():
+        plural = PLURALS[entity]
+        for stage, rows in stages.items():
+            table, held = f"{stage}_{plural}", set()
+            ids[table] = set()
+            for row in rows:
+                keys = _unique_keys(entity, stage, row)
+                targets = {"id_alliance": "alliances", "country_id": "raw_countries"}
+                targets |= {name: f"{name.removesuffix('_id')}_{plural}" for name in keys if name != "key"}
+                reasons = ["missing_payload"] * (stage in ("raw", "retry") and row["payload"] is None)
+                reasons += [f"duplicate_{key[0]}" for key in keys.items() if key in held]
+                reasons += [f"dangling_{c}" for c, to in targets.items() if row.get(c) not in {None} | ids[to]]
+                if not reasons:
+                    held |= keys.items()
+                    ids[table].add(row["id"])
+                yield {"table_name": table, "id": row["id"], "accepted": not reasons, "reason": [*reasons, None][0]}

@@ -8,7 +8,7 @@ import pytest
 from pagestrata.cli import main
 from pagestrata.entities import COUNTRY, LAYERS, PERSON
 from pagestrata.operators.crawl import Crawl
-from pagestrata.plans import jobs
+from pagestrata.plans import jobs, recovery, replay
 from pagestrata.sources.inputs import read_crawl
 from pagestrata.sources.page_folder import write_pages
 from pagestrata.sources.page_store import PageStore
@@ -104,6 +104,41 @@ def test_repeated_runs_change_no_layer_and_a_replay_restores_what_an_only_new_ru
     assert column(warehouse, "retry_persons", "person_link") == ["/bio?id=2"]
 
 
+def test_a_restore_brings_back_recovered_rows_and_a_second_one_changes_no_layer(spark, warehouse, tmp_path):
+    jobs.run_jobs(warehouse, read_crawl(spark, crawl_folder(tmp_path)), [COUNTRY])
+    assert column(warehouse, "silver_countries", "origin") == ["load", "retry"]
+    before, files = replay.silver_snapshot(warehouse), []
+    warehouse.reset()
+    lost = replay.snapshot_differences(before, replay.silver_snapshot(warehouse))
+    assert lost.select("rows_before", "rows_after").collect() == [(1, 0), (1, 0)]
+    for _ in range(2):
+        main(["restore", "--warehouse", warehouse.root], spark)
+        files.append([warehouse.folder(COUNTRY.table(layer)).data_paths() for layer in LAYERS])
+    assert files[0] == files[1] and warehouse.read("retry_countries").isEmpty()
+    assert replay.snapshot_differences(before, replay.silver_snapshot(warehouse)).isEmpty()
+
+
+def test_a_stopped_recovery_still_loads_the_children_of_dequeued_countries(
+    spark, warehouse, table, tmp_path, monkeypatch
+):
+    def lose_the_pages(*_):
+        raise OSError("pages lost")
+
+    queued = {"id": 4, "section": "Pact", "payload": json.dumps({"name": "Aland", "link": "/country/aland"})}
+    warehouse.append("retry_countries", table("retry_countries", [queued]))
+    options = ["--warehouse", warehouse.root, "--crawl", crawl_folder(tmp_path), "--page-store", f"{tmp_path}/s"]
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(recovery, "list_children", lose_the_pages)
+        main(["recover", *options], spark)
+    assert warehouse.read("retry_countries").isEmpty()
+    main(["recover", *options], spark)
+    assert column(warehouse, "run_log", "status") == ["failed", "completed"]
+    assert column(warehouse, "silver_persons", "full_name") == ["No 1 Doe", "No 3 Doe"]
+    assert column(warehouse, "raw_persons", "country_id") == column(warehouse, "raw_countries", "id") * 3
+    assert column(warehouse, "retry_persons", "retry_count") == [0]
+    assert warehouse.saved("listings", PERSON).read().count() == 3
+
+
 def test_a_row_behind_600_lasting_failures_of_an_old_queue_is_recovered(spark, tmp_path_factory):
     queue = [
         {"id": n, "legacy_alliance": "Pact", "person_link": f"/{n}", "payload": json.dumps({"link": f"/{n}"})}

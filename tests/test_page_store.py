@@ -4,13 +4,23 @@ from dataclasses import replace
 
 import pytest
 
-from pagestrata.entities import COUNTRY
-from pagestrata.operators.crawl import locate_pages
+from pagestrata.cli import main
+from pagestrata.entities import COUNTRY, PERSON
+from pagestrata.functions.urls import link_slug
+from pagestrata.operators import joins
+from pagestrata.operators.crawl import bucket_of, locate_pages
 from pagestrata.operators.entries import of_entities
+from pagestrata.operators.extraction import wrap_entries
+from pagestrata.operators.ordering import last_per_key
 from pagestrata.plans.page_store import fill_country_pages, refreshed_store
+from pagestrata.plans.retries import drain_queue
 from pagestrata.plans.runs import Run
-from pagestrata.sources.inputs import read_crawl, read_table
+from pagestrata.queries.fetching_sql import PAGE_STORE_FORCED_REFRESH, PAGE_STORE_REFRESH
+from pagestrata.scratch import materialize
+from pagestrata.sources.inputs import read_crawl, read_table, read_tables
 from pagestrata.sources.page_store import PageStore
+from pagestrata.sources.warehouse import Warehouse
+from tests.expectations import assert_same_rows, rows_of, run_sql
 
 
 @pytest.fixture
@@ -49,3 +59,53 @@ def test_merging_the_same_fetches_into_a_refreshed_store_changes_no_page(crawl,
     assert first == second
     assert len(first) == once.select("page_id").distinct().count()
     assert len(first) > crawl.pages.select("url").distinct().count()
+
+
+@pytest.mark.parametrize("cells", [1 << 21, 1])
+def test_a_refresh_shuffles_no_kept_page(spark, odd_dir, monkeypatch, cells):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    monkeypatch.setattr(joins, "SIEVE_CELLS", cells)
+    merged = refreshed_store(read_crawl(session, odd_dir))
+    assert_same_rows(rows_of(merged), run_sql(PAGE_STORE_REFRESH, odd_dir), ["url", "action", "html"])
+    kept = merged.where("action = 'kept'")._jdf.queryExecution().optimizedPlan().children().head()
+    kept = session._jvm.org.apache.spark.sql.classic.Dataset.ofRows(session._jsparkSession, kept)
+    # Only with more superseded ids than a bitmap holds are the doubtful pages joined.
+    assert ("Exchange hashpartitioning" in kept.queryExecution().executedPlan().toString()) == (cells == 1)
+
+
+def test_a_second_merge_in_place_writes_nothing(spark, odd_dir, tmp_path):
+    def files():
+        return {(path, path.stat().st_mtime_ns) for path in tmp_path.glob("*/**/*.parquet")}
+
+    options, written = ["store", "--crawl", odd_dir, "--page-store", str(tmp_path), "--buckets", "2"], []
+    for extra in ([], ["--force"], ["--force"]):
+        main([*options, *extra], spark)
+        written.append(files())
+    assert written[0] < written[1] == written[2]
+    current = last_per_key(PageStore(spark, str(tmp_path)).read(), ["url"], "page_id")
+    assert_same_rows(rows_of(current), run_sql(PAGE_STORE_FORCED_REFRESH, odd_dir), ["url", "html"])
+
+
+def test_a_few_links_read_a_small_share_of_a_partitioned_crawl(spark, crawl, larger_sample_dir, tmp_path):
+    store = PageStore.open(str(tmp_path / "store"), crawl.pages, buckets=128)
+    store.add_attempts(crawl.attempts)
+    stored = read_tables(spark, larger_sample_dir, "alliances", "retry_persons")
+    entries = spark.createDataFrame(read_table(spark, larger_sample_dir, "listings").toArrow()[:6])
+
+    def outcomes(source, name):
+        drain = drain_queue(Run(Warehouse.build(spark, str(tmp_path / name), stored)), PERSON, source, 6)
+        located = materialize(locate_pages(entries, source))
+        envelopes = wrap_entries(entries, located, source)
+        return sorted(drain.outcomes.collect()), sorted(envelopes.collect()), located
+
+    *expected, located = outcomes(crawl, "whole")
+    assert any(row.details for row in expected[0]) and any(row.details for row in expected[1])
+    links = spark.createDataFrame([(row.url, row.link) for row in expected[0] + located.collect()], ["url", "link"])
+    keys = links.selectExpr(f"explode(array(url, {link_slug('link')})) AS key")
+    needed = {f"bucket={bucket}" for (bucket,) in keys.selectExpr(bucket_of("key", 128)).collect()}
+    sizes = {path: path.stat().st_size for path in (tmp_path / "store").glob("*/**/*.parquet")}
+    assert sum(size for path, size in sizes.items() if path.parent.name in needed) < 0.2 * sum(sizes.values())
+    for path in (path for path in sizes if path.parent.name not in needed):
+        path.write_bytes(b"made unreadable on purpose")
+    assert list(outcomes(read_crawl(spark, store.folder), "pruned")[:2]) == expected

@@ -186,3 +186,32 @@ def child_listing(output, data, rows):
     assert_same_rows(
         saved, rows, ["entity", "section", "country_name", "country_link", "item_name", "item_link"]
     )
+
+
+def enforced_keys_job(output, data, rows):
+    for table in {row["table_name"] for row in rows if row["accepted"]}:
+        verdicts = _of(rows, table)
+        output.assert_holds(table, [row for row in data[table] if verdicts[row["id"]]["accepted"]])
+    refused = [row for row in rows if not row["accepted"]]
+    assert_same_rows(output.table("refused_rows"), refused, ["table_name", "id", "reason"])
+
+
+def large_document_job(output, data, rows):
+    documents = {file.name: json.loads(file.read_bytes()) for file in (output.folder / "documents").iterdir()}
+    assert documents.keys() == {f"{plural}.json" for plural in PLURALS.values()}
+    assert sum(len(records) for document in documents.values() for records in document.values()) == len(rows)
+    assert_same_rows(output.table("rejects"), [row for row in rows if row["route"] == "reject"], ["error"])
+
+
+def only_new_replay_job(output, data, rows):
+    assert output.file_rows("differences") == []
+    log = sorted(output.table("run_log"), key=lambda row: row["id"])
+    assert [(row["run_type"], row["status"]) for row in log] == [(p, "completed") for p in PLURALS.values()] * 3
+    assert {(row["run_no"], row["recovered"]) for row in rows} >= {(1, False), (1, True), (2, False)}
+
+
+def recovered_country_children_job(output, data, rows):
+    assert {row["queue_id"] for row in rows}.isdisjoint(row["id"] for row in output.table("retry_countries"))
+    for layer in ("raw", "silver"):
+        found = output.table(f"{layer}_persons") + output.table(f"{layer}_weapons")
+        assert sum(row["origin"] == "load" for row in found) == sum(row[f"{layer}_inserted"] for row in rows) > 0
