@@ -104,7 +104,7 @@ def large_document_job(data):
 
 def stream_envelope_load(data):
     store = Store(data["envelopes"])
-    return [row | silver_values(row) | {"raw_seq": store.raw[key]["seq"]} for key, row in store.silver.items()]
+    return [silver_values(row) | row | {"raw_seq": store.raw[key]["seq"]} for key, row in store.silver.items()]
 
 
 def countries_load(data):
