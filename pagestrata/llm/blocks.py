@@ -23,6 +23,7 @@ Records = dict[str, np.ndarray]
 BLOCKS = "bucket BIGINT, block BINARY"
 MAX_FAN_OUT = 512
 _MIN_BUCKETS = 16
+_BUCKETS_PER_TASK = 8
 
 
 def bucket_count(records: float, per_bucket: int) -> int:
@@ -59,11 +60,14 @@ class BlockFormat:
         return self._pack({**records, "bucket": buckets}, self._range_widths()[0])
 
     def grouped(self, blocks: DataFrame) -> GroupedData:
-        """The packed rows, grouped by bucket."""
+        """The packed rows, grouped by bucket. The tasks grow with the buckets if the session has too few."""
         for wide, narrow in itertools.pairwise(self._range_widths()):
             # A task that is run again yields the same records, but maybe not the same blocks.
             salted = blocks.selectExpr("*", f"spark_partition_id() % {wide} AS salt")
             blocks = self._repack(salted.groupBy("bucket", "salt"), narrow)
+        tasks = self.buckets // _BUCKETS_PER_TASK
+        if tasks > int(blocks.sparkSession.conf.get("spark.sql.shuffle.partitions")):
+            blocks = blocks.repartition(tasks, "bucket")
         return blocks.groupBy("bucket")
 
     def unpack(self, rows: pa.Table) -> Records:
