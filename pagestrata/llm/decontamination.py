@@ -14,6 +14,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from pagestrata.llm.arrays import list_column, offsets_of, owners, ranges
 from pagestrata.llm.corpus import small_batches, texts_of, without_ids
@@ -122,7 +123,8 @@ def hits_by_item(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds
     """
     found = _Candidates.of(documents, benchmark, seeds)
     return sql(
-        "SELECT item_id, max(width) AS width, count(DISTINCT doc_id) AS documents FROM $pairs GROUP BY item_id",
+        """SELECT item_id, max(width) AS width, count(DISTINCT doc_id) AS documents
+           FROM $pairs GROUP BY item_id""",
         pairs=found.items_by_document(found.matches()),
     )
 
@@ -142,7 +144,7 @@ def drop_contaminated(
 
 @dataclass(frozen=True)
 class _Candidates:
-    """The windows of both sides that may overlap. A passage is verified once, however many documents hold it."""
+    """The windows of both sides that may overlap. A passage is verified once, however often it occurs."""
 
     seeds: SpacedSeeds
     #: Where each ``passage`` stands of which some seed may be an item's.
@@ -156,7 +158,7 @@ class _Candidates:
         members = _item_windows(benchmark, seeds).selectExpr("*", "xxhash64(words) AS item_window")
         members, found = materialize_measured(members, widths="collect_set(size(words))")
         windows, distinct = materialize_measured(
-            sql("SELECT item_window, min(item_id) AS first_item, words, seeds FROM $all GROUP BY ALL", all=members),
+            members.groupBy("item_window", "words", "seeds").agg(F.min("item_id").alias("first_item")),
             seeds="sum(size(seeds))",
         )
         bloom = _bloom_filter(windows, distinct["seeds"] or 0)

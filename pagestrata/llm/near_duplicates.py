@@ -150,7 +150,7 @@ def _sketch(vectors: Iterator[Vector], similarity: Similarity) -> pa.Table:
 
 
 def _slack(shared: float, private: float, threshold: float) -> float:
-    """What a document's shared weight has to spare. Two can be similar only if their slacks add up to 0 or more.
+    """What a document's shared weight has to spare. The slacks of similar ones add up to 0 or more.
 
     That is because they have at most the mean of their shared weights in common.
     """

@@ -59,12 +59,14 @@ class PermutationIndex:
         asked = asked.selectExpr("* EXCEPT (cells)", "explode(cells) AS cell")
         blocks = materialize(_parts_per_cell(asked, block_size))
         stored = sql(
-            "SELECT *, explode(sequence(0L, parts - 1)) AS block FROM $stored JOIN $blocks USING (dimensions, cell)",
+            """SELECT *, explode(sequence(0L, parts - 1)) AS block
+               FROM $stored JOIN $blocks USING (dimensions, cell)""",
             stored=self.stored,
             blocks=blocks,
         )
         shards = materialize(stored.where("block = 0").selectExpr(*_CELL, "shard", "parts"))
-        asked = asked.join(shards, _CELL).selectExpr("* EXCEPT (parts)", "pmod(xxhash64(vec_id), parts) AS block")
+        asked = asked.join(shards, _CELL)
+        asked = asked.selectExpr("* EXCEPT (parts)", "pmod(xxhash64(vec_id), parts) AS block")
 
         def search_shard(block: pa.Table, shard: pa.Table) -> pa.Table:
             return Shard.unpack(shard).nearest(block, k, rerank_share) if len(block) else FOUND.empty_table()
@@ -82,8 +84,9 @@ def build_index(
 ) -> PermutationIndex:
     """Index every usable row of ``vec_id`` and ``embedding`` under ``prefix`` of ``pivot_count`` fine pivots.
 
-    The coarse pivots are a sample of one vector in ``shard_size``, and at most ``MAX_COARSE_PIVOTS``. Queries
-    visit as many cells as hold the share ``cell_recall`` of the true neighbours of ``CALIBRATION_QUERIES`` rows.
+    The coarse pivots are a sample of one vector in ``shard_size``, and at most ``MAX_COARSE_PIVOTS``.
+    Queries visit as many cells as hold the share ``cell_recall`` of the true neighbours of
+    ``CALIBRATION_QUERIES`` rows.
 
     A row takes no part if its id is null, or if its vector is null, zero, or holds a null or non-finite
     number. Vectors of each length are indexed apart. Of rows that share an id, the smallest vector counts.
@@ -113,7 +116,7 @@ def build_index(
 def _usable(embeddings: DataFrame) -> DataFrame:
     return sql(
         """SELECT vec_id, min(vector) AS vector, size(min(vector)) AS dimensions
-           FROM (SELECT CAST(vec_id AS BIGINT) AS vec_id, CAST(embedding AS ARRAY<DOUBLE>) AS vector FROM $rows)
+           FROM (SELECT bigint(vec_id) AS vec_id, CAST(embedding AS ARRAY<DOUBLE>) AS vector FROM $rows)
            WHERE vec_id IS NOT NULL AND forall(vector, x -> abs(x) < double('infinity'))
                  AND exists(vector, x -> x != 0)
            GROUP BY vec_id""",
@@ -150,7 +153,7 @@ def _with_cells(vectors: DataFrame, coarse: Broadcast, share: float) -> DataFram
 
 
 def _parts_per_cell(rows: DataFrame, size: int) -> DataFrame:
-    return sql(f"SELECT dimensions, cell, ceil(count(*) / {size}) AS parts FROM $rows GROUP BY ALL", rows=rows)
+    return rows.groupBy(*_CELL).count().selectExpr(*_CELL, f"ceil(count / {size}) AS parts")
 
 
 def _best(found: DataFrame, k: int) -> DataFrame:
@@ -175,7 +178,8 @@ def _needed_share(
                 nearest = nearest_pivots(queries, vectors, CALIBRATION_NEIGHBOURS + 1)
                 found = {name: rows[name].take(nearest.ravel()) for name in ("vec_id", "cell")}
                 scores = np.einsum("qd,qnd->qn", queries, vectors[nearest]).ravel()
-                yield from pa.table({"query_id": ids.repeat(nearest.shape[1]), **found, "score": scores}).to_batches()
+                asking = ids.repeat(nearest.shape[1])
+                yield from pa.table({"query_id": asking, **found, "score": scores}).to_batches()
 
     pairs = placed.mapInArrow(compare, "query_id BIGINT, vec_id BIGINT, cell INT, score DOUBLE")
     neighbours = _best(pairs.where("query_id != vec_id"), CALIBRATION_NEIGHBOURS).toArrow()

@@ -76,7 +76,8 @@ def fit_sparse_logistic(
         for first in (2**bit - 1 for bit in range(len(columns).bit_length())):
             block = slice(first, 2 * first + 1)
             sizes, gains = np.array([len(rows) for rows in columns[block]]), targets - sigmoid(margins)
-            pulls = np.bincount(owners(sizes), (importance * gains)[np.concatenate(columns[block])], len(sizes))
+            having = np.concatenate(columns[block])
+            pulls = np.bincount(owners(sizes), (importance * gains)[having], len(sizes))
             yield from first + np.flatnonzero((pulls > lasso) | (weights[block] > 0))
 
     for sweep in range(_SWEEPS):

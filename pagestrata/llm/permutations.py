@@ -44,7 +44,8 @@ class Shard(NamedTuple):
         pivots = drawn[np.unique(unit(vectors[drawn]), axis=0, return_index=True)[1]]
         nearest = nearest_pivots(vectors, unit(vectors[pivots]), prefix)
         slots, positions = np.divmod(np.argsort(nearest.ravel(), kind="stable"), nearest.shape[1])
-        return cls(ids, vectors, pivots, np.bincount(nearest.ravel(), minlength=len(pivots)), slots, positions)
+        file_sizes = np.bincount(nearest.ravel(), minlength=len(pivots))
+        return cls(ids, vectors, pivots, file_sizes, slots, positions)
 
     @classmethod
     def unpack(cls, row: pa.Table) -> Shard:
@@ -66,7 +67,8 @@ class Shard(NamedTuple):
         file_starts, found = offsets_of(self.file_sizes), []
         for query_id, vector, order in zip(queries["vec_id"].to_pylist(), vectors, orders, strict=True):
             distances = self._footrule(order, file_starts)
-            slots = np.flatnonzero((distances <= np.partition(distances, last)[last]) & (self.ids != query_id))
+            shortlisted = distances <= np.partition(distances, last)[last]
+            slots = np.flatnonzero(shortlisted & (self.ids != query_id))
             products = np.einsum("ij,j->i", self.vectors[slots], vector)
             scores = products / (norms[slots] * np.linalg.norm(vector))
             for best in np.argsort(-scores, kind="stable")[:k]:

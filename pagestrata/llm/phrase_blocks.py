@@ -52,7 +52,8 @@ class Block(NamedTuple):
         lengths = np.diff(np.flatnonzero(data == ord(" ")), prepend=-1)
         salts = np.frombuffer(hashlib.blake2b(self.lang.encode(), digest_size=16).digest(), np.uint64)
         terms, starts = mix(ranges(0, lengths) << 8 | data), np.cumsum(lengths) - lengths
-        return mix(np.add.reduceat(terms, starts) + salts[0]), mix(np.add.reduceat(terms**2, starts) + salts[1])
+        first, second = np.add.reduceat(terms, starts), np.add.reduceat(terms**2, starts)
+        return mix(first + salts[0]), mix(second + salts[1])
 
 
 def write_blocks(documents: DataFrame, shards: int) -> DataFrame:

@@ -103,7 +103,8 @@ class Schedule:
         """The step after which each counter's phrase was frequent, or ``_NEVER``."""
         steps = (keys & _SINCE).astype(np.uint8)
         for shift in self._shifts:
-            np.maximum(steps, self._steps.take(keys.view(np.int64) >> shift & len(self._steps) - 1), out=steps)
+            cells = (keys.view(np.int64) >> shift) & (len(self._steps) - 1)
+            np.maximum(steps, self._steps.take(cells), out=steps)
         return steps
 
     def mark(self, counters: DataFrame, step: int) -> None:
@@ -151,7 +152,8 @@ def count_phrases(documents: DataFrame, counting: Counting = Counting()) -> Phra
     witnesses.mark(frequent.selectExpr("tag AS key"), step)
     shared = spark.sparkContext.broadcast(witnesses.packed())
     spellings = blocks.mapInArrow(
-        lambda batches: scan.spell(batches, shared), "key BIGINT, check BIGINT, lang STRING, phrase STRING, words INT"
+        lambda batches: scan.spell(batches, shared),
+        "key BIGINT, check BIGINT, lang STRING, phrase STRING, words INT",
     )
     spelt = lookup(frequent, spellings.distinct(), ["key", "check"], "inner")
     return PhraseCounts(materialize(spelt.select("lang", "phrase", "words", "count")), totals, step)
@@ -271,7 +273,7 @@ def _tags(keys: np.ndarray, blocks: np.ndarray | int) -> np.ndarray:
 
 
 def _by_fingerprint(keys: np.ndarray, checks: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The order of the fingerprints, and where in it each distinct one starts. Keys alone nearly always do."""
+    """The fingerprints' order, and where in it each distinct one starts. Keys alone nearly always do."""
     order = np.argsort(keys)
     starts = runs(keys[order], checks[order])[0]
     if not np.diff(keys[order[starts]]).all():

@@ -130,7 +130,8 @@ def fit_to_statistics(statistics: DataFrame, labels: DataFrame, kernel: Kernel =
     examples, count = materialize_counted(_examples(statistics, labels, kernel.folds))
     if not count:
         unknowns = 2 * maps[0].frequencies.shape[1] + 1
-        return QualityModel(maps[0], np.zeros(unknowns), _UNDECIDED, kernel.bandwidths[0], kernel.penalties[0])
+        settings = kernel.bandwidths[0], kernel.penalties[0]
+        return QualityModel(maps[0], np.zeros(unknowns), _UNDECIDED, *settings)
 
     examples = examples.coalesce(math.ceil(count / _LABELS_PER_TASK))
     equations = _normal_equations(examples, maps, kernel.folds)

@@ -152,7 +152,10 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     labels = read_input(spark, sf_dir, "labels").where(f"NOT ({QUALITY_HELD_OUT})")
     scores = quality.fit_to_statistics(statistics, labels).score_statistics(statistics)
     return scores.selectExpr(
-        "doc_id", f"{QUALITY_HELD_OUT} AS held_out", "score", f"int(score >= {quality.THRESHOLD}) AS predicted"
+        "doc_id",
+        f"{QUALITY_HELD_OUT} AS held_out",
+        "score",
+        f"int(score >= {quality.THRESHOLD}) AS predicted",
     )
 
 

@@ -66,7 +66,8 @@ def document_statistics(documents: DataFrame) -> DataFrame:
 
 def _kinds_by_code_point() -> np.ndarray:
     """All higher code points are treated like the last, an ideograph."""
-    names, places = np.unique([unicodedata.category(chr(code)) for code in range(0x20001)], return_inverse=True)
+    categories = [unicodedata.category(chr(code)) for code in range(0x20001)]
+    names, places = np.unique(categories, return_inverse=True)
     kinds = [[name.startswith(starts) for starts in _CHARACTER_KINDS.values()].index(True) for name in names]
     return np.array(kinds, np.uint8)[places]
 

@@ -156,7 +156,8 @@ class _Sample:
         signed = sampled.mapInArrow(_with_signatures, sampled.withColumn("signature", F.expr("0L")).schema)
         parts = signed.groupBy(F.pmod("signature", F.lit(_SAMPLE_PARTS)))
         rows, found = materialize_measured(
-            parts.applyInArrow(_without_copies, signed.schema), rate="sum(importance * target) / sum(importance)"
+            parts.applyInArrow(_without_copies, signed.schema),
+            rate="sum(importance * target) / sum(importance)",
         )
         return cls(rows, min(max(found["rate"] or 0.0, 1e-6), 1 - 1e-6))
 

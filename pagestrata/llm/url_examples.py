@@ -51,8 +51,9 @@ _URLS_PER_WORD, _URLS_PER_PAIR = 24, 3
 def starter_examples(spark: SparkSession) -> DataFrame:
     """Rows of ``url`` and ``blocked``, with the ``topic`` that the address names.
 
-    The addresses are invented and say nothing about any real site. A word that is unwanted only in bad company
-    also occurs beside ordinary ones, and is allowed there, so that the model cannot get by as a word list.
+    The addresses are invented and say nothing about any real site. A word that is unwanted only in bad
+    company also occurs beside ordinary ones, and is allowed there, so that the model cannot get by as a
+    word list.
     """
     sure, doubtful, paired = [], [], []
     for alone, in_company, company in ((words.split() for words in kind) for kind in _UNWANTED):
@@ -68,7 +69,9 @@ def starter_examples(spark: SparkSession) -> DataFrame:
         (_ORDINARY + _LOOKALIKES, False, _URLS_PER_WORD // 2),
         (excused, False, _URLS_PER_PAIR),
     )
-    topics = [f"SELECT explode(array({quote_all(names)})), {blocked}, {urls}" for names, blocked, urls in groups]
+    topics = [
+        f"SELECT explode(array({quote_all(names)})), {blocked}, {urls}" for names, blocked, urls in groups
+    ]
     # Every other coined name merely ends like a doubtful word.
     tails = [word for _, in_company, _ in _UNWANTED for word in in_company.split()]
     letter = _any_of(string.ascii_lowercase, "id")

@@ -48,7 +48,7 @@ class Whitening:
         return self.variances / np.trace(self.moments.covariance)
 
     def apply(self, vectors: DataFrame) -> DataFrame:
-        """Add ``whitened``, each ``vector``'s coordinates along the components. Other columns pass through."""
+        """Add ``whitened``: each ``vector``'s coordinates along the components. Other columns stay."""
         mean = self.moments.mean
         projection = vectors.sparkSession.sparkContext.broadcast(self.components.T / np.sqrt(self.variances))
 
@@ -125,7 +125,7 @@ def measure_moments(rows: DataFrame, column: str = "vector") -> Moments:
 
 
 def fit_whitening(vectors: DataFrame, components: int) -> Whitening:
-    """The first ``components`` principal components of all :func:`usable_vectors`; a repeated row counts again.
+    """The first principal ``components`` of all :func:`usable_vectors`; a repeated row counts again.
 
     A direction without variance cannot be whitened. So there are fewer components if the vectors span fewer
     dimensions, and none for an empty table, a single row, or rows that are all alike.

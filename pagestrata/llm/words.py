@@ -16,7 +16,8 @@ from pagestrata.sqltext import quote
 _OUTSIDE, _JOINS, _ALONE = range(3)
 # The Unicode blocks of kana and ideographs. They are written without spaces, so each letter counts as a word.
 _UNSPACED = (
-    (0x3040, 0x30FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF)
+    (0x3040, 0x30FF), (0x3400, 0x4DBF), (0x4E00, 0x9FFF),
+    (0xF900, 0xFAFF), (0xFF66, 0xFF9F), (0x20000, 0x3FFFF),
 )
 
 
@@ -94,7 +95,7 @@ def _word_bounds(parts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _rest_of_word(text: str, start: int, alphabet: np.ndarray, powers: np.ndarray) -> tuple[int, int]:
-    """The length of the word that fills the window at ``start``, and what its later letters add to its sum."""
+    """The length of the word that fills the window at ``start``, and the sum of its later letters."""
     length, total, filled = _WINDOW, 0, _WINDOW
     while filled == _WINDOW:
         codes = _window(text, start + length)

@@ -56,7 +56,8 @@ def rows():
     gaps = [" "] * 12 + ["\t", "  ", ". ", ",", "\n", "\v", "\f", "\r", ";", ":", "!", "?"]
     texts = ["".join(pick.choice(words) + pick.choice(gaps) for _ in range(60)) for _ in range(150)]
     found = [(n, text, pick.choice(["en", "de", None, "und", ""])) for n, text in enumerate(texts)]
-    odd = [(None, "a b", "en"), (200, None, "en"), (201, "", "xx"), (202, "la " * 50_000, "it"), (203, "..", None)]
+    odd = [(None, "a b", "en"), (200, None, "en"), (201, "", "xx"), (202, "la " * 50_000, "it")]
+    odd += [(203, "..", None)]
     return [*found, *found[:4], *odd, *[(204, "only ever in this very order", "en")] * 6]
 
 
@@ -64,7 +65,8 @@ def rows():
 def frame(spark):
     def make(rows):
         clashing = (f"'mine' AS {name}" for name in ("shard", "words", "ids", "phrase", "count", "n", "key"))
-        return spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING").selectExpr("*", *clashing)
+        texts = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, lang STRING")
+        return texts.selectExpr("*", *clashing)
 
     return lambda rows: make(rows).coalesce(2)
 
@@ -79,7 +81,8 @@ def test_counts_are_exact_however_crowded_the_schedule(frame, rows, shards, bits
 
 
 def test_phrases_that_share_a_key_are_told_apart_by_their_check():
-    columns = {"key": [7, 7, 3, 7, 7], "check": [1, 2, 1, 1, 2], "count": [1, 10, 5, 2, 20], "witness": range(5)}
+    columns = {"key": [7, 7, 3, 7, 7], "check": [1, 2, 1, 1, 2], "count": [1, 10, 5, 2, 20]}
+    columns["witness"] = range(5)
     sums = phrase_counts._summed({name: np.array(values) for name, values in columns.items()})
     assert list(zip(*sums.values(), strict=True)) == [(3, 1, 5, 2), (7, 1, 3, 3), (7, 2, 30, 4)]
 

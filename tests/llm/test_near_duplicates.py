@@ -81,7 +81,8 @@ def test_no_documents_give_no_classes(documents):
 
 def test_fingerprints_do_not_depend_on_the_size_of_the_corpus(documents, prose):
     def listed(vectors):
-        return pa.table({"shingles": pa.array([v.shingles.tobytes() for v in vectors if v.doc_id == 1], "binary")})
+        firsts = [vector.shingles.tobytes() for vector in vectors if vector.doc_id == 1]
+        return pa.table({"shingles": pa.array(firsts, pa.binary())})
 
     copies, schema = [(1, "a b c d e f"), (2, "a b c d e f")], StructType.fromDDL("shingles BINARY")
     small, large = (

@@ -51,14 +51,16 @@ def plain_statistics(text):
 
 @pytest.fixture
 def corpus(prose):
-    """Made-up prose. Every third text is spoilt on purpose: shouted, full of symbols, or one word repeated."""
+    """Made-up prose. Every third text is spoilt on purpose: shouted, full of symbols, or one word only."""
     spoilers = (
         lambda words: "!! ".join(words).upper(),
         lambda words: "### ".join(words),
         lambda words: " ".join(words[:1] * len(words)),
     )
     texts = [prose.words(prose.randint(30, 200)) for _ in range(360)]
-    return [(n, " ".join(words) + "." if n % 3 else spoilers[n % 9 // 3](words)) for n, words in enumerate(texts)]
+    return [
+        (n, " ".join(words) + "." if n % 3 else spoilers[n % 9 // 3](words)) for n, words in enumerate(texts)
+    ]
 
 
 def test_statistics_match_a_plain_count(documents, prose):

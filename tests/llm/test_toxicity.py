@@ -97,7 +97,7 @@ def test_long_words_and_texts_that_share_a_footer_are_learned_from_and_scores_fo
         words, margin = re.findall(r"[笨好]|[^\W_笨好]+", text.lower()), model.bias
         for term, levels in model.weights.items():
             mentions = sum(word.startswith(term[:-1]) if term[-1] == "*" else word == term for word in words)
-            margin += sum(weight for weight, least in zip(levels, (1, 2, 4), strict=True) if mentions >= least)
+            margin += sum(levels[: mentions.bit_length()])
         return 1 / (1 + math.exp(-margin))
 
     texts += [f"{texts[0]} {texts[5]}", "笨" * 5]

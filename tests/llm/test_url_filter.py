@@ -61,12 +61,12 @@ def test_the_starter_model_allows_harmless_names_that_hold_an_unwanted_word(spar
     model = train_url_model(examples)
     harmless = ("roads", "trackandfield", "oilspills", "alphabets", "ththing")
     assert examples.where(f"url RLIKE '{'|'.join(harmless)}|bugs'").isEmpty()
-    lookalikes = urls(*(f"https://www.{name}.invalid" for name in harmless), "https://bugs.example.org/tracker/12")
+    lookalikes = urls(*(f"https://www.{name}.org" for name in harmless), "http://bugs.example.org/tracker/12")
     assert {row.verdict for row in judge_urls(lookalikes, model).collect()} == {"allow"}
 
 
 def test_scores_and_fit_match_a_plain_logistic_regression(spark, prose):
-    parts = [{"host": f"{prose.text(1)}{'zz' * (n % 2)}.test", "path": f"/{prose.text(1)}"} for n in range(60)]
+    parts = [{"host": f"{prose.text(1)}{'zz' * (n % 2)}.de", "path": f"/{prose.text(1)}"} for n in range(60)]
     grams = [
         (n, column, list(f".{text}.".replace("/", ".")[at : at + size]))
         for n, own in enumerate(parts)
@@ -74,7 +74,8 @@ def test_scores_and_fit_match_a_plain_logistic_regression(spark, prose):
         for size in (3, 4, 5, 6)
         for at in range(len(text) + 3 - size)
     ]
-    hashed = spark.createDataFrame(grams, ["n", "part", "gram"]).selectExpr("n", "pmod(hash(part, gram), 256)")
+    listed = spark.createDataFrame(grams, ["n", "part", "gram"])
+    hashed = listed.selectExpr("n", "pmod(hash(part, gram), 256)")
     features, labels = np.zeros((60, 257)), np.arange(60) % 2
     features[tuple(np.transpose(hashed.collect()))] = features[:, 256] = 1
     features /= np.linalg.norm(features, axis=1, keepdims=True)
