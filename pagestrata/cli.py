@@ -84,7 +84,7 @@ def recover(spark: SparkSession, args: Arguments) -> None:
 
 
 def store(spark: SparkSession, args: Arguments) -> None:
-    """Copy a crawl into a partitioned page store, or add its new fetches. Use that folder as the crawl then."""
+    """Copy a crawl into a partitioned page store, or add its new fetches. It then serves as the crawl."""
     crawl = read_crawl(spark, args.crawl, args.site_root)
     pages = PageStore.open(args.page_store, crawl.pages, args.buckets)
     pages.add_attempts(crawl.attempts)
@@ -104,7 +104,8 @@ def replay(spark: SparkSession, args: Arguments) -> None:
 
 def export(spark: SparkSession, args: Arguments) -> None:
     """Save a Parquet table of envelopes as one JSON document per entity."""
-    write_documents(drop_repeats(spark.read.schema(ddl(ENVELOPE)).parquet(args.envelopes), "seq"), args.documents)
+    envelopes = spark.read.schema(ddl(ENVELOPE)).parquet(args.envelopes)
+    write_documents(drop_repeats(envelopes, "seq"), args.documents)
 
 
 def restore(spark: SparkSession, args: Arguments) -> None:
@@ -204,7 +205,7 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--crawl", required=True, help="folder of site_pages and fetch_attempts")
         options.add_argument("--site-root", default=SITE_ROOT)
         needs_store = options in (recovery, storing)
-        options.add_argument("--page-store", required=needs_store, help="a page store to use and keep current")
+        options.add_argument("--page-store", required=needs_store, help="a store to use and keep current")
     for options in (jobs, retries, recovery):
         options.add_argument("--batch-size", type=int, help="retry only this many rows of a queue")
         options.add_argument("--max-attempts", type=int, help="skip rows that failed this often")

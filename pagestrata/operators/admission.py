@@ -1,7 +1,7 @@
 """Enforcing a table's keys on the rows that are offered to it.
 
-The outcome is that of inserting them one by one, in id order, into a database with these constraints. A row is
-judged against those stored and those accepted before it, and a refused row holds no key.
+The outcome is that of inserting them one by one, in id order, into a database with these constraints. A row
+is judged against those stored and those accepted before it, and a refused row holds no key.
 """
 
 from __future__ import annotations
@@ -43,7 +43,7 @@ def judge(table: str, rows: DataFrame, stored: Tables) -> DataFrame:
     own_id = id_column(table)
     offered = number_rows(rows.selectExpr("*", "xxhash64(*) AS digest"), [own_id, "digest"]).drop("digest")
     wanted = _claims(table, offered, "position")
-    taken = sieve(_claims(table, stored[table], own_id), wanted, ["key"]).selectExpr("key", "true AS is_stored")
+    taken = sieve(_claims(table, stored[table], own_id), wanted, ["key"]).selectExpr("key", "true")
     contested = sql(
         "SELECT key, bool_or(is_stored) AS is_stored FROM $keys GROUP BY key HAVING count(*) > 1",
         keys=wanted.selectExpr("key", "false AS is_stored").union(taken),
@@ -57,7 +57,8 @@ def judge(table: str, rows: DataFrame, stored: Tables) -> DataFrame:
     if found["open"]:
         refusals = refusals.union(_lost_claims(findings.where("NOT is_certain"), refusals))
     reasons = sql(
-        f"""SELECT id AS position, min_by(reason, array_position(array({quote_all(REASONS)}), reason)) AS reason
+        f"""SELECT id AS position,
+                   min_by(reason, array_position(array({quote_all(REASONS)}), reason)) AS reason
             FROM $refusals GROUP BY id""",
         refusals=refusals,
     )
@@ -75,7 +76,8 @@ def _claims(table: str, rows: DataFrame, order: str) -> DataFrame:
     keys = unique_keys(table) or [UniqueKey("duplicate_key", "0L", "alliance_name")]
     keys = [UniqueKey("duplicate_id", id_column(table)), *keys]
     values = ", ".join(
-        f"{quote(key.rule)}, IF({key.applies}, to_json(array('{n}', string({key.number}), {key.name}, {key.link})), NULL)"
+        f"""{quote(key.rule)},
+            IF({key.applies}, to_json(array('{n}', string({key.number}), {key.name}, {key.link})), NULL)"""
         for n, key in enumerate(keys)
     )
     stacked = rows.selectExpr(f"{order} AS id", f"stack({len(keys)}, {values}) AS (reason, key)")

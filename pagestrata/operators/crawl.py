@@ -54,7 +54,7 @@ class Crawl:
     attempts: DataFrame
     site_root: str = SITE_ROOT
     policy: RetryPolicy = DEFAULT_POLICY
-    #: Into how many values of ``bucket`` each table is partitioned, if it is; see :mod:`..sources.page_store`.
+    #: The number of values of ``bucket`` by which a table is partitioned; see :mod:`..sources.page_store`.
     page_buckets: int | None = None
     attempt_buckets: int | None = None
 
@@ -108,7 +108,7 @@ class Crawl:
         return spread(sieve(pages, wanted, PAGE_KEY, **flags), self.pages, self.attempts)
 
     def read_fetched(self, wanted: DataFrame) -> DataFrame:
-        """Add ``html`` to rows that name a fetched page and its ``url``, for jobs that copy rather than parse."""
+        """Add ``html`` to rows that name a fetched page and its ``url``, for jobs that copy pages."""
         bodies = self.without_store().fetched_from(wanted).scan(wanted)
         return lookup(wanted, bodies.dropDuplicates(PAGE_KEY), PAGE_KEY, "inner")
 
@@ -193,7 +193,8 @@ def locate_pages(
 
 def with_recovered_pages(located: DataFrame, recovered: DataFrame, crawl: Crawl) -> DataFrame:
     """Let located country links use the newest page that a retry recovered for them, while the log has it."""
-    logged = crawl.near(with_columns(recovered, entity="'country'")).attempts.selectExpr("attempt_id AS page_ref")
+    attempts = crawl.near(with_columns(recovered, entity="'country'")).attempts
+    logged = attempts.selectExpr("attempt_id AS page_ref")
     newest = sql(
         "SELECT link, max_by(page_ref, coalesce(run_id, 0)) AS recovered FROM $pages GROUP BY link",
         pages=logged.join(recovered, "page_ref"),
@@ -312,8 +313,8 @@ def _pruned(table: DataFrame, buckets: int | None, keys: DataFrame) -> DataFrame
     """The rows of the buckets that hold a ``key``; all rows if the table has no buckets."""
     if not buckets:
         return table
-    # At most ``buckets`` rows are broadcast. Spark prunes by a join only if it can reuse that broadcast, which
-    # a written table makes sure of, and only if that side has a filter.
+    # At most ``buckets`` rows are broadcast. Spark prunes by a join only if it can reuse that broadcast,
+    # which a written table makes sure of, and only if that side has a filter.
     wanted = materialize(keys.selectExpr(f"{bucket_of('key', buckets)} AS bucket").distinct())
     return sql(
         "SELECT /*+ BROADCAST(w) */ t.* FROM $table t SEMI JOIN $wanted w ON t.bucket = w.bucket",

@@ -70,8 +70,8 @@ def sieve(rows: DataFrame, wanted: DataFrame, on: Sequence[str], /, **flags: str
 def exclude(rows: DataFrame, unwanted: DataFrame, id_column: str) -> DataFrame:
     """An anti join on an integer id, for rows that are too wide to shuffle.
 
-    The unwanted ids are broadcast as an exact bitmap if that takes at most ``SIEVE_CELLS`` rows. Otherwise a Bloom
-    filter clears nearly all rows that stay, and only the rest go through an ordinary join.
+    The unwanted ids are broadcast as an exact bitmap if that takes at most ``SIEVE_CELLS`` rows. Otherwise
+    a Bloom filter clears nearly all rows that stay, and only the rest go through an ordinary join.
     """
     cell, mask = f"shiftright({id_column}, 6) AS _cell", f"shiftleft(1L, int({id_column} & 63))"
 

@@ -105,8 +105,9 @@ def with_details(plan: DataFrame, extracted: DataFrame, entity: Entity) -> DataF
 
 
 def envelope_payload(entity: Entity) -> str:
-    """An envelope as JSON: its entry as ``basic``, the entity's ``details`` under the source's keys, its ``error``."""
-    return to_payload(struct({"basic": entry_to_json(entity), "details": _details([entity]), "error": "error"}))
+    """An envelope as JSON: its entry as ``basic``, the entity's ``details``, and its ``error``."""
+    whole = {"basic": entry_to_json(entity), "details": _details([entity]), "error": "error"}
+    return to_payload(struct(whole))
 
 
 def layer_rows(plan: DataFrame, entity: Entity, layer: str, now: str, origin: str) -> DataFrame:

@@ -148,7 +148,7 @@ def count_below(rows: DataFrame, marks: DataFrame, keys: Sequence[str], value: s
     """Add ``below``: the number of ``marks`` that have the row's keys and a lower integer ``value``."""
     weighted = rows.selectExpr(*keys, value, "0 AS weight").union(marks.selectExpr(*keys, value, "1"))
     counts, found = materialize_measured(
-        sql(f"SELECT {', '.join(keys)}, {value}, sum(weight) AS weight FROM $rows GROUP BY ALL", rows=weighted),
+        weighted.groupBy(*keys, value).sum("weight").toDF(*keys, value, "weight"),
         low=f"min({value})",
         high=f"max({value})",
         size="count(*)",

@@ -126,7 +126,8 @@ def _unmatched(spellings: DataFrame, parents: DataFrame) -> DataFrame:
 
 def _claims(spellings: DataFrame) -> DataFrame:
     parts = f"explode(array_compact(array({', '.join(map(_part_key, _PARTS))}))) AS part"
-    return spellings.selectExpr("id", "alliance", parts).selectExpr("id", "to_json(array(alliance, part)) AS key")
+    each_part = spellings.selectExpr("id", "alliance", parts)
+    return each_part.selectExpr("id", "to_json(array(alliance, part)) AS key")
 
 
 def _earliest_in_every_part(spellings: DataFrame) -> DataFrame:

@@ -1,12 +1,13 @@
-"""Matching the stored rows of a queue slot with the envelopes that need one, however many there are of either.
+"""Matching the stored rows of a queue slot with the envelopes that need one, however many there are.
 
-The rows are offered in ``id`` order to the slot's next unserved envelope, which takes a row unless that is gone
-by then. So a row is taken if fewer rows were taken before it than its *reach*: the number of the slot's
-envelopes that come before its time is up.
+The rows are offered in ``id`` order to the slot's next unserved envelope, which takes a row unless that is
+gone by then. So a row is taken if fewer rows were taken before it than its *reach*: the number of the
+slot's envelopes that come before its time is up.
 
-That looks sequential, but whether a row is taken depends on a whole slice of earlier rows only through how many
-were taken before that slice, and fewer never hurts. So each row's reach can be restated from the start of its
-slice. Neighbouring slices are then merged in pairs, which restates the reaches of the later one, until one is left.
+That looks sequential, but whether a row is taken depends on a whole slice of earlier rows only through how
+many were taken before that slice, and fewer never hurts. So each row's reach can be restated from the start
+of its slice. Neighbouring slices are then merged in pairs, which restates the reaches of the later one,
+until one is left.
 """
 
 from __future__ import annotations
@@ -59,7 +60,7 @@ def _restated_within_slices(rows: DataFrame) -> DataFrame:
 
 
 def _merged_in_pairs(rows: DataFrame) -> DataFrame:
-    """A later row's reach falls by one for each row of the earlier slice that is taken whenever it matters."""
+    """A later row's reach falls by the number of earlier rows that are taken whenever it matters."""
     pair = ["slot", "slice"]
     earlier, later = (
         rows.where(f"slice % 2 = {half}").selectExpr("slot", "id", "reach", "slice DIV 2 AS slice")
@@ -68,5 +69,6 @@ def _merged_in_pairs(rows: DataFrame) -> DataFrame:
     marks = count_below(earlier, earlier, pair, "reach").selectExpr(*pair, "reach - below - 1 AS left")
     sizes = sql("SELECT slot, slice, count(*) AS size FROM $earlier GROUP BY ALL", earlier=earlier)
     later = lookup(later, sizes, pair).selectExpr("*", "reach - coalesce(size, 0) AS left")
-    restated = count_below(later, marks, pair, "left").selectExpr("slot", "id", "left + below AS reach", "slice")
+    restated = count_below(later, marks, pair, "left")
+    restated = restated.selectExpr("slot", "id", "left + below AS reach", "slice")
     return earlier.union(restated.where("reach > 0"))

@@ -87,7 +87,9 @@ def _take_rows(queue: DataFrame, openings: DataFrame) -> DataFrame:
         events=events,
     )
     slots, found = materialize_measured(slots, hot="count_if(is_hot)")
-    events = lookup(events, slots, _SHARED_SLOT, "inner").where("stored > 1 OR until IS NOT NULL OR id = slot")
+    # A single stored row can serve only the slot's first envelope.
+    matters = "stored > 1 OR until IS NOT NULL OR id = slot"
+    events = lookup(events, slots, _SHARED_SLOT, "inner").where(matters)
     folded = sql(
         """SELECT starts[turn] AS id, holder_id
            FROM (SELECT sort_array(collect_list(struct(id, until)) FILTER (WHERE until IS NOT NULL)) AS rows,

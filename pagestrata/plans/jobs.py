@@ -176,7 +176,8 @@ class _Jobs:
 
     def _gather_children(self, run: Run, entity: Entity) -> tuple[DataFrame, list[Action]]:
         if entity not in self._children:
-            return limit_load(saved_envelopes(self._warehouse, entity, ["envelopes"]), self._options.limit), []
+            saved = saved_envelopes(self._warehouse, entity, ["envelopes"])
+            return limit_load(saved, self._options.limit), []
         entries, envelopes = (of_entities(rows, [entity]) for rows in self._extracted_children)
         save_listing = partial(run.save, "listings", entity, entries, "replace")
         return envelopes, [save_listing, partial(self._save_envelopes, run, entity, envelopes)]
@@ -212,7 +213,8 @@ class _Jobs:
         if not self._options.only_new:
             return entries
         warehouse = self._warehouse
-        stored = StoredKeys.of(warehouse.spark, warehouse.tables(entity.table("silver") for entity in entities))
+        silver = warehouse.tables(entity.table("silver") for entity in entities)
+        stored = StoredKeys.of(warehouse.spark, silver)
         return materialize(stored.not_in_silver(entries, warehouse.read("alliances")))
 
     def _replays(self, entity: Entity) -> bool:

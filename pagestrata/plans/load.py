@@ -157,6 +157,7 @@ def _prepare_queue(
     queued = slots.where("queued")
 
     def merged(queue: DataFrame) -> DataFrame:
-        return retry_queue.upsert(without(queue, gone), retry_queue.with_raw_rows(queued, plan), entity, run.now)
+        renewals = retry_queue.with_raw_rows(queued, plan)
+        return retry_queue.upsert(without(queue, gone), renewals, entity, run.now)
 
     return run.prepare_update(table, gone.union(queued.select("holder_id")), merged, changes)

@@ -85,7 +85,9 @@ def merge_fetches(store: PageStore, crawl: Crawl, *, force: bool = False) -> Dat
     """
     crawl = store.serve(crawl)
     plan = materialize(plan_refresh(crawl, force=force))
-    replaced = plan.where("action = 'replaced'").selectExpr("stored_id AS page_id", "'page' AS entity", "url AS link")
+    replaced = plan.where("action = 'replaced'").selectExpr(
+        "stored_id AS page_id", "'page' AS entity", "url AS link"
+    )
     stored = sieve(crawl.near(replaced).pages, replaced, ["page_id"])
     stored = stored.selectExpr("page_id AS stored_id", "sha2(html, 256) AS digest")
     fetched = crawl.read_fetched(_numbered(plan.where("source = 'fetch'"), crawl.pages))

@@ -1,4 +1,4 @@
-"""Following a retry of countries up: their persons and weapons could not be listed while they were throttled."""
+"""Following up a retry of countries, whose children could not be listed while they were throttled."""
 
 from __future__ import annotations
 

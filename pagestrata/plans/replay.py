@@ -28,13 +28,14 @@ _BOOKKEEPING = {"id", *REFERRING_COLUMNS, "created_at", "seq", "origin"}
 def replay_documents(warehouse: Warehouse, documents: DataFrame) -> DataFrame:
     """Load a table of saved envelope documents in the order of their ``file_id``.
 
-    Unreadable ones load nothing and are listed in ``unreadable_files``. Returns the envelopes with their ``seq``.
+    Unreadable ones load nothing and are listed in ``unreadable_files``. Returns the envelopes with their
+    ``seq``.
     """
     return _load_documents(warehouse, partial(cut_bodies, documents))
 
 
 def replay_files(warehouse: Warehouse, path: str, entity: Entity | None = None) -> DataFrame:
-    """Like :func:`replay_documents`, for files of any size; see :func:`..sources.document_files.cut_files`."""
+    """Like :func:`replay_documents`, for the files of :func:`..sources.document_files.cut_files`."""
     return _load_documents(warehouse, partial(cut_files, warehouse.spark, path, entity))
 
 
@@ -85,7 +86,8 @@ def silver_snapshot(warehouse: Warehouse) -> DataFrame:
 def snapshot_differences(before: DataFrame, after: DataFrame) -> DataFrame:
     """The rows that two snapshots do not have equally often, with ``rows_before`` and ``rows_after``."""
     return sql(
-        f"""SELECT {", ".join(RAW_KEY)}, values, count_if(is_old) AS rows_before, count_if(NOT is_old) AS rows_after
+        f"""SELECT {", ".join(RAW_KEY)}, values,
+                   count_if(is_old) AS rows_before, count_if(NOT is_old) AS rows_after
             FROM (SELECT *, true AS is_old FROM $before UNION ALL SELECT *, false FROM $after)
             GROUP BY ALL HAVING rows_before != rows_after""",
         before=before,

@@ -55,9 +55,9 @@ def drain_queue(
     """Retry the whole queue, or its oldest ``batch_size`` rows, against their newest settled fetches.
 
     A success is saved for replays, loaded under its queued raw row, and leaves the queue; a failure stays
-    with its new error. The queue is published last, so after a stop the same rows are simply retried, and only
-    its files that hold them are rewritten. Given a ``store``, countries look there first and add the pages
-    that they fetch to it.
+    with its new error. The queue is published last, so after a stop the same rows are simply retried, and
+    only its files that hold them are rewritten. Given a ``store``, countries look there first and add the
+    pages that they fetch to it.
     """
     warehouse, table = run.warehouse, entity.table("retry")
     queue = warehouse.read(table)
@@ -95,7 +95,8 @@ def drain_queue(
             lambda: keep_pages(successes),
         )
         plan = with_details(plan, extracted.withColumnRenamed("id", "seq"), entity)
-        save = partial(run.save, "recovered", entity, with_columns(extracted, seq="id").where("error IS NULL"))
+        recovered = with_columns(extracted.where("error IS NULL"), seq="id")
+        save = partial(run.save, "recovered", entity, recovered)
         run.write_together([save, *(partial(prepare_layer, run, plan, name, "retry") for name in tables)])
         return extracted
 

@@ -62,7 +62,7 @@ class Run:
     def prepare_update(
         self, table: str, ids: DataFrame, change: Callable[[DataFrame], DataFrame], changes: Changes
     ) -> Pending:
-        """Write what ``change`` makes of the rows in the files that hold an ``id`` of ``ids``. Other files stay."""
+        """Write what ``change`` makes of the files that hold an ``id`` of ``ids``. Other files stay."""
         rows, mode, touched = self.warehouse.read(table), "replace", []
         if (files := len(rows.inputFiles())) > 1:
             holding = lookup(rows.selectExpr("id", "_metadata.file_name"), ids, ["id"], "semi")
@@ -94,7 +94,7 @@ class Run:
     def save(
         self, stage: Stage, entity: Entity, rows: DataFrame, mode: Mode = "append", *, trial: bool = False
     ) -> None:
-        """Save entries or envelopes as JSON under this run's id, beside the earlier ones or in their place."""
+        """Save entries or envelopes as JSON under this run's id, beside or instead of the earlier ones."""
         folder = self.warehouse.saved(stage, entity, trial=trial)
         columns = (name for name in SAVED_COLUMNS[stage] if name in rows.columns)
         folder.publish(folder.prepare(self.stamp(rows.selectExpr(*columns)), mode))

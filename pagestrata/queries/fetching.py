@@ -85,7 +85,7 @@ def page_store_forced_refresh(spark: SparkSession, sf_dir: str, output: str | No
 
 
 def page_store_merge(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Merge the fetched pages into a partitioned store in place, and read back each address's current page."""
+    """Merge the fetched pages into a partitioned store in place; read back each address's current page."""
     crawl = read_crawl(spark, sf_dir)
     store = PageStore.open(output_path(spark, output, "page_store"), crawl.pages)
     current = merge_fetches(store, crawl)

@@ -190,8 +190,8 @@ def large_document_job(spark: SparkSession, sf_dir: str, output: str | None = No
 def only_new_replay_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """A full run, a run of only the new entries on a refreshed page store, a reset, and a replay of both.
 
-    Returns the restored silver rows, each with the run that first stored it and whether its retry did. Any value
-    that differs from before the reset is written to ``differences``.
+    Returns the restored silver rows, each with the run that first stored it and whether its retry did. Any
+    value that differs from before the reset is written to ``differences``.
     """
     root, crawl = output_path(spark, output, "warehouse"), read_crawl(spark, sf_dir)
     store = PageStore.open(output_path(spark, output, "page_store"), crawl.pages)
@@ -215,7 +215,7 @@ def only_new_replay_job(spark: SparkSession, sf_dir: str, output: str | None = N
             "alliance",
             "country_name",
             f"coalesce({entity.link_column}, '') AS link_key",
-            *(name if name in entity.silver else f"CAST(NULL AS {kind}) AS {name}" for name, kind in shown.items()),
+            *(f"CAST({name if name in entity.silver else 'NULL'} AS {shown[name]}) {name}" for name in shown),
             f"IF(run_id <= {full_run[entity.name].run_id}, 1, 2) AS run_no",
             "recovered",
         )
@@ -235,12 +235,14 @@ def recovered_country_children_job(spark: SparkSession, sf_dir: str, output: str
     store = PageStore.open(output_path(spark, output, "page_store"), crawl.pages)
     recovery = recover_countries(warehouse, crawl, store)
     raw = union_all(
-        plan.where("adds_raw").selectExpr("coalesce(throttled.seq, loaded.seq) AS seq", "raw_id", "raw_country_id")
+        plan.where("adds_raw").selectExpr("coalesce(throttled, loaded).seq seq", "raw_id", "raw_country_id")
         for plan in recovery.plans.values()
     )
     silver = union_all(
-        plan.where("adds_silver").select("loaded.*").selectExpr("seq", "id", f"{e.silver['full_name']} AS full_name")
-        for e, plan in recovery.plans.items()
+        plan.where("adds_silver")
+        .select("loaded.*")
+        .selectExpr("seq", "id", f"{entity.silver['full_name']} AS full_name")
+        for entity, plan in recovery.plans.items()
     )
     countries = warehouse.read("raw_countries").selectExpr(
         "id AS raw_country_id", "country_name AS parent_name", "link AS parent_link"

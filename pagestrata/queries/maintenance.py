@@ -59,7 +59,7 @@ def constraint_violations(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def enforced_keys_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Offer every stored row, unrepaired, to a warehouse that enforces its keys; tell which it refuses, and why."""
+    """Offer every stored row, unrepaired, to a warehouse that enforces its keys; tell why any is refused."""
     stored = read_tables(spark, sf_dir, *TRACKED)
     verdicts = import_enforced(spark, stored, output_path(spark, output, "warehouse"))
     return verdicts.selectExpr("table_name", "id", "reason IS NULL AS accepted", "reason")

@@ -149,4 +149,5 @@ def id_column(table: str) -> str:
 def required_columns(table: str) -> list[str]:
     """The columns in which a table accepts no null."""
     required = (id_column(table), "alliance_name", "payload", "started_at", "logged_at")
-    return [name for name in TABLES.get(table, ()) if name in required and (table, name) not in TOLERATED_NULLS]
+    columns = TABLES.get(table, ())
+    return [name for name in columns if name in required and (table, name) not in TOLERATED_NULLS]

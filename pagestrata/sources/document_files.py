@@ -55,7 +55,8 @@ def cut_files(
     files, _ = locate(spark, path)
     named = choose("name", {name: quote(own.name) for name, own in DOCUMENT_NAMES.items()})
     listed = list_files(spark, path).where("endswith(name, '.json')")
-    listed = listed.selectExpr("path AS file_id", f"{quote(entity.name) if entity else named} AS entity", "size")
+    owner = quote(entity.name) if entity else named
+    listed = listed.selectExpr("path AS file_id", f"{owner} AS entity", "size")
     listed, found = materialize_measured(listed.where("entity IS NOT NULL"), size="coalesce(sum(size), 0)")
     per_core = found["size"] // spark.sparkContext.defaultParallelism + 1
     step = range_bytes or min(max(per_core, MIN_RANGE_BYTES), MAX_RANGE_BYTES)
@@ -78,10 +79,11 @@ def cut_files(
 
 
 def _document_lines(envelopes: DataFrame, entity: Entity) -> DataFrame:
-    """One record a line, in order: sections by their lowest ``seq``, null as ``''``, and records by ``seq``."""
+    """One record a line: sections by their lowest ``seq``, null as ``''``, and their records by ``seq``."""
     rows = of_entities(envelopes, [entity]).selectExpr("*", "coalesce(section, '') AS title")
     titles, found = materialize_measured(
-        sql("SELECT title, min(seq) AS opened_at FROM $rows GROUP BY title", rows=rows), first="min(opened_at)"
+        sql("SELECT title, min(seq) AS opened_at FROM $rows GROUP BY title", rows=rows),
+        first="min(opened_at)",
     )
     closing = "}" if found["first"] is None else "]}"
     ends = rows.sparkSession.sql(f"VALUES (0, '{{'), (2, '{closing}') AS ends(part, line)")
@@ -93,7 +95,7 @@ def _document_lines(envelopes: DataFrame, entity: Entity) -> DataFrame:
 
 
 def _with_states(files: fs.FileSystem, ranges: DataFrame, step: int) -> DataFrame:
-    """Whether each range starts ``quoted``, and at what ``depth``. Files that end within anything are left out."""
+    """Whether each range starts ``quoted``, and at what ``depth``. Cut-off files are left out."""
 
     def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_pylist()):
@@ -141,7 +143,8 @@ def _checked(pieces: DataFrame) -> DataFrame:
                     WHEN text = '' THEN endswith(role, 'gap')
                     WHEN role = 'gap' OR role IN ('section', 'key') AND NOT startswith(text, '"') THEN false
                     ELSE {is_json("text")} END AS is_valid
-        FROM (SELECT * EXCEPT (text), btrim(make_valid_utf8(string(text)), {_WHITE_SPACE}) AS text FROM $pieces)
+        FROM (SELECT * EXCEPT (text), btrim(make_valid_utf8(string(text)), {_WHITE_SPACE}) AS text
+              FROM $pieces)
         """,
         pieces=pieces,
     )
@@ -157,7 +160,8 @@ def _carried_over(pieces: DataFrame) -> DataFrame:
             FROM $pieces GROUP BY start, file_id),
         numbered AS (SELECT *, coalesce(sum(sections) OVER ({_EARLIER}), 0) AS sections_before FROM ranges),
         counted AS (
-            SELECT *, sum(items) OVER (PARTITION BY file_id, sections_before + sections ORDER BY start) AS so_far
+            SELECT *, sum(items) OVER (PARTITION BY file_id, sections_before + sections ORDER BY start)
+                          AS so_far
             FROM numbered),
         carried AS (
             SELECT file_id, start, sections_before, last(so_far) OVER ({_EARLIER}) AS items_before,

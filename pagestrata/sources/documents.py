@@ -65,7 +65,8 @@ def cut_bodies(documents: DataFrame) -> Scan:
         documents=spread(documents),
     )
     texts = materialize(texts)
-    return Scan(texts.where("text IS NOT NULL"), texts.where("item_pos IS NULL").selectExpr("file_id", "entity"))
+    unreadable = texts.where("item_pos IS NULL").selectExpr("file_id", "entity")
+    return Scan(texts.where("text IS NOT NULL"), unreadable)
 
 
 def _decode(texts: Scan, record_type: str, columns: dict[str, str]) -> Scan:

@@ -40,7 +40,7 @@ def locate(spark: SparkSession, folder: str) -> tuple[fs.FileSystem, str]:
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Each file under a folder, or the one file: its Arrow ``path``, ``name``, ``size`` and time ``modified``.
+    """Each file under a folder, or the one file: its Arrow ``path``, ``name``, ``size`` and ``modified``.
 
     The tree is walked level by level, the folders of a level side by side. As in Spark, names that begin with
     a dot or an underscore are hidden. A mounted folder is streamed in batches, however many files it has, and
@@ -89,7 +89,7 @@ def write_single_file(lines: DataFrame, folder: str, name: str) -> None:
 
 
 def file_text(spark: SparkSession, folder: str, name: str) -> Column:
-    """The content of the UTF-8 file that the SQL ``name`` names from the folder; null if there is no such file."""
+    """The content of the UTF-8 file at the SQL path ``name``, from the folder; null if there is none."""
     files, path = locate(spark, folder)
 
     def load(name: str) -> str | None:
@@ -134,7 +134,8 @@ def _join_parts(spark: SparkSession, files: fs.FileSystem, parts: Sequence[fs.Fi
     side_by_side = isinstance(files, fs.LocalFileSystem)
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        with open(whole, "r+b") if side_by_side else files.open_output_stream(whole, compression=None) as target:
+        opened = open(whole, "r+b") if side_by_side else files.open_output_stream(whole, compression=None)
+        with opened as target:
             for batch in batches:
                 for number in batch["id"].to_pylist():
                     if side_by_side:

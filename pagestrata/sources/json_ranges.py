@@ -1,8 +1,9 @@
 """Cutting one byte range of a large JSON document at its two outer levels, inside a task.
 
 A range cannot tell by itself whether it starts inside a string, or how deep. So :func:`summarise` describes
-it for both cases, a prefix scan over the summaries settles that, and :func:`pieces` then cuts it. A *piece* is
-the text between two neighbouring delimiters of the outer levels, and belongs to the range that holds the first.
+it for both cases, a prefix scan over the summaries settles that, and :func:`pieces` then cuts it. A *piece*
+is the text between two neighbouring delimiters of the outer levels, and belongs to the range that holds the
+first.
 """
 
 from __future__ import annotations
@@ -48,7 +49,7 @@ class State(NamedTuple):
 
 
 def summarise(file: pa.NativeFile, start: int, stop: int) -> dict[str, int]:
-    """The range's number of ``quotes``, and its change of depth if it starts ``outside`` or ``inside`` a string."""
+    """The range's ``quotes``, and its change of depth if it starts ``outside`` or ``inside`` a string."""
     _, symbols, odd = _marks(_read(file, start, stop))
     changes = _DEPTH_CHANGE[symbols]
     quotes = np.count_nonzero(symbols == _QUOTE)
@@ -58,9 +59,9 @@ def summarise(file: pa.NativeFile, start: int, stop: int) -> dict[str, int]:
 def pieces(file: pa.NativeFile, start: int, stop: int, state: State) -> dict[str, pa.Array]:
     """The columns of the range's pieces, in order. The last piece is followed beyond the range to its end.
 
-    ``role`` is null where the grammar is broken. ``sections`` counts the range's section keys so far, ``key`` is
-    the last of them, and ``items`` counts the list items since. ``commas`` adds up to zero over a file
-    exactly if every comma after an item is followed by one.
+    ``role`` is null where the grammar is broken. ``sections`` counts the range's section keys so far,
+    ``key`` is the last of them, and ``items`` counts the list items since. ``commas`` adds up to zero over
+    a file exactly if every comma after an item is followed by one.
     """
     chunks = [b"^" * (start == 0), _read(file, start, stop)]
     places, depths, state = _delimiters(chunks[1], state)

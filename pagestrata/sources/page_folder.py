@@ -1,8 +1,8 @@
 """Pages as a folder of ``<slug>.html`` files, the form in which a crawler's cache holds them.
 
 The index page is ``countries.html``; several are ``countries.<number>.html``. A slug that is too long for a
-file name is stored under its digest. The folder ``_slugs`` holds the slugs of such files, and of a country page
-that is named like the index. A large cache may be *nested*: spread over subfolders.
+file name is stored under its digest. The folder ``_slugs`` holds the slugs of such files, and of a country
+page that is named like the index. A large cache may be *nested*: spread over subfolders.
 """
 
 from __future__ import annotations
@@ -73,7 +73,8 @@ def write_cache(pages: DataFrame, folder: str, *, nested: bool = False) -> None:
         "kind", f"IF(kind = 'index', url, {link_slug('url')}) AS key", "page_id", "html"
     )
     slug = f"IF(kind = 'index', concat({quote(INDEX_NAME)}, '.', page_id), key) AS slug"
-    write_pages(last_per_key(keyed, ["key", "kind"], "page_id").selectExpr(slug, "html"), folder, nested=nested)
+    newest = last_per_key(keyed, ["key", "kind"], "page_id")
+    write_pages(newest.selectExpr(slug, "html"), folder, nested=nested)
 
 
 def read_pages(slugs: DataFrame, folder: str, *, nested: bool = False) -> DataFrame:

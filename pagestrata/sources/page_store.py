@@ -1,7 +1,8 @@
 """A crawl kept so that the pages of a few links can be read without reading the rest.
 
-``site_pages`` is partitioned by kind and by a hash of what a page is looked up by, and ``fetch_attempts`` by a
-hash of the address. Lookups join on that ``bucket``, so Spark prunes the other partitions as the query runs.
+``site_pages`` is partitioned by kind and by a hash of what a page is looked up by, and ``fetch_attempts``
+by a hash of the address. Lookups join on that ``bucket``, so Spark prunes the other partitions as the query
+runs.
 """
 
 from __future__ import annotations
@@ -27,7 +28,7 @@ _LAYOUTS = {"site_pages": (PAGE_LOOKUP_KEY, ("kind", "bucket")), "fetch_attempts
 
 @dataclass(frozen=True)
 class PageStore:
-    """The crawl tables of ``folder``. Nothing is ever rewritten: a page is renewed by adding a copy with a higher id.
+    """The crawl tables of ``folder``. Nothing is rewritten: a page is renewed by a copy with a higher id.
 
     Plain tables, such as a crawler leaves, can be used as well. They have no ``buckets`` and are read whole.
     """
@@ -39,7 +40,8 @@ class PageStore:
     def open(cls, folder: str, initial_pages: DataFrame, buckets: int | None = None) -> PageStore:
         """The store in ``folder``. If there is none yet, it starts as a copy of ``initial_pages``.
 
-        That fixes the number of ``buckets``. By default it suits those pages, so name it if many more will come.
+        That fixes the number of ``buckets``. By default it suits those pages, so name it if many more will
+        come.
         """
         store = cls(initial_pages.sparkSession, folder)
         if not store._has("site_pages"):
@@ -73,9 +75,10 @@ class PageStore:
         self._write("site_pages", pages, "append")
 
     def add_attempts(self, attempts: DataFrame) -> None:
-        """Add the rows of a crawler's log that the store lacks. The folder can then be read as a whole crawl."""
+        """Add the rows of a crawler's log that the store lacks. The folder then serves as a whole crawl."""
         if self._has("fetch_attempts"):
-            known = lookup(attempts.select("attempt_id"), self.table("fetch_attempts"), ["attempt_id"], "semi")
+            stored = self.table("fetch_attempts")
+            known = lookup(attempts.select("attempt_id"), stored, ["attempt_id"], "semi")
             attempts = exclude(attempts, known, "attempt_id")
         self._write("fetch_attempts", attempts, "append")
 

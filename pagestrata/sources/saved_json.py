@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,7 +14,7 @@ from pagestrata.sqltext import quote, union_all
 
 # What is saved: entries, their envelopes, and the envelopes that a retry recovered.
 Stage = Literal["listings", "envelopes", "recovered"]
-SAVED_COLUMNS = {"listings": INPUTS["listings"]} | dict.fromkeys(("envelopes", "recovered"), INPUTS["envelopes"])
+SAVED_COLUMNS = {stage: INPUTS.get(stage, INPUTS["envelopes"]) for stage in get_args(Stage)}
 
 _OPTIONS = {
     "ignoreNullFields": "false",

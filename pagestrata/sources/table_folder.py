@@ -68,7 +68,7 @@ class TableFolder:
         if all(write.mode != "update" for write in writes):
             return paths
         found = {name: f"{path}/{name}" for path in paths for name in self._files.names_in(path)}
-        return [path for name, path in found.items() if name[0] not in "._" and _INSTEAD_OF + name not in found]
+        return [found[name] for name in found if _is_data(name) and _INSTEAD_OF + name not in found]
 
     def obsolete_paths(self) -> list[str]:
         """Superseded and abandoned writes and files. They may be deleted while no job is using the table."""
@@ -76,8 +76,9 @@ class TableFolder:
         paths = (f"{self.path}/{name}" for name in self._files.names_in(self.path))
         whole = [path for path in paths if path.removesuffix(_DONE) not in current]
         in_use = set(self.data_paths())
-        files = (f"{path}/{n}" for path in current - in_use for n in self._files.names_in(path) if n[0] not in "._")
-        return whole + sorted(set(files) - in_use)
+        updated = current - in_use
+        files = (f"{path}/{name}" for path in updated for name in self._files.names_in(path))
+        return whole + sorted(path for path in files if _is_data(path) and path not in in_use)
 
     def read(self) -> DataFrame:
         """The table's rows. A table never written is empty and still has all its columns."""
@@ -87,7 +88,7 @@ class TableFolder:
         return self._last_read[1]
 
     def prepare(self, rows: DataFrame, mode: Mode, instead_of: Iterable[str] = ()) -> Write:
-        """Write rows that readers will see only after :meth:`publish`; an update names the files it replaces."""
+        """Write rows that readers will see only after :meth:`publish`, and then ``instead_of`` some files."""
         write = self._next(mode)._replace(instead_of=tuple(instead_of))
         rows.write.save(write.path, **self._settings)
         for name in write.instead_of:
@@ -123,3 +124,7 @@ class TableFolder:
     def _next(self, mode: Mode) -> Write:
         number = max((write.number for write in self.history()), default=0) + 1
         return Write(number, mode, f"{self.path}/{number:08d}-{mode}-{uuid.uuid4().hex[:8]}")
+
+
+def _is_data(path: str) -> bool:
+    return path.rpartition("/")[2].startswith("part-")

@@ -118,7 +118,8 @@ class Warehouse:
         """Write and count rows that stay invisible until :meth:`publish`."""
         folder, top = self.folder(name), highest_id_of(TRACKED[name]) if name in TRACKED else "0L"
         rows = conform(rows, name, checked=True)
-        measured = Measured(rows.orderBy("id") if name in _QUEUES else rows, size="count(*)", top=f"max({top})")
+        rows = rows.orderBy("id") if name in _QUEUES else rows
+        measured = Measured(rows, size="count(*)", top=f"max({top})")
         write = folder.prepare(measured.rows, mode, instead_of)
         found = measured.result(lambda: folder.rows_of(write))
         with self._id_lock:
@@ -127,12 +128,13 @@ class Warehouse:
         return write, found["size"]
 
     def publish(self, name: str, write: Write, *, audited: bool = False) -> None:
-        """Make a prepared write visible. If keys are enforced it is audited first, unless the caller has done so."""
+        """Make a prepared write visible. Where keys are enforced, it is first audited unless it has been."""
         folder = self.folder(name)
         if name in TRACKED and not audited and self._files.exists(f"{self.root}/{_ENFORCED}"):
             stays = "false" if write.mode == "replace" else f"NOT {in_files(write.instead_of)}"
             stored = {target: self.read(target) for target in references(name).values()}
-            require_accepted(name, judge(name, folder.rows_of(write), stored | {name: folder.read().where(stays)}))
+            stored[name] = folder.read().where(stays)
+            require_accepted(name, judge(name, folder.rows_of(write), stored))
         folder.publish(write)
 
     def highest_id(self) -> int:

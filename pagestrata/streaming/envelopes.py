@@ -17,7 +17,7 @@ from pagestrata.operators.layers import first_envelopes, layer_rows, plan_afresh
 from pagestrata.operators.retry_queue import SLOT_KEY, queue_events, replay
 from pagestrata.operators.routing import RAW_KEY, accepted_envelopes, rejected_envelopes, route_envelopes
 from pagestrata.schemas import ENTRY, INPUTS, TRACKED, ddl
-from pagestrata.scratch import materialize, materialize_counted, materialize_measured
+from pagestrata.scratch import materialize, materialize_measured
 from pagestrata.session import in_parallel
 from pagestrata.sources.warehouse import conform
 from pagestrata.sqltext import empty_frame, quote, union_all, with_columns
@@ -39,7 +39,7 @@ class LayerLoad(StreamJob):
     keeps no state, and a batch costs what it holds.
 
     Which stub a child belongs to depends on all earlier envelopes, so ``country_id`` is left null.
-    Repairing :meth:`tables` into a warehouse seeds the parents and fills it in.
+    :class:`.parents.LinkedLayerLoad` keeps it current, too.
     """
 
     source = "envelopes"
@@ -60,10 +60,14 @@ class LayerLoad(StreamJob):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         keys = materialize(first_envelopes(batch.where("route != 'reject'"), ENTITIES, RAW_KEY), self.spark)
         mentions = keys.selectExpr("alliance", "coalesce(throttled.id, loaded.id) AS id")
-        added, count = materialize_counted(new_alliances(mentions, self.alliances()))
-        if count:
-            self._alliances.append(added, batch_no)
-        plan = plan_afresh(with_alliance_id(keys, self.alliances()))
+        known = self.alliances().selectExpr("*", "false AS is_new")
+        alliances, found = materialize_measured(
+            known.unionByName(new_alliances(mentions, known).selectExpr("*", "true AS is_new")),
+            new="count_if(is_new)",
+        )
+        if found["new"]:
+            self._alliances.append(alliances.where("is_new").drop("is_new"), batch_no)
+        plan = plan_afresh(with_alliance_id(keys, alliances))
 
         def upsert(entity: Entity, layer: str) -> None:
             table = entity.table(layer)
@@ -77,8 +81,8 @@ class LayerLoad(StreamJob):
         )
 
     def alliances(self) -> DataFrame:
-        """The alliances so far. Only absent ones are ever appended, so each has a single version."""
-        return self._alliances.versions().drop("batch_no")
+        """The alliances so far."""
+        return self._alliances.read().drop("batch_no")
 
     def tables(self) -> dict[str, DataFrame]:
         """The current tables, under their warehouse names and in their warehouse schemas."""
@@ -107,7 +111,8 @@ class LayerLoad(StreamJob):
         rows = self._layers[entity.table(layer)].read()
         if layer != "raw":
             key, link_key = ["link_key", "country_name", "id_alliance"], _link_key(entity)
-            raw = with_columns(self._layers[entity.table("raw")].read(), link_key=link_key).selectExpr(*key, "id AS raw_id")
+            raw = with_columns(self._layers[entity.table("raw")].read(), link_key=link_key)
+            raw = raw.selectExpr(*key, "id AS raw_id")
             rows = lookup(with_columns(rows.drop("raw_id"), link_key=link_key), raw, key, nulls_match=True)
         return conform(rows, entity.table(layer))
 
@@ -136,7 +141,8 @@ class RetryQueues(StreamJob):
         self._events.append(batch.sortWithinPartitions("cluster"), batch_no)
         touched = materialize(batch.selectExpr(*SLOT_KEY, "cluster").distinct(), self.spark)
         clusters = ", ".join(str(row.cluster) for row in touched.select("cluster").distinct().collect())
-        nearby = self._events.versions().where(f"cluster IN ({clusters or 'NULL'})").drop("cluster", "batch_no")
+        nearby = self._events.versions().where(f"cluster IN ({clusters or 'NULL'})")
+        nearby = nearby.drop("cluster", "batch_no")
         history, ids = materialize_measured(
             lookup(sieve(nearby, touched, SLOT_KEY), touched, SLOT_KEY, "semi", nulls_match=True),
             low="coalesce(min(id), 0)",

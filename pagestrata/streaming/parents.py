@@ -29,10 +29,11 @@ _DIRECTORY = (
 class LinkedLayerLoad(LayerLoad):
     """The layers of :class:`.envelopes.LayerLoad`, with the parents and stubs of a batch load.
 
-    After each batch they are those of loading all countries so far, then the persons, then the weapons. A late
-    country can take over a tenth of all children, so no child row is rewritten. The job keeps a ``directory``
-    from each distinct spelling of a country to its candidates, through which :meth:`tables` reads the children.
-    A stub is a spelling that leads to itself, so it is gone as soon as that leads elsewhere.
+    After each batch they are those of loading all countries so far, then the persons, then the weapons. A
+    late country can take over a tenth of all children, so no child row is rewritten. The job keeps a
+    ``directory`` from each distinct spelling of a country to its candidates, through which :meth:`tables`
+    reads the children. A stub is a spelling that leads to itself, so it is gone as soon as that leads
+    elsewhere.
 
     Only alliances that get a country or an earlier spelling are resolved again, and only changes are written.
     """
@@ -44,7 +45,8 @@ class LinkedLayerLoad(LayerLoad):
     def store(self, batch: DataFrame, batch_no: int) -> None:
         super().store(batch, batch_no)
         mentions = sql(
-            f"SELECT link, name, alliance, min({_TURN}) AS turn FROM $rows GROUP BY link, name, alliance, entity",
+            f"""SELECT link, name, alliance, min({_TURN}) AS turn
+                FROM $rows GROUP BY link, name, alliance, entity""",
             rows=parents.with_spelling(batch.where("route != 'reject'")),
         )
         mentions, known = materialize(mentions, self.spark), materialize(self.directory.read())
@@ -62,7 +64,7 @@ class LinkedLayerLoad(LayerLoad):
         """Each raw person and weapon with its parent, and the ``seq`` of its silver row's parent."""
 
         def children(entity: Entity) -> DataFrame:
-            silver = self.layer(entity, "silver").selectExpr("raw_id AS id", "country_id AS silver_parent_seq")
+            silver = self.layer(entity, "silver").selectExpr("raw_id id", "country_id silver_parent_seq")
             return lookup(self.layer(entity, "raw"), silver, ["id"]).selectExpr(
                 "seq AS raw_seq",
                 f"{quote(entity.name)} AS entity",
@@ -86,7 +88,8 @@ class LinkedLayerLoad(LayerLoad):
         rows, table, directory = super().layer(entity, layer), entity.table(layer), self.directory.read()
         if entity.is_child:
             spelt = parents.with_spelling(with_alliance_name(rows, self.alliances()))
-            linked = lookup(with_columns(spelt, entity=quote(entity.name)), directory, _SPELLING, nulls_match=True)
+            spelt = with_columns(spelt, entity=quote(entity.name))
+            linked = lookup(spelt, directory, _SPELLING, nulls_match=True)
             parent = f"IF({_TURN} < link_known_from, by_name, coalesce(by_link, by_name))"
             return conform(with_columns(linked, country_id=parent), table)
         if layer != "raw":
@@ -95,7 +98,7 @@ class LinkedLayerLoad(LayerLoad):
         return rows.union(conform(parents.stub_rows(stubs, self.alliances(), "changed_at"), table))
 
     def _resolve(self, spellings: DataFrame) -> DataFrame:
-        """Directory rows for all spellings of some alliances. A stub's link is known from the stub's turn on."""
+        """Directory rows for all spellings of some alliances. A stub's link is known from its turn on."""
         firsts = sql("SELECT link, name, alliance, min(turn) AS turn FROM $rows GROUP BY ALL", rows=spellings)
         firsts = number_rows(firsts, ["turn"], "id")
         countries = materialize(parents.known_parents(super().layer(COUNTRY, "raw"), self.alliances()))

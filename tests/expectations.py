@@ -9,7 +9,7 @@ import duckdb
 
 from pagestrata import queries
 from pagestrata.queries.catalog import QUERIES
-from tests.model import jobs, loading, merging, pages, repair
+from tests.model import jobs, loading, logs, merging, pages, repair
 from tests.model.basics import Data
 
 _MODULES = [
@@ -24,7 +24,7 @@ STATEMENTS = {
 }
 MODELS = {
     name: getattr(module, name)
-    for module in (pages, loading, merging, jobs, repair)
+    for module in (pages, loading, merging, jobs, repair, logs)
     for name in QUERIES
     if hasattr(module, name)
 }

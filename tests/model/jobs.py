@@ -168,7 +168,8 @@ def countries_refresh_job(data):
     listed_before = {raw_key(row) for row in accepted(row | {"details": {}} for row in _indexed(data))}
     stored_slugs = set(site.by_slug)
     for row in _silver(_refreshed(data, site), site):
-        source = "retry" if row["recovered"] else "store" if slug_of(row["link_key"]) in stored_slugs else "fetch"
+        source = "store" if slug_of(row["link_key"]) in stored_slugs else "fetch"
+        source = "retry" if row["recovered"] else source
         yield row | {
             "source": source if row["link_key"] else "none", "newly_listed": raw_key(row) not in listed_before
         }

@@ -99,12 +99,14 @@ def large_document_job(data):
         ]
         names = {row["seq"]: silver_values(row)["full_name"] for row in Store(records).silver.values()}
         for row in records:
-            yield row | {"route": route(row), "in_silver": row["seq"] in names, "full_name": names.get(row["seq"])}
+            silver = {"in_silver": row["seq"] in names, "full_name": names.get(row["seq"])}
+            yield row | silver | {"route": route(row)}
 
 
 def stream_envelope_load(data):
     store = Store(data["envelopes"])
-    return [silver_values(row) | row | {"raw_seq": store.raw[key]["seq"]} for key, row in store.silver.items()]
+    for key, row in store.silver.items():
+        yield silver_values(row) | row | {"raw_seq": store.raw[key]["seq"]}
 
 
 def countries_load(data):
@@ -166,7 +168,8 @@ def stream_parent_links(data):
             keys = [(row["alliance"], part, value) for part, value in spelling.items() if value]
             if not any(key in known for key in keys):
                 known |= dict.fromkeys(keys, ("stub", row["seq"], spelling["name"], spelling["link"]))
-            parents[row["seq"]] = next((known[key] for key in keys if key in known), ("none", None, None, None))
+            found = [known[key] for key in keys if key in known]
+            parents[row["seq"]] = found[0] if found else ("none", None, None, None)
     for key, row in store.raw.items():
         if row["entity"] != "country":
             names = ("parent_kind", "parent_seq", "parent_name", "parent_link")

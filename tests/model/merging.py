@@ -125,7 +125,9 @@ def repair_then_load_job(data):
 def recovered_country_children_job(data):
     site, stored_ids = Site(data), {row["id"] for row in data["raw_countries"]}
     retried = zip(data["retry_countries"], countries_retry_drain_job(data, site), strict=True)
-    countries = [queued | dict(row) | {"seq": row["id"], "details": {}} for queued, row in retried if row["succeeded"]]
+    countries = [
+        queued | dict(row) | {"seq": row["id"], "details": {}} for queued, row in retried if row["succeeded"]
+    ]
     children = [row | {"seq": seq} for seq, row in enumerate(fan_out(countries, site))]
     data["envelopes"] = list(wrap(children, site))
     added = [row for row in countries if row["raw_id"] not in stored_ids]
@@ -167,8 +169,10 @@ def enforced_keys_job(data):
                 targets |= {name: f"{name.removesuffix('_id')}_{plural}" for name in keys if name != "key"}
                 reasons = ["missing_payload"] * (stage in ("raw", "retry") and row["payload"] is None)
                 reasons += [f"duplicate_{key[0]}" for key in keys.items() if key in held]
-                reasons += [f"dangling_{c}" for c, to in targets.items() if row.get(c) not in {None} | ids[to]]
+                known = {column: ids[target] | {None} for column, target in targets.items()}
+                reasons += [f"dangling_{column}" for column in known if row.get(column) not in known[column]]
                 if not reasons:
                     held |= keys.items()
                     ids[table].add(row["id"])
-                yield {"table_name": table, "id": row["id"], "accepted": not reasons, "reason": [*reasons, None][0]}
+                reason = reasons[0] if reasons else None
+                yield {"table_name": table, "id": row["id"], "accepted": not reasons, "reason": reason}

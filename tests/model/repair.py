@@ -124,3 +124,43 @@ def all_entities_repair_job(data):
 def warehouse_repair_job(data):
     data["weapon_layers"] = []
     return [row for row in all_entities_repair_job(data) if row["table_name"].endswith("persons")]
+
+
+_PERSON_KEYS = {
+    "raw_countries": {"key": _logical("link")},
+    "raw_persons": {"key": _logical("person_link")},
+    "bronze_persons": {"raw_id": _BY_RAW},
+    "silver_persons": {"bronze_id": _BY_BRONZE, "key": _logical("person_link")},
+    "retry_persons": {"key": _slot("person")},
+}
+
+
+def _repeats(rows, key):
+    """The id of each row that repeats a key, with that of the key's oldest row."""
+    oldest = {}
+    kept = {row["id"]: oldest.setdefault(key(row), row["id"]) for row in rows}
+    return {row_id: kept_id for row_id, kept_id in kept.items() if row_id != kept_id}
+
+
+def dedup_layers(data):
+    for table, keys in _PERSON_KEYS.items():
+        removed = {}
+        for key in keys.values():
+            removed |= _repeats([row for row in data[table] if row["id"] not in removed], key)
+        yield from ({"table_name": table, "id": row_id, "kept_id": removed[row_id]} for row_id in removed)
+
+
+def constraint_violations(data):
+    targets = {"country_id": "raw_countries", "raw_id": "raw_persons", "bronze_id": "bronze_persons"}
+    known = {column: {row["id"] for row in data[target]} for column, target in targets.items()}
+    known["id_alliance"] = {row["id_alliance"] for row in data["alliances"]}
+    for table, keys in _PERSON_KEYS.items():
+        keys = keys if table.startswith("raw") else keys | {"raw_id": _BY_RAW}
+        broken = [(n, f"duplicate_{name}") for name, key in keys.items() for n in _repeats(data[table], key)]
+        for row in data[table]:
+            for column in known.keys() & row.keys():
+                if row[column] is not None and row[column] not in known[column]:
+                    broken.append((row["id"], f"dangling_{column}"))
+                elif row[column] is None and column in ("raw_id", "bronze_id") and table != "retry_persons":
+                    broken.append((row["id"], f"missing_{column}"))
+        yield from ({"table_name": table, "id": row_id, "rule": rule} for row_id, rule in broken)

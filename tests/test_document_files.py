@@ -97,11 +97,12 @@ def test_documents_are_written_in_parts_and_replace_older_ones(spark, table, tmp
     (tmp_path / "persons.json").write_text("an older and much longer file " * 10_000)
     write_documents(session.createDataFrame(table("envelopes", list(rows.values())).toArrow()), str(tmp_path))
 
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["countries.json", "persons.json", "weapons.json"]
+    assert {path.name for path in tmp_path.iterdir()} == {"countries.json", "persons.json", "weapons.json"}
     assert json.loads((tmp_path / "weapons.json").read_bytes()) == {}
     expected = {}
     for row in (rows[seq] for seq in sorted(rows) if rows[seq]["entity"] == "person"):
-        details = None if row["details"] is None else {key: row["details"].get(key) for key in PERSON.detail_keys}
+        given = row["details"]
+        details = None if given is None else {key: given.get(key) for key in PERSON.detail_keys}
         basic = {key: row[column] for key, column in PERSON.entry_keys.items()}
         record = {"basic": basic, "details": details, "error": row["error"]}
         expected.setdefault(row["section"] or "", []).append(record)

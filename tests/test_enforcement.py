@@ -40,12 +40,15 @@ def test_winners_of_stars_chains_and_tangles_with_little_room_in_a_task(spark, m
     needs = {n: {"hot", f"own {n}"} for n in range(-300, 0)}
     needs |= {n: set(pick.sample(range(400), 3)) for n in range(300)}
     needs |= {n: {f"link {at}", f"link {at + 1}"} for at, n in enumerate(pick.sample(range(300, 600), 300))}
-    assert sorted(row.id for row in claims.winners(claims_of(spark, needs)).collect()) == list(one_by_one(needs))
+    found = claims.winners(claims_of(spark, needs))
+    assert sorted(row.id for row in found.collect()) == list(one_by_one(needs))
 
 
 def test_a_chain_is_settled_in_logarithmically_many_rounds(spark, monkeypatch):
     rounds, advance = [], LoopTable.advance
-    monkeypatch.setattr(LoopTable, "advance", lambda *args, **named: rounds.append(1) or advance(*args, **named))
+    monkeypatch.setattr(
+        LoopTable, "advance", lambda *given, **named: rounds.append(1) or advance(*given, **named)
+    )
     needs = {n: {n, n + 1} for n in range(4_000)}
     found = claims.winners_along_chains(claims_of(spark, needs))
     assert sorted(row.id for row in found.collect()) == list(one_by_one(needs))

@@ -36,7 +36,8 @@ def test_a_flat_folder_is_streamed_in_bounded_batches(spark, tmp_path, monkeypat
 def test_storing_pages_again_touches_only_those_that_changed(spark, pages, tmp_path, nested):
     stamps = []
     for html in ("old", "new"):
-        page_folder.write_pages(pages({"same": "é", "empty": "", "edited": html}), str(tmp_path), nested=nested)
+        written = pages({"same": "é", "empty": "", "edited": html})
+        page_folder.write_pages(written, str(tmp_path), nested=nested)
         stamps.append({file.name: file.stat().st_mtime_ns for file in tmp_path.rglob("*.html")})
     assert [name for name in stamps[0] if stamps[0][name] != stamps[1][name]] == ["edited.html"]
     found = page_folder.read_pages(pages({"edited": None, "absent": None}), str(tmp_path), nested=nested)

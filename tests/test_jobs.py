@@ -126,7 +126,8 @@ def test_a_stopped_recovery_still_loads_the_children_of_dequeued_countries(
 
     queued = {"id": 4, "section": "Pact", "payload": json.dumps({"name": "Aland", "link": "/country/aland"})}
     warehouse.append("retry_countries", table("retry_countries", [queued]))
-    options = ["--warehouse", warehouse.root, "--crawl", crawl_folder(tmp_path), "--page-store", f"{tmp_path}/s"]
+    crawl = crawl_folder(tmp_path)
+    options = ["--warehouse", warehouse.root, "--crawl", crawl, "--page-store", f"{tmp_path}/store"]
     with monkeypatch.context() as patch, pytest.raises(OSError):
         patch.setattr(recovery, "list_children", lose_the_pages)
         main(["recover", *options], spark)

@@ -101,7 +101,8 @@ def test_a_few_links_read_a_small_share_of_a_partitioned_crawl(spark, crawl, lar
 
     *expected, located = outcomes(crawl, "whole")
     assert any(row.details for row in expected[0]) and any(row.details for row in expected[1])
-    links = spark.createDataFrame([(row.url, row.link) for row in expected[0] + located.collect()], ["url", "link"])
+    links = [(row.url, row.link) for row in expected[0] + located.collect()]
+    links = spark.createDataFrame(links, ["url", "link"])
     keys = links.selectExpr(f"explode(array(url, {link_slug('link')})) AS key")
     needed = {f"bucket={bucket}" for (bucket,) in keys.selectExpr(bucket_of("key", 128)).collect()}
     sizes = {path: path.stat().st_size for path in (tmp_path / "store").glob("*/**/*.parquet")}

@@ -148,7 +148,8 @@ def test_stubs_of_many_separate_chains_take_few_passes(spark, monkeypatch):
 
 def test_stubs_of_a_chain_too_tangled_for_pointer_jumping(spark, monkeypatch):
     monkeypatch.setattr(parents, "SEQUENTIAL_LIMIT", 150)
-    rows, taken, expected = [(n, "A", f"name {n // 3}", f"link {(n + 1) // 3}") for n in range(300)], set(), []
+    rows = [(n, "A", f"name {n // 3}", f"link {(n + 1) // 3}") for n in range(300)]
+    taken, expected = set(), []
     for number, _, *parts in rows:
         if taken.isdisjoint(parts):
             taken.update(parts)

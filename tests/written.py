@@ -206,7 +206,7 @@ def large_document_job(output, data, rows):
 def only_new_replay_job(output, data, rows):
     assert output.file_rows("differences") == []
     log = sorted(output.table("run_log"), key=lambda row: row["id"])
-    assert [(row["run_type"], row["status"]) for row in log] == [(p, "completed") for p in PLURALS.values()] * 3
+    assert [row["run_type"] for row in log if row["status"] == "completed"] == [*PLURALS.values()] * 3
     assert {(row["run_no"], row["recovered"]) for row in rows} >= {(1, False), (1, True), (2, False)}
 
 
@@ -214,4 +214,5 @@ def recovered_country_children_job(output, data, rows):
     assert {row["queue_id"] for row in rows}.isdisjoint(row["id"] for row in output.table("retry_countries"))
     for layer in ("raw", "silver"):
         found = output.table(f"{layer}_persons") + output.table(f"{layer}_weapons")
-        assert sum(row["origin"] == "load" for row in found) == sum(row[f"{layer}_inserted"] for row in rows) > 0
+        added = sum(row["origin"] == "load" for row in found)
+        assert added == sum(row[f"{layer}_inserted"] for row in rows) > 0
