@@ -13,7 +13,6 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from pagestrata.llm.arrays import offsets_of, ranges
 from pagestrata.llm.corpus import small_batches
 
 MEMO_BYTES = 64 << 20
@@ -62,11 +61,9 @@ class Encoder:
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         split = pc.ascii_split_whitespace(texts)
         words = split.flatten().dictionary_encode()
-        slots, uses = self._remember(words.dictionary), words.indices.to_numpy()
-        starts = self._offsets[slots]
-        lengths = (self._offsets[slots + 1] - starts)[uses]
-        ends = offsets_of(lengths)[np.cumsum(split.value_lengths().to_numpy())]
-        return self._ids[ranges(starts[uses], lengths)], ends
+        slots = self._remember(words.dictionary)
+        encoded = pa.LargeListArray.from_arrays(self._offsets, self._ids).take(slots).take(words.indices)
+        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[split.offsets.to_numpy()[1:]]
 
     def _remember(self, words: pa.Array) -> np.ndarray:
         """The slot of each distinct word in the memo, after adding those that are new."""
