@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,7 @@ from pagestrata.plans.recovery import recover_countries
 from pagestrata.queries.workspace import output_path, read_named, write_output
 from pagestrata.schemas import TRACKED
 from pagestrata.scratch import scratch_space
+from pagestrata.session import in_parallel
 from pagestrata.sources import page_folder
 from pagestrata.sources.document_files import write_documents
 from pagestrata.sources.inputs import read_cached_crawl, read_crawl, read_table, read_tables
@@ -194,9 +196,9 @@ def only_new_replay_job(spark: SparkSession, sf_dir: str, output: str | None = N
     value that differs from before the reset is written to ``differences``.
     """
     root, crawl = output_path(spark, output, "warehouse"), read_crawl(spark, sf_dir)
-    store = PageStore.open(output_path(spark, output, "page_store"), crawl.pages)
+    open_store = partial(PageStore.open, output_path(spark, output, "page_store"), crawl.pages)
     with scratch_space(spark):
-        full_run = run_jobs(Warehouse.open(spark, root), crawl)
+        full_run, store = in_parallel(spark, lambda: run_jobs(Warehouse.open(spark, root), crawl), open_store)
         run_jobs(Warehouse.open(spark, root), crawl, options=JobOptions(only_new=True, store=store))
     warehouse = Warehouse.open(spark, root)
     before = replay.silver_snapshot(warehouse)
@@ -229,10 +231,14 @@ def recovered_country_children_job(spark: SparkSession, sf_dir: str, output: str
     Each listed child comes with its route, the layer rows that it added, and the parent of an added raw row.
     """
     root, crawl = output_path(spark, output, "warehouse"), read_crawl(spark, sf_dir)
-    if not Warehouse.exists(spark, root):
-        Warehouse.build(spark, root, read_tables(spark, sf_dir, *TRACKED))
-    warehouse = Warehouse.open(spark, root)
-    store = PageStore.open(output_path(spark, output, "page_store"), crawl.pages)
+
+    def open_copy() -> Warehouse:
+        if Warehouse.exists(spark, root):
+            return Warehouse.open(spark, root)
+        return Warehouse.build(spark, root, read_tables(spark, sf_dir, *TRACKED))
+
+    open_store = partial(PageStore.open, output_path(spark, output, "page_store"), crawl.pages)
+    warehouse, store = in_parallel(spark, open_copy, open_store)
     recovery = recover_countries(warehouse, crawl, store)
     raw = union_all(
         plan.where("adds_raw").selectExpr("coalesce(throttled, loaded).seq seq", "raw_id", "raw_country_id")
