@@ -13,6 +13,7 @@ import sys
 import uuid
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import accumulate, batched
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import fs
@@ -133,9 +134,13 @@ def _join_parts(spark: SparkSession, files: fs.FileSystem, parts: Sequence[fs.Fi
     paths, offsets = [part.path for part in parts], list(accumulate((part.size for part in parts), initial=0))
     side_by_side = isinstance(files, fs.LocalFileSystem)
 
+    def open_target() -> BinaryIO:
+        if side_by_side:
+            return open(os.open(whole, os.O_WRONLY), "wb")
+        return files.open_output_stream(whole, compression=None)
+
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        opened = open(whole, "r+b") if side_by_side else files.open_output_stream(whole, compression=None)
-        with opened as target:
+        with open_target() as target:
             for batch in batches:
                 for number in batch["id"].to_pylist():
                     if side_by_side:
@@ -144,6 +149,8 @@ def _join_parts(spark: SparkSession, files: fs.FileSystem, parts: Sequence[fs.Fi
                         shutil.copyfileobj(part, target)
                 yield batch
 
-    files.open_output_stream(whole, compression=None).close()
+    if side_by_side:
+        with open(whole, "wb") as blank:
+            blank.truncate(offsets[-1])
     numbers = spark.range(len(parts), numPartitions=len(parts) if side_by_side else 1)
     numbers.mapInArrow(copy, "id BIGINT").write.format("noop").mode("append").save()

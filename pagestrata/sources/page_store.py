@@ -46,8 +46,10 @@ class PageStore:
         store = cls(initial_pages.sparkSession, folder)
         if not store._has("site_pages"):
             buckets = buckets or max(estimated_bytes(initial_pages) // BYTES_PER_BUCKET, MIN_BUCKETS)
-            if not store.buckets:
-                FileSystem(store.spark, folder).touch(f"{folder}/{_BUCKETS}{min(buckets, MAX_BUCKETS)}")
+            files = FileSystem(store.spark, folder)
+            # A marker beside plain tables would make lookups prune all their rows.
+            if not store.buckets and not any(files.exists(store._path(name)) for name in _LAYOUTS):
+                files.touch(f"{folder}/{_BUCKETS}{min(buckets, MAX_BUCKETS)}")
             store._write("site_pages", initial_pages, "errorifexists")
         return store
 

@@ -74,6 +74,12 @@ def test_a_refresh_shuffles_no_kept_page(spark, odd_dir, monkeypatch, cells):
     assert ("Exchange hashpartitioning" in kept.queryExecution().executedPlan().toString()) == (cells == 1)
 
 
+def test_a_folder_of_plain_tables_is_never_taken_for_a_partitioned_one(spark, crawl, tmp_path):
+    crawl.attempts.write.parquet(f"{tmp_path}/fetch_attempts.parquet")
+    assert PageStore.open(str(tmp_path), crawl.pages).buckets is None
+    assert read_crawl(spark, str(tmp_path)).pages.count() == crawl.pages.count()
+
+
 def test_a_second_merge_in_place_writes_nothing(spark, odd_dir, tmp_path):
     def files():
         return {(path, path.stat().st_mtime_ns) for path in tmp_path.glob("*/**/*.parquet")}
