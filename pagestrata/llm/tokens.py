@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterable, Iterator
+from itertools import chain
 from pathlib import Path
 from typing import NamedTuple
 
@@ -18,6 +20,9 @@ from pagestrata.llm.corpus import small_batches
 MEMO_BYTES = 64 << 20
 _WORDS_PER_CALL = 256
 _SPACING_PROBE = " It's  two\twords,\r\n\n12 more.\v(é)\f"
+# A plain word is a run of Latin-1 letters, and perhaps one of these marks after it.
+_LETTERS = "".join(re.findall("[A-Za-zÀ-ÖØ-öø-ÿ]", bytes(range(256)).decode("latin-1")))
+_MARKS = ".,;:!?#$%&*"
 
 
 class Encoded(NamedTuple):
@@ -33,6 +38,8 @@ class Encoder:
 
     A tokenizer that drops white space encodes each word on its own. Words repeat, so their ids are
     then remembered, up to ``MEMO_BYTES``, which is several times faster. Others get whole texts.
+    If a probe shows that it merely respells plain words and parts them from their marks, those go straight
+    to its model.
     """
 
     def __init__(self, definition: str, end_id: int):
@@ -42,6 +49,7 @@ class Encoder:
         self._end_id = end_id
         by_word = [token for word in _SPACING_PROBE.split() for token in self._ids_of(word)]
         self._drops_spaces = by_word == self._ids_of(_SPACING_PROBE)
+        self._spelling = self._probed_spelling() if self._drops_spaces else None
         self._words = pa.array([], pa.string())
         self._offsets = np.zeros(1, np.int64)
         self._ids = np.empty(0, np.uint32)
@@ -54,6 +62,26 @@ class Encoder:
     def _ids_of(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
+    def _probed_spelling(self) -> dict[int, str] | None:
+        """How the model sees each character of a plain word, unless more happens to such words."""
+        tokenizer, plain = self._tokenizer, _LETTERS + _MARKS
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        if None in (tokenizer.normalizer, tokenizer.pre_tokenizer) or any(map(set(plain).issuperset, added)):
+            return None
+        normalised = map(tokenizer.normalizer.normalize_str, plain)
+        pieces = zip(plain, map(tokenizer.pre_tokenizer.pre_tokenize_str, normalised), strict=True)
+        spelling = {ord(letter): "".join(piece for piece, _ in own) for letter, own in pieces}
+        probes = [_LETTERS, _LETTERS[::-1] + _MARKS, *(f"Word{mark}" for mark in _MARKS)]
+        return spelling if self._from_model(probes, spelling) == list(map(self._ids_of, probes)) else None
+
+    def _from_model(self, words: list[str], spelling: dict[int, str]) -> list[list[int]]:
+        tokenize, ids = self._tokenizer.model.tokenize, []
+        for word in words:
+            cut = len(word.rstrip(_MARKS))
+            parts = (word[:cut], word[cut:]) if cut < len(word) else (word,)
+            ids.append([token.id for part in parts for token in tokenize(part.translate(spelling))])
+        return ids
+
     def _whole(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         encoded = [np.array(self._ids_of(text), np.uint32) for text in texts.to_pylist()]
         return np.concatenate(encoded), np.cumsum([len(ids) for ids in encoded])
@@ -77,19 +105,28 @@ class Encoder:
         slots = np.full(len(words), -1)
         slots[places[known]] = known
         new = np.flatnonzero(slots < 0)
-        slots[new] = len(self._words) + np.arange(len(new))
-        self._add(words.take(new))
+        is_plain = pc.match_substring_regex(words.take(new), f"^[{_LETTERS}]+[{_MARKS}]*$")
+        is_plain = is_plain.to_numpy(zero_copy_only=False) & (self._spelling is not None)
+        plain, others = new[is_plain], new[~is_plain]
+        slots[np.concatenate([plain, others])] = len(self._words) + np.arange(len(new))
+        self._add(words.take(plain), words.take(others))
         return slots
 
-    def _add(self, words: pa.Array) -> None:
+    def _add(self, plain: pa.Array, others: pa.Array) -> None:
         ids, offsets = [self._ids], [self._offsets]
-        for first in range(0, len(words), _WORDS_PER_CALL):
-            some = words[first : first + _WORDS_PER_CALL].to_pylist()
-            encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-            lengths = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(some))
-            ids.append(np.array(encoding.ids, np.uint32))
-            offsets.append(offsets[-1][-1] + np.cumsum(lengths))
-        self._words = pa.concat_arrays([self._words, words])
+        for words in (plain, others):
+            for first in range(0, len(words), _WORDS_PER_CALL):
+                some = words[first : first + _WORDS_PER_CALL].to_pylist()
+                if words is plain:
+                    each = self._from_model(some, self._spelling)
+                    found, lengths = chain.from_iterable(each), list(map(len, each))
+                else:
+                    encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+                    owner = np.array(encoding.word_ids, np.int64)
+                    found, lengths = encoding.ids, np.bincount(owner, minlength=len(some))
+                ids.append(np.fromiter(found, np.uint32))
+                offsets.append(offsets[-1][-1] + np.cumsum(lengths))
+        self._words = pa.concat_arrays([self._words, plain, others])
         self._ids, self._offsets = np.concatenate(ids), np.concatenate(offsets)
 
 

@@ -56,6 +56,16 @@ def test_the_encoder_gives_the_tokenizers_ids_while_its_memo_overflows(vocabular
         assert [own.tolist() for own in np.split(ids, np.cumsum(lengths)[:-1])] == expected
 
 
+def test_plain_words_get_the_tokenizers_ids_from_its_model(vocabulary, encode):
+    encoder, generator = tokens.Encoder(Path(vocabulary).read_text(encoding="utf-8"), END), random.Random(2)
+    words = [
+        "".join(generator.choices(tokens._LETTERS, k=1 + n % 9) + generator.choices(tokens._MARKS, k=n % 4))
+        for n in range(5_000)
+    ]
+    assert encoder._spelling
+    assert encoder.encode(pa.array([" ".join(words)]))[0].tolist() == encode(" ".join(words))
+
+
 @given(st.integers(1, 40).flatmap(lambda size: st.tuples(st.just(size), st.lists(st.integers(1, size)))))
 def test_every_item_goes_to_the_tightest_open_sequence(case):
     capacity, lengths = case
