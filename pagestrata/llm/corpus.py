@@ -17,10 +17,17 @@ from pagestrata.operators.partitions import spread
 BATCH_BYTES = 4 << 20
 MAX_FREQUENT_KEYS = 1 << 18
 _SAMPLE_ONE_IN = 64
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def texts_of(documents: DataFrame) -> DataFrame:
-    """Just ``doc_id`` and ``text``, with null read as empty, in enough tasks to use every core."""
+    """Just ``doc_id`` and ``text``, with null read as empty, in enough tasks to use every core.
+
+    A task holds several copies of each batch that it sends to Python. So unless the session has a size for
+    these batches, it is given one that suits texts.
+    """
+    settings = documents.sparkSession.conf
+    settings.set(_ARROW_BATCH_BYTES, settings.get(_ARROW_BATCH_BYTES, str(BATCH_BYTES * 15 // 16)))
     text = "make_valid_utf8(coalesce(CAST(text AS STRING), ''))"
     return spread(documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", f"{text} AS text"), documents)
 

@@ -17,7 +17,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from pagestrata.llm.arrays import bounded_slices, mix, ranges
+from pagestrata.llm.arrays import mix, ranges
+from pagestrata.llm.corpus import small_batches
 from pagestrata.operators.partitions import spread
 from pagestrata.scratch import scratch_path
 from pagestrata.sqltext import quote
@@ -25,7 +26,7 @@ from pagestrata.sqltext import quote
 UNKNOWN_LANGUAGE = "und"
 
 _SCHEMA = "lang STRING, words BIGINT, vocabulary BINARY, ids BINARY, shard INT"
-_BATCH_BYTES = 16 << 20
+_BYTES_AT_ONCE = 16 << 20
 # The characters that end a piece. They all become full stops, tabs become spaces, and A-Z is lower-cased.
 _PIECE_ENDS = ".,;:!?\n\v\f\r"
 _PLAIN = bytes.maketrans(
@@ -85,24 +86,32 @@ def read_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
 
 
 def _encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for rows in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), _BATCH_BYTES):
-            groups = defaultdict(list)
-            for row in batch[rows].to_pylist():
-                groups[row["lang"], row["shard"]].append(row["text"])
-            for (lang, shard), texts in groups.items():
-                plain = b".".join([b"", *texts]).translate(_PLAIN).replace(b".", b" . ")
-                numbered = _split(plain).dictionary_encode()
-                ids = numbered.indices.to_numpy()
-                yield pa.record_batch(
-                    {
-                        "lang": [lang],
-                        "words": [int(np.count_nonzero(ids))],
-                        "vocabulary": [b" ".join([*numbered.dictionary.to_pylist(), b""])],
-                        "ids": [ids.tobytes()],
-                        "shard": pa.array([shard], pa.int32()),
-                    }
-                )
+    for (lang, shard), texts in _grouped_texts(batches):
+        plain = b".".join([b"", *texts]).translate(_PLAIN).replace(b".", b" . ")
+        numbered = _split(plain).dictionary_encode()
+        ids = numbered.indices.to_numpy()
+        yield pa.record_batch(
+            {
+                "lang": [lang],
+                "words": [int(np.count_nonzero(ids))],
+                "vocabulary": [b" ".join([*numbered.dictionary.to_pylist(), b""])],
+                "ids": [ids.tobytes()],
+                "shard": pa.array([shard], pa.int32()),
+            }
+        )
+
+
+def _grouped_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[str, int], list[bytes]]]:
+    """The texts of each language and shard, out of about ``_BYTES_AT_ONCE`` at a time."""
+    groups, held = defaultdict(list), 0
+    for batch in small_batches(batches):
+        for row in batch.to_pylist():
+            groups[row["lang"], row["shard"]].append(row["text"])
+        held += batch.nbytes
+        if held >= _BYTES_AT_ONCE:
+            yield from groups.items()
+            groups, held = defaultdict(list), 0
+    yield from groups.items()
 
 
 def _split(text: bytes) -> pa.Array:
