@@ -6,10 +6,8 @@ from pyspark.sql import DataFrame
 
 from pagestrata.llm.phrase_counts import Counting, PhraseCounts, count_phrases
 from pagestrata.operators.joins import lookup
-from pagestrata.sqltext import sql
-
-# A language is first ranked in this many parts, so that only their winners meet in one task.
-_RANKING_PARTS = 512
+from pagestrata.operators.ordering import number_rows
+from pagestrata.sqltext import sql, with_columns
 
 
 def mine_collocations(
@@ -23,12 +21,12 @@ def mine_collocations(
     'und', and a repeated row counts again whatever its id. Further columns are ignored. A table that is
     empty, or has no frequent phrase, gives no rows.
     """
-    ranked = score_phrases(count_phrases(documents, counting), absorb_percent)
-    columns = ", ".join(ranked.columns[1:])
-    for group in (f"lang, pmod(xxhash64(phrase), {_RANKING_PARTS})", "lang"):
-        rank = f"bigint(row_number() OVER (PARTITION BY {group} ORDER BY score DESC, a DESC, phrase))"
-        ranked = sql(f"SELECT lang, {rank} AS rank, {columns} FROM $rows", rows=ranked).where(f"rank <= {top}")
-    return ranked
+    scored = score_phrases(count_phrases(documents, counting), absorb_percent)
+    # One range sort ranks all languages. A window per language would give the largest to a single task.
+    ordered = number_rows(with_columns(scored, weakness="struct(-score, -a)"), ["lang", "weakness", "phrase"])
+    firsts = sql("SELECT lang, min(position) AS first FROM $ordered GROUP BY lang", ordered=ordered)
+    ranked = with_columns(lookup(ordered, firsts, ["lang"]), rank="position - first + 1")
+    return ranked.where(f"rank <= {top}").selectExpr("lang", "rank", *scored.columns[1:])
 
 
 def score_phrases(counts: PhraseCounts, absorb_percent: int = 100) -> DataFrame:
@@ -61,7 +59,8 @@ def score_phrases(counts: PhraseCounts, absorb_percent: int = 100) -> DataFrame:
     return sql(
         """SELECT lang, phrase, a, cut.l, cut.r, n, cut.score
            FROM (SELECT lang, phrase, a, n,
-                        min(struct(CAST(1000 AS DECIMAL(38)) * a * n DIV (CAST(l AS DECIMAL(38)) * r) AS score,
+                        min(struct(CAST(1000 AS DECIMAL(38)) * a * n
+                                       DIV (CAST(l AS DECIMAL(38)) * r) AS score,
                                    k, l, r)) AS cut
                  FROM $cuts GROUP BY phrase, lang, a, n)""",
         cuts=lookup(cuts, counts.totals, ["lang"]),
