@@ -17,6 +17,7 @@ from pagestrata.operators.run_events import newest_first
 from pagestrata.plans import replay as replaying
 from pagestrata.plans.enforcement import checked_append, import_enforced
 from pagestrata.plans.jobs import JobOptions, load_in_turn, run_jobs, run_offline
+from pagestrata.plans.key_tables import KeyTable
 from pagestrata.plans.page_store import merge_fetches
 from pagestrata.plans.recovery import recover_countries
 from pagestrata.plans.repair import open_repaired, repair_warehouse, report_violations
@@ -25,7 +26,7 @@ from pagestrata.plans.runs import logged_run
 from pagestrata.queries.catalog import QUERIES, WRITING_QUERIES
 from pagestrata.schemas import ENTRY, ENVELOPE, TRACKED, ddl
 from pagestrata.scratch import scratch_space
-from pagestrata.session import build_session
+from pagestrata.session import build_session, map_in_parallel
 from pagestrata.sources.document_files import write_documents
 from pagestrata.sources.inputs import read_cached_crawl, read_crawl, read_stored_tables
 from pagestrata.sources.page_store import PageStore
@@ -125,6 +126,14 @@ def append(spark: SparkSession, args: Arguments) -> None:
         checked_append(logged, args.table, rows, strict=args.strict)
 
 
+def bucket(spark: SparkSession, args: Arguments) -> None:
+    """Build or compact the bucketed key tables, with which loads do not shuffle the stored layers."""
+    warehouse = Warehouse.open(spark, args.warehouse)
+    usual = warehouse.key_buckets() or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    warehouse.bucket_keys(usual if args.buckets is None else args.buckets)
+    map_in_parallel(spark, lambda entity: KeyTable(warehouse, entity).rebuild(), ENTITIES)
+
+
 def repair(spark: SparkSession, args: Arguments) -> None:
     """Write a repaired copy of stored tables as a new warehouse, and report the rules still broken."""
     report_violations(repair_warehouse(spark, read_stored_tables(spark, args.source), args.warehouse))
@@ -229,6 +238,7 @@ def build_parser() -> argparse.ArgumentParser:
     appending.add_argument("--table", required=True, choices=TRACKED)
     appending.add_argument("--rows", required=True, help="path of the Parquet rows")
     appending.add_argument("--strict", action="store_true", help="add nothing if any row is refused")
+    add(bucket).add_argument("--buckets", type=int, help="by default as before, or one per shuffle partition")
     add(restore)
     add(check)
     add(log).add_argument("--limit", type=int, default=20)

@@ -26,7 +26,7 @@ from pagestrata.operators.entries import entry_to_json, of_entities
 from pagestrata.operators.joins import lookup
 from pagestrata.operators.ordering import first_per_key, sortable
 from pagestrata.operators.routing import RAW_KEY, route_envelopes
-from pagestrata.operators.stored_keys import KEY, NOTHING_STORED, PER_KEY, StoredKeys
+from pagestrata.operators.stored_keys import KEY, KEY_TEXT, NOTHING_STORED, PER_KEY, StoredKeys, with_key_text
 from pagestrata.sqltext import aliased, choose, quote, sql, struct, with_columns
 
 
@@ -47,7 +47,7 @@ def first_envelopes(
                failed IS NOT NULL AS was_throttled
         FROM (SELECT {", ".join(keys)}, {aliased(aggregates)}
               FROM (SELECT *, IF(id IS NULL, NULL, {_envelope(entities)}) AS envelope FROM $envelopes)
-              GROUP BY {sortable(keys)})
+              GROUP BY {KEY_TEXT if KEY_TEXT in keys else sortable(keys)})
         """,
         envelopes=envelopes,
     )
@@ -72,6 +72,39 @@ def plan_load(
     return _decide(keys.where("alliance IS NOT NULL"))
 
 
+def plan_bucketed_load(
+    envelopes: DataFrame,
+    states: DataFrame,
+    buckets: int,
+    entities: Sequence[Entity],
+    linked: DataFrame | None = None,
+) -> DataFrame:
+    """:func:`plan_load` against the ``states`` of a key table, which stay in their ``buckets``.
+
+    The envelopes are reduced to a row per key first, so a hot key never reaches the join. Where the session
+    has as many shuffle partitions as there are buckets, that one shuffle serves the join as well.
+    """
+    firsts = first_envelopes if linked is None else partial(_firsts_with_parents, with_key_text(linked))
+    parts = {name: f"max({name})" for name in (*KEY, "alliance")}
+    keys = firsts(with_key_text(envelopes), entities, [KEY_TEXT], **parts).repartition(buckets, KEY_TEXT)
+    return _decide(keys.join(states.hint("merge"), KEY_TEXT, "left").drop(KEY_TEXT))
+
+
+def changed_keys(plan: DataFrame, entity: Entity) -> DataFrame:
+    """The keys to which a plan adds rows, as ``stored`` after it, and whether it puts the key in silver."""
+    state = {
+        "raw_id": "raw_id",
+        "country_id": f"IF({entity.is_child}, raw_country_id, NULL)",
+        "bronze_id": "IF(adds_bronze, loaded.id, stored.bronze_id)",
+        "bronze_country_id": (
+            f"IF(adds_bronze AND {entity.is_child}, loaded.country_id, stored.bronze_country_id)"
+        ),
+        "in_silver": "adds_silver OR stored.in_silver",
+    }
+    changed = of_entities(plan, [entity]).where("adds_raw OR adds_bronze OR adds_silver")
+    return changed.selectExpr(*KEY, f"{struct(state)} AS stored", "adds_silver AS key_in_silver")
+
+
 def plan_afresh(firsts: DataFrame) -> DataFrame:
     """The plan that adds all of :func:`first_envelopes`, as for an empty warehouse."""
     return _decide(firsts.selectExpr("*", f"{NOTHING_STORED} AS stored", "false AS key_in_silver"))

@@ -21,8 +21,12 @@ from pagestrata.sqltext import aliased, empty_frame, quote, sql, union_all
 KEY = ("link_key", "country_name", "id_alliance", "entity")
 # Aggregates over key rows: the state of the key's oldest raw row, and whether silver has the key.
 PER_KEY = {"stored": "min(stored)", "key_in_silver": "bool_or(is_silver)"}
-NOTHING_STORED = """CAST(NULL AS STRUCT<raw_id BIGINT, country_id BIGINT, bronze_id BIGINT,
-                                        bronze_country_id BIGINT, in_silver BOOLEAN>)"""
+_STATE = """STRUCT<raw_id BIGINT, country_id BIGINT, bronze_id BIGINT, bronze_country_id BIGINT,
+                   in_silver BOOLEAN>"""
+NOTHING_STORED = f"CAST(NULL AS {_STATE})"
+# A key table has the whole key in one column, since Spark ignores buckets in a join where nulls match.
+KEY_TEXT = "key_text"
+KEY_TABLE_SCHEMA = f"{KEY_TEXT} STRING, stored {_STATE}, key_in_silver BOOLEAN"
 # Stored keys are cut down to a batch once they exceed both of these sizes.
 NARROWING_MINIMUM_BYTES = 16 * 1024 * 1024
 NARROWING_BYTES_PER_ENVELOPE = 200
@@ -65,6 +69,18 @@ class StoredKeys(NamedTuple):
             return self
         queued_under = "raw_id" if "raw_id" in envelopes.columns else "bigint(NULL)"
         asked = materialize(envelopes.selectExpr("link_key", f"{queued_under} AS id").distinct())
+        return self._around(asked)
+
+    def touched_by(self, added: StoredKeys) -> DataFrame:
+        """The rows of :meth:`by_key` that may have changed by ``added``, which is among the stored rows."""
+        above_silver = _matching(self.bronze, id=added.silver.selectExpr("bronze_id AS id"))
+        raw_ids = union_all([added.bronze, added.silver, above_silver]).selectExpr("raw_id AS id")
+        touched = union_all([added.raw, added.silver, _matching(self.raw, id=raw_ids)])
+        links = materialize(touched.selectExpr("link_key", "bigint(NULL) AS id").distinct())
+        return lookup(self._around(links).by_key(), links, ["link_key"], "semi")
+
+    def _around(self, asked: DataFrame) -> StoredKeys:
+        """The raw rows with a ``link_key`` or ``id`` that is asked for, and all that bears on their keys."""
         raw = _matching(self.raw, link_key=asked, id=asked)
         raw_ids = raw.selectExpr("id AS raw_id")
         bronze = _matching(self.bronze, raw_id=raw_ids)
@@ -124,6 +140,27 @@ class StoredKeys(NamedTuple):
         )
 
 
+def with_key_text(rows: DataFrame) -> DataFrame:
+    """Add the key as one text that is never null and that no other key has. A hash leads, to sort fast."""
+    name = "coalesce(concat(octet_length(country_name), ':', country_name), '')"
+    parts = f"hex(hash({_KEY_LIST})), entity, coalesce(string(id_alliance), ''), {name}, link_key"
+    return rows.selectExpr("*", f"concat_ws(' ', {parts}) AS {KEY_TEXT}")
+
+
+def as_key_table(states: DataFrame) -> DataFrame:
+    """Rows like those of :meth:`StoredKeys.by_key` in the schema of a key table."""
+    return with_key_text(states).selectExpr(KEY_TEXT, *PER_KEY)
+
+
+def newest_states(versions: DataFrame) -> DataFrame:
+    """One row per key of a key table that was appended to. Appends never take a key out of silver."""
+    return sql(
+        f"""SELECT {KEY_TEXT}, max_by(stored, write_no) AS stored, bool_or(key_in_silver) AS key_in_silver
+            FROM $versions GROUP BY {KEY_TEXT}""",
+        versions=versions,
+    )
+
+
 def _matching(rows: DataFrame, **filters: DataFrame) -> DataFrame:
     """The rows that agree with any filter in the column that it is passed under."""
     matches = (lookup(rows, wanted, [column], "semi") for column, wanted in filters.items())

@@ -7,7 +7,8 @@ refer to each other, so no stop leaves a row without its parent.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
 from typing import NamedTuple
 
@@ -18,14 +19,15 @@ from pagestrata.operators import retry_queue
 from pagestrata.operators.alliances import with_alliance_id
 from pagestrata.operators.entries import of_entities
 from pagestrata.operators.integrity import without
-from pagestrata.operators.layers import layer_rows, plan_load
+from pagestrata.operators.layers import layer_rows, plan_bucketed_load, plan_load
 from pagestrata.operators.routing import THROTTLED, rejected_envelopes, route_envelopes
 from pagestrata.operators.stored_keys import StoredKeys
 from pagestrata.operators.stored_queue import replay_on
+from pagestrata.plans.key_tables import KeyTable, bucketed_keys
 from pagestrata.plans.linking import Batch, link_to_parents
 from pagestrata.plans.runs import Changes, Pending, Run
 from pagestrata.scratch import materialize_counted, materialize_measured
-from pagestrata.session import in_parallel
+from pagestrata.session import in_parallel, map_in_parallel
 from pagestrata.sqltext import empty_frame, quote
 
 
@@ -51,19 +53,21 @@ def load_envelopes(
 
     def load() -> DataFrame:
         batch = link_to_parents(run, routed.where("route != 'reject'"))
-        planned = _plan_batch(run, batch, entities)
         queued = entities if "retry" in stages else ()
         empty = [entity for entity in queued if not run.warehouse.is_written(entity.table("retry"))]
-        (plan, tables), replayed = in_parallel(
-            run.spark,
-            lambda: compute_plan(planned, entities, stages),
-            lambda: _replay_empty_queues(batch, empty),
-        )
+        with _plan_batch(run, batch, entities) as planned:
+            (plan, tables), replayed = in_parallel(
+                run.spark,
+                lambda: compute_plan(planned, entities, stages),
+                lambda: _replay_empty_queues(batch, empty),
+            )
         layers = [partial(prepare_layer, run, plan, table, "load") for table in tables]
         queues = [
             partial(_prepare_queue, run, batch, plan, entity, replayed.get(entity)) for entity in queued
         ]
         run.write_together([*layers, *queues])
+        if run.warehouse.key_buckets() and set(LAYERS) <= set(stages):
+            map_in_parallel(run.spark, lambda entity: KeyTable(run.warehouse, entity).record(plan), entities)
         return plan
 
     def set_aside_rejects() -> None:
@@ -100,13 +104,17 @@ def prepare_layer(run: Run, plan: DataFrame, table: str, origin: str) -> Pending
     return run.prepare_insert(table, layer_rows(plan, entity, layer, run.now, origin))
 
 
-def _plan_batch(run: Run, batch: Batch, entities: Sequence[Entity]) -> DataFrame:
+@contextmanager
+def _plan_batch(run: Run, batch: Batch, entities: Sequence[Entity]) -> Iterator[DataFrame]:
     """The batch's plan, for which its details are shuffled once however many countries it mentions."""
-    stored = stored_keys(run, batch, entities)
-    if not batch.shuffled:
-        return plan_load(batch.envelopes, stored, entities)
-    unlinked = with_alliance_id(batch.numbered, run.warehouse.read("alliances"))
-    return plan_load(unlinked, stored, entities, linked=batch.envelopes)
+    envelopes, linked = batch.envelopes, None
+    if batch.shuffled:
+        envelopes, linked = with_alliance_id(batch.numbered, run.warehouse.read("alliances")), batch.envelopes
+    if buckets := run.warehouse.key_buckets():
+        with bucketed_keys(run.warehouse, entities) as states:
+            yield plan_bucketed_load(envelopes, states, buckets, entities, linked)
+    else:
+        yield plan_load(envelopes, stored_keys(run, batch, entities), entities, linked)
 
 
 def _replay_empty_queues(batch: Batch, entities: Sequence[Entity]) -> dict[Entity, _Replayed]:

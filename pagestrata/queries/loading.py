@@ -122,6 +122,14 @@ def weapons_incremental_load(spark: SparkSession, sf_dir: str, output: str | Non
     return plan.selectExpr(*_merge_report(WEAPON, "full_name", "weapon_type", "caliber"))
 
 
+def bucketed_incremental_load(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Like :func:`persons_incremental_load`, but through a bucketed key table that later loads reuse."""
+    warehouse = copy_of_stored(spark, sf_dir, output, PERSON)
+    warehouse.bucket_keys(int(spark.conf.get("spark.sql.shuffle.partitions")))
+    plan = load_envelopes(Run(warehouse), read_table(spark, sf_dir, "envelopes"), [PERSON])
+    return _with_loaded_envelope(plan).selectExpr(*_merge_report(PERSON, "full_name"))
+
+
 def repair_then_load_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Repair the stored warehouse, then merge all envelopes into it; tell per key what was added.
 

@@ -123,3 +123,5 @@ FROM (SELECT *, unnest([1, 2, 3]) AS run_no FROM layer_sizes)
 """
 
 PARENT_RESOLVE = f"WITH {ROUTED}, {PARENTS} SELECT * FROM parents"
+
+BUCKETED_INCREMENTAL_LOAD = PERSONS_INCREMENTAL_LOAD

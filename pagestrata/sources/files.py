@@ -17,6 +17,10 @@ class FileSystem:
         """Where an existing path really is, with its scheme and past any mount points."""
         return self._fs.resolvePath(self._path(path)).toUri().toASCIIString()
 
+    def qualified(self, path: str) -> str:
+        """A path with its scheme and from the root, as a catalog needs it."""
+        return self._fs.makeQualified(self._path(path)).toString()
+
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
         return self._fs.exists(self._path(path))

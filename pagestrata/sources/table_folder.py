@@ -90,7 +90,7 @@ class TableFolder:
     def prepare(self, rows: DataFrame, mode: Mode, instead_of: Iterable[str] = ()) -> Write:
         """Write rows that readers will see only after :meth:`publish`, and then ``instead_of`` some files."""
         write = self._next(mode)._replace(instead_of=tuple(instead_of))
-        rows.write.save(write.path, **self._settings)
+        self._save(rows, write.path)
         for name in write.instead_of:
             self._files.touch(f"{write.path}/{_INSTEAD_OF}{name}")
         return write
@@ -116,6 +116,9 @@ class TableFolder:
         if self.data_paths():
             self.publish(self._next("clear"))
 
+    def _save(self, rows: DataFrame, path: str) -> None:
+        rows.write.save(path, **self._settings)
+
     def _load(self, paths: list[str]) -> DataFrame:
         if not paths:
             return empty_frame(self.spark, self.schema)

@@ -13,6 +13,7 @@ from pagestrata.metrics import Measured
 from pagestrata.operators.admission import judge, require_accepted
 from pagestrata.operators.ids import highest_id, highest_id_of
 from pagestrata.operators.integrity import references
+from pagestrata.operators.stored_keys import KEY_TABLE_SCHEMA, KEY_TEXT
 from pagestrata.schemas import (
     ALL_TABLES,
     LEGACY_COLUMNS,
@@ -22,6 +23,7 @@ from pagestrata.schemas import (
     required_columns,
 )
 from pagestrata.session import map_in_parallel
+from pagestrata.sources.bucketed import BucketedFolder, Bucketing
 from pagestrata.sources.files import FileSystem
 from pagestrata.sources.saved_json import Stage, saved_json
 from pagestrata.sources.table_folder import Mode, TableFolder, Write
@@ -33,6 +35,8 @@ QUEUE_ROWS_PER_FILE = 100_000
 _QUEUES = {entity.table("retry") for entity in ENTITIES}
 # Marker files: a build has begun, the warehouse may be used, its keys are enforced, and its highest id.
 _BUILDING, _READY, _ENFORCED, _HIGHEST_ID = "_BUILD_STARTED", "_READY", "_KEYS_ENFORCED", "_HIGHEST_ID_"
+# The marker file that tells into how many buckets the keys are dealt, if they are.
+_KEY_BUCKETS = "_KEY_BUCKETS_"
 
 
 class Warehouse:
@@ -90,11 +94,34 @@ class Warehouse:
         """What an entity's jobs saved as JSON, or what its last ``trial`` run did."""
         return saved_json(self.spark, f"{self.root}/{'trial' if trial else 'saved'}", stage, entity)
 
+    def bucket_keys(self, buckets: int) -> None:
+        """From now on, loads keep and use key tables of this many buckets (see :mod:`..plans.key_tables`)."""
+        if buckets < 1:
+            raise ValueError("there must be at least one bucket")
+        before, marker = self.key_buckets(), f"{self.root}/{_KEY_BUCKETS}"
+        if before is None:
+            self._files.touch(f"{marker}{buckets}")
+        elif before != buckets:
+            self._files.move(f"{marker}{before}", f"{marker}{buckets}")
+
+    def key_buckets(self) -> int | None:
+        """The number of buckets of the key tables; None if the warehouse keeps none."""
+        markers = (name for name in self._files.names_in(self.root) if name.startswith(_KEY_BUCKETS))
+        return next((int(name.removeprefix(_KEY_BUCKETS)) for name in markers), None)
+
+    def key_folder(self, entity: Entity) -> BucketedFolder:
+        """Where an entity's key table is. Each number of buckets has a folder of its own."""
+        layout = Bucketing(KEY_TABLE_SCHEMA, KEY_TEXT, self.key_buckets())
+        return BucketedFolder(self.spark, f"{self.root}/keys/{layout.buckets}/{entity.plural}", layout)
+
     def obsolete_paths(self) -> list[str]:
         """The files and folders that no table uses any more."""
         saved = [self.saved(stage, entity) for stage in get_args(Stage) for entity in ENTITIES]
         saved += [self.saved("envelopes", entity, trial=True) for entity in ENTITIES]
-        return [path for table in (*map(self.folder, ALL_TABLES), *saved) for path in table.obsolete_paths()]
+        buckets, key_root = self.key_buckets(), f"{self.root}/keys"
+        tables = [*map(self.folder, ALL_TABLES), *saved, *map(self.key_folder, ENTITIES if buckets else ())]
+        former = [f"{key_root}/{name}" for name in self._files.names_in(key_root) if name != str(buckets)]
+        return [path for table in tables for path in table.obsolete_paths()] + former
 
     def read(self, name: str) -> DataFrame:
         """A table as it is now; later writes do not show in the result."""
