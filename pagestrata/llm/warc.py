@@ -12,13 +12,15 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from pagestrata.operators.joins import lookup
-from pagestrata.scratch import materialize
+from pagestrata.scratch import materialize, materialize_measured
 from pagestrata.sources.files import FileSystem
+from pagestrata.sources.folders import list_files, locate
 from pagestrata.sqltext import quote, sql
 
 MIN_REVISIT_BYTES = 100
@@ -31,6 +33,7 @@ _LINE_END = quote("\r\n")
 _BLANK_LINE = quote("\r\n\r\n")
 _GZIP_MAGIC = b"\x1f\x8b"
 _BATCH_BYTES = 8 << 20
+_FILE_BYTES_PER_TASK = 64 << 20
 
 
 @dataclass(frozen=True)
@@ -128,27 +131,40 @@ class Archive:
 
 
 def read_warc_files(spark: SparkSession, path: str) -> DataFrame:
-    """The ``head`` and ``payload`` of each record in plain or gzipped WARC files, a task per file."""
+    """The ``head`` and ``payload`` of each record in a plain or gzipped WARC file, or all under a folder.
+
+    Files are read side by side and as streams, so a task holds a few records at a time, however large a file
+    is. An empty file or folder gives no rows.
+    """
+    files, _ = locate(spark, path)
+
+    def records_in(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[bytes, bytes]]:
+        for name in (name for batch in batches for name in batch["path"].to_pylist()):
+            with files.open_input_stream(name, compression=None) as file:
+                yield from split_records(file)
 
     def split_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         records, size = [], 0
-        for content in (content for batch in batches for content in batch["content"]):
-            for head, payload in split_records(content.as_py()):
-                records.append({"head": head, "payload": payload})
-                size += len(head) + len(payload)
-                if size >= _BATCH_BYTES:
-                    yield pa.RecordBatch.from_pylist(records)
-                    records, size = [], 0
+        for head, payload in records_in(batches):
+            records.append({"head": head, "payload": payload})
+            size += len(head) + len(payload)
+            if size >= _BATCH_BYTES:
+                yield pa.RecordBatch.from_pylist(records)
+                records, size = [], 0
         if records:
             yield pa.RecordBatch.from_pylist(records)
 
-    files = spark.read.format("binaryFile").load(path)
-    return files.select("content").mapInArrow(split_files, "head BINARY, payload BINARY")
+    listed, found = materialize_measured(list_files(spark, path), files="count(*)", size="sum(size)")
+    tasks = max(spark.sparkContext.defaultParallelism, (found["size"] or 0) // _FILE_BYTES_PER_TASK)
+    paths = listed.select("path").repartition(min(tasks, found["files"]) or 1)
+    return paths.mapInArrow(split_files, "head BINARY, payload BINARY")
 
 
-def split_records(content: bytes) -> Iterator[tuple[bytes, bytes]]:
+def split_records(file: BinaryIO) -> Iterator[tuple[bytes, bytes]]:
     """The heads and payloads in one WARC file. A malformed or cut-off record raises ``ValueError``."""
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(_GZIP_MAGIC) else io.BytesIO(content)
+    stream = io.BufferedReader(file, 1 << 20)
+    if stream.peek().startswith(_GZIP_MAGIC):
+        stream = gzip.open(stream)
     while header := stream.readline():
         while not header.endswith(b"\r\n\r\n") and (line := stream.readline()):
             header += line

@@ -2,6 +2,8 @@
 
 import gzip
 import hashlib
+import io
+import random
 from datetime import UTC, datetime
 
 import pyarrow as pa
@@ -86,7 +88,30 @@ def test_foreign_records_keep_their_bytes_and_share_stored_payloads(spark, tmp_p
     assert records_of(archive) == [record, record]
     assert pq.read_table(f"{archive.path}/payloads").num_rows == 1
     with pytest.raises(ValueError, match="cut off"):
-        list(split_records(record[:-1]))
+        list(split_records(io.BytesIO(record[:-1])))
+
+
+def resource(payload):
+    return b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(payload), payload)
+
+
+@pytest.mark.parametrize("pack", [bytes, gzip.compress])
+def test_a_record_is_given_before_the_rest_of_its_file_is_read(pack):
+    payload = random.Random(1).randbytes(100_000)
+    file = io.BytesIO(pack(resource(payload)) * 200)
+    records = split_records(file)
+    assert next(records)[1] == payload and file.tell() < 20 * len(payload)
+    assert sum(later == payload for _, later in records) == 199
+
+
+def test_nested_folders_of_plain_gzipped_and_empty_files_are_read(spark, tmp_path):
+    (tmp_path / "a b").mkdir()
+    assert read_warc_files(spark, str(tmp_path)).isEmpty()
+    (tmp_path / "empty.warc").touch()
+    (tmp_path / "plain.warc").write_bytes(resource(b"1") + resource(resource(b"nested")))
+    (tmp_path / "a b/members.gz").write_bytes(gzip.compress(resource(b"2")) + gzip.compress(resource(b"")))
+    found = sorted(bytes(row.payload) for row in read_warc_files(spark, str(tmp_path)).collect())
+    assert found == [b"", b"1", b"2", resource(b"nested")]
 
 
 def test_a_changed_payload_is_noticed_when_it_is_read_or_added_again(spark, archive, tmp_path):
