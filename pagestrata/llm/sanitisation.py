@@ -27,7 +27,7 @@ from pagestrata.llm.words import BETWEEN_WORDS, WORD
 from pagestrata.operators.joins import lookup
 from pagestrata.operators.partitions import spread
 from pagestrata.scratch import materialize
-from pagestrata.sqltext import let, sql, struct, with_columns
+from pagestrata.sqltext import let, sql, struct, union_all, with_columns
 
 GENERALISED, REMOVED = "generalised", "removed"
 _PREFIX_LENGTHS = (4, 3, 2)
@@ -106,36 +106,57 @@ def _cohorts(exposed: DataFrame, corpus_size: int) -> DataFrame:
     """For each ``row``, every ``cohort`` of its entities, with their ``mentions`` and ``information``.
 
     Entities that are in just the same rows score alike and form one cohort. So a list of thousands of
-    addresses meets each of its terms once, not once per address.
+    addresses meets each of its terms once, not once per address. ``busiest`` is the one of a cohort's rows
+    that has the most identifiers.
     """
     distinct = "array_distinct(transform(identifiers, span -> concat(span.kind, ':', span.value)))"
-    mentions = exposed.selectExpr("row", f"explode({distinct}) AS entity")
+    mentions = exposed.selectExpr("row", "size(identifiers) AS crowd", f"{distinct} AS entities").selectExpr(
+        "row", "crowd", "explode(entities) AS entity"
+    )
     entities = sql(
         f"""SELECT entity, bit_xor(xxhash64(row)) AS cohort, count(*) AS mentions,
-                   ln({corpus_size} / count(*)) AS information
+                   ln({corpus_size} / count(*)) AS information, max(struct(crowd, row)).row AS busiest
             FROM $mentions GROUP BY entity""",
         mentions=mentions,
     )
-    return lookup(mentions, entities, ["entity"], "inner").drop("entity").distinct()
+    return lookup(mentions.drop("crowd"), entities, ["entity"], "inner").drop("entity").distinct()
 
 
 def _risky_terms(exposed: DataFrame, terms: DataFrame, corpus_size: int, policy: Policy) -> DataFrame:
-    """Each ``row``'s risky terms, with the ``information`` in the entity that they disclose."""
-    # A pair is not counted if it would be safe even with the rarer of the two always beside the other.
-    may_disclose = _discloses("least(mentions, documents)", policy)
-    candidates = sql(
-        f"""SELECT row, cohort, term, information, documents
-            FROM $held JOIN $cohorts USING (row) WHERE {may_disclose}""",
+    """Each ``row``'s risky terms, with the ``information`` in the entity that they disclose.
+
+    The two frequencies alone settle most pairs, for all of a row's equally frequent entities at once: a term
+    is safe if it would be with the rarer always beside the other, and risky if this one meeting is enough.
+    """
+    cohorts = materialize(_cohorts(exposed, corpus_size))
+    suspects = sql(
+        f"""SELECT row, term, mentions, information, documents, {_discloses("1", policy)} AS is_certain
+            FROM $held JOIN (SELECT DISTINCT row, mentions, information FROM $cohorts) USING (row)
+            WHERE {_discloses("least(mentions, documents)", policy)}""",
         held=lookup(_distinct_terms(exposed, "row"), terms, ["term"], "inner"),
-        cohorts=materialize(_cohorts(exposed, corpus_size)),
+        cohorts=cohorts,
     )
-    candidates = materialize(candidates)
+    suspects = materialize(suspects)
+    meetings = materialize(_meetings(suspects.where("NOT is_certain"), cohorts))
     risky = sql(
-        f"""SELECT cohort, term FROM $candidates
+        f"""SELECT cohort, term FROM $meetings
             GROUP BY cohort, term, information, documents HAVING {_discloses("count(*)", policy)}""",
-        candidates=candidates,
+        meetings=meetings,
     )
-    return lookup(candidates, risky, ["cohort", "term"], "semi").select("row", "term", "information")
+    found = (suspects.where("is_certain"), lookup(meetings, risky, ["cohort", "term"], "semi"))
+    return union_all(rows.select("row", "term", "information") for rows in found)
+
+
+def _meetings(suspects: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Every ``row`` that a suspect ``term`` shares with a ``cohort``, if they may share two or more.
+
+    Such a pair also meets outside the cohort's busiest row, and is only looked up there. So a directory of
+    people who each have a page of their own does not pair all its addresses with all its names.
+    """
+    met = suspects.join(cohorts.where("row != busiest").drop("information"), ["row", "mentions"])
+    pair = ("cohort", "term", "information", "documents")
+    again = lookup(met.selectExpr("busiest AS row", *pair).distinct(), suspects, ["row", "term"], "semi")
+    return met.select("row", *pair).union(again)
 
 
 def _discloses(together: str, policy: Policy) -> str:

@@ -6,6 +6,7 @@ import time
 
 import pytest
 
+from pagestrata.llm import sanitisation
 from pagestrata.llm.identifiers import IDENTIFIERS, identifier_spans, named_entities
 from pagestrata.llm.sanitisation import Policy, find_personal_data, sanitise
 from tests.llm import models
@@ -129,6 +130,20 @@ def test_a_text_with_very_many_risky_terms_takes_near_linear_time(documents):
     assert time.monotonic() - start < 180
 
 
+def test_a_directory_does_not_pair_all_its_addresses_with_all_its_names(documents, monkeypatch):
+    meetings, original = [], sanitisation._meetings
+
+    def counted(*frames):
+        meetings.append(original(*frames).count())
+        return original(*frames)
+
+    monkeypatch.setattr(sanitisation, "_meetings", counted)
+    pages = [f"k{n} to u{n}@b.example" for n in range(3_000)]
+    masked = ["[REMOVED] to [EMAIL]"] * len(pages)
+    assert among_others(documents, [" ".join(pages), *pages]) == [" ".join(masked), *masked]
+    assert meetings == [4 * len(pages)]
+
+
 def test_the_risky_terms_are_those_found_by_scoring_every_pair(documents, prose):
     bodies = [[f"w{int(prose.paretovariate(0.6))}" for _ in range(90)] for _ in range(300)]
     entities = [{f"u{int(prose.paretovariate(0.4))}@b.example" for _ in range(n % 4)} for n in range(300)]
