@@ -31,7 +31,6 @@ from pagestrata.sqltext import empty_frame, sql, with_columns
 
 THRESHOLD = 0.3
 
-_STEM_LENGTHS = range(3, 9)
 # A term is one feature for each of these numbers of mentions that it reaches.
 _MENTIONS = np.array([1, 2, 4])
 # Sampled texts of one class are copies if the Jaccard similarity of their five-word shingles is this high.
@@ -47,7 +46,8 @@ class Training:
     """The voters, and the bounds on what is fitted.
 
     Lexicons are mined from at most ``sample_size`` labelled documents and the classifier is fitted on at
-    most as many weakly labelled ones, half of each class. Every term of such a sample is considered.
+    most as many weakly labelled ones, half of each class. Every word of such a sample is considered, and
+    its beginnings of ``stem_lengths`` letters. :mod:`.toxicity_tuning` compares settings on your own labels.
     """
 
     voters: Sequence[Voter] = SEED_VOTERS
@@ -55,6 +55,7 @@ class Training:
     sample_size: int = 16_000
     lasso: float = 0.5
     ridge: float = 0.3
+    stem_lengths: Sequence[int] = range(3, 9)
 
 
 @dataclass(frozen=True)
@@ -94,6 +95,25 @@ class ToxicityModel:
         return without_ids(documents, materialize(toxic))
 
 
+@dataclass(frozen=True)
+class WeakExamples:
+    """A weakly labelled sample. ``columns`` lists, for each feature of the ``terms``, the rows that have it."""
+
+    terms: Sequence[str]
+    columns: Sequence[np.ndarray]
+    targets: np.ndarray
+    importance: np.ndarray
+    voters: Sequence[Voter]
+    label_model: LabelModel
+
+    def fit(self, lasso: float, ridge: float) -> ToxicityModel:
+        """The classifier under these penalties. The lasso chooses among all the terms."""
+        weights, bias = fit_sparse_logistic(self.columns, self.targets, self.importance, lasso, ridge)
+        by_term = zip(self.terms, weights.reshape(-1, len(_MENTIONS)).tolist(), strict=True)
+        chosen = {term: levels for term, levels in by_term if any(levels)}
+        return ToxicityModel(chosen, bias, self.voters, self.label_model)
+
+
 def train_toxicity_model(
     documents: DataFrame, labels: DataFrame | None = None, training: Training = Training()
 ) -> ToxicityModel:
@@ -102,17 +122,27 @@ def train_toxicity_model(
     Null labels are unknown, and a document with both labels is toxic. Rows without an id are counted by
     the label model but never sampled. Further columns are ignored.
     """
+    return label_weakly(documents, labels, training).fit(training.lasso, training.ridge)
+
+
+def known_targets(labels: DataFrame) -> DataFrame:
+    """One ``target`` for each ``doc_id`` that has a label."""
+    return sql(
+        """SELECT doc_id, max(CAST(toxic AS DOUBLE)) AS target FROM $labels
+           WHERE toxic IS NOT NULL GROUP BY doc_id""",
+        labels=labels.select("doc_id", "toxic"),
+    )
+
+
+def label_weakly(documents: DataFrame, labels: DataFrame | None, training: Training) -> WeakExamples:
+    """All of :func:`train_toxicity_model` that reads the corpus. It does not depend on the penalties."""
     if len(training.voters) + training.mined_voters > MAX_VOTERS:
         raise ValueError(f"there may be at most {MAX_VOTERS} voters, mined ones included")
     spark = documents.sparkSession
     if labels is None:
         labels = empty_frame(spark, "doc_id BIGINT, toxic INT")
-    known = sql(
-        """SELECT doc_id, max(CAST(toxic AS DOUBLE)) AS target FROM $labels
-           WHERE toxic IS NOT NULL GROUP BY doc_id""",
-        labels=lookup(labels.select("doc_id", "toxic"), documents.select("doc_id"), ["doc_id"], "semi"),
-    )
-    known = materialize(known)
+    present = lookup(labels.select("doc_id", "toxic"), documents.select("doc_id"), ["doc_id"], "semi")
+    known = materialize(known_targets(present))
     voters = [*training.voters, *_mine_voters(_Sample.of(documents, known, training.sample_size), training)]
 
     votes = materialize(lookup(_votes(documents, voters), known, ["doc_id"]))
@@ -128,8 +158,8 @@ def train_toxicity_model(
     weakly_labelled = with_columns(
         votes.join(F.broadcast(posteriors), "votes"), target="coalesce(target, posterior)"
     )
-    weights, bias = _fit_classifier(_Sample.of(documents, weakly_labelled, training.sample_size), training)
-    return ToxicityModel(weights, bias, voters, label_model)
+    sample = _Sample.of(documents, weakly_labelled, training.sample_size)
+    return WeakExamples(*_design(sample, training), voters, label_model)
 
 
 @dataclass(frozen=True)
@@ -161,20 +191,20 @@ class _Sample:
         )
         return cls(rows, min(max(found["rate"] or 0.0, 1e-6), 1 - 1e-6))
 
-    def terms(self) -> DataFrame:
+    def terms(self, stem_lengths: Sequence[int]) -> DataFrame:
         """Each row once for every distinct word and stem in it."""
         split = f"split(regexp_replace(text, {UNSPACED_LETTER}, ' $0 '), {BETWEEN_WORDS})"
         words = f"array_remove(array_distinct(transform({split}, word -> lower(word))), '')"
-        stems = ", ".join(
-            f"transform(filter(words, word -> length(word) >= {n}), word -> concat(left(word, {n}), '*'))"
-            for n in _STEM_LENGTHS
+        stems = "".join(
+            f", transform(filter(words, word -> length(word) >= {n}), word -> concat(left(word, {n}), '*'))"
+            for n in stem_lengths
         )
         with_words = spread(self.rows).selectExpr("doc_id", "target", "importance", f"{words} AS words")
         return with_words.selectExpr(
-            "* EXCEPT (words)", f"explode(array_distinct(concat(words, {stems}))) AS term"
+            "* EXCEPT (words)", f"explode(array_distinct(concat(words{stems}))) AS term"
         )
 
-    def telling_terms(self, min_precision: float) -> DataFrame:
+    def telling_terms(self, stem_lengths: Sequence[int], min_precision: float) -> DataFrame:
         """The terms whose documents are toxic more often than others, with the log-likelihood ratio."""
         rate = f"{self.base_rate:e}"
         return sql(
@@ -184,7 +214,7 @@ class _Sample:
                              round(sum(importance * target) / sum(importance), 6) AS share
                       FROM $terms GROUP BY term HAVING count(*) > 1)
                 WHERE share > {rate} AND share >= {min_precision}""",
-            terms=self.terms(),
+            terms=self.terms(stem_lengths),
         )
 
 
@@ -224,11 +254,11 @@ def _mine_voters(sample: _Sample, training: Training) -> list[Voter]:
 
     Each such document names only its strongest term, which leaves out words that are precise by chance.
     """
-    cues = materialize(sample.telling_terms(_MIN_CUE_PRECISION))
+    cues = materialize(sample.telling_terms(training.stem_lengths, _MIN_CUE_PRECISION))
     named = sql(
         """SELECT cue.term FROM (SELECT max(struct(evidence, term)) AS cue FROM $found GROUP BY doc_id)
            GROUP BY cue HAVING count(*) > 1 ORDER BY cue DESC""",
-        found=lookup(sample.terms().where("target = 1"), cues, ["term"], "inner"),
+        found=lookup(sample.terms(training.stem_lengths).where("target = 1"), cues, ["term"], "inner"),
     )
     terms, voters = [row.term for row in named.collect()], training.mined_voters
     return [Voter(f"mined_{n + 1}", tuple(terms[n::voters])) for n in range(min(voters, len(terms)))]
@@ -244,9 +274,9 @@ def _votes(documents: DataFrame, voters: Sequence[Voter]) -> DataFrame:
     return texts_of(documents).mapInArrow(vote, "doc_id BIGINT, votes BIGINT")
 
 
-def _fit_classifier(sample: _Sample, training: Training) -> tuple[dict[str, list[float]], float]:
-    """The lasso chooses among all telling terms of the sample. Only where they occur in it is collected."""
-    telling = sample.telling_terms(_MIN_TERM_PRECISION).toArrow()
+def _design(sample: _Sample, training: Training) -> tuple[list[str], list[np.ndarray], np.ndarray, np.ndarray]:
+    """The first fields of :class:`WeakExamples`. Only where the telling terms occur is collected."""
+    telling = sample.telling_terms(training.stem_lengths, _MIN_TERM_PRECISION).toArrow()
     terms = telling.sort_by([("evidence", "descending"), ("term", "ascending")])["term"].to_pylist()
     matcher = TermMatcher(terms)
 
@@ -263,8 +293,4 @@ def _fit_classifier(sample: _Sample, training: Training) -> tuple[dict[str, list
     feature, row = found.flatten().to_numpy(), owners(found.value_lengths().to_numpy())
     sizes = np.bincount(feature, minlength=len(terms) * len(_MENTIONS))
     columns = np.split(row[np.argsort(feature, kind="stable")], np.cumsum(sizes))[:-1]
-    weights, bias = fit_sparse_logistic(
-        columns, matrix["target"].to_numpy(), matrix["importance"].to_numpy(), training.lasso, training.ridge
-    )
-    by_term = zip(terms, weights.reshape(-1, len(_MENTIONS)).tolist(), strict=True)
-    return {term: levels for term, levels in by_term if any(levels)}, bias
+    return terms, columns, matrix["target"].to_numpy(), matrix["importance"].to_numpy()

@@ -10,6 +10,7 @@ import pytest
 from pagestrata.llm import toxicity
 from pagestrata.llm.label_model import fit_label_model
 from pagestrata.llm.toxicity import THRESHOLD, Training, train_toxicity_model
+from pagestrata.llm.toxicity_tuning import validation_losses
 from pagestrata.llm.voters import SEED_VOTERS, Panel, Voter
 
 
@@ -116,3 +117,13 @@ def test_only_verified_copies_leave_the_sample(spark, documents, prose):
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, ""), (3, "plain words")]])
 def test_a_corpus_with_nothing_to_learn_from_is_left_alone(documents, rows):
     assert train_toxicity_model(documents(rows)).drop_toxic(documents(rows)).count() == len(rows)
+
+
+def test_cross_validation_prefers_stems_where_every_insult_has_a_new_ending(spark, documents, prose):
+    rows = [(n, f"{prose.text(20)} {f'zhurk{n}' * (n % 4 == 0)}") for n in range(240)] + [(240, None)]
+    known = [(n, int(n % 4 == 0)) for n in range(240)] + [(240, 0), (1, None), (None, 1), (999, 1)]
+    labels = spark.createDataFrame(known, "doc_id BIGINT, toxic INT")
+    candidates = [Training(), Training(lasso=1e3), Training(stem_lengths=())]
+    with_stems, blind, whole_words = validation_losses(documents(rows), labels, candidates, folds=2)
+    entropy = -(0.25 * math.log(0.25) + 0.75 * math.log(0.75))
+    assert with_stems < 0.1 and min(blind, whole_words) > 0.95 * entropy
