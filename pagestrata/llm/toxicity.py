@@ -54,7 +54,7 @@ class Training:
     mined_voters: int = 10
     sample_size: int = 16_000
     lasso: float = 0.5
-    ridge: float = 0.3
+    ridge: float = 3.0
     stem_lengths: Sequence[int] = range(3, 9)
 
 
@@ -97,7 +97,7 @@ class ToxicityModel:
 
 @dataclass(frozen=True)
 class WeakExamples:
-    """A weakly labelled sample. ``columns`` lists, for each feature of the ``terms``, the rows that have it."""
+    """A weakly labelled sample. ``columns`` lists the rows that have each feature of the ``terms``."""
 
     terms: Sequence[str]
     columns: Sequence[np.ndarray]
@@ -274,7 +274,9 @@ def _votes(documents: DataFrame, voters: Sequence[Voter]) -> DataFrame:
     return texts_of(documents).mapInArrow(vote, "doc_id BIGINT, votes BIGINT")
 
 
-def _design(sample: _Sample, training: Training) -> tuple[list[str], list[np.ndarray], np.ndarray, np.ndarray]:
+def _design(
+    sample: _Sample, training: Training
+) -> tuple[list[str], list[np.ndarray], np.ndarray, np.ndarray]:
     """The first fields of :class:`WeakExamples`. Only where the telling terms occur is collected."""
     telling = sample.telling_terms(training.stem_lengths, _MIN_TERM_PRECISION).toArrow()
     terms = telling.sort_by([("evidence", "descending"), ("term", "ascending")])["term"].to_pylist()

@@ -92,7 +92,8 @@ def test_foreign_records_keep_their_bytes_and_share_stored_payloads(spark, tmp_p
 
 
 def resource(payload):
-    return b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: %d\r\n\r\n%b\r\n\r\n" % (len(payload), payload)
+    head = b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: %d" % len(payload)
+    return b"\r\n\r\n".join([head, payload, b""])
 
 
 @pytest.mark.parametrize("pack", [bytes, gzip.compress])
