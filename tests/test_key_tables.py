@@ -38,7 +38,7 @@ def modes(warehouse):
 def test_different_keys_never_share_a_text(spark):
     texts = ["", " ", "1", "1:a", "a", "a ", " a"]
     keys = [(link, name, n, "person") for link in texts for name in [None, *texts] for n in (None, 1)]
-    rows = spark.createDataFrame(keys, "link_key STRING, country_name STRING, id_alliance LONG, entity STRING")
+    rows = spark.createDataFrame(keys, ["link_key", "country_name", "id_alliance", "entity"])
     assert len({row.key_text.partition(" ")[2] for row in with_key_text(rows).collect()}) == len(keys)
 
 

@@ -1,12 +1,13 @@
 """What each query must have written, given its input tables and the rows that it returned."""
 
 import json
+from collections import Counter
 
 import pyarrow.parquet as pq
 
 from pagestrata.sources.warehouse import Warehouse
 from tests.expectations import assert_same_rows
-from tests.model.basics import PLURALS, json_object
+from tests.model.basics import LINKS, PLURALS, clean, json_object, newest_by, oldest_by, own_link, slug_of
 
 PERSON_TABLES = ("raw_persons", "bronze_persons", "silver_persons", "retry_persons")
 
@@ -104,6 +105,55 @@ def _drains(table):
     return check
 
 
+def _assert_sound(output):
+    """No layer repeats an id or a key, no reference dangles, and lineage stays within one key."""
+    alliances = {None, *(row["id_alliance"] for row in output.table("alliances"))}
+    countries = {None, *_of(output.table("raw_countries"), None)}
+    for entity, plural in PLURALS.items():
+        keys_above = {}
+        for layer in ("raw", "bronze", "silver"):
+            rows = output.table(f"{layer}_{plural}")
+            keys = {r["id"]: (r["id_alliance"], r["country_name"], r[LINKS[entity]] or "") for r in rows}
+            assert len(set(keys.values())) == len(rows)
+            for row in rows:
+                assert row["id_alliance"] in alliances and row.get("country_id") in countries
+                assert all(above[row[column]] == keys[row["id"]] for column, above in keys_above.items())
+            keys_above[f"{layer}_id"] = keys
+        assert {row["raw_id"] for row in output.table(f"retry_{plural}")} <= keys_above["raw_id"].keys()
+
+
+def _loads(*entities, layers=("raw", "bronze", "silver")):
+    """Each of the layers has the first envelope per key that it accepts, and the others have none."""
+
+    def key(envelope):
+        return clean(envelope["section"]), envelope["country_name"], own_link(envelope) or ""
+
+    def check(output, data, rows):
+        _assert_sound(output)
+        for entity in entities:
+            own = [row for row in data["envelopes"] if row["entity"] == entity]
+            loaded = [row for row in own if row["details"] is not None]
+            accepted = [row for row in own if row["details"] is not None or "429" in (row["error"] or "")]
+            for layer, offered in (("raw", accepted), ("bronze", loaded), ("silver", loaded)):
+                found = [row for row in output.table(f"{layer}_{PLURALS[entity]}") if row["origin"] == "load"]
+                assert_same_rows(found, oldest_by(offered, key).values() if layer in layers else [], ["seq"])
+
+    return check
+
+
+def _runs_job(entity):
+    """Silver holds the returned rows, and the run log counts at least the rows that are stored."""
+
+    def check(output, data, rows):
+        _assert_sound(output)
+        output.assert_holds(f"silver_{PLURALS[entity]}", rows)
+        log = output.table("run_log")
+        assert {row["status"] for row in log} == {"completed"}
+        assert sum(row["inserted_rows"] for row in log) >= 3 * len(rows)
+
+    return check
+
+
 def _reports_unreadable(stage):
     def check(output, data, rows):
         files = [file for file in data["saved_files"] if file["stage"] == stage]
@@ -127,6 +177,14 @@ cascade_delete_persons = _removes(*PERSON_TABLES)
 countries_incremental_load, persons_incremental_load, weapons_incremental_load = map(
     _merges, PLURALS.values()
 )
+bucketed_incremental_load = persons_incremental_load
+countries_load, persons_load, weapons_load = map(_loads, PLURALS)
+bronze_country_rows, bronze_person_rows, bronze_weapon_rows = (
+    _loads(entity, layers=("raw", "bronze")) for entity in PLURALS
+)
+raw_layer_rows = retry_queue_build = _loads(*PLURALS, layers=("raw",))
+load_change_counts = interrupted_load_resume = _loads(*PLURALS)
+countries_job, persons_job, weapons_job = map(_runs_job, PLURALS)
 retry_drain_job, weapons_retry_drain_job = _drains("retry_persons"), _drains("retry_weapons")
 saved_listing_scan, saved_envelope_scan = _reports_unreadable("listing"), _reports_unreadable("details")
 
@@ -179,6 +237,74 @@ def page_lookup(output, data, rows):
     assert sorted(row["url"] for row in output.file_rows("to_fetch")) == sorted(missing)
 
 
+def fetch_worklist(output, data, rows):
+    assert_same_rows(output.file_rows("worklist"), rows, list(rows[0]))
+
+
+def page_store_refresh(output, data, rows):
+    pages = output.file_rows("page_store/site_pages.parquet")
+    assert len({page["page_id"] for page in pages}) == len(pages)
+    newest = newest_by(sorted(pages, key=lambda page: page["page_id"]), lambda page: page["url"])
+    assert_same_rows(newest.values(), rows, ["url", "html"])
+
+
+def country_cache_fill_job(output, data, rows):
+    pages = {page["page_id"]: page for page in output.file_rows("page_store/site_pages.parquet")}
+    kept = [pages.pop(page["page_id"]) for page in data["site_pages"]]
+    assert_same_rows(kept, data["site_pages"], ["page_id", "kind", "url", "html"])
+    fetched = {row["slug"] for row in rows if row["state"] == "fetched"}
+    assert {slug_of(page["url"]) for page in pages.values()} == fetched
+    (logged,), states = output.table("cache_log"), Counter(row["state"] for row in rows)
+    assert logged["total"] == len(rows)
+    assert (logged["cached"], logged["fetched"]) == (states["cached"], states["fetched"])
+
+
+def page_folder_scan(output, data, rows):
+    countries = [page for page in data["site_pages"] if page["kind"] == "country"]
+    newest = newest_by(countries, lambda page: slug_of(page["url"]))
+    files = [file for file in output.folder.rglob("*.html") if file.parent.name != "_slugs"]
+    assert sorted(file.read_bytes() for file in files) == sorted(p["html"].encode() for p in newest.values())
+    for file in (file for file in files if not file.name.startswith("~")):
+        assert file.read_bytes() == newest[file.stem]["html"].encode()
+
+
+partitioned_page_lookup, nested_page_folder_scan = page_lookup, page_folder_scan
+page_store_forced_refresh = page_store_merge = page_store_refresh
+
+
+def alliance_extend(output, data, rows):
+    output.assert_holds("alliances", rows)
+    assert all(row in output.table("alliances") for row in data["alliances"])
+
+
+def parent_stubs(output, data, rows):
+    stubs = [{"country_name": row["stub_name"], "link": row["stub_link"]} for row in rows if row["created"]]
+    assert_same_rows(output.table("raw_countries"), data["raw_countries"] + stubs, ["country_name", "link"])
+
+
+def retry_queue_remove(output, data, rows):
+    _removes("retry_persons")(output, data, [row for row in rows if row["removed_by"]])
+
+
+def retry_queue_upsert(output, data, rows):
+    output.assert_holds("retry_persons", rows)
+    stayed = [row for row in output.table("retry_persons") if row["first_seq"] is None]
+    assert_same_rows(stayed, data["retry_persons"], ["id", "created_at", "retry_count"])
+
+
+def coverage_log_rebuild(output, data, rows):
+    output.assert_holds("cache_log", [row | {"id": row["log_id"]} for row in rows])
+
+
+def warehouse_create(output, data, rows):
+    for table in ("alliances", "raw_countries", *PERSON_TABLES):
+        output.assert_holds(table, data[table])
+
+
+def warehouse_reset(output, data, rows):
+    assert [row["table_name"] for row in rows if output.table(row["table_name"])] == ["run_log"]
+
+
 def child_listing(output, data, rows):
     saved = [
         json.loads(line) for file in output.folder.rglob("*.json") for line in file.read_bytes().splitlines()
