@@ -6,7 +6,8 @@ weighted Jaccard similarity reaches the threshold, and a class is a connected co
 No pairs are ever listed. A bucket's most typical document is its *hub*, and documents are compared in
 bounded *tiles* around hubs, which skip pairs that are connected already and return a spanning forest.
 The first pass takes each document to its best hub, which connects most of a group in linear time. The
-second covers every remaining candidate pair of the buckets that are still divided.
+second covers every remaining candidate pair of the buckets that are still divided. Where a hub still has a
+crowd of unconnected members, such as the pages of one template, an exact prefix filter breaks it up first.
 """
 
 from __future__ import annotations
@@ -46,6 +47,7 @@ _SKETCHES = pa.schema(
 _ROUNDING = 1e-6
 # What a document counts for in a tile besides its shingles, which bounds the documents per tile.
 _ROW_SIZE = 200
+_MEMBER = ("doc_id", "size", "mean_idf")
 
 
 @dataclass(frozen=True)
@@ -53,7 +55,8 @@ class Similarity:
     """When two documents are near duplicates, and how the search is cut up.
 
     A pair of similarity ``s`` is a candidate with probability ``1 - (1 - s ** rows) ** bands``; at the
-    defaults that is at least 0.9999. ``tile_shingles`` and ``hot_shingle_count`` never change a result.
+    defaults that is at least 0.9999. ``tile_shingles``, ``hot_shingle_count`` and ``crowd``, the number of
+    unconnected members above which a hub is broken up, never change a result.
     """
 
     threshold: float = 0.8
@@ -62,6 +65,7 @@ class Similarity:
     rows: int = 5
     tile_shingles: int = 500_000
     hot_shingle_count: int = HOT_SHINGLE_COUNT
+    crowd: int = 256
 
 
 def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -114,10 +118,14 @@ def _duplicates(documents: DataFrame, similarity: Similarity) -> DataFrame:
     )
     copies = lookup(sketches.select("doc_id", "digest"), originals, ["digest"]).where("doc_id != original")
     copies = materialize(copies.selectExpr("doc_id", "original AS label"))
-    buckets = materialize(_shared_buckets(without_ids(sketches, copies)))
-
-    near_hubs = materialize(_link(_around_best_hubs(buckets), sketches, similarity, exhaustive=False))
-    elsewhere = _link(_in_divided_buckets(buckets, near_hubs), sketches, similarity, exhaustive=True)
+    banded = without_ids(sketches, copies).selectExpr("explode(bands) AS bucket", *_MEMBER, "slack")
+    buckets = materialize(_shared_buckets(banded))
+
+    at_hubs = materialize(_around_best_hubs(buckets))
+    near_hubs = materialize(_link(at_hubs, sketches, similarity, exhaustive=False))
+    divided = materialize(_in_divided_buckets(buckets, near_hubs))
+    divided = _break_up_crowds(divided, near_hubs, sketches, similarity)
+    elsewhere = _link(divided, sketches, similarity, exhaustive=True)
     edges = union_all([copies, near_hubs, elsewhere]).selectExpr("doc_id AS a", "label AS b").distinct()
     components = connected_components(materialize(edges))
     firsts = sql("SELECT label, min(node) AS class_id FROM $components GROUP BY label", components=components)
@@ -149,7 +157,7 @@ def _sketch(vectors: Iterator[Vector], similarity: Similarity) -> pa.Table:
     return pa.Table.from_pylist(rows, _SKETCHES)
 
 
-def _slack(shared: float, private: float, threshold: float) -> float:
+def _slack[Weight: (float, np.ndarray)](shared: Weight, private: Weight, threshold: float) -> Weight:
     """What a document's shared weight has to spare. The slacks of similar ones add up to 0 or more.
 
     That is because they have at most the mean of their shared weights in common.
@@ -157,12 +165,11 @@ def _slack(shared: float, private: float, threshold: float) -> float:
     return (1 - threshold) * shared - 2 * threshold * private
 
 
-def _shared_buckets(sketches: DataFrame) -> DataFrame:
+def _shared_buckets(members: DataFrame) -> DataFrame:
     """The members of each ``bucket`` that has several, with its ``hub``: the one of commonest shingles.
 
     Those whose slack no member makes up for are left out, such as pages that merely share a template.
     """
-    members = sketches.selectExpr("explode(bands) AS bucket", "doc_id", "size", "mean_idf", "slack")
     hubs = sql(
         """SELECT bucket, min(struct(mean_idf, doc_id, size)) AS hub, max(slack) AS most_slack FROM $members
            GROUP BY bucket HAVING count(*) > 1 AND most_slack >= 0""",
@@ -198,14 +205,63 @@ def _in_divided_buckets(buckets: DataFrame, links: DataFrame) -> DataFrame:
     return lookup(labelled, divided, ["bucket"], "inner").select("hub", "doc_id", "label", "size").distinct()
 
 
+def _break_up_crowds(
+    members: DataFrame, links: DataFrame, sketches: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """Regroup the members of crowded hubs by their rarest shingles, if that leaves fewer pairs to compare.
+
+    Two similar documents meet again under the rarest shingle that they share, so no link is lost.
+    """
+    crowded = members.where("label != hub").groupBy("hub").count().where(f"count > {similarity.crowd}")
+    crowded, count = materialize_counted(crowded.select("hub"))
+    if not count:
+        return members
+    crowds = lookup(members, crowded, ["hub"], "semi")
+    vectors = lookup(sketches, materialize(crowds.select("doc_id").distinct()), ["doc_id"], "semi")
+    threshold = similarity.threshold - 2 * _ROUNDING
+    prefixes = vectors.select(*_MEMBER, "shingles", "weights", "private").mapInArrow(
+        lambda batches: (_prefixes(batch, threshold) for batch in batches),
+        "doc_id BIGINT, size BIGINT, mean_idf DOUBLE, bucket BIGINT, slack DOUBLE",
+    )
+    regrouped = materialize(_in_divided_buckets(_shared_buckets(materialize(prefixes)), links))
+    if _open_pairs(regrouped) >= _open_pairs(crowds):
+        return members
+    return materialize(lookup(members, crowded, ["hub"], "anti").unionByName(regrouped).distinct())
+
+
+def _prefixes(vectors: pa.RecordBatch, threshold: float) -> pa.RecordBatch:
+    """Each document under every shingle that can be the rarest one that it shares with a similar document.
+
+    All rarer shingles are then private to it, which gives its ``slack`` in that shingle's ``bucket``.
+    """
+    shingles, sizes = binary_values(vectors["shingles"], np.int64)
+    passed = np.append(0, np.cumsum(binary_values(vectors["weights"], np.float32)[0], dtype=np.float64))
+    bounds, rows = passed[offsets_of(sizes)], owners(sizes)
+    totals = (np.diff(bounds) + vectors["private"].to_numpy())[rows]
+    remaining = bounds[rows + 1] - passed[:-1]
+    places = np.flatnonzero(remaining >= threshold * totals)
+    slack = _slack(remaining[places], totals[places] - remaining[places], threshold)
+    members = vectors.select(_MEMBER).take(rows[places])
+    return members.append_column("bucket", pa.array(shingles[places])).append_column("slack", pa.array(slack))
+
+
+def _open_pairs(members: DataFrame) -> float:
+    """About how many comparisons the members of all hubs need at worst."""
+    return sql(
+        """SELECT coalesce(sum(pairs), 0D)
+           FROM (SELECT double(count_if(label != hub)) * count(*) AS pairs FROM $members GROUP BY hub)""",
+        members=members,
+    ).first()[0]
+
+
 def _link(members: DataFrame, sketches: DataFrame, similarity: Similarity, *, exhaustive: bool) -> DataFrame:
     """Compare the members of each ``hub``, and return links from a ``doc_id`` to a ``label``.
 
     Members whose label is the hub are connected already. They are cut into parts numbered from -1
     down, the others into parts from 0 up, and a tile is a pair of parts. Every outside part meets every
-    inside part and, if ``exhaustive``, every other outside part. Inside parts never meet each other.
+    inside part and, if ``exhaustive``, every other outside part. Inside parts never meet each other, and
+    the members of one outside part meet in its tile with part -1, so a hub compares each pair only once.
     """
-    members = materialize(members)
     parts = sql(
         f"""SELECT hub, ceil(sum(IF(label = hub, size, 0)) / {similarity.tile_shingles}) AS inside,
                         ceil(sum(IF(label = hub, 0, size)) / {similarity.tile_shingles}) AS outside
@@ -222,7 +278,7 @@ def _link(members: DataFrame, sketches: DataFrame, similarity: Similarity, *, ex
     )
     tiles = sql(
         """SELECT hub, least(part, partner) AS low, greatest(part, partner) AS high,
-                  doc_id, label, mean_idf, bands, shingles, weights, private
+                  part, doc_id, label, mean_idf, bands, shingles, weights, private
            FROM $vectors LATERAL VIEW explode(sequence(first_partner, last_partner)) AS partner
            WHERE partner != part""",
         vectors=lookup(placed, sketches, ["doc_id"], "inner"),
@@ -241,8 +297,9 @@ def _spanning_forest(tile: pa.Table, threshold: float) -> pa.Table:
     vectors = _TileVectors(tile)
     _, firsts, inverse = np.unique(labels, return_index=True, return_inverse=True)
     root = firsts[inverse]
+    sides = doc_ids if tile["low"][0].as_py() == -1 else tile["part"].to_numpy()
     for row in range(len(tile) - 1):
-        others = row + 1 + np.flatnonzero(root[row + 1 :] != root[row])
+        others = row + 1 + np.flatnonzero((root[row + 1 :] != root[row]) & (sides[row + 1 :] != sides[row]))
         others = others[vectors.upper_bounds(row, others) >= threshold]
         others = others[(bands[others] == bands[row]).any(axis=1)]
         # One link is enough per component, so candidates are tried in growing portions.

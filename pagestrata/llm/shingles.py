@@ -37,7 +37,10 @@ _UNKNOWN, _TOTAL = 0.0, -1.0
 
 
 class Vector(NamedTuple):
-    """A document's shared shingles in ascending order, their weights, and the weight of all others."""
+    """A document's shared shingles, their weights, and the weight of all others.
+
+    The rarest shingles come first, and ties go by fingerprint, so all documents follow one order.
+    """
 
     doc_id: int
     shingles: np.ndarray
@@ -162,4 +165,5 @@ def _vectors(postings: Records, min_shared: float) -> Iterator[Vector]:
             distinct, firsts, frequencies = np.unique(shingles, return_index=True, return_counts=True)
             weights = (idf[firsts] * (frequencies / len(totals))).astype(np.float32)
             doc_id = int(postings["doc_id"][start])
-            yield Vector(doc_id, distinct, weights, private / len(totals), (shared + private) / count)
+            order, mean_idf = np.argsort(-idf[firsts], kind="stable"), (shared + private) / count
+            yield Vector(doc_id, distinct[order], weights[order], private / len(totals), mean_idf)

@@ -55,10 +55,10 @@ def test_weights_follow_the_document_frequencies_of_the_whole_corpus(documents,
     assert dict(found.collect()) == pytest.approx(expected, rel=1e-4)
 
 
-@pytest.mark.parametrize("tile_shingles", [500_000, 3_000])
-def test_classes_are_the_components_of_all_similar_pairs(documents, texts, tile_shingles):
+@pytest.mark.parametrize(("tile_shingles", "crowd"), [(500_000, 256), (3_000, 256), (3_000, 1)])
+def test_classes_are_the_components_of_all_similar_pairs(documents, texts, tile_shingles, crowd):
     found = near_duplicate_classes(
-        documents(texts.items()), replace(Similarity(), tile_shingles=tile_shingles)
+        documents(texts.items()), replace(Similarity(), tile_shingles=tile_shingles, crowd=crowd)
     )
     expected = models.near_duplicate_classes(texts)
     assert sorted(found.collect()) == sorted((n, first, n != first) for n, first in expected.items())
@@ -98,16 +98,44 @@ def test_near_copies_are_found_in_text_without_spaces(documents, prose):
     assert [row.class_id for row in sorted(found.collect())] == [1, 1, 3]
 
 
-def test_pages_that_only_share_a_template_are_never_compared(documents, prose, monkeypatch):
-    template, compared, link = prose.text(400), [], near_duplicates._link
+@pytest.fixture
+def compared(monkeypatch):
+    """How many members each pass takes to its tiles."""
+    counts, link = [], near_duplicates._link
 
     def watched(members, *arguments, **options):
-        compared.append(members.count())
+        counts.append(members.count())
         return link(members, *arguments, **options)
 
     monkeypatch.setattr(near_duplicates, "_link", watched)
+    return counts
+
+
+def test_pages_that_only_share_a_template_are_never_compared(documents, prose, compared):
+    template = prose.text(400)
     texts = {n: f"{template} own{n} {prose.text(34)}" for n in range(300)}
     vectors = models.shingle_weights(texts)
     assert 0.7 < models.weighted_jaccard(vectors[0], vectors[1]) < 0.8
     assert near_duplicate_classes(documents(texts.items())).where("is_duplicate").isEmpty()
     assert compared == [0, 0]
+
+
+def test_templated_pages_that_were_all_crawled_twice_do_not_meet_pairwise(documents, prose, compared):
+    template = prose.text(400)
+    texts = dict(enumerate([f"{template} own{n} {prose.text(34)}" for n in range(300)] * 2))
+    vectors = models.shingle_weights(texts)
+    assert 0.7 < models.weighted_jaccard(vectors[0], vectors[1]) < 0.8
+    found = near_duplicate_classes(documents(texts.items()), Similarity(crowd=1))
+    assert {row.doc_id: row.class_id for row in found.collect()} == {n: n % 300 for n in texts}
+    assert compared[1] == 0
+
+
+def test_breaking_up_a_crowd_loses_no_link_near_the_threshold(documents, prose, compared):
+    template, teasers = prose.text(200), [prose.text(prose.randint(12, 40)) for _ in range(70)]
+    texts = {n: " ".join([template, *prose.sample(teasers, 2)]) for n in range(160)}
+    expected = models.near_duplicate_classes(texts)
+    assert 20 < len(set(expected.values())) < 155
+    for crowd in (1, len(texts)):
+        found = near_duplicate_classes(documents(texts.items()), Similarity(tile_shingles=9_000, crowd=crowd))
+        assert {row.doc_id: row.class_id for row in found.collect()} == expected
+    assert 0 < compared[1] < compared[3]
