@@ -9,12 +9,13 @@ its own nearest pivots, ranks by Spearman's footrule, and reranks the best by th
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
-from pagestrata.llm.arrays import mix, offsets_of, ranges
+from pagestrata.llm.arrays import mix, offsets_of, owners, ranges
 
 FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
@@ -64,28 +65,34 @@ class Shard(NamedTuple):
         vectors, norms = matrix_of(queries), np.linalg.norm(self.vectors, axis=1)
         orders = nearest_pivots(vectors, unit(self.vectors[self.pivots]), len(self.slots) // len(self.ids))
         last = min(max(math.ceil(rerank_share * len(self.ids)), 20 * k), len(self.ids) - 1)
-        file_starts, found = offsets_of(self.file_sizes), []
-        for query_id, vector, order in zip(queries["vec_id"].to_pylist(), vectors, orders, strict=True):
-            distances = self._footrule(order, file_starts)
+        query_ids, found = queries["vec_id"].to_numpy(), []
+        for query_id, vector, distances in zip(query_ids, vectors, self.footrules(orders), strict=True):
             shortlisted = distances <= np.partition(distances, last)[last]
             slots = np.flatnonzero(shortlisted & (self.ids != query_id))
             products = np.einsum("ij,j->i", self.vectors[slots], vector)
             scores = products / (norms[slots] * np.linalg.norm(vector))
-            for best in np.argsort(-scores, kind="stable")[:k]:
-                found.append({"query_id": query_id, "vec_id": self.ids[slots[best]], "score": scores[best]})
-        return pa.Table.from_pylist(found, FOUND)
+            best = np.argsort(-scores, kind="stable")[:k]
+            found.append((np.full(len(best), query_id), self.ids[slots[best]], scores[best]))
+        return pa.table([np.concatenate(column) for column in zip(*found, strict=True)], schema=FOUND)
 
-    def _footrule(self, order: np.ndarray, file_starts: np.ndarray) -> np.ndarray:
-        """The sum, over all pivots, of how far their positions for the query and for each vector differ.
+    def footrules(self, orders: np.ndarray) -> Iterator[np.ndarray]:
+        """Per query, the sum over all pivots of how far their positions for it and for each vector differ.
 
-        A pivot outside a prefix stands just behind it. That fixes the distance of two disjoint
-        prefixes, and each pivot in both takes off twice what it gains on the later of its positions.
+        A pivot outside a prefix stands just behind it. That fixes the distance of two disjoint prefixes, and
+        each pivot in both takes off twice the smaller of its *leads* on that place. The files that the
+        queries name are unrolled once, and then read for many queries at a time.
         """
-        sizes, prefix = self.file_sizes[order], len(order)
-        postings = ranges(file_starts[order], sizes)
-        later = np.maximum(self.positions.take(postings), np.repeat(np.arange(prefix, dtype=np.int16), sizes))
-        gains = np.bincount(self.slots.take(postings), prefix - later, len(self.ids))
-        return prefix * (prefix + 1) - 2 * gains
+        prefix, (named, files) = orders.shape[1], np.unique(orders, return_inverse=True)
+        files, sizes, farthest = files.reshape(orders.shape), self.file_sizes[named], prefix * (prefix + 1)
+        postings = ranges(offsets_of(self.file_sizes)[named], sizes)
+        leads = np.zeros((len(named), len(self.ids)), np.min_scalar_type(prefix))
+        leads[owners(sizes), self.slots[postings]] = prefix - self.positions[postings]
+        own = np.arange(prefix, 0, -1).astype(leads.dtype)[:, None].repeat(len(self.ids), axis=1)
+        at_once = max(1, _PRODUCTS_AT_ONCE // own.size)
+        for first in range(0, len(files), at_once):
+            theirs = leads[files[first : first + at_once]]
+            gains = np.minimum(theirs, own, out=theirs).sum(axis=1, dtype=np.min_scalar_type(farthest))
+            yield from farthest - 2 * gains.astype(np.int32)
 
 
 def matrix_of(rows: pa.Table) -> np.ndarray:

@@ -3,9 +3,11 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pagestrata.llm.neighbours import build_index
+from pagestrata.llm.permutations import Shard, nearest_pivots, unit
 from tests.llm import models
 
 
@@ -33,6 +35,17 @@ def test_recall_is_high_on_random_vectors_and_a_full_rerank_is_exact(embeddings)
     assert [row.score for row in exact] == pytest.approx([row[3] for row in expected], abs=1e-14)
 
 
+@pytest.mark.parametrize(("pivots", "prefix"), [(1, 1), (40, 7), (300, 280)])
+def test_footrules_are_the_summed_differences_of_positions(pivots, prefix):
+    vectors = np.random.default_rng(8).normal(size=(320, 6))
+    rows = pa.table({"vec_id": range(len(vectors)), "vector": vectors.tolist()})
+    shard = Shard.unpack(pa.table(Shard.of(rows, pivots, prefix).packed()))
+    directions = unit(vectors[shard.pivots])
+    positions = np.minimum(np.argsort(np.argsort(-vectors @ directions.T, axis=1), axis=1), prefix)
+    found = list(shard.footrules(nearest_pivots(vectors[:30], directions, prefix)))
+    assert np.array_equal(found, np.abs(positions[:30, None] - positions).sum(axis=2))
+
+
 def test_among_very_many_equal_vectors_the_smallest_ids_win(embeddings):
     generator = np.random.default_rng(5)
     given = embeddings(
