@@ -20,6 +20,7 @@ from pagestrata.operators.routing import (
     route_envelopes,
 )
 from pagestrata.operators.summaries import describe_tables
+from pagestrata.plans.enforcement import import_enforced
 from pagestrata.plans.jobs import load_in_turn
 from pagestrata.plans.linking import link_to_parents
 from pagestrata.plans.load import load_envelopes
@@ -138,28 +139,19 @@ def repair_then_load_job(spark: SparkSession, sf_dir: str, output: str | None =
     warehouse = open_repaired(
         spark, read_tables(spark, sf_dir, *TRACKED), output_path(spark, output, "warehouse")
     )
-    plans = load_in_turn(warehouse, read_table(spark, sf_dir, "envelopes"))
-    countries = warehouse.read("raw_countries")
-    seeds = countries.where("origin = 'seed'").selectExpr(
-        "id AS stored_raw_id", "'country' AS entity", "true AS seeded"
-    )
+    return _merge_all(warehouse, read_table(spark, sf_dir, "envelopes"))
 
-    def report(entity: Entity) -> DataFrame:
-        waiting = warehouse.read(entity.table("retry")).selectExpr("raw_id", "true AS waiting").distinct()
-        first_seq, *others = _merge_report(entity, "full_name")
-        return lookup(_with_loaded_envelope(plans[entity]), waiting, ["raw_id"]).selectExpr(
-            first_seq,
-            "entity",
-            *others,
-            "waiting IS NOT NULL AS queued",
-            "IF(adds_raw, raw_country_id, NULL) AS id",
-        )
 
-    keys = lookup(union_all(map(report, ENTITIES)), seeds, ["stored_raw_id", "entity"])
-    keys = with_columns(keys, stored_raw_id="IF(seeded, NULL, stored_raw_id)").drop("seeded")
-    return lookup(
-        keys, countries.selectExpr("id", "country_name AS parent_name", "link AS parent_link"), ["id"]
-    ).drop("id")
+def enforced_load_job(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Move the sound stored rows into a warehouse that enforces its keys, then merge all envelopes into it.
+
+    Every write of the load is audited before it is published, so a key whose stored rows were refused is
+    loaded afresh and nothing broken gets in. The report is that of :func:`repair_then_load_job`.
+    """
+    root = output_path(spark, output, "warehouse")
+    with scratch_space(spark):
+        import_enforced(spark, read_tables(spark, sf_dir, *TRACKED), root)
+    return _merge_all(Warehouse.open(spark, root), read_table(spark, sf_dir, "envelopes"))
 
 
 def load_change_counts(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
@@ -268,6 +260,31 @@ def with_country_items(rows: DataFrame, envelopes: DataFrame, seq: str) -> DataF
     return with_columns(lookup(rows, items, [seq]), **filled).drop("item")
 
 
+def _merge_all(warehouse: Warehouse, envelopes: DataFrame) -> DataFrame:
+    plans = load_in_turn(warehouse, envelopes)
+    countries = warehouse.read("raw_countries")
+    seeds = countries.where("origin = 'seed'").selectExpr(
+        "id AS stored_raw_id", "'country' AS entity", "true AS seeded"
+    )
+
+    def report(entity: Entity) -> DataFrame:
+        waiting = warehouse.read(entity.table("retry")).selectExpr("raw_id", "true AS waiting").distinct()
+        first_seq, *others = _merge_report(entity, "full_name")
+        return lookup(_with_loaded_envelope(plans[entity]), waiting, ["raw_id"]).selectExpr(
+            first_seq,
+            "entity",
+            *others,
+            "waiting IS NOT NULL AS queued",
+            "IF(adds_raw, raw_country_id, NULL) AS id",
+        )
+
+    keys = lookup(union_all(map(report, ENTITIES)), seeds, ["stored_raw_id", "entity"])
+    keys = with_columns(keys, stored_raw_id="IF(seeded, NULL, stored_raw_id)").drop("seeded")
+    return lookup(
+        keys, countries.selectExpr("id", "country_name AS parent_name", "link AS parent_link"), ["id"]
+    ).drop("id")
+
+
 def _merge_into_copy(
     spark: SparkSession, folder: str, output: str | None, entity: Entity
 ) -> tuple[Warehouse, DataFrame]:

@@ -14,8 +14,9 @@ from pagestrata.plans.load import load_envelopes
 from pagestrata.plans.retries import dequeue_loaded, drain_queue, enqueue_throttled, requeue_stranded
 from pagestrata.plans.runs import Run
 from pagestrata.queries.loading import load_afresh, with_country_items
-from pagestrata.queries.workspace import copy_of_stored, new_warehouse, output_path, read_named
+from pagestrata.queries.workspace import copy_of_crawl, copy_of_stored, new_warehouse, output_path, read_named
 from pagestrata.scratch import scratch_space
+from pagestrata.session import in_parallel
 from pagestrata.sources.inputs import read_crawl, read_table, read_tables
 from pagestrata.sources.page_store import PageStore
 from pagestrata.sqltext import quote, sql, union_all
@@ -128,6 +129,23 @@ def retry_drain_job(
     )
 
 
+def small_retry_batch_job(
+    spark: SparkSession, sf_dir: str, output: str | None = None, batch_size: int = DEFAULT_BATCH_SIZE
+) -> DataFrame:
+    """Partition a copy of the crawl, then retry the oldest queued persons on it; return each one's outcome.
+
+    The retry opens only the partitions of its own links, and rewrites only the queue files with its rows.
+    """
+    warehouse, store = in_parallel(
+        spark,
+        lambda: copy_of_stored(spark, sf_dir, output, PERSON),
+        lambda: copy_of_crawl(spark, sf_dir, output),
+    )
+    drain = drain_queue(Run(warehouse), PERSON, read_crawl(spark, store.folder), batch_size)
+    shown = _outcome(PERSON.silver, "full_name", "gender")
+    return drain.outcomes.selectExpr("id", "alliance", "link", *shown)
+
+
 def weapons_retry_drain_job(
     spark: SparkSession, sf_dir: str, output: str | None = None, batch_size: int | None = None
 ) -> DataFrame:

@@ -216,6 +216,10 @@ def retry_drain_job(data):
     return _drain_children(data, "person")
 
 
+def small_retry_batch_job(data):
+    return list(retry_drain_job(data))[:500]
+
+
 def weapons_retry_drain_job(data):
     return _drain_children(data, "weapon")
 

@@ -25,8 +25,10 @@ class Merge:
         for entity in tables:
             raw_rows = oldest_by(tables[entity]["raw"], raw_key)
             for row in accepted(row for row in data["envelopes"] if row["entity"] == entity):
+                # Even an envelope whose key is stored already may make a stub that later ones find.
+                parent = {} if entity == "country" else self._parent_of(row)
                 if raw_key(row) not in self.reports:
-                    self.reports[raw_key(row)] = self._first_report(row, raw_rows.get(raw_key(row)))
+                    self.reports[raw_key(row)] = self._first_report(row, raw_rows.get(raw_key(row)), parent)
                 apply = self._load if route(row) == "load" else self._enqueue
                 apply(row, self.reports[raw_key(row)], tables[entity])
 
@@ -42,10 +44,10 @@ class Merge:
         countries.append(spelling | {"alliance": row["alliance"]})
         return spelling
 
-    def _first_report(self, row, raw):
+    def _first_report(self, row, raw, parent):
         raw_id = raw["id"] if raw else raw_key(row)
         bronze = [other["id"] for other in self.tables[row["entity"]]["bronze"] if other["raw_id"] == raw_id]
-        parent = {} if raw or row["entity"] == "country" else self._parent_of(row)
+        parent = {} if raw else parent
         if row["entity"] == "country" and not raw:
             self.tables["country"]["raw"].append(row | {"link": row["country_link"]})
         details = json_object(raw["payload"]).get("details") if raw else row["details"]
@@ -117,7 +119,11 @@ def stored_queue_load(data):
 
 
 def repair_then_load_job(data):
-    merge = Merge(data, repaired_tables(data))
+    return _merge_all(data, repaired_tables(data))
+
+
+def _merge_all(data, tables):
+    merge = Merge(data, tables)
     waiting = {(entity, row["raw_id"]) for entity, stages in merge.tables.items() for row in stages["retry"]}
     return [row | {"queued": (row["entity"], row["raw_id"]) in waiting} for row in merge.reports.values()]
 
@@ -176,3 +182,12 @@ def enforced_keys_job(data):
                     ids[table].add(row["id"])
                 reason = reasons[0] if reasons else None
                 yield {"table_name": table, "id": row["id"], "accepted": not reasons, "reason": reason}
+
+
+def enforced_load_job(data):
+    sound = {(row["table_name"], row["id"]) for row in enforced_keys_job(data) if row["accepted"]}
+    tables = stored_tables(data)
+    for entity, stages in tables.items():
+        for stage, rows in stages.items():
+            rows[:] = [row for row in rows if (f"{stage}_{PLURALS[entity]}", row["id"]) in sound]
+    return _merge_all(data, tables)

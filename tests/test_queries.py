@@ -57,8 +57,7 @@ def test_query_returns_the_expected_rows(results, name, tables):
 def test_query_leaves_what_it_writes_in_its_output_folder(results, outputs, spark, name, tables):
     folder, _, rows = results[name, tables].result()
     assert any(path.suffix in (".parquet", ".json", ".html") for path in (outputs / tables / name).rglob("*"))
-    if check := getattr(written, name, None):
-        check(written.Output(spark, outputs / tables / name), Data(folder), rows)
+    getattr(written, name)(written.Output(spark, outputs / tables / name), Data(folder), rows)
 
 
 def test_every_exact_query_has_an_expectation():

@@ -7,7 +7,18 @@ import pyarrow.parquet as pq
 
 from pagestrata.sources.warehouse import Warehouse
 from tests.expectations import assert_same_rows
-from tests.model.basics import LINKS, PLURALS, clean, json_object, newest_by, oldest_by, own_link, slug_of
+from tests.model import merging
+from tests.model.basics import (
+    LINKS,
+    PLURALS,
+    STAGES,
+    clean,
+    json_object,
+    newest_by,
+    oldest_by,
+    own_link,
+    slug_of,
+)
 
 PERSON_TABLES = ("raw_persons", "bronze_persons", "silver_persons", "retry_persons")
 
@@ -28,6 +39,11 @@ class Output:
             for row in pq.read_table(path).to_pylist()
         ]
 
+    def streamed(self, name, *key):
+        """The newest batch's row per key in one of a stream's tables."""
+        versions = sorted(self.file_rows(f"stream/{name}"), key=lambda row: row["batch_no"])
+        return list(newest_by(versions, lambda row: tuple(row[column] for column in key)).values())
+
     def assert_holds(self, name, expected, free=()):
         """The table has exactly these rows, in every column that both know and that is not ``free``."""
         found = self.table(name)
@@ -122,12 +138,13 @@ def _assert_sound(output):
         assert {row["raw_id"] for row in output.table(f"retry_{plural}")} <= keys_above["raw_id"].keys()
 
 
+def _envelope_key(envelope):
+    return clean(envelope["section"]), envelope["country_name"], own_link(envelope) or ""
+
+
 def _loads(*entities, layers=("raw", "bronze", "silver")):
     """Each of the layers has the first envelope per key that it accepts, and the others have none."""
 
-    def key(envelope):
-        return clean(envelope["section"]), envelope["country_name"], own_link(envelope) or ""
-
     def check(output, data, rows):
         _assert_sound(output)
         for entity in entities:
@@ -136,7 +153,8 @@ def _loads(*entities, layers=("raw", "bronze", "silver")):
             accepted = [row for row in own if row["details"] is not None or "429" in (row["error"] or "")]
             for layer, offered in (("raw", accepted), ("bronze", loaded), ("silver", loaded)):
                 found = [row for row in output.table(f"{layer}_{PLURALS[entity]}") if row["origin"] == "load"]
-                assert_same_rows(found, oldest_by(offered, key).values() if layer in layers else [], ["seq"])
+                firsts = oldest_by(offered, _envelope_key).values()
+                assert_same_rows(found, firsts if layer in layers else [], ["seq"])
 
     return check
 
@@ -165,6 +183,17 @@ def _reports_unreadable(stage):
     return check
 
 
+def _streams(table, *key):
+    """Several batches wrote the table, and the rows that count in it are the returned ones."""
+
+    def check(output, data, rows):
+        assert len(list((output.folder / "stream/progress/commits").glob("[0-9]*"))) > 1
+        current = [row for row in output.streamed(table, *key) if row.get("queued", True)]
+        assert_same_rows(current, rows, list(rows[0]))
+
+    return check
+
+
 backfill_parent = _updates("raw_persons")
 backfill_lineage = _updates("bronze_persons", "silver_persons")
 backfill_queue_ids = _updates("retry_persons")
@@ -187,6 +216,12 @@ load_change_counts = interrupted_load_resume = _loads(*PLURALS)
 countries_job, persons_job, weapons_job = map(_runs_job, PLURALS)
 retry_drain_job, weapons_retry_drain_job = _drains("retry_persons"), _drains("retry_weapons")
 saved_listing_scan, saved_envelope_scan = _reports_unreadable("listing"), _reports_unreadable("details")
+countries_refresh_job = page_folder_job = countries_job
+stream_fetch_outcomes = _streams("table", "fetch_id", "url")
+stream_person_records = _streams("table", "url")
+stream_throttle_hours = _streams("table", "hour_start")
+stream_run_log = _streams("run_log", "run_id")
+stream_retry_queue = _streams("queues", "entity", "alliance", "link_key", "slot_name")
 
 
 def all_entities_repair_job(output, data, rows):
@@ -270,6 +305,7 @@ def page_folder_scan(output, data, rows):
 
 partitioned_page_lookup, nested_page_folder_scan = page_lookup, page_folder_scan
 page_store_forced_refresh = page_store_merge = page_store_refresh
+country_cache_forced_refresh = country_cache_fill_job
 
 
 def alliance_extend(output, data, rows):
@@ -342,3 +378,90 @@ def recovered_country_children_job(output, data, rows):
         found = output.table(f"{layer}_persons") + output.table(f"{layer}_weapons")
         added = sum(row["origin"] == "load" for row in found)
         assert added == sum(row[f"{layer}_inserted"] for row in rows) > 0
+
+
+def small_retry_batch_job(output, data, rows):
+    waiting = [row | {"succeeded": False} for row in data["retry_persons"][len(rows) :]]
+    retry_drain_job(output, data, rows + waiting)
+    attempts = output.file_rows("page_store/fetch_attempts.parquet")
+    assert {row["attempt_id"] for row in attempts} == {row["attempt_id"] for row in data["fetch_attempts"]}
+    assert len({(row["url"], row["bucket"]) for row in attempts}) == len({row["url"] for row in attempts})
+
+
+def repair_then_load_job(output, data, rows):
+    for entity, plural in PLURALS.items():
+        for layer in ("raw", "bronze", "silver"):
+            found = output.table(f"{layer}_{plural}")
+            assert len({row["id"] for row in found}) == len(found)
+            added = [row | {"link_key": row[LINKS[entity]] or ""} for row in found if row["origin"] == "load"]
+            flagged = [row for row in rows if row["entity"] == entity and row[f"{layer}_inserted"]]
+            assert_same_rows(added, flagged, ["country_name", "link_key"])
+
+
+def enforced_load_job(output, data, rows):
+    repair_then_load_job(output, data, rows)
+    names = ["alliances", *(f"{stage}_{plural}" for stage in STAGES for plural in PLURALS.values())]
+    verdicts = merging.enforced_keys_job({name: output.table(name) for name in names})
+    assert {row["reason"] for row in verdicts} == {None}
+    assert output.table("refused_rows")
+
+
+def all_entities_job(output, data, rows):
+    _assert_sound(output)
+    for entity, plural in PLURALS.items():
+        for stage in STAGES:
+            counted = "queued" if stage == "retry" else f"{stage}_rows"
+            stored = sum(row.get("origin") != "stub" for row in output.table(f"{stage}_{plural}"))
+            assert stored == sum(row[counted] for row in rows if row["entity"] == entity)
+
+
+def saved_files_replay_job(output, data, rows):
+    _assert_sound(output)
+    for entity, plural in PLURALS.items():
+        loaded = [row for row in rows if row["entity"] == entity and row["in_silver"]]
+        assert_same_rows(output.table(f"silver_{plural}"), loaded, ["country_name", "full_name"])
+
+
+def retry_stranded_persons(output, data, rows):
+    queue, stored = sorted(output.table("retry_persons"), key=lambda row: row["id"]), data["retry_persons"]
+    assert_same_rows(queue[: len(stored)], stored, ["id", "raw_id", "payload", "retry_count"])
+    assert_same_rows(queue[len(stored) :], rows, ["raw_id", "country_id", "person_name", "person_link"])
+
+
+def envelope_json_export(output, data, rows):
+    for entity, plural in PLURALS.items():
+        exports = [path for path in (output.folder / "saved/envelopes" / plural).iterdir() if path.is_dir()]
+        own = [row for row in data["envelopes"] if row["entity"] == entity]
+        assert len(exports) == 2
+        for export in exports:
+            lines = [line for file in export.glob("*.json") for line in file.read_bytes().splitlines()]
+            assert_same_rows(map(json.loads, lines), own, ["seq", "section", "item_link", "error"])
+
+
+def latest_coverage(output, data, rows):
+    logged = _of(output.table("cache_log"), None)
+    assert len(logged) == sum(event["event_type"] == "coverage" for event in data["run_events"])
+    assert_same_rows([logged[row["log_id"]] for row in rows], rows, ["total", "cached", "fetched", "errors"])
+
+
+def weapon_type_fill(output, data, rows):
+    assert_same_rows(output.file_rows("weapon_types"), rows, list(rows[0]))
+    assert len(output.file_rows("weapon_type_accuracy")) == 1
+
+
+def stream_envelope_load(output, data, rows):
+    for entity, plural in PLURALS.items():
+        versions = sorted(output.file_rows(f"stream/silver_{plural}"), key=lambda row: row["id"])
+        keyed = [row | {"link_key": row[LINKS[entity]] or ""} for row in versions]
+        found = oldest_by(keyed, lambda row: (row["id_alliance"], row["country_name"], row["link_key"]))
+        loaded = [row for row in data["envelopes"] if row["entity"] == entity and row["details"] is not None]
+        assert_same_rows(found.values(), oldest_by(loaded, _envelope_key).values(), ["seq", "country_name"])
+    failed = [row for row in data["envelopes"] if row["details"] is None]
+    rejected = [row for row in failed if "429" not in (row["error"] or "")]
+    assert_same_rows(output.streamed("rejects", "seq"), rejected, ["seq", "entity"])
+
+
+def stream_parent_links(output, data, rows):
+    stream_envelope_load(output, data, rows)
+    directory = output.streamed("directory", "link", "name", "alliance")
+    assert directory and {row["alliance"] for row in directory} <= {row["alliance"] for row in rows}
