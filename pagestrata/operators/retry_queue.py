@@ -193,6 +193,22 @@ def upsert(queue: DataFrame, slots: DataFrame, entity: Entity, now: str) -> Data
     )
 
 
+def displaced_rows(queue: DataFrame, slots: DataFrame) -> DataFrame:
+    """The ``id`` of each stored row whose raw row :func:`upsert` would give to another row as well."""
+    claiming = slots.where("raw_id IS NOT NULL")
+    holding = lookup(queue.select("id", "raw_id"), claiming, ["raw_id"], "semi")
+    return lookup(holding, claiming.selectExpr("holder_id AS id"), ["id"], "anti").select("id")
+
+
+def release_raw_rows(queue: DataFrame, ids: DataFrame, now: str) -> DataFrame:
+    """Take the ``raw_id`` from the rows with these ids. They stay queued, and a retry goes by their key."""
+    return with_columns(
+        lookup(queue, ids.selectExpr("id", "true AS released"), ["id"]),
+        raw_id="IF(released, NULL, raw_id)",
+        updated_at=f"IF(released, {now}, updated_at)",
+    ).drop("released")
+
+
 def mark_removals(
     queue: DataFrame, entity: Entity, bronze: DataFrame, successes: DataFrame, alliances: DataFrame
 ) -> DataFrame:

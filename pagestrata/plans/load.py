@@ -28,7 +28,7 @@ from pagestrata.plans.linking import Batch, link_to_parents
 from pagestrata.plans.runs import Changes, Pending, Run
 from pagestrata.scratch import materialize_counted, materialize_measured
 from pagestrata.session import in_parallel, map_in_parallel
-from pagestrata.sqltext import empty_frame, quote
+from pagestrata.sqltext import empty_frame, quote, union_all
 
 
 class _Replayed(NamedTuple):
@@ -104,6 +104,35 @@ def prepare_layer(run: Run, plan: DataFrame, table: str, origin: str) -> Pending
     return run.prepare_insert(table, layer_rows(plan, entity, layer, run.now, origin))
 
 
+def prepare_upsert(
+    run: Run,
+    entity: Entity,
+    slots: DataFrame,
+    holders: DataFrame,
+    changes: Changes,
+    gone: DataFrame | None = None,
+) -> Pending:
+    """Write a queue with ``slots`` merged into the ids ``holders``, and without the ids that are ``gone``.
+
+    An old row may hold the raw row of another entry. Where keys are enforced a raw row is queued only once,
+    so the old row lets go of it when that entry's own row takes it.
+    """
+    table, displaced, count = entity.table("retry"), None, 0
+
+    def staying(queue: DataFrame) -> DataFrame:
+        return queue if gone is None else without(queue, gone)
+
+    def merged(queue: DataFrame) -> DataFrame:
+        rows = retry_queue.release_raw_rows(staying(queue), displaced, run.now) if count else staying(queue)
+        return retry_queue.upsert(rows, slots, entity, run.now)
+
+    if run.warehouse.enforces_keys():
+        stored = staying(run.warehouse.read(table))
+        displaced, count = materialize_counted(retry_queue.displaced_rows(stored, slots))
+    touched = union_all(ids.toDF("id") for ids in (holders, gone, displaced) if ids is not None)
+    return run.prepare_update(table, touched, merged, changes._replace(updated=changes.updated + count))
+
+
 @contextmanager
 def _plan_batch(run: Run, batch: Batch, entities: Sequence[Entity]) -> Iterator[DataFrame]:
     """The batch's plan, for which its details are shuffled once however many countries it mentions."""
@@ -163,9 +192,5 @@ def _prepare_queue(
     if not any(changes):
         return None
     queued = slots.where("queued")
-
-    def merged(queue: DataFrame) -> DataFrame:
-        renewals = retry_queue.with_raw_rows(queued, plan)
-        return retry_queue.upsert(without(queue, gone), renewals, entity, run.now)
-
-    return run.prepare_update(table, gone.union(queued.select("holder_id")), merged, changes)
+    renewals = retry_queue.with_raw_rows(queued, plan)
+    return prepare_upsert(run, entity, renewals, queued.select("holder_id"), changes, gone)

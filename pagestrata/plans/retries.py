@@ -21,7 +21,7 @@ from pagestrata.operators.layers import plan_recovery, with_details
 from pagestrata.operators.routing import route_envelopes
 from pagestrata.operators.stored_keys import StoredKeys
 from pagestrata.plans.linking import link_to_parents
-from pagestrata.plans.load import compute_plan, prepare_layer, stored_keys
+from pagestrata.plans.load import compute_plan, prepare_layer, prepare_upsert, stored_keys
 from pagestrata.plans.page_store import add_fetched_pages
 from pagestrata.plans.runs import Changes, Run
 from pagestrata.schemas import ENVELOPE
@@ -150,8 +150,7 @@ def enqueue_throttled(run: Run, entity: Entity, envelopes: DataFrame) -> None:
         inserted="coalesce(sum(inserts), 0)",
         updated="coalesce(sum(updates), 0)",
     )
-    upsert = partial(retry_queue.upsert, slots=slots, entity=entity, now=run.now)
-    run.publish(run.prepare_update(table, slots.selectExpr("holder_id AS id"), upsert, Changes(**counts)))
+    run.publish(prepare_upsert(run, entity, slots, slots.select("holder_id"), Changes(**counts)))
 
 
 def dequeue_loaded(run: Run, entity: Entity, envelopes: DataFrame) -> DataFrame:

@@ -139,6 +139,10 @@ class Warehouse:
         """From now on, refuse every write that repeats a unique key or refers to a row that is not stored."""
         self._files.touch(f"{self.root}/{_ENFORCED}")
 
+    def enforces_keys(self) -> bool:
+        """Whether :meth:`enforce_keys` was ever called."""
+        return self._files.exists(f"{self.root}/{_ENFORCED}")
+
     def prepare(
         self, name: str, rows: DataFrame, mode: Mode, instead_of: Iterable[str] = ()
     ) -> tuple[Write, int]:
@@ -157,7 +161,7 @@ class Warehouse:
     def publish(self, name: str, write: Write, *, audited: bool = False) -> None:
         """Make a prepared write visible. Where keys are enforced, it is first audited unless it has been."""
         folder = self.folder(name)
-        if name in TRACKED and not audited and self._files.exists(f"{self.root}/{_ENFORCED}"):
+        if name in TRACKED and not audited and self.enforces_keys():
             stays = "false" if write.mode == "replace" else f"NOT {in_files(write.instead_of)}"
             stored = {target: self.read(target) for target in references(name).values()}
             stored[name] = folder.read().where(stays)

@@ -9,7 +9,8 @@ from pagestrata.operators import claims
 from pagestrata.operators.admission import RefusedRowsError
 from pagestrata.plans.enforcement import checked_append, import_enforced
 from pagestrata.plans.load import load_envelopes
-from pagestrata.plans.runs import Run
+from pagestrata.plans.retries import enqueue_throttled
+from pagestrata.plans.runs import Changes, Run
 from pagestrata.scratch import LoopTable
 from pagestrata.sources.warehouse import Warehouse
 
@@ -110,3 +111,28 @@ def test_a_refused_row_holds_no_key_and_importing_again_changes_no_table(spark,
         contents.append({name: ids_of(warehouse, name) for name in (*stored, "refused_rows")})
     assert contents[0] == contents[1]
     assert (contents[0]["silver_persons"], contents[0]["refused_rows"]) == ([0, 2], [1])
+
+
+@pytest.mark.parametrize("loading", [True, False])
+def test_a_renewed_queue_row_takes_its_raw_row_from_the_row_of_another_entry(spark, table, tmp_path, loading):
+    shared = {"id_alliance": 1, "country_name": "Ona", "payload": "{}"}
+    queue = [
+        shared | {"id": 1, "person_link": "/other", "raw_id": 5, "retry_count": 3},
+        shared | {"id": 2, "person_link": "/own", "retry_count": 1},
+    ]
+    stored = {
+        "alliances": [{"id_alliance": 1, "alliance_name": "Pact"}],
+        "raw_persons": [shared | {"id": 5, "person_link": "/own"}],
+        "retry_persons": queue,
+    }
+    warehouse = Warehouse.build(spark, str(tmp_path), {name: table(name, stored[name]) for name in stored})
+    warehouse.enforce_keys()
+    entry = {"seq": 1, "entity": "person", "section": "Pact", "country_name": "Ona", "item_link": "/own"}
+    run, throttled = Run(warehouse), table("envelopes", [entry | {"error": "HTTP 429"}])
+    if loading:
+        load_envelopes(run, throttled, [PERSON])
+    else:
+        enqueue_throttled(run, PERSON, throttled)
+    rows = warehouse.read("retry_persons").select("id", "person_link", "raw_id", "retry_count", "last_error")
+    assert sorted(map(tuple, rows.collect())) == [(1, "/other", None, 3, None), (2, "/own", 5, 1, "HTTP 429")]
+    assert run.changes("retry_persons") == Changes(updated=2)
