@@ -67,6 +67,26 @@ def sieve(rows: DataFrame, wanted: DataFrame, on: Sequence[str], /, **flags: str
     )
 
 
+def sieve_ids(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
+    """:func:`sieve` for an integer id. Neighbouring ids share a cell, so far less is broadcast.
+
+    The filter is a bitmap of at most ``SIEVE_CELLS`` rows. Only ids that lie millions apart can be confused.
+    """
+    number = f"coalesce(bigint({id_column}), 0L)"
+    # Each stretch of ids starts at a cell of its own, so that evenly spaced stretches do not overlap.
+    start = f"hash(shiftright({number}, 6) div {SIEVE_CELLS})"
+    cell = f"pmod(shiftright({number}, 6) + {start}, {SIEVE_CELLS}) AS _cell"
+    mask = f"shiftleft(1L, int({number} & 63))"
+    return sql(
+        f"""SELECT /*+ BROADCAST(filter) */ r.* EXCEPT (_cell, _mask)
+            FROM (SELECT *, {cell}, {mask} AS _mask FROM $rows) r
+            JOIN (SELECT {cell}, bit_or({mask}) AS _bits FROM $wanted GROUP BY 1) filter
+              ON r._cell = filter._cell AND _bits & _mask != 0""",
+        rows=rows,
+        wanted=wanted,
+    )
+
+
 def exclude(rows: DataFrame, unwanted: DataFrame, id_column: str) -> DataFrame:
     """An anti join on an integer id, for rows that are too wide to shuffle.
 

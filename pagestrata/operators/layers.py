@@ -10,10 +10,13 @@ per key:
 * ``adds_raw``, ``adds_bronze`` and ``adds_silver``.
 
 A new row takes the id of the envelope that it comes from.
+
+A load decides on keys alone. Only a ``loaded`` envelope that gives a new row then gets its contents back.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from functools import partial
 
@@ -23,12 +26,57 @@ from pyspark.sql import functions as F
 from pagestrata.entities import Entity
 from pagestrata.functions.payloads import to_payload
 from pagestrata.operators.entries import entry_to_json, of_entities
-from pagestrata.operators.joins import lookup
+from pagestrata.operators.joins import lookup, sieve_ids
 from pagestrata.operators.ordering import first_per_key, sortable
-from pagestrata.operators.routing import RAW_KEY, route_envelopes
+from pagestrata.operators.routing import RAW_KEY, RAW_KEY_PARTS, route_envelopes
 from pagestrata.operators.stored_keys import KEY, KEY_TEXT, NOTHING_STORED, PER_KEY, StoredKeys, with_key_text
 from pagestrata.sqltext import aliased, choose, quote, sql, struct, with_columns
 
+# A task brings this many envelopes together with their keys: few enough to sort in memory.
+MIN_ENVELOPES_PER_TASK, MAX_ENVELOPES_PER_TASK = 10_000, 100_000
+# What a successful envelope has besides its details, and no decision about its key needs.
+_CONTENTS = ("section", "item_name", "item_link", "error")
+
+
+def without_contents(routed: DataFrame, columns: Sequence[str] = _CONTENTS) -> DataFrame:
+    """Routed envelopes without details, and the successes without ``columns``; see :func:`with_contents`."""
+    blanked = {name: f"IF(route = 'load', NULL, {name})" for name in columns}
+    return with_columns(routed, details="IF(false, details, NULL)", **blanked)
+
+
+def with_contents(plan: DataFrame, routed: DataFrame, entities: Sequence[Entity], size: int) -> DataFrame:
+    """A written plan of ``size`` keys that were loaded :func:`without_contents`, with these filled in.
+
+    No other envelope is shuffled, and these are shuffled once, in runs of neighbours, which compress well.
+    The number of tasks grows with ``size``, so that none has to sort on disk.
+    """
+    decisions = [name for name in plan.columns if name not in (*RAW_KEY, "loaded")]
+    digest = f"xxhash64({', '.join(RAW_KEY)}) AS digest"
+    decided = plan.selectExpr(
+        "loaded.seq", digest, f"struct(loaded.id, loaded.country_id, {', '.join(decisions)}) AS decided"
+    )
+    contents = f"entity, country_name, country_link, {', '.join(_CONTENTS)}, {_details(entities)} AS details"
+    whole = sieve_ids(routed.where("route = 'load'"), decided, "seq").selectExpr(
+        "seq", digest, f"struct({contents}) AS whole"
+    )
+    busy = min(plan.sparkSession.sparkContext.defaultParallelism, size // MIN_ENVELOPES_PER_TASK)
+    tasks = max(math.ceil(size / MAX_ENVELOPES_PER_TASK), busy, 1)
+    together = decided.unionByName(whole, allowMissingColumns=True)
+    paired = sql(
+        """SELECT seq, decided.*, whole.*
+           FROM (SELECT seq, any_value(decided, true) AS decided, any_value(whole, true) AS whole
+                 FROM $together GROUP BY seq, digest, stretch)
+           WHERE decided IS NOT NULL""",
+        together=with_columns(together, stretch="shiftright(seq, 8)").repartition(tasks, "stretch"),
+    )
+    return paired.selectExpr("*", *RAW_KEY_PARTS, f"{_envelope(entities)} AS loaded").select(plan.columns)
+
+
+def uses_loaded(stages: Sequence[str]) -> str:
+    """SQL for whether a key of a plan adds its ``loaded`` envelope to one of these stages."""
+    uses = {"raw": "adds_raw AND throttled IS NULL", "bronze": "adds_bronze", "silver": "adds_silver"}
+    return f"(loaded IS NOT NULL AND ({' OR '.join(uses.get(stage, 'false') for stage in stages)}))"
+
 
 def first_envelopes(
     envelopes: DataFrame, entities: Sequence[Entity], keys: Sequence[str], /, **aggregates: str
@@ -61,7 +109,7 @@ def plan_load(
 ) -> DataFrame:
     """The plan for routed envelopes with ``id``, ``id_alliance`` and ``country_id``.
 
-    Stored keys enter the envelopes' own aggregation, so the wide rows are shuffled once. Where finding
+    Stored keys enter the envelopes' own aggregation, so the envelopes are shuffled once. Where finding
     ``country_id`` takes a shuffle, pass the envelopes without it, and those that have it as ``linked``.
     """
     firsts = first_envelopes if linked is None else partial(_firsts_with_parents, linked)
@@ -189,8 +237,13 @@ def preview_silver(
 def _firsts_with_parents(
     linked: DataFrame, rows: DataFrame, entities: Sequence[Entity], keys: Sequence[str], /, **aggregates: str
 ) -> DataFrame:
-    """:func:`first_envelopes`, with each ``country_id`` brought in by a narrow row of ``linked``."""
-    parents = linked.selectExpr(*keys, "route", "struct(id, country_id) AS parent")
+    """:func:`first_envelopes`, with each ``country_id`` brought in by a narrow row of ``linked``.
+
+    For a success that row is all there is: its contents are left to :func:`with_contents`.
+    """
+    named = dict.fromkeys([*keys, *KEY, "alliance", "route", "seq"])
+    parents = linked.selectExpr(*named, "IF(route = 'load', id, NULL) id", "struct(id, country_id) AS parent")
+    rows = rows.where("route IS DISTINCT FROM 'load'")
     firsts = first_envelopes(
         with_columns(rows, country_id="bigint(NULL)").unionByName(parents, allowMissingColumns=True),
         entities,

@@ -19,14 +19,21 @@ from pagestrata.operators import retry_queue
 from pagestrata.operators.alliances import with_alliance_id
 from pagestrata.operators.entries import of_entities
 from pagestrata.operators.integrity import without
-from pagestrata.operators.layers import layer_rows, plan_bucketed_load, plan_load
+from pagestrata.operators.layers import (
+    layer_rows,
+    plan_bucketed_load,
+    plan_load,
+    uses_loaded,
+    with_contents,
+    without_contents,
+)
 from pagestrata.operators.routing import THROTTLED, rejected_envelopes, route_envelopes
 from pagestrata.operators.stored_keys import StoredKeys
 from pagestrata.operators.stored_queue import replay_on
 from pagestrata.plans.key_tables import KeyTable, bucketed_keys
 from pagestrata.plans.linking import Batch, link_to_parents
 from pagestrata.plans.runs import Changes, Pending, Run
-from pagestrata.scratch import materialize_counted, materialize_measured
+from pagestrata.scratch import materialize, materialize_counted, materialize_measured
 from pagestrata.session import in_parallel, map_in_parallel
 from pagestrata.sqltext import empty_frame, quote, union_all
 
@@ -52,7 +59,7 @@ def load_envelopes(
     routed = route_envelopes(of_entities(envelopes, entities), throttled)
 
     def load() -> DataFrame:
-        batch = link_to_parents(run, routed.where("route != 'reject'"))
+        batch = link_to_parents(run, without_contents(routed.where("route != 'reject'")))
         queued = entities if "retry" in stages else ()
         empty = [entity for entity in queued if not run.warehouse.is_written(entity.table("retry"))]
         with _plan_batch(run, batch, entities) as planned:
@@ -61,14 +68,15 @@ def load_envelopes(
                 lambda: compute_plan(planned, entities, stages),
                 lambda: _replay_empty_queues(batch, empty),
             )
-        layers = [partial(prepare_layer, run, plan, table, "load") for table in tables]
+        whole = _completed(plan, routed, entities, stages) if tables else plan
+        layers = [partial(prepare_layer, run, whole, table, "load") for table in tables]
         queues = [
             partial(_prepare_queue, run, batch, plan, entity, replayed.get(entity)) for entity in queued
         ]
         run.write_together([*layers, *queues])
         if run.warehouse.key_buckets() and set(LAYERS) <= set(stages):
             map_in_parallel(run.spark, lambda entity: KeyTable(run.warehouse, entity).record(plan), entities)
-        return plan
+        return whole
 
     def set_aside_rejects() -> None:
         run.set_aside("rejects", rejected_envelopes(routed))
@@ -135,10 +143,11 @@ def prepare_upsert(
 
 @contextmanager
 def _plan_batch(run: Run, batch: Batch, entities: Sequence[Entity]) -> Iterator[DataFrame]:
-    """The batch's plan, for which its details are shuffled once however many countries it mentions."""
+    """The batch's plan, for which no details are shuffled however many countries it mentions."""
     envelopes, linked = batch.envelopes, None
     if batch.shuffled:
         envelopes, linked = with_alliance_id(batch.numbered, run.warehouse.read("alliances")), batch.envelopes
+    envelopes = without_contents(envelopes, ["country_link"])
     if buckets := run.warehouse.key_buckets():
         with bucketed_keys(run.warehouse, entities) as states:
             yield plan_bucketed_load(envelopes, states, buckets, entities, linked)
@@ -146,6 +155,16 @@ def _plan_batch(run: Run, batch: Batch, entities: Sequence[Entity]) -> Iterator[
         yield plan_load(envelopes, stored_keys(run, batch, entities), entities, linked)
 
 
+def _completed(
+    plan: DataFrame, routed: DataFrame, entities: Sequence[Entity], stages: Sequence[str]
+) -> DataFrame:
+    """The plan with the contents of the envelopes that give new rows."""
+    used = uses_loaded(stages)
+    adding = plan.where(used)
+    completed = materialize(with_contents(adding, routed, entities, adding.count()))
+    return completed.unionByName(plan.where(f"NOT {used}"))
+
+
 def _replay_empty_queues(batch: Batch, entities: Sequence[Entity]) -> dict[Entity, _Replayed]:
     """Queues that were never written need no plan, and can all be replayed together."""
     if not entities:
