@@ -86,7 +86,8 @@ class Warehouse:
         """Where a table's files are."""
         if name not in self._folders:
             schema = ddl(ALL_TABLES[name])
-            options = {"maxRecordsPerFile": str(QUEUE_ROWS_PER_FILE)} if name in _QUEUES else {}
+            options = {"compression": "zstd"}
+            options |= {"maxRecordsPerFile": str(QUEUE_ROWS_PER_FILE)} if name in _QUEUES else {}
             self._folders[name] = TableFolder(self.spark, f"{self.root}/{name}", schema, options=options)
         return self._folders[name]
 

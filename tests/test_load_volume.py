@@ -1,5 +1,8 @@
 """How much a load moves and writes. Rows are made up."""
 
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from pagestrata.entities import LAYERS, PERSON
@@ -13,6 +16,11 @@ def person(seq, link, **outcome):
     return entry | (outcome or {"details": {"name": f"Name {seq}"}})
 
 
+def codecs(folder):
+    files = (pq.read_metadata(path) for path in Path(str(folder).removeprefix("file://")).rglob("*.parquet"))
+    return {file.row_group(0).column(0).compression for file in files if file.num_rows}
+
+
 def test_a_repeated_load_moves_only_the_details_of_new_keys(warehouse, table):
     known = [person(1, "/a"), person(2, "/b", error="429"), person(3, "/b")]
     load_envelopes(Run(warehouse), table("envelopes", known), [PERSON], LAYERS)
@@ -33,3 +41,9 @@ def test_an_id_sieve_loses_no_row_and_repeats_none(spark, monkeypatch, cells):
     ids = [row.id for row in kept.collect()]
     assert len(ids) == len(set(ids)) and set(wanted) <= set(ids) and 3 not in ids
     assert cells == 1 or set(ids) == set(wanted)
+
+
+def test_layers_and_queues_are_stored_compactly(warehouse, table):
+    for name in ("raw_persons", "retry_persons"):
+        warehouse.append(name, table(name, [{"id": 1, "payload": "{}"}]))
+    assert codecs(warehouse.root) == {"ZSTD"}
