@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from pagestrata.operators import claims
 from pagestrata.operators.integrity import Tables, UniqueKey, references, unique_keys
-from pagestrata.operators.joins import lookup, sieve
+from pagestrata.operators.joins import exclude, lookup, sieve, sieve_ids
 from pagestrata.operators.ordering import number_rows
 from pagestrata.schemas import REFERRING_COLUMNS, id_column
 from pagestrata.scratch import materialize, materialize_measured
@@ -48,7 +48,8 @@ def judge(table: str, rows: DataFrame, stored: Tables) -> DataFrame:
         "SELECT key, bool_or(is_stored) AS is_stored FROM $keys GROUP BY key HAVING count(*) > 1",
         keys=wanted.selectExpr("key", "false AS is_stored").union(taken),
     )
-    findings = [*_flaws(table, offered, stored), lookup(wanted, contested, ["key"], "inner")]
+    # Once written, the few contested keys measure small. Otherwise Spark may broadcast all the claims.
+    findings = [*_flaws(table, offered, stored), lookup(wanted, materialize(contested), ["key"], "inner")]
     findings, found = materialize_measured(
         union_all(part.toDF("id", "reason", "key", "is_certain") for part in findings),
         open="count_if(NOT is_certain)",
@@ -76,12 +77,13 @@ def _claims(table: str, rows: DataFrame, order: str) -> DataFrame:
     keys = unique_keys(table) or [UniqueKey("duplicate_key", "0L", "alliance_name")]
     keys = [UniqueKey("duplicate_id", id_column(table)), *keys]
     values = ", ".join(
-        f"""{quote(key.rule)},
-            IF({key.applies}, to_json(array('{n}', string({key.number}), {key.name}, {key.link})), NULL)"""
+        f"""named_struct('reason', {quote(key.rule)}, 'key',
+            IF({key.applies}, to_json(array('{n}', string({key.number}), {key.name}, {key.link})), NULL))"""
         for n, key in enumerate(keys)
     )
-    stacked = rows.selectExpr(f"{order} AS id", f"stack({len(keys)}, {values}) AS (reason, key)")
-    return stacked.where("key IS NOT NULL")
+    # Spark sees through explode that an empty table has no claims, and then builds no sieve for it.
+    claimed = rows.selectExpr(f"{order} AS id", f"explode(array({values})) AS claim")
+    return claimed.select("id", "claim.*").where("key IS NOT NULL")
 
 
 def _flaws(table: str, offered: DataFrame, stored: Tables) -> Iterator[DataFrame]:
@@ -95,8 +97,8 @@ def _flaws(table: str, offered: DataFrame, stored: Tables) -> Iterator[DataFrame
         yield finding(offered.where(f"{column} IS NULL"), f"missing_{column}")
     for column, target in references(table).items():
         referring = offered.select("position", column).where(f"{column} IS NOT NULL")
-        present = sieve(stored[target].selectExpr(f"{id_column(target)} AS {column}"), referring, [column])
-        yield finding(lookup(referring, present, [column], "anti"), f"dangling_{column}")
+        present = sieve_ids(stored[target].selectExpr(f"{id_column(target)} AS {column}"), referring, column)
+        yield finding(exclude(referring, present, column), f"dangling_{column}")
 
 
 def _lost_claims(contested: DataFrame, refused: DataFrame) -> DataFrame:

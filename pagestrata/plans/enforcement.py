@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pagestrata.operators.admission import judge, require_accepted
 from pagestrata.operators.integrity import Tables, references
-from pagestrata.operators.joins import lookup, sieve
+from pagestrata.operators.joins import lookup, sieve_ids
 from pagestrata.plans.runs import Run, logged_run
 from pagestrata.schemas import TRACKED, id_column
 from pagestrata.session import map_in_parallel
@@ -30,7 +30,7 @@ def checked_append(run: Run, table: str, rows: DataFrame, *, strict: bool = Fals
     refused = _as_records(table, judged.where("reason IS NOT NULL"), "reason")
     # A row that is offered again is already in the table, or already among the refused.
     for known in (_as_records(table, stored[table]), warehouse.read("refused_rows")):
-        refused = lookup(refused, sieve(known, refused, ["id"]), ["record", "table_name"], "anti")
+        refused = lookup(refused, sieve_ids(known, refused, "id"), ["record", "table_name"], "anti")
     warehouse.append("refused_rows", run.stamp(refused.distinct()))
     if strict:
         require_accepted(table, judged)

@@ -5,8 +5,9 @@ import random
 import pytest
 
 from pagestrata.entities import PERSON
-from pagestrata.operators import claims
+from pagestrata.operators import admission, claims
 from pagestrata.operators.admission import RefusedRowsError
+from pagestrata.operators.joins import sieve
 from pagestrata.plans.enforcement import checked_append, import_enforced
 from pagestrata.plans.load import load_envelopes
 from pagestrata.plans.retries import enqueue_throttled
@@ -136,3 +137,27 @@ def test_a_renewed_queue_row_takes_its_raw_row_from_the_row_of_another_entry(spa
     rows = warehouse.read("retry_persons").select("id", "person_link", "raw_id", "retry_count", "last_error")
     assert sorted(map(tuple, rows.collect())) == [(1, "/other", None, 3, None), (2, "/own", 5, 1, "HTTP 429")]
     assert run.changes("retry_persons") == Changes(updated=2)
+
+
+def test_references_are_checked_without_broadcasting_a_row_for_each(spark):
+    def broadcast_rows(node):
+        if node.nodeName() == "BroadcastExchange":
+            yield node.metrics().apply("numOutputRows").value()
+        name, children = node.nodeName(), node.children()
+        below = [children.apply(n) for n in range(children.size())]
+        below += [node.executedPlan()] if name == "AdaptiveSparkPlan" else []
+        below += [node.plan()] if name.endswith("QueryStage") else []
+        for child in below:
+            yield from broadcast_rows(child)
+
+    ids = spark.range(6_400)
+    offered = ids.selectExpr("id", "id AS position", "'{}' AS payload", "id + 1 AS id_alliance")
+    *_, dangling = admission._flaws("raw_countries", offered, {"alliances": ids.toDF("id_alliance")})
+    assert [row.position for row in dangling.collect()] == [6_399]
+    assert 0 < max(broadcast_rows(dangling._jdf.queryExecution().executedPlan())) <= 101
+
+
+def test_an_empty_table_is_not_sieved_for_the_offered_keys(warehouse, table):
+    wanted = admission._claims("raw_countries", table("raw_countries", [country(1, "Ona")]), "id")
+    taken = sieve(admission._claims("raw_countries", warehouse.read("raw_countries"), "id"), wanted, ["key"])
+    assert "Broadcast" not in taken._jdf.queryExecution().executedPlan().toString()
