@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from pagestrata.entities import ENTITIES, LAYERS, STAGES, Entity, describe_table
+from pagestrata.metrics import Measured
 from pagestrata.operators import retry_queue
 from pagestrata.operators.alliances import with_alliance_id
 from pagestrata.operators.entries import of_entities
@@ -33,7 +34,7 @@ from pagestrata.operators.stored_queue import replay_on
 from pagestrata.plans.key_tables import KeyTable, bucketed_keys
 from pagestrata.plans.linking import Batch, link_to_parents
 from pagestrata.plans.runs import Changes, Pending, Run
-from pagestrata.scratch import materialize, materialize_counted, materialize_measured
+from pagestrata.scratch import materialize_compactly, materialize_counted, materialize_measured
 from pagestrata.session import in_parallel, map_in_parallel
 from pagestrata.sqltext import empty_frame, quote, union_all
 
@@ -102,7 +103,9 @@ def compute_plan(
         for entity in entities
         if layer in stages
     }
-    plan, sizes = materialize_measured(plan, **counts)
+    measured = Measured(plan, **counts)
+    plan = materialize_compactly(measured.rows)
+    sizes = measured.result(lambda: plan)
     return plan, [table for table in counts if sizes[table]]
 
 
@@ -161,7 +164,7 @@ def _completed(
     """The plan with the contents of the envelopes that give new rows."""
     used = uses_loaded(stages)
     adding = plan.where(used)
-    completed = materialize(with_contents(adding, routed, entities, adding.count()))
+    completed = materialize_compactly(with_contents(adding, routed, entities, adding.count()))
     return completed.unionByName(plan.where(f"NOT {used}"))
 
 

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 from functools import cache
@@ -22,6 +22,7 @@ from pagestrata.sources.files import FileSystem
 
 # Dictionaries and statistics take about half the time of a write, and short-lived tables gain little.
 _QUICK_PARQUET = {"parquet.enable.dictionary": "false", "parquet.column.statistics.enabled": "false"}
+_COMPACT_PARQUET = _QUICK_PARQUET | {"compression": "zstd"}
 _current_space: ContextVar[str | None] = ContextVar("scratch_space", default=None)
 
 
@@ -69,6 +70,11 @@ def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFram
     return _written(rows, spark, scratch_path(spark, "table"))
 
 
+def materialize_compactly(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, with stronger compression for a large table of texts."""
+    return _written(rows, rows.sparkSession, scratch_path(rows.sparkSession, "table"), _COMPACT_PARQUET)
+
+
 def materialize_measured(rows: DataFrame, /, **metrics: str) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and also return the named aggregates without a second pass."""
     measured = Measured(rows, **metrics)
@@ -98,6 +104,8 @@ class LoopTable:
         return written, measured.result(lambda: written)
 
 
-def _written(rows: DataFrame, reader: SparkSession, path: str) -> DataFrame:
-    rows.write.options(**_QUICK_PARQUET).parquet(path)
+def _written(
+    rows: DataFrame, reader: SparkSession, path: str, options: Mapping[str, str] = _QUICK_PARQUET
+) -> DataFrame:
+    rows.write.options(**options).parquet(path)
     return reader.read.schema(rows.schema).parquet(path)

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from pagestrata.entities import LAYERS, PERSON
 from pagestrata.operators import joins
@@ -16,6 +17,16 @@ def person(seq, link, **outcome):
     return entry | (outcome or {"details": {"name": f"Name {seq}"}})
 
 
+@pytest.fixture
+def computed(monkeypatch):
+    """The intermediate tables that are written during a test, by their paths."""
+    tables, write = {}, DataFrameWriter.parquet
+    monkeypatch.setattr(
+        DataFrameWriter, "parquet", lambda self, path: (tables.update({path: self._df}), write(self, path))
+    )
+    return tables
+
+
 def codecs(folder):
     files = (pq.read_metadata(path) for path in Path(str(folder).removeprefix("file://")).rglob("*.parquet"))
     return {file.row_group(0).column(0).compression for file in files if file.num_rows}
@@ -47,3 +58,11 @@ def test_layers_and_queues_are_stored_compactly(warehouse, table):
     for name in ("raw_persons", "retry_persons"):
         warehouse.append(name, table(name, [{"id": 1, "payload": "{}"}]))
     assert codecs(warehouse.root) == {"ZSTD"}
+
+
+def test_a_raw_load_keeps_only_the_first_details_and_keeps_them_compactly(spark, warehouse, table, computed):
+    envelopes = table("envelopes", [person(1, "/a"), person(2, "/b", error="429"), person(3, "/b")])
+    load_envelopes(Run(warehouse), envelopes, [PERSON], ["raw"])
+    plans = {path: spark.read.parquet(path) for path, rows in computed.items() if "loaded" in rows.columns}
+    held = {path: plan.where("loaded.details IS NOT NULL").count() for path, plan in plans.items()}
+    assert [(count, codecs(path)) for path, count in held.items() if count] == [(1, {"ZSTD"})]
