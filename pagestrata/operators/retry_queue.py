@@ -13,7 +13,7 @@ from pagestrata.entities import Entity
 from pagestrata.functions.payloads import to_payload
 from pagestrata.operators.alliances import with_alliance_name
 from pagestrata.operators.entries import entry_to_json
-from pagestrata.operators.joins import lookup
+from pagestrata.operators.joins import lookup, sieve
 from pagestrata.operators.ordering import first_per_key, previous_value, sortable
 from pagestrata.operators.routing import RAW_KEY
 from pagestrata.scratch import materialize
@@ -51,8 +51,8 @@ def throttlings(events: DataFrame, id_span: int) -> DataFrame:
     whatever came before. So each spell from one throttled envelope to the next stands alone: the row
     is removed during it exactly if a success for the same country falls into it.
     """
-    throttled_slots = events.where("retry IS NOT NULL").selectExpr(*SLOT_KEY).distinct()
-    relevant = lookup(events, throttled_slots, SLOT_KEY, "semi", nulls_match=True).distinct()
+    # A slot that slips through the sieve has no throttled envelope, and so gives no row.
+    relevant = sieve(events, events.where("retry IS NOT NULL"), SLOT_KEY).distinct()
     return sql(
         f"""SELECT {_SLOT}, max(retry) AS entry,
                    opened_by IS NULL

@@ -1,5 +1,6 @@
 """How much a load moves and writes. Rows are made up."""
 
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -7,7 +8,8 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from pagestrata.entities import LAYERS, PERSON
-from pagestrata.operators import joins
+from pagestrata.operators import joins, retry_queue
+from pagestrata.operators.routing import route_envelopes
 from pagestrata.plans.load import load_envelopes
 from pagestrata.plans.runs import Run
 
@@ -66,3 +68,13 @@ def test_a_raw_load_keeps_only_the_first_details_and_keeps_them_compactly(spark,
     plans = {path: spark.read.parquet(path) for path, rows in computed.items() if "loaded" in rows.columns}
     held = {path: plan.where("loaded.details IS NOT NULL").count() for path, plan in plans.items()}
     assert [(count, codecs(path)) for path, count in held.items() if count] == [(1, {"ZSTD"})]
+
+
+@pytest.mark.parametrize("cells", [1, 1 << 21])
+def test_slots_that_were_never_throttled_are_left_out_before_any_shuffle(spark, table, monkeypatch, cells):
+    monkeypatch.setattr(joins, "SIEVE_CELLS", cells)
+    rows = [person(n, f"/{n}", error="429") for n in range(60)] + [person(n, f"/{n}") for n in range(60, 200)]
+    events = retry_queue.queue_events(route_envelopes(table("envelopes", rows)).selectExpr("*", "seq AS id"))
+    steps = retry_queue.throttlings(events, 200)
+    assert not re.search("LeftSemi|SortMergeJoin", steps._jdf.queryExecution().executedPlan().toString())
+    assert sorted(row.link_key for row in steps.collect()) == sorted(f"/{n}" for n in range(60))
