@@ -18,7 +18,7 @@ from pagestrata.functions.payloads import is_json
 from pagestrata.operators.entries import of_entities
 from pagestrata.operators.joins import lookup
 from pagestrata.operators.layers import envelope_payload
-from pagestrata.scratch import materialize, materialize_measured
+from pagestrata.scratch import materialize, materialize_compactly, materialize_measured
 from pagestrata.session import map_in_parallel
 from pagestrata.sources import json_ranges
 from pagestrata.sources.documents import Scan
@@ -64,7 +64,7 @@ def cut_files(
 
     ranges = listed.selectExpr("file_id", f"explode(sequence(0L, greatest(size - 1, 0), {step})) AS start")
     ranges = materialize(_with_states(files, ranges.repartition(tasks), step))
-    pieces = materialize(_checked(_pieces(files, ranges.repartition(tasks), step)))
+    pieces = materialize_compactly(_checked(_pieces(files, ranges.repartition(tasks), step)))
     carried = materialize(lookup(_carried_over(pieces), listed.drop("size"), ["file_id"]))
     objects = pieces.where(f"is_item AND startswith(text, {quote('{')})")
     records = lookup(objects, carried, ["start", "file_id"], "inner").selectExpr(

@@ -12,6 +12,7 @@ from pagestrata.operators import joins, retry_queue
 from pagestrata.operators.routing import route_envelopes
 from pagestrata.plans.load import load_envelopes
 from pagestrata.plans.runs import Run
+from pagestrata.sources.document_files import cut_files
 
 
 def person(seq, link, **outcome):
@@ -78,3 +79,9 @@ def test_slots_that_were_never_throttled_are_left_out_before_any_shuffle(spark,
     steps = retry_queue.throttlings(events, 200)
     assert not re.search("LeftSemi|SortMergeJoin", steps._jdf.queryExecution().executedPlan().toString())
     assert sorted(row.link_key for row in steps.collect()) == sorted(f"/{n}" for n in range(60))
+
+
+def test_the_records_of_a_document_are_kept_compactly(spark, tmp_path, computed):
+    (tmp_path / "persons.json").write_text('{"Pact": [{"error": "a"}, {"error": "b"}]}')
+    assert cut_files(spark, str(tmp_path))[0].count() == 2
+    assert [codecs(path) for path, rows in computed.items() if "text" in rows.columns] == [{"ZSTD"}]
