@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from pagestrata.entities import LAYERS, PERSON
-from pagestrata.operators import joins, retry_queue
+from pagestrata.operators import joins, layers, retry_queue
 from pagestrata.operators.routing import route_envelopes
 from pagestrata.plans.load import load_envelopes
 from pagestrata.plans.runs import Run
@@ -85,3 +85,12 @@ def test_the_records_of_a_document_are_kept_compactly(spark, tmp_path, computed)
     (tmp_path / "persons.json").write_text('{"Pact": [{"error": "a"}, {"error": "b"}]}')
     assert cut_files(spark, str(tmp_path))[0].count() == 2
     assert [codecs(path) for path, rows in computed.items() if "text" in rows.columns] == [{"ZSTD"}]
+
+
+def test_a_larger_batch_sorts_its_details_in_more_tasks(warehouse, table, computed, monkeypatch):
+    monkeypatch.setattr(layers, "MAX_ENVELOPES_PER_TASK", 4)
+    run, envelopes = Run(warehouse), table("envelopes", [person(300 * n, f"/{n}") for n in range(44)] * 2)
+    load_envelopes(run, envelopes, [PERSON], LAYERS)
+    plan = list(computed.values())[-1]._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"hashpartitioning\(stretch\S+ (\d+)", plan) == ["11"]
+    assert [run.changes(PERSON.table(layer)).inserted for layer in LAYERS] == [44, 44, 44]
