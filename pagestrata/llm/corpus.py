@@ -38,15 +38,17 @@ def measure(texts: DataFrame) -> tuple[int, int]:
 
 
 def small_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of bounded text size. A text is never cut.
-
-    Arrow and numpy each hoard the memory that they free, so both hand it back after every batch.
-    """
+    """The same rows in batches of bounded text size. A text is never cut. Memory is released after each."""
     for batch in batches:
         for rows in bounded_slices(pc.binary_length(batch["text"]).to_numpy(), BATCH_BYTES):
             yield batch[rows]
-            pa.default_memory_pool().release_unused()
-            pa.system_memory_pool().release_unused()
+            release_memory()
+
+
+def release_memory() -> None:
+    """Hand back what Arrow and numpy have freed. Each would hoard it, out of the other's reach."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def without_ids(documents: DataFrame, rejected: DataFrame) -> DataFrame:

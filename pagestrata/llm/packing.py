@@ -15,8 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pagestrata.llm.arrays import binary_column, owners, ranges
-from pagestrata.llm.corpus import measure, texts_of
+from pagestrata.llm.arrays import binary_column, owners, ranges, runs
+from pagestrata.llm.corpus import measure, release_memory, texts_of
 from pagestrata.llm.tokens import batch_encoder
 from pagestrata.scratch import materialize_counted
 from pagestrata.sqltext import sql, with_columns
@@ -71,22 +71,33 @@ def pack_pieces(
     Every group sees the corpus's mix of lengths, so this adds next to no padding. Pieces of equal length
     are placed by ``doc_id`` and ``start``. Sequence ids are unique but may have gaps. Unless their
     ``expected_pieces`` is given, the pieces are written once to count them.
+
+    Spark sorts each group and streams it through the packer, which holds one batch of ids at a time.
     """
     pieces = pieces.drop("sequence_id", "offset")
     if expected_pieces is None:
         pieces, expected_pieces = materialize_counted(pieces)
     groups = max(1, math.ceil(expected_pieces / pieces_per_group))
-    order = [("length", "descending"), ("doc_id", "ascending"), ("start", "ascending")]
-
-    def pack(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
-        group = group.sort_by(order)
-        sequences, offsets = best_fit(group["length"].to_pylist(), sequence_length)
-        sequence_ids = pa.array(np.array(sequences) * groups + key[0].as_py())
-        return group.append_column("sequence_id", sequence_ids).append_column("offset", pa.array(offsets))
 
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, packer = None, None
+        for batch in batches:
+            dealt_to = batch["sequence_id"].to_numpy()
+            for first, size in zip(*runs(dealt_to), strict=True):
+                if dealt_to[first] != current:
+                    current, packer = dealt_to[first], _Packer(sequence_length)
+                own = batch.slice(first, size).drop_columns(["sequence_id", "offset"])
+                sequences, offsets = packer.place(own["length"].to_pylist())
+                sequence_ids = pa.array(np.array(sequences) * groups + current)
+                placed = own.append_column("sequence_id", sequence_ids)
+                yield placed.append_column("offset", pa.array(offsets))
+            release_memory()
+
+    # Until a piece is placed, its ``sequence_id`` is the number of its group.
+    dealt = with_columns(pieces, sequence_id=f"pmod(xxhash64(doc_id, start, length), {groups})", offset="0L")
+    order = ["sequence_id", F.desc("length"), F.asc_nulls_last("doc_id"), F.asc_nulls_last("start")]
     schema = with_columns(pieces, sequence_id="0L", offset="0L").schema
-    group = F.expr(f"pmod(xxhash64(doc_id, start, length), {groups})")
-    return pieces.groupBy(group).applyInArrow(pack, schema)
+    return dealt.repartition("sequence_id").sortWithinPartitions(*order).mapInArrow(pack, schema)
 
 
 def assemble_sequences(placed: DataFrame, pad_id: int, sequence_length: int = SEQUENCE_LENGTH) -> DataFrame:
@@ -110,20 +121,31 @@ def assemble_sequences(placed: DataFrame, pad_id: int, sequence_length: int = SE
 
 def best_fit(lengths: Sequence[int], capacity: int) -> tuple[list[int], list[int]]:
     """Put each item, in turn, in the fullest sequence that takes it. Returns sequences and offsets."""
-    open_sequences = _CapacityTree(capacity)
-    sequences, offsets, opened = [], [], 0
-    for length in lengths:
-        if not 0 < length <= capacity:
-            raise ValueError(f"a piece of {length} ids does not fit a sequence of {capacity}")
-        if room := open_sequences.tightest(length):
-            sequence = open_sequences.pop(room)
-        else:
-            sequence, room, opened = opened, capacity, opened + 1
-        sequences.append(sequence)
-        offsets.append(capacity - room)
-        if room > length:
-            open_sequences.push(room - length, sequence)
-    return sequences, offsets
+    return _Packer(capacity).place(lengths)
+
+
+class _Packer:
+    """:func:`best_fit` for items that arrive a few at a time."""
+
+    def __init__(self, capacity: int):
+        self._capacity, self._opened = capacity, 0
+        self._open = _CapacityTree(capacity)
+
+    def place(self, lengths: Sequence[int]) -> tuple[list[int], list[int]]:
+        capacity, sequences, offsets = self._capacity, [], []
+        for length in lengths:
+            if not 0 < length <= capacity:
+                raise ValueError(f"a piece of {length} ids does not fit a sequence of {capacity}")
+            if room := self._open.tightest(length):
+                sequence = self._open.pop(room)
+            else:
+                sequence, room = self._opened, capacity
+                self._opened += 1
+            sequences.append(sequence)
+            offsets.append(capacity - room)
+            if room > length:
+                self._open.push(room - length, sequence)
+        return sequences, offsets
 
 
 class _CapacityTree:

@@ -15,9 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from pagestrata.llm.corpus import small_batches
+from pagestrata.llm.arrays import list_column
+from pagestrata.llm.corpus import release_memory, small_batches
 
 MEMO_BYTES = 64 << 20
+_MEMO_PAGES = 64
 _WORDS_PER_CALL = 256
 _SPACING_PROBE = " It's  two\twords,\r\n\n12 more.\v(é)\f"
 # A plain word is a run of Latin-1 letters, and perhaps one of these marks after it.
@@ -50,9 +52,8 @@ class Encoder:
         by_word = [token for word in _SPACING_PROBE.split() for token in self._ids_of(word)]
         self._drops_spaces = by_word == self._ids_of(_SPACING_PROBE)
         self._spelling = self._probed_spelling() if self._drops_spaces else None
-        self._words = pa.array([], pa.string())
-        self._offsets = np.zeros(1, np.int64)
-        self._ids = np.empty(0, np.uint32)
+        self._id_type = np.min_scalar_type(max(self._tokenizer.get_vocab().values(), default=0))
+        self._memo = _Memo()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and their number per text."""
@@ -87,47 +88,79 @@ class Encoder:
         return np.concatenate(encoded), np.cumsum([len(ids) for ids in encoded])
 
     def _by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts)
-        words = split.flatten().dictionary_encode()
-        slots = self._remember(words.dictionary)
-        encoded = pa.LargeListArray.from_arrays(self._offsets, self._ids).take(slots).take(words.indices)
-        return encoded.values.to_numpy(), encoded.offsets.to_numpy()[split.offsets.to_numpy()[1:]]
-
-    def _remember(self, words: pa.Array) -> np.ndarray:
-        """The slot of each distinct word in the memo, after adding those that are new."""
-        while self._words.nbytes + self._offsets.nbytes + self._ids.nbytes > MEMO_BYTES:
-            # Common words come early, so the older half is the one worth keeping.
-            kept = len(self._words) // 2
-            self._words, self._offsets = self._words[:kept], self._offsets[: kept + 1]
-            self._ids = self._ids[: self._offsets[-1]]
-        places = pc.index_in(self._words, value_set=words).fill_null(-1).to_numpy()
-        known = np.flatnonzero(places >= 0)
-        slots = np.full(len(words), -1)
-        slots[places[known]] = known
-        new = np.flatnonzero(slots < 0)
+        words, last_words = _split(texts)
+        release_memory()
+        distinct = self._of_words(words.dictionary)
+        release_memory()
+        encoded = distinct.take(words.indices)
+        return encoded.values.to_numpy().astype(np.uint32), encoded.offsets.to_numpy()[last_words]
+
+    def _of_words(self, words: pa.Array) -> pa.Array:
+        """The ids of each distinct word, from the memo, to which those that are new are added."""
+        places, ids = self._memo.find(words)
+        is_new = np.ones(len(words), bool)
+        for known in places:
+            is_new[known] = False
+        new = np.flatnonzero(is_new)
         is_plain = pc.match_substring_regex(words.take(new), f"^[{_LETTERS}]+[{_MARKS}]*$")
         is_plain = is_plain.to_numpy(zero_copy_only=False) & (self._spelling is not None)
         plain, others = new[is_plain], new[~is_plain]
-        slots[np.concatenate([plain, others])] = len(self._words) + np.arange(len(new))
-        self._add(words.take(plain), words.take(others))
-        return slots
-
-    def _add(self, plain: pa.Array, others: pa.Array) -> None:
-        ids, offsets = [self._ids], [self._offsets]
+        places.append(np.concatenate([plain, others]))
+        ids.append(self._tokenise(words.take(plain), words.take(others)))
+        self._memo.add(words.take(places[-1]), ids[-1])
+        in_order = pa.concat_arrays(ids).take(np.argsort(np.concatenate(places)))
+        return in_order.cast(pa.large_list(in_order.type.value_type))
+
+    def _tokenise(self, plain: pa.Array, others: pa.Array) -> pa.Array:
+        ids, sizes = [np.empty(0, self._id_type)], [np.empty(0, np.int64)]
         for words in (plain, others):
             for first in range(0, len(words), _WORDS_PER_CALL):
                 some = words[first : first + _WORDS_PER_CALL].to_pylist()
                 if words is plain:
                     each = self._from_model(some, self._spelling)
-                    found, lengths = chain.from_iterable(each), list(map(len, each))
+                    found, lengths = chain.from_iterable(each), np.array(list(map(len, each)))
                 else:
                     encoding = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
                     owner = np.array(encoding.word_ids, np.int64)
                     found, lengths = encoding.ids, np.bincount(owner, minlength=len(some))
-                ids.append(np.fromiter(found, np.uint32))
-                offsets.append(offsets[-1][-1] + np.cumsum(lengths))
-        self._words = pa.concat_arrays([self._words, plain, others])
-        self._ids, self._offsets = np.concatenate(ids), np.concatenate(offsets)
+                ids.append(np.fromiter(found, self._id_type))
+                sizes.append(lengths)
+        return list_column(np.concatenate(ids), np.concatenate(sizes))
+
+
+class _Memo:
+    """Words with their ids, up to ``MEMO_BYTES``, in pages that are never copied once they are full."""
+
+    def __init__(self) -> None:
+        self._pages: list[pa.RecordBatch] = []
+
+    def find(self, words: pa.Array) -> tuple[list[np.ndarray], list[pa.Array]]:
+        """Page by page, the places of the distinct ``words`` that it holds, and their ids."""
+        if not self._pages:
+            return [], []
+        found = pc.index_in(pa.chunked_array([page["word"] for page in self._pages]), value_set=words)
+        places, ids, first = [], [], 0
+        for page in self._pages:
+            own = found.slice(first, len(page)).combine_chunks()
+            places.append(own.drop_null().to_numpy())
+            ids.append(page["ids"].filter(own.is_valid()))
+            first += len(page)
+        return places, ids
+
+    def add(self, words: pa.Array, ids: pa.Array) -> None:
+        if self._pages and self._pages[-1].nbytes < MEMO_BYTES // _MEMO_PAGES:
+            last = self._pages.pop()
+            words, ids = pa.concat_arrays([last["word"], words]), pa.concat_arrays([last["ids"], ids])
+        self._pages.append(pa.record_batch({"word": words, "ids": ids}))
+        while sum(page.nbytes for page in self._pages) > MEMO_BYTES:
+            # Common words come early, so the older half is the one worth keeping.
+            del self._pages[len(self._pages) // 2 :]
+
+
+def _split(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words of all texts, and how many of them lie before the end of each text."""
+    split = pc.ascii_split_whitespace(texts)
+    return split.flatten().dictionary_encode(), split.offsets.to_numpy()[1:]
 
 
 def batch_encoder(

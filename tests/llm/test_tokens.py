@@ -1,6 +1,7 @@
 """Encoding, packing and storing token ids, against the tokenizer itself."""
 
 import random
+import tracemalloc
 from pathlib import Path
 
 import numpy as np
@@ -11,7 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from pagestrata.llm import tokens
+from pagestrata.llm import packing, tokens
 from pagestrata.llm.packing import assemble_sequences, best_fit, cut_pieces, pack_pieces
 from pagestrata.llm.token_store import (
     compress_block,
@@ -147,3 +148,35 @@ def test_a_store_of_several_shards_reads_back_in_id_order(spark, rows, vocabular
 def test_no_documents_give_an_empty_store(spark, documents, vocabulary, tmp_path):
     write_token_store(documents([]), str(tmp_path), vocabulary, END)
     assert read_token_store(spark, str(tmp_path)).collect() == []
+
+
+def test_a_group_is_packed_batch_by_batch_as_if_it_were_whole(spark, monkeypatch):
+    class SmallBatchesOnly(packing._Packer):
+        def place(self, lengths):
+            assert len(lengths) <= 7
+            return super().place(lengths)
+
+    session, generator = spark.newSession(), random.Random(3)
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    rows = [(n, 0, generator.randint(1, 64), bytes([n])) for n in range(200)]
+    in_order = sorted(rows, key=lambda row: (-row[2], row[0]))
+    expected = list(zip(in_order, *best_fit([row[2] for row in in_order], 64), strict=True))
+    monkeypatch.setattr(packing, "_Packer", SmallBatchesOnly)
+    pieces = session.createDataFrame(rows, "doc_id BIGINT, start BIGINT, length BIGINT, ids BINARY")
+    placed = pack_pieces(pieces, 64, expected_pieces=200).collect()
+    assert sorted((row[:4], row.sequence_id, row.offset) for row in placed) == sorted(expected)
+
+
+def test_new_words_are_remembered_without_copying_the_memo(vocabulary, prose, encode, monkeypatch):
+    monkeypatch.setattr(tokens, "MEMO_BYTES", 4 << 20)
+    encoder = tokens.Encoder(Path(vocabulary).read_text(encoding="utf-8"), END)
+    known = [prose.text(10_000) for _ in range(8)]
+    for text in known:
+        encoder.encode(pa.array([text]))
+    text = " ".join([prose.text(5), *(text.split()[7] for text in known)])
+    expected, texts = encode(text), pa.array([text])
+    tracemalloc.start()
+    ids, _ = encoder.encode(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert ids.tolist() == expected and peak < 100_000
