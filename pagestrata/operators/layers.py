@@ -242,21 +242,22 @@ def _firsts_with_parents(
     For a success that row is all there is: its contents are left to :func:`with_contents`.
     """
     named = dict.fromkeys([*keys, *KEY, "alliance", "route", "seq"])
-    parents = linked.selectExpr(*named, "IF(route = 'load', id, NULL) id", "struct(id, country_id) AS parent")
+    parents = linked.selectExpr(
+        *named,
+        "IF(route = 'load', id, NULL) AS id",
+        "IF(route = 'load', country_id, NULL) AS country_id",
+        "IF(route = 'load', NULL, struct(id, country_id)) AS parent",
+    )
     rows = rows.where("route IS DISTINCT FROM 'load'")
     firsts = first_envelopes(
         with_columns(rows, country_id="bigint(NULL)").unionByName(parents, allowMissingColumns=True),
         entities,
         keys,
-        loaded_parent="min(parent) FILTER (WHERE route = 'load')",
-        throttled_parent="min(parent) FILTER (WHERE route != 'load')",
+        throttled_parent="min(parent)",
         **aggregates,
     )
-    completed = {
-        name: F.expr(name).withField("country_id", F.expr(f"{name}_parent.country_id"))
-        for name in ("loaded", "throttled")
-    }
-    return firsts.withColumns(completed).drop("loaded_parent", "throttled_parent")
+    throttled = F.expr("throttled").withField("country_id", F.expr("throttled_parent.country_id"))
+    return firsts.withColumn("throttled", throttled).drop("throttled_parent")
 
 
 def _decide(keys: DataFrame) -> DataFrame:

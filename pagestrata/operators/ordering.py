@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from itertools import accumulate
 from typing import NamedTuple
@@ -17,6 +18,9 @@ _PLACE_BITS = 33
 # A window of previous_value covers at most 2 ** SLICE_BITS values of its order column.
 SLICE_BITS = 18
 TOP_K_LIMIT = 10_000
+# Keys are counted in this many buckets, and a task then takes this many of their rows.
+_KEY_BUCKETS = 4096
+MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 10_000, 250_000
 
 
 class Extent(NamedTuple):
@@ -108,6 +112,28 @@ def take_lowest(rows: DataFrame, order: str, count: int) -> DataFrame:
     )
 
 
+def distinct_by_key(
+    rows: DataFrame, among: DataFrame, keys: Sequence[str], span: int
+) -> list[tuple[DataFrame, int]]:
+    """The distinct ``rows`` in parts that share no key, each with its ``span`` for :func:`previous_value`.
+
+    Slices take several shuffles, and only hot keys need them. So the keys are counted by hash bucket, in
+    ``among``, which has all the rows and may be cheaper to read. Those of the buckets that fit one window
+    are shuffled once, and that serves every later window and aggregate over the keys.
+    """
+    if span <= 2**SLICE_BITS:
+        return [(rows.distinct(), span)]
+    bucket = f"pmod(xxhash64({', '.join(keys)}), {_KEY_BUCKETS})"
+    sizes = dict(sql(f"SELECT {bucket}, count(*) FROM $among GROUP BY 1", among=among).collect())
+    hot = sorted(number for number, size in sizes.items() if size > 2**SLICE_BITS)
+    size = sum(sizes.values()) - sum(sizes[number] for number in hot)
+    busy = min(rows.sparkSession.sparkContext.defaultParallelism, size // MIN_ROWS_PER_TASK)
+    tasks = max(math.ceil(size / MAX_ROWS_PER_TASK), busy, 1)
+    is_hot = f"{bucket} IN ({', '.join(map(str, hot))})" if hot else "false"
+    ordinary = rows.where(f"NOT {is_hot}").repartition(tasks, *keys).distinct(), 2**SLICE_BITS
+    return [ordinary, (rows.where(is_hot).distinct(), span)] if hot else [ordinary]
+
+
 def previous_value(
     rows: DataFrame, keys: Sequence[str], order: str, value: str, span: int, *, summed: bool = False
 ) -> DataFrame:

@@ -14,10 +14,10 @@ from pagestrata.functions.payloads import to_payload
 from pagestrata.operators.alliances import with_alliance_name
 from pagestrata.operators.entries import entry_to_json
 from pagestrata.operators.joins import lookup, sieve
-from pagestrata.operators.ordering import first_per_key, previous_value, sortable
+from pagestrata.operators.ordering import distinct_by_key, first_per_key, previous_value, sortable
 from pagestrata.operators.routing import RAW_KEY
 from pagestrata.scratch import materialize
-from pagestrata.sqltext import aliased, sql, struct, with_columns
+from pagestrata.sqltext import aliased, sql, struct, union_all, with_columns
 
 SLOT_KEY = ("link_key", "alliance", "entity", "slot_name")
 SHARED = "(alliance != '' AND link_key != '')"
@@ -52,14 +52,17 @@ def throttlings(events: DataFrame, id_span: int) -> DataFrame:
     is removed during it exactly if a success for the same country falls into it.
     """
     # A slot that slips through the sieve has no throttled envelope, and so gives no row.
-    relevant = sieve(events, events.where("retry IS NOT NULL"), SLOT_KEY).distinct()
-    return sql(
-        f"""SELECT {_SLOT}, max(retry) AS entry,
-                   opened_by IS NULL
-                       OR bool_or(retry IS NULL AND country_name <=> previous.country_name) AS opens
-            FROM (SELECT *, previous.id AS opened_by FROM $events)
-            WHERE coalesce(retry, previous) IS NOT NULL GROUP BY {_SLOT}, opened_by""",
-        events=previous_value(relevant, SLOT_KEY, "id", "retry", id_span),
+    relevant = sieve(events, events.where("retry IS NOT NULL"), SLOT_KEY)
+    return union_all(
+        sql(
+            f"""SELECT {_SLOT}, max(retry) AS entry,
+                       opened_by IS NULL
+                           OR bool_or(retry IS NULL AND country_name <=> previous.country_name) AS opens
+                FROM (SELECT *, previous.id AS opened_by FROM $events)
+                WHERE coalesce(retry, previous) IS NOT NULL GROUP BY {_SLOT}, opened_by""",
+            events=previous_value(part, SLOT_KEY, "id", "retry", span),
+        )
+        for part, span in distinct_by_key(relevant, events, SLOT_KEY, id_span)
     )
 
 

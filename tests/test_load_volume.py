@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from pagestrata.entities import LAYERS, PERSON
-from pagestrata.operators import joins, layers, retry_queue
+from pagestrata.operators import joins, layers, ordering, retry_queue
 from pagestrata.operators.routing import route_envelopes
 from pagestrata.plans.load import load_envelopes
 from pagestrata.plans.runs import Run
@@ -94,3 +94,18 @@ def test_a_larger_batch_sorts_its_details_in_more_tasks(warehouse, table, comput
     plan = list(computed.values())[-1]._jdf.queryExecution().executedPlan().toString()
     assert re.findall(r"hashpartitioning\(stretch\S+ (\d+)", plan) == ["11"]
     assert [run.changes(PERSON.table(layer)).inserted for layer in LAYERS] == [44, 44, 44]
+
+
+@pytest.mark.parametrize("hot_rows", [0, 200])
+def test_only_a_hot_slot_is_replayed_in_slices(table, monkeypatch, hot_rows):
+    rows = [person(n, f"/{n % 40}", **({"error": "429"} if n % 3 else {})) for n in range(160)]
+    rows += [person(200 + n, "/hot", **({"error": "429"} if n % 5 else {})) for n in range(hot_rows)]
+    envelopes = route_envelopes(table("envelopes", rows + rows[:9]))
+    events = retry_queue.queue_events(envelopes.selectExpr("*", "seq AS id"))
+    expected = sorted(retry_queue.replay(events, 400).collect())
+    monkeypatch.setattr(ordering, "SLICE_BITS", 5)
+    slots = retry_queue.replay(events, 400)
+    plan = slots._jdf.queryExecution().executedPlan().toString()
+    assert ("id_slice" in plan) == bool(hot_rows)
+    assert hot_rows or len(re.findall(r"Exchange hashpartitioning\((?!_cell)", plan)) <= 1
+    assert sorted(slots.collect()) == expected
